@@ -10,6 +10,7 @@ from chromaloom.operators import alignments, design, multireads
 from chromaloom.plans.run import Run
 from chromaloom.schemas import GROUP, INTERVAL, SAMPLE, TRACK
 from chromaloom.settings import DEFAULTS, Settings
+from chromaloom.sources.bam import write_bam
 from chromaloom.sources.layout import with_stored_position, write_table
 from chromaloom.sources.metadata import read_mapping_stats, write_mapping_stats
 from chromaloom.sources.sam import read_sam, write_alignments, write_sam
@@ -74,6 +75,14 @@ def sam_export_ingest(
     return stored
 
 
+def export_indexed_bam(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write each sample's filtered records as sorted, indexed BAM, and list the files."""
+    run = Run(spark, data_dir, out_dir, settings)
+    return write_bam(run.filtered, run.path("bam"), run.sizes)
+
+
 def merge_replicates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

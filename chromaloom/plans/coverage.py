@@ -50,6 +50,17 @@ def size_class_coverage(
         return run.save_tracks(runs, run.path("size_class_coverage"), TRACK)
 
 
+def group_size_class_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Binned coverage of all, small and large fragments of each group's merged replicates."""
+    with Run(spark, data_dir, out_dir, settings) as run:
+        pooled, by = pool(run.filtered, design.group_members(run.sheet)), [*GROUP, "frag_size"]
+        classed = split_by_size(pooled, settings.small_below, settings.large_from)
+        runs = coverage.binned_coverage(classed, by, run.sizes, settings.bin_size)
+        return run.save_tracks(runs, run.path("group_size_class_coverage"), by)
+
+
 def sample_base_depth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -69,6 +80,15 @@ def group_base_depth(
         return run.save_tracks(runs, run.path("group_base_depth"), GROUP, "read_depth")
 
 
+def control_depth_factors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How each sample and group is scaled against its control; null where no ratio can be made."""
+    run = Run(spark, data_dir, out_dir, settings)
+    roles = design.roles(design.with_ratio_controls(run.outputs).where("call_peaks"), "ratio_controls")
+    return coverage.depth_factors(run.filtered, roles, design.OUTPUT)
+
+
 def sample_log2_ratio(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

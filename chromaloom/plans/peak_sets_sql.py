@@ -64,7 +64,7 @@ COMBINE_PEAK_SETS = f"WITH RECURSIVE {_PRIORITY_LIST} SELECT * FROM masters"
 
 PEAK_OVERLAP_TABLE = f"""
 WITH RECURSIVE {_PRIORITY_LIST}
-SELECT *, end_pos - start_pos AS peak_width, EXISTS (
+SELECT * EXCLUDE (sample_name), sample_name, end_pos - start_pos AS peak_width, EXISTS (
     SELECT 1 FROM indexed WHERE indexed.set_index = cells.set_index AND {_meet("indexed", "cells", 10)}
 ) AS detected
 FROM (

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chromaloom import schemas
 from chromaloom.operators import alignments, design, fragments
 from chromaloom.settings import DEFAULTS, Settings
+from chromaloom.sources.bigwig import write_bigwig
 from chromaloom.sources.store import TABLE
 from chromaloom.sources.tracks import write_bedgraph, write_tracks
 from chromaloom.sources.tsv import write_report
@@ -109,6 +110,8 @@ class Run:
         stored = write_tracks(tracks, f"{folder}/{TABLE}", by, self.sizes)
         if "bedgraph" in self.settings.track_exports:
             write_bedgraph(stored, f"{folder}/bedgraph", by, self.sizes, score)
+        if "bigwig" in self.settings.track_exports:
+            write_bigwig(stored, f"{folder}/bigwig", by, self.sizes, score)
         return stored
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def regions(intervals: str, keys: str, max_gap: str = "0") -> str:
     """The `intervals`, each with the `region_no` that it falls in when near ones are fused."""
     along = f"PARTITION BY {keys}, chrom ORDER BY start_pos, end_pos"
     return f"""(
-        SELECT *, sum(opens) OVER ({along}) AS region_no
+        SELECT * EXCLUDE (opens), sum(opens) OVER ({along}) AS region_no
         FROM (
             SELECT *, if(start_pos <= {max_gap} + max(end_pos) OVER (
                 {along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0, 1) AS opens

@@ -11,8 +11,10 @@ from chromaloom.plans.calibration import save_genome_factors
 from chromaloom.plans.run import Run
 from chromaloom.schemas import INTERVAL, SAMPLE, TRACK
 from chromaloom.settings import DEFAULTS, Settings
+from chromaloom.sources.bigwig import write_bigwig
 from chromaloom.sources.layout import write_table
 from chromaloom.sources.tracks import read_bedgraph, write_bedgraph
+from chromaloom.utils.sizing import broadcast_if_small
 from chromaloom.utils.sql import aggregate
 from chromaloom.utils.workspace import run_together
 
@@ -64,6 +66,33 @@ def track_export_ingest(
         return write_table(loaded.select(*columns), run.path("loaded_tracks"), SAMPLE)
 
 
+def export_browser_tracks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write every track as a bigWig file with zoom levels, and list the files.
+
+    Runs that lie outside the chromosomes of the header cannot be written and are reported.
+    """
+    run = Run(spark, data_dir, out_dir, settings)
+    stored = run.table("signal_tracks")
+    outside = stored.join(broadcast_if_small(run.sizes), "chrom", "left").where("end_pos > coalesce(chrom_size, 0)")
+    listing, _ = run_together(
+        spark,
+        partial(write_bigwig, stored, run.path("bigwig"), TRACK, run.sizes),
+        partial(run.report, "runs_outside_the_genome", aggregate(outside, [*TRACK, "chrom"], n_runs="count(*)")),
+    )
+    return listing
+
+
+def filter_track_chromosomes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store every track without its spike-in contigs and unlisted chromosomes, scores unchanged."""
+    run = Run(spark, data_dir, out_dir, settings)
+    kept = tracks.filter_track_chroms(run.table("signal_tracks"), run.kept)
+    return run.save_tracks(kept, run.path("kept_chromosome_tracks"), TRACK)
+
+
 def rebin_tracks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -47,6 +47,12 @@ def from_folder_names(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return assign(df, **{k: f"if(startswith({k}, '~'), url_decode(substr({k}, 2)), {k})" for k in by})
 
 
+def file_name(parts: Sequence[str], extension: str) -> str:
+    """SQL for the name of a single file: the URL-encoded `parts`, joined by dots."""
+    encoded = (f"replace(url_encode({part}), '.', '%2E')" for part in parts)
+    return f"concat_ws('.', {', '.join(encoded)}) || '{extension}'"
+
+
 def split_into_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Range-partition by `order`. The input partition breaks ties, so even copies are split up."""
     spark = df.sparkSession
