@@ -22,11 +22,9 @@ def normalized(bases: str) -> str:
     return f"upper(regexp_replace({bases}, '[^ACGTacgt]', 'N'))"
 
 
-def digits(normalized_bases: str) -> str:
-    """A, C, G and T as the base-4 digits 0 to 3. N stays."""
-    for digit, base in enumerate("ACGT"):
-        normalized_bases = f"replace({normalized_bases}, '{base}', '{digit}')"
-    return normalized_bases
+def digits(bases: str) -> str:
+    """A, C, G and T in either case as the base-4 digits 0 to 3. Nothing else becomes such a digit."""
+    return f"translate({bases}, 'ACGTacgt0123', '01230123NNNN')"
 
 
 def packed(base_digits: str) -> str:

@@ -43,17 +43,18 @@ def filter_regions(alignments: DataFrame, keep: DataFrame, exclude: DataFrame |
     return kept if exclude is None else overlap_anti(kept, exclude)
 
 
-def size_class(small_below: int = 100, large_from: int = 180) -> str:
-    """SQL for 'small', 'large' or, between the two limits, null."""
-    return f"""CASE
-        WHEN abs(tlen) < {small_below} THEN 'small' WHEN abs(tlen) >= {large_from} THEN 'large'
-    END"""
+def with_size_class(alignments: DataFrame, small_below: int = 100, large_from: int = 180) -> DataFrame:
+    """Add `size_class`: 'small', 'large' or, between the two limits, null."""
+    return assign(
+        alignments,
+        size_class=f"CASE WHEN abs(tlen) < {small_below} THEN 'small' WHEN abs(tlen) >= {large_from} THEN 'large' END",
+    )
 
 
-def split_by_size(alignments: DataFrame, small_below: int = 100, large_from: int = 180) -> DataFrame:
-    """One row per record and `frag_size` class: 'total', and its own class if it has one."""
-    classes = f"stack(2, 'total', {size_class(small_below, large_from)}) AS frag_size"
-    return alignments.selectExpr("*", classes).where("frag_size IS NOT NULL")
+def split_by_size(classed: DataFrame) -> DataFrame:
+    """Repeat each row under the `frag_size` 'total', and under its `size_class` if it has one."""
+    classes = classed.selectExpr("*", "stack(2, 'total', size_class) AS frag_size")
+    return classes.where("frag_size IS NOT NULL").drop("size_class")
 
 
 def pool(records: DataFrame, members: DataFrame) -> DataFrame:

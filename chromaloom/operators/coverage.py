@@ -10,12 +10,12 @@ from chromaloom.functions import sam
 from chromaloom.operators.alignments import pool, with_record_counts
 from chromaloom.operators.depth import (
     depth_levels,
+    depth_steps,
     drop_repeated_levels,
     levels_to_runs,
     running_depth,
 )
 from chromaloom.operators.intervals import TILE
-from chromaloom.schemas import SAMPLE
 from chromaloom.utils.sizing import broadcast_if_small
 from chromaloom.utils.sql import aggregate, assign
 
@@ -43,6 +43,13 @@ def touched_bins(records: DataFrame, by: Sequence[str], sizes: DataFrame, bin_si
     ).where("start_pos < end_pos")
 
 
+def coverage_steps(
+    records: DataFrame, by: Sequence[str], sizes: DataFrame, bin_size: int = 10, tile: int = TILE
+) -> DataFrame:
+    """Where binned coverage changes. Steps add up, so they can be pooled into any track later."""
+    return depth_steps(touched_bins(records, by, sizes, bin_size), by, tile)
+
+
 def binned_coverage(
     records: DataFrame, by: Sequence[str], sizes: DataFrame, bin_size: int = 10, tile: int = TILE
 ) -> DataFrame:
@@ -75,12 +82,11 @@ def depth_factors(records: DataFrame, roles: DataFrame, by: Sequence[str]) -> Da
 
 
 def compare_coverage(
-    records: DataFrame,
+    sample_steps: DataFrame,
     roles: DataFrame,
     factors: DataFrame,
     by: Sequence[str],
     sizes: DataFrame,
-    bin_size: int = 10,
     operation: str = "log2",
     pseudocount: float = 1.0,
     tile: int = TILE,
@@ -93,9 +99,8 @@ def compare_coverage(
     formula, idle = _OPERATIONS[operation]
     usable = factors.where("treatment_factor IS NOT NULL")
     sides = roles.join(usable, list(by), "left_semi")
-    counters = {role: f"int(sample_role = '{role}')" for role in ("treatment", "control")}
-    bins = pool(touched_bins(records, SAMPLE, sizes, bin_size), sides)
-    levels = depth_levels(bins, by, counters, tile).join(broadcast_if_small(usable), list(by))
+    counters = {role: f"if(sample_role = '{role}', step, 0)" for role in ("treatment", "control")}
+    levels = depth_levels(pool(sample_steps, sides), by, **counters).join(broadcast_if_small(usable), list(by))
 
     scaled = "({0} * double(least(treatment_records, control_records)) / {0}_records)"
     score = formula.format(

@@ -7,7 +7,7 @@ edges; every tile then starts and ends at depth 0 and takes its running sum alon
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -31,30 +31,37 @@ def running_depth(
     The intervals must lie inside their chromosomes. Without `all_chromosomes`, a track covers
     only the chromosomes on which it has an interval.
     """
-    levels = depth_levels(intervals, by, {name: "1"}, tile)
+    levels = depth_levels(depth_steps(intervals, by, tile), by, **{name: "step"})
     return levels_to_runs(levels, by, sizes, name, all_chromosomes=all_chromosomes, tile=tile)
 
 
-def depth_levels(
-    intervals: DataFrame, by: Sequence[str], counters: Mapping[str, str], tile: int = TILE
-) -> DataFrame:
-    """The positions (`start_pos`) in each tile at which a counter changes, with the new values.
+def pooled_depth(steps: DataFrame, by: Sequence[str], sizes: DataFrame, tile: int = TILE) -> DataFrame:
+    """Like `running_depth`, from the steps of several samples per track.
 
-    `counters` maps each output column to the weight that an interval adds to it.
+    A sample that feeds many tracks is thus aggregated once, and only its steps are repeated.
     """
+    levels = drop_repeated_levels(depth_levels(steps, by, score="step"), by, "score", "0L")
+    return levels_to_runs(levels, by, sizes, "score", tile=tile)
+
+
+def depth_steps(intervals: DataFrame, by: Sequence[str], tile: int = TILE) -> DataFrame:
+    """The positions (`start_pos`) in each `tile` where the depth changes, and the `step` there."""
     keys = ["tile", *by, "chrom"]
-    weights = [f"{weight} AS {name}" for name, weight in counters.items()]
-    pieces = cut_at_tiles(intervals.selectExpr(*by, *INTERVAL, *weights), tile)
-    ends = pieces.selectExpr(
-        *keys, *counters, "stack(2, start_pos, 1, end_pos, -1) AS (start_pos, sign)"
+    ends = cut_at_tiles(intervals.select(*by, *INTERVAL), tile).selectExpr(
+        *keys, "stack(2, start_pos, 1, end_pos, -1) AS (start_pos, step)"
     )
-    steps = aggregate(ends, [*keys, "start_pos"], **{n: f"sum(sign * {n})" for n in counters})
-    changes = steps.where(" OR ".join(f"{name} != 0" for name in counters))
-    return assign(changes, **{n: f"sum({n}) {over(keys, 'start_pos', SO_FAR)}" for n in counters})
+    return aggregate(ends, [*keys, "start_pos"], step="sum(step)").where("step != 0")
+
+
+def depth_levels(steps: DataFrame, by: Sequence[str], **counters: str) -> DataFrame:
+    """Running sums along each tile. Steps at the same position all get the level after the last."""
+    keys = ["tile", *by, "chrom"]
+    sums = (f"sum({step}) {over(keys, 'start_pos')} AS {name}" for name, step in counters.items())
+    return steps.selectExpr(*keys, "start_pos", *sums)
 
 
 def drop_repeated_levels(levels: DataFrame, by: Sequence[str], value: str, idle: str) -> DataFrame:
-    """Keep the levels at which a value derived from the counters really changes."""
+    """Keep the levels at which `value` really changes; before the first it is `idle`."""
     before = f"lag({value}, 1, {idle}) {over(['tile', *by, 'chrom'], 'start_pos')}"
     return assign(levels, changed=f"{value} != {before}").where("changed").drop("changed")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chromaloom.schemas import INTERVAL
@@ -153,26 +153,25 @@ def overlap_semi(
     left: DataFrame, right: DataFrame, by: Sequence[str] = (), min_overlap: int = 1, tile: int = TILE
 ) -> DataFrame:
     """The left rows that some single right row overlaps by `min_overlap` bases, once each."""
-    return _probe(left, right, by, min_overlap, tile, "left_semi")
+    return left.where(overlaps_any(right, by, min_overlap, tile))
 
 
 def overlap_anti(
     left: DataFrame, right: DataFrame, by: Sequence[str] = (), min_overlap: int = 1, tile: int = TILE
 ) -> DataFrame:
     """The left rows that no single right row overlaps by `min_overlap` bases."""
-    return _probe(left, right, by, min_overlap, tile, "left_anti")
+    return left.where(~overlaps_any(right, by, min_overlap, tile))
 
 
-def _probe(
-    left: DataFrame, right: DataFrame, by: Sequence[str], min_overlap: int, tile: int, how: str
-) -> DataFrame:
-    """Test each left row with one lookup, in the tile where it starts.
+def overlaps_any(others: DataFrame, by: Sequence[str] = (), min_overlap: int = 1, tile: int = TILE) -> Column:
+    """A condition that is true for rows which one of the `others` overlaps by `min_overlap` bases.
 
-    A tile's entries are its covered pieces plus the next start beyond it, which settles rows of
-    any length. The left side is never exploded, and not shuffled while the lookup is small.
+    Spark runs it as an equi-join on the tile where the row starts. A tile's entries are its
+    covered pieces plus the next start beyond it, which settles rows of any length. The rows are
+    never exploded, and not shuffled while the entries are few.
     """
     keys = [*by, "chrom"]
-    targets = _shortened(right.select(*by, *INTERVAL), min_overlap)
+    targets = _shortened(others.select(*by, *INTERVAL), min_overlap)
     starts = assign(targets, home=f"start_pos div {tile}")
     firsts = aggregate(starts, [*keys, "home"], start_pos="min(start_pos)")
     ahead = (
@@ -182,10 +181,11 @@ def _probe(
             *keys, "start_pos", "start_pos + 1 AS end_pos", "explode(sequence(since, home - 1)) AS tile"
         )
     )
-    entries = _as_other(union(covered_pieces(targets, by, tile), ahead), [*keys, "tile"])
+    entries = materialize(_as_other(union(covered_pieces(targets, by, tile), ahead), [*keys, "tile"]))
     conditions = [
-        *(f"{key} = other_{key}" for key in keys),
+        *(f"{key} = other_{key}" for key in by),
         f"greatest(start_pos, 0) div {tile} = other_tile",
         f"greatest(start_pos, other_start) < least(end_pos - {min_overlap - 1}, other_end)",
     ]
-    return left.join(lookup_table(materialize(entries)), F.expr(" AND ".join(conditions)), how)
+    same_chromosome = F.col("chrom").outer() == F.col("other_chrom")
+    return lookup_table(entries).where(same_chromosome & F.expr(" AND ".join(conditions))).exists()

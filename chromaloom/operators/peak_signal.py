@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from chromaloom.operators.alignments import pool
-from chromaloom.operators.depth import depth_levels, join_equal_runs
+from chromaloom.operators.depth import depth_levels, depth_steps, join_equal_runs
 from chromaloom.operators.intervals import (
     JOIN_TILE,
     OVERLAP,
@@ -14,12 +14,12 @@ from chromaloom.operators.intervals import (
     cut_at_tiles,
     merge_intervals,
     overlap_join,
-    overlap_semi,
+    overlaps_any,
     with_shared_edges,
 )
 from chromaloom.schemas import GROUP, INTERVAL, PEAK_GROUP, SAMPLE, TRACK
 from chromaloom.utils.sizing import broadcast_if_small, for_each, pin, where_listed
-from chromaloom.utils.sql import aggregate, assign, over, union
+from chromaloom.utils.sql import aggregate, assign, over
 from chromaloom.utils.workspace import materialize
 
 # Tracks have a run every few bases, so they are joined in narrower tiles than peaks are.
@@ -30,7 +30,7 @@ def group_occupancy(pooled_peaks: DataFrame, tile: int = TILE) -> DataFrame:
     """Maximal runs of bases on which the same number of groups, at least one, has a peak."""
     covered = covered_pieces(pooled_peaks, PEAK_GROUP, tile)
     keys = ["tile", "peak_type", "chrom"]
-    levels = depth_levels(covered, ["peak_type"], {"n_groups": "1"}, tile)
+    levels = depth_levels(depth_steps(covered, ["peak_type"], tile), ["peak_type"], n_groups="step")
     runs = assign(levels, end_pos=f"lead(start_pos) {over(keys, 'start_pos')}").where("n_groups > 0")
     joined = join_equal_runs(with_shared_edges(runs, tile), keys, ["n_groups"])
     return joined.select("peak_type", *INTERVAL, "n_groups")
@@ -97,15 +97,9 @@ def summit_profile(
 def share_in_peaks(fragments: DataFrame, pooled_peaks: DataFrame, samples: DataFrame) -> DataFrame:
     """The share of each sample's fragments that touch a pooled peak of its group."""
     samples = pin(samples)
-    grouped = pool(fragments, samples)
     peaks = where_listed(pooled_peaks, "sample_group", samples.select(*GROUP))
-    touching = overlap_semi(grouped, peaks, GROUP, tile=4 * JOIN_TILE)
-    counts = aggregate(
-        union(assign(grouped, in_peak="false"), assign(touching, in_peak="true")),
-        [*SAMPLE, *GROUP],
-        n_fragments="count_if(NOT in_peak)",
-        n_in_peaks="count_if(in_peak)",
-    )
+    marked = pool(fragments, samples).withColumn("in_peak", overlaps_any(peaks, GROUP, tile=4 * JOIN_TILE))
+    counts = aggregate(marked, [*SAMPLE, *GROUP], n_fragments="count(*)", n_in_peaks="count_if(in_peak)")
     return assign(counts, share_in_peaks="n_in_peaks / n_fragments")
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chromaloom.operators.depth import depth_levels, join_equal_runs
+from chromaloom.operators.depth import depth_levels, depth_steps, join_equal_runs
 from chromaloom.operators.intervals import TILE, cut_at_tiles, with_shared_edges
 from chromaloom.schemas import INTERVAL, SPIKEIN_TAG
 from chromaloom.utils.sizing import broadcast_if_small, spread, where_listed
@@ -25,7 +25,7 @@ def filter_track_chroms(tracks: DataFrame, kept: DataFrame, drop_spikein: bool =
 def invalid_runs(tracks: DataFrame, by: Sequence[str]) -> DataFrame:
     """The places (`start_pos`) where a track has an empty run or runs that overlap."""
     empty = tracks.where("start_pos < 0 OR end_pos <= start_pos")
-    stacked = depth_levels(tracks, by, {"n_runs": "1"}).where("n_runs > 1")
+    stacked = depth_levels(depth_steps(tracks, by), by, n_runs="step").where("n_runs > 1")
     return union(
         empty.selectExpr(*by, "chrom", "start_pos", "'empty' AS problem"),
         stacked.selectExpr(*by, "chrom", "start_pos", "'overlapping' AS problem"),
@@ -129,7 +129,7 @@ def bin_moments(runs: DataFrame, by: Sequence[str], width: int | str) -> DataFra
     histogram = aggregate(runs, [*by, "score"], n=f"sum({n_bins})")
     means = aggregate(histogram, by, mean="sum(score * n) / sum(n)")
     return aggregate(
-        histogram.join(broadcast_if_small(means), list(by)),
+        histogram.join(means.hint("shuffle_hash"), list(by)),
         [*by, "mean"],
         sd="if(count(*) > 1, sqrt(sum(n * pow(score - mean, 2)) / (sum(n) - 1)), NULL)",
     )

@@ -98,7 +98,7 @@ def split_fragment_sizes(
 ) -> DataFrame:
     """Store each sample's filtered records as 'total', 'small' and 'large' fragment classes."""
     run = Run(spark, data_dir, out_dir, settings)
-    classed = alignments.split_by_size(run.filtered, settings.small_below, settings.large_from)
+    classed = alignments.split_by_size(run.classed)
     stored = write_alignments(classed, run.path("size_class_alignments"), run.sizes, TRACK)
     return stored.select(*TRACK, "qname", "flag", "rname", "pos", "tlen")
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom.operators import coverage, design, tracks
 from chromaloom.operators.alignments import pool, split_by_size
+from chromaloom.operators.depth import pooled_depth
 from chromaloom.operators.design import INDIVIDUAL, MERGED
 from chromaloom.plans import calibration
 from chromaloom.plans.run import Run
@@ -45,8 +47,7 @@ def size_class_coverage(
 ) -> DataFrame:
     """Binned coverage of all, small and large fragments of each sample, from one scan."""
     with Run(spark, data_dir, out_dir, settings) as run:
-        classed = split_by_size(run.filtered, settings.small_below, settings.large_from)
-        runs = coverage.binned_coverage(classed, TRACK, run.sizes, settings.bin_size)
+        runs = pooled_depth(_size_class_steps(run), TRACK, run.sizes)
         return run.save_tracks(runs, run.path("size_class_coverage"), TRACK)
 
 
@@ -55,10 +56,8 @@ def group_size_class_coverage(
 ) -> DataFrame:
     """Binned coverage of all, small and large fragments of each group's merged replicates."""
     with Run(spark, data_dir, out_dir, settings) as run:
-        pooled, by = pool(run.filtered, design.group_members(run.sheet)), [*GROUP, "frag_size"]
-        classed = split_by_size(pooled, settings.small_below, settings.large_from)
-        runs = coverage.binned_coverage(classed, by, run.sizes, settings.bin_size)
-        return run.save_tracks(runs, run.path("group_size_class_coverage"), by)
+        steps, by = pool(_size_class_steps(run), design.group_members(run.sheet)), [*GROUP, "frag_size"]
+        return run.save_tracks(pooled_depth(steps, by, run.sizes), run.path("group_size_class_coverage"), by)
 
 
 def sample_base_depth(
@@ -129,19 +128,14 @@ def barcode_normalized_coverage(
         return _calibrated(run, "barcode_normalized_coverage", calibration.save_barcode_factors)
 
 
-def save_ratios(run: Run, records: DataFrame, roles: DataFrame, by: list[str], folder: str) -> DataFrame:
+def save_ratios(
+    run: Run, records: DataFrame, sample_steps: DataFrame, roles: DataFrame, by: Sequence[str], folder: str
+) -> DataFrame:
     """Store ratio tracks, and beside them the depth factors and which comparisons were skipped."""
     settings, roles = run.settings, pin(roles)
     factors = pin(coverage.depth_factors(records, roles, by))
     ratios = coverage.compare_coverage(
-        records,
-        roles,
-        factors,
-        by,
-        run.sizes,
-        settings.bin_size,
-        settings.ratio_operation,
-        settings.pseudocount,
+        sample_steps, roles, factors, by, run.sizes, settings.ratio_operation, settings.pseudocount
     )
     report = factors.selectExpr("*", "treatment_factor IS NULL AS skipped")
     stored, _ = run_together(
@@ -154,20 +148,24 @@ def save_ratios(run: Run, records: DataFrame, roles: DataFrame, by: list[str], f
 
 def _level_ratios(run: Run, level: str, job: str, key: str, control: str) -> DataFrame:
     wanted = pin(design.with_ratio_controls(run.outputs).where(f"call_peaks AND level = '{level}'"))
-    stored = save_ratios(run, run.filtered, design.roles(wanted, "ratio_controls"), ["name"], run.path(job))
+    roles = design.roles(wanted, "ratio_controls")
+    steps = coverage.coverage_steps(run.filtered, SAMPLE, run.sizes, run.settings.bin_size)
+    stored = save_ratios(run, run.filtered, steps, roles, ["name"], run.path(job))
     named = stored.join(broadcast_if_small(wanted), "name")
     return named.selectExpr(f"name AS {key}", f"control_name AS {control}", *INTERVAL, "score")
 
 
+def _size_class_steps(run: Run) -> DataFrame:
+    """Each sample's coverage steps per `frag_size`. A record is aggregated once, in its own class."""
+    by = [*SAMPLE, "size_class"]
+    return split_by_size(coverage.coverage_steps(run.classed, by, run.sizes, run.settings.bin_size))
+
+
 def _zscored(run: Run) -> tuple[DataFrame, DataFrame]:
     """The standardised tracks of both levels and all size classes, and their moments."""
-    settings = run.settings
-    classed = split_by_size(run.filtered, settings.small_below, settings.large_from)
-    named = design.with_output_names(classed, design.group_members(run.sheet)).withColumnsRenamed(
-        dict(zip(design.OUTPUT, _NAMED))
-    )
-    runs = coverage.binned_coverage(named, _SIZED, run.kept, settings.bin_size)
-    moments = pin(tracks.bin_moments(runs, _SIZED, settings.bin_size))
+    named = design.with_output_names(_size_class_steps(run), design.group_members(run.sheet))
+    runs = pooled_depth(named.withColumnsRenamed(dict(zip(design.OUTPUT, _NAMED))), _SIZED, run.kept)
+    moments = pin(tracks.bin_moments(runs, _SIZED, run.settings.bin_size))
     return tracks.standardize(runs, moments, _SIZED), moments
 
 

@@ -1,7 +1,7 @@
 """The results of the coverage jobs, stated in DuckDB SQL."""
 
 from chromaloom.plans import calibration_sql
-from chromaloom.plans.design_sql import CONTROL_GROUPS
+from chromaloom.plans.design_sql import CONTROL_GROUPS, RESOLVE_CONTROLS
 from chromaloom.plans.shared_sql import (
     FILTERED,
     KEPT,
@@ -51,10 +51,21 @@ GROUP_COVERAGE = _coverage(_POOLED, "sample_group")
 
 SIZE_CLASS_COVERAGE = _coverage(size_classes(FILTERED), "sample_name, frag_size")
 
+GROUP_SIZE_CLASS_COVERAGE = _coverage(size_classes(_POOLED), "sample_group, frag_size")
+
 SAMPLE_BASE_DEPTH = f"SELECT * RENAME (score AS read_depth) FROM ({_coverage(FILTERED, 'sample_name', 1)})"
 
 GROUP_BASE_DEPTH = f"SELECT * RENAME (score AS read_depth) FROM ({_coverage(_POOLED, 'sample_group', 1)})"
 
+CONTROL_DEPTH_FACTORS = f"""
+SELECT if(comparison = 'sample', 'individual', 'merged') AS level, output_name AS name,
+       sum(if(sample_role = 'treatment', n_records, 0))::BIGINT AS treatment_records,
+       sum(if(sample_role = 'control', n_records, 0))::BIGINT AS control_records,
+       nullif(least(treatment_records, control_records), 0) / treatment_records AS treatment_factor,
+       nullif(least(treatment_records, control_records), 0) / control_records AS control_factor
+FROM ({RESOLVE_CONTROLS}) WHERE comparison != 'pooled_peaks' GROUP BY comparison, output_name
+"""
+
 SAMPLE_CONTROLS = f"(SELECT name, input_sample AS control_name FROM {first_rows('sample_name')} WHERE call_peaks)"
 
 SAMPLE_LOG2_RATIO = _ratios(FILTERED, "sample_name", SAMPLE_CONTROLS, "control_name")

@@ -14,19 +14,20 @@ from pyspark.sql import DataFrame, Row
 
 from chromaloom.operators import design, peak_calling, peak_sets
 from chromaloom.operators.alignments import pool
-from chromaloom.operators.coverage import binned_coverage
+from chromaloom.operators.coverage import coverage_steps
+from chromaloom.operators.depth import pooled_depth
 from chromaloom.operators.design import INDIVIDUAL, MERGED, OUTPUT
 from chromaloom.operators.enrichment import Enrichment
 from chromaloom.plans.coverage import save_ratios
 from chromaloom.plans.peak_calling import PEAK_SETTINGS, enrichment
 from chromaloom.plans.run import Run
-from chromaloom.schemas import INTERVAL
+from chromaloom.schemas import INTERVAL, SAMPLE
 from chromaloom.sources.layout import write_table
 from chromaloom.sources.peak_files import write_called_peaks, write_peak_sets
 from chromaloom.sources.store import TABLE, OutputStore, key_is_in, stamp_of
 from chromaloom.utils.sizing import collect_bounded, is_in, local_frame, pin, spread
 from chromaloom.utils.sql import aggregate, assign, union
-from chromaloom.utils.workspace import run_together
+from chromaloom.utils.workspace import materialize, run_together
 
 TRACK_KINDS = ("coverage", "ratio")
 PEAK_KINDS = ("narrow_peaks", "broad_peaks", "reproducible_peaks")
@@ -71,9 +72,8 @@ class Delivery:
         return self._listed().where("rebuilt").select("job", "output_name")
 
     def build(self, records: DataFrame) -> None:
-        """Make the missing outputs from the filtered records. The kinds run side by side."""
-        steps = (self._build_coverage, self._build_ratios, self._build_peaks)
-        run_together(self._run.spark, *(partial(step, records) for step in steps))
+        """Make the missing outputs from the filtered records. Tracks and peaks run side by side."""
+        run_together(self._run.spark, partial(self._build_tracks, records), partial(self._build_peaks, records))
 
     def read(self, kind: str) -> DataFrame | None:
         """The stored rows of the wanted outputs of one kind, or None if none is wanted."""
@@ -119,17 +119,24 @@ class Delivery:
         rows = [self._rows[kind, *key] for kind in kinds for key in self._stale[kind]]
         return records.where(is_in("sample_name", (n for r in rows for n in (*r.members, *r.controls))))
 
-    def _build_coverage(self, records: DataFrame) -> None:
+    def _build_tracks(self, records: DataFrame) -> None:
+        """All tracks are pooled from one table of per-sample steps, which the genome bounds."""
+        if any(self._stale[kind] for kind in TRACK_KINDS):
+            run, needed = self._run, self._needed(records, *TRACK_KINDS)
+            steps = materialize(coverage_steps(needed, SAMPLE, run.sizes, run.settings.bin_size))
+            run_together(
+                run.spark, partial(self._build_coverage, steps), partial(self._build_ratios, needed, steps)
+            )
+
+    def _build_coverage(self, steps: DataFrame) -> None:
         if stale := self._stale["coverage"]:
-            pooled = pool(self._needed(records, "coverage"), design.members(self._due("coverage")))
-            runs = binned_coverage(pooled, OUTPUT, self._run.sizes, self._run.settings.bin_size)
+            runs = pooled_depth(pool(steps, design.members(self._due("coverage"))), OUTPUT, self._run.sizes)
             self._stores["coverage"].publish(stale, partial(self._run.save_tracks, runs, by=OUTPUT))
 
-    def _build_ratios(self, records: DataFrame) -> None:
+    def _build_ratios(self, records: DataFrame, steps: DataFrame) -> None:
         if stale := self._stale["ratio"]:
             roles = design.roles(self._due("ratio"), "controls")
-            save = partial(save_ratios, self._run, self._needed(records, "ratio"), roles, list(OUTPUT))
-            self._stores["ratio"].publish(stale, save)
+            self._stores["ratio"].publish(stale, partial(save_ratios, self._run, records, steps, roles, OUTPUT))
 
     def _build_peaks(self, records: DataFrame) -> None:
         """Narrow and broad calls share one scoring, so a control is only counted once."""

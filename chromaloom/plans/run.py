@@ -94,6 +94,11 @@ class Run:
         """The records that the analysis uses."""
         return self.apply_filters(self.table("alignments"))
 
+    @property
+    def classed(self) -> DataFrame:
+        """The filtered records with their `size_class`."""
+        return alignments.with_size_class(self.filtered, self.settings.small_below, self.settings.large_from)
+
     def apply_filters(self, records: DataFrame) -> DataFrame:
         unique = alignments.filter_unique(records, self.quality_rule)
         return alignments.filter_chromosomes(unique, self.kept) if self.settings.filter_chroms else unique

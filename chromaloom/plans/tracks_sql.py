@@ -44,6 +44,10 @@ SELECT signal_tracks.*,
 FROM signal_tracks LEFT JOIN chrom_sizes USING (chrom)
 """
 
+FILTER_TRACK_CHROMOSOMES = f"""
+SELECT * FROM signal_tracks WHERE chrom IN (SELECT chrom FROM {KEPT}) AND NOT contains(chrom, 'spikeIn_')
+"""
+
 REBIN_TRACKS = f"""
 SELECT {_TRACK}, b.chrom, b.start_pos, b.end_pos, arg_max(r.score, r.start_pos) AS score,
        sum({overlap("r", "b")})::BIGINT AS covered_bases,
