@@ -11,7 +11,6 @@ FIRST_MATE = 64
 SECOND_MATE = 128
 SECONDARY = 256
 FAILED_CHECKS = 512
-DUPLICATE = 1024
 SUPPLEMENTARY = 2048
 
 

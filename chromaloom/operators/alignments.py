@@ -44,17 +44,22 @@ def filter_regions(alignments: DataFrame, keep: DataFrame, exclude: DataFrame |
 
 
 def with_size_class(alignments: DataFrame, small_below: int = 100, large_from: int = 180) -> DataFrame:
-    """Add `size_class`: 'small', 'large' or, between the two limits, null."""
-    return assign(
-        alignments,
-        size_class=f"CASE WHEN abs(tlen) < {small_below} THEN 'small' WHEN abs(tlen) >= {large_from} THEN 'large' END",
-    )
+    """Add `size_class`: 'small', 'large' or, between the two limits, 'medium'."""
+    size_class = f"""CASE
+        WHEN abs(tlen) < {small_below} THEN 'small' WHEN abs(tlen) >= {large_from} THEN 'large' ELSE 'medium'
+    END"""
+    return assign(alignments, size_class=size_class)
 
 
 def split_by_size(classed: DataFrame) -> DataFrame:
-    """Repeat each row under the `frag_size` 'total', and under its `size_class` if it has one."""
+    """Repeat each row under the `frag_size` 'total' and, if it is small or large, under that too."""
     classes = classed.selectExpr("*", "stack(2, 'total', size_class) AS frag_size")
-    return classes.where("frag_size IS NOT NULL").drop("size_class")
+    return classes.where("frag_size != 'medium'")
+
+
+def size_class_feeds(members: DataFrame) -> DataFrame:
+    """Repeat each row for every `frag_size` and each `size_class` that counts towards it."""
+    return split_by_size(members.selectExpr("*", "explode(array('small', 'medium', 'large')) AS size_class"))
 
 
 def pool(records: DataFrame, members: DataFrame) -> DataFrame:

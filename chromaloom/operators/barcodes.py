@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from chromaloom.schemas import SAMPLE, UNIT
-from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, for_each, is_in
+from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, for_each
 from chromaloom.utils.sql import aggregate, assign, over, quoted
 
 
@@ -13,28 +13,27 @@ def barcode_hits(pairs: DataFrame, panel: DataFrame, ignore_case: bool) -> DataF
     """One row per place where a barcode starts in a mate, forward strand and exact only.
 
     `is_first` marks the leftmost hit of each barcode in its mate. The whole panel is searched in
-    one stateless pass, so this works on streams too. Wherever a barcode lies, it wholly contains
-    one of a few evenly spaced half-length probes of the read; testing those against the panel's
-    substrings dismisses nearly all reads before any is taken apart.
+    one stateless pass, so this works on streams too. Reads are probed with half-length pieces,
+    spaced so that exactly one starts in the first half of any occurrence. Only a probe that is
+    part of a barcode leads to a full comparison.
     """
-    barcodes = [row.barcode_seq for row in collect_bounded(panel, "barcodes")]
-    lengths = sorted({len(barcode) for barcode in barcodes}) or [1]
-    probe = (lengths[0] + 1) // 2
-    stride = lengths[0] - probe + 1
-    parts = {code[i : i + probe] for code in barcodes for i in range(stride)}
-
-    sequences = "upper(seq1), upper(seq2)" if ignore_case else "seq1, seq2"
-    mates = pairs.selectExpr(*UNIT, f"stack(2, {sequences}) AS bases")
-    probed = is_in(f"substr(bases, at, {probe})", parts)
-    suspects = mates.where(f"exists(sequence(1, length(bases) + 1, {stride}), at -> {probed})")
-    words = (
-        suspects.selectExpr("*", f"explode(array({', '.join(map(str, lengths))})) AS width")
-        .where("length(bases) >= width")
-        .selectExpr("*", "explode(sequence(1, length(bases) - width + 1)) AS at")
-        .selectExpr("*", "substr(bases, at, width) AS barcode_seq")
+    shortest = min((len(row.barcode_seq) for row in collect_bounded(panel, "barcodes")), default=1)
+    width = (shortest + 1) // 2
+    stride = shortest - width + 1
+    parts = assign(
+        panel.selectExpr("barcode_seq", "target_mark", f"explode(sequence(0, {stride - 1})) AS inset"),
+        probe=f"binary(substr(barcode_seq, inset + 1, {width}))",
     )
-    return words.join(broadcast_if_small(panel), "barcode_seq").selectExpr(
-        *UNIT, "barcode_seq", "target_mark", "instr(bases, barcode_seq) = at AS is_first"
+    # As bytes, a read is sliced without being walked from its start.
+    mates = (f"binary(upper({seq}))" if ignore_case else f"binary({seq})" for seq in ("seq1", "seq2"))
+    probes = pairs.selectExpr(*UNIT, f"stack(2, {', '.join(mates)}) AS bases").selectExpr(
+        "*", f"explode(sequence(1, length(bases) + 1, {stride})) AS at"
+    )
+    found = assign(probes, probe=f"substr(bases, at, {width})").join(broadcast_if_small(parts), "probe")
+    hits = found.where("at > inset AND substr(bases, at - inset, length(barcode_seq)) = binary(barcode_seq)")
+    before_its_end = "string(substr(bases, 1, at - inset + length(barcode_seq) - 2))"
+    return hits.selectExpr(
+        *UNIT, "barcode_seq", "target_mark", f"NOT contains({before_its_end}, barcode_seq) AS is_first"
     )
 
 

@@ -53,13 +53,11 @@ def coverage_steps(
 def binned_coverage(
     records: DataFrame, by: Sequence[str], sizes: DataFrame, bin_size: int = 10, tile: int = TILE
 ) -> DataFrame:
-    """Runs of bins touched by the same number of records, over every chromosome of `sizes`."""
-    return running_depth(touched_bins(records, by, sizes, bin_size), by, sizes, tile=tile)
-
+    """Runs of bins touched by the same number of records, over every chromosome of `sizes`.
 
-def base_depth(records: DataFrame, by: Sequence[str], sizes: DataFrame) -> DataFrame:
-    """Runs of bases with the same `read_depth`."""
-    return binned_coverage(records, by, sizes, bin_size=1).withColumnRenamed("score", "read_depth")
+    Bins of one base give the plain read depth.
+    """
+    return running_depth(touched_bins(records, by, sizes, bin_size), by, sizes, tile=tile)
 
 
 def depth_factors(records: DataFrame, roles: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -166,11 +166,3 @@ def wanted_outputs(outputs: DataFrame) -> DataFrame:
     END AS controls"""
     wanted = with_ratio_controls(outputs).selectExpr("*", kinds)
     return wanted.selectExpr(*OUTPUT, "peak_type", "members", "kind", controls)
-
-
-def with_output_names(records: DataFrame, group_members: DataFrame) -> DataFrame:
-    """Repeat each record under its own sample, listed or not, and under each of its groups."""
-    groups = aggregate(group_members, SAMPLE, groups="collect_list(sample_group)")
-    names = "posexplode(concat(array(sample_name), coalesce(groups, array()))) AS (nth, name)"
-    named = records.join(broadcast_if_small(groups), "sample_name", "left").selectExpr("*", names)
-    return assign(named, level=f"if(nth = 0, '{INDIVIDUAL}', '{MERGED}')").drop("groups", "nth")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chromaloom.schemas import INTERVAL
-from chromaloom.utils.sizing import lookup_table, spread
+from chromaloom.utils.sizing import broadcast_if_small, lookup_table, pin, spread
 from chromaloom.utils.sql import BEFORE, SO_FAR, aggregate, assign, over, union
 from chromaloom.utils.workspace import materialize
 
@@ -93,28 +93,59 @@ def overlap_join(
     min_overlap: int = 1,
     tile: int = JOIN_TILE,
     keep_unmatched: bool = False,
+    max_pairs_per_task: int | None = None,
 ) -> DataFrame:
     """All pairs of rows that share `min_overlap` bases; the right interval becomes `other_*`.
 
     A pair is kept only in the tile where its overlap begins. It thus appears once without a
     DISTINCT, and rows that really are repeated give repeated pairs. With `keep_unmatched`, a
     left row also appears with nulls for each of its tiles that has no pair, which suits callers
-    that aggregate per left row.
+    that aggregate per left row. Set `max_pairs_per_task` if both sides can pile up in one place.
     """
     keys = [*by, "chrom", "tile"]
+    left, right = with_tiles(left, tile), with_tiles(right, tile)
+    if max_pairs_per_task:
+        left, right = _split_crowded_tiles(left, right, keys, max_pairs_per_task)
+        keys = [*keys, "left_part", "right_part"]
     conditions = [
         *(f"{key} = other_{key}" for key in keys),
         f"{OVERLAP} >= {min_overlap}",
         f"greatest(start_pos, other_start) div {tile} = tile",
     ]
-    pairs = with_tiles(left, tile).join(
-        _as_other(with_tiles(right, tile), keys),
-        F.expr(" AND ".join(conditions)),
-        "left" if keep_unmatched else "inner",
-    )
+    how = "left" if keep_unmatched else "inner"
+    pairs = left.join(_as_other(right, keys), F.expr(" AND ".join(conditions)), how)
     return pairs.drop(*(f"other_{key}" for key in keys))
 
 
+def _split_crowded_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], max_pairs: int
+) -> tuple[DataFrame, DataFrame]:
+    """Deal both sides of a crowded tile into parts, and send each pair of parts to its own task.
+
+    Adaptive execution cannot see this kind of skew: the inputs are small, only the output is not.
+    """
+    sides = union(left.selectExpr(*keys, "1 AS is_left"), right.selectExpr(*keys, "0 AS is_left"))
+    counts = aggregate(sides, keys, n_left="sum(is_left)", n_right="sum(1 - is_left)")
+    crowded = assign(counts, tasks=f"ceil(double(n_left) * n_right / {max_pairs})").where("tasks > 1")
+    grid = pin(
+        crowded.selectExpr(
+            *keys,
+            "least(ceil(sqrt(tasks * n_left / n_right)), tasks) AS left_parts",
+            "ceil(tasks / left_parts) AS right_parts",
+        )
+    )
+
+    def deal(df: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = df.join(broadcast_if_small(grid), keys, "left").selectExpr(
+            *df.columns,
+            f"pmod(hash({', '.join(df.columns)}, spark_partition_id()), coalesce({own}_parts, 1)) AS {own}_part",
+            f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part",
+        )
+        return spread(dealt, *keys, "left_part", "right_part").hint("merge")
+
+    return deal(left, "left", "right"), deal(right, "right", "left")
+
+
 def _as_other(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     names = {"start_pos": "other_start", "end_pos": "other_end"}
     return df.withColumnsRenamed(names | {key: f"other_{key}" for key in keys})

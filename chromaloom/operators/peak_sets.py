@@ -14,6 +14,7 @@ from chromaloom.functions.priority import keep_by_priority
 from chromaloom.operators.intervals import (
     OVERLAP,
     covered_pieces,
+    fuse,
     merge_intervals,
     overlap_anti,
     overlap_join,
@@ -28,8 +29,9 @@ from chromaloom.utils.workspace import materialize
 
 SITE = (*PEAK_GROUP, *INTERVAL)
 
-# A group's peaks on one chromosome are settled in one task up to this many distinct ones.
-_MAX_PEAKS_IN_TASK = 500_000
+# The priority rule runs on stretches of about this many bases, with at most this many peaks each.
+_STRETCH = 2_000_000
+_MAX_PEAKS_IN_TASK = 200_000
 
 
 def pooled(peaks: DataFrame) -> DataFrame:
@@ -61,11 +63,11 @@ def replicate_only(peaks: DataFrame, min_overlap: int = 10) -> DataFrame:
     return overlap_anti(replicates(peaks), pooled(peaks), PEAK_GROUP, min_overlap)
 
 
-def overlap_pairs(peaks: DataFrame) -> DataFrame:
+def overlap_pairs(peaks: DataFrame, max_pairs_per_task: int = 1_000_000) -> DataFrame:
     """Every pooled peak with every replicate peak that it shares a base with."""
     ours = pooled(peaks).selectExpr(*SITE, "signal_value AS pooled_signal")
     theirs = replicates(peaks).selectExpr(*SITE, *SAMPLE, "signal_value AS replicate_signal")
-    return overlap_join(ours, theirs, PEAK_GROUP).selectExpr(
+    return overlap_join(ours, theirs, PEAK_GROUP, max_pairs_per_task=max_pairs_per_task).selectExpr(
         *PEAK_GROUP,
         "chrom",
         "start_pos AS pooled_start",
@@ -177,15 +179,19 @@ def with_set_index(peaks: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def priority_sites(
-    indexed: DataFrame, min_overlap: int = 10, max_peaks_in_task: int = _MAX_PEAKS_IN_TASK
+    indexed: DataFrame,
+    min_overlap: int = 10,
+    stretch: int = _STRETCH,
+    max_peaks_in_task: int = _MAX_PEAKS_IN_TASK,
 ) -> DataFrame:
     """Set by set, the distinct intervals that overlap none kept from an earlier set.
 
-    The rule is sequential. A chromosome of a group whose size has been checked is settled in
-    one pass; a larger one takes a distributed anti join per set, with the same result.
+    The rule is sequential, but only among peaks that are chained by overlaps. Stretches of genome
+    that no peak connects are settled in one pass each, if their size allows. Crowded ones take a
+    distributed anti join per set instead, with the same result.
     """
-    sites = materialize(indexed.distinct())
-    unit = [*PEAK_GROUP, "chrom"]
+    sites = materialize(_with_stretch(indexed, stretch).distinct())
+    unit = [*PEAK_GROUP, "chrom", "stretch"]
     crowded = pin(aggregate(sites, unit, n="count(*)").where(f"n > {max_peaks_in_task}").drop("n"))
     settled = (
         sites.join(broadcast_if_small(crowded), unit, "left_anti")
@@ -194,14 +200,24 @@ def priority_sites(
         .applyInArrow(keep_by_priority(min_overlap), sites.schema)
     )
     if crowded.isEmpty():
-        return settled
+        return settled.drop("stretch")
 
     kept, waiting = [settled], sites.join(broadcast_if_small(crowded), unit, "left_semi")
     while (current := waiting.selectExpr("min(set_index)").first()[0]) is not None:
         kept.append(waiting.where(f"set_index = {current}"))
         later = waiting.where(f"set_index > {current}")
         waiting = materialize(overlap_anti(later, kept[-1], PEAK_GROUP, min_overlap))
-    return union(*kept)
+    return union(*kept).drop("stretch")
+
+
+def _with_stretch(peaks: DataFrame, width: int) -> DataFrame:
+    """Add `stretch`: the peak's tile, or the first of a chain of tiles that peaks reach across."""
+    keys = [*PEAK_GROUP, "chrom"]
+    in_tiles = peaks.selectExpr(*keys, f"start_pos div {width} AS start_pos", f"(end_pos - 1) div {width} AS end_pos")
+    chains = fuse(in_tiles.where("start_pos < end_pos").distinct(), keys)
+    linked = chains.selectExpr(*keys, "start_pos AS stretch", "explode(sequence(start_pos, end_pos)) AS tile")
+    placed = assign(peaks, tile=f"start_pos div {width}").join(broadcast_if_small(linked), [*keys, "tile"], "left")
+    return placed.selectExpr(*peaks.columns, "coalesce(stretch, tile) AS stretch")
 
 
 def combine_sets(peaks: DataFrame, min_overlap: int = 10) -> DataFrame:

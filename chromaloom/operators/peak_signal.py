@@ -11,7 +11,6 @@ from chromaloom.operators.intervals import (
     OVERLAP,
     TILE,
     covered_pieces,
-    cut_at_tiles,
     merge_intervals,
     overlap_join,
     overlaps_any,

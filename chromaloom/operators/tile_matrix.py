@@ -9,7 +9,7 @@ from chromaloom.functions.gram import GRAM_FIELDS, partial_gram
 from chromaloom.operators.alignments import pool
 from chromaloom.operators.intervals import tile_genome
 from chromaloom.schemas import INTERVAL, SAMPLE
-from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, for_each, local_frame, pin
+from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, for_each, local_frame, number_keys, pin
 from chromaloom.utils.sql import aggregate, assign
 from chromaloom.utils.workspace import materialize
 
@@ -84,7 +84,7 @@ def principal_components(
     """
     counts = materialize(tile_counts(records, sizes, width).where("n_records > 0"))
     samples = _numbered(aggregate(counts, SAMPLE, total="sum(n_records)"))
-    names = [row.sample_name for row in collect_bounded(samples, "samples")]
+    names = sorted(row.sample_name for row in collect_bounded(samples, "samples"))
     values = assign(pool(counts, samples), value="log2(1 + 1e6 * n_records / total)")
     gram = np.array([row.products for row in sorted(collect_bounded(_gram(values, samples), "samples"))])
 
@@ -105,11 +105,10 @@ def principal_components(
 
 def _numbered(samples: DataFrame) -> DataFrame:
     """Add `sample_no`, each sample's place in name order."""
-    rows = sorted(collect_bounded(samples, "samples"))
-    if len(rows) > MAX_MATRIX_SAMPLES:
+    numbered, _ = number_keys(samples, SAMPLE, "sample_no")
+    if len(collect_bounded(numbered, "samples")) > MAX_MATRIX_SAMPLES:
         raise ValueError(f"cannot compare more than {MAX_MATRIX_SAMPLES} samples with each other")
-    schema = f"{samples.schema.toDDL()}, sample_no int"
-    return pin(local_frame(samples.sparkSession, [(*row, i) for i, row in enumerate(rows)], schema))
+    return numbered
 
 
 def _gram(values: DataFrame, samples: DataFrame) -> DataFrame:

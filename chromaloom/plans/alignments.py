@@ -29,8 +29,7 @@ def filter_alignments(
     """
     run = Run(spark, data_dir, out_dir, settings)
     store = OutputStore(spark, run.path("filtered_alignments"), SAMPLE)
-    present = run.table("alignments").select(*SAMPLE).distinct()
-    samples = [tuple(row) for row in collect_bounded(present, "samples")]
+    samples = [tuple(row) for row in collect_bounded(run.samples, "samples")]
     store.publish(
         dict.fromkeys(samples, stamp_of(run.quality_rule, settings.filter_chroms)),
         lambda folder: write_alignments(run.filtered, f"{folder}/{TABLE}", run.sizes),
@@ -98,7 +97,7 @@ def split_fragment_sizes(
 ) -> DataFrame:
     """Store each sample's filtered records as 'total', 'small' and 'large' fragment classes."""
     run = Run(spark, data_dir, out_dir, settings)
-    classed = alignments.split_by_size(run.classed)
+    classed = alignments.split_by_size(run.classed).drop("size_class")
     stored = write_alignments(classed, run.path("size_class_alignments"), run.sizes, TRACK)
     return stored.select(*TRACK, "qname", "flag", "rname", "pos", "tlen")
 

@@ -1,4 +1,8 @@
-"""Jobs that turn filtered alignments into signal tracks. Each writes one track per name."""
+"""Jobs that turn filtered alignments into signal tracks. Each writes one track per name.
+
+While runs are shuffled and sorted, a track is only a `track_no`. Its names, which would make up
+most of every row, are joined back in the tasks that write it.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +12,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom.operators import coverage, design, tracks
-from chromaloom.operators.alignments import pool, split_by_size
+from chromaloom.operators.alignments import pool, size_class_feeds
 from chromaloom.operators.depth import pooled_depth
 from chromaloom.operators.design import INDIVIDUAL, MERGED
 from chromaloom.plans import calibration
 from chromaloom.plans.run import Run
-from chromaloom.schemas import GROUP, INTERVAL, SAMPLE, TRACK
+from chromaloom.schemas import GROUP, INTERVAL, SAMPLE, TRACK, TRACK_NO
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.tsv import write_tsv
-from chromaloom.utils.sizing import broadcast_if_small, pin
+from chromaloom.utils.sizing import broadcast_if_small, number_keys, pin
+from chromaloom.utils.sql import union
 from chromaloom.utils.workspace import run_together
 
 _NAMED = ("track_level", "track_name")
@@ -28,8 +33,7 @@ def sample_coverage(
 ) -> DataFrame:
     """Each sample's read coverage in bins, as runs that tile every chromosome."""
     with Run(spark, data_dir, out_dir, settings) as run:
-        runs = coverage.binned_coverage(run.filtered, SAMPLE, run.sizes, settings.bin_size)
-        return run.save_tracks(runs, run.path("sample_coverage"), SAMPLE)
+        return _save_coverage(run, "sample_coverage", run.samples, SAMPLE, settings.bin_size)
 
 
 def group_coverage(
@@ -37,46 +41,44 @@ def group_coverage(
 ) -> DataFrame:
     """The binned read coverage of each group's merged replicates."""
     with Run(spark, data_dir, out_dir, settings) as run:
-        pooled = pool(run.filtered, design.group_members(run.sheet))
-        runs = coverage.binned_coverage(pooled, GROUP, run.sizes, settings.bin_size)
-        return run.save_tracks(runs, run.path("group_coverage"), GROUP)
+        members = design.group_members(run.sheet)
+        return _save_coverage(run, "group_coverage", members, GROUP, settings.bin_size)
 
 
-def size_class_coverage(
+def sample_base_depth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Binned coverage of all, small and large fragments of each sample, from one scan."""
+    """Each sample's read depth at single-base resolution."""
     with Run(spark, data_dir, out_dir, settings) as run:
-        runs = pooled_depth(_size_class_steps(run), TRACK, run.sizes)
-        return run.save_tracks(runs, run.path("size_class_coverage"), TRACK)
+        return _save_coverage(run, "sample_base_depth", run.samples, SAMPLE, 1, "read_depth")
 
 
-def group_size_class_coverage(
+def group_base_depth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Binned coverage of all, small and large fragments of each group's merged replicates."""
+    """The single-base read depth of each group's merged replicates."""
     with Run(spark, data_dir, out_dir, settings) as run:
-        steps, by = pool(_size_class_steps(run), design.group_members(run.sheet)), [*GROUP, "frag_size"]
-        return run.save_tracks(pooled_depth(steps, by, run.sizes), run.path("group_size_class_coverage"), by)
+        members = design.group_members(run.sheet)
+        return _save_coverage(run, "group_base_depth", members, GROUP, 1, "read_depth")
 
 
-def sample_base_depth(
+def size_class_coverage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each sample's read depth at single-base resolution."""
+    """Binned coverage of all, small and large fragments of each sample."""
     with Run(spark, data_dir, out_dir, settings) as run:
-        runs = coverage.base_depth(run.filtered, SAMPLE, run.sizes)
-        return run.save_tracks(runs, run.path("sample_base_depth"), SAMPLE, "read_depth")
+        runs, names = _size_class_runs(run, run.samples, TRACK, run.sizes)
+        return run.save_tracks(runs, run.path("size_class_coverage"), TRACK, names)
 
 
-def group_base_depth(
+def group_size_class_coverage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The single-base read depth of each group's merged replicates."""
+    """Binned coverage of all, small and large fragments of each group's merged replicates."""
     with Run(spark, data_dir, out_dir, settings) as run:
-        pooled = pool(run.filtered, design.group_members(run.sheet))
-        runs = coverage.base_depth(pooled, GROUP, run.sizes)
-        return run.save_tracks(runs, run.path("group_base_depth"), GROUP, "read_depth")
+        by = [*GROUP, "frag_size"]
+        runs, names = _size_class_runs(run, design.group_members(run.sheet), by, run.sizes)
+        return run.save_tracks(runs, run.path("group_size_class_coverage"), by, names)
 
 
 def control_depth_factors(
@@ -109,7 +111,8 @@ def zscore_coverage(
 ) -> DataFrame:
     """Z-scored coverage of every sample and merged group, in three fragment-size classes."""
     with Run(spark, data_dir, out_dir, settings) as run:
-        return run.save_tracks(_zscored(run)[0], run.path("zscore_coverage"), _SIZED)
+        runs, names = _zscored(run)
+        return run.save_tracks(runs, run.path("zscore_coverage"), _SIZED, names)
 
 
 def spikein_normalized_coverage(
@@ -132,20 +135,29 @@ def save_ratios(
     run: Run, records: DataFrame, sample_steps: DataFrame, roles: DataFrame, by: Sequence[str], folder: str
 ) -> DataFrame:
     """Store ratio tracks, and beside them the depth factors and which comparisons were skipped."""
-    settings, roles = run.settings, pin(roles)
-    factors = pin(coverage.depth_factors(records, roles, by))
+    settings = run.settings
+    roles, names = number_keys(roles, by, *TRACK_NO)
+    factors = pin(coverage.depth_factors(records, roles, [*by, *TRACK_NO]))
     ratios = coverage.compare_coverage(
-        sample_steps, roles, factors, by, run.sizes, settings.ratio_operation, settings.pseudocount
+        sample_steps, roles, factors, TRACK_NO, run.sizes, settings.ratio_operation, settings.pseudocount
     )
-    report = factors.selectExpr("*", "treatment_factor IS NULL AS skipped")
+    report = factors.drop(*TRACK_NO).selectExpr("*", "treatment_factor IS NULL AS skipped")
     stored, _ = run_together(
         run.spark,
-        partial(run.save_tracks, ratios, folder, by),
+        partial(run.save_tracks, ratios, folder, by, names),
         partial(write_tsv, report, f"{folder}/depth_factors"),
     )
     return stored
 
 
+def _save_coverage(
+    run: Run, job: str, members: DataFrame, by: Sequence[str], bin_size: int, score: str = "score"
+) -> DataFrame:
+    members, names = number_keys(members, by, *TRACK_NO)
+    runs = coverage.binned_coverage(pool(run.filtered, members), TRACK_NO, run.sizes, bin_size)
+    return run.save_tracks(runs.withColumnRenamed("score", score), run.path(job), by, names)
+
+
 def _level_ratios(run: Run, level: str, job: str, key: str, control: str) -> DataFrame:
     wanted = pin(design.with_ratio_controls(run.outputs).where(f"call_peaks AND level = '{level}'"))
     roles = design.roles(wanted, "ratio_controls")
@@ -155,29 +167,39 @@ def _level_ratios(run: Run, level: str, job: str, key: str, control: str) -> Dat
     return named.selectExpr(f"name AS {key}", f"control_name AS {control}", *INTERVAL, "score")
 
 
-def _size_class_steps(run: Run) -> DataFrame:
-    """Each sample's coverage steps per `frag_size`. A record is aggregated once, in its own class."""
-    by = [*SAMPLE, "size_class"]
-    return split_by_size(coverage.coverage_steps(run.classed, by, run.sizes, run.settings.bin_size))
+def _size_class_runs(
+    run: Run, members: DataFrame, by: Sequence[str], sizes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Numbered coverage per name and `frag_size`, and the names. A record is aggregated only once."""
+    feeds, names = number_keys(size_class_feeds(members), by, *TRACK_NO)
+    sources = [*SAMPLE, "size_class"]
+    steps = coverage.coverage_steps(run.classed, sources, run.sizes, run.settings.bin_size)
+    return pooled_depth(steps.join(broadcast_if_small(feeds), sources), TRACK_NO, sizes), names
 
 
 def _zscored(run: Run) -> tuple[DataFrame, DataFrame]:
-    """The standardised tracks of both levels and all size classes, and their moments."""
-    named = design.with_output_names(_size_class_steps(run), design.group_members(run.sheet))
-    runs = pooled_depth(named.withColumnsRenamed(dict(zip(design.OUTPUT, _NAMED))), _SIZED, run.kept)
-    moments = pin(tracks.bin_moments(runs, _SIZED, run.settings.bin_size))
-    return tracks.standardize(runs, moments, _SIZED), moments
+    """The standardised tracks of both levels and all size classes, and the names of those that exist."""
+    members = union(
+        run.samples.selectExpr(f"'{INDIVIDUAL}' AS track_level", "sample_name AS track_name", *SAMPLE),
+        design.group_members(run.sheet).selectExpr(
+            f"'{MERGED}' AS track_level", "sample_group AS track_name", *SAMPLE
+        ),
+    )
+    runs, names = _size_class_runs(run, members, _SIZED, run.kept)
+    moments = pin(tracks.bin_moments(runs, TRACK_NO, run.settings.bin_size).join(names, list(TRACK_NO)))
+    return tracks.standardize(runs, moments, TRACK_NO), moments.select(*names.columns)
 
 
 def _calibrated(run: Run, job: str, save_factors: calibration.FactorJob) -> DataFrame:
     folder = run.path(job)
-    (zscored, moments), factors = run_together(
+    (zscored, names), factors = run_together(
         run.spark, partial(_zscored, run), partial(save_factors, run, folder)
     )
     factors = factors.withColumnsRenamed(dict(zip(design.OUTPUT, _NAMED)))
+    scaled = tracks.scale(zscored, names.join(factors, list(_NAMED)), TRACK_NO)
     stored, _ = run_together(
         run.spark,
-        partial(run.save_tracks, tracks.scale(zscored, factors, _NAMED), folder, _SIZED),
-        partial(run.report, f"{job}_without_factor", tracks.unscaled(moments, factors, _NAMED, _SIZED)),
+        partial(run.save_tracks, scaled, folder, _SIZED, names),
+        partial(run.report, f"{job}_without_factor", tracks.unscaled(names, factors, _NAMED, _SIZED)),
     )
     return stored

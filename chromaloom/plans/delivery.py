@@ -21,11 +21,11 @@ from chromaloom.operators.enrichment import Enrichment
 from chromaloom.plans.coverage import save_ratios
 from chromaloom.plans.peak_calling import PEAK_SETTINGS, enrichment
 from chromaloom.plans.run import Run
-from chromaloom.schemas import INTERVAL, SAMPLE
+from chromaloom.schemas import INTERVAL, SAMPLE, TRACK_NO
 from chromaloom.sources.layout import write_table
 from chromaloom.sources.peak_files import write_called_peaks, write_peak_sets
 from chromaloom.sources.store import TABLE, OutputStore, key_is_in, stamp_of
-from chromaloom.utils.sizing import collect_bounded, is_in, local_frame, pin, spread
+from chromaloom.utils.sizing import collect_bounded, is_in, local_frame, number_keys, pin, spread
 from chromaloom.utils.sql import aggregate, assign, union
 from chromaloom.utils.workspace import materialize, run_together
 
@@ -130,8 +130,10 @@ class Delivery:
 
     def _build_coverage(self, steps: DataFrame) -> None:
         if stale := self._stale["coverage"]:
-            runs = pooled_depth(pool(steps, design.members(self._due("coverage"))), OUTPUT, self._run.sizes)
-            self._stores["coverage"].publish(stale, partial(self._run.save_tracks, runs, by=OUTPUT))
+            members, names = number_keys(design.members(self._due("coverage")), OUTPUT, *TRACK_NO)
+            runs = pooled_depth(pool(steps, members), TRACK_NO, self._run.sizes)
+            save = partial(self._run.save_tracks, runs, by=OUTPUT, names=names)
+            self._stores["coverage"].publish(stale, save)
 
     def _build_ratios(self, records: DataFrame, steps: DataFrame) -> None:
         if stale := self._stale["ratio"]:

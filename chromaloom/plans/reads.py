@@ -11,7 +11,13 @@ from chromaloom.plans.run import Run
 from chromaloom.schemas import MATES, SAMPLE, UNIT
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.fastq import ingest_fastq, list_fastq, write_fastq
-from chromaloom.sources.layout import with_stored_position, write_sorted_table, write_table
+from chromaloom.sources.layout import (
+    split_into_ranges,
+    with_stored_position,
+    write_ranges,
+    write_sorted_table,
+    write_table,
+)
 from chromaloom.utils.sql import union
 from chromaloom.utils.workspace import run_together
 
@@ -49,13 +55,9 @@ def trim_adapters(
 ) -> DataFrame:
     """Cut adapter from pairs whose mates read through a short insert, and store all by sample."""
     run = Run(spark, data_dir, out_dir, settings)
-    trim = partial(
-        reads.trim_adapters,
-        min_overlap=settings.trim_min_overlap,
-        max_mismatch=settings.trim_max_mismatch,
-    )
-    pairs = run.table("read_pairs").select(*_PAIR)
-    return write_sorted_table(pairs, run.path("trimmed_reads"), SAMPLE, _READ_ORDER, finish=trim)
+    ranges = split_into_ranges(run.table("read_pairs").select(*_PAIR), [*SAMPLE, *_READ_ORDER])
+    trimmed = reads.trim_adapters(ranges, settings.trim_min_overlap, settings.trim_max_mismatch)
+    return write_ranges(trimmed, run.path("trimmed_reads"), SAMPLE, _READ_ORDER)
 
 
 def fastq_export_ingest(

@@ -65,6 +65,11 @@ class Run:
         """The sheet summarised per sample and per group."""
         return pin(design.outputs(self.sheet))
 
+    @cached_property
+    def samples(self) -> DataFrame:
+        """The samples that have alignments, whether or not the sheet lists them."""
+        return pin(self.table("alignments").select("sample_name").distinct())
+
     @cached_property
     def sizes(self) -> DataFrame:
         return pin(self.table("chrom_sizes"))
@@ -109,10 +114,11 @@ class Run:
         return found.drop("qname") if self.settings.keep_duplicates else found.drop("qname").distinct()
 
     def save_tracks(
-        self, tracks: DataFrame, folder: str, by: Sequence[str], score: str = "score"
+        self, tracks: DataFrame, folder: str, by: Sequence[str], names: DataFrame | None = None
     ) -> DataFrame:
-        """Store one track per key, export it as the settings ask, and return the stored table."""
-        stored = write_tracks(tracks, f"{folder}/{TABLE}", by, self.sizes)
+        """Store tracks whose last column is the score, export them as set, and return the table."""
+        stored = write_tracks(tracks, f"{folder}/{TABLE}", by, self.sizes, names)
+        score = stored.columns[-1]
         if "bedgraph" in self.settings.track_exports:
             write_bedgraph(stored, f"{folder}/bedgraph", by, self.sizes, score)
         if "bigwig" in self.settings.track_exports:

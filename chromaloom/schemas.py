@@ -51,6 +51,7 @@ SAMPLE = ("sample_name",)
 GROUP = ("sample_group",)
 UNIT = ("sample_name", "unit_name")
 TRACK = ("sample_name", "frag_size")
+TRACK_NO = ("track_no",)
 PEAK_GROUP = ("sample_group", "peak_type")
 INTERVAL = ("chrom", "start_pos", "end_pos")
 MATES = ("seq1", "qual1", "seq2", "qual2")

@@ -7,7 +7,7 @@ most of the data is written by most of the tasks. Writers never overwrite an exi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,6 @@ from chromaloom.utils.scans import number_rows
 from chromaloom.utils.sizing import broadcast_if_small, shuffle_partitions
 from chromaloom.utils.sql import assign
 
-Transform = Callable[[DataFrame], DataFrame]
-
 # Sorts file names by part number even once the numbers outgrow their zero padding.
 FILE_ORDER = "named_struct('size', octet_length(_metadata.file_name), 'name', _metadata.file_name)"
 
@@ -53,15 +51,15 @@ def file_name(parts: Sequence[str], extension: str) -> str:
     return f"concat_ws('.', {', '.join(encoded)}) || '{extension}'"
 
 
-def split_into_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range-partition by `order`. The input partition breaks ties, so even copies are split up."""
-    spark = df.sparkSession
-    keys = [F.expr(sql) for sql in (*order, "input_partition")]
-    tagged = assign(df, input_partition="spark_partition_id()")
-    width = shuffle_partitions(spark)
+def split_into_ranges(df: DataFrame, order: Sequence[str], split_ties: bool = True) -> DataFrame:
+    """Range-partition by `order`. Ties are split by input partition, so even copies spread out."""
+    width = shuffle_partitions(df.sparkSession)
     # Merging small partitions saves nothing while there is a core for each of them.
-    fixed = [width] if width <= spark.sparkContext.defaultParallelism else []
-    return tagged.repartitionByRange(*fixed, *keys).drop("input_partition")
+    fixed = [width] if width <= df.sparkSession.sparkContext.defaultParallelism else []
+    if not split_ties:
+        return df.repartitionByRange(*fixed, *map(F.expr, order))
+    tagged = assign(df, origin="spark_partition_id()")
+    return tagged.repartitionByRange(*fixed, *map(F.expr, order), "origin").drop("origin")
 
 
 def sort_for_writing(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -75,22 +73,19 @@ def write_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     return read_table(df.sparkSession, path, df.schema, by)
 
 
-def write_sorted_table(
-    df: DataFrame,
-    path: str,
-    by: Sequence[str],
-    order: Sequence[str],
-    finish: Transform | None = None,
-) -> DataFrame:
-    """Write Parquet with one folder per key and rows in `order`. Returns the stored table.
+def write_sorted_table(df: DataFrame, path: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Write Parquet with one folder per key and rows in `order`. Returns the stored table."""
+    return write_ranges(split_into_ranges(df, [*by, *order]), path, by, order)
+
+
+def write_ranges(ranges: DataFrame, path: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The same for rows that are already split into ranges. `chrom_order` serves the sort only.
 
-    `finish` is applied after the exchange, where costly row-wise work is evenly spread and is
-    not repeated by the sampling pass. A `chrom_order` column serves the sort only.
+    Row-wise work between the two steps is evenly spread, and not repeated by the sampling pass.
     """
-    ranges = split_into_ranges(df, [*by, *order])
-    rows = sort_for_writing(finish(ranges) if finish else ranges, by, order).drop("chrom_order")
+    rows = sort_for_writing(ranges, by, order).drop("chrom_order")
     rows.write.partitionBy(*by).parquet(path)
-    return read_table(df.sparkSession, path, rows.schema, by)
+    return read_table(ranges.sparkSession, path, rows.schema, by)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, by: Sequence[str] = ()) -> DataFrame:

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chromaloom.schemas import INTERVAL
-from chromaloom.sources.layout import with_chrom_order, write_sorted_table
+from chromaloom.schemas import INTERVAL, TRACK_NO
+from chromaloom.sources.layout import split_into_ranges, with_chrom_order, write_ranges, write_sorted_table
 from chromaloom.sources.text import (
     parse_fields,
     read_lines,
@@ -15,15 +15,26 @@ from chromaloom.sources.text import (
     with_line_numbers,
     write_lines,
 )
+from chromaloom.utils.sizing import broadcast_if_small
 
 GENOME_ORDER = ("chrom_order", "chrom", "start_pos")
 
 _BEDGRAPH_FIELDS = "chrom string, start_pos bigint, end_pos bigint, score double"
 
 
-def write_tracks(tracks: DataFrame, path: str, by: Sequence[str], sizes: DataFrame) -> DataFrame:
-    """Store one track per key in genome order, and return the stored table."""
-    return write_sorted_table(with_chrom_order(tracks, sizes), path, by, GENOME_ORDER)
+def write_tracks(
+    tracks: DataFrame, path: str, by: Sequence[str], sizes: DataFrame, names: DataFrame | None = None
+) -> DataFrame:
+    """Store one track per key in genome order, and return the stored table.
+
+    Tracks may carry just a `track_no`, if `names` gives the `by` columns for each number.
+    """
+    ordered = with_chrom_order(tracks, sizes)
+    if names is None:
+        return write_sorted_table(ordered, path, by, GENOME_ORDER)
+    ranges = split_into_ranges(ordered, [*TRACK_NO, *GENOME_ORDER])
+    named = broadcast_if_small(names).join(ranges, list(TRACK_NO)).drop(*TRACK_NO)
+    return write_ranges(named, path, by, GENOME_ORDER)
 
 
 def write_bedgraph(

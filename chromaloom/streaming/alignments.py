@@ -24,8 +24,8 @@ def append_filtered(
     Spark's file sink logs the files of each batch, so a restart neither loses nor repeats rows.
     """
     spans = alignments.with_span(_filtered(arriving, kept, settings))
-    rows = alignments.with_size_class(spans, settings.small_below, settings.large_from).select(
-        *SAMPLE, "qname", "flag", *INTERVAL, "size_class", "landed_at"
+    rows = alignments.with_size_class(spans, settings.small_below, settings.large_from).selectExpr(
+        *SAMPLE, "qname", "flag", *INTERVAL, "nullif(size_class, 'medium') AS size_class", "landed_at"
     )
     path = f"{out_dir}/{TABLE}"
     writer = to_folder_names(rows, SAMPLE).writeStream.format("parquet").partitionBy(*SAMPLE)

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chromaloom import schemas
-from chromaloom.sources.layout import Transform, write_table
+from chromaloom.sources.layout import split_into_ranges, write_table
 from chromaloom.sources.store import TABLE, OutputStore
 from chromaloom.utils.sizing import collect_bounded, local_frame
 from chromaloom.utils.sql import aggregate, union
 from chromaloom.utils.workspace import materialize, scratch
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream with the schema of an input table."""
@@ -91,6 +93,6 @@ def add_batch(store: OutputStore, increments: DataFrame, sums: Sequence[str], ba
             return
         both = union(increments, store.read(due)) if store.exists else increments
         keys = [name for name in increments.columns if name not in sums]
-        merged = aggregate(both, keys, **{name: f"sum({name})" for name in sums})
-        balanced = merged.hint("rebalance", *store.by)
-        store.publish(due, lambda folder: write_table(balanced, f"{folder}/{TABLE}", store.by))
+        # Both sides are sums already, so one range exchange serves the merge and the file layout.
+        merged = aggregate(split_into_ranges(both, keys, split_ties=False), keys, **{n: f"sum({n})" for n in sums})
+        store.publish(due, lambda folder: write_table(merged, f"{folder}/{TABLE}", store.by))

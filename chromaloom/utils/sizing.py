@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import weakref
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from chromaloom.utils.sql import assign, quoted
 from chromaloom.utils.workspace import materialize
@@ -22,7 +23,7 @@ MAX_BROADCAST_ROWS = 500_000
 _MAX_LITERALS = 2_000
 _GRID_SLOTS = 256
 
-# The results of `pin`, with their rows, or with None if they were too many to hold.
+# Tables that are already computed, with their rows, or with None if those are too many to hold.
 _pinned: weakref.WeakKeyDictionary[DataFrame, list[Row] | None] = weakref.WeakKeyDictionary()
 
 
@@ -30,7 +31,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A DataFrame of in-memory rows that needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    # PySpark hands out timestamps in local time without a zone, which Arrow would take for UTC.
+    zoned = [{k: v.astimezone() if isinstance(v, datetime) else v for k, v in r.items()} for r in records]
+    frame = spark.createDataFrame(pa.Table.from_pylist(zoned, to_arrow_schema(schema)), schema)
+    if len(records) <= MAX_LOCAL_ROWS:
+        _pinned[frame] = [Row(**record) for record in records]
+    return frame
 
 
 def _rows_if_few(df: DataFrame, bound: int) -> list[Row] | None:
@@ -52,9 +58,28 @@ def pin(df: DataFrame) -> DataFrame:
     if df in _pinned:
         return df
     rows = _rows_if_few(df, MAX_LOCAL_ROWS)
-    pinned = materialize(df) if rows is None else local_frame(df.sparkSession, rows, df.schema)
-    _pinned[pinned] = rows
-    return pinned
+    if rows is not None:
+        return local_frame(df.sparkSession, rows, df.schema)
+    stored = materialize(df)
+    _pinned[stored] = None
+    return stored
+
+
+def number_keys(df: DataFrame, by: Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """Number the distinct `by` keys of a metadata table in order, as a compact stand-in for them.
+
+    Returns the table with the new column, and the keys with their numbers.
+    """
+    rows = collect_bounded(df, f"rows per {', '.join(by)}")
+    keys = [tuple(row[column] for column in by) for row in rows]
+    numbers = {key: number for number, key in enumerate(sorted(set(keys)))}
+    number = StructField(name, IntegerType())
+    numbered = [(*row, numbers[key]) for row, key in zip(rows, keys)]
+    listed = [(*key, number) for key, number in numbers.items()]
+    return (
+        local_frame(df.sparkSession, numbered, StructType([*df.schema, number])),
+        local_frame(df.sparkSession, listed, StructType([*(df.schema[column] for column in by), number])),
+    )
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -63,9 +88,9 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return df if _pinned[df] is None else F.broadcast(df)
 
 
-def lookup_table(stored: DataFrame) -> DataFrame:
+def lookup_table(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A stored table that grows with the data as a join side: broadcast only if its count fits."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
+    return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
 
 
 def where_listed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:

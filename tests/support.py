@@ -38,6 +38,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         same = pc.fill_null(pc.equal(ours, theirs), pc.and_(ours.is_null(), theirs.is_null())).to_numpy()
         if pa.types.is_floating(ours.type):
             same = same | np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-9)
+            same |= pc.fill_null(pc.and_(pc.is_nan(ours), pc.is_nan(theirs)), False).to_numpy()
         if not same.all():
             at = [int(np.argmin(same))]
             raise AssertionError(
