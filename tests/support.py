@@ -2,27 +2,150 @@
 
 from __future__ import annotations
 
+import random
+from datetime import UTC, datetime
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from chromaloom import get_session, schemas
+
+SPANS = "chrom string, start_pos bigint, end_pos bigint"
+
+
+def start_session(shared_folder: Path) -> SparkSession:
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(shared_folder),
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = get_session("local[*]", config)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+def record(**fields) -> dict:
+    """An alignment that passes every filter unless `fields` say otherwise."""
+    usual = {
+        "sample_name": "s",
+        "qname": "q",
+        "flag": 99,
+        "rname": "c",
+        "pos": 1,
+        "mapq": 42,
+        "cigar": "10M",
+        "rnext": "=",
+        "pnext": fields.get("pos", 1),
+        "tlen": 10,
+        "seq": "*",
+        "qual": "*",
+        "tags": None,
+        "landed_at": datetime(2026, 1, 1, tzinfo=UTC),
+    }
+    return usual | fields
+
+
+def pair(seq1: str, seq2: str | None, **fields) -> dict:
+    """A read pair of high quality."""
+    usual = {"sample_name": "s", "unit_name": "u", "read_index": 0, "qname": "q", "sequenced_at": None}
+    qualities = {"qual1": "I" * len(seq1), "qual2": seq2 and "I" * len(seq2)}
+    return usual | {"seq1": seq1, "seq2": seq2} | qualities | fields
+
+
+def peak(sample: str | None, start: int, end: int, **fields) -> dict:
+    usual = {"sample_group": "g", "peak_type": "narrow", "chrom": "c", "peak_name": "p", "score": 1}
+    place = {"sample_name": sample, "start_pos": start, "end_pos": end}
+    return usual | {"strand": ".", "signal_value": 1.0} | place | fields
+
+
+def sheet(*units: dict) -> list[dict]:
+    usual = {"fq1": "a", "fq2": "b", "read_format": "PE", "call_peaks": False}
+    return [
+        usual | {"sheet_row": number, "unit_name": unit["sample_name"]} | unit
+        for number, unit in enumerate(units, start=1)
+    ]
+
+
+def sizes(**lengths: int) -> list[dict]:
+    return [
+        {"chrom": chrom, "chrom_order": order, "chrom_size": size}
+        for order, (chrom, size) in enumerate(lengths.items())
+    ]
+
+
+def random_bases(rng: random.Random, length: int) -> str:
+    return "".join(rng.choices("ACGT", k=length))
+
+
+def reverse_complement(bases: str) -> str:
+    return bases.translate(str.maketrans("ACGT", "TGCA"))[::-1]
+
+
+def arrow_table(name: str, entries: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(entries, to_arrow_schema(StructType.fromDDL(schemas.TABLES[name])))
+
+
+def table(spark: SparkSession, name: str, entries: list[dict]) -> DataFrame:
+    """Rows of one of the input tables."""
+    return spark.createDataFrame(arrow_table(name, entries))
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Lay out input tables for the jobs. All chromosomes are kept unless a list is given."""
+    if "chrom_sizes" in tables:
+        tables.setdefault("keep_chroms", tables["chrom_sizes"])
+    folder.mkdir(exist_ok=True)
+    for name, entries in tables.items():
+        pq.write_table(arrow_table(name, entries), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def rows(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    found = map(tuple, df.select(*columns or df.columns).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def text_of(folder: Path) -> str:
+    """The part files of one output, concatenated in name order."""
+    parts = sorted(folder.glob("part-*"))
+    assert parts, f"no file in {folder}"
+    return "".join(part.read_text() for part in parts)
+
+
+def snapshot(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with its time of modification."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
 
-from chromaloom import schemas
+def runs_of(values) -> list[tuple]:
+    """A per-base sequence as (start, end, value) runs."""
+    starts = [i for i in range(len(values)) if i == 0 or values[i] != values[i - 1]]
+    return [(start, end, values[start]) for start, end in zip(starts, [*starts[1:], len(values)])]
 
 
-def duckdb_tables(data_dir) -> duckdb.DuckDBPyConnection:
+def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with the input tables as views."""
     connection = duckdb.connect()
     for name in schemas.TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        if (path := Path(data_dir) / f"{name}.parquet").exists():
+            connection.read_parquet(str(path)).create_view(name)
     return connection
 
 
-def _comparable(table: pa.Table) -> pa.Table:
+def _comparable(result: pa.Table) -> pa.Table:
     """The table without time zones, sorted by its exact columns and then by its floats."""
     columns = {
         name: column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
-        for name, column in zip(table.column_names, table.columns)
+        for name, column in zip(result.column_names, result.columns)
     }
     order = sorted(columns, key=lambda name: pa.types.is_floating(columns[name].type))
     return pa.table(columns).sort_by([(name, "ascending") for name in order])
@@ -31,16 +154,15 @@ def _comparable(table: pa.Table) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and multisets of rows, with floats equal up to summation order."""
     actual, expected = _comparable(actual), _comparable(expected)
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for ours, theirs in zip(actual.columns, expected.columns):
-        same = pc.fill_null(pc.equal(ours, theirs), pc.and_(ours.is_null(), theirs.is_null())).to_numpy()
+        both_null = pc.and_(ours.is_null(), theirs.is_null())
+        same = pc.fill_null(pc.equal(ours, theirs), both_null).to_numpy()
         if pa.types.is_floating(ours.type):
-            same = same | np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-9)
-            same |= pc.fill_null(pc.and_(pc.is_nan(ours), pc.is_nan(theirs)), False).to_numpy()
+            close = np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+            same = close & pc.equal(ours.is_null(), theirs.is_null()).to_numpy()
         if not same.all():
-            at = [int(np.argmin(same))]
-            raise AssertionError(
-                f"{(~same).sum()} rows differ: {actual.take(at).to_pylist()} != {expected.take(at).to_pylist()}"
-            )
+            first, wanted = (side.take([int(np.argmin(same))]).to_pylist() for side in (actual, expected))
+            raise AssertionError(f"{(~same).sum()} rows differ, first {first} != {wanted}")
