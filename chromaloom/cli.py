@@ -82,7 +82,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     if args.command == "import":
         inputs = {name: getattr(args, name) for name in (*_INPUT_FILES, "reads", "sam")}
-        tables = import_experiment(get_session(args.master), args.data, args.sheet, settings=settings, **inputs)
+        spark = get_session(args.master)
+        tables = import_experiment(spark, args.data, args.sheet, settings=settings, **inputs)
         print(f"wrote {', '.join(tables)} to {args.data}")
     elif args.dry_run and "dry_run" not in inspect.signature(jobs()[args.job]).parameters:
         parser.error(f"{args.job} has no dry run")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ _FILE_MAGIC = 0x888FFC26
 _CHROM_TREE_MAGIC = 0x78CA8C91
 _INDEX_MAGIC = 0x2468ACE0
 
-MAX_CHROMOSOMES = 2**16 - 1
+_HEADER_BYTES = 64
+_ZOOM_HEADER_BYTES = 24
 _FANOUT = 256
 
 
@@ -46,63 +48,64 @@ def frame(blocks: Sequence[dict], chromosomes: Sequence[tuple[str, int]]) -> tup
 
     `blocks` describes the blocks in file order; `chromosomes` is sorted by name, like their ids.
     """
-    levels = {zoom: [b for b in blocks if b["zoom"] == zoom] for zoom in sorted({b["zoom"] for b in blocks})}
-    runs = levels[0]
-    summary = struct.pack(
-        "<Q4d",
-        sum(b["bases"] for b in runs),
-        min(b["lowest"] for b in runs),
-        max(b["highest"] for b in runs),
-        sum(b["total"] for b in runs),
-        sum(b["squares"] for b in runs),
-    )
-    summary_at = 64 + 24 * (len(levels) - 1)
-    names = _chromosome_tree(chromosomes)
+    levels = {zoom: list(level) for zoom, level in groupby(blocks, itemgetter("zoom"))}
+    summary, names = _total_summary(levels[0]), _chromosome_tree(chromosomes)
+    summary_at = _HEADER_BYTES + _ZOOM_HEADER_BYTES * (len(levels) - 1)
 
     at = summary_at + len(summary) + len(names)
     leads, data_at, placed = {}, {}, {}
     for zoom, level in levels.items():
-        n_items = sum(b["n_items"] for b in level)
+        n_items = sum(block["n_items"] for block in level)
         leads[zoom] = struct.pack("<I", n_items) if zoom else struct.pack("<Q", len(level))
-        data_at[zoom], placed[zoom], at = at, [], at + len(leads[zoom])
-        for b in level:
-            placed[zoom].append((b["chrom_id"], b["start_pos"], b["chrom_id"], b["end_pos"], at, b["n_bytes"]))
-            at += b["n_bytes"]
+        data_at[zoom], placed[zoom] = at, []
+        at += len(leads[zoom])
+        for chrom, start, end, size in map(itemgetter("chrom_id", "start_pos", "end_pos", "n_bytes"), level):
+            placed[zoom].append((chrom, start, chrom, end, at, size))
+            at += size
 
     tail, index_at = b"", {}
     for zoom in levels:
         index_at[zoom] = at + len(tail)
         tail += _block_index(placed[zoom], index_at[zoom])
 
-    unpacked_size = max(32 * b["n_items"] if b["zoom"] else 24 + 12 * b["n_items"] for b in blocks)
+    largest = max(32 * block["n_items"] if block["zoom"] else 24 + 12 * block["n_items"] for block in blocks)
     offsets = (summary_at + len(summary), data_at[0], index_at[0], 0, 0, 0, summary_at)
-    header = struct.pack("<I2H3Q2H2QIQ", _FILE_MAGIC, 4, len(levels) - 1, *offsets, unpacked_size, 0)
+    header = struct.pack("<I2H3Q2H2QIQ", _FILE_MAGIC, 4, len(levels) - 1, *offsets, largest, 0)
     header += b"".join(struct.pack("<2I2Q", z, 0, data_at[z], index_at[z]) for z in levels if z)
     return leads | {0: header + summary + names + leads[0]}, tail + struct.pack("<I", _FILE_MAGIC)
 
 
+def _total_summary(blocks: Sequence[dict]) -> bytes:
+    combined = {"bases": sum, "lowest": min, "highest": max, "total": sum, "squares": sum}
+    return struct.pack("<Q4d", *(how(map(itemgetter(name), blocks)) for name, how in combined.items()))
+
+
 def _chromosome_tree(chromosomes: Sequence[tuple[str, int]]) -> bytes:
+    """A B+ tree of one leaf, which has room for 65,535 names."""
     width, count = max(len(name.encode()) for name, _ in chromosomes), len(chromosomes)
-    leaf = (struct.pack(f"<{width}s2I", name.encode(), i, size) for i, (name, size) in enumerate(chromosomes))
-    return struct.pack("<4I2Q2BH", _CHROM_TREE_MAGIC, count, width, 8, count, 0, 1, 0, count) + b"".join(leaf)
+    head = struct.pack("<4I2Q2BH", _CHROM_TREE_MAGIC, count, width, 8, count, 0, 1, 0, count)
+    return head + b"".join(
+        struct.pack(f"<{width}s2I", name.encode(), i, size) for i, (name, size) in enumerate(chromosomes)
+    )
 
 
 def _block_index(blocks: Sequence[tuple], at: int) -> bytes:
     """An R-tree over (first chromosome, start, last chromosome, end, offset, size), root first."""
-
-    def node(entries: Sequence[tuple], reach: int, offset: int) -> bytes:
-        if reach == 1:
-            return struct.pack("<2BH", 1, 0, len(entries)) + b"".join(struct.pack("<4I2Q", *e) for e in entries)
-        groups = list(batched(entries, reach))
-        own, below = struct.pack("<2BH", 0, 0, len(groups)), b""
-        for group in groups:
-            child_at = offset + 4 + 24 * len(groups) + len(below)
-            own += struct.pack("<4IQ", *group[0][:2], *group[-1][2:4], child_at)
-            below += node(group, reach // _FANOUT, child_at)
-        return own + below
-
-    reach = 1
-    while reach * _FANOUT < len(blocks):
-        reach *= _FANOUT
+    per_child = 1
+    while per_child * _FANOUT < len(blocks):
+        per_child *= _FANOUT
     extent = (*blocks[0][:2], *blocks[-1][2:4], sum(blocks[-1][4:]))
-    return struct.pack("<2IQ4IQ2I", _INDEX_MAGIC, _FANOUT, len(blocks), *extent, 1, 0) + node(blocks, reach, at + 48)
+    head = struct.pack("<2IQ4IQ2I", _INDEX_MAGIC, _FANOUT, len(blocks), *extent, 1, 0)
+    return head + _index_node(blocks, per_child, at + len(head))
+
+
+def _index_node(blocks: Sequence[tuple], per_child: int, at: int) -> bytes:
+    if per_child == 1:
+        return struct.pack("<2BH", 1, 0, len(blocks)) + b"".join(struct.pack("<4I2Q", *b) for b in blocks)
+    groups = list(batched(blocks, per_child))
+    own, below = struct.pack("<2BH", 0, 0, len(groups)), b""
+    for group in groups:
+        child_at = at + 4 + 24 * len(groups) + len(below)
+        own += struct.pack("<4IQ", *group[0][:2], *group[-1][2:4], child_at)
+        below += _index_node(group, per_child // _FANOUT, child_at)
+    return own + below

@@ -13,6 +13,11 @@ BUCKET_BITS = 16
 STATE_FIELDS = "seen binary"
 
 
+def without_copies(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop copies within each chunk, so that a flood of one pair is thinned before the shuffle."""
+    return (chunk.drop_duplicates() for chunk in chunks)
+
+
 def first_arrivals(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Of one unit's bucket of read indices, pass on each `read_index` the first time it comes."""
     seen = np.zeros(2**BUCKET_BITS, np.uint8)

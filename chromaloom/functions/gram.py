@@ -20,7 +20,7 @@ def partial_gram(order: int):
             vectors = np.zeros((batch.num_rows, order))
             vectors[indices.value_parent_indices(), indices.flatten()] = batch["entries"].flatten()
             gram += vectors.T @ vectors
-        numbers = pa.array(range(order), pa.int32())
-        yield pa.record_batch({"sample_no": numbers, "products": pa.array(list(gram), pa.list_(pa.float64()))})
+        products = pa.array(list(gram), pa.list_(pa.float64()))
+        yield pa.record_batch({"sample_no": pa.array(range(order), pa.int32()), "products": products})
 
     return multiply

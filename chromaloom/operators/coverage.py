@@ -98,13 +98,13 @@ def compare_coverage(
     usable = factors.where("treatment_factor IS NOT NULL")
     sides = roles.join(usable, list(by), "left_semi")
     counters = {role: f"if(sample_role = '{role}', step, 0)" for role in ("treatment", "control")}
-    levels = depth_levels(pool(sample_steps, sides), by, **counters).join(broadcast_if_small(usable), list(by))
+    levels = depth_levels(pool(sample_steps, sides), by, **counters)
 
     scaled = "({0} * double(least(treatment_records, control_records)) / {0}_records)"
     score = formula.format(
         t=scaled.format("treatment"), c=scaled.format("control"), pseudocount=f"{pseudocount}D"
     )
-    scored = levels.selectExpr(
+    scored = levels.join(broadcast_if_small(usable), list(by)).selectExpr(
         *by, "chrom", "tile", "start_pos", f"rint(({score}) * 1e6) / 1e6 + 0D AS score"
     )
     changes = drop_repeated_levels(scored, by, "score", idle)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from chromaloom.operators.intervals import TILE, cut_at_tiles
 from chromaloom.schemas import INTERVAL
-from chromaloom.utils.sizing import broadcast_if_small, for_each
+from chromaloom.utils.sizing import broadcast_if_small, for_each, gather
 from chromaloom.utils.sql import SO_FAR, aggregate, assign, over, union
 from chromaloom.utils.workspace import materialize
 
@@ -57,7 +57,7 @@ def depth_levels(steps: DataFrame, by: Sequence[str], **counters: str) -> DataFr
     """Running sums along each tile. Steps at the same position all get the level after the last."""
     keys = ["tile", *by, "chrom"]
     sums = (f"sum({step}) {over(keys, 'start_pos')} AS {name}" for name, step in counters.items())
-    return steps.selectExpr(*keys, "start_pos", *sums)
+    return gather(steps, *keys).selectExpr(*keys, "start_pos", *sums)
 
 
 def drop_repeated_levels(levels: DataFrame, by: Sequence[str], value: str, idle: str) -> DataFrame:

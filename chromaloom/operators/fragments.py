@@ -10,7 +10,7 @@ from chromaloom.functions import sam
 from chromaloom.functions.mixture import COMPONENT_FIELDS, fit_length_mixture
 from chromaloom.functions.strand_shift import distance_counts
 from chromaloom.schemas import INTERVAL, SAMPLE
-from chromaloom.utils.sizing import broadcast_if_small, spread
+from chromaloom.utils.sizing import broadcast_if_small, gather
 from chromaloom.utils.sql import SO_FAR, aggregate, assign, over
 
 _NOT_PRIMARY = sam.UNMAPPED | sam.SECONDARY | sam.FAILED_CHECKS | sam.SUPPLEMENTARY
@@ -145,7 +145,7 @@ def strand_distances(records: DataFrame, shortest: int = 50, longest: int = 500)
     earliest = f"if(is_end, greatest(position - {longest}, 0), position)"
     tiles = f"sequence({earliest} div {_SHIFT_TILE}, position div {_SHIFT_TILE})"
     keys = [*SAMPLE, "rname", "tile"]
-    tiled = spread(ends.distinct().selectExpr("*", f"explode({tiles}) AS tile"), *keys)
+    tiled = gather(ends.distinct().selectExpr("*", f"explode({tiles}) AS tile"), *keys)
     offset = f"int(position - tile * {_SHIFT_TILE})"
     lists = aggregate(
         tiled,

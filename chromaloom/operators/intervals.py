@@ -136,9 +136,10 @@ def _split_crowded_tiles(
     )
 
     def deal(df: DataFrame, own: str, other: str) -> DataFrame:
+        draw = f"hash({', '.join(df.columns)}, spark_partition_id())"
         dealt = df.join(broadcast_if_small(grid), keys, "left").selectExpr(
             *df.columns,
-            f"pmod(hash({', '.join(df.columns)}, spark_partition_id()), coalesce({own}_parts, 1)) AS {own}_part",
+            f"pmod({draw}, coalesce({own}_parts, 1)) AS {own}_part",
             f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part",
         )
         return spread(dealt, *keys, "left_part", "right_part").hint("merge")

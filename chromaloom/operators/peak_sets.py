@@ -23,7 +23,7 @@ from chromaloom.operators.intervals import (
 )
 from chromaloom.schemas import INTERVAL, PEAK_GROUP, SAMPLE
 from chromaloom.settings import require_positive_integer
-from chromaloom.utils.sizing import broadcast_if_small, pin
+from chromaloom.utils.sizing import broadcast_if_small, lookup_table, pin
 from chromaloom.utils.sql import aggregate, assign, over, union
 from chromaloom.utils.workspace import materialize
 
@@ -140,10 +140,12 @@ def with_confirmation(peaks: DataFrame, min_overlap: int = 10) -> DataFrame:
     `confirmed` is null where the group has no other replicate.
     """
     own = replicates(peaks)
-    finders = aggregate(overlap_matches(own, own, PEAK_GROUP, SAMPLE, min_overlap), SITE, n="count(*)")
+    matches = overlap_matches(own, own, PEAK_GROUP, SAMPLE, min_overlap)
+    recurring = materialize(aggregate(matches, SITE, n="count(*)").where("n > 1"))
     groups = aggregate(own, PEAK_GROUP, n_replicates="count(DISTINCT sample_name)")
-    joined = own.join(broadcast_if_small(groups), list(PEAK_GROUP)).join(finders, list(SITE), "left")
-    return assign(joined, confirmed="if(n_replicates > 1, coalesce(n, 0) > 1, NULL)").drop("n")
+    sized = own.join(broadcast_if_small(groups), list(PEAK_GROUP))
+    joined = sized.join(lookup_table(recurring), list(SITE), "left")
+    return assign(joined, confirmed="if(n_replicates > 1, n IS NOT NULL, NULL)").drop("n")
 
 
 def merge_sets(peaks: DataFrame) -> DataFrame:
@@ -213,10 +215,11 @@ def priority_sites(
 def _with_stretch(peaks: DataFrame, width: int) -> DataFrame:
     """Add `stretch`: the peak's tile, or the first of a chain of tiles that peaks reach across."""
     keys = [*PEAK_GROUP, "chrom"]
-    in_tiles = peaks.selectExpr(*keys, f"start_pos div {width} AS start_pos", f"(end_pos - 1) div {width} AS end_pos")
+    placed = assign(peaks, tile=f"start_pos div {width}")
+    in_tiles = placed.selectExpr(*keys, "tile AS start_pos", f"(end_pos - 1) div {width} AS end_pos")
     chains = fuse(in_tiles.where("start_pos < end_pos").distinct(), keys)
     linked = chains.selectExpr(*keys, "start_pos AS stretch", "explode(sequence(start_pos, end_pos)) AS tile")
-    placed = assign(peaks, tile=f"start_pos div {width}").join(broadcast_if_small(linked), [*keys, "tile"], "left")
+    placed = placed.join(broadcast_if_small(linked), [*keys, "tile"], "left")
     return placed.selectExpr(*peaks.columns, "coalesce(stretch, tile) AS stretch")
 
 

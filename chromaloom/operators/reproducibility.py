@@ -11,11 +11,11 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, local_frame
-from chromaloom.utils.sql import aggregate, assign, union
+from chromaloom.utils.sql import aggregate, assign, quoted, union
 from chromaloom.utils.workspace import materialize, run_together
 
 _FOLDS = 3
+_DEALT_CHROMOSOMES = 60
 
 
 def _log(value: str) -> str:
@@ -74,19 +74,19 @@ def cross_predict(peaks: DataFrame) -> tuple[DataFrame, PipelineModel | None]:
     """
     spark = peaks.sparkSession
     peaks = materialize(peaks)
-    folded = peaks.join(broadcast_if_small(_folds(peaks)), "chrom")
+    folded = assign(peaks, fold=_fold(peaks))
     trainings = [folded.where(f"fold != {fold}") for fold in range(_FOLDS)]
     final, *models = run_together(spark, *(partial(fit_model, df) for df in (peaks, *trainings)))
     scored = [score_peaks(folded.where(f"fold = {i}"), model) for i, model in enumerate(models)]
     return union(*scored).drop("fold"), final
 
 
-def _folds(peaks: DataFrame) -> DataFrame:
-    """Deal the chromosomes into folds in order of size, which keeps the folds about even."""
-    sizes = collect_bounded(aggregate(peaks, ["chrom"], n="count(confirmed)"), "chromosomes")
-    by_size = sorted(sizes, key=lambda row: (-row.n, row.chrom))
-    dealt = [(row.chrom, place % _FOLDS) for place, row in enumerate(by_size)]
-    return local_frame(peaks.sparkSession, dealt, "chrom string, fold int")
+def _fold(peaks: DataFrame) -> str:
+    """SQL for a chromosome's fold. The large ones are dealt in turn to keep the folds even."""
+    sizes = aggregate(peaks, ["chrom"], n="count(confirmed)")
+    large = sizes.orderBy("n", "chrom", ascending=False).take(_DEALT_CHROMOSOMES)
+    turn = f"array_position(array({', '.join(quoted(row.chrom) for row in large)}), chrom)"
+    return f"pmod(coalesce(nullif({turn}, 0), hash(chrom)), {_FOLDS})"
 
 
 def area_under_curve(scored: DataFrame, predictor: str) -> float:

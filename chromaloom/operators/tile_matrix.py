@@ -9,7 +9,14 @@ from chromaloom.functions.gram import GRAM_FIELDS, partial_gram
 from chromaloom.operators.alignments import pool
 from chromaloom.operators.intervals import tile_genome
 from chromaloom.schemas import INTERVAL, SAMPLE
-from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, for_each, local_frame, number_keys, pin
+from chromaloom.utils.sizing import (
+    broadcast_if_small,
+    collect_bounded,
+    for_each,
+    local_frame,
+    number_keys,
+    pin,
+)
 from chromaloom.utils.sql import aggregate, assign
 from chromaloom.utils.workspace import materialize
 

@@ -22,6 +22,12 @@ def filter_track_chroms(tracks: DataFrame, kept: DataFrame, drop_spikein: bool =
     return where_listed(tracks, "chrom", names.select("chrom"))
 
 
+def runs_outside(tracks: DataFrame, by: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """Per track and chromosome, how many runs reach beyond it or lie on one that is unknown."""
+    sized = tracks.join(broadcast_if_small(sizes), "chrom", "left")
+    return aggregate(sized.where("end_pos > coalesce(chrom_size, 0)"), [*by, "chrom"], n_runs="count(*)")
+
+
 def invalid_runs(tracks: DataFrame, by: Sequence[str]) -> DataFrame:
     """The places (`start_pos`) where a track has an empty run or runs that overlap."""
     empty = tracks.where("start_pos < 0 OR end_pos <= start_pos")

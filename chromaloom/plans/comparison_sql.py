@@ -69,7 +69,8 @@ WITH consensus AS (
     SELECT peak_type, chrom, min(start_pos) AS start_pos, max(end_pos) AS end_pos
     FROM {regions(_LISTED_PEAKS, "peak_type")} GROUP BY peak_type, chrom, region_no
 ),
-cells AS (SELECT * FROM consensus, (SELECT sample_name, count(*) AS total FROM {_LISTED_FRAGMENTS} GROUP BY ALL))
+totals AS (SELECT sample_name, count(*) AS total FROM {_LISTED_FRAGMENTS} GROUP BY ALL),
+cells AS (SELECT * FROM consensus, totals)
 SELECT c.* EXCLUDE (total), count(qname) AS n_fragments, 1e6 * count(qname) / max(total) AS per_million
 FROM cells c LEFT JOIN {_LISTED_FRAGMENTS} f ON f.sample_name = c.sample_name AND f.chrom = c.chrom
     AND f.start_pos < c.end_pos AND c.start_pos < f.end_pos

@@ -66,9 +66,11 @@ SELECT if(comparison = 'sample', 'individual', 'merged') AS level, output_name A
 FROM ({RESOLVE_CONTROLS}) WHERE comparison != 'pooled_peaks' GROUP BY comparison, output_name
 """
 
-SAMPLE_CONTROLS = f"(SELECT name, input_sample AS control_name FROM {first_rows('sample_name')} WHERE call_peaks)"
+_SAMPLE_CONTROLS = f"""(
+    SELECT name, input_sample AS control_name FROM {first_rows("sample_name")} WHERE call_peaks
+)"""
 
-SAMPLE_LOG2_RATIO = _ratios(FILTERED, "sample_name", SAMPLE_CONTROLS, "control_name")
+SAMPLE_LOG2_RATIO = _ratios(FILTERED, "sample_name", _SAMPLE_CONTROLS, "control_name")
 
 GROUP_LOG2_RATIO = _ratios(_POOLED, "sample_group", CONTROL_GROUPS, "control_group")
 

@@ -25,7 +25,7 @@ from chromaloom.schemas import INTERVAL, SAMPLE, TRACK_NO
 from chromaloom.sources.layout import write_table
 from chromaloom.sources.peak_files import write_called_peaks, write_peak_sets
 from chromaloom.sources.store import TABLE, OutputStore, key_is_in, stamp_of
-from chromaloom.utils.sizing import collect_bounded, is_in, local_frame, number_keys, pin, spread
+from chromaloom.utils.sizing import collect_bounded, gather, is_in, local_frame, number_keys, pin
 from chromaloom.utils.sql import aggregate, assign, union
 from chromaloom.utils.workspace import materialize, run_together
 
@@ -73,7 +73,8 @@ class Delivery:
 
     def build(self, records: DataFrame) -> None:
         """Make the missing outputs from the filtered records. Tracks and peaks run side by side."""
-        run_together(self._run.spark, partial(self._build_tracks, records), partial(self._build_peaks, records))
+        branches = partial(self._build_tracks, records), partial(self._build_peaks, records)
+        run_together(self._run.spark, *branches)
 
     def read(self, kind: str) -> DataFrame | None:
         """The stored rows of the wanted outputs of one kind, or None if none is wanted."""
@@ -138,7 +139,8 @@ class Delivery:
     def _build_ratios(self, records: DataFrame, steps: DataFrame) -> None:
         if stale := self._stale["ratio"]:
             roles = design.roles(self._due("ratio"), "controls")
-            self._stores["ratio"].publish(stale, partial(save_ratios, self._run, records, steps, roles, OUTPUT))
+            save = partial(save_ratios, self._run, records, steps, roles, OUTPUT)
+            self._stores["ratio"].publish(stale, save)
 
     def _build_peaks(self, records: DataFrame) -> None:
         """Narrow and broad calls share one scoring, so a control is only counted once."""
@@ -177,7 +179,7 @@ class Delivery:
         )
         sites = peak_sets.supported_sites(pooled, replicates, settings.min_overlap, settings.min_replicates)
         passing = pooled.join(sites, list(peak_sets.SITE), "left_semi").select(*calls.columns)
-        stored = write_table(spread(passing, *OUTPUT), f"{folder}/{TABLE}", OUTPUT)
+        stored = write_table(gather(passing, *OUTPUT), f"{folder}/{TABLE}", OUTPUT)
         unstranded = assign(stored, strand="'.'")
         write_peak_sets(unstranded, f"{folder}/files", ["name"], due.select("peak_type", "name"))
         return stored

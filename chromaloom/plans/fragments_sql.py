@@ -50,7 +50,8 @@ FROM (
 """
 
 ESTIMATE_SINGLE_END_FRAGMENT_SIZE = f"""
-WITH starts AS (SELECT DISTINCT sample_name, rname, pos - 1 AS start_pos FROM {_SINGLE_END} WHERE flag & 16 = 0),
+WITH
+starts AS (SELECT DISTINCT sample_name, rname, pos - 1 AS start_pos FROM {_SINGLE_END} WHERE flag & 16 = 0),
 ends AS (SELECT DISTINCT sample_name, rname, {SPAN_END} AS end_pos FROM {_SINGLE_END} WHERE flag & 16 != 0),
 counts AS (
     SELECT sample_name, fragment_length::INTEGER AS fragment_length, count(rname) AS n_pairs

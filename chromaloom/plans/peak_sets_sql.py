@@ -68,7 +68,8 @@ SELECT * EXCLUDE (sample_name), sample_name, end_pos - start_pos AS peak_width,
     SELECT 1 FROM indexed WHERE indexed.set_index = cells.set_index AND {_meet("indexed", "cells", 10)}
 ) AS detected
 FROM (
-    SELECT * FROM (SELECT DISTINCT {_GROUP}, chrom, start_pos, end_pos FROM masters) JOIN sets USING ({_GROUP})
+    SELECT * FROM (SELECT DISTINCT {_GROUP}, chrom, start_pos, end_pos FROM masters)
+    JOIN sets USING ({_GROUP})
 ) cells
 """
 

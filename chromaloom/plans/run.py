@@ -120,7 +120,7 @@ class Run:
         stored = write_tracks(tracks, f"{folder}/{TABLE}", by, self.sizes, names)
         score = stored.columns[-1]
         if "bedgraph" in self.settings.track_exports:
-            write_bedgraph(stored, f"{folder}/bedgraph", by, self.sizes, score)
+            write_bedgraph(stored, f"{folder}/bedgraph", by, self.sizes, score, names)
         if "bigwig" in self.settings.track_exports:
             write_bigwig(stored, f"{folder}/bigwig", by, self.sizes, score)
         return stored

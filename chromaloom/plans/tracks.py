@@ -14,7 +14,6 @@ from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.bigwig import write_bigwig
 from chromaloom.sources.layout import write_table
 from chromaloom.sources.tracks import read_bedgraph, write_bedgraph
-from chromaloom.utils.sizing import broadcast_if_small
 from chromaloom.utils.sql import aggregate
 from chromaloom.utils.workspace import run_together
 
@@ -75,11 +74,10 @@ def export_browser_tracks(
     """
     run = Run(spark, data_dir, out_dir, settings)
     stored = run.table("signal_tracks")
-    outside = stored.join(broadcast_if_small(run.sizes), "chrom", "left").where("end_pos > coalesce(chrom_size, 0)")
     listing, _ = run_together(
         spark,
         partial(write_bigwig, stored, run.path("bigwig"), TRACK, run.sizes),
-        partial(run.report, "runs_outside_the_genome", aggregate(outside, [*TRACK, "chrom"], n_runs="count(*)")),
+        partial(run.report, "runs_outside_the_genome", tracks.runs_outside(stored, TRACK, run.sizes)),
     )
     return listing
 

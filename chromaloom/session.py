@@ -12,6 +12,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Hot words and hot loci are routine here; splitting them is worth an extra exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reads and runs compress so well that a megabyte of them is already worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording Python call sites costs several JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A whole experiment compiles several hundred classes, many of them more than once.

@@ -25,7 +25,7 @@ _TRACK_EXPORTS = ("bedgraph", "bigwig")
 
 @dataclass(frozen=True)
 class Settings:
-    """Options of an analysis. The defaults suit paired-end CUT&RUN libraries."""
+    """Options of an analysis. The defaults suit paired-end libraries of short reads."""
 
     # Reads and genome. Without `merge_lanes`, a sample that has several units is an error.
     merge_lanes: bool = True

@@ -13,11 +13,12 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chromaloom.functions.bigwig_bytes import MAX_CHROMOSOMES, frame, packed_block
+from chromaloom.functions.bigwig_bytes import frame, packed_block
 from chromaloom.functions.task_files import create_output
 from chromaloom.operators.intervals import cut_at_tiles
 from chromaloom.sources.layout import file_name
-from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, local_frame, spread
+from chromaloom.utils.files import require_unused
+from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, gather, number_keys, spread
 from chromaloom.utils.sql import aggregate, assign, union
 from chromaloom.utils.workspace import materialize
 
@@ -27,14 +28,16 @@ ZOOMS = (1_000, 10_000, 100_000, 1_000_000)
 # A block holds the runs that start in this many bases, safely below the format's 65,535 items.
 _RUN_BLOCK_BASES = 50_000
 _SUMMARIES_PER_BLOCK = 512
-_TOTALS = {
+# The fields of a summary, in the order of the format, and how summaries combine.
+_SUMMARY = {
+    "start_pos": "min(start_pos)",
+    "end_pos": "max(end_pos)",
     "bases": "sum(bases)",
     "lowest": "min(lowest)",
     "highest": "max(highest)",
     "total": "sum(total)",
     "squares": "sum(squares)",
 }
-_EXTENT = {"start_pos": "min(start_pos)", "end_pos": "max(end_pos)"}
 
 
 def write_bigwig(
@@ -44,72 +47,72 @@ def write_bigwig(
 
     The format can only hold what lies on the chromosomes of `sizes`, and scores as 32-bit floats.
     """
-    chromosomes = sorted((row.chrom, row.chrom_size) for row in collect_bounded(sizes, "chromosomes"))
-    if len(chromosomes) > MAX_CHROMOSOMES:
-        raise ValueError(f"cannot write bigWig for more than {MAX_CHROMOSOMES} chromosomes")
-    numbered = [(*chromosome, i) for i, chromosome in enumerate(chromosomes)]
-    ids = local_frame(tracks.sparkSession, numbered, "chrom string, chrom_size bigint, chrom_id int")
-    runs = tracks.join(broadcast_if_small(ids), "chrom").where("start_pos < chrom_size").selectExpr(
+    require_unused(tracks.sparkSession, folder)
+    header, _ = number_keys(sizes, ["chrom"], "chrom_id")
+    chromosomes = sorted((row.chrom, row.chrom_size) for row in collect_bounded(header, "chromosomes"))
+    inside = tracks.join(broadcast_if_small(header), "chrom").where("start_pos < chrom_size")
+    runs = inside.selectExpr(
         *by, "chrom_id", "start_pos", "least(end_pos, chrom_size) AS end_pos", f"double({score}) AS score"
     )
-    blocks = assign(_blocks(runs, by), file_name=file_name(by, ".bw"))
+    blocks = assign(_blocks(runs, [*by, "chrom_id"]), file_name=file_name(by, ".bw"))
+
+    def write_file(listed: list[dict], filled: Iterator[dict]) -> dict:
+        leads, tail = frame(listed, chromosomes)
+        with create_output(f"{folder}/{listed[0]['file_name']}") as file:
+            for block in filled:
+                file.write(leads.pop(block["zoom"], b"") + block["data"])
+            file.write(tail)
+        return {column: listed[0][column] for column in (*by, "file_name")} | {
+            "n_runs": sum(block["n_items"] for block in listed if not block["zoom"]),
+            "covered_bases": sum(block["bases"] for block in listed if not block["zoom"]),
+        }
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        groups = (group for _, group in groupby(rows, itemgetter("file_name", "is_data")))
+        for listed in groups:
+            yield pa.RecordBatch.from_pylist([write_file(list(listed), next(groups))])
 
     # Each block comes twice, first without its bytes, so that the header can be written up front.
     twice = blocks.selectExpr("*", "stack(2, false, binary(NULL), true, packed) AS (is_data, data)")
     order = ["file_name", "is_data", "zoom", "chrom_id", "start_pos"]
-    in_order = spread(twice.drop("packed"), "file_name").sortWithinPartitions(*order)
+    in_order = gather(twice.drop("packed"), "file_name").sortWithinPartitions(*order)
+    keys = ", ".join(f"{column} string" for column in (*by, "file_name"))
+    return materialize(in_order.mapInArrow(write_files, f"{keys}, n_runs long, covered_bases long"))
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (name, is_data), group in groupby(rows, itemgetter("file_name", "is_data")):
-            if not is_data:
-                listed = list(group)
-                continue
-            leads, tail = frame(listed, chromosomes)
-            with create_output(f"{folder}/{name}") as file:
-                for block in group:
-                    file.write(leads.pop(block["zoom"], b"") + block["data"])
-                file.write(tail)
-                n_bytes = file.tell()
-            run_blocks = [block for block in listed if not block["zoom"]]
-            sums = {column: sum(block[column] for block in run_blocks) for column in ("n_items", "bases")}
-            keys = {column: listed[0][column] for column in (*by, "file_name")}
-            yield pa.RecordBatch.from_pylist([keys | sums | {"n_bytes": n_bytes}])
-
-    fields = [f"{name} string" for name in (*by, "file_name")] + ["n_items long, bases long, n_bytes long"]
-    written = materialize(in_order.mapInArrow(write_files, ", ".join(fields)))
-    return written.withColumnsRenamed({"n_items": "n_runs", "bases": "covered_bases"})
-
-
-def _blocks(runs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The `packed` blocks of all levels, each with its extent and totals. Runs are `zoom` 0."""
-
-    def measured(pieces: DataFrame) -> DataFrame:
-        return pieces.selectExpr(
-            "*",
-            "end_pos - start_pos AS bases",
-            "score AS lowest",
-            "score AS highest",
-            "score * bases AS total",
-            "score * total AS squares",
-        ).drop("score")
-
-    keys = [*by, "chrom_id"]
-    stretches = spread(cut_at_tiles(runs, ZOOMS[-1]).withColumnRenamed("tile", "stretch"), "stretch", *keys)
-    finest = aggregate(measured(cut_at_tiles(stretches, ZOOMS[0])), ["stretch", *keys, "tile"], **_EXTENT, **_TOTALS)
-    zoomed = assign(finest.selectExpr("*", f"explode(array{ZOOMS}) AS zoom"), tile="start_pos div zoom")
-    summaries = aggregate(zoomed, ["stretch", *keys, "zoom", "tile"], **_EXTENT, **_TOTALS)
+
+def _blocks(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """The `packed` blocks of all levels, each with its own summary. The runs are `zoom` 0."""
     items = assign(
-        union(assign(measured(runs), zoom="0"), summaries.drop("stretch", "tile")),
+        union(assign(_as_summaries(runs), zoom="0"), _zoom_levels(runs, keys)),
         block=f"start_pos div if(zoom = 0, {_RUN_BLOCK_BASES}, zoom * {_SUMMARIES_PER_BLOCK}L)",
     )
     blocks = aggregate(
-        spread(items, "block", *keys, "zoom"),
+        gather(items, "block", *keys, "zoom"),
         ["block", *keys, "zoom"],
-        items=f"sort_array(collect_list(struct({', '.join([*_EXTENT, *_TOTALS])})))",
+        items=f"sort_array(collect_list(struct({', '.join(_SUMMARY)})))",
         n_items="count(*)",
-        **_EXTENT,
-        **_TOTALS,
+        **_SUMMARY,
     )
     packed = blocks.withColumn("packed", packed_block("zoom", "chrom_id", "items")).drop("items")
     return assign(packed, n_bytes="length(packed)")
+
+
+def _zoom_levels(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Summaries at every `zoom`. Only the finest is made from the runs, the others from it."""
+    stretch = ["stretch", *keys]
+    stretches = spread(cut_at_tiles(runs, ZOOMS[-1]).withColumnRenamed("tile", "stretch"), *stretch)
+    finest = aggregate(_as_summaries(cut_at_tiles(stretches, ZOOMS[0])), [*stretch, "tile"], **_SUMMARY)
+    zoomed = assign(finest.selectExpr("*", f"explode(array{ZOOMS}) AS zoom"), tile="start_pos div zoom")
+    return aggregate(zoomed, [*stretch, "zoom", "tile"], **_SUMMARY).drop("stretch", "tile")
+
+
+def _as_summaries(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr(
+        "*",
+        "end_pos - start_pos AS bases",
+        "score AS lowest",
+        "score AS highest",
+        "score * bases AS total",
+        "score * total AS squares",
+    ).drop("score")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chromaloom.utils.scans import number_rows
-from chromaloom.utils.sizing import broadcast_if_small, shuffle_partitions
+from chromaloom.utils.sizing import at_least_one_wave, broadcast_if_small
 from chromaloom.utils.sql import assign
 
 # Sorts file names by part number even once the numbers outgrow their zero padding.
@@ -53,9 +53,7 @@ def file_name(parts: Sequence[str], extension: str) -> str:
 
 def split_into_ranges(df: DataFrame, order: Sequence[str], split_ties: bool = True) -> DataFrame:
     """Range-partition by `order`. Ties are split by input partition, so even copies spread out."""
-    width = shuffle_partitions(df.sparkSession)
-    # Merging small partitions saves nothing while there is a core for each of them.
-    fixed = [width] if width <= df.sparkSession.sparkContext.defaultParallelism else []
+    fixed = at_least_one_wave(df.sparkSession)
     if not split_ties:
         return df.repartitionByRange(*fixed, *map(F.expr, order))
     tagged = assign(df, origin="spark_partition_id()")

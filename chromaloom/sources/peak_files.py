@@ -11,7 +11,7 @@ from chromaloom.schemas import INTERVAL
 from chromaloom.sources.layout import write_table
 from chromaloom.sources.store import TABLE
 from chromaloom.sources.text import FILE_NAME, parse_fields, read_lines, tab_separated, write_lines
-from chromaloom.utils.sizing import spread
+from chromaloom.utils.sizing import gather
 from chromaloom.utils.sql import assign, quoted
 from chromaloom.utils.workspace import run_together
 
@@ -66,7 +66,7 @@ def write_called_peaks(peaks: DataFrame, folder: str, peak_type: str, outputs: D
     peak; called peaks cannot overlap, so the genome bounds the size of a file.
     """
     by = outputs.columns
-    stored = write_table(spread(peaks, *by), f"{folder}/{TABLE}", by)
+    stored = write_table(gather(peaks, *by), f"{folder}/{TABLE}", by)
     columns = [name for name in stored.columns if name not in by]
     titles = quoted("\t".join(columns))
     formats = [

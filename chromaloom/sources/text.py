@@ -17,7 +17,7 @@ from chromaloom.sources.layout import (
     split_into_ranges,
 )
 from chromaloom.utils.scans import number_rows
-from chromaloom.utils.sizing import local_frame, spread
+from chromaloom.utils.sizing import gather, local_frame
 from chromaloom.utils.sql import assign
 from chromaloom.utils.workspace import materialize
 
@@ -64,7 +64,7 @@ def write_lines(
     if heads is not None:
         rows = rows.unionByName(assign(heads, is_body="false"), allowMissingColumns=True)
         order = ["is_body", *order]
-    parts = spread(rows, *by) if one_file else split_into_ranges(rows, [*by, *order])
+    parts = gather(rows, *by) if one_file else split_into_ranges(rows, [*by, *order])
     lines = sort_for_writing(parts, by, order).selectExpr(*by, f"if(is_body, {line}, head) AS line")
     lines.write.partitionBy(*by).options(extension=extension, **_VERBATIM).csv(path)
 

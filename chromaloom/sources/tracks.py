@@ -38,11 +38,20 @@ def write_tracks(
 
 
 def write_bedgraph(
-    tracks: DataFrame, path: str, by: Sequence[str], sizes: DataFrame, score: str = "score"
+    tracks: DataFrame,
+    path: str,
+    by: Sequence[str],
+    sizes: DataFrame,
+    score: str = "score",
+    names: DataFrame | None = None,
 ) -> None:
-    """Write one headerless bedGraph per key in genome order, with scores at full precision."""
+    """Write one headerless bedGraph per key in genome order, with scores at full precision.
+
+    Every key in `names` gets a file, even if its track is empty.
+    """
+    heads = None if names is None else names.selectExpr(*by, "string(NULL) AS head")
     line = tab_separated(*INTERVAL, score)
-    write_lines(with_chrom_order(tracks, sizes), line, path, "bdg", by, GENOME_ORDER)
+    write_lines(with_chrom_order(tracks, sizes), line, path, "bdg", by, GENOME_ORDER, heads)
 
 
 def read_bedgraph(

@@ -61,7 +61,7 @@ def read_by_header(
     any other column is rejected.
     """
     cells = spark.read.options(sep=separator, header=True, **_READING).csv(path)
-    header = [name.lstrip("﻿") for name in cells.columns]
+    header = [name.lstrip("\ufeff") for name in cells.columns]
     cells = cells.toDF(*(aliases.get(name, name) for name in header))
     sources = {**(defaults or {}), **{name: name for name in cells.columns}}
     declared = StructType.fromDDL(schema)

@@ -94,5 +94,6 @@ def add_batch(store: OutputStore, increments: DataFrame, sums: Sequence[str], ba
         both = union(increments, store.read(due)) if store.exists else increments
         keys = [name for name in increments.columns if name not in sums]
         # Both sides are sums already, so one range exchange serves the merge and the file layout.
-        merged = aggregate(split_into_ranges(both, keys, split_ties=False), keys, **{n: f"sum({n})" for n in sums})
+        ranges = split_into_ranges(both, keys, split_ties=False)
+        merged = aggregate(ranges, keys, **{name: f"sum({name})" for name in sums})
         store.publish(due, lambda folder: write_table(merged, f"{folder}/{TABLE}", store.by))

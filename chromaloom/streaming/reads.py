@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chromaloom.functions import dna
-from chromaloom.functions.first_arrivals import BUCKET_BITS, STATE_FIELDS, first_arrivals
+from chromaloom.functions.first_arrivals import BUCKET_BITS, STATE_FIELDS, first_arrivals, without_copies
 from chromaloom.operators.barcodes import barcode_hits
 from chromaloom.schemas import SAMPLE, UNIT
 from chromaloom.streaming.job import StreamJob, keep_snapshot, keep_sums
@@ -42,7 +42,8 @@ def track_yield(arriving: DataFrame, out_dir: str) -> StreamJob:
         "length(seq1) + coalesce(length(seq2), 0) AS bases",
         f"""{dna.count_quality_from("concat_ws('', qual1, qual2)", 30)} AS q30""",
     )
-    fresh = measured.groupBy(*UNIT, "bucket").applyInPandasWithState(
+    thinned = measured.mapInPandas(without_copies, measured.schema)
+    fresh = thinned.groupBy(*UNIT, "bucket").applyInPandasWithState(
         first_arrivals, measured.schema, STATE_FIELDS, "append", GroupStateTimeout.NoTimeout
     )
 

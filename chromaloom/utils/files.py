@@ -21,6 +21,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(location))
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Refuse to write among existing files, as Spark's own writers do."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} already exists")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, location = hadoop_path(spark, path)
     stream = fs.open(location)

@@ -1,4 +1,4 @@
-"""Every broadcast and collect of the package goes through the size checks in this module."""
+"""Broadcasting and collecting only what proves small, and choosing partition counts."""
 
 from __future__ import annotations
 
@@ -73,19 +73,19 @@ def number_keys(df: DataFrame, by: Sequence[str], name: str) -> tuple[DataFrame,
     rows = collect_bounded(df, f"rows per {', '.join(by)}")
     keys = [tuple(row[column] for column in by) for row in rows]
     numbers = {key: number for number, key in enumerate(sorted(set(keys)))}
-    number = StructField(name, IntegerType())
+    field = StructField(name, IntegerType())
     numbered = [(*row, numbers[key]) for row, key in zip(rows, keys)]
     listed = [(*key, number) for key, number in numbers.items()]
     return (
-        local_frame(df.sparkSession, numbered, StructType([*df.schema, number])),
-        local_frame(df.sparkSession, listed, StructType([*(df.schema[column] for column in by), number])),
+        local_frame(df.sparkSession, numbered, StructType([*df.schema, field])),
+        local_frame(df.sparkSession, listed, StructType([*(df.schema[column] for column in by), field])),
     )
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """A metadata table as a join side: broadcast if it proves small, shuffled otherwise."""
     df = pin(df)
-    return df if _pinned[df] is None else F.broadcast(df)
+    return lookup_table(df) if _pinned[df] is None else F.broadcast(df)
 
 
 def lookup_table(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -126,13 +126,28 @@ def for_each(df: DataFrame, options: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, or its number of cores where that is left automatic."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+    """How many partitions the session's exchanges start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def at_least_one_wave(spark: SparkSession) -> list[int]:
+    """The partition count for an exchange before costly work, as optional leading arguments.
+
+    Merging small partitions saves nothing while there is a core for each of them. Beyond that,
+    the count is left to adaptive execution.
+    """
+    width = shuffle_partitions(spark)
+    return [width] if width <= spark.sparkContext.defaultParallelism else []
+
+
+def gather(df: DataFrame, *by: str) -> DataFrame:
+    """Bring the rows of each key into one partition."""
+    return df.repartition(*at_least_one_wave(df.sparkSession), *by)
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
-    """Hash-partition compact rows that are about to grow a lot.
+    """Like `gather`, for compact rows that are about to grow a lot.
 
     The partition count is explicit because adaptive execution only sees the size before the
     growth and would merge the partitions again.

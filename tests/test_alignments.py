@@ -39,7 +39,9 @@ def test_a_skipped_stretch_touches_regions_but_a_neighbour_does_not(spark):
         record(qname="adjacent", pos=249_991),
         record(qname="excluded", pos=400_001),
     ]
-    keep = local_frame(spark, [("c", 250_000, 250_010), ("c", 400_000, 400_010), ("c", 249_995, 249_995)], SPANS)
+    keep = local_frame(
+        spark, [("c", 250_000, 250_010), ("c", 400_000, 400_010), ("c", 249_995, 249_995)], SPANS
+    )
     exclude = local_frame(spark, [("c", 400_009, 400_020)], SPANS)
     kept = alignments.filter_regions(table(spark, "alignments", records), keep, exclude)
     assert rows(kept, "qname", "end_pos") == [("across", 300_010)]
@@ -71,10 +73,9 @@ def test_downsampling_is_fair_keeps_mates_together_and_ignores_row_order(spark):
     ]
     groups = [("deep", "g"), ("shallow", "g"), ("unsequenced", "g"), ("loner", None)]
     samples = local_frame(spark, groups, "sample_name string, sample_group string")
-    first, second = (
-        rows(alignments.downsample_to_group_depth(table(spark, "alignments", order), samples), "sample_name", "pos")
-        for order in (records, records[::-1])
-    )
+    inputs = (table(spark, "alignments", order) for order in (records, records[::-1]))
+    thinned = (alignments.downsample_to_group_depth(df, samples) for df in inputs)
+    first, second = (rows(df, "sample_name", "pos") for df in thinned)
     assert first == second
     assert first[::2] == first[1::2]
     deep = [pos for name, pos in first[::2] if name == "deep"]

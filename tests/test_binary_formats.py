@@ -46,7 +46,9 @@ def read_bam(path):
     records = []
     while file.at < len(file.data):
         offset, body = virtual[file.at], Cursor(file.counted())
-        ref, start, name_size, mapq, bin_no, n_ops, flag, n, mate_ref, mate_start, tlen = body.take("2i2B3H4i")
+        ref, start, name_size, mapq, bin_no, n_ops, flag, n, mate_ref, mate_start, tlen = body.take(
+            "2i2B3H4i"
+        )
         name, *ops = body.take(f"{name_size}s{n_ops}I")
         packed, qualities = body.take(f"{(n + 1) // 2}s{n}s")
         cigar = "".join(f"{op >> 4}{'MIDNSHP=X'[op & 15]}" for op in ops)
@@ -63,7 +65,10 @@ def read_bai(path):
     assert file.take("4s") == (b"BAI\1",)
 
     def chromosome():
-        bins = {file.take("I")[0]: [file.take("2Q") for _ in range(*file.take("i"))] for _ in range(*file.take("i"))}
+        bins = {}
+        for _ in range(*file.take("i")):
+            number, n_chunks = file.take("Ii")
+            bins[number] = [file.take("2Q") for _ in range(n_chunks)]
         return bins, file.take(f"{file.take('i')[0]}Q")
 
     return [chromosome() for _ in range(*file.take("i"))]
@@ -94,10 +99,12 @@ def records():
 
 
 def test_bam_holds_the_filtered_records_and_its_index_finds_them(spark, tmp_path, records):
-    data = write_tables(tmp_path / "data", alignments=[*records, record(rname="z", mapq=3)], chrom_sizes=HEADER)
+    data = write_tables(
+        tmp_path / "data", alignments=[*records, record(rname="z", mapq=3)], chrom_sizes=HEADER
+    )
     listing = export_indexed_bam(spark, data, tmp_path)
     path = tmp_path / "bam/s.0000.bam"
-    assert rows(listing) == [("s", path.name, len(records), path.stat().st_size)]
+    assert rows(listing) == [("s", path.name, len(records))]
 
     text, stored = read_bam(path)
     expected = sorted(records, key=lambda r: (r["rname"] != "z", r["pos"], r["qname"]))
@@ -145,7 +152,9 @@ def indexed_blocks(data, node_at, extent):
 def read_bigwig(path):
     """The chromosomes, the total summary, the runs, and the summaries of each zoom level."""
     file = Cursor(data := path.read_bytes())
-    magic, _, n_zooms, tree_at, data_at, index_at, _, _, _, summary_at, buffer_size, _ = file.take("I2H3Q2H2QIQ")
+    magic, _, n_zooms, tree_at, data_at, index_at, _, _, _, summary_at, buffer_size, _ = file.take(
+        "I2H3Q2H2QIQ"
+    )
     zoom_indexes = dict(file.take("2I2Q")[::3] for _ in range(n_zooms))
     tree = Cursor(data, tree_at)
     tree_magic, _, width, _, count, _, is_leaf, _, _ = tree.take("4I2Q2BH")
@@ -167,10 +176,15 @@ def read_bigwig(path):
         runs += [(names[chrom], *item) for item in struct.iter_unpack("<2If", block[24:])]
     assert Cursor(data, data_at).take("Q") == (len(blocks(index_at)),)
     zooms = {
-        zoom: [(names[item[0]], *item[1:]) for _, block in blocks(at) for item in struct.iter_unpack("<4I4f", block)]
+        zoom: [
+            (names[item[0]], *item[1:])
+            for _, block in blocks(at)
+            for item in struct.iter_unpack("<4I4f", block)
+        ]
         for zoom, at in zoom_indexes.items()
     }
-    return [(names[number], size) for _, number, size in listed], Cursor(data, summary_at).take("Q4d"), runs, zooms
+    chromosomes = [(names[number], size) for _, number, size in listed]
+    return chromosomes, Cursor(data, summary_at).take("Q4d"), runs, zooms
 
 
 def test_bigwig_holds_the_runs_and_true_summaries(spark, tmp_path):

@@ -17,16 +17,21 @@ def test_genome_factors_per_sample_and_per_group(spark):
     members = local_frame(spark, MEMBERS, "sample_name string, sample_group string")
 
     def factors(key):
-        return dict(rows(spikein.genome_factors(spikein.sum_members(counts, members, [key])), key, "norm_scaling_factor"))
+        found = spikein.genome_factors(spikein.sum_members(counts, members, [key]))
+        return dict(rows(found, key, "norm_scaling_factor"))
 
-    assert factors("sample_name") == pytest.approx({"a1": 0.2, "a2": 0.4, "b1": 1, "unspiked": None, "absent": None})
+    assert factors("sample_name") == pytest.approx(
+        {"a1": 0.2, "a2": 0.4, "b1": 1, "unspiked": None, "absent": None}
+    )
     assert factors("sample_group") == pytest.approx({"a": 2 / 7.5, "b": 1, "c": None})
 
 
 def test_a_count_line_loaded_twice_counts_once(spark):
     lines = [("a1", "X", 6), ("a1", "Y", 4), ("a1", "Y", 4), ("a2", "X", 10), ("a2", "Y", 10), ("b1", "X", 5)]
     counts = local_frame(spark, lines, "sample_name string, barcode_seq string, n_reads long")
-    libraries = local_frame(spark, [(name, 1000) for name, _ in MEMBERS[:4]], "sample_name string, total_reads long")
+    libraries = local_frame(
+        spark, [(name, 1000) for name, _ in MEMBERS[:4]], "sample_name string, total_reads long"
+    )
     factors = spikein.normalize_to_max(spikein.barcode_factors(spikein.barcode_totals(counts, libraries)))
     assert rows(factors, "sample_name", "percent_spike_in_reads", "norm_scaling_factor") == [
         ("a1", 1, 0.5),

@@ -34,7 +34,9 @@ def test_peaks_are_wanted_only_where_all_rows_agree(spark):
         {"sample_name": "c", "sample_group": "unsure", "call_peaks": None, "peak_type": "broad"},
     )
     wanted = design.wanted_outputs(design.outputs(table(spark, "sample_sheet", units)))
-    assert rows(wanted.where("kind != 'coverage'"), "name", "kind") == [("a", "narrow_peaks"), ("b", "broad_peaks")]
+    assert rows(wanted.where("kind != 'coverage'"), "name", "kind") == [
+        ("a", "narrow_peaks"), ("b", "broad_peaks")
+    ]
 
 
 def test_a_local_path_wins_over_an_accession(spark):
@@ -55,7 +57,14 @@ def test_settings_are_read_from_toml():
 
 @pytest.mark.parametrize(
     "line",
-    ["min_overlap = 1.5", "min_overlap = true", "bin_size = 0", "binsize = 5", 'master_list = "all"', "q_value = 0.5"],
+    [
+        "min_overlap = 1.5",
+        "min_overlap = true",
+        "bin_size = 0",
+        "binsize = 5",
+        'master_list = "all"',
+        "q_value = 0.5",
+    ],
 )
 def test_unusable_settings_are_rejected(line):
     with pytest.raises(ValueError, match=line.split()[0]):

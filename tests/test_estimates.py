@@ -25,7 +25,9 @@ def lengths(duck):
 
 def test_quantiles_are_within_one_percent_of_rank(spark, data_dir, lengths):
     found = rows(fragments.approx_fragment_quantiles(spark, data_dir))
-    assert [row[:2] for row in found] == [(name, pct) for name in sorted(lengths) for pct in (5, 25, 50, 75, 95)]
+    assert [row[:2] for row in found] == [
+        (name, pct) for name in sorted(lengths) for pct in (5, 25, 50, 75, 95)
+    ]
     for name, pct, n, length in found:
         assert n == len(lengths[name]) and length in lengths[name]
         assert (lengths[name] < length).sum() <= (pct + 1) * n / 100 + 1
@@ -153,13 +155,17 @@ def test_planted_changes_in_binding_are_found_despite_unequal_depth(spark, tmp_p
         records += [record(sample_name=name, rname="spikeIn_x")] * (50 * depth)
         for site in range(60):
             level = 40 * depth * rng.lognormvariate(0, 0.1) / (4 if name[:2] == "kd" and site < 40 else 1)
-            records += [record(sample_name=name, pos=1_000 * site + 1)] * rng.binomialvariate(10**6, level / 10**6)
+            records += [record(sample_name=name, pos=1_000 * site + 1)] * rng.binomialvariate(
+                10**6, level / 10**6
+            )
     wanted = {"call_peaks": True, "peak_type": "narrow"}
     data = write_tables(
         tmp_path,
         alignments=records,
         chrom_sizes=sizes(c=10**5),
-        sample_sheet=sheet(*({"sample_name": name, "sample_group": name[:2], **wanted} for name in [*depths, "kd4"])),
+        sample_sheet=sheet(
+            *({"sample_name": name, "sample_group": name[:2], **wanted} for name in [*depths, "kd4"])
+        ),
         peak_calls=[peak(None, 1_000 * site, 1_000 * site + 99, sample_group="wt") for site in range(61)],
     )
     result = comparison.differential_binding_test(spark, data, settings=Settings(contrasts=(("wt", "kd"),)))

@@ -53,8 +53,11 @@ def test_from_raw_files_to_reproducible_peaks(spark, tmp_path, capsys, monkeypat
     write_raw_files(tmp_path)
     data, out = tmp_path / "data", tmp_path / "out"
     settings = Settings.from_toml((tmp_path / "settings.toml").read_text())
-    inputs = {"sheet": "sheet.tsv", "reference": "genome.fa", "spikein": "spikein.fa", "keep-chroms": "keep.txt"}
-    cli.main(["import", f"--data={data}", "--reads", *(f"--{key}={tmp_path / name}" for key, name in inputs.items())])
+    inputs = {
+        "sheet": "sheet.tsv", "reference": "genome.fa", "spikein": "spikein.fa", "keep-chroms": "keep.txt"
+    }
+    options = (f"--{key}={tmp_path / name}" for key, name in inputs.items())
+    cli.main(["import", f"--data={data}", "--reads", *options])
 
     def missing(chosen=settings):
         return rows(run_experiment_from_reads(spark, data, out, chosen, dry_run=True))
@@ -77,15 +80,21 @@ def test_from_raw_files_to_reproducible_peaks(spark, tmp_path, capsys, monkeypat
     assert "call_reproducible_peaks" in capsys.readouterr().out
     complete = snapshot(out)
     assert finished.items() <= complete.items()
-    assert {path.relative_to(out).parts[0] for path in complete.keys() - finished} == {"narrow_peaks", "reproducible_peaks"}
+    assert {path.relative_to(out).parts[0] for path in complete.keys() - finished} == {
+        "narrow_peaks", "reproducible_peaks"
+    }
     assert len(OutputStore(spark, f"{out}/narrow_peaks", OUTPUT).unused_versions()) == 1
     assert list_names(spark, shared_folder(spark)) == shared_before
 
     (final,) = text_of(*out.glob("reproducible_peaks/v*/files/peak_type=narrow/name=tf")).splitlines()
     assert int(final.split()[1]) < SHARED_SITE < int(final.split()[2])
     assert "missing_group\tigg" in text_of(*out.glob("sheet_problems/v*/report"))
-    assert text_of(*out.glob("coverage/v*/bedgraph/level=merged/name=tf")).endswith("spikeIn_chr1\t0\t500\t0\n")
-    assert {path.name for path in out.glob("ratio/v*/bigwig/*")} == {"individual.rep1.bw", "individual.rep2.bw"}
+    assert text_of(*out.glob("coverage/v*/bedgraph/level=merged/name=tf")).endswith(
+        "spikeIn_chr1\t0\t500\t0\n"
+    )
+    assert {path.name for path in out.glob("ratio/v*/bigwig/*")} == {
+        "individual.rep1.bw", "individual.rep2.bw"
+    }
 
     again = rows(run_experiment_from_reads(spark, data, out, settings))
     assert snapshot(out) == complete
@@ -97,7 +106,9 @@ def test_from_raw_files_to_reproducible_peaks(spark, tmp_path, capsys, monkeypat
 def test_several_lanes_need_lane_merging(spark, tmp_path):
     units = sheet({"sample_name": "s", "unit_name": "a"}, {"sample_name": "s", "unit_name": "b"})
     with pytest.raises(ValueError, match="merge_lanes is off"):
-        run_experiment_from_reads(spark, write_tables(tmp_path, sample_sheet=units), None, Settings(merge_lanes=False))
+        run_experiment_from_reads(
+            spark, write_tables(tmp_path, sample_sheet=units), None, Settings(merge_lanes=False)
+        )
 
 
 def test_a_delivery_rebuilds_only_the_tracks_that_draw_on_it(spark, tmp_path):
@@ -109,11 +120,14 @@ def test_a_delivery_rebuilds_only_the_tracks_that_draw_on_it(spark, tmp_path):
     late = [record(sample_name="igg", pos=51), record(sample_name="new")]
 
     def refresh(records, out):
-        data = write_tables(tmp_path / "data", alignments=records, chrom_sizes=sizes(c=99), sample_sheet=units)
+        data = write_tables(
+            tmp_path / "data", alignments=records, chrom_sizes=sizes(c=99), sample_sheet=units
+        )
         return rows(refresh_tracks(spark, data, tmp_path / out).where("rebuilt"), "job", "output_name")
 
     def stored(out):
-        return [rows(OutputStore(spark, f"{tmp_path}/{out}/{kind}", OUTPUT).read()) for kind in delivery.TRACK_KINDS]
+        stores = (OutputStore(spark, f"{tmp_path}/{out}/{kind}", OUTPUT) for kind in delivery.TRACK_KINDS)
+        return [rows(store.read()) for store in stores]
 
     assert len(refresh(early, "updated")) == 5
     expected = [("sample_coverage", "igg"), ("sample_coverage", "new"), ("sample_log2_ratio", "a")]

@@ -31,7 +31,9 @@ def test_supported_peaks_and_their_neighbours_stay(spark, tmp_path):
     assert rows(filter_peaks_by_replicates(spark, data, tmp_path), *BOUNDS) == [(100, 200), (199, 205)]
 
     files = tmp_path / "filtered_peaks/files"
-    assert text_of(files / "peak_type=narrow/sample_group=g").startswith("c\t100\t200\tp\t1\t.\t1.0\t-1\t-1\t-1\n")
+    assert text_of(files / "peak_type=narrow/sample_group=g").startswith(
+        "c\t100\t200\tp\t1\t.\t1.0\t-1\t-1\t-1\n"
+    )
     assert text_of(files / "peak_type=broad/sample_group=lonely") == ""
 
 
@@ -53,13 +55,17 @@ def test_a_fractional_overlap_is_rejected(spark):
                 (300, 310, False, False, True),
             ],
         ),
-        ("fused", [(0, 170, True, True, True), (200, 260, False, True, False), (300, 310, False, False, True)]),
+        (
+            "fused",
+            [(0, 170, True, True, True), (200, 260, False, True, False), (300, 310, False, False, True)],
+        ),
         ("first", [(0, 100, True, True, False)]),
     ],
 )
 def test_each_kind_of_master_list(spark, master_list, expected):
     detections = peak_sets.detection_table(table(spark, "peak_calls", peaks_of(THREE_SETS)), 10, master_list)
-    assert rows(peak_sets.detection_matrix(detections), *BOUNDS, "pooled", "replicate_1", "replicate_2") == expected
+    matrix = peak_sets.detection_matrix(detections)
+    assert rows(matrix, *BOUNDS, "pooled", "replicate_1", "replicate_2") == expected
 
 
 @pytest.mark.parametrize("stretch, max_in_task", [(10**6, 10**6), (50, 10**6), (200, 12)])
@@ -76,13 +82,17 @@ def test_the_priority_rule_does_not_depend_on_how_the_work_is_split(spark, stret
         }
     peaks = table(spark, "peak_calls", peaks_of(sets))
     indexed = peak_sets.with_set_index(peaks, peak_sets.numbered_sets(peaks))
-    assert rows(peak_sets.priority_sites(indexed, 10, stretch, max_in_task), "set_index", *BOUNDS) == sorted(expected)
+    assert rows(peak_sets.priority_sites(indexed, 10, stretch, max_in_task), "set_index", *BOUNDS) == sorted(
+        expected
+    )
 
 
 def test_a_group_occupies_a_base_once(spark):
     rng = random.Random(6)
     starts = rng.choices(range(300), k=40)
     calls = [peak(None, at, at + rng.randrange(30), sample_group=rng.choice("xyz")) for at in starts]
-    per_base = [len({p["sample_group"] for p in calls if p["start_pos"] <= x < p["end_pos"]}) for x in range(340)]
+    per_base = [
+        len({p["sample_group"] for p in calls if p["start_pos"] <= x < p["end_pos"]}) for x in range(340)
+    ]
     occupancy = peak_signal.group_occupancy(table(spark, "peak_calls", calls), tile=8)
     assert rows(occupancy, *BOUNDS, "n_groups") == [run for run in runs_of(per_base) if run[2]]

@@ -16,7 +16,7 @@ def is_hinted_for_broadcast(df):
 
 
 def test_only_tables_that_prove_small_are_broadcast_or_collected(spark):
-    small, large = spark.range(3), spark.range(sizing.MAX_LOCAL_ROWS + 1)
+    small, large = spark.range(3), spark.range(sizing.MAX_BROADCAST_ROWS + 1)
     assert is_hinted_for_broadcast(sizing.broadcast_if_small(small))
     assert not is_hinted_for_broadcast(sizing.lookup_table(small, max_rows=2))
     side = sizing.broadcast_if_small(large)
@@ -37,7 +37,9 @@ def test_lists_of_any_length_filter_and_expand_alike(spark, size):
 @pytest.mark.parametrize("function", ["sum", "min", "max"])
 def test_running_totals_in_blocks_equal_one_window(spark, function):
     values = spark.range(200).selectExpr("id", "id % 2 AS side", "hash(id) % 50 AS value")
-    plain, blocked = (running(values, function, "value", "total", ["side"], "id", b) for b in (None, "id div 7"))
+    plain, blocked = (
+        running(values, function, "value", "total", ["side"], "id", b) for b in (None, "id div 7")
+    )
     assert rows(blocked, *plain.columns) == rows(plain)
 
 

@@ -12,7 +12,9 @@ from chromaloom.utils.sizing import local_frame
 from tests.support import arrow_table, pair, record, rows, sizes, snapshot, table
 
 EARLY = [record(), record(pos=6, tlen=-200), record(mapq=0), record(rname="spikeIn_c")]
-LATE = [record(), record(sample_name="t", pos=21, tlen=150), *[record(sample_name="t", rname="spikeIn_c")] * 3]
+LATE = [
+    record(), record(sample_name="t", pos=21, tlen=150), *[record(sample_name="t", rname="spikeIn_c")] * 3
+]
 
 
 @pytest.fixture
@@ -48,10 +50,8 @@ def test_coverage_bins_are_updated_and_inserted(deliver, kept):
 
 
 def test_a_new_sample_changes_the_factors_of_the_others(deliver):
-    factors = [
-        rows(deliver("alignments", entries, alignments.watch_spikein_factors), "sample_name", "norm_scaling_factor")
-        for entries in (LATE, EARLY)
-    ]
+    results = (deliver("alignments", entries, alignments.watch_spikein_factors) for entries in (LATE, EARLY))
+    factors = [rows(result, "sample_name", "norm_scaling_factor") for result in results]
     assert factors == [[("s", None), ("t", 1)], [("s", 1), ("t", pytest.approx(1 / 3))]]
 
 

@@ -11,7 +11,9 @@ from chromaloom.sources.layout import write_table
 from chromaloom.utils.sizing import local_frame
 from tests.support import SPANS, pair, record, rows, sizes, table, text_of
 
-SHEET_HEADER = "sample_name\tunit_name\tfq1\tfq2\tsra\tread_format\tcall_peaks\tinput\tpeak_type\tsample_group"
+SHEET_HEADER = (
+    "sample_name\tunit_name\tfq1\tfq2\tsra\tread_format\tcall_peaks\tinput\tpeak_type\tsample_group"
+)
 AWKWARD_NAMES = ["", " ", "007", "null", "~a", "a/b=c%41+", "29°C", "*[x]{y}?:#", "it's \"q\" \\ ${x}", ".."]
 
 
@@ -47,7 +49,7 @@ def test_a_sheet_that_lacks_a_column_is_rejected(spark, tmp_path):
 
 
 def test_the_other_hand_written_files(spark, tmp_path):
-    panel = file_with(tmp_path, "panel.csv", "﻿target,barcode,sequence\r\nUnmodified,A,ACGT\r\n")
+    panel = file_with(tmp_path, "panel.csv", "\ufefftarget,barcode,sequence\r\nUnmodified,A,ACGT\r\n")
     assert rows(metadata.read_barcode_panel(spark, panel)) == [("ACGT", "Unmodified", "A")]
     listed = file_with(tmp_path, "keep.txt", "chr1\r\n\r\nchr2 ")
     assert rows(metadata.read_chrom_list(spark, listed)) == [(None,), ("chr1",), ("chr2 ",)]
@@ -56,7 +58,9 @@ def test_the_other_hand_written_files(spark, tmp_path):
     bed = file_with(tmp_path, "regions.bed", "track name=x\n# note\nc\t0\t5\tname\n\n")
     assert rows(metadata.read_regions(spark, bed)) == [("c", 0, 5)]
     stats = file_with(tmp_path, "a+b_filtered c_unfiltered.idxstats", "*\t0\t0\t7\n")
-    assert rows(metadata.read_mapping_stats(spark, [stats])) == [("a+b_filtered c", "unfiltered", "*", 0, 0, 7)]
+    assert rows(metadata.read_mapping_stats(spark, [stats])) == [
+        ("a+b_filtered c", "unfiltered", "*", 0, 0, 7)
+    ]
 
 
 def test_fastq_mates_are_written_in_step_and_read_back(spark, tmp_path):
@@ -96,7 +100,9 @@ def test_fasta_is_wrapped_and_in_genome_order(spark, tmp_path):
 
 
 def test_lines_keep_their_order_and_header_across_file_splits(spark, tmp_path):
-    path = file_with(tmp_path, "big.fa", ">one x\n" + "".join(f"{i}\n" for i in range(2, 120_000)) + ">two\nA")
+    path = file_with(
+        tmp_path, "big.fa", ">one x\n" + "".join(f"{i}\n" for i in range(2, 120_000)) + ">two\nA"
+    )
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
     lines = fasta.read_fasta(session, path)
@@ -106,8 +112,12 @@ def test_lines_keep_their_order_and_header_across_file_splits(spark, tmp_path):
 
 
 def test_sam_has_a_header_and_sorted_records(spark, tmp_path):
-    records = [record(qname="u", rname="*"), record(rname="a", tags=["AS:i:0", 'CO:Z:"x" ']), record(rname="z")]
-    sam.write_sam(table(spark, "alignments", records), f"{tmp_path}/sam", table(spark, "chrom_sizes", sizes(z=9, a=8)))
+    records = [
+        record(qname="u", rname="*"), record(rname="a", tags=["AS:i:0", 'CO:Z:"x" ']), record(rname="z")
+    ]
+    sam.write_sam(
+        table(spark, "alignments", records), f"{tmp_path}/sam", table(spark, "chrom_sizes", sizes(z=9, a=8))
+    )
     assert text_of(tmp_path / "sam/sample_name=s").replace("\t", "|").splitlines() == [
         "@HD|VN:1.6|SO:coordinate",
         "@SQ|SN:z|LN:9",
@@ -121,13 +131,17 @@ def test_sam_has_a_header_and_sorted_records(spark, tmp_path):
 def test_unreadable_sam_lines_are_set_aside(spark, tmp_path):
     # The last two lines are deliberately damaged for the test.
     lines = ["@CO|note", "@q|0|c|5|9|1M|*|0|0|A|I|XS:i:1", "short|0|c", "q|0|c|five|9|1M|*|0|0|A|I"]
-    records, unreadable = sam.read_sam(spark, [file_with(tmp_path, "a b.sam", "\n".join(lines).replace("|", "\t"))])
+    records, unreadable = sam.read_sam(
+        spark, [file_with(tmp_path, "a b.sam", "\n".join(lines).replace("|", "\t"))]
+    )
     assert rows(records, "sample_name", "qname", "pos", "tags") == [("a b", "@q", 5, ["XS:i:1"])]
     assert rows(unreadable, "reason") == [("too_few_fields",), ("unreadable_number",)]
 
 
 def test_the_parts_of_a_track_are_in_genome_order(spark, tmp_path):
-    ordered = [(chrom, start, start + 1, start / 7) for chrom in ("z", "a", "unknown") for start in range(500)]
+    ordered = [
+        (chrom, start, start + 1, start / 7) for chrom in ("z", "a", "unknown") for start in range(500)
+    ]
     runs = [(name, "total", *run) for run in ordered[::-1] for name in ("s", "t")]
     frame = local_frame(spark, runs, f"sample_name string, frag_size string, {SPANS}, score double")
     header, own = table(spark, "chrom_sizes", sizes(z=999, a=999)), "sample_name=s/frag_size=total"
@@ -154,7 +168,9 @@ def test_every_output_gets_each_peak_file_and_gapped_peaks_span_their_domain(spa
         for start, cores in ((0, (0, "", "")), (200, (2, "0,60", "20,40")), (400, (1, "10", "20")))
     ]
     peaks = local_frame(spark, domains, f"name string, {SPANS}, {scores}, {blocks}")
-    peak_files.write_called_peaks(peaks, str(tmp_path), "broad", local_frame(spark, [("s",), ("none",)], "name string"))
+    peak_files.write_called_peaks(
+        peaks, str(tmp_path), "broad", local_frame(spark, [("s",), ("none",)], "name string")
+    )
 
     gapped = [line.split("\t")[9:12] for line in text_of(tmp_path / "gappedPeak/name=s").splitlines()]
     assert gapped == [["2", "1,1", "0,99"], ["2", "20,40", "0,60"], ["3", "1,20,1", "0,10,99"]]

@@ -13,7 +13,9 @@ RUN = ("start_pos", "end_pos", "score")
 
 
 def track(spark, runs):
-    return local_frame(spark, [("s", "c", *run) for run in runs], f"sample_name string, {SPANS}, score double")
+    return local_frame(
+        spark, [("s", "c", *run) for run in runs], f"sample_name string, {SPANS}, score double"
+    )
 
 
 def header(spark, size):
@@ -49,10 +51,14 @@ def test_only_aligned_blocks_inside_the_chromosome_count(spark, cigar, expected)
     "operation, scores", [("log2", (2, 0, -2, 0)), ("ratio", (4, 1, 0.25, 1)), ("subtract", (6, 0, -3, 0))]
 )
 def test_the_deeper_side_is_scaled_down(spark, operation, scores):
-    counts = {("t", 1): 14, ("c", 1): 1, ("c", 21): 3, ("t", 31): 4, ("c", 31): 2, ("t", 99): 182, ("c", 99): 94}
+    counts = {
+        ("t", 1): 14, ("c", 1): 1, ("c", 21): 3, ("t", 31): 4, ("c", 31): 2, ("t", 99): 182, ("c", 99): 94
+    }
     placed = [record(sample_name=name, pos=pos) for (name, pos), n in counts.items() for _ in range(n)]
     records, chromosomes = table(spark, "alignments", placed), header(spark, 50)
-    sides = [("x", "treatment", "t"), ("x", "control", "c"), ("y", "treatment", "t"), ("y", "control", "none")]
+    sides = [
+        ("x", "treatment", "t"), ("x", "control", "c"), ("y", "treatment", "t"), ("y", "control", "none")
+    ]
     roles = local_frame(spark, sides, "name string, sample_role string, sample_name string")
 
     factors = coverage.depth_factors(records, roles, ["name"])
@@ -88,7 +94,9 @@ def test_zscores(spark, runs, width, expected):
 
 def test_rebinning_defaults_to_the_narrowest_run(spark):
     bins = tracks.rebin(track(spark, [(2, 6, 1.0), (7, 20, 4.0)]), SAMPLE, header(spark, 10))
-    assert rows(bins, *RUN, "covered_bases", "mean_score") == [(0, 4, 1, 2, 1), (4, 8, 4, 3, 2), (8, 10, 4, 2, 4)]
+    assert rows(bins, *RUN, "covered_bases", "mean_score") == [
+        (0, 4, 1, 2, 1), (4, 8, 4, 3, 2), (8, 10, 4, 2, 4)
+    ]
 
 
 @pytest.mark.parametrize("tile", [5, 10_000])
