@@ -1,4 +1,4 @@
-"""The command line: `python -m chromaloom {list,import,run}`."""
+"""The command line: `python -m chromaloom {list,import,run,watch}`."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom.plans import (
     alignments,
@@ -26,6 +26,8 @@ from chromaloom.plans import (
     tracks,
 )
 from chromaloom.plans.ingest import import_experiment
+from chromaloom.plans.run import Run
+from chromaloom.plans.streams import STREAM_INPUTS, stream_job
 from chromaloom.session import get_session
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.layout import write_table
@@ -80,19 +82,27 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = Settings.from_toml(Path(args.settings).read_text()) if args.settings else DEFAULTS
     except (OSError, ValueError) as error:
         parser.error(str(error))
-    if args.command == "import":
-        inputs = {name: getattr(args, name) for name in (*_INPUT_FILES, "reads", "sam")}
-        spark = get_session(args.master)
-        tables = import_experiment(spark, args.data, args.sheet, settings=settings, **inputs)
-        print(f"wrote {', '.join(tables)} to {args.data}")
-    elif args.dry_run and "dry_run" not in inspect.signature(jobs()[args.job]).parameters:
+    if getattr(args, "dry_run", False) and "dry_run" not in inspect.signature(jobs()[args.job]).parameters:
         parser.error(f"{args.job} has no dry run")
+    args.action(get_session(args.master), args, settings)
+
+
+def _import(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    inputs = {name: getattr(args, name) for name in (*_INPUT_FILES, "reads", "sam")}
+    tables = import_experiment(spark, args.data, args.sheet, settings=settings, **inputs)
+    print(f"wrote {', '.join(tables)} to {args.data}")
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    run = Run(spark, args.data, args.out, settings)
+    job = stream_job(run, args.stream, args.landing, args.files_per_batch)
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
     else:
-        _run(args, settings)
+        job.catch_up().show(truncate=False)
 
 
-def _run(args: argparse.Namespace, settings: Settings) -> None:
-    spark = get_session(args.master)
+def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     options = {"dry_run": True} if args.dry_run else {}
     with scratch(spark):
         result = jobs()[args.job](spark, args.data, args.out, settings, **options)
@@ -112,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master; leave unset under spark-submit")
 
     importing = commands.add_parser("import", parents=[common], help="turn raw files into tables")
+    importing.set_defaults(action=_import)
     importing.add_argument("--sheet", required=True, help="the sample sheet, as TSV")
     importing.add_argument("--reads", action="store_true", help="load the FASTQ files in the sheet")
     importing.add_argument("--sam", nargs="+", default=(), help="aligned reads, as <sample>.sam")
@@ -119,9 +130,18 @@ def _parser() -> argparse.ArgumentParser:
         importing.add_argument(f"--{name.replace('_', '-')}", help=purpose)
 
     running = commands.add_parser("run", parents=[common], help="run a job")
+    running.set_defaults(action=_run)
     running.add_argument("job", choices=jobs(), metavar="JOB", help="a name from `list`")
     running.add_argument("--out", required=True, help="folder for the files that the job writes")
     running.add_argument("--save", help="also store the job's result table here, as Parquet")
     running.add_argument("--show", type=int, default=20, help="how many result rows to print")
     running.add_argument("--dry-run", action="store_true", help="only list the missing outputs")
+
+    watching = commands.add_parser("watch", parents=[common], help="process files as they arrive")
+    watching.set_defaults(action=_watch)
+    watching.add_argument("stream", choices=STREAM_INPUTS, help="the result to keep current")
+    watching.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    watching.add_argument("--out", required=True, help="folder for the result and the saved progress")
+    watching.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")
+    watching.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     return parser

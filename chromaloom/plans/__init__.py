@@ -1,5 +1,5 @@
 """Jobs: each reads the experiment's tables, composes operators, writes its files and returns a table.
 
-All share the signature `job(spark, data_dir, out_dir=None, settings=DEFAULTS)`. A module ending
-in `_sql` states the results of the jobs beside it in plain DuckDB SQL, as an independent check.
+Batch jobs share the signature `job(spark, data_dir, out_dir=None, settings=DEFAULTS)`. A module
+ending in `_sql` states the results of the jobs beside it in plain DuckDB SQL, as a check.
 """

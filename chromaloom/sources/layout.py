@@ -25,7 +25,7 @@ _AFTER_ALL_CHROMOSOMES = 2**63 - 1
 
 def with_chrom_order(df: DataFrame, sizes: DataFrame, chrom: str = "chrom") -> DataFrame:
     """Add `chrom_order`, the place of `chrom` in the genome; unknown names come last."""
-    order = broadcast_if_small(sizes.selectExpr(f"chrom AS {chrom}", "chrom_order"))
+    order = broadcast_if_small(sizes).selectExpr(f"chrom AS {chrom}", "chrom_order")
     return df.join(order, chrom, "left").selectExpr(
         *df.columns, f"coalesce(chrom_order, {_AFTER_ALL_CHROMOSOMES}) AS chrom_order"
     )
@@ -35,14 +35,18 @@ def to_folder_names(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Spell key values so that they survive as folder names.
 
     Spark reads an empty partition value back as null, and a JVM in the C locale garbles
-    non-ASCII paths. Such names are URL-encoded behind a `~`; all others stay as they are.
+    non-ASCII paths. Such names are URL-encoded, with `~` in front and for `%`. All others stay.
     """
-    awkward = "{0} = '' OR startswith({0}, '~') OR octet_length({0}) > length({0})"
-    return assign(df, **{k: f"if({awkward.format(k)}, '~' || url_encode({k}), {k})" for k in by})
+    spelled = """if(
+        {0} = '' OR startswith({0}, '~') OR octet_length({0}) > length({0}),
+        '~' || replace(url_encode({0}), '%', '~'),
+        {0})"""
+    return assign(df, **{key: spelled.format(key) for key in by})
 
 
 def from_folder_names(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    return assign(df, **{k: f"if(startswith({k}, '~'), url_decode(substr({k}, 2)), {k})" for k in by})
+    restored = "if(startswith({0}, '~'), url_decode(replace(substr({0}, 2), '~', '%')), {0})"
+    return assign(df, **{key: restored.format(key) for key in by})
 
 
 def file_name(parts: Sequence[str], extension: str) -> str:

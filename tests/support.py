@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import importlib
 import random
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -141,6 +143,11 @@ def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def statement_of(job: Callable) -> str | None:
+    """The SQL that states a job's result, if the module beside it has one."""
+    return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
+
+
 def _comparable(result: pa.Table) -> pa.Table:
     """The table without time zones, sorted by its exact columns and then by its floats."""
     columns = {

@@ -1,19 +1,14 @@
 """Every job whose result SQL can state must return exactly what DuckDB does."""
 
-import importlib
 import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from chromaloom.cli import jobs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, statement_of
 
-STATEMENTS = {
-    name: statement
-    for name, job in jobs().items()
-    if (statement := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
-}
+STATEMENTS = {name: statement for name, job in jobs().items() if (statement := statement_of(job))}
 
 
 @pytest.fixture(scope="module")

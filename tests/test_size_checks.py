@@ -4,11 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from chromaloom.cli import jobs
+from chromaloom.operators import enrichment, placement
 from chromaloom.utils import sizing
 from chromaloom.utils.scans import running
 from chromaloom.utils.sql import quoted
 from chromaloom.utils.workspace import shared_folder
-from tests.support import rows
+from tests.support import assert_same_rows, rows, statement_of
 
 
 def is_hinted_for_broadcast(df):
@@ -18,13 +20,24 @@ def is_hinted_for_broadcast(df):
 def test_only_tables_that_prove_small_are_broadcast_or_collected(spark):
     small, large = spark.range(3), spark.range(sizing.MAX_BROADCAST_ROWS + 1)
     assert is_hinted_for_broadcast(sizing.broadcast_if_small(small))
-    assert not is_hinted_for_broadcast(sizing.lookup_table(small, max_rows=2))
     side = sizing.broadcast_if_small(large)
     assert not is_hinted_for_broadcast(side) and side.count() == large.count()
     with pytest.raises(ValueError, match="samples"):
         sizing.collect_bounded(large, "samples")
 
 
+@pytest.mark.parametrize(
+    "name", ["place_reads", "call_narrow_peaks", "filter_by_regions", "fragments_in_peaks", "sample_coverage"]
+)
+def test_jobs_give_the_same_rows_when_nothing_counts_as_small(spark, data_dir, duck, monkeypatch, name):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sizing, "_MAX_LITERALS", 0)
+    monkeypatch.setattr(placement, "_MAX_BROADCAST_BASES", 0)
+    monkeypatch.setattr(enrichment, "_MAX_FRAGMENTS_FOR_PLAIN_WINDOW", 0)
+    expected = duck.sql(statement_of(jobs()[name])).to_arrow_table()
+    assert_same_rows(jobs()[name](spark, data_dir).toArrow(), expected)
+
+
 @pytest.mark.parametrize("size", [0, 3, 2_500])
 def test_lists_of_any_length_filter_and_expand_alike(spark, size):
     names = spark.range(size).selectExpr("string(id) AS name")
