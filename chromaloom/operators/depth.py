@@ -1,8 +1,9 @@
 """Counting how many intervals lie over each position, as run-length tracks.
 
-Intervals become +1 and -1 steps that are summed per position before the shuffle, so the data
-that moves is bounded by the genome and not by the sequencing depth. Intervals are cut at tile
-edges; every tile then starts and ends at depth 0 and takes its running sum alone.
+Intervals become +1 and -1 steps that are summed per position, at first within each task. That
+flattens hot spots, and all later work is bounded by the genome and not by the sequencing depth.
+Intervals are cut at tile edges; every tile then starts and ends at depth 0 and takes its running
+sum alone.
 """
 
 from __future__ import annotations

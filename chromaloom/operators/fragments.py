@@ -14,7 +14,7 @@ from chromaloom.utils.sizing import broadcast_if_small, gather
 from chromaloom.utils.sql import SO_FAR, aggregate, assign, over
 
 _NOT_PRIMARY = sam.UNMAPPED | sam.SECONDARY | sam.FAILED_CHECKS | sam.SUPPLEMENTARY
-_LEADS_PAIR = (
+LEADS_PAIR = (
     f"({sam.has_flags(sam.PAIRED | sam.PROPER_PAIR | sam.FIRST_MATE, _NOT_PRIMARY)} AND tlen != 0)"
 )
 _SINGLE_END = sam.has_flags(off=sam.PAIRED | _NOT_PRIMARY)
@@ -26,7 +26,7 @@ _SHIFT_TILE = 50_000
 
 def paired_fragments(records: DataFrame, *carried: str) -> DataFrame:
     """One unclipped fragment per first mate of a proper, primary pair."""
-    return records.where(_LEADS_PAIR).selectExpr(
+    return records.where(LEADS_PAIR).selectExpr(
         "sample_name",
         *carried,
         "rname AS chrom",
@@ -41,16 +41,16 @@ def extract_fragments(records: DataFrame, sizes: DataFrame, single_end_length: i
     A single-end read is extended in its own direction to `single_end_length`.
     """
     start = f"""CASE
-        WHEN {_LEADS_PAIR} THEN {_PAIR_START}
+        WHEN {LEADS_PAIR} THEN {_PAIR_START}
         WHEN {_REVERSE} THEN {sam.SPAN_END} - {single_end_length}
         ELSE {sam.SPAN_START}
     END"""
-    unclipped = records.where(f"{_LEADS_PAIR} OR {_SINGLE_END}").selectExpr(
+    unclipped = records.where(f"{LEADS_PAIR} OR {_SINGLE_END}").selectExpr(
         "sample_name",
         "qname",
         "rname AS chrom",
         f"{start} AS start_pos",
-        f"if({_LEADS_PAIR}, abs(tlen), {single_end_length}) AS bases",
+        f"if({LEADS_PAIR}, abs(tlen), {single_end_length}) AS bases",
     )
     clipped = unclipped.join(broadcast_if_small(sizes), "chrom").selectExpr(
         "sample_name",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chromaloom.schemas import INTERVAL
@@ -23,7 +23,7 @@ JOIN_TILE = 5_000
 
 OVERLAP = "(least(end_pos, other_end) - greatest(start_pos, other_start))"
 
-_TILES_PER_TASK_ROW = 1_000
+_TILES_PER_STRETCH = 1_000
 
 
 def with_tiles(df: DataFrame, width: int | str) -> DataFrame:
@@ -44,7 +44,7 @@ def cut_at_tiles(df: DataFrame, width: int | str) -> DataFrame:
 def tile_genome(sizes: DataFrame, width: int) -> DataFrame:
     """Fixed-width tiles over every chromosome; the last one ends with the chromosome."""
     whole = sizes.selectExpr("chrom", "0L AS start_pos", "chrom_size AS end_pos")
-    stretches = spread(cut_at_tiles(whole, width * _TILES_PER_TASK_ROW), "chrom", "tile")
+    stretches = spread(cut_at_tiles(whole, width * _TILES_PER_STRETCH), "chrom", "tile")
     return cut_at_tiles(stretches.drop("tile"), width)
 
 
@@ -185,39 +185,45 @@ def overlap_semi(
     left: DataFrame, right: DataFrame, by: Sequence[str] = (), min_overlap: int = 1, tile: int = TILE
 ) -> DataFrame:
     """The left rows that some single right row overlaps by `min_overlap` bases, once each."""
-    return left.where(overlaps_any(right, by, min_overlap, tile))
+    return with_overlap_flag(left, right, by, min_overlap, tile).where("overlapped").drop("overlapped")
 
 
 def overlap_anti(
     left: DataFrame, right: DataFrame, by: Sequence[str] = (), min_overlap: int = 1, tile: int = TILE
 ) -> DataFrame:
     """The left rows that no single right row overlaps by `min_overlap` bases."""
-    return left.where(~overlaps_any(right, by, min_overlap, tile))
+    return with_overlap_flag(left, right, by, min_overlap, tile).where("NOT overlapped").drop("overlapped")
 
 
-def overlaps_any(others: DataFrame, by: Sequence[str] = (), min_overlap: int = 1, tile: int = TILE) -> Column:
-    """A condition that is true for rows which one of the `others` overlaps by `min_overlap` bases.
+def with_overlap_flag(
+    left: DataFrame, right: DataFrame, by: Sequence[str] = (), min_overlap: int = 1, tile: int = TILE
+) -> DataFrame:
+    """Add `overlapped`: whether some single right row overlaps the row by `min_overlap` bases.
 
-    Spark runs it as an equi-join on the tile where the row starts. A tile's entries are its
-    covered pieces plus the next start beyond it, which settles rows of any length. The rows are
-    never exploded, and not shuffled while the entries are few.
+    Only the first covered stretch that ends after a row's start can decide that, so each row
+    meets at most one entry of a lookup table, in the tile where it starts. The left side is never
+    exploded, and not shuffled while the table is small.
     """
     keys = [*by, "chrom"]
-    targets = _shortened(others.select(*by, *INTERVAL), min_overlap)
-    starts = assign(targets, home=f"start_pos div {tile}")
-    firsts = aggregate(starts, [*keys, "home"], start_pos="min(start_pos)")
-    ahead = (
-        assign(firsts, since=f"lag(home, 1, 0) {over(keys, 'home')}")
-        .where("since < home")
-        .selectExpr(
-            *keys, "start_pos", "start_pos + 1 AS end_pos", "explode(sequence(since, home - 1)) AS tile"
-        )
-    )
-    entries = materialize(_as_other(union(covered_pieces(targets, by, tile), ahead), [*keys, "tile"]))
+    stretches = _stretches_by_tile(_shortened(right, min_overlap), by, tile)
+    entries = lookup_table(materialize(_as_other(stretches, [*keys, "tile"])))
     conditions = [
-        *(f"{key} = other_{key}" for key in by),
+        *(f"{key} = other_{key}" for key in keys),
         f"greatest(start_pos, 0) div {tile} = other_tile",
+        "greatest(start_pos, 0) >= other_since",
         f"greatest(start_pos, other_start) < least(end_pos - {min_overlap - 1}, other_end)",
     ]
-    same_chromosome = F.col("chrom").outer() == F.col("other_chrom")
-    return lookup_table(entries).where(same_chromosome & F.expr(" AND ".join(conditions))).exists()
+    joined = left.join(entries, F.expr(" AND ".join(conditions)), "left")
+    return assign(joined, overlapped="other_tile IS NOT NULL").drop(*entries.columns)
+
+
+def _stretches_by_tile(df: DataFrame, by: Sequence[str], tile: int) -> DataFrame:
+    """Per tile its covered pieces, then the next covered base beyond it, each with the end before."""
+    keys = [*by, "chrom"]
+    firsts = aggregate(assign(df, home=f"start_pos div {tile}"), [*keys, "home"], start_pos="min(start_pos)")
+    gaps = assign(firsts, previous=f"lag(home, 1, 0) {over(keys, 'home')}").where("previous < home")
+    ahead = gaps.selectExpr(
+        *keys, "start_pos", "start_pos + 1 AS end_pos", "explode(sequence(previous, home - 1)) AS tile"
+    )
+    since = f"lag(end_pos, 1, 0) {over([*keys, 'tile'], 'start_pos')}"
+    return assign(union(covered_pieces(df, by, tile), ahead), other_since=since)

@@ -13,7 +13,7 @@ from chromaloom.operators.intervals import (
     covered_pieces,
     merge_intervals,
     overlap_join,
-    overlaps_any,
+    with_overlap_flag,
     with_shared_edges,
 )
 from chromaloom.schemas import GROUP, INTERVAL, PEAK_GROUP, SAMPLE, TRACK
@@ -97,8 +97,8 @@ def share_in_peaks(fragments: DataFrame, pooled_peaks: DataFrame, samples: DataF
     """The share of each sample's fragments that touch a pooled peak of its group."""
     samples = pin(samples)
     peaks = where_listed(pooled_peaks, "sample_group", samples.select(*GROUP))
-    marked = pool(fragments, samples).withColumn("in_peak", overlaps_any(peaks, GROUP, tile=4 * JOIN_TILE))
-    counts = aggregate(marked, [*SAMPLE, *GROUP], n_fragments="count(*)", n_in_peaks="count_if(in_peak)")
+    marked = with_overlap_flag(pool(fragments, samples), peaks, GROUP, tile=4 * JOIN_TILE)
+    counts = aggregate(marked, [*SAMPLE, *GROUP], n_fragments="count(*)", n_in_peaks="count_if(overlapped)")
     return assign(counts, share_in_peaks="n_in_peaks / n_fragments")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom.operators import design, differential, peak_signal, spikein, states, tile_matrix
-from chromaloom.operators.fragments import paired_fragments
+from chromaloom.operators.fragments import LEADS_PAIR, paired_fragments
 from chromaloom.operators.peak_sets import pooled
 from chromaloom.plans.run import Run
 from chromaloom.schemas import GROUP, SAMPLE
@@ -85,10 +85,8 @@ def differential_binding_test(
     run = Run(spark, data_dir, out_dir, settings)
     groups = run.outputs.where(f"level = '{design.MERGED}' AND peak_type IS NOT NULL")
     members = groups.selectExpr("name AS sample_group", "peak_type", "explode(members) AS sample_name")
-    sequenced = paired_fragments(run.filtered).select(*SAMPLE).distinct()
-    replicates = pin(
-        members.join(sequenced, "sample_name").join(spikein.genome_counts(run.unique), "sample_name")
-    )
+    depths = spikein.genome_counts(run.unique, has_pairs=f"bool_or({LEADS_PAIR})")
+    replicates = pin(members.join(depths.where("has_pairs AND reference_reads > 0"), "sample_name"))
     if settings.contrasts:
         contrasts = local_frame(spark, settings.contrasts, "baseline_group string, test_group string")
     else:
