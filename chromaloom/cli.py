@@ -71,7 +71,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("chromaloom").setLevel(logging.INFO)
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from chromaloom.schemas import INTERVAL
 from chromaloom.utils.scans import running
-from chromaloom.utils.sizing import broadcast_if_small, pin
+from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, pin
 from chromaloom.utils.sql import aggregate, assign, over
 from chromaloom.utils.workspace import materialize
 
@@ -74,6 +74,12 @@ def contrast_design(contrasts: DataFrame, replicates: DataFrame) -> DataFrame:
     )
 
 
+def testable_contrasts(design: DataFrame) -> set[tuple[str, str]]:
+    """The (baseline, test) groups of a design that have samples on both sides."""
+    sides = aggregate(design, CONTRAST, n="count(DISTINCT is_test)").where("n = 2")
+    return {(row.baseline_group, row.test_group) for row in collect_bounded(sides, "contrasts")}
+
+
 def differential_binding(counts: DataFrame, design: DataFrame) -> DataFrame:
     """Test every region of a count matrix in every contrast of its peak type.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame
 from chromaloom.operators.alignments import pool
 from chromaloom.operators.intervals import tile_genome
 from chromaloom.operators.tile_matrix import tile_counts
-from chromaloom.schemas import GROUP, INTERVAL
+from chromaloom.schemas import INTERVAL
 from chromaloom.utils.sizing import collect_bounded, local_frame, pin
 from chromaloom.utils.sql import aggregate, assign, quoted
 from chromaloom.utils.workspace import materialize, run_together
@@ -54,7 +56,7 @@ def chromatin_states(
     ]
     return (
         clustered.selectExpr(*INTERVAL, "n_records", f"{state} AS chromatin_state"),
-        local_frame(spark, profiles, f"chromatin_state int, {GROUP[0]} string, mean_signal double"),
+        local_frame(spark, profiles, "chromatin_state int, sample_group string, mean_signal double"),
     )
 
 
@@ -65,9 +67,9 @@ def _cluster(tiles: DataFrame, columns: list[str], k: int, seed: int) -> DataFra
     vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(tiles)
 
     def fit(start: int):
-        kmeans = KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-3, predictionCol="cluster")
+        kmeans = KMeans(k=k, seed=seed + start, initSteps=4, maxIter=100, tol=1e-3, predictionCol="cluster")
         model = kmeans.fit(vectors)
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
 
-    fits = run_together(tiles.sparkSession, *(lambda start=start: fit(start) for start in range(_STARTS)))
+    fits = run_together(tiles.sparkSession, *(partial(fit, start) for start in range(_STARTS)))
     return min(fits, key=lambda result: result[:2])[2].transform(vectors)

@@ -92,6 +92,8 @@ def differential_binding_test(
     else:
         contrasts = differential.default_contrasts(replicates)
     samples = write_tsv(differential.contrast_design(contrasts, replicates), run.path("contrast_design"))
+    if unusable := set(settings.contrasts) - differential.testable_contrasts(samples):
+        raise ValueError(f"these contrasts lack two sequenced groups of one peak type: {sorted(unusable)}")
     return differential.differential_binding(_count_matrix(run, samples), samples)
 
 

@@ -18,7 +18,7 @@ from chromaloom.sources.layout import (
     write_sorted_table,
     write_table,
 )
-from chromaloom.utils.sql import union
+from chromaloom.utils.sql import assign
 from chromaloom.utils.workspace import run_together
 
 _READ_ORDER = ("unit_name", "read_index")
@@ -31,12 +31,8 @@ def validate_read_pairs(
     """Store the sound pairs by sample, quarantine the others, and count both per unit and verdict."""
     run = Run(spark, data_dir, out_dir, settings)
     judged = reads.with_verdict(run.table("read_pairs"), design.units(run.sheet))
-    stored = run_together(
-        spark,
-        partial(write_table, judged.where("verdict = 'ok'"), run.path("sound_reads"), SAMPLE),
-        partial(write_table, judged.where("verdict != 'ok'"), run.path("quarantine/reads")),
-    )
-    return reads.count_verdicts(union(*stored))
+    routed = assign(judged, status="if(verdict = 'ok', 'sound', 'quarantined')")
+    return reads.count_verdicts(write_table(routed, run.path("checked_reads"), ["status", *SAMPLE]))
 
 
 def merge_lanes(

@@ -89,10 +89,11 @@ class Settings:
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:
-        """Read settings from TOML whose keys are the field names of this class."""
+        """Read settings from TOML whose keys are the field names. `false` unsets an optional number."""
         values = tomllib.loads(text)
         if unknown := sorted(set(values) - {field.name for field in fields(cls)}):
             raise ValueError(f"unknown settings: {', '.join(unknown)}")
+        values |= {name: None for name in _OPTIONAL_POSITIVE_INTEGERS if values.get(name) is False}
         return cls(**{name: _frozen(value) for name, value in values.items()})
 
     def values(self, *names: str) -> dict[str, Any]:

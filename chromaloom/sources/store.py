@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
@@ -21,6 +22,8 @@ from chromaloom.utils import files
 from chromaloom.utils.sizing import local_frame
 from chromaloom.utils.sql import quoted, union
 
+log = logging.getLogger(__name__)
+
 Key = tuple[str, ...]
 
 # The subfolder of a version that holds its Parquet table; exports in other formats lie beside it.
@@ -80,6 +83,7 @@ class OutputStore:
         """
         generation = self._generation + 1
         version = f"v{generation:04d}-{uuid.uuid4().hex[:8]}"
+        log.info("building %d output(s) in %s/%s", len(stamps), self.path, version)
         schema = write(f"{self.path}/{version}").schema
         entries = self._entries | {key: _Entry(version, stamp) for key, stamp in stamps.items()}
         manifest = {"schema": schema.jsonValue(), "outputs": sorted(entries.items())}

@@ -5,10 +5,13 @@ import pytest
 from chromaloom import Settings
 from chromaloom.operators import alignments, fragments
 from chromaloom.plans.alignments import filter_alignments, sort_alignments
+from chromaloom.plans.coverage import sample_coverage
+from chromaloom.plans.fragments import fragment_pileup
+from chromaloom.plans.peak_calling import local_background
 from chromaloom.plans.run import Run
 from chromaloom.sources.store import OutputStore
 from chromaloom.utils.sizing import local_frame
-from tests.support import SPANS, record, rows, sizes, table, write_tables
+from tests.support import SPANS, record, rows, sheet, sizes, table, write_tables
 
 
 def test_only_mapped_confident_records_without_a_rival_pass(spark):
@@ -99,6 +102,19 @@ def test_a_rerun_replaces_its_samples_and_leaves_the_others(spark, tmp_path):
     assert run(a, quality_rule="mapq > 50") == [("b", "c")]
 
 
+def test_settings_reach_the_jobs(spark, tmp_path):
+    units = sheet({"sample_name": "s", "call_peaks": True})
+    records = [record(pos=21)] * 2
+    data = write_tables(tmp_path, alignments=records, chrom_sizes=sizes(c=99), sample_sheet=units)
+
+    def runs(job, **settings):
+        return [row[2:] for row in rows(job(spark, data, settings=Settings(**settings)))]
+
+    assert runs(sample_coverage, bin_size=50) == [(0, 50, 2), (50, 99, 0)]
+    assert runs(fragment_pileup, keep_duplicates=False) == [(0, 20, 0), (20, 30, 1), (30, 99, 0)]
+    assert runs(local_background, genome_size=40) == [(0, 99, 0.5)]
+
+
 def test_copies_of_one_record_are_ranked_by_several_tasks(spark, tmp_path):
     data = write_tables(tmp_path / "data", chrom_sizes=sizes(c=99))
     table(spark, "alignments", [record()] * 800).repartition(8).write.parquet(f"{data}/alignments.parquet")

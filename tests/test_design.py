@@ -53,6 +53,7 @@ def test_a_local_path_wins_over_an_accession(spark):
 def test_settings_are_read_from_toml():
     settings = Settings.from_toml('bin_size = 50\ncontrasts = [["wt", "kd"]]')
     assert (settings.bin_size, settings.contrasts, settings.min_mapq) == (50, (("wt", "kd"),), 30)
+    assert Settings.from_toml("rebin_width = false").rebin_width is None
 
 
 @pytest.mark.parametrize(

@@ -178,3 +178,16 @@ def test_planted_changes_in_binding_are_found_despite_unequal_depth(spark, tmp_p
     ranked = found.dropna().sort_values("p_value", ascending=False)
     corrected = np.minimum.accumulate(ranked.p_value * 60 / np.arange(60, 0, -1))
     assert ranked.q_value.tolist() == pytest.approx(corrected.tolist(), rel=1e-9, abs=0)
+
+    with pytest.raises(ValueError, match="typo"):
+        comparison.differential_binding_test(spark, data, settings=Settings(contrasts=(("wt", "typo"),)))
+
+
+@pytest.mark.parametrize("shift, confirmed", [(0, True), (500, False)])
+def test_a_peak_is_never_scored_from_labels_of_its_own_chromosome(spark, tmp_path, shift, confirmed):
+    calls = [
+        peak("a", 0, 50), peak("b", shift, shift + 50), peak("c", 0, 50, chrom="other", sample_group="solo")
+    ]
+    predicted = predict_peak_reproducibility(spark, write_tables(tmp_path, peak_calls=calls))
+    expected = [("a", confirmed, 0.5), ("b", confirmed, 0.5), ("c", None, float(confirmed))]
+    assert rows(predicted, "sample_name", "confirmed", "probability") == expected

@@ -24,6 +24,7 @@ from tests.support import (
     write_tables,
 )
 
+HEADINGS = "sample_name unit_name fq1 fq2 sra read_format call_peaks input peak_type sample_group".split()
 SHARED_SITE, LONE_SITE = 5_000, 15_000
 SITES = {"rep1": [SHARED_SITE, LONE_SITE], "rep2": [SHARED_SITE], "igg": []}
 
@@ -36,7 +37,7 @@ def write_raw_files(folder):
     (folder / "spikein.fa").write_text(f">chr1\n{random_bases(rng, 500)}\n")
     (folder / "keep.txt").write_text("chr1\n")
     (folder / "settings.toml").write_text('track_exports = ["bedgraph", "bigwig"]\n')
-    lines = ["sample_name unit_name fq1 fq2 sra read_format call_peaks input peak_type sample_group".split()]
+    lines = [HEADINGS]
     for name, sites in SITES.items():
         starts = rng.choices(range(19_800), k=150) + [site - rng.randrange(150) for site in sites * 60]
         fragments = [genome[start : start + 150] for start in starts]
@@ -142,3 +143,30 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) == len(cli.jobs()) > 90 and all(len(line.split()) > 5 for line in lines)
+
+
+def test_aligned_reads_can_be_imported_filtered_and_watched(spark, tmp_path, capsys):
+    lines = [
+        f"{name}\t0\tc\t{pos}\t42\t5M\t*\t0\t0\t*\t*" for name, pos in (("in", 1), ("out", 51), ("far", 91))
+    ]
+    contents = {
+        "sheet": ("sheet.tsv", "\t".join(HEADINGS)),
+        "sam": ("s.sam", "\n".join(lines)),
+        "chrom-sizes": ("genome.sizes", "c\t100"),
+        "keep-chroms": ("keep.txt", "c"),
+        "keep-regions": ("keep.bed", "c\t0\t60"),
+        "exclude-regions": ("exclude.bed", "c\t50\t51"),
+        "barcode-panel": ("panel.csv", "target,barcode,sequence\nUnmodified,A,ACGT"),
+    }
+    for name, text in contents.values():
+        (tmp_path / name).write_text(text)
+    places = [f"--data={tmp_path}/data", f"--out={tmp_path}/out"]
+    cli.main(
+        ["import", places[0], *(f"--{option}={tmp_path / name}" for option, (name, _) in contents.items())]
+    )
+
+    cli.main(["run", "filter_by_regions", *places, f"--save={tmp_path}/kept"])
+    assert rows(spark.read.parquet(f"{tmp_path}/kept")) == [("s", "in", 0, "c", 0, 5)]
+    capsys.readouterr()
+    cli.main(["watch", "coverage", *places, f"--landing={tmp_path}/data/alignments.parquet"])
+    assert capsys.readouterr().out.count("|s ") == 3
