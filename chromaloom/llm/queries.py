@@ -7,11 +7,26 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chromaloom.llm import bpe, line_dedup, sharding, simhash, suffix_dedup
+from chromaloom.llm import (
+    bpe,
+    class_model,
+    decontamination,
+    extraction,
+    line_dedup,
+    quality,
+    sharding,
+    simhash,
+    suffix_dedup,
+    toxicity,
+)
 from chromaloom.llm.merge_replay import MergeTable
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 N_SHARDS = 24
+TOXIC_FROM = 0.3
+# The documents that each model is not trained on, so that it can be evaluated on them.
+LANGUAGE_MODEL_HELD_OUT = "crc32(binary(string(doc_id))) % 5 <=> 1"
+TOXICITY_HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +45,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers, names or units."""
+    documents, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(documents, benchmark)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report the token count and digests of both results."""
     documents = read_table(spark, data_dir, "documents")
@@ -39,6 +60,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, whether it is kept, and the learned rule that rejects it if any."""
+    documents = read_table(spark, data_dir, "documents")
+    rules = quality.learn_quality_rules(documents, read_table(spark, data_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.judge_quality(documents, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
 def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate within its source."""
     cleaned = line_dedup.drop_boilerplate_lines(read_table(spark, data_dir, "documents"))
@@ -53,6 +82,41 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under unigram and class bigram models of four fifths of the corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    model = class_model.train_class_model(documents.where(f"NOT {LANGUAGE_MODEL_HELD_OUT}"))
+    return class_model.score_texts(documents, model).selectExpr(
+        "doc_id",
+        f"{LANGUAGE_MODEL_HELD_OUT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.n_tokens}L AS train_tokens",
+        "unigram_score AS base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the site's template around it."""
+    extracted = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from three quarters of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {TOXICITY_HELD_OUT}")
+    return toxicity.score_toxicity(documents, toxicity.train_toxicity_model(documents, labels)).selectExpr(
+        "doc_id",
+        f"{TOXICITY_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {TOXIC_FROM}D) AS predicted",
+        "size(passages) AS n_passages",
+    )
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
     return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
