@@ -58,7 +58,7 @@ def best_class(class_bigrams: np.ndarray, own: int, after: np.ndarray, before: n
     rest[own] -= after
     rest[:, own] -= before
     rest[own, own] -= doubled
-    terms, diagonal, totals = _x_log_x(rest), rest.diagonal(), rest.sum(axis=1)
+    terms, diagonal, totals = _x_log_x(rest), rest.diagonal(), rest.sum(axis=1) + before
     in_rows, in_columns = _x_log_x(rest + after) - terms, _x_log_x(rest + before[:, None]) - terms
     gains = in_rows.sum(axis=1) - in_rows.diagonal() + in_columns.sum(axis=0) - in_columns.diagonal()
     gains += _x_log_x(diagonal + after + before + doubled) - terms.diagonal()
