@@ -62,7 +62,7 @@ class Template:
         """The first token and the hash of every window of `width` tokens within one text.
 
         A window that is mostly placeholders would match any table of figures or list of names.
-        It is hashed with its values instead, and so matches only a copy.
+        It is hashed with its values instead, so it has no slots and matches only a copy.
         """
         starts = self.tokens.window_starts(width)
         slots_before = np.concatenate([[0], np.cumsum(self._is_slot)])
@@ -75,6 +75,7 @@ class Template:
         """Columns for some of the windows: the hash, the place in the text and the slots' values."""
         members = starts[:, None] + np.arange(width)
         is_slot = self._is_slot[members]
+        is_slot[2 * is_slot.sum(axis=1) > width] = False
         return {
             "template": hashes.view(np.int64),
             "position": starts - self.tokens.offsets[self.tokens.rows[starts]],
