@@ -20,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from chromaloom.llm.batches import Words, blocks
 from chromaloom.llm.frames import labelled_texts, store, texts_of
 from chromaloom.llm.segments import ExtremeValueLaw, fit_sigmoid, maximal_segments
-from chromaloom.utils.sql import aggregate, assign, union
+from chromaloom.utils.sql import aggregate
 
 # A word's stems are its beginnings of these lengths, and the whole word. They tie inflected forms together.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
@@ -34,7 +35,6 @@ _PASSAGE = pa.struct(
 )
 _SCANNED = pa.schema(
     {
-        "doc_id": pa.int64(),
         "n_tokens": pa.int64(),
         "n_segments": pa.int64(),
         "total_log_odds": pa.float64(),
@@ -50,26 +50,65 @@ class ToxicitySettings:
 
     # The model is fitted on at most this many labelled documents, chosen by a hash of the id.
     max_training_rows: int = 40_000
-    # The prior adds this many documents to each stem, shared between the labels as all stems are.
+    # The prior adds this many uses to each stem, shared between the labels as all uses are.
     prior_weight: float = 1.0
-    # A stem enters the lexicon with these log-odds, and this log-likelihood ratio against even odds.
+    # A stem counts from these log-odds, and this support: its log-likelihood ratio against even odds.
     min_log_odds: float = 2.5
     min_support: float = 4.0
-    max_stems: int = 100_000
-    # The log-odds of all other tokens: about 3% of a toxic passage is taken to be offensive words.
-    neutral_log_odds: float = -0.03
+    # The best of very many stems look better than they are. At this support, log-odds are halved.
+    halving_support: float = 20.0
+    max_stems: int = 200_000
+    # The log-odds of all other tokens: about this share of a toxic passage is taken to be offensive words.
+    neutral_log_odds: float = -0.015
     max_p_value: float = 0.05
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """The `stem`, `n_toxic` and `n_clean` of the stems that may mark toxic text, and how to weigh them.
+
+    A stem is used once for each distinct word of a document that has it, so varied forms add up and
+    mere repetition does not. A stem that is a whole word ends in a blank.
+    """
+
+    uses: pa.Table
+    toxic_share: float
+    settings: ToxicitySettings
+
+    def log_odds(self, n_toxic: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
+        settings, total = self.settings, np.maximum(n_toxic + n_clean, 1)
+        toxic, clean = n_toxic / self.toxic_share, n_clean / (1 - self.toxic_share)
+        support = n_toxic * np.log(np.maximum(toxic, 1) / total) + n_clean * np.log(np.maximum(clean, 1) / total)
+        log_odds = np.log((toxic + settings.prior_weight) / (clean + settings.prior_weight))
+        telling = (support >= settings.min_support) & (log_odds >= settings.min_log_odds)
+        return np.where(telling, log_odds * support / (support + settings.halving_support), settings.neutral_log_odds)
+
+    def score(self, tokens: Words, counted_as_toxic: np.ndarray | None = None) -> np.ndarray:
+        """The log-odds of each token's best stem. Texts that were counted are scored without their own uses."""
+        found = pc.index_in(_stems(tokens.vocabulary), self.uses["stem"].combine_chunks())
+        places = _by_word(found)
+        listed = np.flatnonzero((places >= 0).any(axis=1)[tokens.codes])
+        word_of, distinct = pd.factorize(tokens.rows[listed] << 32 | tokens.codes[listed])
+        owners, rows, stems = _stem_uses(distinct, places)
+        n_toxic, n_clean = (self.uses[name].to_numpy()[stems] for name in ("n_toxic", "n_clean"))
+        if counted_as_toxic is not None:
+            use_of, _ = pd.factorize(rows << 32 | stems)
+            own = np.bincount(use_of)[use_of]
+            n_toxic, n_clean = n_toxic - own * counted_as_toxic[rows], n_clean - own * ~counted_as_toxic[rows]
+        best, scores = (np.full(size, self.settings.neutral_log_odds) for size in (len(distinct), len(tokens.codes)))
+        np.maximum.at(best, owners, self.log_odds(n_toxic, n_clean))
+        scores[listed] = best[word_of]
+        return scores
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`lexicon` has (stem, log_odds) by falling support; a stem that is a whole word ends in a blank."""
+    """Token scores, the law of their segments in clean text, and the curve from evidence to probability."""
 
-    lexicon: pa.Table
+    lexicon: Lexicon
     law: ExtremeValueLaw
     intercept: float
     slope: float
-    settings: ToxicitySettings
 
 
 def train_toxicity_model(
@@ -83,23 +122,13 @@ def train_toxicity_model(
     """
     labelled = labelled_texts(documents, labels, "toxic", settings.max_training_rows)
     sample = store(aggregate(labelled, ["text"], doc_id="min(doc_id)", toxic="max(label) > 0"))
-    counted = sample.mapInArrow(_count_stems, "stem string, n_toxic long, n_clean long")
-    counts = store(aggregate(counted, ["stem"], n_toxic="sum(n_toxic)", n_clean="sum(n_clean)"))
-    share = counts.selectExpr("(sum(n_toxic) + 1) / (sum(n_toxic + n_clean) + 2)").first()[0] or 0.5
-
-    for_clean = _lexicon(assign(counts, n_clean="greatest(n_clean - 1, 0)"), share, settings)
-    for_toxic = _lexicon(assign(counts, n_toxic="greatest(n_toxic - 1, 0)"), share, settings)
-    clean, toxic = sample.where("NOT toxic"), sample.where("toxic")
-    background = _scan(clean, for_clean, ExtremeValueLaw(1.0, 1.0), settings)
+    lexicon = _fit_lexicon(sample, settings)
+    background = _scan(sample.where("NOT toxic"), lexicon, ExtremeValueLaw(1.0, 1.0))
     totals = background.selectExpr("sum(n_tokens)", "sum(n_segments)", "sum(total_log_odds)").first()
     law = ExtremeValueLaw.fit(*(total or 0 for total in totals))
-
-    scanned = union(
-        _scan(clean, for_clean, law, settings).selectExpr("log1p(evidence) AS x", "false AS toxic"),
-        _scan(toxic, for_toxic, law, settings).selectExpr("log1p(evidence) AS x", "true AS toxic"),
-    ).toArrow()
-    intercept, slope = fit_sigmoid(scanned["x"].to_numpy(), scanned["toxic"].to_numpy())
-    return ToxicityModel(_lexicon(counts, share, settings), law, intercept, slope, settings)
+    scanned = _scan(sample, lexicon, law).select("evidence", "toxic").toArrow()
+    curve = fit_sigmoid(np.log1p(scanned["evidence"].to_numpy()), scanned["toxic"].to_numpy())
+    return ToxicityModel(lexicon, law, *curve)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -111,7 +140,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     at, so equal texts tie. A null or empty text has no evidence and the lowest score. Repeated rows
     are each scored. Other columns are ignored, and an empty table gives an empty result.
     """
-    scanned = _scan(texts_of(documents), model.lexicon, model.law, model.settings)
+    scanned = _scan(texts_of(documents), model.lexicon, model.law)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * F.log1p("evidence")))
     return scanned.select("doc_id", score.alias("score"), "evidence", "passages")
 
@@ -122,44 +151,65 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _stems(words: pa.Array) -> pa.Array:
-    """The whole words, and then all their stems of one length after another."""
+    """The whole words, and then their beginnings of one length after another, null if a word is shorter."""
     closed = pc.binary_join_element_wise(words, pa.scalar("", words.type), pa.scalar(" ", words.type))
-    return pa.concat_arrays([closed, *(pc.utf8_slice_codeunits(closed, 0, length) for length in STEM_LENGTHS)])
+    lengths = pc.utf8_length(words)
+    starts = (pc.if_else(pc.less(lengths, n), None, pc.utf8_slice_codeunits(words, 0, n)) for n in STEM_LENGTHS)
+    return pa.concat_arrays([closed, *starts])
+
+
+def _by_word(numbers: pa.Array) -> np.ndarray:
+    """A number for each of `_stems` as a matrix with a row per word, and -1 for null."""
+    return numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
+
+
+def _stem_uses(distinct: np.ndarray, stems_by_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the `distinct` values of 2**32 times text plus word: the index, text and stem of each use."""
+    stems = stems_by_word[distinct & (2**32 - 1)]
+    owners, _ = np.nonzero(stems >= 0)
+    return owners, distinct[owners] >> 32, stems[stems >= 0]
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents each stem stands. Repeats within a document add nothing."""
     for block in blocks(batches):
         tokens = _tokens(block["text"])
-        stems = _stems(tokens.vocabulary).dictionary_encode()
-        stems_by_word = stems.indices.to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
-        rows, words = np.divmod(pd.unique(tokens.rows << 32 | tokens.codes), 2**32)
-        rows, found = np.divmod(pd.unique((rows[:, None] << 32 | stems_by_word[words]).ravel()), 2**32)
+        known = _stems(tokens.vocabulary).dictionary_encode()
+        _, rows, stems = _stem_uses(pd.unique(tokens.rows << 32 | tokens.codes), _by_word(known.indices))
+        in_text, uses = np.unique(rows << 32 | stems, return_counts=True)
+        rows, stems = np.divmod(in_text, 2**32)
         toxic = block["toxic"].to_numpy(zero_copy_only=False)[rows]
-        n_toxic, n_clean = (np.bincount(found[side], minlength=len(stems.dictionary)) for side in (toxic, ~toxic))
-        yield pa.record_batch({"stem": stems.dictionary, "n_toxic": n_toxic, "n_clean": n_clean})
+        n_toxic, n_clean, most = np.zeros((3, len(known.dictionary)), np.int64)
+        np.add.at(n_toxic, stems, uses * toxic)
+        np.add.at(n_clean, stems, uses * ~toxic)
+        np.maximum.at(most, stems, uses * ~toxic)
+        yield pa.record_batch({"stem": known.dictionary, "n_toxic": n_toxic, "n_clean": n_clean, "most_clean": most})
+
+
+def _fit_lexicon(sample: DataFrame, settings: ToxicitySettings) -> Lexicon:
+    """The stems that count, or would count if any one clean text were left out."""
+    counted = sample.mapInArrow(_count_stems, "stem string, n_toxic long, n_clean long, most_clean long")
+    sums = {"n_toxic": "sum(n_toxic)", "n_clean": "sum(n_clean)", "least_clean": "sum(n_clean) - max(most_clean)"}
+    counts = store(aggregate(counted, ["stem"], **sums))
+    share = counts.selectExpr("(sum(n_toxic) + 1) / (sum(n_toxic + n_clean) + 2)").first()[0] or 0.5
+    weights = Lexicon(pa.table({}), share, settings)
 
+    @F.arrow_udf("double")
+    def log_odds(n_toxic: pa.Array, n_clean: pa.Array) -> pa.Array:
+        return pa.array(weights.log_odds(n_toxic.to_numpy(), n_clean.to_numpy()))
 
-def _lexicon(counts: DataFrame, share: float, settings: ToxicitySettings) -> pa.Table:
-    """The stems that mark toxic text, given the `share` of all counts that toxic documents have."""
-    toxic, clean, prior = F.col("n_toxic"), F.col("n_clean"), settings.prior_weight
-    seen = F.greatest(toxic + clean, F.lit(1))
-    support = toxic * F.log(toxic / seen / share) + clean * F.log(F.greatest(clean, F.lit(1)) / seen / (1 - share))
-    log_odds = F.log(toxic / share + prior) - F.log(clean / (1 - share) + prior)
-    telling = counts.where((support >= settings.min_support) & (log_odds >= settings.min_log_odds))
-    best = telling.orderBy(support.desc(), "stem").limit(settings.max_stems)
-    return best.select("stem", log_odds.alias("log_odds")).toArrow()
+    rated = counts.where("n_toxic > 0").withColumn("at_best", log_odds("n_toxic", "least_clean"))
+    best = rated.where("at_best > 0").orderBy(F.desc("at_best"), "stem").limit(settings.max_stems)
+    return Lexicon(best.select("stem", "n_toxic", "n_clean").toArrow().combine_chunks(), share, settings)
 
 
-def _scan(texts: DataFrame, lexicon: pa.Table, law: ExtremeValueLaw, settings: ToxicitySettings) -> DataFrame:
-    known = lexicon["stem"].combine_chunks()
-    log_odds = np.append(lexicon["log_odds"].to_numpy(), settings.neutral_log_odds)
+def _scan(texts: DataFrame, lexicon: Lexicon, law: ExtremeValueLaw) -> DataFrame:
+    """Replace `text` by what the scan finds. A column `toxic` marks the texts as those of the training."""
 
     def describe(vocabulary: pa.Array, codes: np.ndarray, scores: np.ndarray) -> dict:
         segments = maximal_segments(scores)
         totals = np.array([total for _, _, total in segments])
         surprises = law.surprise(totals, len(codes))
-        significant = np.flatnonzero(surprises >= -np.log(settings.max_p_value))
+        significant = np.flatnonzero(surprises >= -np.log(lexicon.settings.max_p_value))
         passages = []
         for number in significant:
             start, stop, total = segments[number]
@@ -176,11 +226,11 @@ def _scan(texts: DataFrame, lexicon: pa.Table, law: ExtremeValueLaw, settings: T
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             tokens = _tokens(block["text"])
-            # Of a word's stems, the one with the most support speaks for it.
-            places = pc.index_in(_stems(tokens.vocabulary), known).fill_null(len(known)).to_numpy()
-            scores = log_odds[places.reshape(1 + len(STEM_LENGTHS), -1).min(axis=0)]
-            per_text = zip(block["doc_id"].to_pylist(), np.split(tokens.codes, tokens.offsets[1:-1]))
-            rows = [{"doc_id": doc_id} | describe(tokens.vocabulary, own, scores[own]) for doc_id, own in per_text]
-            yield pa.RecordBatch.from_pylist(rows, _SCANNED)
-
-    return texts.select("doc_id", "text").mapInArrow(scan, from_arrow_schema(_SCANNED))
+            labels = block["toxic"].to_numpy(zero_copy_only=False) if "toxic" in block.schema.names else None
+            scores = lexicon.score(tokens, labels)
+            per_text = (np.split(values, tokens.offsets[1:-1]) for values in (tokens.codes, scores))
+            found = pa.RecordBatch.from_pylist([describe(tokens.vocabulary, *own) for own in zip(*per_text)], _SCANNED)
+            carried = block.drop_columns("text")
+            yield pa.record_batch([*carried.columns, *found.columns], [*carried.schema.names, *_SCANNED.names])
+
+    return texts.mapInArrow(scan, StructType([*texts.drop("text").schema, *from_arrow_schema(_SCANNED)]))
