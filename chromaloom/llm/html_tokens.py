@@ -14,6 +14,8 @@ from html import unescape
 
 TEXT = "#text"
 ROOT = "#page"
+# A block that makes up most of the page's title counts as one too.
+HEADLINE = "h1"
 
 # Groups of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -78,7 +80,7 @@ class Node:
     # The label of the first node of each repeated group that ends here.
     repeats_from: frozenset[str] = frozenset()
 
-    # What only a page has: its text, and which of <h1>, <article> and <main> an element holds.
+    # What only a page has: its text, and whether an element holds the HEADLINE, <article> or <main>.
     text: str = ""
     landmarks: frozenset[str] = frozenset()
 
@@ -93,12 +95,15 @@ def parse(html: str) -> Node:
         position = token.end()
         if token[3]:
             builder.add_tag(token[3].lower(), bool(token[2]), token[4])
+        elif token[1] and token[1].lower() == "title" and not builder.title:
+            builder.title = " ".join(unescape(token[0].partition(">")[2].rpartition("<")[0]).split())
     builder.add_text(html[position:])
     return builder.finish()
 
 
 class _TreeBuilder:
     def __init__(self) -> None:
+        self.title = ""
         self._open = [Node(ROOT, ROOT)]
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -132,18 +137,20 @@ class _TreeBuilder:
         while len(self._open) > 1:
             self._close()
         root = self._open[0]
-        self._settle(root, root.chars, in_article=False)
+        self._settle(root, in_article=False)
         return root
 
     def _start(self, tag: str, attributes: str) -> None:
         node = Node(tag, tag)
-        if tag in ("h1", "article", "main"):
+        if tag in (HEADLINE, "article", "main"):
             node.landmarks = frozenset([tag])
         if tag == "form":
             self._suspects.add(node)
         if attributes:
             values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-            names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+            # The id of a heading tends to repeat its words.
+            naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+            names = " ".join(values.get(name, "") for name in naming).split()
             # Digits are left out of the label, since they tend to number the page or the post.
             if names and (words := _WORD.findall(names[0])):
                 node.label = f"{tag}.{'-'.join(words)}"
@@ -159,6 +166,8 @@ class _TreeBuilder:
             node.link_chars = min(self._link_chars, len(text))
             self._open[-1].children.append(node)
             self._open[-1].chars += len(text)
+            if 2 * len(text) > len(self.title) and text in self.title and not node.link_chars:
+                self._open[-1].landmarks |= {HEADLINE}
         self._pieces, self._link_chars = [], 0
 
     def _close(self) -> None:
@@ -169,20 +178,27 @@ class _TreeBuilder:
         if node.label in ("div", "td") and node.children:
             node.label += f">{node.children[0].tag}"
 
-    def _settle(self, node: Node, page_chars: int, in_article: bool) -> None:
-        """Decide what is furniture. A name does not count against a box that wraps the page's content."""
+    def _settle(self, node: Node, in_article: bool) -> None:
+        """Decide what is furniture, and forget the landmarks within it."""
+        inherited = [mark for child in node.children for mark in child.landmarks]
         for child in node.children:
             if child.tag in _FURNITURE_TAGS:
-                child.furniture |= not (child.tag == "header" and in_article and "h1" in child.landmarks)
+                child.furniture |= not (child.tag == "header" and in_article and HEADLINE in child.landmarks)
             elif child in self._suspects:
-                heads_the_text = "h1" in child.landmarks and (
-                    in_article or "article" in child.landmarks or 2 * child.chars > page_chars
-                )
-                child.furniture |= not (heads_the_text or "main" in child.landmarks)
+                child.furniture |= not self._wraps_the_content(child, in_article)
             if child.furniture:
-                child.label += "!"
+                child.label, child.landmarks = f"{child.label}!", frozenset()
             else:
-                self._settle(child, page_chars, in_article or child.tag == "article")
-        if node.landmarks:
-            inner = (child.landmarks for child in node.children if not child.furniture)
-            node.landmarks &= frozenset([node.tag]).union(*inner)
+                self._settle(child, in_article or child.tag == "article")
+        if inherited:
+            node.landmarks = node.landmarks.difference(inherited).union(*(child.landmarks for child in node.children))
+            node.landmarks |= {node.tag} & {"article", "main"}
+
+    def _wraps_the_content(self, box: Node, in_article: bool) -> bool:
+        """Whether a box is what it is named after, or only has one, as in `with-sidebar`."""
+        page = self._open[0]
+        if HEADLINE in box.landmarks and (in_article or "article" in box.landmarks):
+            return True
+        if HEADLINE in box.landmarks or box.tag == "article" and HEADLINE not in page.landmarks:
+            return "main" in box.landmarks or box.chars > 0.5 * page.chars
+        return "main" in box.landmarks or not page.landmarks and box.chars > 0.9 * page.chars

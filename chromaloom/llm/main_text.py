@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
-from chromaloom.llm.html_tokens import HEADINGS, TEXT, Node
+from chromaloom.llm.html_tokens import HEADINGS, HEADLINE, TEXT, Node
 from chromaloom.llm.wrappers import match, walk
 
 # Elements that are part of a text rather than a box around it.
 _PROSE = HEADINGS | {TEXT, "p", "ul", "ol", "dl", "blockquote", "pre", "figure"}
-# A box is taken for the article's if it has this share of the content around it.
-_DOMINANT_SHARE = 0.6
+# A box is taken for the article's if it has this many times the content of the next one.
+_DOMINANCE = 1.5
+# In that comparison, the content of the box with the headline counts this many times.
+_HEADLINE_WEIGHT = 3
 # A slot with this share of its characters in links is a menu.
 _MENU_LINK_SHARE = 0.8
 # Fixed text keeps a little weight, so that a site whose pages are all copies still has an article.
@@ -46,14 +49,21 @@ class SiteReader:
         return slot.digest is not None and slot.count > max(1, self._wrapper.count / 2)
 
     def _measure(self, node: Node) -> tuple[float, int]:
-        """The weight of the content below a node and its fixed characters, over all its occurrences."""
+        """The weight of the content below a node and its fixed characters, over all its occurrences.
+
+        A list of records, such as comments or teasers, weighs only as much as one of them.
+        """
         if node in self._known:
             return self._known[node]
         if node.tag == TEXT:
             plain = node.chars - node.link_chars
             return (plain * _FIXED_TEXT_WEIGHT, plain) if self._is_fixed(node) else (plain, 0)
-        parts = [self._measure(child) for child in node.children if not child.furniture]
-        return sum(content for content, _ in parts), sum(fixed for _, fixed in parts)
+        records: Counter[str] = Counter()
+        for child in node.children:
+            if child.tag not in _PROSE and len(child.children) > 1:
+                records[child.label] += child.count / node.count
+        parts = [(*self._measure(child), records[child.label]) for child in node.children if not child.furniture]
+        return sum(content / max(n, 1) for content, _, n in parts), sum(fixed for _, fixed, _ in parts)
 
     def _step_inside(self, box: Node, described: Node) -> tuple[Node, Node] | None:
         """The one child that holds the whole article, with its node in the wrapper, if there is one."""
@@ -61,21 +71,24 @@ class SiteReader:
             return None
         options = {child: node for child, node in zip(box.children, match(described, box)) if not child.furniture}
         measures = {child: self._measure(node) for child, node in options.items()}
-        headed = [child for child, (content, fixed) in measures.items() if "h1" in child.landmarks and fixed <= content]
+        varying = [child for child, (content, fixed) in measures.items() if fixed <= content]
+        headed = [child for child in varying if HEADLINE in child.landmarks]
         declared = [child for child in headed or options if child.landmarks & {"article", "main"}]
         if len(declared) == 1:
             return declared[0], options[declared[0]]
 
         weights = {child: content / options[child].count for child, (content, _) in measures.items()}
-        best = max(weights, key=weights.get, default=None)
-        if best is None or best.tag in _PROSE or weights[best] <= _DOMINANT_SHARE * sum(weights.values()):
+        weights |= {child: _HEADLINE_WEIGHT * weights[child] for child in headed}
+        best, *others = sorted(weights, key=weights.get, reverse=True) or [None]
+        if best is None or best.tag in _PROSE or options[best].repeats_from:
+            return None
+        if others and weights[best] <= _DOMINANCE * weights[others[0]]:
+            return None
+        # Unless the box has the headline, paragraphs or more boxes of its kind beside it go with it.
+        beside = (other for other in varying if other is not best and weights[other] and other.tag != TEXT)
+        if best not in headed and (headed or any(other.tag in _PROSE or other.label == best.label for other in beside)):
             return None
-        # A headline, paragraphs or more boxes of its kind beside the box are part of the same article.
-        for other, (content, fixed) in measures.items():
-            related = other.tag in _PROSE - {TEXT} or other.label == best.label
-            if other is not best and fixed < content and (related or other in headed) and best not in headed:
-                return None
-        return None if options[best].repeats_from else (best, options[best])
+        return best, options[best]
 
     def _texts(self, element: Node, described: Node, drop_fixed: bool) -> Iterator[str]:
         for child, node in zip(element.children, match(described, element)):
