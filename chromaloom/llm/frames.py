@@ -89,8 +89,11 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, column: str, max_row
     Null labels are skipped, and of conflicting labels the higher one holds.
     """
     known = labels.select("doc_id", F.col(column).cast("int").alias("label")).dropna()
-    chosen = aggregate(known, ["doc_id"], label="max(label)").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return texts_of(documents).join(F.broadcast(chosen.limit(max_rows)), "doc_id")
+    drawn = assign(aggregate(known, ["doc_id"], label="max(label)"), draw=f"(xxhash64(doc_id) >>> 11) / {2**53}D")
+    # The lowest draws are sorted in one task, so those that stand no chance are dropped first.
+    likely = drawn.where(F.col("draw") <= (2 * max_rows + 100) / max(drawn.count(), 1))
+    chosen = likely.orderBy("draw", "doc_id").limit(max_rows).drop("draw")
+    return texts_of(documents).join(F.broadcast(chosen), "doc_id")
 
 
 def sum_of_counts(df: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
