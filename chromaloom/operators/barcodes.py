@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from chromaloom.schemas import SAMPLE, UNIT
-from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, for_each
+from chromaloom.utils.sizing import broadcast_if_small, for_each, listed_rows
 from chromaloom.utils.sql import aggregate, assign, over, quoted
 
 
@@ -17,7 +17,7 @@ def barcode_hits(pairs: DataFrame, panel: DataFrame, ignore_case: bool) -> DataF
     spaced so that exactly one starts in the first half of any occurrence. Only a probe that is
     part of a barcode leads to a full comparison.
     """
-    shortest = min((len(row.barcode_seq) for row in collect_bounded(panel, "barcodes")), default=1)
+    shortest = panel.selectExpr("coalesce(min(length(barcode_seq)), 1)").first()[0]
     width = (shortest + 1) // 2
     stride = shortest - width + 1
     parts = assign(
@@ -56,7 +56,7 @@ def count_occurrences(pairs: DataFrame, panel: DataFrame, units: DataFrame) -> D
 def occurrence_matrix(occurrences: DataFrame) -> DataFrame:
     """Occurrences with one row per barcode and one column `sample/unit` per unit."""
     labelled = assign(occurrences, unit="concat(sample_name, '/', unit_name)")
-    names = sorted(row.unit for row in collect_bounded(labelled.select("unit").distinct(), "units"))
+    names = sorted(row.unit for row in listed_rows(labelled.select("unit").distinct()))
     return labelled.groupBy("target_mark", "barcode", "barcode_seq").pivot("unit", names).sum("n_hits")
 
 

@@ -12,7 +12,7 @@ from chromaloom.operators.alignments import pool
 from chromaloom.operators.intervals import tile_genome
 from chromaloom.operators.tile_matrix import tile_counts
 from chromaloom.schemas import INTERVAL
-from chromaloom.utils.sizing import collect_bounded, local_frame, pin
+from chromaloom.utils.sizing import listed_rows, local_frame, pin
 from chromaloom.utils.sql import aggregate, assign, quoted
 from chromaloom.utils.workspace import materialize, run_together
 
@@ -34,7 +34,7 @@ def chromatin_states(
     """
     spark = records.sparkSession
     members = pin(members)
-    groups = sorted({row.sample_group for row in collect_bounded(members, "group members")})
+    groups = sorted(row.sample_group for row in listed_rows(members.select("sample_group").distinct()))
     signals = {f"signal_{i}": group for i, group in enumerate(groups)}
     counts = aggregate(
         pool(tile_counts(records, sizes, width), members),
@@ -46,7 +46,7 @@ def chromatin_states(
 
     clustered = _cluster(tiles, list(signals), n_states, seed)
     means = aggregate(clustered, ["cluster"], depth="avg(n_records)", **{c: f"avg({c})" for c in signals})
-    ranked = sorted(collect_bounded(means, "clusters"), key=lambda row: row[1:])
+    ranked = sorted(means.take(n_states), key=lambda row: row[1:])
     cases = " ".join(f"WHEN {row.cluster} THEN {state}" for state, row in enumerate(ranked, start=1))
     state = f"CASE cluster {cases} END" if cases else "1"
     profiles = [

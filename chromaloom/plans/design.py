@@ -20,7 +20,7 @@ def validate_sample_sheet(
 ) -> DataFrame:
     """List what is wrong with the sheet, as loaded from the editable TSV copy that this writes."""
     run = Run(spark, data_dir, out_dir, settings)
-    write_tsv(run.sheet, run.path("sample_sheet"))
+    write_tsv(run.sheet, run.path("sample_sheet"), one_file=True)
     return design.sheet_problems(read_sample_sheet(spark, run.path("sample_sheet")))
 
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chromaloom.utils.sizing import pin
+from chromaloom.utils.sizing import local_frame, pin
 
 log = logging.getLogger(__name__)
 
@@ -21,12 +21,22 @@ _DIALECT = {
 _READING = {**_DIALECT, "nullValue": "\0", "multiLine": True, "mode": "FAILFAST"}
 
 
-def write_tsv(df: DataFrame, path: str, header: bool = True) -> DataFrame:
-    """Write a table, as one sorted file if it is small. Returns it, already computed."""
+def write_tsv(df: DataFrame, path: str, header: bool = True, one_file: bool = False) -> DataFrame:
+    """Write a table, and return it already computed.
+
+    As with every text output, the parts in name order are the whole file: one header, and then
+    the rows sorted by their first three columns. `one_file` is for tables that people edit.
+    """
     table = pin(df)
-    rows = table.coalesce(1) if table.isLocal() else table
-    in_order = rows.sortWithinPartitions(*range(1, min(len(table.columns), 3) + 1))
-    in_order.write.options(sep="\t", header=header, extension="tsv", **_DIALECT).csv(path)
+    cells = [f"cell_{number}" for number in range(len(table.columns))]
+    rows = table.toDF(*cells).selectExpr(
+        f"struct({', '.join(cells[:3])}) AS place", *(f"string({cell}) AS {cell}" for cell in cells)
+    )
+    if header:
+        rows = local_frame(df.sparkSession, [(None, *table.columns)], rows.schema.toNullable()).union(rows)
+    one_part = one_file or table.isLocal()
+    in_order = rows.coalesce(1).sortWithinPartitions("place") if one_part else rows.orderBy("place")
+    in_order.drop("place").write.options(sep="\t", extension="tsv", **_DIALECT).csv(path)
     return table
 
 
@@ -42,8 +52,12 @@ def read_tsv(
     spark: SparkSession, paths: str | list[str], schema: StructType | str, header: bool = True
 ) -> DataFrame:
     """Load files whose columns are exactly those of `schema`."""
-    options = {**_READING, "sep": "\t", "header": header, "enforceSchema": False}
-    return spark.read.schema(schema).options(**options).csv(paths)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = ", ".join(f"{name} string" for name in declared.names)
+    cells = spark.read.schema(as_text).options(sep="\t", **_READING).csv(paths)
+    if header:
+        cells = cells.where(" OR ".join(f"NOT {name} <=> '{name}'" for name in declared.names))
+    return cells.select(*(cells[field.name].cast(field.dataType) for field in declared))
 
 
 def read_by_header(

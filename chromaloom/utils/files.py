@@ -13,6 +13,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from the root, so that it means the same on every machine."""
+    fs, location = hadoop_path(spark, path)
+    return fs.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of `folder`; empty if it does not exist."""
     fs, location = hadoop_path(spark, folder)

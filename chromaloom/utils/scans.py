@@ -1,6 +1,6 @@
 """Running totals and row numbers over groups too large for one task.
 
-Both work in two levels: rows are split into ordered blocks, one summary row per block goes
+They work in two levels: rows are split into ordered blocks, one summary row per block goes
 through a small window, and the result is joined back.
 """
 
@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from chromaloom.utils.sizing import broadcast_if_small
+from chromaloom.utils.sizing import MAX_LOCAL_ROWS, broadcast_if_small, local_frame, pin, rows_if_few
 from chromaloom.utils.sql import BEFORE, SO_FAR, aggregate, assign, over
+from chromaloom.utils.workspace import materialize
 
 _WITH_CARRY = {
     "sum": "{} + coalesce(carry, 0)",
@@ -55,3 +57,28 @@ def number_rows(
     shifts = blocks.selectExpr(*keys, f"{before} - lowest AS shift")
     shifted = df.join(broadcast_if_small(shifts), keys)
     return assign(shifted, **{name: f"{position} + shift"}).drop(*block, position, "shift")
+
+
+def number_keys(df: DataFrame, by: Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """Number the distinct `by` keys in order from 0, as a compact stand-in for them.
+
+    Returns the table with the new column, and the keys with their numbers. A table that proves
+    small is numbered in memory, any other by ranges of keys.
+    """
+    table = pin(df)
+    rows = rows_if_few(table, MAX_LOCAL_ROWS)
+    if rows is None:
+        ranges = table.select(*by).distinct().repartitionByRange(*by)
+        fixed = materialize(assign(ranges, key_range="spark_partition_id()", all_keys="0"))
+        ranked = running(fixed, "sum", "1", name, ["all_keys"], ", ".join(by), "key_range")
+        names = pin(ranked.selectExpr(*by, f"int({name} - 1) AS {name}"))
+        return pin(table.join(broadcast_if_small(names), list(by)).select(*df.columns, name)), names
+    keys = [tuple(row[column] for column in by) for row in rows]
+    numbers = {key: number for number, key in enumerate(sorted(set(keys)))}
+    field = StructField(name, IntegerType())
+    numbered = [(*row, numbers[key]) for row, key in zip(rows, keys)]
+    listed = [(*key, number) for key, number in numbers.items()]
+    return (
+        local_frame(df.sparkSession, numbered, StructType([*df.schema, field])),
+        local_frame(df.sparkSession, listed, StructType([*(df.schema[column] for column in by), field])),
+    )

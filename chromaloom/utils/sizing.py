@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from chromaloom.utils.sql import assign, quoted
 from chromaloom.utils.workspace import materialize
@@ -20,11 +20,14 @@ from chromaloom.utils.workspace import materialize
 MAX_LOCAL_ROWS = 50_000
 # Lookup tables have a few narrow columns, so this many rows take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# Inputs of this size are read again faster than a work table is written.
+_MAX_REREAD_BYTES = 64 * 2**20
 _MAX_LITERALS = 2_000
 _GRID_SLOTS = 256
 
 # Tables that are already computed, with their rows, or with None if those are too many to hold.
 _pinned: weakref.WeakKeyDictionary[DataFrame, list[Row] | None] = weakref.WeakKeyDictionary()
+_row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -39,47 +42,41 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return frame
 
 
-def _rows_if_few(df: DataFrame, bound: int) -> list[Row] | None:
+def rows_if_few(df: DataFrame, bound: int) -> list[Row] | None:
     """All rows of `df`, or None if there are more than `bound`."""
     rows = _pinned[df] if df in _pinned else df.take(bound + 1)
     return rows if rows is not None and len(rows) <= bound else None
 
 
-def collect_bounded(df: DataFrame, what: str) -> list[Row]:
-    """All rows of a metadata table; raises instead of pulling in a large one."""
-    rows = _rows_if_few(df, MAX_LOCAL_ROWS)
-    if rows is None:
-        raise ValueError(f"more than {MAX_LOCAL_ROWS} {what}; split the experiment into several")
-    return rows
+def listed_rows(df: DataFrame) -> list[Row]:
+    """The rows of a table that has one per output folder, header line or result column.
+
+    A manifest, a file header or a schema has to name them all, and Spark's own writers and plans
+    keep as much for each. Never pass a table that grows with the reads.
+    """
+    table = pin(df)
+    return list(table.toLocalIterator()) if _pinned[table] is None else _pinned[table]
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Compute a table once: in memory if it is as small as expected, else as a work table."""
+    """Compute a table now: into memory if it is as small as expected, else into a work table.
+
+    A result of large inputs is stored before its size is tried, so that they are read only once.
+    """
     if df in _pinned:
         return df
-    rows = _rows_if_few(df, MAX_LOCAL_ROWS)
+    stored = materialize(df) if _input_bytes(df) > _MAX_REREAD_BYTES else None
+    rows = rows_if_few(stored or df, MAX_LOCAL_ROWS)
     if rows is not None:
         return local_frame(df.sparkSession, rows, df.schema)
-    stored = materialize(df)
+    stored = stored or materialize(df)
     _pinned[stored] = None
     return stored
 
 
-def number_keys(df: DataFrame, by: Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
-    """Number the distinct `by` keys of a metadata table in order, as a compact stand-in for them.
-
-    Returns the table with the new column, and the keys with their numbers.
-    """
-    rows = collect_bounded(df, f"rows per {', '.join(by)}")
-    keys = [tuple(row[column] for column in by) for row in rows]
-    numbers = {key: number for number, key in enumerate(sorted(set(keys)))}
-    field = StructField(name, IntegerType())
-    numbered = [(*row, numbers[key]) for row, key in zip(rows, keys)]
-    listed = [(*key, number) for key, number in numbers.items()]
-    return (
-        local_frame(df.sparkSession, numbered, StructType([*df.schema, field])),
-        local_frame(df.sparkSession, listed, StructType([*(df.schema[column] for column in by), field])),
-    )
+def _input_bytes(df: DataFrame) -> int:
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -90,7 +87,9 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 def lookup_table(stored: DataFrame) -> DataFrame:
     """A stored table that grows with the data as a join side: broadcast only if its count fits."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
+    if stored not in _row_counts:
+        _row_counts[stored] = stored.count()
+    return F.broadcast(stored) if _row_counts[stored] <= MAX_BROADCAST_ROWS else stored.hint("merge")
 
 
 def where_listed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def where_listed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
 
     A short list becomes an IN filter, which reaches the Parquet scan; a long one a semi join.
     """
-    rows = _rows_if_few(names, _MAX_LITERALS)
+    rows = rows_if_few(names, _MAX_LITERALS)
     if rows is None:
         return df.join(broadcast_if_small(names.toDF(column)), column, "left_semi").select(df.columns)
     return df.where(is_in(column, [row[0] for row in rows]))
@@ -116,7 +115,7 @@ def for_each(df: DataFrame, options: DataFrame) -> DataFrame:
     Few options are expanded in place from a literal, without any exchange. Many are dealt into
     slots and fetched by an equi-join, so no task ever holds them all.
     """
-    rows = _rows_if_few(options, _MAX_LITERALS)
+    rows = rows_if_few(options, _MAX_LITERALS)
     if rows is not None:
         literal = F.lit(json.dumps([row.asDict() for row in rows]))
         return df.select("*", F.inline(F.from_json(literal, ArrayType(options.schema))))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import importlib
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -27,6 +28,8 @@ def start_session(shared_folder: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(shared_folder),
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny plans once each, which the optimising compiler never pays off on.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", config)
@@ -34,6 +37,20 @@ def start_session(shared_folder: Path) -> SparkSession:
     return session
 
 
+@contextmanager
+def session_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Shuffle into exactly this many partitions, however small they are."""
+    wanted = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    before = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def record(**fields) -> dict:
     """An alignment that passes every filter unless `fields` say otherwise."""
     usual = {

@@ -6,11 +6,12 @@ import pytest
 
 from chromaloom.cli import jobs
 from chromaloom.operators import enrichment, placement
-from chromaloom.utils import sizing
+from chromaloom.sources.tsv import read_tsv, write_tsv
+from chromaloom.utils import scans, sizing
 from chromaloom.utils.scans import running
 from chromaloom.utils.sql import quoted
 from chromaloom.utils.workspace import shared_folder
-from tests.support import assert_same_rows, rows, statement_of
+from tests.support import assert_same_rows, rows, session_settings, statement_of, text_of
 
 
 def is_hinted_for_broadcast(df):
@@ -22,8 +23,7 @@ def test_only_tables_that_prove_small_are_broadcast_or_collected(spark):
     assert is_hinted_for_broadcast(sizing.broadcast_if_small(small))
     side = sizing.broadcast_if_small(large)
     assert not is_hinted_for_broadcast(side) and side.count() == large.count()
-    with pytest.raises(ValueError, match="samples"):
-        sizing.collect_bounded(large, "samples")
+    assert sizing.pin(small).isLocal() and not sizing.pin(large).isLocal()
 
 
 @pytest.mark.parametrize(
@@ -38,6 +38,24 @@ def test_jobs_give_the_same_rows_when_nothing_counts_as_small(spark, data_dir, d
     assert_same_rows(jobs()[name](spark, data_dir).toArrow(), expected)
 
 
+def test_tracks_are_numbered_in_spark_when_no_table_fits_in_memory(spark, data_dir, duck, monkeypatch):
+    for module, limit in ((sizing, "MAX_LOCAL_ROWS"), (scans, "MAX_LOCAL_ROWS"), (sizing, "_MAX_REREAD_BYTES")):
+        monkeypatch.setattr(module, limit, 0)
+    job = jobs()["zscore_coverage"]
+    assert_same_rows(job(spark, data_dir).toArrow(), duck.sql(statement_of(job)).to_arrow_table())
+
+
+@pytest.mark.parametrize("size", [0, 7, sizing.MAX_LOCAL_ROWS + 1])
+def test_keys_are_numbered_in_order_and_a_tsv_has_one_layout_at_any_size(spark, tmp_path, size):
+    names = spark.range(size).selectExpr(f"format_string('%06d', {size - 1} - id) AS name")
+    numbered, _ = scans.number_keys(names, ["name"], "number")
+    with session_settings(spark, partitions=3):
+        write_tsv(numbered, f"{tmp_path}/table")
+    expected = [(f"{number:06d}", number) for number in range(size)]
+    assert text_of(tmp_path / "table").splitlines() == ["name\tnumber", *(f"{a}\t{b}" for a, b in expected)]
+    assert rows(read_tsv(spark, f"{tmp_path}/table", numbered.schema)) == expected
+
+
 @pytest.mark.parametrize("size", [0, 3, 2_500])
 def test_lists_of_any_length_filter_and_expand_alike(spark, size):
     names = spark.range(size).selectExpr("string(id) AS name")
