@@ -1,26 +1,91 @@
-"""One task's contribution to a matrix of dot products between samples."""
+"""Products of the sparse tile-by-sample matrix, as one task's share and as an eigenvalue search."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-GRAM_FIELDS = "sample_no int, products array<double>"
+PRODUCT_FIELDS = "sample_no_a int, sample_no_b int, product double"
+IMAGE_FIELDS = "cell long, value double"
 
+_DENSE_CELLS = 2**22
+_TRIAL_VECTORS = 48
+_MAX_BASIS = 8 * _TRIAL_VECTORS
+_TOLERANCE = 1e-10
 
-def partial_gram(order: int):
-    """A `mapInArrow` function over sparse vectors, given as lists of `indices` and `entries`."""
+
+def _dense(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    """Sparse rows, given as lists of `indices` and `entries`, as matrices of a bounded size."""
+    for start in range(0, len(batch), step := max(_DENSE_CELLS // width, 1)):
+        rows = batch[start : start + step]
+        matrix = np.zeros((len(rows), width))
+        matrix[rows["indices"].value_parent_indices(), rows["indices"].flatten()] = rows["entries"].flatten()
+        yield matrix
+
+
+def block_products(block: int, n_samples: int):
+    """A `mapInArrow` function for the dot products between two blocks of samples.
+
+    Rows come sorted by `blocks`, which is 2**32 times the first block's number plus the second's.
+    The first block has the indices below `block`, and the second, if it is another, those above.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["blocks"]).run_ends.to_pylist()
+            for begin, end in zip([0, *ends], ends):
+                key, width = batch["blocks"][begin].as_py(), min(2 * block, n_samples)
+                yield from ((key, matrix) for matrix in _dense(batch[begin:end], width))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((order, order))
+        for key, matrices in groupby(pieces(batches), itemgetter(0)):
+            first, second = divmod(key, 2**32)
+            others = slice(block) if first == second else slice(block, None)
+            products = sum(matrix[:, :block].T @ matrix[:, others] for _, matrix in matrices)
+            a, b = np.indices(products.shape, np.int32)
+            a, b = a + first * block, b + second * block
+            wanted = (a < b) & (b < n_samples)
+            yield pa.record_batch({"sample_no_a": a[wanted], "sample_no_b": b[wanted], "product": products[wanted]})
+
+    return multiply
+
+
+def gram_image(vectors: np.ndarray):
+    """A `mapInArrow` function for the samples' matrix of dot products times `vectors`, without that matrix."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        image = np.zeros(vectors.shape)
         for batch in batches:
-            indices = batch["indices"]
-            vectors = np.zeros((batch.num_rows, order))
-            vectors[indices.value_parent_indices(), indices.flatten()] = batch["entries"].flatten()
-            gram += vectors.T @ vectors
-        products = pa.array(list(gram), pa.list_(pa.float64()))
-        yield pa.record_batch({"sample_no": pa.array(range(order), pa.int32()), "products": products})
+            for matrix in _dense(batch, len(vectors)):
+                image += matrix.T @ (matrix @ vectors)
+        filled = np.flatnonzero(image)
+        yield pa.record_batch({"cell": filled, "value": image.ravel()[filled]})
 
     return multiply
+
+
+def leading_eigenpairs(
+    multiply: Callable[[np.ndarray], np.ndarray], order: int, count: int, negligible: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues, and their vectors, of a symmetric matrix known only by its products.
+
+    The basis grows by the residuals of its best estimates until those vanish (block Lanczos with
+    restarts). A matrix no larger than the first block is solved by one product.
+    """
+    width = min(order, max(_TRIAL_VECTORS, count))
+    fresh = np.linalg.qr(np.random.default_rng(0).normal(size=(order, width))).Q
+    basis = images = np.empty((order, 0))
+    while True:
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
+        values, mixes = np.linalg.eigh(basis.T @ images)
+        values, mixes = values[::-1], mixes[:, ::-1][:, :_MAX_BASIS]
+        basis, images = basis @ mixes, images @ mixes
+        residuals = images[:, :width] - basis[:, :width] * values[:width]
+        if len(values) >= order or np.linalg.norm(residuals[:, :count]) <= max(_TOLERANCE * values[0], negligible):
+            return values[:count], basis[:, :count]
+        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]

@@ -5,23 +5,17 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from chromaloom.functions.gram import GRAM_FIELDS, partial_gram
+from chromaloom.functions import gram
 from chromaloom.operators.alignments import pool
 from chromaloom.operators.intervals import tile_genome
 from chromaloom.schemas import INTERVAL, SAMPLE
-from chromaloom.utils.sizing import (
-    broadcast_if_small,
-    collect_bounded,
-    for_each,
-    local_frame,
-    number_keys,
-    pin,
-)
+from chromaloom.utils.scans import number_keys
+from chromaloom.utils.sizing import broadcast_if_small, for_each, gather, local_frame, pin, shuffle_partitions
 from chromaloom.utils.sql import aggregate, assign
 from chromaloom.utils.workspace import materialize
 
-# Sample-by-sample matrices of this order take 32 MB.
-MAX_MATRIX_SAMPLES = 2_000
+# Samples are correlated in blocks of this many, so that a task holds only a small matrix.
+SAMPLE_BLOCK = 256
 
 
 def tile_counts(records: DataFrame, sizes: DataFrame, width: int) -> DataFrame:
@@ -62,13 +56,9 @@ def correlations(records: DataFrame, sizes: DataFrame, width: int = 1_000) -> Da
     counts = materialize(tile_counts(records, sizes, width))
     varies = f"max(n_records) > if(count_if(n_records > 0) < {n_tiles}, 0, min(nullif(n_records, 0)))"
     scatter = f"sum(pow(n_records, 2)) - pow(sum(n_records), 2) / {n_tiles}"
-    samples = _numbered(
-        aggregate(counts, SAMPLE, total="sum(n_records)", scatter=f"if({varies}, {scatter}, NULL)")
-    )
-    cells = _gram(assign(pool(counts, samples), value="double(n_records)"), samples).selectExpr(
-        "sample_no AS sample_no_a", "posexplode(products) AS (sample_no_b, product)"
-    )
-    pairs = cells.where("sample_no_a < sample_no_b")
+    moments = aggregate(counts, SAMPLE, total="sum(n_records)", scatter=f"if({varies}, {scatter}, NULL)")
+    samples, _ = number_keys(moments, SAMPLE, "sample_no")
+    pairs = _dot_products(assign(pool(counts, samples), value="double(n_records)"), samples.count())
     for side in "ab":
         renamed = samples.toDF(*(f"{name}_{side}" for name in samples.columns))
         pairs = pairs.join(broadcast_if_small(renamed), f"sample_no_{side}")
@@ -86,50 +76,61 @@ def principal_components(
 ) -> DataFrame:
     """The samples' coordinates on the leading principal axes of their log counts per million.
 
-    There are far more tiles than samples, so Spark reduces the tiles to the samples' matrix of
-    dot products, and only that small matrix is decomposed.
+    Spark multiplies the tiles with a few trial vectors, each with one number per sample, and the
+    vectors are refined between passes. No sample-by-sample matrix is ever built.
     """
     counts = materialize(tile_counts(records, sizes, width).where("n_records > 0"))
-    samples = _numbered(aggregate(counts, SAMPLE, total="sum(n_records)"))
-    names = sorted(row.sample_name for row in collect_bounded(samples, "samples"))
+    samples, names = number_keys(aggregate(counts, SAMPLE, total="sum(n_records)"), SAMPLE, "sample_no")
     values = assign(pool(counts, samples), value="log2(1 + 1e6 * n_records / total)")
-    gram = np.array([row.products for row in sorted(collect_bounded(_gram(values, samples), "samples"))])
+    sparse = {"indices": "collect_list(sample_no)", "entries": "collect_list(value)"}
+    moments = {"total": "sum(value)", "squares": "sum(value * value)"}
+    tiles = materialize(aggregate(values, ["tile", "chrom"], **sparse, **moments))
+
+    def centred_image(vectors: np.ndarray) -> np.ndarray:
+        multiply = gram.gram_image(vectors - vectors.mean(axis=0))
+        shares = tiles.select(*sparse).mapInArrow(multiply, gram.IMAGE_FIELDS)
+        cells = aggregate(shares, ["cell"], value="sum(value)").toArrow()
+        image = np.zeros(vectors.shape)
+        image.ravel()[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+        return image - image.mean(axis=0)
 
     rows = []
-    if names:
-        centred = gram - gram.mean(axis=0) - gram.mean(axis=1, keepdims=True) + gram.mean()
-        variances, axes = np.linalg.eigh(centred)
-        leading = list(zip(variances[::-1], axes.T[::-1]))[:n_components]
-        for component, (variance, axis) in enumerate(leading, start=1):
-            if variance > 1e-12 * gram.trace():
+    if n_samples := names.count():
+        squares, of_means = tiles.selectExpr("sum(squares)", f"sum(total * total) / {n_samples}").first()
+        variances, axes = gram.leading_eigenpairs(centred_image, n_samples, n_components, 1e-14 * squares)
+        for component, (variance, axis) in enumerate(zip(variances, axes.T), start=1):
+            if variance > 1e-12 * squares:
                 extreme = np.flatnonzero(np.isclose(np.abs(axis), np.abs(axis).max(), 1e-9, 0))[0]
                 coordinates = axis * np.sign(axis[extreme]) * np.sqrt(variance)
-                share = variance / centred.trace()
-                rows += [(name, component, at, share) for name, at in zip(names, coordinates)]
-    schema = "sample_name string, component int, coordinate double, variance_share double"
-    return local_frame(records.sparkSession, rows, schema)
-
-
-def _numbered(samples: DataFrame) -> DataFrame:
-    """Add `sample_no`, each sample's place in name order."""
-    numbered, _ = number_keys(samples, SAMPLE, "sample_no")
-    if len(collect_bounded(numbered, "samples")) > MAX_MATRIX_SAMPLES:
-        raise ValueError(f"cannot compare more than {MAX_MATRIX_SAMPLES} samples with each other")
-    return numbered
+                share = variance / (squares - of_means)
+                rows += [(number, component, at, share) for number, at in enumerate(coordinates)]
+    schema = "sample_no int, component int, coordinate double, variance_share double"
+    return pin(names.join(local_frame(records.sparkSession, rows, schema), "sample_no").drop("sample_no"))
 
 
-def _gram(values: DataFrame, samples: DataFrame) -> DataFrame:
-    """Per `sample_no`, the dot `products` of its tile values with those of every sample.
+def _dot_products(values: DataFrame, n_samples: int) -> DataFrame:
+    """The dot `product` of the tile values of each two samples, `sample_no_a` before `sample_no_b`.
 
-    Each task multiplies its own tiles as one matrix; pairs of samples are never listed per tile.
+    Each two blocks of samples meet in as many lanes as fill the partitions, and a lane multiplies
+    its tiles as one matrix. Pairs of samples are never listed per tile.
     """
-    order = len(collect_bounded(samples, "samples"))
-    vectors = aggregate(
-        values, ["tile", "chrom"], indices="collect_list(sample_no)", entries="collect_list(value)"
+    n_blocks = max(-(-n_samples // SAMPLE_BLOCK), 1)
+    n_lanes = -(-2 * shuffle_partitions(values.sparkSession) // (n_blocks * (n_blocks + 1)))
+    copies = values.selectExpr(
+        "*", f"sample_no div {SAMPLE_BLOCK} AS own", f"explode(sequence(0, {n_blocks - 1})) AS other"
     )
-    partials = vectors.select("indices", "entries").mapInArrow(partial_gram(order), GRAM_FIELDS)
-    cells = partials.selectExpr("sample_no", "posexplode(products) AS (other_no, product)")
-    sums = aggregate(cells, ["sample_no", "other_no"], product="sum(product)")
-    return aggregate(
-        sums, ["sample_no"], products="sort_array(collect_list(struct(other_no, product))).product"
+    placed = assign(
+        copies,
+        blocks="shiftleft(least(own, other), 32) + greatest(own, other)",
+        lane=f"pmod(hash(tile, chrom), {n_lanes})",
+        place=f"sample_no % {SAMPLE_BLOCK} + if(own > other, {SAMPLE_BLOCK}, 0)",
+    )
+    vectors = aggregate(
+        gather(placed, "blocks", "lane"),
+        ["blocks", "lane", "tile", "chrom"],
+        indices="collect_list(place)",
+        entries="collect_list(value)",
     )
+    in_order = vectors.select("blocks", "indices", "entries").sortWithinPartitions("blocks")
+    shares = in_order.mapInArrow(gram.block_products(SAMPLE_BLOCK, n_samples), gram.PRODUCT_FIELDS)
+    return aggregate(shares, ["sample_no_a", "sample_no_b"], product="sum(product)")
