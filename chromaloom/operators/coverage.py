@@ -7,15 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chromaloom.functions import sam
-from chromaloom.operators.alignments import pool, with_record_counts
-from chromaloom.operators.depth import (
-    depth_levels,
-    depth_steps,
-    drop_repeated_levels,
-    levels_to_runs,
-    running_depth,
-)
+from chromaloom.operators.alignments import pool
+from chromaloom.operators.depth import depth_levels, drop_repeated_levels, levels_to_runs
 from chromaloom.operators.intervals import TILE
+from chromaloom.schemas import SAMPLE
 from chromaloom.utils.sizing import broadcast_if_small
 from chromaloom.utils.sql import aggregate, assign
 
@@ -28,26 +23,44 @@ _OPERATIONS = {
 
 
 def touched_bins(records: DataFrame, by: Sequence[str], sizes: DataFrame, bin_size: int) -> DataFrame:
-    """The bins under each record's aligned blocks, as intervals that name no bin twice."""
+    """The bins under each aligned block, as intervals that name no bin of a record twice.
+
+    A block without bins of its own, such as one past the end of the chromosome, gives the empty
+    interval at 0. `n_records` is 1 for the first block of a record.
+    """
 
     def rounded_up(position: str) -> str:
         return f"({position} + {bin_size - 1}) div {bin_size} * {bin_size}"
 
     blocks = records.selectExpr(*by, "rname AS chrom", f"inline({sam.ALIGNED_BLOCKS})")
-    inside = blocks.join(broadcast_if_small(sizes), "chrom").where("start_pos < chrom_size")
-    return inside.selectExpr(
+    start = f"greatest(start_pos div {bin_size} * {bin_size}, {rounded_up('previous_end')})"
+    end = f"least({rounded_up('end_pos')}, chrom_size)"
+    has_bins = f"start_pos < chrom_size AND {start} < {end}"
+    return blocks.join(broadcast_if_small(sizes), "chrom", "left").selectExpr(
         *by,
         "chrom",
-        f"greatest(start_pos div {bin_size} * {bin_size}, {rounded_up('previous_end')}) AS start_pos",
-        f"least({rounded_up('end_pos')}, chrom_size) AS end_pos",
-    ).where("start_pos < end_pos")
+        f"if({has_bins}, {start}, 0) AS start_pos",
+        f"if({has_bins}, {end}, 0) AS end_pos",
+        "int(previous_end = 0) AS n_records",
+    )
 
 
 def coverage_steps(
     records: DataFrame, by: Sequence[str], sizes: DataFrame, bin_size: int = 10, tile: int = TILE
 ) -> DataFrame:
-    """Where binned coverage changes. Steps add up, so they can be pooled into any track later."""
-    return depth_steps(touched_bins(records, by, sizes, bin_size), by, tile)
+    """Where binned coverage changes. Steps add up, so they can be pooled into any track later.
+
+    Every record also counts once in `n_records`, if only on a step of 0, so the steps tell which
+    tracks exist and how deep they are.
+    """
+    tiles = f"explode(sequence(start_pos div {tile}, greatest(end_pos - 1, 0) div {tile})) AS tile"
+    ends = f"""stack(2,
+        greatest(start_pos, tile * {tile}), 1, if(start_pos >= tile * {tile}, n_records, 0),
+        least(end_pos, (tile + 1) * {tile}), -1, 0
+    ) AS (start_pos, step, n_records)"""
+    keys = ["tile", *by, "chrom"]
+    steps = touched_bins(records, by, sizes, bin_size).selectExpr("*", tiles).selectExpr(*keys, ends)
+    return aggregate(steps, [*keys, "start_pos"], step="sum(step)", n_records="sum(n_records)")
 
 
 def binned_coverage(
@@ -55,18 +68,21 @@ def binned_coverage(
 ) -> DataFrame:
     """Runs of bins touched by the same number of records, over every chromosome of `sizes`.
 
-    Bins of one base give the plain read depth.
+    Bins of one base give the plain read depth. Records that touch no bin still make a track, of zeros.
     """
-    return running_depth(touched_bins(records, by, sizes, bin_size), by, sizes, tile=tile)
+    steps = coverage_steps(records, by, sizes, bin_size, tile).where("step != 0 OR start_pos = 0")
+    return levels_to_runs(depth_levels(steps, by, score="step"), by, sizes, "score", tile=tile)
 
 
-def depth_factors(records: DataFrame, roles: DataFrame, by: Sequence[str]) -> DataFrame:
+def depth_factors(counted: DataFrame, roles: DataFrame, by: Sequence[str]) -> DataFrame:
     """The factors that scale the deeper side of each comparison down to the shallower one.
 
-    Both factors are null if either side has no records.
+    The `n_records` of a sample's `counted` rows sum to its depth. Both factors are null if either
+    side has no records.
     """
+    depths = aggregate(counted, SAMPLE, n="sum(n_records)")
     totals = aggregate(
-        with_record_counts(roles, records, "n"),
+        roles.join(depths, "sample_name", "left").fillna(0, ["n"]),
         by,
         treatment_records="sum(if(sample_role = 'treatment', n, 0))",
         control_records="sum(if(sample_role = 'control', n, 0))",
@@ -107,5 +123,5 @@ def compare_coverage(
     scored = levels.join(broadcast_if_small(usable), list(by)).selectExpr(
         *by, "chrom", "tile", "start_pos", f"rint(({score}) * 1e6) / 1e6 + 0D AS score"
     )
-    changes = drop_repeated_levels(scored, by, "score", idle)
+    changes = drop_repeated_levels(scored, by, "score")
     return levels_to_runs(changes, by, sizes, "score", idle, tracks=usable.select(*by), tile=tile)

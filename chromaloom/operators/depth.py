@@ -41,7 +41,7 @@ def pooled_depth(steps: DataFrame, by: Sequence[str], sizes: DataFrame, tile: in
 
     A sample that feeds many tracks is thus aggregated once, and only its steps are repeated.
     """
-    levels = drop_repeated_levels(depth_levels(steps, by, score="step"), by, "score", "0L")
+    levels = drop_repeated_levels(depth_levels(steps, by, score="step"), by, "score")
     return levels_to_runs(levels, by, sizes, "score", tile=tile)
 
 
@@ -61,10 +61,10 @@ def depth_levels(steps: DataFrame, by: Sequence[str], **counters: str) -> DataFr
     return gather(steps, *keys).selectExpr(*keys, "start_pos", *sums)
 
 
-def drop_repeated_levels(levels: DataFrame, by: Sequence[str], value: str, idle: str) -> DataFrame:
-    """Keep the levels at which `value` really changes; before the first it is `idle`."""
-    before = f"lag({value}, 1, {idle}) {over(['tile', *by, 'chrom'], 'start_pos')}"
-    return assign(levels, changed=f"{value} != {before}").where("changed").drop("changed")
+def drop_repeated_levels(levels: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Keep the first level of each tile, and those at which `value` really changes."""
+    before = f"lag({value}) {over(['tile', *by, 'chrom'], 'start_pos')}"
+    return assign(levels, changed=f"NOT {value} <=> {before}").where("changed").drop("changed")
 
 
 def levels_to_runs(

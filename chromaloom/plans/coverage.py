@@ -20,9 +20,10 @@ from chromaloom.plans.run import Run
 from chromaloom.schemas import GROUP, INTERVAL, SAMPLE, TRACK, TRACK_NO
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.tsv import write_tsv
-from chromaloom.utils.sizing import broadcast_if_small, number_keys, pin
-from chromaloom.utils.sql import union
-from chromaloom.utils.workspace import run_together
+from chromaloom.utils.scans import number_keys
+from chromaloom.utils.sizing import broadcast_if_small, pin
+from chromaloom.utils.sql import assign, union
+from chromaloom.utils.workspace import materialize, run_together
 
 _NAMED = ("track_level", "track_name")
 _SIZED = (*_NAMED, "frag_size")
@@ -87,7 +88,7 @@ def control_depth_factors(
     """How each sample and group is scaled against its control; null where no ratio can be made."""
     run = Run(spark, data_dir, out_dir, settings)
     roles = design.roles(design.with_ratio_controls(run.outputs).where("call_peaks"), "ratio_controls")
-    return coverage.depth_factors(run.filtered, roles, design.OUTPUT)
+    return coverage.depth_factors(assign(run.filtered, n_records="1"), roles, design.OUTPUT)
 
 
 def sample_log2_ratio(
@@ -132,12 +133,12 @@ def barcode_normalized_coverage(
 
 
 def save_ratios(
-    run: Run, records: DataFrame, sample_steps: DataFrame, roles: DataFrame, by: Sequence[str], folder: str
+    run: Run, sample_steps: DataFrame, roles: DataFrame, by: Sequence[str], folder: str
 ) -> DataFrame:
-    """Store ratio tracks, and beside them the depth factors and which comparisons were skipped."""
+    """Make ratio tracks of stored steps. Beside them go the depth factors and what was skipped."""
     settings = run.settings
     roles, names = number_keys(roles, by, *TRACK_NO)
-    factors = pin(coverage.depth_factors(records, roles, [*by, *TRACK_NO]))
+    factors = pin(coverage.depth_factors(sample_steps, roles, [*by, *TRACK_NO]))
     ratios = coverage.compare_coverage(
         sample_steps, roles, factors, TRACK_NO, run.sizes, settings.ratio_operation, settings.pseudocount
     )
@@ -153,16 +154,21 @@ def save_ratios(
 def _save_coverage(
     run: Run, job: str, members: DataFrame, by: Sequence[str], bin_size: int, score: str = "score"
 ) -> DataFrame:
-    members, names = number_keys(members, by, *TRACK_NO)
-    runs = coverage.binned_coverage(pool(run.filtered, members), TRACK_NO, run.sizes, bin_size)
+    (members, names), records = run_together(
+        run.spark, lambda: number_keys(members, by, *TRACK_NO), lambda: run.filtered
+    )
+    runs = coverage.binned_coverage(pool(records, members), TRACK_NO, run.sizes, bin_size)
     return run.save_tracks(runs.withColumnRenamed("score", score), run.path(job), by, names)
 
 
 def _level_ratios(run: Run, level: str, job: str, key: str, control: str) -> DataFrame:
-    wanted = pin(design.with_ratio_controls(run.outputs).where(f"call_peaks AND level = '{level}'"))
-    roles = design.roles(wanted, "ratio_controls")
-    steps = coverage.coverage_steps(run.filtered, SAMPLE, run.sizes, run.settings.bin_size)
-    stored = save_ratios(run, run.filtered, steps, roles, ["name"], run.path(job))
+    condition = f"call_peaks AND level = '{level}'"
+    wanted, steps = run_together(
+        run.spark,
+        lambda: pin(design.with_ratio_controls(run.outputs).where(condition)),
+        lambda: materialize(coverage.coverage_steps(run.filtered, SAMPLE, run.sizes, run.settings.bin_size)),
+    )
+    stored = save_ratios(run, steps, design.roles(wanted, "ratio_controls"), ["name"], run.path(job))
     named = stored.join(broadcast_if_small(wanted), "name")
     return named.selectExpr(f"name AS {key}", f"control_name AS {control}", *INTERVAL, "score")
 

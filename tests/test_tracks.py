@@ -61,9 +61,9 @@ def test_the_deeper_side_is_scaled_down(spark, operation, scores):
     ]
     roles = local_frame(spark, sides, "name string, sample_role string, sample_name string")
 
-    factors = coverage.depth_factors(records, roles, ["name"])
-    assert rows(factors, "name", "treatment_factor", "control_factor") == [("x", 0.5, 1), ("y", None, None)]
     steps = coverage.coverage_steps(records, SAMPLE, chromosomes, tile=7)
+    factors = coverage.depth_factors(steps, roles, ["name"])
+    assert rows(factors, "name", "treatment_factor", "control_factor") == [("x", 0.5, 1), ("y", None, None)]
     runs = coverage.compare_coverage(steps, roles, factors, ["name"], chromosomes, operation, tile=7)
     bounds = [(0, 10), (10, 20), (20, 30), (30, 50)]
     assert rows(runs, "name", *RUN) == [("x", *bound, score) for bound, score in zip(bounds, scores)]
