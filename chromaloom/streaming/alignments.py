@@ -47,7 +47,7 @@ def upsert_coverage(
         return aggregate(bins, [*SAMPLE, *INTERVAL], score="count(*)")
 
     records = _filtered(arriving, kept, settings).select(*SAMPLE, "rname", "pos", "cigar")
-    return keep_sums(records, out_dir, count, SAMPLE, ["score"])
+    return keep_sums(records, out_dir, count, ["score"])
 
 
 def watch_spikein_factors(arriving: DataFrame, out_dir: str, settings: Settings = DEFAULTS) -> StreamJob:

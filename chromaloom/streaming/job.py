@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chromaloom import schemas
-from chromaloom.sources.layout import split_into_ranges, write_table
-from chromaloom.sources.store import TABLE, OutputStore
-from chromaloom.utils.sizing import collect_bounded, local_frame
-from chromaloom.utils.sql import aggregate, union
+from chromaloom.sources.layout import split_into_ranges, write_ranges, write_table
+from chromaloom.sources.store import TABLE, Key, OutputStore
+from chromaloom.utils.sizing import local_frame
+from chromaloom.utils.sql import aggregate, assign, quoted, union
 from chromaloom.utils.workspace import materialize, scratch
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -60,40 +60,65 @@ def keep_snapshot(totals: DataFrame, out_dir: str, finish: Transform = lambda df
     return StreamJob(totals.writeStream.outputMode("complete").foreachBatch(replace), out_dir, result)
 
 
-def keep_sums(
-    rows: DataFrame, out_dir: str, count: Transform, by: Sequence[str], sums: Sequence[str]
-) -> StreamJob:
-    """Keep a stored table of the `sums` that `count` makes of each batch, split by `by`.
+def keep_sums(rows: DataFrame, out_dir: str, count: Transform, sums: Sequence[str]) -> StreamJob:
+    """Keep a stored table of the `sums` that `count` makes of each batch.
 
     The table is the only state, so it may be far larger than a state store should hold.
     """
     spark = rows.sparkSession
-    store = OutputStore(spark, out_dir, by)
+    table = SumTable(spark, out_dir, sums)
 
     def result() -> DataFrame:
-        return store.read() if store.exists else count(local_frame(spark, [], rows.schema))
+        return table.read() if table.store.exists else count(local_frame(spark, [], rows.schema))
 
-    writer = rows.writeStream.foreachBatch(lambda batch, n: add_batch(store, count(batch), sums, n))
-    return StreamJob(writer, out_dir, result)
+    return StreamJob(rows.writeStream.foreachBatch(lambda batch, n: table.add(count(batch), n)), out_dir, result)
 
 
-def add_batch(store: OutputStore, increments: DataFrame, sums: Sequence[str], batch_id: int) -> None:
-    """Upsert: add to the `sums` of known rows and insert the others.
+class SumTable:
+    """Stored `sums` per value of all other columns, kept as a few sorted parts of rising size.
 
-    Only the parts of the store that the batch touches are rewritten. Each remembers its last
-    batch, so a batch that is replayed after a failure changes nothing.
+    Reads land all over the genome, so nearly any batch touches every region of the table. It is
+    therefore merged only with the parts that are not much larger than itself, and a row is
+    rewritten a logarithmic number of times, not once per batch.
     """
-    store.drop_own_replaced_versions()
-    with scratch(store.spark):
-        increments = materialize(increments)
-        touched = map(tuple, collect_bounded(increments.select(*store.by).distinct(), "table parts"))
-        applied = store.stamps
-        due = {key: str(batch_id) for key in touched if int(applied.get(key, -1)) < batch_id}
-        if not due:
+
+    def __init__(self, spark: SparkSession, path: str, sums: Sequence[str]) -> None:
+        self.store = OutputStore(spark, path, ["tier"])
+        self._totals = {name: f"sum({name})" for name in sums}
+
+    def read(self) -> DataFrame:
+        """One row per key, with the sums of all parts."""
+        parts = self.store.read().drop("tier")
+        return aggregate(parts, self._keys(parts), **self._totals)
+
+    def add(self, increments: DataFrame, batch_id: int) -> None:
+        """Upsert: add to the sums of known keys and insert the others. A replayed batch changes nothing."""
+        store = self.store
+        if any(int(stamp) >= batch_id for stamp in store.stamps.values()):
             return
-        both = union(increments, store.read(due)) if store.exists else increments
-        keys = [name for name in increments.columns if name not in sums]
-        # Both sides are sums already, so one range exchange serves the merge and the file layout.
-        ranges = split_into_ranges(both, keys, split_ties=False)
-        merged = aggregate(ranges, keys, **{name: f"sum({name})" for name in sums})
-        store.publish(due, lambda folder: write_table(merged, f"{folder}/{TABLE}", store.by))
+        store.drop_own_replaced_versions()
+        with scratch(store.spark):
+            parts, emptied = [materialize(increments)], []
+            if not (n_rows := parts[0].count()):
+                return
+            for key in sorted(store.stamps):
+                if key <= _tier(n_rows):
+                    parts.append(store.read([key]).drop("tier"))
+                    emptied.append(key)
+                    n_rows += parts[-1].count()
+            keys, tier = self._keys(increments), _tier(n_rows)
+            # All parts are sums already, so one range exchange serves the merge and the file layout.
+            merged = aggregate(split_into_ranges(union(*parts), keys, split_ties=False), keys, **self._totals)
+            labelled = assign(merged, tier=quoted(*tier))
+            store.publish(
+                dict.fromkeys([*emptied, tier], str(batch_id)),
+                lambda folder: write_ranges(labelled, f"{folder}/{TABLE}", store.by, keys),
+            )
+
+    def _keys(self, df: DataFrame) -> list[str]:
+        return [name for name in df.columns if name not in self._totals]
+
+
+def _tier(n_rows: int) -> Key:
+    """Each tier holds up to four times the rows of the one below."""
+    return (f"{n_rows.bit_length() // 2:02d}",)

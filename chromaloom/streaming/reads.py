@@ -8,7 +8,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from chromaloom.functions import dna
 from chromaloom.functions.first_arrivals import BUCKET_BITS, STATE_FIELDS, first_arrivals, without_copies
 from chromaloom.operators.barcodes import barcode_hits
-from chromaloom.schemas import SAMPLE, UNIT
+from chromaloom.schemas import UNIT
 from chromaloom.streaming.job import StreamJob, keep_snapshot, keep_sums
 from chromaloom.utils.sizing import pin
 from chromaloom.utils.sql import aggregate
@@ -56,4 +56,4 @@ def track_yield(arriving: DataFrame, out_dir: str) -> StreamJob:
             n_q30="sum(q30)",
         )
 
-    return keep_sums(fresh, out_dir, count, SAMPLE, ["n_pairs", "n_bases", "n_q30"])
+    return keep_sums(fresh, out_dir, count, ["n_pairs", "n_bases", "n_q30"])

@@ -7,7 +7,7 @@ import pytest
 
 from chromaloom.sources.store import OutputStore
 from chromaloom.streaming import alignments, reads
-from chromaloom.streaming.job import add_batch, watch
+from chromaloom.streaming.job import SumTable, watch
 from chromaloom.utils.sizing import local_frame
 from tests.support import arrow_table, pair, record, rows, sizes, snapshot, table
 
@@ -81,11 +81,22 @@ def test_yield_counts_late_pairs_in_their_hour_and_redelivered_ones_once(deliver
 
 
 def test_a_replayed_batch_changes_nothing_and_old_versions_do_not_pile_up(spark, tmp_path):
-    store = OutputStore(spark, str(tmp_path), ["part"])
+    sums = SumTable(spark, str(tmp_path), ["n"])
     increments = local_frame(spark, [("a", 1, 1)], "part string, item int, n long")
     for batch_id in range(4):
-        add_batch(store, increments, ["n"], batch_id)
+        sums.add(increments, batch_id)
     before = snapshot(tmp_path)
-    add_batch(OutputStore(spark, str(tmp_path), ["part"]), increments, ["n"], 3)
+    SumTable(spark, str(tmp_path), ["n"]).add(increments, 3)
     assert snapshot(tmp_path) == before
-    assert rows(store.read()) == [("a", 1, 4)] and len(store.unused_versions()) == 1
+    assert rows(sums.read()) == [("a", 1, 4)] and len(sums.store.unused_versions()) == 1
+
+
+def test_a_small_batch_leaves_the_files_of_a_large_table_alone(spark, deliver, tmp_path):
+    kept = table(spark, "chrom_sizes", sizes(c=10_000))
+    deliver("alignments", [record(pos=pos) for pos in range(1, 10_000, 10)], alignments.upsert_coverage, kept)
+    before = snapshot(tmp_path / "out")
+    result = deliver("alignments", [record(pos=11)], alignments.upsert_coverage, kept)
+    after = snapshot(tmp_path / "out")
+    written = [path for path, _ in after.items() - before.items() if path.suffix == ".parquet"]
+    assert before.keys() <= after.keys() and sum(pq.read_metadata(path).num_rows for path in written) == 1
+    assert rows(result, "start_pos", "score") == [(at, 1 + (at == 10)) for at in range(0, 10_000, 10)]
