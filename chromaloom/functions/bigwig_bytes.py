@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Signatures of the file, of its chromosome tree and of its block indexes.
-_FILE_MAGIC = 0x888FFC26
+FILE_MAGIC = 0x888FFC26
 _CHROM_TREE_MAGIC = 0x78CA8C91
 _INDEX_MAGIC = 0x2468ACE0
 
@@ -48,7 +48,7 @@ def frame(blocks: Sequence[dict], chromosomes: Sequence[tuple[str, int]]) -> tup
 
     `blocks` describes the blocks in file order; `chromosomes` is sorted by name, like their ids.
     """
-    levels = {zoom: list(level) for zoom, level in groupby(blocks, itemgetter("zoom"))}
+    levels = {0: []} | {zoom: list(level) for zoom, level in groupby(blocks, itemgetter("zoom"))}
     summary, names = _total_summary(levels[0]), _chromosome_tree(chromosomes)
     summary_at = _HEADER_BYTES + _ZOOM_HEADER_BYTES * (len(levels) - 1)
 
@@ -68,21 +68,23 @@ def frame(blocks: Sequence[dict], chromosomes: Sequence[tuple[str, int]]) -> tup
         index_at[zoom] = at + len(tail)
         tail += _block_index(placed[zoom], index_at[zoom])
 
-    largest = max(32 * block["n_items"] if block["zoom"] else 24 + 12 * block["n_items"] for block in blocks)
+    unpacked = (32 * block["n_items"] if block["zoom"] else 24 + 12 * block["n_items"] for block in blocks)
+    largest = max(unpacked, default=0)
     offsets = (summary_at + len(summary), data_at[0], index_at[0], 0, 0, 0, summary_at)
-    header = struct.pack("<I2H3Q2H2QIQ", _FILE_MAGIC, 4, len(levels) - 1, *offsets, largest, 0)
+    header = struct.pack("<I2H3Q2H2QIQ", FILE_MAGIC, 4, len(levels) - 1, *offsets, largest, 0)
     header += b"".join(struct.pack("<2I2Q", z, 0, data_at[z], index_at[z]) for z in levels if z)
-    return leads | {0: header + summary + names + leads[0]}, tail + struct.pack("<I", _FILE_MAGIC)
+    return leads | {0: header + summary + names + leads[0]}, tail + struct.pack("<I", FILE_MAGIC)
 
 
 def _total_summary(blocks: Sequence[dict]) -> bytes:
     combined = {"bases": sum, "lowest": min, "highest": max, "total": sum, "squares": sum}
-    return struct.pack("<Q4d", *(how(map(itemgetter(name), blocks)) for name, how in combined.items()))
+    totals = (how([block[name] for block in blocks] or [0]) for name, how in combined.items())
+    return struct.pack("<Q4d", *totals)
 
 
 def _chromosome_tree(chromosomes: Sequence[tuple[str, int]]) -> bytes:
     """A B+ tree of one leaf, which has room for 65,535 names."""
-    width, count = max(len(name.encode()) for name, _ in chromosomes), len(chromosomes)
+    width, count = max((len(name.encode()) for name, _ in chromosomes), default=1), len(chromosomes)
     head = struct.pack("<4I2Q2BH", _CHROM_TREE_MAGIC, count, width, 8, count, 0, 1, 0, count)
     return head + b"".join(
         struct.pack(f"<{width}s2I", name.encode(), i, size) for i, (name, size) in enumerate(chromosomes)
@@ -94,7 +96,7 @@ def _block_index(blocks: Sequence[tuple], at: int) -> bytes:
     per_child = 1
     while per_child * _FANOUT < len(blocks):
         per_child *= _FANOUT
-    extent = (*blocks[0][:2], *blocks[-1][2:4], sum(blocks[-1][4:]))
+    extent = (*blocks[0][:2], *blocks[-1][2:4], sum(blocks[-1][4:])) if blocks else (0, 0, 0, 0, at)
     head = struct.pack("<2IQ4IQ2I", _INDEX_MAGIC, _FANOUT, len(blocks), *extent, 1, 0)
     return head + _index_node(blocks, per_child, at + len(head))
 

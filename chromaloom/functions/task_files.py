@@ -15,10 +15,10 @@ _BUFFER_BYTES = 2**20
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for a path as Hadoop spells it."""
+    """The Arrow file system for a fully qualified path, as Hadoop spells it."""
     scheme, colon, rest = path.partition(":")
     if not colon or "/" in scheme:
-        return fs.LocalFileSystem(), path
+        raise ValueError(f"{path} does not name its file system, so each executor would read it differently")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@=')}")
@@ -30,6 +30,12 @@ def open_input(path: str) -> io.BufferedReader:
     return io.BufferedReader(system.open_input_stream(location), _BUFFER_BYTES)
 
 
+def open_seekable(path: str) -> pa.NativeFile:
+    """Read a file as it is, from any position."""
+    system, location = _resolve(path)
+    return system.open_input_file(location)
+
+
 @contextmanager
 def create_output(path: str) -> Iterator[pa.NativeFile]:
     """Write under a name of this attempt's own, so that a lost task leaves no partial file."""

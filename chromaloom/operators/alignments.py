@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chromaloom.functions import sam
@@ -89,6 +91,19 @@ def typed_records(alignments: DataFrame) -> DataFrame:
     )
 
 
+def extents(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per key and chromosome: the mapped records, their aligned bases, and how far they reach."""
+    bases = f"aggregate({sam.ALIGNED_BLOCKS}, 0L, (total, block) -> total + block.end_pos - block.start_pos)"
+    return aggregate(
+        assign(with_span(records), bases=bases),
+        [*by, "chrom"],
+        n_records="count(*)",
+        aligned_bases="sum(bases)",
+        first_start="min(start_pos)",
+        last_end="max(end_pos)",
+    )
+
+
 def with_record_counts(rows: DataFrame, records: DataFrame, name: str) -> DataFrame:
     """Add to each row the number of `records` of its sample, 0 if there are none."""
     counts = aggregate(records, SAMPLE, **{name: "count(*)"})

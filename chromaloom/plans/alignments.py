@@ -10,12 +10,13 @@ from chromaloom.operators import alignments, design, multireads
 from chromaloom.plans.run import Run
 from chromaloom.schemas import GROUP, INTERVAL, SAMPLE, TRACK
 from chromaloom.settings import DEFAULTS, Settings
-from chromaloom.sources.bam import write_bam
+from chromaloom.sources.bam import read_bam, write_bam
+from chromaloom.sources.file_parts import located
 from chromaloom.sources.layout import with_stored_position, write_table
 from chromaloom.sources.metadata import read_mapping_stats, write_mapping_stats
 from chromaloom.sources.sam import read_sam, write_alignments, write_sam
 from chromaloom.sources.store import TABLE, OutputStore, stamp_of
-from chromaloom.utils.sizing import collect_bounded
+from chromaloom.utils.sizing import for_each, listed_rows, pin
 from chromaloom.utils.sql import aggregate
 from chromaloom.utils.workspace import run_together
 
@@ -29,7 +30,7 @@ def filter_alignments(
     """
     run = Run(spark, data_dir, out_dir, settings)
     store = OutputStore(spark, run.path("filtered_alignments"), SAMPLE)
-    samples = [tuple(row) for row in collect_bounded(run.samples, "samples")]
+    samples = [tuple(row) for row in listed_rows(run.samples)]
     store.publish(
         dict.fromkeys(samples, stamp_of(run.quality_rule, settings.filter_chroms)),
         lambda folder: write_alignments(run.filtered, f"{folder}/{TABLE}", run.sizes),
@@ -77,11 +78,28 @@ def sam_export_ingest(
 def export_indexed_bam(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write each sample's filtered records as sorted, indexed BAM, and list the files."""
+    """Write each sample's filtered records as one sorted, indexed BAM file, and list the files."""
     run = Run(spark, data_dir, out_dir, settings)
     return write_bam(run.filtered, run.path("bam"), run.sizes)
 
 
+def export_merged_bam(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write each group's merged replicates as one indexed BAM file, and sum it up per chromosome.
+
+    The figures are read back from the files. A group without records gets a file with only a header.
+    """
+    with Run(spark, data_dir, out_dir, settings) as run:
+        members, folder = pin(design.group_members(run.sheet)), run.path("merged_bam")
+        groups = members.select(*GROUP).distinct()
+        listing = write_bam(alignments.pool(run.filtered, members), folder, run.sizes, GROUP, groups)
+        written = read_bam(located(listing, folder, GROUP), with_content=False)
+        everywhere = for_each(listing.select(*GROUP), run.sizes.select("chrom"))
+        summary = everywhere.join(alignments.extents(written, GROUP), [*GROUP, "chrom"], "left")
+        return write_table(summary.fillna(0, ["n_records", "aligned_bases"]), f"{folder}/summary")
+
+
 def merge_replicates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -125,3 +125,12 @@ masses AS (
 )
 SELECT * FROM masses
 """
+
+EXPORT_MERGED_BAM = f"""
+SELECT sample_group, chrom, count(pos) AS n_records,
+       coalesce(sum(list_sum(regexp_extract_all(cigar, '([0-9]+)[M=X]', 1)::BIGINT[])), 0)::BIGINT AS aligned_bases,
+       min(pos - 1) AS first_start, max({SPAN_END}) AS last_end
+FROM (SELECT DISTINCT sample_group, chrom FROM {MEMBERS}, chrom_sizes)
+LEFT JOIN (SELECT *, rname AS chrom FROM ({MERGE_REPLICATES})) USING (sample_group, chrom)
+GROUP BY ALL
+"""

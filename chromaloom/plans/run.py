@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom import schemas
 from chromaloom.operators import alignments, design, fragments
+from chromaloom.operators.tracks import runs_outside
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.bigwig import write_bigwig
-from chromaloom.sources.store import TABLE
+from chromaloom.sources.layout import write_table
+from chromaloom.sources.store import TABLE, OutputStore
 from chromaloom.sources.tracks import write_bedgraph, write_tracks
 from chromaloom.sources.tsv import write_report
 from chromaloom.utils.sizing import pin, where_listed
+from chromaloom.utils.sql import aggregate
 from chromaloom.utils.workspace import new_folder, scratch
 
 
@@ -46,6 +50,12 @@ class Run:
     def __exit__(self, *error) -> None:
         self._cleanup.close()
 
+    def with_settings(self, settings: Settings) -> Run:
+        """This run with the settings of one kind of output. The filters stay as they are."""
+        changed = copy(self)
+        changed.settings = settings
+        return changed
+
     def table(self, name: str) -> DataFrame:
         if name not in self.tables:
             reader = self.spark.read.schema(schemas.TABLES[name])
@@ -65,10 +75,10 @@ class Run:
         """The sheet summarised per sample and per group."""
         return pin(design.outputs(self.sheet))
 
-    @cached_property
+    @property
     def samples(self) -> DataFrame:
         """The samples that have alignments, whether or not the sheet lists them."""
-        return pin(self.table("alignments").select("sample_name").distinct())
+        return self.table("alignments").select("sample_name").distinct()
 
     @cached_property
     def sizes(self) -> DataFrame:
@@ -81,7 +91,7 @@ class Run:
             return self.sizes
         return pin(where_listed(self.sizes, "chrom", self.table("keep_chroms")))
 
-    @cached_property
+    @property
     def genome_size(self) -> int:
         return self.settings.genome_size or self.kept.selectExpr("sum(chrom_size)").first()[0] or 1
 
@@ -118,12 +128,31 @@ class Run:
     ) -> DataFrame:
         """Store tracks whose last column is the score, export them as set, and return the table."""
         stored = write_tracks(tracks, f"{folder}/{TABLE}", by, self.sizes, names)
-        score = stored.columns[-1]
+        if self.settings.track_exports:
+            self._export_tracks(stored, folder, by, names or stored.select(*by).distinct())
+        return stored
+
+    def _export_tracks(self, tracks: DataFrame, folder: str, by: Sequence[str], names: DataFrame) -> None:
+        """Write a file per name in each format, and report the runs that a format has to leave out."""
+        score = tracks.columns[-1]
+        left_out = {"runs_without_a_score": aggregate(tracks.where(f"{score} IS NULL"), by, n_runs="count(*)")}
         if "bedgraph" in self.settings.track_exports:
-            write_bedgraph(stored, f"{folder}/bedgraph", by, self.sizes, score, names)
+            write_bedgraph(tracks, f"{folder}/bedgraph", by, self.sizes, score, names)
         if "bigwig" in self.settings.track_exports:
-            write_bigwig(stored, f"{folder}/bigwig", by, self.sizes, score)
-        return stored
+            write_bigwig(tracks, f"{folder}/bigwig", by, self.sizes, score, names)
+            left_out["runs_outside_the_genome"] = runs_outside(tracks, by, self.sizes)
+        for name, findings in left_out.items():
+            write_report(findings, f"{folder}/reports/{name}", name.replace("_", " "))
+
+    def keep(self, name: str, stamp: str, build: Callable[[str], DataFrame]) -> DataFrame:
+        """The stored table called `name`, which is built anew unless it was made from `stamp`.
+
+        `build` is given the table's new folder, in which it may write other files.
+        """
+        store = OutputStore(self.spark, self.path(name))
+        if stale := store.stale({(): stamp}):
+            store.publish(stale, lambda folder: write_table(build(folder), f"{folder}/{TABLE}"))
+        return store.read()
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Write findings below `reports/`, with a warning in the log if there are any."""

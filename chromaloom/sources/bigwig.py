@@ -13,12 +13,15 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from chromaloom.functions import bigwig_reading
 from chromaloom.functions.bigwig_bytes import frame, packed_block
 from chromaloom.functions.task_files import create_output
 from chromaloom.operators.intervals import cut_at_tiles
+from chromaloom.sources.file_parts import PART_BYTES, read_in_parts
 from chromaloom.sources.layout import file_name
-from chromaloom.utils.files import require_unused
-from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, gather, number_keys, spread
+from chromaloom.utils.files import qualified, require_unused
+from chromaloom.utils.scans import number_keys
+from chromaloom.utils.sizing import broadcast_if_small, gather, listed_rows, spread
 from chromaloom.utils.sql import aggregate, assign, union
 from chromaloom.utils.workspace import materialize
 
@@ -41,28 +44,42 @@ _SUMMARY = {
 
 
 def write_bigwig(
-    tracks: DataFrame, folder: str, by: Sequence[str], sizes: DataFrame, score: str = "score"
+    tracks: DataFrame,
+    folder: str,
+    by: Sequence[str],
+    sizes: DataFrame,
+    score: str = "score",
+    names: DataFrame | None = None,
+    subfolders: int = 0,
 ) -> DataFrame:
     """Write `<key>.bw` for every track, and return one row per file.
 
     The format can only hold what lies on the chromosomes of `sizes`, and scores as 32-bit floats.
+    Runs with a null score become gaps. Every key in `names` gets a file, even if nothing is left of
+    its track. The first `subfolders` key columns name folders.
     """
-    require_unused(tracks.sparkSession, folder)
+    require_unused(tracks.sparkSession, folder := qualified(tracks.sparkSession, folder))
     header, _ = number_keys(sizes, ["chrom"], "chrom_id")
-    chromosomes = sorted((row.chrom, row.chrom_size) for row in collect_bounded(header, "chromosomes"))
-    inside = tracks.join(broadcast_if_small(header), "chrom").where("start_pos < chrom_size")
+    chromosomes = sorted((row.chrom, row.chrom_size) for row in listed_rows(header))
+    scored = tracks.where(f"{score} IS NOT NULL")
+    inside = scored.join(broadcast_if_small(header), "chrom").where("start_pos < chrom_size")
     runs = inside.selectExpr(
         *by, "chrom_id", "start_pos", "least(end_pos, chrom_size) AS end_pos", f"double({score}) AS score"
     )
-    blocks = assign(_blocks(runs, [*by, "chrom_id"]), file_name=file_name(by, ".bw"))
+    blocks = _blocks(runs, [*by, "chrom_id"])
+    if names is not None:
+        blocks = blocks.unionByName(names.select(*by), allowMissingColumns=True)
+    blocks = assign(blocks, file_name=file_name(by, ".bw", subfolders))
 
-    def write_file(listed: list[dict], filled: Iterator[dict]) -> dict:
+    def write_file(rows: list[dict], filled: Iterator[dict]) -> dict:
+        listed = list(filter(itemgetter("n_items"), rows))
         leads, tail = frame(listed, chromosomes)
-        with create_output(f"{folder}/{listed[0]['file_name']}") as file:
-            for block in filled:
+        with create_output(f"{folder}/{rows[0]['file_name']}") as file:
+            file.write(leads.pop(0))
+            for block in filter(itemgetter("n_items"), filled):
                 file.write(leads.pop(block["zoom"], b"") + block["data"])
             file.write(tail)
-        return {column: listed[0][column] for column in (*by, "file_name")} | {
+        return {column: rows[0][column] for column in (*by, "file_name")} | {
             "n_runs": sum(block["n_items"] for block in listed if not block["zoom"]),
             "covered_bases": sum(block["bases"] for block in listed if not block["zoom"]),
         }
@@ -81,6 +98,11 @@ def write_bigwig(
     return materialize(in_order.mapInArrow(write_files, f"{keys}, n_runs long, covered_bases long"))
 
 
+def read_bigwig(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The runs of all files, each with the other columns of its file's fully qualified `path`."""
+    return read_in_parts(files, bigwig_reading.parts, bigwig_reading.runs, bigwig_reading.RUN_FIELDS, part_bytes)
+
+
 def _blocks(runs: DataFrame, keys: list[str]) -> DataFrame:
     """The `packed` blocks of all levels, each with its own summary. The runs are `zoom` 0."""
     items = assign(

@@ -12,9 +12,10 @@ from chromaloom.sources.layout import (
     split_into_ranges,
     write_table,
 )
+from chromaloom.utils.files import qualified
 from chromaloom.utils.scans import number_rows
 from chromaloom.utils.sizing import local_frame, pin
-from chromaloom.utils.sql import aggregate, assign
+from chromaloom.utils.sql import aggregate, assign, quoted
 
 MANIFEST = "sample_name string, unit_name string, part int, fq1 string, fq2 string"
 
@@ -55,8 +56,15 @@ def read_fastq(manifest: DataFrame) -> DataFrame:
     Gzip cannot be split, so the work is divided by file pair and nothing is shuffled. Files with
     unequal record counts or a cut-off record fail the job.
     """
-    entries = pin(manifest)
-    cores = manifest.sparkSession.sparkContext.defaultParallelism
+    spark = manifest.sparkSession
+    root, here = (quoted(qualified(spark, folder).rstrip("/")) for folder in ("/", "."))
+    paths = {
+        path: f"""CASE WHEN {path} RLIKE '^[^/]*:' THEN '' WHEN {path} LIKE '/%' THEN {root}
+            ELSE {here} || '/' END || {path}"""
+        for path in ("fq1", "fq2")
+    }
+    entries = pin(assign(manifest, **paths))
+    cores = spark.sparkContext.defaultParallelism
     tasks = max(min(entries.count(), _TASKS_PER_CORE * cores), 1)
     return entries.repartition(tasks).mapInArrow(read_file_pairs, PAIR_FIELDS)
 

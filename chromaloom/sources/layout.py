@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chromaloom.utils.files import list_names
 from chromaloom.utils.scans import number_rows
-from chromaloom.utils.sizing import at_least_one_wave, broadcast_if_small
+from chromaloom.utils.sizing import at_least_one_wave, broadcast_if_small, listed_rows, local_frame
 from chromaloom.utils.sql import assign
 
 # Sorts file names by part number even once the numbers outgrow their zero padding.
@@ -49,10 +50,11 @@ def from_folder_names(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return assign(df, **{key: restored.format(key) for key in by})
 
 
-def file_name(parts: Sequence[str], extension: str) -> str:
-    """SQL for the name of a single file: the URL-encoded `parts`, joined by dots."""
-    encoded = (f"replace(url_encode({part}), '.', '%2E')" for part in parts)
-    return f"concat_ws('.', {', '.join(encoded)}) || '{extension}'"
+def file_name(parts: Sequence[str], extension: str, subfolders: int = 0) -> str:
+    """SQL for the name of a single file: the URL-encoded `parts` joined by dots, or first by slashes."""
+    encoded = [f"replace(url_encode({part}), '.', '%2E')" for part in parts]
+    name = f"concat_ws('.', {', '.join(encoded[subfolders:])}) || '{extension}'"
+    return " || '/' || ".join([*encoded[:subfolders], name])
 
 
 def split_into_ranges(df: DataFrame, order: Sequence[str], split_ties: bool = True) -> DataFrame:
@@ -90,6 +92,17 @@ def write_ranges(ranges: DataFrame, path: str, by: Sequence[str], order: Sequenc
     return read_table(ranges.sparkSession, path, rows.schema, by)
 
 
+def write_empty_parts(keys: DataFrame, path: str, schema: StructType) -> None:
+    """Give each of the `keys` that a stored table lacks a folder of its own, with a file of no rows."""
+    spark, by = keys.sparkSession, keys.columns
+    no_rows = local_frame(spark, [], schema).drop(*by)
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    for key in listed_rows(to_folder_names(keys, by)):
+        folder = "/".join([path, *map(naming.getPartitionPathString, by, key)])
+        if not list_names(spark, folder):
+            no_rows.write.parquet(folder)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, by: Sequence[str] = ()) -> DataFrame:
     return from_folder_names(spark.read.schema(schema).parquet(path), by).select(*schema.names)
 

@@ -32,7 +32,8 @@ _VERBATIM = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The name of the file that a line came from; Spark reports it URL-encoded.
+# The name and the path of the file that a line came from; Spark reports them URL-encoded.
+FILE_PATH = "url_decode(replace(input_file_name(), '+', '%2B'))"
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 # Lines that BED-like files may hold besides their records.
@@ -101,7 +102,7 @@ def parse_fields(lines: DataFrame, schema: str) -> DataFrame:
     typed = {
         field.name: (
             f"coalesce(try_cast(get(fields, {index}) AS {field.dataType.simpleString()}), "
-            f"raise_error('cannot read {field.name} from line: ' || line))"
+            f"raise_error('cannot read {field.name} in ' || {FILE_PATH} || ' from line: ' || line))"
         )
         for index, field in enumerate(declared)
     }

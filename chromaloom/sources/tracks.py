@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chromaloom.schemas import INTERVAL, TRACK_NO
 from chromaloom.sources.layout import split_into_ranges, with_chrom_order, write_ranges, write_sorted_table
 from chromaloom.sources.text import (
+    FILE_PATH,
     parse_fields,
     read_lines,
     tab_separated,
@@ -16,6 +17,7 @@ from chromaloom.sources.text import (
     write_lines,
 )
 from chromaloom.utils.sizing import broadcast_if_small
+from chromaloom.utils.sql import assign
 
 GENOME_ORDER = ("chrom_order", "chrom", "start_pos")
 
@@ -47,16 +49,17 @@ def write_bedgraph(
 ) -> None:
     """Write one headerless bedGraph per key in genome order, with scores at full precision.
 
-    Every key in `names` gets a file, even if its track is empty.
+    Runs with a null score become gaps. Every key in `names` gets a file, even if its track is empty.
     """
     heads = None if names is None else names.selectExpr(*by, "string(NULL) AS head")
-    line = tab_separated(*INTERVAL, score)
-    write_lines(with_chrom_order(tracks, sizes), line, path, "bdg", by, GENOME_ORDER, heads)
+    scored = with_chrom_order(tracks.where(f"{score} IS NOT NULL"), sizes)
+    write_lines(scored, tab_separated(*INTERVAL, score), path, "bdg", by, GENOME_ORDER, heads)
 
 
 def read_bedgraph(
     spark: SparkSession, path: str | list[str], by: Sequence[str] = (), numbered: bool = False
 ) -> DataFrame:
-    """Load bedGraph files. With `numbered`, `line_no` counts the lines of each key from 1."""
-    lines = read_lines(spark, path, by)
-    return parse_fields(with_line_numbers(lines, by) if numbered else lines, _BEDGRAPH_FIELDS)
+    """Load bedGraph files, with the `path` of each run. With `numbered`, `line_no` counts a key's lines from 1."""
+    lines = assign(read_lines(spark, path, by), path=FILE_PATH)
+    runs = parse_fields(with_line_numbers(lines, by) if numbered else lines, _BEDGRAPH_FIELDS)
+    return assign(runs, score="if(abs(score) < double('inf'), score, raise_error('a score is not finite in ' || path))")

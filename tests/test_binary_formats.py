@@ -8,10 +8,18 @@ import zlib
 import numpy as np
 import pytest
 
+from chromaloom import Settings
+from chromaloom.functions import bam_reading
+from chromaloom.functions.task_files import create_output
 from chromaloom.plans.alignments import export_indexed_bam
-from chromaloom.plans.tracks import export_browser_tracks
+from chromaloom.plans.tracks import export_browser_tracks, zscore_tracks
+from chromaloom.schemas import SAMPLE
+from chromaloom.sources import bam, bigwig
 from chromaloom.sources.bam import write_bam
-from tests.support import random_bases, record, rows, sizes, table, text_of, write_tables
+from chromaloom.sources.file_parts import located
+from chromaloom.sources.tracks import read_bedgraph
+from chromaloom.utils.sizing import local_frame
+from tests.support import random_bases, record, rows, session_settings, sizes, table, text_of, write_tables
 
 END_OF_FILE = bytes.fromhex("1f8b08040000000000ff0600424302001b0003000000000000000000")
 HEADER = sizes(z=3_000_000, bare=10, a=50_000)
@@ -103,7 +111,7 @@ def test_bam_holds_the_filtered_records_and_its_index_finds_them(spark, tmp_path
         tmp_path / "data", alignments=[*records, record(rname="z", mapq=3)], chrom_sizes=HEADER
     )
     listing = export_indexed_bam(spark, data, tmp_path)
-    path = tmp_path / "bam/s.0000.bam"
+    path = tmp_path / "bam/s.bam"
     assert rows(listing) == [("s", path.name, len(records))]
 
     text, stored = read_bam(path)
@@ -114,7 +122,7 @@ def test_bam_holds_the_filtered_records_and_its_index_finds_them(spark, tmp_path
         b"ASi\xfd\xff\xff\xffXAAxCOZ\xc2\xb5:\0XFf\0\0\xc0?XBBs\2\0\0\0\1\0\xfe\xffXUI\0(k\xee"
     )
 
-    (bins, windows), bare, (other_bins, _) = read_bai(tmp_path / "bam/s.0000.bam.bai")
+    (bins, windows), bare, (other_bins, _) = read_bai(tmp_path / "bam/s.bam.bai")
     assert bare == ({}, ()) and other_bins[37450][1] == (51, 0)
     for base in [0, 16_383, 16_384, *range(77, 3_000_000, 99_991), 2_999_999]:
         near = [first + (base >> bits) for first, bits in zip((0, 1, 9, 73, 585, 4681), range(29, 13, -3))]
@@ -126,13 +134,40 @@ def test_bam_holds_the_filtered_records_and_its_index_finds_them(spark, tmp_path
     assert starts >= {*windows, *(begin for number in bins.keys() - {37450} for begin, _ in bins[number])}
 
 
-def test_a_large_sample_becomes_a_series_of_complete_files(spark, tmp_path, records):
+def test_a_sample_is_one_file_however_many_partitions_sort_it(spark, tmp_path, records):
     header = table(spark, "chrom_sizes", HEADER)
-    write_bam(table(spark, "alignments", records), str(tmp_path), header, ranges_per_file=3)
-    parts = [read_bam(path)[1] for path in sorted(tmp_path.glob("*.bam"))]
-    places = [(r["rname"] != "z", r["pos"]) for part in parts for r in part]
-    assert len(parts) == len(list(tmp_path.glob("*.bai"))) == 3
-    assert places == sorted(places) and len(places) == len(records)
+    some = table(spark, "alignments", [entry | {"sample_name": "st"[i % 2]} for i, entry in enumerate(records[-400:])])
+    for partitions in (4, 200):
+        with session_settings(spark, partitions):
+            listing = write_bam(some, f"{tmp_path}/{partitions}", header)
+        assert rows(listing) == [("s", "s.bam", 200), ("t", "t.bam", 200)]
+    few, many = (gzip.decompress((tmp_path / folder / "s.bam").read_bytes()) for folder in ("4", "200"))
+    assert few == many
+
+
+def test_bam_is_read_back_in_parts_and_what_it_cannot_hold_is_quarantined(spark, tmp_path, records):
+    unfit = {
+        "name_too_long": {"qname": "n" * 255},
+        "unknown_chromosome": {"rname": "elsewhere"},
+        "position_out_of_range": {"tlen": 2**31},
+        "cigar_too_long": {"cigar": "1M1I" * 2**15},
+        "unfit_tag": {"tags": ["XB:B:c,1,200"]},
+    }
+    fit = table(spark, "alignments", records)
+    both = fit.union(table(spark, "alignments", [record(rname="a") | fields for fields in unfit.values()]))
+    names = local_frame(spark, [("none",)], "sample_name string")
+    listing = write_bam(both, str(tmp_path), table(spark, "chrom_sizes", HEADER), SAMPLE, names)
+
+    assert rows(spark.read.parquet(f"{tmp_path}/quarantine"), "fault") == [(fault,) for fault in sorted(unfit)]
+    assert read_bam(tmp_path / "none.bam")[1] == [] and read_bai(tmp_path / "none.bam.bai") == [({}, ())] * 3
+    assert len(list(bam_reading.parts(f"file:{tmp_path}/s.bam", 20_000))) > 5
+    loaded = bam.read_bam(located(listing, str(tmp_path), SAMPLE), part_bytes=20_000)
+    assert rows(loaded) == rows(fit, *loaded.columns)
+
+
+def test_tasks_refuse_a_path_without_a_file_system(tmp_path):
+    with pytest.raises(ValueError, match="file system"), create_output(f"{tmp_path}/file"):
+        pass
 
 
 def indexed_blocks(data, node_at, extent):
@@ -201,7 +236,9 @@ def test_bigwig_holds_the_runs_and_true_summaries(spark, tmp_path):
         values = np.concatenate([[score] * bases for bases, score in pieces if bases > 0])
         return len(values), values.min(), values.max(), values.sum(), (values**2).sum()
 
-    (listed,) = export_browser_tracks(spark, data, tmp_path).collect()
+    listing = export_browser_tracks(spark, data, tmp_path)
+    assert rows(bigwig.read_bigwig(located(listing, f"{tmp_path}/bigwig", []), part_bytes=500)) == expected
+    (listed,) = listing.collect()
     chromosomes, total, runs, zooms = read_bigwig(tmp_path / "bigwig" / listed.file_name)
     assert chromosomes == [("a", 5_000), ("z", 30_000_000)]
     assert runs == expected and total == summary(None, 0, 10**9)
@@ -211,3 +248,13 @@ def test_bigwig_holds_the_runs_and_true_summaries(spark, tmp_path):
         assert items == sorted(items) and sum(item[3] for item in items) == total[0]
         assert all(item[2] - item[1] <= zoom and item[3:] == summary(*item[:3]) for item in items)
     assert "unknown\t1" in text_of(tmp_path / "reports/runs_outside_the_genome")
+
+
+def test_null_z_scores_are_exported_as_gaps_and_reported(spark, data_dir, tmp_path):
+    stored = zscore_tracks(spark, data_dir, tmp_path, Settings(track_exports=("bedgraph", "bigwig")))
+    folder, scored = tmp_path / "zscore_tracks", stored.dropna()
+    assert rows(read_bedgraph(spark, f"{folder}/bedgraph", stored.columns[:2]), *stored.columns) == rows(scored)
+    n_runs = [len(read_bigwig(path)[2]) for path in folder.glob("bigwig/*.bw")]
+    flat = rows(stored.where("score IS NULL").groupBy(*stored.columns[:2]).count())
+    assert sum(n_runs) == scored.count() and n_runs.count(0) == len(flat) > 0
+    assert text_of(folder / "reports/runs_without_a_score").splitlines()[1:] == ["\t".join(map(str, r)) for r in flat]
