@@ -7,16 +7,28 @@ the spirit of Robinson and Smyth 2007, and Anders and Huber 2010).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chromaloom.schemas import INTERVAL
 from chromaloom.utils.scans import running
-from chromaloom.utils.sizing import broadcast_if_small, collect_bounded, pin
+from chromaloom.utils.sizing import broadcast_if_small, is_in, pin
 from chromaloom.utils.sql import aggregate, assign, over
 from chromaloom.utils.workspace import materialize
 
 CONTRAST = ("peak_type", "baseline_group", "test_group")
 
+# Why a contrast cannot be tested, in the order in which that is asked.
+_OBSTACLES = {
+    "no_peak_type": "(peak_type IN ('narrow', 'broad')) IS NOT TRUE",
+    "no_baseline": "baseline_group IS NULL",
+    "same_group": "baseline_group = test_group",
+    "unknown_group": "n_baseline IS NULL OR n_test IS NULL",
+    "no_reads": "n_baseline = 0 OR n_test = 0",
+    # With one sample a side, nothing tells a change from the variation between replicates.
+    "no_replicates": "n_baseline + n_test < 3",
+}
 # The common dispersion weighs as much as this many residual degrees of freedom.
 _PRIOR_DEGREES = 10
 # Chebyshev fit to erfc with a relative error below 1.2e-7 (Press et al. 1992), constant term first.
@@ -41,21 +53,39 @@ def two_sided_p_value(z: str) -> str:
     return f"least({t} * exp({polynomial} - pow({z}, 2) / 2), 1D)"
 
 
-def default_contrasts(replicates: DataFrame) -> DataFrame:
-    """Per peak type, the first two groups by name that have at least two `replicates`."""
-    groups = aggregate(replicates, ["peak_type", "sample_group"], n="count(*)").where("n > 1")
-    listed = aggregate(groups, ["peak_type"], names="sort_array(collect_list(sample_group))")
-    return listed.where("size(names) > 1").selectExpr(
-        "names[0] AS baseline_group", "names[1] AS test_group"
+def default_contrasts(groups: DataFrame, baselines: Sequence[str] = ()) -> DataFrame:
+    """Every group against the one baseline of its peak type.
+
+    `groups` has `sample_group`, `peak_type`, `n_replicates` and `sheet_row`. The baseline is the one
+    named in `baselines`, or else the group with the most replicates that stands first in the sheet.
+    """
+    preference = f"struct(NOT ({is_in('sample_group', baselines)}), -n_replicates, sheet_row)"
+    ranked = assign(
+        groups,
+        baseline_group=f"if(peak_type IS NULL, NULL, min_by(sample_group, {preference}) {over(['peak_type'])})",
+        n_groups=f"count(*) {over(['peak_type'])}",
+    )
+    return ranked.where("NOT baseline_group <=> sample_group OR n_groups = 1").selectExpr(
+        "peak_type", "nullif(baseline_group, sample_group) AS baseline_group", "sample_group AS test_group"
     )
 
 
+def with_obstacles(contrasts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct contrasts with the `obstacle` that keeps each from being tested, or null."""
+    sized = contrasts.select(*CONTRAST).distinct()
+    for side in ("baseline", "test"):
+        counts = groups.selectExpr(f"sample_group AS {side}_group", f"n_replicates AS n_{side}")
+        sized = sized.join(counts, f"{side}_group", "left")
+    cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _OBSTACLES.items())
+    return sized.selectExpr(*CONTRAST, f"CASE {cases} END AS obstacle")
+
+
 def contrast_design(contrasts: DataFrame, replicates: DataFrame) -> DataFrame:
     """The samples of each contrast, with their side and a `size_factor` around 1.
 
     Size factors follow the spike-in reads, so that a genome-wide loss of binding shows as one.
     If a sample has none, its whole contrast falls back to sequencing depth. `replicates` has a
-    row per sample, with `sample_group`, `peak_type`, `spikein_reads` and `reference_reads`.
+    row per sample, with `sample_group`, `spikein_reads` and `reference_reads`.
     """
     sides = contrasts.selectExpr(
         "*", "stack(2, baseline_group, false, test_group, true) AS (sample_group, is_test)"
@@ -74,12 +104,6 @@ def contrast_design(contrasts: DataFrame, replicates: DataFrame) -> DataFrame:
     )
 
 
-def testable_contrasts(design: DataFrame) -> set[tuple[str, str]]:
-    """The (baseline, test) groups of a design that have samples on both sides."""
-    sides = aggregate(design, CONTRAST, n="count(DISTINCT is_test)").where("n = 2")
-    return {(row.baseline_group, row.test_group) for row in collect_bounded(sides, "contrasts")}
-
-
 def differential_binding(counts: DataFrame, design: DataFrame) -> DataFrame:
     """Test every region of a count matrix in every contrast of its peak type.
 

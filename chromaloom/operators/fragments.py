@@ -18,6 +18,7 @@ LEADS_PAIR = (
     f"({sam.has_flags(sam.PAIRED | sam.PROPER_PAIR | sam.FIRST_MATE, _NOT_PRIMARY)} AND tlen != 0)"
 )
 _SINGLE_END = sam.has_flags(off=sam.PAIRED | _NOT_PRIMARY)
+GIVES_FRAGMENT = f"({LEADS_PAIR} OR {_SINGLE_END})"
 _REVERSE = sam.has_flags(sam.REVERSE)
 _PAIR_START = "(least(pos, pnext) - 1)"
 
@@ -45,7 +46,7 @@ def extract_fragments(records: DataFrame, sizes: DataFrame, single_end_length: i
         WHEN {_REVERSE} THEN {sam.SPAN_END} - {single_end_length}
         ELSE {sam.SPAN_START}
     END"""
-    unclipped = records.where(f"{LEADS_PAIR} OR {_SINGLE_END}").selectExpr(
+    unclipped = records.where(GIVES_FRAGMENT).selectExpr(
         "sample_name",
         "qname",
         "rname AS chrom",

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom.operators import design, differential, peak_signal, spikein, states, tile_matrix
-from chromaloom.operators.fragments import LEADS_PAIR, paired_fragments
+from chromaloom.operators.fragments import GIVES_FRAGMENT, paired_fragments
 from chromaloom.operators.peak_sets import pooled
 from chromaloom.plans.run import Run
 from chromaloom.schemas import GROUP, SAMPLE
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.tsv import write_tsv
-from chromaloom.utils.sizing import local_frame, pin, where_listed
+from chromaloom.utils.sizing import is_in, local_frame, pin, where_listed
+from chromaloom.utils.sql import aggregate, assign
+from chromaloom.utils.workspace import materialize
 
 
 def genome_tile_counts(
@@ -34,8 +36,8 @@ def sample_principal_components(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Place the samples on the first two principal components of their coverage."""
-    with Run(spark, data_dir, out_dir, settings) as run:
-        return tile_matrix.principal_components(run.filtered, run.kept)
+    run = Run(spark, data_dir, out_dir, settings)
+    return tile_matrix.principal_components(run.filtered, run.kept)
 
 
 def approx_pileup_hotspots(
@@ -71,7 +73,7 @@ def peak_count_matrix(
 ) -> DataFrame:
     """Every listed sample's fragments in the experiment's consensus peaks."""
     run = Run(spark, data_dir, out_dir, settings)
-    return _count_matrix(run, run.sheet)
+    return _count_matrix(run, paired_fragments(run.filtered), run.sheet)
 
 
 def differential_binding_test(
@@ -79,25 +81,60 @@ def differential_binding_test(
 ) -> DataFrame:
     """Test each consensus peak for a change in binding between two groups, scaled by spike-in.
 
-    `settings.contrasts` lists (baseline, test) groups of one peak type. By default, each peak
-    type compares its first two replicated groups. The samples and size factors used are written.
+    Every group is tested against the baseline of its peak type, or reported with the reason why it
+    cannot be. `settings.contrasts` may list (baseline, test) groups instead, and then one that
+    cannot be tested is an error. The samples and size factors used are written.
     """
     run = Run(spark, data_dir, out_dir, settings)
-    groups = run.outputs.where(f"level = '{design.MERGED}' AND peak_type IS NOT NULL")
-    members = groups.selectExpr("name AS sample_group", "peak_type", "explode(members) AS sample_name")
-    depths = spikein.genome_counts(run.unique, has_pairs=f"bool_or({LEADS_PAIR})")
-    replicates = pin(members.join(depths.where("has_pairs AND reference_reads > 0"), "sample_name"))
+    groups, replicates = _replicated_groups(run)
     if settings.contrasts:
         contrasts = local_frame(spark, settings.contrasts, "baseline_group string, test_group string")
+        for side in ("baseline", "test"):
+            types = groups.selectExpr(f"sample_group AS {side}_group", f"peak_type AS {side}_type")
+            contrasts = contrasts.join(types, f"{side}_group", "left")
+        contrasts = assign(contrasts, peak_type="if(baseline_type != test_type, NULL, baseline_type)")
     else:
-        contrasts = differential.default_contrasts(replicates)
-    samples = write_tsv(differential.contrast_design(contrasts, replicates), run.path("contrast_design"))
-    if unusable := set(settings.contrasts) - differential.testable_contrasts(samples):
-        raise ValueError(f"these contrasts lack two sequenced groups of one peak type: {sorted(unusable)}")
-    return differential.differential_binding(_count_matrix(run, samples), samples)
+        known = groups.where(is_in("sample_group", settings.baselines)).take(len(settings.baselines))
+        if unknown := set(settings.baselines) - {row.sample_group for row in known}:
+            raise ValueError(f"these baselines are not in the sheet: {sorted(unknown)}")
+        contrasts = differential.default_contrasts(groups, settings.baselines)
+    judged = pin(differential.with_obstacles(contrasts, groups))
+    if settings.contrasts and (refused := judged.where("obstacle IS NOT NULL").first()):
+        raise ValueError(f"a contrast cannot be tested: {refused.asDict()}")
+    return _test_contrasts(run, judged, replicates)
+
+
+def listed_contrasts_test(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test for changes in binding in each comparison of `group_contrasts`, and report the untestable."""
+    run = Run(spark, data_dir, out_dir, settings)
+    groups, replicates = _replicated_groups(run)
+    return _test_contrasts(run, pin(differential.with_obstacles(run.table("group_contrasts"), groups)), replicates)
+
+
+def _replicated_groups(run: Run) -> tuple[DataFrame, DataFrame]:
+    """The sheet's groups with their number of sequenced replicates, and those with their read counts."""
+    depths = spikein.genome_counts(run.unique, has_fragments=f"bool_or({GIVES_FRAGMENT})")
+    sequenced = depths.where("has_fragments AND reference_reads > 0")
+    replicates = pin(design.group_members(run.sheet).join(sequenced, "sample_name"))
+    groups = (
+        run.outputs.where(f"level = '{design.MERGED}'")
+        .selectExpr("name AS sample_group", "peak_type")
+        .join(aggregate(run.sheet, GROUP, sheet_row="min(sheet_row)"), "sample_group")
+        .join(aggregate(replicates, GROUP, n_replicates="count(*)"), "sample_group", "left")
+    )
+    return pin(groups.fillna(0, ["n_replicates"])), replicates
+
+
+def _test_contrasts(run: Run, judged: DataFrame, replicates: DataFrame) -> DataFrame:
+    run.report("untested_contrasts", judged.where("obstacle IS NOT NULL"))
+    sides = differential.contrast_design(judged.where("obstacle IS NULL"), replicates)
+    samples = write_tsv(sides, run.path("contrast_design"))
+    return differential.differential_binding(_count_matrix(run, run.fragments(run.filtered), samples), samples)
 
 
-def _count_matrix(run: Run, samples: DataFrame) -> DataFrame:
-    fragments = where_listed(paired_fragments(run.filtered), "sample_name", samples.select(*SAMPLE))
+def _count_matrix(run: Run, fragments: DataFrame, samples: DataFrame) -> DataFrame:
     regions = peak_signal.consensus_regions(pooled(run.table("peak_calls")), run.sheet.select(*GROUP))
-    return peak_signal.count_matrix(fragments, regions)
+    listed = where_listed(fragments, "sample_name", samples.select(*SAMPLE))
+    return peak_signal.count_matrix(listed, materialize(regions))

@@ -32,6 +32,7 @@ CHROM_SIZES = "chrom string, chrom_order bigint, chrom_size bigint"
 KEEP_CHROMS = "chrom string"
 BED_REGIONS = "region_set string, chrom string, start_pos bigint, end_pos bigint"
 BARCODE_PANEL = "barcode_seq string, target_mark string, barcode string"
+GROUP_CONTRASTS = "contrast_id bigint, test_group string, baseline_group string, peak_type string"
 
 TABLES = {
     "alignments": ALIGNMENTS,
@@ -44,6 +45,7 @@ TABLES = {
     "keep_chroms": KEEP_CHROMS,
     "bed_regions": BED_REGIONS,
     "barcode_panel": BARCODE_PANEL,
+    "group_contrasts": GROUP_CONTRASTS,
 }
 
 # Column groups that recur as keys.

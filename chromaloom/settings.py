@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, replace
 from typing import Any
 
 _POSITIVE_INTEGERS = (
@@ -20,7 +21,21 @@ _CHOICES = {
     "ratio_operation": ("log2", "ratio", "subtract"),
     "master_list": ("priority", "fused", "first"),
 }
-_TRACK_EXPORTS = ("bedgraph", "bigwig")
+RESULT_FILES = ("alignments", "coverage", "zscore", "spikein")
+_SUBSETS = {"track_exports": ("bedgraph", "bigwig"), "result_files": RESULT_FILES}
+
+COVERAGE_SETTINGS = ("bin_size", "track_exports")
+RATIO_SETTINGS = (*COVERAGE_SETTINGS, "ratio_operation", "pseudocount")
+PEAK_SETTINGS = ("genome_size", "single_end_length", "keep_duplicates", "q_value", "broad_q_value")
+# The outputs of a whole run that can have values of their own, and for which settings.
+_SECTIONS = {
+    "sample_coverage": COVERAGE_SETTINGS,
+    "group_coverage": COVERAGE_SETTINGS,
+    "sample_ratio": RATIO_SETTINGS,
+    "group_ratio": RATIO_SETTINGS,
+    "narrow_peaks": PEAK_SETTINGS,
+    "broad_peaks": PEAK_SETTINGS,
+}
 
 
 @dataclass(frozen=True)
@@ -65,8 +80,16 @@ class Settings:
     min_overlap: int = 10
     min_replicates: int = 2
     master_list: str = "priority"
+
+    # Differential binding: the group that each peak type is tested against, or (baseline, test) pairs.
+    baselines: tuple[str, ...] = ()
     contrasts: tuple[tuple[str, str], ...] = ()
 
+    # Whole runs. `result_files` adds BAM and bigWig files by size class. `per_output` overrides
+    # settings for one kind of output, as in {"group_coverage": {"bin_size": 50}}.
+    result_files: tuple[str, ...] = ()
+    per_output: Mapping[str, Mapping[str, Any]] | tuple = ()
+
     # Spike-in nucleosomes.
     target_mark: str = "H3K27me3"
     background_mark: str = "Unmodified"
@@ -74,18 +97,29 @@ class Settings:
     random_seed: int = 0
 
     def __post_init__(self) -> None:
+        for field in fields(self):
+            object.__setattr__(self, field.name, _frozen(getattr(self, field.name)))
         given = [name for name in _OPTIONAL_POSITIVE_INTEGERS if getattr(self, name) is not None]
         for name in (*_POSITIVE_INTEGERS, *given):
             require_positive_integer(name, getattr(self, name))
         for name, choices in _CHOICES.items():
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
-        if not set(self.track_exports) <= set(_TRACK_EXPORTS):
-            raise ValueError(f"track_exports may only hold {_TRACK_EXPORTS}")
+        for name, choices in _SUBSETS.items():
+            if not set(getattr(self, name)) <= set(choices):
+                raise ValueError(f"{name} may only hold {choices}")
         if not 0 < self.q_value <= self.broad_q_value < 1:
             raise ValueError("expected 0 < q_value <= broad_q_value < 1")
         if self.pseudocount <= 0:
             raise ValueError("pseudocount must be positive")
+        for section, values in self.per_output:
+            if section not in _SECTIONS or not dict(values).keys() <= set(_SECTIONS[section]):
+                raise ValueError(f"per_output.{section} is not allowed as given; the choices are {_SECTIONS}")
+            self.for_output(section)
+
+    def for_output(self, section: str | None) -> Settings:
+        """The settings that hold for one kind of output."""
+        return replace(self, per_output=(), **dict(dict(self.per_output).get(section, ())))
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:
@@ -94,7 +128,7 @@ class Settings:
         if unknown := sorted(set(values) - {field.name for field in fields(cls)}):
             raise ValueError(f"unknown settings: {', '.join(unknown)}")
         values |= {name: None for name in _OPTIONAL_POSITIVE_INTEGERS if values.get(name) is False}
-        return cls(**{name: _frozen(value) for name, value in values.items()})
+        return cls(**values)
 
     def values(self, *names: str) -> dict[str, Any]:
         """The named settings, for recording what an output depends on."""
@@ -107,7 +141,9 @@ def require_positive_integer(name: str, value: Any) -> None:
 
 
 def _frozen(value: Any) -> Any:
-    return tuple(_frozen(item) for item in value) if isinstance(value, list) else value
+    """Lists as tuples, and mappings as tuples of their items."""
+    items = sorted(value.items()) if isinstance(value, Mapping) else value
+    return tuple(map(_frozen, items)) if isinstance(items, list | tuple) else value
 
 
 DEFAULTS = Settings()

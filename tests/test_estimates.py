@@ -92,6 +92,28 @@ def test_two_samples_have_one_component_and_flat_ones_no_correlation(spark, tmp_
     assert [row[3] for row in rows(comparison.sample_correlation(spark, data))] == [None] * 3
 
 
+def test_thousands_of_samples_are_correlated_in_blocks_and_decomposed_by_iteration(spark, tmp_path):
+    rng = np.random.default_rng(22)
+    counts = rng.poisson(0.1 + rng.random((2_001, 2)) @ rng.random((2, 70)) ** 4)
+    counts[:, 0] += 1
+    records = [
+        record(sample_name=f"{sample:04d}", pos=1_000 * tile + 1)
+        for (sample, tile), n in np.ndenumerate(counts)
+        for _ in range(n)
+    ]
+    data = write_tables(tmp_path, alignments=records, chrom_sizes=sizes(c=70_000))
+
+    pairs = comparison.sample_correlation(spark, data).selectExpr("int(sample_a) AS a", "int(sample_b) AS b", "*")
+    found = pairs.select("a", "b", "pearson_r").toPandas().sort_values(["a", "b"])
+    assert np.allclose(found.pearson_r, np.corrcoef(counts)[np.triu_indices(2_001, 1)])
+
+    values = np.log2(1 + 1e6 * counts / counts.sum(axis=1, keepdims=True))
+    left, singular, _ = np.linalg.svd(values - values.mean(0), full_matrices=False)
+    signed = left * singular * np.sign(left[np.abs(left).argmax(0), range(len(singular))])
+    coordinates = [row[2] for row in rows(comparison.sample_principal_components(spark, data))]
+    assert np.allclose(coordinates, signed[:, :2].ravel(), atol=1e-6)
+
+
 def test_chromatin_states_are_tight_and_ordered_by_depth(spark, data_dir, duck, tmp_path):
     counts = duck.sql(f"SELECT * FROM ({KILOBASE_TILE_COUNTS}) JOIN {MEMBERS} USING (sample_name)").df()
     counts = counts.pivot_table("n_records", ["chrom", "start_pos"], "sample_group", "sum")
@@ -183,6 +205,44 @@ def test_planted_changes_in_binding_are_found_despite_unequal_depth(spark, tmp_p
         comparison.differential_binding_test(spark, data, settings=Settings(contrasts=(("wt", "typo"),)))
 
 
+def test_every_group_is_tested_against_its_baseline_or_reported(spark, tmp_path):
+    members = {"lone": "a", "wt": "bc", "kd": "de", "single_end": "fg", "other": "h", "planned": "i", "broad": "j"}
+    units = [
+        {"sample_name": name, "sample_group": group, "call_peaks": True, "peak_type": "narrow"}
+        for group, names in members.items()
+        for name in names
+    ]
+    units[-1]["peak_type"] = "broad"
+    listed = [("kd", "wt"), ("kd", "wt"), ("wt", "wt"), ("lone", "other"), ("typo", "wt"), ("wt", None)]
+    data = write_tables(
+        tmp_path / "data",
+        alignments=[record(sample_name=name, flag=0 if name in "fg" else 99) for name in "abbcdefghj"],
+        chrom_sizes=sizes(c=999),
+        sample_sheet=sheet(*units, {"sample_name": "k", "sample_group": "control"}),
+        peak_calls=[peak(None, 0, 99, sample_group="wt")],
+        group_contrasts=[dict(test_group=a, baseline_group=b, peak_type="narrow") for a, b in listed],
+    )
+
+    def outcome(job, folder, **settings):
+        tested = rows(job(spark, data, tmp_path / folder, Settings(**settings)), "baseline_group", "test_group")
+        report = text_of(tmp_path / folder / "reports/untested_contrasts").splitlines()[1:]
+        return tested, sorted(tuple(line.split("\t")[2:]) for line in report)
+
+    untested = [("broad", "no_baseline"), ("control", "no_peak_type"), ("planned", "no_reads")]
+    against_wt = [("wt", group) for group in ("kd", "lone", "other", "single_end")]
+    assert outcome(comparison.differential_binding_test, "default") == (against_wt, untested)
+    assert outcome(comparison.differential_binding_test, "chosen", baselines=("lone",)) == (
+        [("lone", group) for group in ("kd", "single_end", "wt")],
+        sorted([*untested, ("other", "no_replicates")]),
+    )
+    assert outcome(comparison.listed_contrasts_test, "listed") == (
+        [("wt", "kd")],
+        [("lone", "no_replicates"), ("typo", "unknown_group"), ("wt", "no_baseline"), ("wt", "same_group")],
+    )
+    with pytest.raises(ValueError, match="no_replicates"):
+        outcome(comparison.differential_binding_test, "refused", contrasts=(("lone", "other"),))
+
+
 @pytest.mark.parametrize("shift, confirmed", [(0, True), (500, False)])
 def test_a_peak_is_never_scored_from_labels_of_its_own_chromosome(spark, tmp_path, shift, confirmed):
     calls = [
