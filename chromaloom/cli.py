@@ -22,6 +22,7 @@ from chromaloom.plans import (
     mapping,
     peak_calling,
     peak_sets,
+    peak_signal,
     reads,
     tracks,
 )
@@ -45,6 +46,7 @@ _MODULES = (
     calibration,
     peak_calling,
     peak_sets,
+    peak_signal,
     tracks,
     comparison,
 )
@@ -56,6 +58,13 @@ _INPUT_FILES = {
     "keep_regions": "BED of wanted regions",
     "exclude_regions": "BED of excluded regions",
     "barcode_panel": "CSV of spike-in nucleosome barcodes",
+    "contrasts": "TSV of the groups to compare",
+}
+_INPUT_LISTS = {
+    "sam": "aligned reads, as <sample>.sam",
+    "bam": "aligned reads, as <sample>.bam",
+    "peaks": "peak calls, as <sample or group>[_peaks].narrowPeak or .broadPeak",
+    "tracks": "signal, as <sample or group>[_small|_large].bedGraph or .bw",
 }
 
 
@@ -89,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    inputs = {name: getattr(args, name) for name in (*_INPUT_FILES, "reads", "sam")}
+    inputs = {name: getattr(args, name) for name in (*_INPUT_FILES, *_INPUT_LISTS, "reads")}
     tables = import_experiment(spark, args.data, args.sheet, settings=settings, **inputs)
     print(f"wrote {', '.join(tables)} to {args.data}")
 
@@ -126,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     importing.set_defaults(action=_import)
     importing.add_argument("--sheet", required=True, help="the sample sheet, as TSV")
     importing.add_argument("--reads", action="store_true", help="load the FASTQ files in the sheet")
-    importing.add_argument("--sam", nargs="+", default=(), help="aligned reads, as <sample>.sam")
+    for name, purpose in _INPUT_LISTS.items():
+        importing.add_argument(f"--{name}", nargs="+", default=(), help=purpose)
     for name, purpose in _INPUT_FILES.items():
         importing.add_argument(f"--{name.replace('_', '-')}", help=purpose)
 

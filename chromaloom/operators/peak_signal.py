@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chromaloom.operators.alignments import pool
@@ -13,6 +15,7 @@ from chromaloom.operators.intervals import (
     covered_pieces,
     merge_intervals,
     overlap_join,
+    overlap_matches,
     with_overlap_flag,
     with_shared_edges,
 )
@@ -40,19 +43,22 @@ def _per_track(sites: DataFrame, tracks: DataFrame, samples: DataFrame) -> DataF
     named = tracks.select(*TRACK).distinct().join(assign(samples, listed="true"), "sample_name", "left")
     groups = pin(named.selectExpr(*TRACK, "if(listed, sample_group, sample_name) AS sample_group"))
     wanted = where_listed(sites, "sample_group", groups.select(*GROUP)).distinct()
-    return wanted.join(broadcast_if_small(groups), "sample_group").drop("sample_group")
+    return wanted.join(broadcast_if_small(groups), "sample_group")
 
 
 def signal_in_peaks(
-    tracks: DataFrame, pooled_peaks: DataFrame, samples: DataFrame, tile: int = _RUN_TILE
+    tracks: DataFrame, pooled_peaks: DataFrame, samples: DataFrame, tile: int = _RUN_TILE, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Each track's covered bases, mean and maximum over the distinct peaks of its group."""
-    sites = _per_track(pooled_peaks.select(*GROUP, *INTERVAL), tracks, samples)
+    """Each track's covered bases, mean and maximum over the peaks of its group, distinct `per` those columns.
+
+    A run with a null score covers nothing, and uncovered bases count as 0 in the mean.
+    """
+    sites = _per_track(pooled_peaks.select(*dict.fromkeys([*GROUP, *per]), *INTERVAL), tracks, samples)
     pairs = overlap_join(sites, tracks.hint("merge"), TRACK, tile=tile, keep_unmatched=True)
     shared = f"if(score IS NULL, 0, {OVERLAP})"
     return aggregate(
         pairs,
-        [*TRACK, *INTERVAL],
+        [*TRACK, *per, *INTERVAL],
         covered_bases=f"sum({shared})",
         mean_score=f"coalesce(sum(score * {shared}), 0) / (end_pos - start_pos)",
         max_score="max(score)",
@@ -102,14 +108,28 @@ def share_in_peaks(fragments: DataFrame, pooled_peaks: DataFrame, samples: DataF
     return assign(counts, share_in_peaks="n_in_peaks / n_fragments")
 
 
+def fragments_in_own_peaks(fragments: DataFrame, peaks: DataFrame) -> DataFrame:
+    """Per sample: `n_fragments`, its distinct peak intervals `n_peaks`, and the fragments `n_in_peaks`."""
+    sites = materialize(peaks.select(*SAMPLE, *INTERVAL).distinct())
+    marked = with_overlap_flag(fragments, sites, SAMPLE, tile=4 * JOIN_TILE)
+    counts = aggregate(marked, SAMPLE, n_fragments="count(*)", n_in_peaks="count_if(overlapped)")
+    return counts.join(aggregate(sites, SAMPLE, n_peaks="count(*)"), "sample_name", "left").fillna(0)
+
+
+def shared_regions(peaks: DataFrame) -> DataFrame:
+    """The peaks of all groups fused per `peak_type`, with the `n_groups` that have a peak in each region."""
+    regions = merge_intervals(peaks, ["peak_type"])
+    matches = overlap_matches(regions, peaks, ["peak_type"], GROUP)
+    return aggregate(matches, ["peak_type", *INTERVAL], n_groups="count(*)")
+
+
 def consensus_regions(pooled_peaks: DataFrame, groups: DataFrame) -> DataFrame:
     """The pooled peaks of the listed groups, fused per `peak_type`."""
     return merge_intervals(where_listed(pooled_peaks, "sample_group", groups), ["peak_type"])
 
 
 def count_matrix(fragments: DataFrame, regions: DataFrame) -> DataFrame:
-    """Each sample's fragments in each region, zero counts included."""
-    regions = materialize(regions)
+    """Each sample's fragments in each of the stored regions, zero counts included."""
     keys = [*regions.columns, *SAMPLE]
     as_regions = {"other_start": "start_pos", "other_end": "end_pos"}
     touched = overlap_join(fragments, regions).drop(*as_regions.values()).withColumnsRenamed(as_regions)

@@ -10,7 +10,7 @@ from chromaloom.operators.depth import depth_levels, depth_steps, join_equal_run
 from chromaloom.operators.intervals import TILE, cut_at_tiles, with_shared_edges
 from chromaloom.schemas import INTERVAL, SPIKEIN_TAG
 from chromaloom.utils.sizing import broadcast_if_small, spread, where_listed
-from chromaloom.utils.sql import aggregate, assign, over, union
+from chromaloom.utils.sql import aggregate, assign, over, quoted, union
 from chromaloom.utils.workspace import materialize
 
 _BINS_PER_STRETCH = 1_000
@@ -39,9 +39,11 @@ def invalid_runs(tracks: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def require_valid_runs(tracks: DataFrame, by: Sequence[str]) -> None:
-    """Reject tracks that have an empty run or runs that overlap."""
-    if example := invalid_runs(tracks, by).first():
-        raise ValueError(f"{example.problem} run in a track: {example.asDict()}")
+    """Reject tracks that have an empty run or runs that overlap, showing such a run with all its columns."""
+    if place := invalid_runs(tracks, by).first():
+        same_track = " AND ".join(f"{key} = {quoted(place[key])}" for key in (*by, "chrom"))
+        example = tracks.where(f"{same_track} AND start_pos <= {place.start_pos}").orderBy("start_pos", ascending=False)
+        raise ValueError(f"{place.problem} run in a track: {example.first().asDict()}")
 
 
 def collapse_runs(tracks: DataFrame, by: Sequence[str], tile: int = TILE) -> DataFrame:

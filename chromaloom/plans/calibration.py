@@ -112,8 +112,8 @@ def target_efficiency(
     return barcodes.efficiency(occurrences, settings.target_mark, settings.background_mark)
 
 
-def save_genome_factors(run: Run, folder: str) -> DataFrame:
-    counts = pin(spikein.genome_counts(run.unique))
+def save_genome_factors(run: Run, folder: str, counts: DataFrame | None = None) -> DataFrame:
+    counts = pin(counts or spikein.genome_counts(run.unique))
     return _save_both_levels(run, folder, partial(_genome_factors, run, counts))
 
 

@@ -7,11 +7,12 @@ differs are rebuilt together, in one plan per kind, and the others are left alon
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
+from chromaloom import schemas
 from chromaloom.operators import design, peak_calling, peak_sets
 from chromaloom.operators.alignments import pool
 from chromaloom.operators.coverage import coverage_steps
@@ -19,34 +20,36 @@ from chromaloom.operators.depth import pooled_depth
 from chromaloom.operators.design import INDIVIDUAL, MERGED, OUTPUT
 from chromaloom.operators.enrichment import Enrichment
 from chromaloom.plans.coverage import save_ratios
-from chromaloom.plans.peak_calling import PEAK_SETTINGS, enrichment
+from chromaloom.plans.peak_calling import enrichment
 from chromaloom.plans.run import Run
 from chromaloom.schemas import INTERVAL, SAMPLE, TRACK_NO
-from chromaloom.sources.layout import write_table
+from chromaloom.settings import COVERAGE_SETTINGS, PEAK_SETTINGS, RATIO_SETTINGS, Settings
+from chromaloom.sources.layout import write_empty_parts, write_table
 from chromaloom.sources.peak_files import write_called_peaks, write_peak_sets
-from chromaloom.sources.store import TABLE, OutputStore, key_is_in, stamp_of
-from chromaloom.utils.sizing import collect_bounded, gather, is_in, local_frame, number_keys, pin
+from chromaloom.sources.store import TABLE, Key, OutputStore, key_is_in, stamp_of
+from chromaloom.utils.scans import number_keys
+from chromaloom.utils.sizing import broadcast_if_small, gather, is_in, listed_rows, local_frame
 from chromaloom.utils.sql import aggregate, assign, union
 from chromaloom.utils.workspace import materialize, run_together
 
 TRACK_KINDS = ("coverage", "ratio")
 PEAK_KINDS = ("narrow_peaks", "broad_peaks", "reproducible_peaks")
 
-# The single job that gives the same rows as each kind of output at each level.
+# For each kind of output at each level: the single job that gives the same rows, and its own settings.
 _JOBS = {
-    ("coverage", INDIVIDUAL): "sample_coverage",
-    ("coverage", MERGED): "group_coverage",
-    ("ratio", INDIVIDUAL): "sample_log2_ratio",
-    ("ratio", MERGED): "group_log2_ratio",
-    ("narrow_peaks", INDIVIDUAL): "call_peak_summits",
-    ("narrow_peaks", MERGED): "call_pooled_narrow_peaks",
-    ("broad_peaks", INDIVIDUAL): "call_broad_peaks",
-    ("broad_peaks", MERGED): "call_pooled_broad_peaks",
-    ("reproducible_peaks", MERGED): "call_reproducible_peaks",
+    ("coverage", INDIVIDUAL): ("sample_coverage", "sample_coverage"),
+    ("coverage", MERGED): ("group_coverage", "group_coverage"),
+    ("ratio", INDIVIDUAL): ("sample_log2_ratio", "sample_ratio"),
+    ("ratio", MERGED): ("group_log2_ratio", "group_ratio"),
+    ("narrow_peaks", INDIVIDUAL): ("call_peak_summits", "narrow_peaks"),
+    ("narrow_peaks", MERGED): ("call_pooled_narrow_peaks", "narrow_peaks"),
+    ("broad_peaks", INDIVIDUAL): ("call_broad_peaks", "broad_peaks"),
+    ("broad_peaks", MERGED): ("call_pooled_broad_peaks", "broad_peaks"),
+    ("reproducible_peaks", MERGED): ("call_reproducible_peaks", None),
 }
 _SETTINGS = {
-    "coverage": ("bin_size", "track_exports"),
-    "ratio": ("bin_size", "track_exports", "ratio_operation", "pseudocount"),
+    "coverage": COVERAGE_SETTINGS,
+    "ratio": RATIO_SETTINGS,
     "narrow_peaks": PEAK_SETTINGS,
     "broad_peaks": PEAK_SETTINGS,
     "reproducible_peaks": ("min_overlap", "min_replicates"),
@@ -59,14 +62,20 @@ class Delivery:
     """The `wanted` outputs of a run, given a stamp for the filtered records of each sample."""
 
     def __init__(self, run: Run, wanted: DataFrame, sample_stamps: Mapping[str, str]) -> None:
-        self._run, self._wanted, self._sample_stamps = run, pin(wanted), sample_stamps
-        self._rows = {(r.kind, r.level, r.name): r for r in collect_bounded(self._wanted, "outputs")}
+        self._run, self._schema, self._sample_stamps = run, wanted.schema, sample_stamps
+        self._rows = {(row.kind, row.level, row.name): row for row in listed_rows(wanted)}
+        self._settings = {output: run.settings.for_output(section) for output, (_, section) in _JOBS.items()}
         self._stores = {kind: OutputStore(run.spark, run.path(kind), OUTPUT) for kind in _SETTINGS}
         self._stamps = {kind: {} for kind in _SETTINGS}
         for (kind, *key), row in self._rows.items():
             self._stamps[kind][tuple(key)] = self._stamp(row)
         self._stale = {kind: self._stores[kind].stale(self._stamps[kind]) for kind in _SETTINGS}
 
+    @property
+    def stamp(self) -> str:
+        """What all wanted outputs together are made from."""
+        return stamp_of([sorted(stamps.items()) for stamps in self._stamps.values()])
+
     def missing(self) -> DataFrame:
         """The outputs that `build` would make."""
         return self._listed().where("rebuilt").select("job", "output_name")
@@ -80,6 +89,25 @@ class Delivery:
         """The stored rows of the wanted outputs of one kind, or None if none is wanted."""
         return self._stores[kind].read(self._stamps[kind]) if self._stamps[kind] else None
 
+    def peak_calls(self) -> DataFrame:
+        """The replicate and pooled calls in the form of the `peak_calls` table.
+
+        A replicate stands in each of its groups. A sample without a group is a group of its own.
+        """
+        table = local_frame(self._run.spark, [], schemas.PEAK_CALLS)
+        if not any(self._stamps[f"{name}_peaks"] for name in _CALLERS):
+            return table
+        homes = design.group_members(self._run.sheet).selectExpr(
+            f"'{INDIVIDUAL}' AS level", "sample_name AS name", "sample_group"
+        )
+        calls = assign(
+            self._stored_calls().join(broadcast_if_small(homes), list(OUTPUT), "left"),
+            sample_group="coalesce(sample_group, name)",
+            sample_name=f"if(level = '{INDIVIDUAL}', name, NULL)",
+            strand="'.'",
+        )
+        return calls.select(*table.columns)
+
     def inventory(self) -> DataFrame:
         """Every wanted output, whether this run `rebuilt` it, and the `n_rows` stored for it."""
         keys = ["kind", *OUTPUT]
@@ -101,62 +129,61 @@ class Delivery:
         else:
             sides = (row.members, row.controls)
             inputs = [{name: self._sample_stamps.get(name) for name in side} for side in sides]
-        return stamp_of(inputs, self._run.settings.values(*_SETTINGS[row.kind]))
+        return stamp_of(inputs, self._settings[row.kind, row.level].values(*_SETTINGS[row.kind]))
 
     def _listed(self) -> DataFrame:
         rows = [
-            (kind, level, name, _JOBS[kind, level], name, (level, name) in self._stale[kind])
+            (kind, level, name, _JOBS[kind, level][0], name, (level, name) in self._stale[kind])
             for kind, level, name in self._rows
         ]
         schema = "kind string, level string, name string, job string, output_name string, rebuilt boolean"
         return local_frame(self._run.spark, rows, schema)
 
-    def _due(self, *kinds: str) -> DataFrame:
-        keys = [(kind, *key) for kind in kinds for key in self._stale[kind]]
-        return pin(self._wanted.where(key_is_in(["kind", *OUTPUT], keys)))
+    def _due(self, *kinds: str) -> list[Row]:
+        return [self._rows[kind, *key] for kind in kinds for key in self._stale[kind]]
 
-    def _needed(self, records: DataFrame, *kinds: str) -> DataFrame:
-        """Only the samples behind the due outputs, as a filter that skips the others' files."""
-        rows = [self._rows[kind, *key] for kind in kinds for key in self._stale[kind]]
-        return records.where(is_in("sample_name", (n for r in rows for n in (*r.members, *r.controls))))
+    def _frame(self, rows: Iterable[Row]) -> DataFrame:
+        return local_frame(self._run.spark, rows, self._schema)
+
+    def _batches(self, *kinds: str) -> Iterator[tuple[Run, list[Row]]]:
+        """The due outputs in groups that have the same settings, and so can share one plan."""
+        batches: dict[Settings, list[Row]] = {}
+        for row in self._due(*kinds):
+            batches.setdefault(self._settings[row.kind, row.level], []).append(row)
+        return ((self._run.with_settings(settings), rows) for settings, rows in batches.items())
 
     def _build_tracks(self, records: DataFrame) -> None:
-        """All tracks are pooled from one table of per-sample steps, which the genome bounds."""
-        if any(self._stale[kind] for kind in TRACK_KINDS):
-            run, needed = self._run, self._needed(records, *TRACK_KINDS)
-            steps = materialize(coverage_steps(needed, SAMPLE, run.sizes, run.settings.bin_size))
-            run_together(
-                run.spark, partial(self._build_coverage, steps), partial(self._build_ratios, needed, steps)
-            )
-
-    def _build_coverage(self, steps: DataFrame) -> None:
-        if stale := self._stale["coverage"]:
-            members, names = number_keys(design.members(self._due("coverage")), OUTPUT, *TRACK_NO)
-            runs = pooled_depth(pool(steps, members), TRACK_NO, self._run.sizes)
-            save = partial(self._run.save_tracks, runs, by=OUTPUT, names=names)
-            self._stores["coverage"].publish(stale, save)
-
-    def _build_ratios(self, records: DataFrame, steps: DataFrame) -> None:
-        if stale := self._stale["ratio"]:
-            roles = design.roles(self._due("ratio"), "controls")
-            save = partial(save_ratios, self._run, records, steps, roles, OUTPUT)
-            self._stores["ratio"].publish(stale, save)
+        """All tracks of a bin size are pooled from one table of per-sample steps, which the genome bounds."""
+        by_bin_size: dict[int, list[Row]] = {}
+        for run, rows in self._batches(*TRACK_KINDS):
+            by_bin_size.setdefault(run.settings.bin_size, []).extend(rows)
+        steps = {
+            size: materialize(coverage_steps(_needed(records, rows), SAMPLE, self._run.sizes, size))
+            for size, rows in by_bin_size.items()
+        }
+
+        def publish(kind: str) -> None:
+            for run, rows in self._batches(kind):
+                stamps: dict[Key, str] = {(row.level, row.name): self._stamp(row) for row in rows}
+                save = partial(_save_tracks, run, kind, steps[run.settings.bin_size], self._frame(rows))
+                self._stores[kind].publish(stamps, save)
+
+        run_together(self._run.spark, *(partial(publish, kind) for kind in TRACK_KINDS))
 
     def _build_peaks(self, records: DataFrame) -> None:
-        """Narrow and broad calls share one scoring, so a control is only counted once."""
-        if due_types := [name for name in _CALLERS if self._stale[f"{name}_peaks"]]:
-            kinds = [f"{name}_peaks" for name in due_types]
-            roles = design.roles(self._due(*kinds), "controls", "peak_type")
-            scored = enrichment(self._run, self._needed(records, *kinds), roles, ["peak_type", *OUTPUT])
+        """With equal settings, narrow and broad calls share one scoring, so a control is only counted once."""
+        for run, rows in self._batches("narrow_peaks", "broad_peaks"):
+            roles = design.roles(self._frame(rows), "controls", "peak_type")
+            scored = enrichment(run, _needed(records, rows), roles, ["peak_type", *OUTPUT])
             scored.correct()
-            run_together(self._run.spark, *(partial(self._call, scored, name) for name in due_types))
+            run_together(run.spark, *(partial(self._call, scored, name) for name in {row.peak_type for row in rows}))
         if stale := self._stale["reproducible_peaks"]:
             self._stores["reproducible_peaks"].publish(stale, self._save_reproducible)
 
     def _call(self, scored: Enrichment, peak_type: str) -> None:
         kind = f"{peak_type}_peaks"
         peaks = _CALLERS[peak_type](scored, f"peak_type = '{peak_type}'").drop("peak_type")
-        outputs = self._due(kind).select(*OUTPUT)
+        outputs = self._frame(self._due(kind)).select(*OUTPUT)
         save = partial(write_called_peaks, peaks, peak_type=peak_type, outputs=outputs)
         self._stores[kind].publish(self._stale[kind], save)
 
@@ -170,7 +197,8 @@ class Delivery:
         return union(*(df.select(*OUTPUT, "peak_type", *INTERVAL, *_PEAK_VALUES) for df in calls))
 
     def _save_reproducible(self, folder: str) -> DataFrame:
-        settings, due, calls = self._run.settings, self._due("reproducible_peaks"), self._stored_calls()
+        settings, calls = self._run.settings, self._stored_calls()
+        due = self._frame(self._due("reproducible_peaks"))
         pooled = calls.where(key_is_in(OUTPUT, self._stale["reproducible_peaks"]))
         pooled = assign(pooled, sample_group="name")
         replicates = pool(
@@ -183,3 +211,19 @@ class Delivery:
         unstranded = assign(stored, strand="'.'")
         write_peak_sets(unstranded, f"{folder}/files", ["name"], due.select("peak_type", "name"))
         return stored
+
+
+def _needed(records: DataFrame, outputs: Iterable[Row]) -> DataFrame:
+    """Only the samples behind some outputs, as a filter that skips the others' files."""
+    return records.where(is_in("sample_name", (name for row in outputs for name in (*row.members, *row.controls))))
+
+
+def _save_tracks(run: Run, kind: str, steps: DataFrame, outputs: DataFrame, folder: str) -> DataFrame:
+    """Store the coverage or ratio track of every output, as an empty file if it has no rows."""
+    if kind == "ratio":
+        stored = save_ratios(run, steps, design.roles(outputs, "controls"), OUTPUT, folder)
+    else:
+        members, names = number_keys(design.members(outputs), OUTPUT, *TRACK_NO)
+        stored = run.save_tracks(pooled_depth(pool(steps, members), TRACK_NO, run.sizes), folder, OUTPUT, names)
+    write_empty_parts(outputs.select(*OUTPUT), f"{folder}/{TABLE}", stored.schema)
+    return stored

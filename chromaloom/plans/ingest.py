@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom import schemas
 from chromaloom.operators import design
-from chromaloom.schemas import UNIT
+from chromaloom.operators.tracks import require_valid_runs
+from chromaloom.schemas import INTERVAL, TRACK, UNIT
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources import metadata
+from chromaloom.sources.bam import read_bam
+from chromaloom.sources.bigwig import read_bigwig
 from chromaloom.sources.fasta import read_fasta
 from chromaloom.sources.fastq import read_fastq
+from chromaloom.sources.peak_files import PEAK_TYPES, read_peak_folder, read_peaks
 from chromaloom.sources.sam import read_sam
-from chromaloom.utils.sql import aggregate, assign, union
-from chromaloom.utils.workspace import scratch
+from chromaloom.sources.tracks import read_bedgraph
+from chromaloom.utils.files import qualified
+from chromaloom.utils.sizing import broadcast_if_small, local_frame
+from chromaloom.utils.sql import aggregate, assign, quoted, union
+from chromaloom.utils.workspace import materialize, scratch
+
+# How files are named. The first group is the sample or group, and the second tells the format.
+_PEAK_FILE = r"(?i)([^/]+?)(?:_peaks)?\.(narrow|broad)Peak(?:\.gz)?$"
+_TRACK_FILE = r"(?i)([^/]+)\.(?:(bw|bigWig)|(?:bedGraph|bdg|bg)(?:\.gz)?)$"
+_BAM_FILE = r"(?i)([^/]+)\.(bam)$"
+_SIZE_SUFFIX = "r'[_.](total|small|large)$'"
 
 # Line numbers must be unique over both genomes, so those of the spike-in start this high.
 _SPIKEIN_LINES_FROM = 2**40
@@ -30,11 +44,15 @@ def import_experiment(
     reference: str | None = None,
     spikein: str | None = None,
     sam: Sequence[str] = (),
+    bam: Sequence[str] = (),
+    peaks: Sequence[str] = (),
+    tracks: Sequence[str] = (),
     chrom_sizes: str | None = None,
     keep_chroms: str | None = None,
     keep_regions: str | None = None,
     exclude_regions: str | None = None,
     barcode_panel: str | None = None,
+    contrasts: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> list[str]:
     """Write a table into `data_dir` for every kind of input given, and return the tables' names.
@@ -48,10 +66,19 @@ def import_experiment(
             tables["read_pairs"] = _read_pairs(tables["sample_sheet"], settings.archive_dir)
         if reference:
             tables["genome_lines"] = _genome_lines(spark, reference, spikein)
+        aligned = [_bam_records(spark, bam)] if bam else []
         if sam:
             records, unreadable = read_sam(spark, list(sam))
             unreadable.write.parquet(f"{data_dir}/quarantine/sam")
-            tables["alignments"] = assign(records, landed_at="current_timestamp()")
+            aligned.append(records)
+        if aligned:
+            tables["alignments"] = assign(union(*aligned), landed_at="current_timestamp()")
+        if peaks:
+            tables["peak_calls"] = load_peaks(spark, peaks, tables["sample_sheet"])
+        if tracks:
+            tables["signal_tracks"] = load_tracks(spark, tracks, tables["sample_sheet"])
+        if contrasts:
+            tables["group_contrasts"] = metadata.read_contrasts(spark, contrasts)
         if chrom_sizes:
             tables["chrom_sizes"] = metadata.read_chrom_sizes(spark, chrom_sizes)
         if keep_chroms:
@@ -66,11 +93,73 @@ def import_experiment(
             tables["bed_regions"] = union(*regions)
 
         for name, table in tables.items():
-            columns = [field.split()[0] for field in schemas.TABLES[name].split(", ")]
-            table.select(*columns).write.parquet(f"{data_dir}/{name}.parquet")
+            table.select(_columns_of(name)).write.parquet(f"{data_dir}/{name}.parquet")
         return list(tables)
 
 
+def load_peaks(spark: SparkSession, paths: str | Sequence[str], sheet: DataFrame) -> DataFrame:
+    """A `peak_calls` table from an exported folder, or from files `<name>[_peaks].narrowPeak` or `.broadPeak`.
+
+    A name of one of the sheet's samples makes the file a replicate of that sample's groups. Any other
+    name is a group's, and the file its pooled set. A malformed line fails the job and names its file.
+    """
+    if isinstance(paths, str):
+        return read_peak_folder(spark, paths)
+    formats = _formats(paths, _PEAK_FILE)
+    by_type = {kind: [path for path in formats if formats[path] == kind] for kind in PEAK_TYPES}
+    peaks = union(*(read_peaks(spark, own, kind) for kind, own in by_type.items() if own))
+    members = sheet.select("sample_name").distinct().join(design.group_members(sheet), "sample_name", "left")
+    named = assign(peaks, name=f"regexp_extract(file_name, {quoted(_PEAK_FILE)})")
+    placed = named.join(broadcast_if_small(assign(members, name="sample_name")), "name", "left")
+    return assign(placed, sample_group="coalesce(sample_group, name)").select(_columns_of("peak_calls"))
+
+
+def load_tracks(spark: SparkSession, paths: str | Sequence[str], sheet: DataFrame) -> DataFrame:
+    """A `signal_tracks` table from an exported folder, or from files `<name>[_small|_large].bedGraph` or `.bw`.
+
+    A name that the sheet knows is never split at such a suffix. A malformed line, an empty run and
+    runs that overlap fail the job and name their file.
+    """
+    if isinstance(paths, str):
+        runs = read_bedgraph(spark, paths, TRACK)
+    else:
+        formats = _formats(paths, _TRACK_FILE)
+        text, binary = ([path for path in formats if bool(formats[path]) == side] for side in (False, True))
+        parts = [read_bedgraph(spark, text)] if text else []
+        parts += [read_bigwig(assign(_files(spark, binary), own="path")).withColumnRenamed("own", "path")]
+        known = design.outputs(sheet).selectExpr("name", "true AS known").distinct()
+        named = assign(union(*parts), name=f"regexp_extract(path, {quoted(_TRACK_FILE)})")
+        runs = assign(
+            named.join(broadcast_if_small(known), "name", "left"),
+            sample_name=f"if(known, name, regexp_replace(name, {_SIZE_SUFFIX}, ''))",
+            frag_size=f"if(known IS NULL AND name RLIKE {_SIZE_SUFFIX}, regexp_extract(name, {_SIZE_SUFFIX}), 'total')",
+        )
+    stored = materialize(runs.select(*TRACK, *INTERVAL, "score", "path"))
+    require_valid_runs(stored, TRACK)
+    return stored.drop("path")
+
+
+def _columns_of(table: str) -> list[str]:
+    return [field.split()[0] for field in schemas.TABLES[table].split(", ")]
+
+
+def _formats(paths: Sequence[str], pattern: str) -> dict[str, str]:
+    """What the second group of `pattern` finds in each distinct path."""
+    matches = {path: re.search(pattern, path) for path in paths}
+    if strangers := [path for path, match in matches.items() if not match]:
+        raise ValueError(f"cannot tell the format of {', '.join(strangers)} from the name")
+    return {path: (match[2] or "").lower() for path, match in matches.items()}
+
+
+def _files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return local_frame(spark, [(qualified(spark, path),) for path in paths], "path string")
+
+
+def _bam_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    files = _files(spark, list(_formats(paths, _BAM_FILE)))
+    return read_bam(assign(files, sample_name=f"regexp_extract(path, {quoted(_BAM_FILE)})"))
+
+
 def _read_pairs(sheet: DataFrame, archive_dir: str) -> DataFrame:
     manifest = aggregate(
         design.read_files(sheet, archive_dir),

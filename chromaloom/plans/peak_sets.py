@@ -6,22 +6,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chromaloom import schemas
 from chromaloom.operators import peak_sets, peak_signal, reproducibility
 from chromaloom.plans.run import Run
 from chromaloom.schemas import GROUP, INTERVAL, PEAK_GROUP, SAMPLE
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.layout import write_table
-from chromaloom.sources.peak_files import read_peaks, write_peak_sets
+from chromaloom.sources.peak_files import PEAK_TYPES, read_peak_folder, write_peak_folder, write_peak_sets
 from chromaloom.sources.store import TABLE
 from chromaloom.sources.tsv import write_tsv
-from chromaloom.utils import files
 from chromaloom.utils.sizing import local_frame
-from chromaloom.utils.sql import aggregate, assign, union
+from chromaloom.utils.sql import aggregate, assign
 from chromaloom.utils.workspace import run_together
 
 _VALUES = ("peak_name", "score", "strand", "signal_value", "p_score", "q_score", "summit_offset")
-_PEAK_TYPES = ("narrow", "broad")
 
 
 def filter_peaks_by_replicates(
@@ -29,13 +26,7 @@ def filter_peaks_by_replicates(
 ) -> DataFrame:
     """Keep the pooled peaks that enough replicates support, and write one file per pooled set."""
     with Run(spark, data_dir, out_dir, settings) as run:
-        peaks, folder = run.table("peak_calls"), run.path("filtered_peaks")
-        passing = peak_sets.filter_by_replicates(peaks, settings.min_overlap, settings.min_replicates)
-        unstranded = assign(passing, strand="'.'").select(*PEAK_GROUP, *INTERVAL, *_VALUES)
-        stored = write_table(unstranded, f"{folder}/{TABLE}")
-        pooled_sets = peak_sets.pooled(peaks).select(*PEAK_GROUP).distinct()
-        write_peak_sets(stored, f"{folder}/files", GROUP, pooled_sets)
-        return stored
+        return save_filtered_peaks(run)
 
 
 def peak_export_ingest(
@@ -47,24 +38,9 @@ def peak_export_ingest(
     """
     run = Run(spark, data_dir, out_dir, settings)
     peaks, folder = run.table("peak_calls"), run.path("peak_files")
-    by = ["set_kind", *GROUP, *SAMPLE]
-    known = assign(peaks, set_kind="if(sample_name IS NULL, 'pooled', 'replicate')").where(
-        f"peak_type IN {_PEAK_TYPES}"
-    )
-    others = aggregate(peaks.where(f"peak_type NOT IN {_PEAK_TYPES}"), PEAK_GROUP, n_rows="count(*)")
-    run_together(
-        spark,
-        partial(write_peak_sets, known, folder, by),
-        partial(run.report, "unknown_peak_types", others),
-    )
-    written = files.list_names(spark, folder)
-    loaded = [
-        read_peaks(spark, f"{folder}/peak_type={kind}", kind, by).select(*peaks.columns)
-        for kind in _PEAK_TYPES
-        if f"peak_type={kind}" in written
-    ]
-    table = union(local_frame(spark, [], schemas.PEAK_CALLS), *loaded)
-    return assign(table, summit_pos="start_pos + summit_offset")
+    others = aggregate(peaks.where(f"peak_type NOT IN {PEAK_TYPES}"), PEAK_GROUP, n_rows="count(*)")
+    run_together(spark, partial(write_peak_folder, peaks, folder), partial(run.report, "unknown_peak_types", others))
+    return assign(read_peak_folder(spark, folder), summit_pos="start_pos + summit_offset")
 
 
 def combine_peak_sets(
@@ -155,3 +131,12 @@ def predict_peak_reproducibility(
             quality = local_frame(spark, [areas], "held_out_auc double, score_alone_auc double")
             write_tsv(quality, f"{folder}/quality")
         return stored.select(*columns)
+
+
+def save_filtered_peaks(run: Run) -> DataFrame:
+    """Store the reproducible ones of the run's `peak_calls`, with a peak file per pooled set."""
+    peaks, folder = run.table("peak_calls"), run.path("filtered_peaks")
+    passing = peak_sets.filter_by_replicates(peaks, run.settings.min_overlap, run.settings.min_replicates)
+    stored = write_table(assign(passing, strand="'.'").select(*PEAK_GROUP, *INTERVAL, *_VALUES), f"{folder}/{TABLE}")
+    write_peak_sets(stored, f"{folder}/files", GROUP, peak_sets.pooled(peaks).select(*PEAK_GROUP).distinct())
+    return stored

@@ -23,9 +23,7 @@ def zscore_tracks(
 ) -> DataFrame:
     """Standardise every track over the kept reference chromosomes, and store the results."""
     with Run(spark, data_dir, out_dir, settings) as run:
-        kept = tracks.filter_track_chroms(run.table("signal_tracks"), run.kept)
-        standardized = tracks.zscore(kept, TRACK, run.sizes, settings.zscore_width)
-        return run.save_tracks(standardized, run.path("zscore_tracks"), TRACK)
+        return save_zscores(run)
 
 
 def scale_tracks_by_spikein(
@@ -122,3 +120,10 @@ def summit_signal_profile(
     run = Run(spark, data_dir, out_dir, settings)
     pooled = peak_sets.pooled(run.table("peak_calls"))
     return peak_signal.summit_profile(run.table("signal_tracks"), pooled, design.samples(run.sheet))
+
+
+def save_zscores(run: Run) -> DataFrame:
+    """Store the run's `signal_tracks`, standardised over the kept reference chromosomes."""
+    kept = tracks.filter_track_chroms(run.table("signal_tracks"), run.kept)
+    standardized = tracks.zscore(kept, TRACK, run.sizes, run.settings.zscore_width)
+    return run.save_tracks(standardized, run.path("zscore_tracks"), TRACK)

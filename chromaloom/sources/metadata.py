@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom import schemas
@@ -15,7 +17,7 @@ from chromaloom.sources.text import (
     write_lines,
 )
 from chromaloom.sources.tsv import read_by_header
-from chromaloom.utils.sql import assign
+from chromaloom.utils.sql import aggregate, assign, quoted
 
 _STATS_KEY = ("sample_name", "stage")
 _STATS_FIELDS = "chromosome string, chromosome_size bigint, mapped_reads bigint, unmapped_reads bigint"
@@ -40,6 +42,12 @@ def read_barcode_panel(spark: SparkSession, path: str) -> DataFrame:
     return read_by_header(spark, path, schemas.BARCODE_PANEL, separator=",", aliases=aliases)
 
 
+def read_contrasts(spark: SparkSession, path: str) -> DataFrame:
+    """Load the TSV that lists comparisons by `test_group`, `baseline_group` and `peak_type`."""
+    numbering = {"contrast_id": "monotonically_increasing_id() + 1"}
+    return read_by_header(spark, path, schemas.GROUP_CONTRASTS, separator="\t", aliases={}, defaults=numbering)
+
+
 def read_chrom_list(spark: SparkSession, path: str) -> DataFrame:
     """Load chromosome names, one per line and taken literally. A blank line is null."""
     return read_lines(spark, path).selectExpr("nullif(line, '') AS chrom")
@@ -57,9 +65,19 @@ def read_regions(spark: SparkSession, path: str) -> DataFrame:
     return parse_fields(read_lines(spark, path), "chrom string, start_pos bigint, end_pos bigint")
 
 
-def write_regions(regions: DataFrame, path: str) -> None:
-    """Write headerless three-column BED."""
-    write_lines(regions, tab_separated(*INTERVAL), path, "bed", by=(), order=INTERVAL)
+def write_regions(regions: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Write headerless three-column BED, per key if there are `by` columns."""
+    write_lines(regions, tab_separated(*INTERVAL), path, "bed", by, order=INTERVAL)
+
+
+def write_count_matrix(counts: DataFrame, path: str) -> None:
+    """Write the dense `n_fragments` of regions and samples with a row per region and a column per sample."""
+    region = ["peak_type", *INTERVAL]
+    in_name_order = r"concat_ws('\t', sort_array(collect_list(struct(sample_name, {} AS cell))).cell)"
+    rows = aggregate(counts, region, cells=in_name_order.format("string(n_fragments)"))
+    titles = tab_separated(*map(quoted, region), f"nullif({in_name_order.format('sample_name')}, '')")
+    head = aggregate(counts.select("sample_name").distinct(), [], head=titles)
+    write_lines(rows, tab_separated(*region, "cells"), path, "tsv", (), region, head)
 
 
 def write_mapping_stats(stats: DataFrame, path: str) -> None:

@@ -7,12 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chromaloom.schemas import INTERVAL
+from chromaloom.schemas import INTERVAL, PEAK_CALLS
 from chromaloom.sources.layout import write_table
 from chromaloom.sources.store import TABLE
-from chromaloom.sources.text import FILE_NAME, parse_fields, read_lines, tab_separated, write_lines
-from chromaloom.utils.sizing import gather
-from chromaloom.utils.sql import assign, quoted
+from chromaloom.sources.text import FILE_NAME, FILE_PATH, parse_fields, read_lines, tab_separated, write_lines
+from chromaloom.utils.files import list_names
+from chromaloom.utils.sizing import gather, local_frame
+from chromaloom.utils.sql import assign, quoted, union
 from chromaloom.utils.workspace import run_together
 
 # Field layouts of the ENCODE peak formats, which write -1 for a missing number.
@@ -56,7 +57,9 @@ _CALL_FORMATS = {
     "narrow": {"narrowPeak": _NARROW_PEAK, "summits": _SUMMIT_BED},
     "broad": {"broadPeak": _BROAD_PEAK, "gappedPeak": _gapped_peak()},
 }
+PEAK_TYPES = tuple(_CALL_FORMATS)
 _ORDER = (*INTERVAL, "peak_name")
+_SET = ("set_kind", "sample_group", "sample_name")
 
 
 def write_called_peaks(peaks: DataFrame, folder: str, peak_type: str, outputs: DataFrame) -> DataFrame:
@@ -91,6 +94,20 @@ def write_peak_sets(peaks: DataFrame, path: str, by: Sequence[str], sets: DataFr
     write_lines(peaks, _EITHER_PEAK, path, "bed", ["peak_type", *by], _ORDER, heads)
 
 
+def write_peak_folder(peaks: DataFrame, folder: str) -> None:
+    """Write the narrow and broad sets of a `peak_calls` table, pooled and replicate sets apart."""
+    sets = assign(peaks, set_kind="if(sample_name IS NULL, 'pooled', 'replicate')")
+    write_peak_sets(sets.where(f"peak_type IN {PEAK_TYPES}"), folder, _SET)
+
+
+def read_peak_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load what `write_peak_folder` wrote, as a `peak_calls` table."""
+    table, written = local_frame(spark, [], PEAK_CALLS), list_names(spark, folder)
+    kinds = [kind for kind in PEAK_TYPES if f"peak_type={kind}" in written]
+    loaded = (read_peaks(spark, f"{folder}/peak_type={kind}", kind, _SET) for kind in kinds)
+    return union(table, *(peaks.select(*table.columns) for peaks in loaded))
+
+
 def read_peaks(
     spark: SparkSession, path: str | list[str], peak_type: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -105,4 +122,6 @@ def read_peaks(
     else:
         peaks = assign(parse_fields(lines, _BROAD_FIELDS), summit_offset="-1")
     optional = {name: f"nullif({name}, -1)" for name in ("p_score", "q_score", "summit_offset")}
-    return assign(peaks, peak_type=quoted(peak_type), **optional)
+    impossible = f"raise_error('impossible interval ' || start_pos || '-' || end_pos || ' in ' || {FILE_PATH})"
+    start = f"if(start_pos BETWEEN 0 AND end_pos, start_pos, {impossible})"
+    return assign(peaks, peak_type=quoted(peak_type), start_pos=start, **optional)

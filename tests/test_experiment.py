@@ -2,15 +2,29 @@
 
 import gzip
 import random
+import shutil
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from chromaloom import Settings, cli
 from chromaloom.operators.design import OUTPUT
 from chromaloom.plans import delivery
-from chromaloom.plans.experiment import refresh_tracks, run_experiment_from_reads
+from chromaloom.plans.experiment import (
+    alignments_to_count_matrix,
+    deliver_results_folder,
+    experiment_summary,
+    refresh_tracks,
+    run_experiment_from_alignments,
+    run_experiment_from_reads,
+)
+from chromaloom.plans.peak_sets import filter_peaks_by_replicates
+from chromaloom.plans.peak_signal import reproducible_peak_signal
+from chromaloom.plans.tracks import zscore_tracks
 from chromaloom.sources.store import OutputStore
 from chromaloom.utils.files import list_names
+from chromaloom.utils.sql import assign
 from chromaloom.utils.workspace import shared_folder
 from tests.support import (
     random_bases,
@@ -94,8 +108,10 @@ def test_from_raw_files_to_reproducible_peaks(spark, tmp_path, capsys, monkeypat
         "spikeIn_chr1\t0\t500\t0\n"
     )
     assert {path.name for path in out.glob("ratio/v*/bigwig/*")} == {
-        "individual.rep1.bw", "individual.rep2.bw"
+        "individual.rep1.bw", "individual.rep2.bw", "merged.tf.bw"
     }
+    (empty,) = out.glob("ratio/v*/table/level=merged/name=tf/*.parquet")
+    assert pq.read_metadata(empty).num_rows == 0
 
     again = rows(run_experiment_from_reads(spark, data, out, settings))
     assert snapshot(out) == complete
@@ -103,6 +119,19 @@ def test_from_raw_files_to_reproducible_peaks(spark, tmp_path, capsys, monkeypat
     lenient = Settings(track_exports=settings.track_exports, min_replicates=1)
     assert missing(lenient) == [("call_reproducible_peaks", "tf")]
 
+    summary = rows(experiment_summary(spark, data, out, settings), "n_pairs", "n_kept", "n_peaks", "percent_aligned")
+    assert summary == [(150, 150, None, 100), (210, 210, 1, 100), (270, 270, 2, 100)]
+    assert {path.relative_to(out).parts[0] for path in snapshot(out).keys() - complete} == {"summary"}
+    assert len(text_of(*out.glob("summary/v*/report")).splitlines()) == 4
+
+    corrected = tmp_path / "corrected"
+    shutil.copytree(data, corrected, ignore=shutil.ignore_patterns("read_pairs.parquet"))
+    pairs = spark.read.parquet(f"{data}/read_pairs.parquet")
+    recalibrated = assign(pairs, qual2="if(sample_name = 'rep2' AND read_index = 0, repeat('5', 50), qual2)")
+    recalibrated.write.parquet(f"{corrected}/read_pairs.parquet")
+    outdated = rows(run_experiment_from_reads(spark, corrected, out, settings, dry_run=True), "output_name")
+    assert outdated == [("rep2",)] * 3 + [("tf",)] * 4
+
 
 def test_several_lanes_need_lane_merging(spark, tmp_path):
     units = sheet({"sample_name": "s", "unit_name": "a"}, {"sample_name": "s", "unit_name": "b"})
@@ -135,10 +164,122 @@ def test_a_delivery_rebuilds_only_the_tracks_that_draw_on_it(spark, tmp_path):
     assert refresh(early + late, "updated") == expected
     before = snapshot(tmp_path / "updated")
     assert refresh(late + early, "updated") == [] and snapshot(tmp_path / "updated") == before
-    refresh(early + late, "at_once")
+    corrected = [record(sample_name="b", pos=31), *early[::2], *late]
+    assert refresh(corrected, "updated") == [("sample_coverage", "b"), ("sample_log2_ratio", "b")]
+    refresh(corrected, "at_once")
     assert stored("updated") == stored("at_once")
 
 
+def test_a_run_takes_settings_per_output_and_delivers_result_files_that_restart(spark, tmp_path):
+    units = sheet(*({"sample_name": name, "sample_group": "g"} for name in "ab"))
+    records = [record(sample_name="a", rname="spikeIn_c"), record(sample_name="a"), record(sample_name="b", tlen=200)]
+    data = write_tables(tmp_path / "data", alignments=records, chrom_sizes=sizes(c=40), sample_sheet=units)
+    options = ['result_files = ["alignments", "spikein"]', "[per_output.group_coverage]", "bin_size = 25"]
+    settings = Settings.from_toml("\n".join(options))
+    out = tmp_path / "out"
+
+    delivered = {name: n for _, name, n in rows(run_experiment_from_alignments(spark, data, out, settings)) if n}
+    bins = rows(OutputStore(spark, f"{out}/coverage", OUTPUT).read().where("start_pos = 0"), "name", "end_pos")
+    assert bins == [("a", 10), ("b", 10), ("g", 25)]
+    assert delivered == {
+        **dict.fromkeys(["a", "b", "g", "alignments/merged/g/total"], 2),
+        **{f"alignments/individual/{track}": 1 for track in ("a/total", "a/small", "b/total", "b/large")},
+        **{f"spikein/individual/a/{size}": 2 for size in ("total", "small")},
+        **{f"spikein/merged/g/{size}": 2 for size in ("total", "small", "large")},
+    }
+    assert [len(list(out.glob(f"files/*/v*/*/*.{kind}"))) for kind in ("bam", "bai", "bw")] == [7, 7, 9]
+    assert "b\ttotal\tno_factor" in text_of(*out.glob("files/spikein/v*/empty_tracks"))
+    assert len(list(out.glob("files/spikein_factors/v*/factors_*/*.tsv"))) == 2
+
+    finished = snapshot(out)
+    assert deliver_results_folder(spark, data, out, settings).count() == 16 and snapshot(out) == finished
+    stricter = deliver_results_folder(spark, data, out, replace(settings, large_from=300))
+    assert rows(stricter.where("frag_size = 'large'"), "n_rows") == [(0,)] * 5
+    rewritten = {path.name for path in snapshot(out).keys() - finished if path.suffix in (".bam", ".bw")}
+    assert rewritten == {"a.large.bam", "b.large.bam", "a.large.bw", "b.large.bw", "g.large.bw"}
+
+    (tmp_path / "sheet.tsv").write_text("\t".join(HEADINGS))
+    (bam,), (track,) = out.glob("files/*/v*/merged/g.total.bam"), out.glob("files/*/v*/merged/g.small.bw")
+    inputs = [f"--sheet={tmp_path}/sheet.tsv", f"--bam={bam}", f"--tracks={track}"]
+    cli.main(["import", f"--data={tmp_path}/back", *inputs])
+    assert rows(spark.read.parquet(f"{tmp_path}/back/alignments.parquet"), "tlen") == [(10,), (200,)]
+    loaded = rows(spark.read.parquet(f"{tmp_path}/back/signal_tracks.parquet"))
+    assert loaded == [("g", "small", "c", 0, 10, 1.5), ("g", "small", "c", 10, 40, -0.5)]
+
+
+def test_called_peaks_lead_to_a_count_matrix_and_to_the_jobs_on_stored_peaks(spark, tmp_path):
+    wanted = {"sample_group": "g", "call_peaks": True, "peak_type": "narrow"}
+    units = sheet({"sample_name": "a", **wanted}, {"sample_name": "b", **wanted}, {"sample_name": "igg"})
+    piles = {("a", 20_001): 30, ("a", 60_001): 30, ("b", 20_051): 20, ("igg", 5): 2, ("stray", 20_001): 1}
+    records = [record(sample_name=name, pos=pos, tlen=100) for (name, pos), n in piles.items() for _ in range(n)]
+    data = write_tables(tmp_path / "data", alignments=records, chrom_sizes=sizes(c=99_000), sample_sheet=units)
+
+    counts = alignments_to_count_matrix(spark, data, tmp_path / "out")
+    region = ("narrow", "c", 20_000, 20_150, 1)
+    assert rows(counts) == [(*region, "a", 30, 5e5), (*region, "b", 20, 1e6), (*region, "igg", 0, 0)]
+    (folder,), finished = tmp_path.glob("out/count_matrix/v*"), snapshot(tmp_path / "out")
+    assert text_of(folder / "regions/peak_type=narrow") == "c\t20000\t20150\n"
+    assert [line.split("\t")[3:] for line in text_of(folder / "counts").splitlines()] == [
+        ["end_pos", "a", "b", "igg"],
+        ["20150", "30", "20", "0"],
+    ]
+    assert set(rows(filter_peaks_by_replicates(spark, folder), "start_pos")) == {(20_000,)}
+    assert rows(alignments_to_count_matrix(spark, data, tmp_path / "out")) == rows(counts)
+    assert snapshot(tmp_path / "out") == finished
+
+
+def import_results(folder, **changed):
+    """Import a user's peak and track files, some of them `changed`, and return the data folder."""
+    narrow = "c\t{}\t{}\tp\t9\t.\t2.5\t-1\t3\t5\n".format
+    replicates = (f"{name}\tu\ta\tb\t\tPE\tTRUE\t\tnarrow\ttf" for name in ("r1", "r_small"))
+    contents = {
+        "sheet": {"sheet.tsv": "\n".join(["\t".join(HEADINGS), *replicates])},
+        "chrom-sizes": {"genome.sizes": "c\t100"},
+        "keep-chroms": {"keep.txt": "c"},
+        "peaks": {
+            "tf_peaks.narrowPeak": narrow(0, 30) + narrow(60, 90),
+            "r1_peaks.narrowPeak": narrow(0, 30) + narrow(60, 90),
+            "r_small.narrowPeak": narrow(20, 40),
+        },
+        "tracks": {
+            "r_small.bedGraph": "track name=x\nc\t0\t20\t3\nc\t20\t40\t2\nc\t40\t60\t1\n",
+            "tf_large.bdg": "c\t0\t20\t1\n",
+        },
+    }
+    options = []
+    for option, files in contents.items():
+        options.append(f"--{option}")
+        for name, text in (files | changed.get(option, {})).items():
+            (folder / name).write_text(text)
+            options.append(str(folder / name))
+    cli.main(["import", f"--data={folder}/data", *options])
+    return f"{folder}/data"
+
+
+def test_a_user_s_peak_and_track_files_feed_the_jobs(spark, tmp_path):
+    data = import_results(tmp_path)
+    assert rows(filter_peaks_by_replicates(spark, data), "sample_group", "end_pos", "p_score") == [("tf", 30, None)]
+    assert rows(zscore_tracks(spark, data), "score") == [(None,), (-1,), (0,), (1,)]
+    assert rows(reproducible_peak_signal(spark, data)) == [
+        ("r_small", "total", "tf", "narrow", "c", 0, 30, 30, pytest.approx(2 / 3), 1),
+        ("tf", "large", "tf", "narrow", "c", 0, 30, 0, None, None),
+    ]
+
+
+# These files are deliberately damaged for the test.
+@pytest.mark.parametrize(
+    "option, name, text",
+    [
+        ("peaks", "cut.broadPeak", "c\t0\t5\n"),
+        ("tracks", "nan.bdg", "c\t0\t5\tNaN\n"),
+        ("tracks", "stacked.bdg", "c\t0\t5\t1\nc\t4\t9\t1\n"),
+    ],
+)
+def test_a_faulty_file_is_rejected_by_name(spark, tmp_path, option, name, text):
+    with pytest.raises(Exception, match=name):
+        import_results(tmp_path, **{option: {name: text}})
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
