@@ -11,7 +11,7 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,16 +76,20 @@ class OutputStore:
         stamps = self.stamps
         return {key: stamp for key, stamp in wanted.items() if stamps.get(key) != stamp}
 
-    def publish(self, stamps: Mapping[Key, str], write: Callable[[str], DataFrame]) -> None:
+    def publish(
+        self, stamps: Mapping[Key, str], write: Callable[[str], DataFrame], retired: Collection[Key] = ()
+    ) -> None:
         """Replace or add the outputs in `stamps`; a key that gets no rows becomes empty.
 
-        `write` fills the version folder it is given and returns the table stored in it.
+        `write` fills the version folder it is given and returns the table stored in it. The
+        `retired` outputs leave the manifest in the same step.
         """
         generation = self._generation + 1
         version = f"v{generation:04d}-{uuid.uuid4().hex[:8]}"
         log.info("building %d output(s) in %s/%s", len(stamps), self.path, version)
         schema = write(f"{self.path}/{version}").schema
-        entries = self._entries | {key: _Entry(version, stamp) for key, stamp in stamps.items()}
+        entries = {key: entry for key, entry in self._entries.items() if key not in retired}
+        entries |= {key: _Entry(version, stamp) for key, stamp in stamps.items()}
         manifest = {"schema": schema.jsonValue(), "outputs": sorted(entries.items())}
         files.create_text(self.spark, self._manifest_path(generation), json.dumps(manifest))
         self._generation, self._schema, self._entries = generation, schema, entries

@@ -98,22 +98,23 @@ class SumTable:
             return
         store.drop_own_replaced_versions()
         with scratch(store.spark):
-            parts, emptied = [materialize(increments)], []
+            parts, retired = [materialize(increments)], []
             if not (n_rows := parts[0].count()):
                 return
             for key in sorted(store.stamps):
                 if key <= _tier(n_rows):
                     parts.append(store.read([key]).drop("tier"))
-                    emptied.append(key)
+                    retired.append(key)
                     n_rows += parts[-1].count()
             keys, tier = self._keys(increments), _tier(n_rows)
             # All parts are sums already, so one range exchange serves the merge and the file layout.
             merged = aggregate(split_into_ranges(union(*parts), keys, split_ties=False), keys, **self._totals)
             labelled = assign(merged, tier=quoted(*tier))
-            store.publish(
-                dict.fromkeys([*emptied, tier], str(batch_id)),
-                lambda folder: write_ranges(labelled, f"{folder}/{TABLE}", store.by, keys),
-            )
+
+            def write(folder: str) -> DataFrame:
+                return write_ranges(labelled, f"{folder}/{TABLE}", store.by, keys)
+
+            store.publish({tier: str(batch_id)}, write, retired)
 
     def _keys(self, df: DataFrame) -> list[str]:
         return [name for name in df.columns if name not in self._totals]

@@ -44,11 +44,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` now, as a work table, and return a scan of that table."""
+    """Compute `df` now, as a work table, and return a scan of that table.
+
+    The table lasts as long as the enclosing `scratch` block or, outside of one, as the application.
+    """
     spark = df.sparkSession
     scope = _scratch.get()
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "work")
     df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    if not scope:
+        fs, location = hadoop_path(spark, path)
+        fs.deleteOnExit(location)
     return spark.read.schema(df.schema).parquet(path)
 
 

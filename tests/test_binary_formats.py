@@ -201,7 +201,7 @@ def read_bigwig(path):
         index_magic, _, n_blocks, *extent = Cursor(data, at).take("2IQ4I")
         found = list(indexed_blocks(data, at + 48, (tuple(extent[:2]), tuple(extent[2:]))))
         assert (index_magic, n_blocks) == (0x2468ACE0, len(found))
-        assert max(len(block) for _, block in found) <= buffer_size
+        assert all(len(block) <= buffer_size for _, block in found)
         return found
 
     runs = []

@@ -1,23 +1,31 @@
-"""Every job whose result SQL can state must return exactly what DuckDB does."""
+"""Every job whose result SQL can state must return exactly what DuckDB does.
+
+They run on `odd`, the copy of the tables with nulls, repeated rows and repeated keys, or on the
+plain tables where there is no such copy.
+"""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from chromaloom.cli import jobs
-from tests.support import assert_same_rows, statement_of
+from tests.support import assert_same_rows, duckdb_tables, statement_of
 
 STATEMENTS = {name: statement for name, job in jobs().items() if (statement := statement_of(job))}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected jobs, run a few at a time since small ones mostly wait for planning."""
+    """The selected jobs and their SQL, run a few at a time since small ones mostly wait for planning."""
+    odd = Path(data_dir).with_name("odd")
+    tables = str(odd) if odd.is_dir() else data_dir
 
     def run(name):
-        result = jobs()[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        result = jobs()[name](spark, tables)
+        expected = duckdb_tables(tables).sql(STATEMENTS[name]).to_arrow_table()
+        return result.toArrow(), expected, result._jdf.queryExecution().executedPlan().toString()
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(4)
@@ -26,9 +34,8 @@ def results(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(results, duck, name):
-    expected = duck.sql(STATEMENTS[name]).to_arrow_table()
-    actual, plan = results[name].result()
+def test_job_matches_its_sql(results, name):
+    actual, expected, plan = results[name].result()
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
