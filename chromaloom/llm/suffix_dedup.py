@@ -187,8 +187,8 @@ def _cut(texts: DataFrame, spans: DataFrame) -> DataFrame:
     # Casts between binary and string leave the bytes as they are; only strings can be joined in one go.
     gaps = (
         "zip_with(array_prepend(spans.stop, 0), array_append(spans.start, n_bytes), "
-        "(low, high) -> string(substring(text, low + 1, high - low)))"
-    )
-    return measured.selectExpr(
-        "doc_id", "bigint(n_bytes) AS n_bytes", "spans", f"binary(array_join({gaps}, '')) AS kept"
+        "(low, high) -> string(substring(whole, low + 1, high - low)))"
     )
+    # A binary column is copied each time it is read, but a lambda's argument is not.
+    kept = f"transform(array(text), whole -> binary(array_join({gaps}, '')))[0] AS kept"
+    return measured.selectExpr("doc_id", "bigint(n_bytes) AS n_bytes", "spans", kept)
