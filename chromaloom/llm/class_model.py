@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chromaloom.llm.batches import Words, blocks, lists_of
 from chromaloom.llm.exchange import exchange_classes
-from chromaloom.llm.frames import store, sum_of_counts, texts_of
+from chromaloom.llm.frames import look_up, store, sum_of_counts, texts_of
 from chromaloom.utils.sql import aggregate, assign
 
 # Ends every text and stands before its first word. No word is empty, so none can be taken for it.
@@ -117,7 +117,7 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     partial = store(_score_cached(texts_of(documents), model).withColumn("row", F.monotonically_increasing_id()))
     uses = partial.selectExpr("row", "inline(arrays_zip(other_words, other_uses)) AS (word, uses)")
     others = aggregate(
-        uses.join(model.word_counts.hint("merge"), "word"),
+        look_up(uses, model.word_counts, "word", "n", "row", "octet_length(word)").where("n IS NOT NULL"),
         ["row"],
         other_known="sum(uses)",
         other_gain=f"sum(uses * log10(1 + double(n) / {SMOOTHING}))",
