@@ -36,7 +36,7 @@ _COMPARISONS_AT_ONCE = 2**20
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, slice_rows: int = 2_000
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, slice_rows: int = 20_000
 ) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row, with the fingerprint as a signed long.
 
@@ -44,7 +44,8 @@ def near_duplicate_groups(
     least id that links lead to. Null and wordless texts have fingerprint 0 and link like any
     other. Repeated rows each get the same answer; a row without an id joins the documents of its
     own fingerprint. Other columns are ignored, and an empty table gives an empty result.
-    `slice_rows` only decides when the comparisons at one anchor are shared among tasks.
+    `slice_rows` only decides when the comparisons at one anchor are shared among tasks. It should
+    exceed an anchor's usual load, which is one row for every four million documents.
     """
     if shingle_words < 1 or not 0 <= max_distance <= 7:
         raise ValueError("shingles need a word or more, and max_distance must be from 0 to 7")
