@@ -18,16 +18,20 @@ _DRAWERS = 256
 
 
 def drop_boilerplate_lines(
-    documents: DataFrame, host: str | Column = "source", max_ratio: float = 0.02, min_pages: int = 3
+    documents: DataFrame,
+    host: str | Column = "source",
+    max_ratio: float = 0.02,
+    min_pages: int = 3,
+    count_as: str | None = None,
 ) -> DataFrame:
-    """Every row with the boilerplate cut from its `text`, and the count in `n_dropped_lines`.
+    """Every row with the boilerplate cut from its `text`, and those lines counted in the column `count_as`.
 
     A line goes if over `max_ratio` of its host's pages, and at least `min_pages`, contain it; a
     line exactly at the ratio stays. Lines end at line feeds and are compared, without the white
     space around them, by a 64-bit hash. Blank lines stay. Every row is a page, repeated rows and
     null texts included, and the rows without a host form one site. A null text stays null, and a
-    page of nothing but boilerplate becomes empty. Other columns pass through, except that an
-    earlier `n_dropped_lines` is replaced. An empty table gives an empty result.
+    page of nothing but boilerplate becomes empty. Other columns pass through, except that one
+    named like `count_as` is replaced. An empty table gives an empty result.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
@@ -42,11 +46,9 @@ def drop_boilerplate_lines(
 
     split = matched.select("page", "drawers", F.split("page.text", "\n").alias("lines"))
     judged = split.select("page", F.array_size("lines").alias("n_lines"), F.filter("lines", stays).alias("kept"))
-    cleaned = (
-        F.col("page")
-        .withField("text", F.array_join("kept", "\n"))
-        .withField("n_dropped_lines", F.expr("bigint(coalesce(n_lines - array_size(kept), 0))"))
-    )
+    cleaned = F.col("page").withField("text", F.array_join("kept", "\n"))
+    if count_as:
+        cleaned = cleaned.withField(count_as, F.expr("bigint(coalesce(n_lines - array_size(kept), 0))"))
     return judged.select(cleaned.alias("page")).select("page.*")
 
 

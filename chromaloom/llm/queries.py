@@ -70,7 +70,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate within its source."""
-    cleaned = line_dedup.drop_boilerplate_lines(read_table(spark, data_dir, "documents"))
+    cleaned = line_dedup.drop_boilerplate_lines(read_table(spark, data_dir, "documents"), count_as="n_dropped_lines")
     return cleaned.selectExpr("doc_id", "source", "text", "bigint(length(text)) AS n_chars", "n_dropped_lines")
 
 

@@ -30,7 +30,7 @@ PAGES = [
 def test_lines_go_only_where_their_site_repeats_them(spark, monkeypatch, limit):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
     corpus = with_clashes(local_frame(spark, [(i, *page[:2]) for i, page in enumerate(PAGES)], SCHEMA))
-    cleaned = drop_boilerplate_lines(corpus, max_ratio=0.5, min_pages=2)
+    cleaned = drop_boilerplate_lines(corpus, max_ratio=0.5, min_pages=2, count_as="n_dropped_lines")
     dropped = [2, 1, 1, 0, 0, 0, 0, 20_000, 20_000]
     assert cleaned.columns == [*corpus.columns, "n_dropped_lines"]
     assert rows(cleaned, "doc_id", "text", "site", "n_dropped_lines") == [
@@ -41,9 +41,9 @@ def test_lines_go_only_where_their_site_repeats_them(spark, monkeypatch, limit):
 
 def test_repeated_rows_are_pages_and_a_second_pass_replaces_the_count(spark):
     corpus = local_frame(spark, [(1, "a", "same")] * 3 + [(None, "a", "other")], SCHEMA)
-    once = drop_boilerplate_lines(corpus)
+    once = drop_boilerplate_lines(corpus, count_as="n")
     assert rows(once) == [(None, "a", "other", 0), *[(1, "a", "", 1)] * 3]
-    assert rows(drop_boilerplate_lines(once)) == [(None, "a", "other", 0), *[(1, "a", "", 0)] * 3]
+    assert rows(drop_boilerplate_lines(once, count_as="n")) == [(None, "a", "other", 0), *[(1, "a", "", 0)] * 3]
 
 
 def test_an_empty_table(spark):
