@@ -22,8 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that are boilerplate within their source, and recount `n_chars`. Every row stays."""
-    cleaned = line_dedup.drop_boilerplate_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
+    return line_dedup.drop_boilerplate_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
