@@ -20,7 +20,7 @@ from chromaloom.operators.intervals import (
     with_shared_edges,
 )
 from chromaloom.schemas import GROUP, INTERVAL, PEAK_GROUP, SAMPLE, TRACK
-from chromaloom.utils.sizing import broadcast_if_small, for_each, pin, where_listed
+from chromaloom.utils.sizing import broadcast_if_small, for_each, lookup_table, pin, where_listed
 from chromaloom.utils.sql import aggregate, assign, over
 from chromaloom.utils.workspace import materialize
 
@@ -132,7 +132,7 @@ def count_matrix(fragments: DataFrame, regions: DataFrame) -> DataFrame:
     """Each sample's fragments in each of the stored regions, zero counts included."""
     keys = [*regions.columns, *SAMPLE]
     as_regions = {"other_start": "start_pos", "other_end": "end_pos"}
-    touched = overlap_join(fragments, regions).drop(*as_regions.values()).withColumnsRenamed(as_regions)
+    touched = overlap_join(fragments, lookup_table(regions)).drop(*as_regions.values()).withColumnsRenamed(as_regions)
     counts = aggregate(touched, keys, n_fragments="count(*)")
     cells = for_each(regions, pin(aggregate(fragments, SAMPLE, library="count(*)")))
     return cells.join(counts, keys, "left").fillna(0, ["n_fragments"]).selectExpr(
