@@ -55,6 +55,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# No character has a number this long, and Python refuses to convert the longest.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Tags nested deeper than this only separate blocks. Their text is kept.
 _MAX_DEPTH = 100
@@ -107,18 +109,21 @@ class _TreeBuilder:
         self._open = [Node(ROOT, ROOT)]
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._in_link = False
+        # How many elements were open when the current link began, or 0 outside of one.
+        self._link_depth = 0
         self._suspects: set[Node] = set()
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(text := unescape(raw))
-        if self._in_link:
+        self._pieces.append(text := unescape(_OVERLONG_NUMBER.sub("\ufffd", raw)))
+        if self._link_depth:
             self._link_chars += len(text.strip())
 
     def add_tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag == "a":
+            self._link_depth = len(self._open) if not closing and "href" in attributes.lower() else 0
         if tag in _INLINE:
-            self._in_link = not closing and "href" in attributes.lower() if tag == "a" else self._in_link
-        elif tag in _WITHOUT_CONTENT:
+            return
+        if tag in _WITHOUT_CONTENT:
             self._pieces.append(" ")
         elif closing:
             self._end_text()
@@ -174,6 +179,8 @@ class _TreeBuilder:
         node = self._open.pop()
         self._open[-1].chars += node.chars
         self._open[-1].landmarks |= node.landmarks
+        if self._link_depth > len(self._open):
+            self._link_depth = 0
         # Unnamed boxes are told apart by what they begin with.
         if node.label in ("div", "td") and node.children:
             node.label += f">{node.children[0].tag}"

@@ -77,10 +77,11 @@ def test_only_the_wrapper_tells_an_unmarked_template_from_the_article():
         ("<form><div class=with-sidebar><h1>Title</h1><p>Body</p><div id=sidebar>x</div></div></form>", "Title Body"),
         ("<div class=q>an advert</div><article><h1></h1><p></article><footer>c</footer>", ""),
         ("<div class=has-sidebar><h2 id=related-work>Work</h2><p>Body</p></div>", "Work Body"),
+        (f"<ul><li><a href=x>left open</ul><div>text &#{'9' * 5_000};</div>", "text \ufffd"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<p>word</p><h2>x</h2>" * 5_000, " ".join(["word x"] * 5_000)),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_single_pages_and_sites_of_their_copies(page, text):
     assert texts_of(page) == [text] and texts_of(*[page] * 3) == [text] * 3
