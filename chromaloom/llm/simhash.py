@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from chromaloom.llm.batches import blocks, ranges, runs, slices_by_weight, whole_groups
 from chromaloom.llm.components import connected_components, unite
-from chromaloom.llm.frames import join_side, look_up, store, texts_of, with_group_min, without
+from chromaloom.llm.frames import look_up, store, texts_of, with_group_min, without
 from chromaloom.utils.sizing import spread
 from chromaloom.utils.sql import aggregate, assign
 
@@ -52,7 +52,7 @@ def near_duplicate_groups(
     prints = store(fingerprints(documents, shingle_words))
     distinct = aggregate(prints.where("doc_id IS NOT NULL"), ["fingerprint"], doc_id="min(doc_id)")
     stars = connected_components(_links(distinct, max_distance, slice_rows))
-    reached = prints.join(join_side(stars.withColumnRenamed("node", "doc_id")), "doc_id", "left")
+    reached = prints.join(stars.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
     labelled = with_group_min(reached, "fingerprint", "coalesce(parent, doc_id)", "component_id")
     return labelled.select("doc_id", "fingerprint", "component_id")
 
