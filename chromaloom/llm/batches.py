@@ -19,16 +19,13 @@ def slices_by_weight(weights: np.ndarray, budget: int) -> list[slice]:
     return [slice(low, high) for low, high in pairwise([0, *cuts.tolist(), len(weights)]) if high > low]
 
 
-def text_slices(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> list[slice]:
-    """Slices of about `max_bytes` of text. A text is never cut."""
-    return slices_by_weight(pc.binary_length(texts).to_numpy(), max_bytes)
-
-
 def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in non-empty batches with about `max_bytes` in their `text` column."""
+    """The rows in non-empty batches with about `max_bytes` in their `text` column. A text is never cut."""
     for batch in batches:
-        for rows in text_slices(batch["text"], max_bytes):
+        for rows in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch[rows]
+            # Workers outlive their tasks, and Arrow would keep their peak memory for as long.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

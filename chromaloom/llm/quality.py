@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chromaloom.llm.batches import Words, text_slices
+from chromaloom.llm.batches import Words, blocks
 from chromaloom.llm.decision_list import Rule, as_sql, learn_rules
-from chromaloom.llm.frames import labelled_texts, readable
+from chromaloom.llm.frames import labelled_texts, readable, texts_of
 from chromaloom.utils.sql import assign
 
 # Counts of the characters, within words, that match a pattern.
@@ -39,6 +40,8 @@ RATIOS = {
     "words_per_line": "n_words / greatest(n_lines, 1)",
 }
 BASE_RULE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
+# Texts share little work here, and small blocks keep the hash tables in the processor's cache.
+_BLOCK_BYTES = 2**20
 
 
 def learn_quality_rules(
@@ -50,7 +53,7 @@ def learn_quality_rules(
     Null labels are skipped and repeated rows count once. Without both kinds of label there is no rule.
     """
     labelled = labelled_texts(documents, labels, "quality", max_training_rows)
-    passing = _measure(labelled, "doc_id", "label").where(f"NOT ({base_rule})")
+    passing = _measure(labelled).where(f"NOT ({base_rule})")
     rows = passing.select(F.xxhash64("doc_id").alias("turn"), "label", "n_words", *RATIOS).dropDuplicates(["turn"])
     sample = rows.toArrow().sort_by("turn")
     features = {name: sample[name].to_numpy().astype(float) for name in (*RATIOS, "n_words")}
@@ -66,13 +69,15 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule], base_rule: str =
     text has no words, so all its figures are 0. Repeated rows are each judged. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    return _with_verdict(_measure(documents, "doc_id"), rules, base_rule)
+    return _with_verdict(_measure(texts_of(documents)), rules, base_rule)
 
 
 def drop_low_quality(documents: DataFrame, rules: Sequence[Rule], base_rule: str = BASE_RULE) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns. It needs no shuffle."""
-    judged = _with_verdict(_measure(documents, F.struct("*").alias("document")), rules, base_rule)
-    return judged.where("kept").select("document.*")
+    """The rows that `judge_quality` keeps, with all their columns and valid UTF-8. It needs no shuffle."""
+    others = F.struct("*").withField("text", F.isnotnull("text")).alias("others")
+    measured = _measure(documents.select(others, readable("text").alias("text")), keep_text=True)
+    restored = F.col("others").withField("text", F.when(F.col("others.text"), F.col("text")))
+    return _with_verdict(measured, rules, base_rule).where("kept").select(restored.alias("row")).select("row.*")
 
 
 def _with_verdict(measured: DataFrame, rules: Sequence[Rule], base_rule: str) -> DataFrame:
@@ -80,16 +85,19 @@ def _with_verdict(measured: DataFrame, rules: Sequence[Rule], base_rule: str) ->
     return assign(ruled, kept="NOT base_failed AND rejected_by IS NULL")
 
 
-def _measure(documents: DataFrame, *carried: str | Column) -> DataFrame:
-    @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
-    def text_counts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_count(texts[rows]) for rows in text_slices(texts)])
+def _measure(texts: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Add the COUNTS and RATIOS of `text`."""
+    carried = (texts if keep_text else texts.drop("text")).schema
 
-    counted = documents.select(*carried, text_counts(readable("text")).alias("counts"))
-    return assign(counted.select("*", "counts.*").drop("counts"), **RATIOS)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, _BLOCK_BYTES):
+            yield pa.record_batch({name: block[name] for name in carried.names} | _count(block["text"]))
 
+    counts = StructType.fromDDL(", ".join(f"{name} long" for name in COUNTS))
+    return assign(texts.mapInArrow(measure, StructType([*carried, *counts])), **RATIOS)
 
-def _count(texts: pa.Array) -> pa.StructArray:
+
+def _count(texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words.of(texts)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()
     counts = {"n_words": words.lengths, "word_chars": words.sum_per_text(lengths[words.codes])}
@@ -118,4 +126,4 @@ def _count(texts: pa.Array) -> pa.StructArray:
     lines = [list(filter(bytes.strip, text.split(b"\n"))) for text in texts.cast(pa.large_binary()).to_pylist()]
     counts["n_lines"] = np.array([len(own) for own in lines])
     counts["n_dup_lines"] = counts["n_lines"] - [len(set(own)) for own in lines]
-    return pa.StructArray.from_arrays([counts[name].astype(np.int64) for name in COUNTS], COUNTS)
+    return {name: counts[name].astype(np.int64) for name in COUNTS}

@@ -193,12 +193,13 @@ def _fit_lexicon(sample: DataFrame, settings: ToxicitySettings) -> Lexicon:
     share = counts.selectExpr("(sum(n_toxic) + 1) / (sum(n_toxic + n_clean) + 2)").first()[0] or 0.5
     weights = Lexicon(pa.table({}), share, settings)
 
-    @F.arrow_udf("double")
-    def log_odds(n_toxic: pa.Array, n_clean: pa.Array) -> pa.Array:
-        return pa.array(weights.log_odds(n_toxic.to_numpy(), n_clean.to_numpy()))
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at_best = weights.log_odds(batch["n_toxic"].to_numpy(), batch["least_clean"].to_numpy())
+            yield batch.append_column("at_best", pa.array(at_best)).filter(at_best > 0)
 
-    rated = counts.where("n_toxic > 0").withColumn("at_best", log_odds("n_toxic", "least_clean"))
-    best = rated.where("at_best > 0").orderBy(F.desc("at_best"), "stem").limit(settings.max_stems)
+    rated = counts.where("n_toxic > 0").mapInArrow(promising, f"{counts.schema.toDDL()}, at_best double")
+    best = rated.orderBy(F.desc("at_best"), "stem").limit(settings.max_stems)
     return Lexicon(best.select("stem", "n_toxic", "n_clean").toArrow().combine_chunks(), share, settings)
 
 
