@@ -18,8 +18,8 @@ def reverse_complement(bases: str) -> str:
 
 
 def normalized(bases: str) -> str:
-    """Upper-case bases, with N for every character that is not A, C, G or T."""
-    return f"upper(regexp_replace({bases}, '[^ACGTacgt]', 'N'))"
+    """The bases with N for every character that is not A, C, G or T in either case."""
+    return f"regexp_replace({bases}, '[^ACGTacgt]', 'N')"
 
 
 def digits(bases: str) -> str:

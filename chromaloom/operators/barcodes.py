@@ -17,7 +17,7 @@ def barcode_hits(pairs: DataFrame, panel: DataFrame, ignore_case: bool) -> DataF
     spaced so that exactly one starts in the first half of any occurrence. Only a probe that is
     part of a barcode leads to a full comparison.
     """
-    shortest = panel.selectExpr("coalesce(min(length(barcode_seq)), 1)").first()[0]
+    shortest = panel.coalesce(1).selectExpr("coalesce(min(length(barcode_seq)), 1)").first()[0]
     width = (shortest + 1) // 2
     stride = shortest - width + 1
     parts = assign(

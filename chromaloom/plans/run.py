@@ -93,7 +93,7 @@ class Run:
 
     @property
     def genome_size(self) -> int:
-        return self.settings.genome_size or self.kept.selectExpr("sum(chrom_size)").first()[0] or 1
+        return self.settings.genome_size or self.kept.coalesce(1).selectExpr("sum(chrom_size)").first()[0] or 1
 
     @property
     def quality_rule(self) -> str:
