@@ -23,6 +23,11 @@ def table():
     return multilingual_ranks()
 
 
+def library_for(table):
+    ranks = {token: rank for rank, token in enumerate(table.spellings.to_pylist())}
+    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def merge_one_by_one(word, ranks):
     parts = [word] if word in ranks else [bytes([byte]) for byte in word]
     while options := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
@@ -43,8 +48,7 @@ def test_replay_is_exact_even_if_long_tokens_rank_before_their_parts(tokens, wor
 
 
 def test_ids_equal_the_library_s_and_decode_to_the_text(spark, table):
-    ranks = {token: rank for rank, token in enumerate(table.spellings.to_pylist())}
-    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = library_for(table)
     assigned = [chr(point) for point in range(0x30000) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
     rng = random.Random(5)
     mixed = "".join(f"{char}{rng.choice(['', ' ', '  ', 'a', '1', '.'])}" for char in assigned[:9000] + assigned[::37])

@@ -1,8 +1,13 @@
 """The corpus jobs and the pipeline on the shared tables."""
 
+import html
+import re
 import zlib
+from hashlib import sha256
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -11,12 +16,21 @@ from chromaloom.llm import queries, queries_sql
 from chromaloom.llm.frames import store
 from chromaloom.utils.sizing import local_frame
 from tests.llm.corpus import ODD_TEXTS, with_clashes, with_repeats
+from tests.llm.test_bpe import library_for
 from tests.llm.test_simhash import components, fingerprint
+from tests.llm.test_suffix_dedup import brute_force
 from tests.support import assert_same_rows, rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+@pytest.fixture(scope="module")
+def data_dir(data_dir):
+    """The copy of the tables that has nulls, where there is one."""
+    odd = Path(data_dir).with_name("odd")
+    return str(odd) if odd.is_dir() else data_dir
+
+
 @pytest.fixture(scope="module")
 def tables(data_dir):
     connection = duckdb.connect()
@@ -25,6 +39,11 @@ def tables(data_dir):
     return connection
 
 
+@pytest.fixture(scope="module")
+def entries(tables):
+    return tables.sql("SELECT doc_id, coalesce(text, '') FROM documents ORDER BY doc_id").fetchall()
+
+
 def assert_matches(result, tables, statement):
     expected = tables.sql(statement).to_arrow_table()
     assert_same_rows(result.select(expected.column_names), expected)
@@ -39,10 +58,38 @@ def test_job_matches_its_sql(spark, data_dir, tables, job, statement):
     assert_matches(job(spark, data_dir).toArrow(), tables, statement)
 
 
+def test_fingerprints_and_groups_equal_brute_force(spark, data_dir, entries):
+    ids, prints = [doc_id for doc_id, _ in entries], [fingerprint(text) for _, text in entries]
+    expected = [(doc_id, f"{bits:016x}", ids[root]) for doc_id, bits, root in zip(ids, prints, components(prints))]
+    assert rows(queries.simhash_groups(spark, data_dir)) == expected
+
+
+def test_token_digests_equal_the_library_s(spark, data_dir, entries):
+    library = library_for(queries.multilingual_ranks())
+    encoded = ((doc_id, np.array(library.encode_ordinary(text), "<u4"), text.encode()) for doc_id, text in entries)
+    expected = [(doc_id, len(ids), sha256(ids).hexdigest(), sha256(text).hexdigest()) for doc_id, ids, text in encoded]
+    assert rows(queries.bpe_round_trip(spark, data_dir)) == expected
+
+
+def test_removed_repeats_equal_brute_force(spark, data_dir, entries):
+    assert rows(queries.repeated_substrings(spark, data_dir)) == [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in brute_force(entries, 100)
+    ]
+
+
+def test_the_main_text_is_that_of_the_article_element(spark, data_dir, tables):
+    articles = "SELECT page_id, regexp_extract(coalesce(html, ''), '(?s)<article>.*</article>') FROM pages ORDER BY 1"
+    assert rows(queries.page_main_text(spark, data_dir), "page_id", "text") == [
+        (page_id, " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()))
+        for page_id, article in tables.sql(articles).fetchall()
+    ]
+
+
 def test_quality_statistics_match_their_sql_and_verdicts_the_labels(spark, data_dir, tables):
     verdicts = queries.quality_verdicts(spark, data_dir).toArrow()
     assert_matches(verdicts, tables, queries_sql.TEXT_STATISTICS)
-    judged = verdicts.to_pandas().merge(tables.sql("FROM labels").df()).query("not base_failed")
+    judged = verdicts.to_pandas().merge(tables.sql("FROM labels").df().dropna()).query("not base_failed")
     assert (judged.kept == judged.quality).mean() > 0.98
 
 
@@ -56,10 +103,10 @@ def test_unigram_scores_match_their_sql_and_classes_beat_them_on_held_out_texts(
 
 
 def test_toxicity_is_accurate_on_held_out_labels(spark, data_dir, tables):
-    scored = queries.toxicity_scores(spark, data_dir).toPandas().merge(tables.sql("FROM labels").df())
+    scored = queries.toxicity_scores(spark, data_dir).toPandas().merge(tables.sql("FROM labels").df().dropna())
     held_out = scored.query("held_out")
     assert scored.score.between(0, 1).all()
-    assert 2 * (held_out.predicted & held_out.toxic).sum() / (held_out.predicted + held_out.toxic).sum() > 0.7
+    assert 2 * (held_out.predicted & held_out.toxic).sum() / (held_out.predicted + held_out.toxic).sum() > 0.8
 
 
 def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, data_dir, tables):
