@@ -25,12 +25,15 @@ from pyspark.sql import DataFrame
 from chromaloom.llm.batches import blocks, byte_view, ranges, runs, whole_groups
 from chromaloom.llm.frames import join_side, look_up, store
 from chromaloom.llm.suffixes import longest_previous_factors, minimizer_runs, window_hashes
+from chromaloom.utils.sizing import shuffle_partitions
 from chromaloom.utils.sql import BEFORE, aggregate, assign, over, union
 
 _RUNS = "anchor long, lane int, copies int, doc_id long, start int, n_suffixes int"
 _FINDINGS = "doc_id long, start long, stop long, excerpt binary"
 _SCAN_BYTES = 16 * 2**20
 _SORT_BYTES = 16 * 2**20
+# An anchor is salted once it has more runs than an average partition, unless those are this few.
+_MIN_FAIR_SHARE = 1_000
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 100, bucket_runs: int = 50_000) -> DataFrame:
@@ -47,7 +50,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, bucket_runs: int
         raise ValueError("min_bytes must be positive")
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
     shared = store(_runs_with_shared_anchor(texts.where("doc_id IS NOT NULL"), min_bytes))
-    findings = store(_find_copies(_excerpts(texts, shared, min_bytes, bucket_runs), min_bytes))
+    fair_share = max(shared.count() // shuffle_partitions(texts.sparkSession), _MIN_FAIR_SHARE)
+    findings = store(_find_copies(_excerpts(texts, shared, min_bytes, min(bucket_runs, fair_share)), min_bytes))
     undecided = findings.where("excerpt IS NOT NULL").selectExpr(
         "xxhash64(excerpt) AS bucket", "false AS partial", "doc_id", "start", "excerpt"
     )
