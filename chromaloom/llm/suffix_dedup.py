@@ -51,7 +51,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, bucket_runs: int
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
     shared = store(_runs_with_shared_anchor(texts.where("doc_id IS NOT NULL"), min_bytes))
     fair_share = max(shared.count() // shuffle_partitions(texts.sparkSession), _MIN_FAIR_SHARE)
-    findings = store(_find_copies(_excerpts(texts, shared, min_bytes, min(bucket_runs, fair_share)), min_bytes))
+    # In text order, overlapping excerpts compress well. Storing them frees the shuffle of the texts.
+    excerpts = store(_excerpts(texts, shared, min_bytes, min(bucket_runs, fair_share)))
+    findings = store(_find_copies(excerpts, min_bytes))
     undecided = findings.where("excerpt IS NOT NULL").selectExpr(
         "xxhash64(excerpt) AS bucket", "false AS partial", "doc_id", "start", "excerpt"
     )
