@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from chromaloom.utils.sql import aggregate, assign
 END = ""
 # Added to the count of every word, of one unknown word per class, and of every class bigram.
 SMOOTHING = 0.5
-# Tasks hold the counts of this many of the commonest words, of at most this size. The rest is joined.
+# Tasks hold the counts of up to this many common words, of at most this size. The rest is joined.
 _CACHED_WORDS = 2**18
 _CACHED_WORD_BYTES = 64
 _ENDING_LENGTH = 3
@@ -93,9 +94,7 @@ def train_class_model(
         raise ValueError("the model needs two classes or more, and a symbol for endings")
     texts = texts_of(documents).select("text")
     word_counts = store(aggregate(texts.mapInArrow(_count_words, "word string, n long"), ["word"], n="sum(n)"))
-    short = word_counts.where(f"octet_length(word) <= {_CACHED_WORD_BYTES}")
-    ranked = short.orderBy(F.col("word") != END, F.desc("n"), "word").limit(_CACHED_WORDS)
-    commonest = ranked.toArrow().combine_chunks()
+    commonest = _commonest(word_counts)
     frequent = commonest.filter((pc.field("n") >= min_own_count) & (pc.field("word") != END))
     symbols = Symbols(pa.array([END, *frequent["word"][:max_own_symbols].to_pylist()]), n_endings)
 
@@ -138,6 +137,19 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _commonest(word_counts: DataFrame) -> pa.Table:
+    """The top of the vocabulary by falling count, as many whole bands of counts as fit the cache.
+
+    A histogram finds the limit, because a sort with a limit would send each partition's top to one task.
+    """
+    banded = assign(word_counts.where(f"octet_length(word) <= {_CACHED_WORD_BYTES}"), band="floor(8 * ln(n))")
+    bands = sorted(aggregate(banded, ["band"], n_words="count(*)").collect(), reverse=True)
+    totals = accumulate(row.n_words for row in bands)
+    too_low = next((row.band for row, total in zip(bands, totals) if total > _CACHED_WORDS), -1)
+    top = banded.where(f"band > {too_low}").select("word", "n").toArrow()
+    return top.sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def _tokens(texts: pa.Array) -> Words:
     """The lower-cased words of each text, and then END."""
     words = Words.of(pc.ascii_lower(texts))
