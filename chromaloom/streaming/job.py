@@ -94,19 +94,19 @@ class SumTable:
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Upsert: add to the sums of known keys and insert the others. A replayed batch changes nothing."""
         store = self.store
-        if any(int(stamp) >= batch_id for stamp in store.stamps.values()):
-            return
-        store.drop_own_replaced_versions()
         with scratch(store.spark):
+            # A replayed batch is computed too, because stateful steps before this one must see it again.
             parts, retired = [materialize(increments)], []
-            if not (n_rows := parts[0].count()):
+            sizes = [parts[0].count()]
+            if not sizes[0] or any(int(stamp) >= batch_id for stamp in store.stamps.values()):
                 return
+            store.drop_own_replaced_versions()
             for key in sorted(store.stamps):
-                if key <= _tier(n_rows):
+                if key <= _tier(sum(sizes)):
                     parts.append(store.read([key]).drop("tier"))
+                    sizes.append(parts[-1].count())
                     retired.append(key)
-                    n_rows += parts[-1].count()
-            keys, tier = self._keys(increments), _tier(n_rows)
+            keys, tier = self._keys(increments), _tier(max(sizes))
             # All parts are sums already, so one range exchange serves the merge and the file layout.
             merged = aggregate(split_into_ranges(union(*parts), keys, split_ties=False), keys, **self._totals)
             labelled = assign(merged, tier=quoted(*tier))
