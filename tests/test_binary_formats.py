@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from chromaloom import Settings
-from chromaloom.functions import bam_reading
+from chromaloom.functions import bam_reading, bigwig_bytes
 from chromaloom.functions.task_files import create_output
 from chromaloom.plans.alignments import export_indexed_bam
 from chromaloom.plans.tracks import export_browser_tracks, zscore_tracks
@@ -250,6 +250,18 @@ def test_bigwig_holds_the_runs_and_true_summaries(spark, tmp_path):
     assert "unknown\t1" in text_of(tmp_path / "reports/runs_outside_the_genome")
 
 
+def test_the_step_formats_of_other_writers_are_read(spark, tmp_path):
+    variable = struct.pack("<5I2BHIfIf", 0, 10, 45, 0, 5, 2, 0, 2, 10, 1.5, 40, 2.5)
+    fixed = struct.pack("<5I2BH2f", 0, 100, 130, 20, 10, 3, 0, 2, 3.5, 4.5)
+    packed = {(10, 45): zlib.compress(variable), (100, 130): zlib.compress(fixed)}
+    usual = dict.fromkeys(["zoom", "chrom_id", "bases", "lowest", "highest", "total", "squares"], 0) | {"n_items": 2}
+    blocks = [usual | {"start_pos": a, "end_pos": b, "n_bytes": len(data)} for (a, b), data in packed.items()]
+    leads, tail = bigwig_bytes.frame(blocks, [("c", 200)])
+    (tmp_path / "steps.bw").write_bytes(b"".join([leads[0], *packed.values(), tail]))
+    found = rows(bigwig.read_bigwig(local_frame(spark, [(f"file:{tmp_path}/steps.bw",)], "path string")))
+    assert found == [("c", 10, 15, 1.5), ("c", 40, 45, 2.5), ("c", 100, 110, 3.5), ("c", 120, 130, 4.5)]
+
+
 def test_null_z_scores_are_exported_as_gaps_and_reported(spark, data_dir, tmp_path):
     stored = zscore_tracks(spark, data_dir, tmp_path, Settings(track_exports=("bedgraph", "bigwig")))
     folder, scored = tmp_path / "zscore_tracks", stored.dropna()
