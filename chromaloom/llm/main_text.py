@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from chromaloom.llm.html_tokens import HEADINGS, HEADLINE, TEXT, Node
 from chromaloom.llm.wrappers import match, walk
@@ -20,13 +20,18 @@ _MENU_LINK_SHARE = 0.8
 _FIXED_TEXT_WEIGHT = 0.1
 # On fewer pages, a text may be the same by chance.
 _MIN_PAGES_TO_DROP = 3
+# A reply is signed with a name or date of at most this many characters on average.
+_MAX_BYLINE_CHARS = 40
+# A repeated record with one of these is a section, table or listing of the article rather than a reply.
+_EDITORIAL = HEADINGS | {"section", "table", "tr", "dl", "figure", "pre"}
 
 
 class SiteReader:
     """Extracts the main text of pages with what a wrapper knows about all pages of their site.
 
     The article is the innermost box that, over the whole site, holds most of the text that varies
-    and is not links. Within it, furniture, menus and the template's fixed texts are left out.
+    and is not links. Within it, furniture, menus, the template's fixed texts and the readers'
+    replies after the last paragraph are left out.
     """
 
     def __init__(self, wrapper: Node) -> None:
@@ -34,6 +39,7 @@ class SiteReader:
         self._known: dict[Node, tuple[float, int]] = {}
         for node in reversed(list(walk(wrapper))):
             self._known[node] = self._measure(node)
+        self._threads = set(_threads(wrapper)) if wrapper.count >= _MIN_PAGES_TO_DROP else set()
 
     def main_text(self, page: Node) -> str:
         box, described = page, self._wrapper
@@ -42,7 +48,8 @@ class SiteReader:
         # Where most of an article's text is fixed, the pages are copies rather than a template.
         content, fixed = self._measure(described)
         drop_fixed = self._wrapper.count >= _MIN_PAGES_TO_DROP and fixed < content
-        return " ".join(self._texts(box, described, drop_fixed))
+        parts = self._without_replies(list(zip(box.children, match(described, box))))
+        return " ".join(self._texts(box, parts, drop_fixed))
 
     def _is_fixed(self, slot: Node) -> bool:
         """Whether the same text stands here on most pages."""
@@ -90,12 +97,50 @@ class SiteReader:
             return None
         return best, options[best]
 
-    def _texts(self, element: Node, described: Node, drop_fixed: bool) -> Iterator[str]:
-        for child, node in zip(element.children, match(described, element)):
+    def _without_replies(self, parts: list[tuple[Node, Node]]) -> list[tuple[Node, Node]]:
+        """The parts of an article's box, less the threads that end it and the heading above them.
+
+        Records that more text follows, or that no headline and text precede, are the article itself.
+        """
+        if self._threads.isdisjoint(node for _, node in parts):
+            return parts
+
+        def is_body(child: Node, node: Node) -> bool:
+            content, fixed = self._measure(node)
+            return content > fixed and not (child.furniture or child.tag in HEADINGS or node in self._threads)
+
+        end = max((i + 1 for i, part in enumerate(parts) if is_body(*part)), default=0)
+        first = next((i for i in range(end, len(parts)) if parts[i][1] in self._threads), None)
+        if first is None or not any(HEADLINE in child.landmarks for child, _ in parts[:end]):
+            return parts
+        return parts[: first - 1 if parts[first - 1][0].tag in HEADINGS else first]
+
+    def _texts(self, element: Node, parts: Iterable[tuple[Node, Node]], drop_fixed: bool) -> Iterator[str]:
+        for child, node in parts:
             if child.tag != TEXT:
                 if not child.furniture:
-                    yield from self._texts(child, node, drop_fixed)
+                    yield from self._texts(child, zip(child.children, match(node, child)), drop_fixed)
                 continue
             is_menu = element.tag not in _PROSE and node.link_chars > _MENU_LINK_SHARE * node.chars
             if not is_menu and not (drop_fixed and self._is_fixed(node)):
                 yield child.text
+
+
+def _threads(wrapper: Node) -> Iterator[Node]:
+    """The signed records that repeat on some pages and are missing from others, and the boxes of only those."""
+    for box in walk(wrapper):
+        repeated = (child for child in box.children if child.repeats_from and (child.optional or box.optional))
+        replies = list(filter(_is_signed, repeated))
+        yield from replies
+        if replies and all(child in replies or child.furniture or child.tag in HEADINGS for child in box.children):
+            yield box
+
+
+def _is_signed(record: Node) -> bool:
+    """Whether every occurrence of a record has a short varying slot beside a much longer one."""
+    nodes = list(walk(record))
+    if record.tag in _PROSE or not _EDITORIAL.isdisjoint(node.tag for node in nodes):
+        return False
+    lengths = {node: node.chars / node.count for node in nodes if node.tag == TEXT and node.digest is None}
+    limit = min(_MAX_BYLINE_CHARS, max(lengths.values(), default=0) / 3)
+    return any(slot.count >= record.count and length <= limit for slot, length in lengths.items())

@@ -59,6 +59,52 @@ def test_only_the_wrapper_tells_an_unmarked_template_from_the_article():
     assert texts_of(pages[0]) != [articles[0]]
 
 
+def site_with_records(record, around, fewest=0):
+    """Pages whose article has records of a word and a sentence, and their texts without and with those."""
+    rng = random.Random(15)
+    for n_records in range(fewest, 9):
+        title, body = prose(rng, 4), prose(rng, 80)
+        records = [(prose(rng, 1), prose(rng, 25)) for _ in range(n_records)]
+        listed = around.format("".join(record.format(*fields) for fields in records), n_records) if records else ""
+        whole = [title, body, *(field for fields in records for field in fields)]
+        yield f"<article><h1>{title}</h1><p>{body}</p>{listed}</article>", f"{title} {body}", " ".join(whole)
+
+
+@pytest.mark.parametrize(
+    "record, around",
+    [
+        ("<div><div>{}</div>{}</div>", "{}"),
+        ("<div class=k><p>{1}</p><div>{0}</div></div>", "<h3>{1} voices</h3>{0}"),
+        ("<li><div>{}</div><p>{}</p><div>Answer</div>", "<ol>{}</ol>"),
+        ("<div><div>{}</div>{}</div>", "<div class=v><h3>{1} voices</h3>{0}<form>Write</form></div>"),
+    ],
+)
+def test_unmarked_replies_at_the_end_of_the_article_s_own_box_are_left_out(record, around):
+    pages, articles, _ = zip(*site_with_records(record, around))
+    assert texts_of(*pages) == list(articles) and texts_of(*pages[::-1]) == list(articles[::-1])
+
+
+@pytest.mark.parametrize(
+    "record, around, fewest",
+    [
+        ("<div><h2>{}</h2><p>{}</p></div>", "{}", 0),
+        ("<tr><th>{}<td>{}", "<table>{}</table>", 0),
+        ("<li><b>{}</b> {}", "<ul>{}</ul>", 0),
+        ("<blockquote><div>{}</div>{}</blockquote>", "{}", 0),
+        ("<div><div>{}</div>{}</div>", "{}", 1),
+    ],
+)
+def test_sections_tables_lists_quotations_and_records_of_every_page_stay(record, around, fewest):
+    pages, _, whole = zip(*site_with_records(record, around, fewest))
+    assert texts_of(*pages) == list(whole)
+
+
+def test_signed_records_that_the_article_goes_on_after_stay():
+    pages, _, whole = zip(*site_with_records("<div><div>{}</div>{}</div>", "{}"))
+    continued = [page.replace("</article>", f"<p>end {i}</p></article>") for i, page in enumerate(pages)]
+    assert texts_of(*continued) == [f"{text} end {i}" for i, text in enumerate(whole)]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
