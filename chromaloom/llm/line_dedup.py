@@ -23,6 +23,7 @@ def drop_boilerplate_lines(
     max_ratio: float = 0.02,
     min_pages: int = 3,
     count_as: str | None = None,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Every row with the boilerplate cut from its `text`, and those lines counted in the column `count_as`.
 
@@ -32,11 +33,15 @@ def drop_boilerplate_lines(
     null texts included, and the rows without a host form one site. A null text stays null, and a
     page of nothing but boilerplate becomes empty. Other columns pass through, except that one
     named like `count_as` is replaced. An empty table gives an empty result.
+
+    With `copies_count_once`, the equal texts of a site are one page in both counts. An article that
+    a site serves many times then loses only its boilerplate, and is left to document dedup.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
     pages = documents.select(F.struct("*").alias("page"), F.xxhash64(host).alias("site"))
-    boilerplate = _boilerplate_by_site(pages.select("site", "page.text"), max_ratio, min_pages)
+    outlines = _outlines(pages.select("site", "page.text"), copies_count_once)
+    boilerplate = _boilerplate_by_site(outlines, max_ratio, min_pages)
     matched = look_up(pages, store(boilerplate), "site", "n_pages", "page.doc_id", "40 * n_lines")
 
     def stays(line: Column) -> Column:
@@ -56,15 +61,22 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_WHITE_SPACE)))
 
 
-def _boilerplate_by_site(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _outlines(pages: DataFrame, copies_count_once: bool) -> DataFrame:
+    """(site, keys): the hashes of the distinct lines of each page that counts."""
+    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key)).alias("keys")
+    if not copies_count_once:
+        return pages.select("site", keys)
+    return store(pages.select("site", F.xxhash64("text").alias("digest"), keys).distinct().drop("digest"))
+
+
+def _boilerplate_by_site(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """One row per site with boilerplate, holding the hashes of those lines.
 
     However large the site, that row has fewer than `1 / max_ratio` times the lines of its
     average page.
     """
-    totals = store(aggregate(pages, ["site"], n_pages="count(*)"))
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
-    lines = pages.select("site", F.explode(keys).alias("line")).where(F.col("line") != _line_key(F.lit("")))
+    totals = store(aggregate(outlines, ["site"], n_pages="count(*)"))
+    lines = outlines.select("site", F.explode("keys").alias("line")).where(F.col("line") != _line_key(F.lit("")))
     repeated = aggregate(lines, ["site", "line"], n_holders="count(*)").where(F.col("n_holders") >= min_pages)
     related = look_up(repeated, totals, "site", "n_pages", "line")
     frequent = related.where(F.col("n_holders") / F.col("n_pages") > max_ratio)

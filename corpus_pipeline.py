@@ -21,8 +21,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that are boilerplate within their source, and recount `n_chars`. Every row stays."""
-    return line_dedup.drop_boilerplate_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut the lines that are boilerplate within their source, and recount `n_chars`. Every row stays.
+
+    Copies of a text count once, so that the next stage still finds one of them to keep.
+    """
+    cleaned = line_dedup.drop_boilerplate_lines(docs, copies_count_once=True)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

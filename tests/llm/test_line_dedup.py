@@ -46,5 +46,13 @@ def test_repeated_rows_are_pages_and_a_second_pass_replaces_the_count(spark):
     assert rows(drop_boilerplate_lines(once, count_as="n")) == [(None, "a", "other", 0), *[(1, "a", "", 0)] * 3]
 
 
-def test_an_empty_table(spark):
-    assert rows(drop_boilerplate_lines(local_frame(spark, [], SCHEMA))) == []
+def test_copies_that_count_once_lose_only_what_other_pages_share(spark):
+    texts = [*["menu\narticle"] * 200, "menu\nsecond", "menu\nthird", "", None, None]
+    corpus = with_clashes(local_frame(spark, [(i, "a", text) for i, text in enumerate(texts)], SCHEMA))
+    cleaned = drop_boilerplate_lines(corpus, copies_count_once=True)
+    assert rows(cleaned, "doc_id", "text") == list(enumerate([*["article"] * 200, "second", "third", "", None, None]))
+
+
+@pytest.mark.parametrize("once", [False, True])
+def test_an_empty_table(spark, once):
+    assert rows(drop_boilerplate_lines(local_frame(spark, [], SCHEMA), copies_count_once=once)) == []

@@ -144,6 +144,13 @@ def test_stages_take_odd_rows_and_keep_extra_columns(spark, data_dir, stage, n_r
     assert len(result.collect()) == n_rows and (stage is corpus_pipeline.tokenize or result.columns == docs.columns)
 
 
+def test_one_copy_of_a_text_that_floods_its_source_survives_both_dedup_stages(spark, data_dir):
+    article = "the first paragraph of a popular article\nand its second one"
+    docs = local_frame(spark, [(i, article, "en", "mirror", len(article)) for i in range(30)], DOCUMENTS)
+    cleaned = store(corpus_pipeline.strip_boilerplate(spark, docs, data_dir))
+    assert rows(corpus_pipeline.drop_near_duplicates(spark, cleaned, data_dir), "doc_id", "text") == [(0, article)]
+
+
 def test_the_pipeline_of_an_empty_corpus_is_empty(spark, tmp_path):
     schemas = {"documents": DOCUMENTS, "labels": "doc_id long, quality int", "benchmark": "item_id long, text string"}
     for name, schema in schemas.items():
