@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chromaloom.schemas import INTERVAL
-from chromaloom.utils.sizing import broadcast_if_small, lookup_table, pin, spread
+from chromaloom.utils.sizing import broadcast_if_small, pin, spread
+from chromaloom.utils.skew import SALT, lookup_sides
 from chromaloom.utils.sql import BEFORE, SO_FAR, aggregate, assign, over, union
 from chromaloom.utils.workspace import materialize
 
@@ -202,19 +203,20 @@ def with_overlap_flag(
 
     Only the first covered stretch that ends after a row's start can decide that, so each row
     meets at most one entry of a lookup table, in the tile where it starts. The left side is never
-    exploded, and not shuffled while the table is small.
+    exploded, and not shuffled while the table is small. Beyond that, crowded tiles are salted.
     """
-    keys = [*by, "chrom"]
-    stretches = _stretches_by_tile(_shortened(right, min_overlap), by, tile)
-    entries = lookup_table(materialize(_as_other(stretches, [*keys, "tile"])))
+    stretches = _stretches_by_tile(_shortened(right, min_overlap), by, tile).withColumnRenamed("tile", "start_tile")
+    placed = assign(left, start_tile=f"greatest(start_pos, 0) div {tile}")
+    keys = [*by, "chrom", "start_tile"]
+    placed, table, keys = lookup_sides(placed, materialize(stretches), keys, "start_pos, end_pos")
+    entries = _as_other(table, keys)
     conditions = [
         *(f"{key} = other_{key}" for key in keys),
-        f"greatest(start_pos, 0) div {tile} = other_tile",
         "greatest(start_pos, 0) >= other_since",
         f"greatest(start_pos, other_start) < least(end_pos - {min_overlap - 1}, other_end)",
     ]
-    joined = left.join(entries, F.expr(" AND ".join(conditions)), "left")
-    return assign(joined, overlapped="other_tile IS NOT NULL").drop(*entries.columns)
+    joined = placed.join(entries, F.expr(" AND ".join(conditions)), "left")
+    return assign(joined, overlapped="other_start IS NOT NULL").drop("start_tile", SALT, *entries.columns)
 
 
 def _stretches_by_tile(df: DataFrame, by: Sequence[str], tile: int) -> DataFrame:

@@ -20,12 +20,14 @@ from chromaloom.operators.intervals import (
     with_shared_edges,
 )
 from chromaloom.schemas import GROUP, INTERVAL, PEAK_GROUP, SAMPLE, TRACK
-from chromaloom.utils.sizing import broadcast_if_small, for_each, lookup_table, pin, where_listed
+from chromaloom.utils.sizing import broadcast_if_small, fits_broadcast, for_each, lookup_table, pin, where_listed
 from chromaloom.utils.sql import aggregate, assign, over
 from chromaloom.utils.workspace import materialize
 
 # Tracks have a run every few bases, so they are joined in narrower tiles than peaks are.
 _RUN_TILE = 2_000
+# A shuffled tile with more pairs of a fragment and a region is shared among tasks.
+_MAX_PAIRS_PER_TASK = 2_000_000
 
 
 def group_occupancy(pooled_peaks: DataFrame, tile: int = TILE) -> DataFrame:
@@ -132,7 +134,9 @@ def count_matrix(fragments: DataFrame, regions: DataFrame) -> DataFrame:
     """Each sample's fragments in each of the stored regions, zero counts included."""
     keys = [*regions.columns, *SAMPLE]
     as_regions = {"other_start": "start_pos", "other_end": "end_pos"}
-    touched = overlap_join(fragments, lookup_table(regions)).drop(*as_regions.values()).withColumnsRenamed(as_regions)
+    limit = None if fits_broadcast(regions) else _MAX_PAIRS_PER_TASK
+    pairs = overlap_join(fragments.select(*SAMPLE, *INTERVAL), lookup_table(regions), max_pairs_per_task=limit)
+    touched = pairs.drop(*as_regions.values()).withColumnsRenamed(as_regions)
     counts = aggregate(touched, keys, n_fragments="count(*)")
     cells = for_each(regions, pin(aggregate(fragments, SAMPLE, library="count(*)")))
     return cells.join(counts, keys, "left").fillna(0, ["n_fragments"]).selectExpr(

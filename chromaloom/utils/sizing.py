@@ -11,15 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
 from chromaloom.utils.sql import assign, quoted
 from chromaloom.utils.workspace import materialize
 
 # Sample sheets, file headers and per-sample totals are normally far below this.
 MAX_LOCAL_ROWS = 50_000
-# Lookup tables have a few narrow columns, so this many rows take some tens of megabytes.
+# A table is broadcast only within both of these limits.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 # Inputs of this size are read again faster than a work table is written.
 _MAX_REREAD_BYTES = 64 * 2**20
 _MAX_LITERALS = 2_000
@@ -27,7 +28,8 @@ _GRID_SLOTS = 256
 
 # Tables that are already computed, with their rows, or with None if those are too many to hold.
 _pinned: weakref.WeakKeyDictionary[DataFrame, list[Row] | None] = weakref.WeakKeyDictionary()
-_row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
+# The rows and bytes of stored tables that have been measured.
+_sizes: weakref.WeakKeyDictionary[DataFrame, Row] = weakref.WeakKeyDictionary()
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -86,10 +88,18 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def lookup_table(stored: DataFrame) -> DataFrame:
-    """A stored table that grows with the data as a join side: broadcast only if its count fits."""
-    if stored not in _row_counts:
-        _row_counts[stored] = stored.count()
-    return F.broadcast(stored) if _row_counts[stored] <= MAX_BROADCAST_ROWS else stored.hint("merge")
+    """A stored table that grows with the data as a join side: broadcast only if it fits."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table has few enough rows and uncompressed bytes. It is measured once."""
+    if stored not in _sizes:
+        varying = (field.name for field in stored.schema if not isinstance(field.dataType, NumericType))
+        widths = [str(8 * len(stored.columns)), *(f"coalesce(octet_length(string(`{name}`)), 0L)" for name in varying)]
+        _sizes[stored] = stored.selectExpr("count(*)", f"coalesce(sum({' + '.join(widths)}), 0)").first()
+    n_rows, n_bytes = _sizes[stored]
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
 
 
 def where_listed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from chromaloom.cli import jobs
-from chromaloom.operators import enrichment, placement
+from chromaloom.operators import enrichment, peak_signal, placement
 from chromaloom.sources.tsv import read_tsv, write_tsv
 from chromaloom.utils import scans, sizing
 from chromaloom.utils.scans import running
@@ -26,13 +26,30 @@ def test_only_tables_that_prove_small_are_broadcast_or_collected(spark):
     assert sizing.pin(small).isLocal() and not sizing.pin(large).isLocal()
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 1048576)", "array(repeat('x', 1048576))"])
+def test_a_few_wide_rows_are_not_broadcast(spark, value):
+    narrow, wide = (spark.range(n).selectExpr("id", f"if(id > 0, {value}, NULL) AS value") for n in (2, 70))
+    assert is_hinted_for_broadcast(sizing.lookup_table(narrow))
+    assert not is_hinted_for_broadcast(sizing.lookup_table(wide))
+
+
 @pytest.mark.parametrize(
-    "name", ["place_reads", "call_narrow_peaks", "filter_by_regions", "fragments_in_peaks", "sample_coverage"]
+    "name",
+    [
+        "build_seed_index",
+        "place_reads",
+        "call_narrow_peaks",
+        "filter_by_regions",
+        "fragments_in_peaks",
+        "peak_count_matrix",
+        "sample_coverage",
+    ],
 )
 def test_jobs_give_the_same_rows_when_nothing_counts_as_small(spark, data_dir, duck, monkeypatch, name):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(sizing, "_MAX_LITERALS", 0)
     monkeypatch.setattr(placement, "_MAX_BROADCAST_BASES", 0)
+    monkeypatch.setattr(peak_signal, "_MAX_PAIRS_PER_TASK", 50)
     monkeypatch.setattr(enrichment, "_MAX_FRAGMENTS_FOR_PLAIN_WINDOW", 0)
     expected = duck.sql(statement_of(jobs()[name])).to_arrow_table()
     assert_same_rows(jobs()[name](spark, data_dir).toArrow(), expected)
