@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chromaloom.llm.batches import blocks
-from chromaloom.llm.frames import join_side, readable, store, texts_of, without
+from chromaloom.llm.frames import matching, readable, store, texts_of, without
 from chromaloom.llm.templates import Template
 from chromaloom.utils.sql import aggregate, assign, over
 
@@ -51,7 +51,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     `benchmark` has `item_id` and `text`; items of equal text are reported under their least id.
     """
     items = store(_item_windows(benchmark, rule))
-    matches = _document_windows(documents, items).join(join_side(items, "32 + 8 * size(item_slots)"), "template")
+    windows = _document_windows(documents, items)
+    matches = matching(windows, items, "template", "doc_id, position", "32 + 8 * size(item_slots)")
     alignments = aggregate(
         assign(matches, shift="position - item_position"),
         ["doc_id", "item", "item_id", "item_tokens", "shift"],

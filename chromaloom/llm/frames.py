@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chromaloom.utils.sizing import shuffle_partitions
+from chromaloom.utils.skew import SALT, salt_hot_keys
 from chromaloom.utils.sql import aggregate, assign, over
 from chromaloom.utils.workspace import materialize
 
@@ -42,8 +43,19 @@ def store(df: DataFrame) -> DataFrame:
 
 def join_side(stored: DataFrame, payload_bytes: str = "0") -> DataFrame:
     """A work table as a join side: broadcast if its measured size fits, shuffled otherwise."""
-    size = stored.selectExpr(f"sum({_ROW_BYTES} + {payload_bytes})").first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
+    return F.broadcast(stored) if _fits(stored, payload_bytes) else stored.hint("merge")
+
+
+def _fits(stored: DataFrame, payload_bytes: str) -> bool:
+    return (stored.selectExpr(f"sum({_ROW_BYTES} + {payload_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def matching(facts: DataFrame, stored: DataFrame, key: str, spread: str, payload_bytes: str = "0") -> DataFrame:
+    """Inner-join `facts` to a work table: broadcast if it fits, else with hot keys dealt out by `spread`."""
+    if _fits(stored, payload_bytes):
+        return facts.join(F.broadcast(stored), key)
+    salted, copies = salt_hot_keys(store(facts), stored, [key], spread)
+    return salted.join(copies.hint("merge"), [key, SALT]).drop(SALT)
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
