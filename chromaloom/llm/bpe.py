@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by merge replay.
 
-Texts are not encoded one by one. Each task splits a block of its documents into words, replays the
-merges once over the block's distinct words, and puts the documents together from the result. The
+Texts are not encoded one by one. Each task turns its part of the corpus into numbered words, replays
+the merges once over the distinct ones, and puts the documents together from the result. The
 vocabulary is the only shared data, so there is no shuffle.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count, islice
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,9 @@ from chromaloom.llm.merge_replay import MergeTable, replay_merges
 
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A task replays early, and starts afresh, once its distinct words or its numbered texts take this much.
+_MAX_WORD_BYTES = 4 * 2**20
+_MAX_NUMBERED_BYTES = 32 * 2**20
 
 
 def load_ranks(path: str | Path) -> MergeTable:
@@ -52,10 +55,9 @@ def encode(
         raise ValueError("the split pattern must not have capturing groups")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            ids = _encode_block(block["text"], table, splitter)
+        for doc_ids, ids in _encode_blocks(blocks(batches), table, splitter):
             columns = {
-                "doc_id": block["doc_id"],
+                "doc_id": doc_ids,
                 "n_tokens": ids.value_lengths().cast(pa.int64()),
                 "token_ids": _pack(ids) if packed else ids,
             }
@@ -80,12 +82,36 @@ def decode(encoded: DataFrame, table: MergeTable) -> DataFrame:
     return encoded.selectExpr("bigint(doc_id) AS doc_id", "token_ids").mapInArrow(run, "doc_id long, decoded binary")
 
 
-def _encode_block(texts: pa.Array, table: MergeTable, splitter: regex.Pattern) -> pa.ListArray:
+def _encode_blocks(
+    pending: Iterator[pa.RecordBatch], table: MergeTable, splitter: regex.Pattern
+) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """The document ids and token ids of each block. As many blocks as fit share one replay."""
+    for first in pending:
+        words, numbered = _number_words(chain([first], pending), splitter)
+        tokens = replay_merges(words, table)
+        for doc_ids, texts in numbered:
+            per_word = tokens.take(texts.values)
+            yield doc_ids, pa.ListArray.from_arrays(per_word.offsets.take(texts.offsets), per_word.values)
+
+
+def _number_words(
+    pending: Iterator[pa.RecordBatch], splitter: regex.Pattern
+) -> tuple[pa.Array, list[tuple[pa.Array, pa.ListArray]]]:
+    """Read blocks up to the limits: their distinct words, and per block its ids and texts as word numbers."""
     numbers: dict[str, int] = defaultdict(count().__next__)
-    per_text = [np.fromiter(map(numbers.__getitem__, splitter.findall(text.as_py())), np.int32) for text in texts]
-    per_word = replay_merges(pa.array(list(numbers), pa.string()), table).take(np.concatenate(per_text))
-    word_offsets = offsets_of(np.array([len(words) for words in per_text]))
-    return lists_of(per_word.flatten(), np.diff(per_word.offsets.to_numpy()[word_offsets]))
+    words, numbered, numbered_bytes = pa.array([], pa.string()), [], 0
+    for block in pending:
+        split = (splitter.findall(text.as_py()) for text in block["text"])
+        per_text = [np.fromiter(map(numbers.__getitem__, own), np.int32) for own in split]
+        texts = lists_of(np.concatenate(per_text), np.array([len(own) for own in per_text]))
+        # A copy of the ids does not keep the block's texts alive.
+        doc_ids = pa.concat_arrays([block["doc_id"]])
+        numbered.append((doc_ids, texts))
+        numbered_bytes += doc_ids.nbytes + texts.nbytes
+        words = pa.concat_arrays([words, pa.array(islice(numbers, len(words), None), pa.string())])
+        if words.nbytes >= _MAX_WORD_BYTES or numbered_bytes >= _MAX_NUMBERED_BYTES:
+            break
+    return words, numbered
 
 
 def _spell(ids: pa.ListArray, table: MergeTable) -> pa.Array:

@@ -6,6 +6,7 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,6 +65,17 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(spark, table):
     assert rows(packed, "doc_id", "decoded") == original
 
 
+@pytest.mark.parametrize("limit", [None, "_MAX_WORD_BYTES", "_MAX_NUMBERED_BYTES"])
+def test_ids_are_the_same_however_many_blocks_share_a_replay(table, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(bpe, limit, 60)
+    texts = [text or "" for text in ODD_TEXTS] * 2
+    corpus = pa.table({"doc_id": range(len(texts)), "text": texts})
+    encoded = bpe._encode_blocks(iter(corpus.to_batches(2)), table, regex.compile(bpe.SPLIT_PATTERN))
+    found = [row for doc_ids, ids in encoded for row in zip(doc_ids.to_pylist(), ids.to_pylist(), strict=True)]
+    assert found == list(enumerate(map(library_for(table).encode_ordinary, texts)))
+
+
 def test_ids_that_spell_nothing_decode_to_null(spark, table):
     lists = [None, [], [None], [-1], [10**6], [int(table.byte_ids[65])]]
     decoded = bpe.decode(local_frame(spark, enumerate(lists), "doc_id long, token_ids array<int>"), table)
