@@ -19,6 +19,8 @@ from chromaloom.llm.batches import byte_view, lists_of, offsets_of, ranges, runs
 
 # Stands for no token and for no merge. It is above every rank.
 NOTHING = 2**31 - 1
+# Looking up and filing a pair takes several times the memory that it then occupies.
+_PAIRS_AT_ONCE = 2**18
 
 
 class MergeTable:
@@ -88,9 +90,10 @@ def replay_merges(words: pa.Array, table: MergeTable) -> pa.ListArray:
     token[ranges(offsets[whole], np.diff(offsets)[whole])] = NOTHING
     token[offsets[whole]] = own_id[whole]
 
-    pair = table.rank(token, token[following])
-    index = _PairIndex()
-    index.add(np.arange(outside + 1, dtype=np.int32), pair)
+    pair, index = np.empty_like(token), _PairIndex()
+    for some in np.array_split(np.arange(outside + 1, dtype=np.int32), 1 + outside // _PAIRS_AT_ONCE):
+        pair[some] = table.rank(token[some], token[following[some]])
+        index.add(some, pair[some])
     while index:
         rank, listed = index.pop_lowest()
         listed = np.sort(listed[pair[listed] == rank])
@@ -118,8 +121,8 @@ def replay_merges(words: pa.Array, table: MergeTable) -> pa.ListArray:
         pair[before] = left_pair
         index.add(np.concatenate([before, at]), np.concatenate([left_pair, right_pair]))
 
-    alive = token != NOTHING
-    return lists_of(token[alive], np.diff(offsets_of(alive)[offsets]))
+    alive = np.flatnonzero(token != NOTHING)
+    return lists_of(token[alive], np.diff(alive.searchsorted(offsets)))
 
 
 def _without_overlaps(positions: np.ndarray, following: np.ndarray) -> np.ndarray:
