@@ -8,8 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chromaloom.utils.sql import aggregate, assign, quoted, union
 from chromaloom.utils.workspace import materialize, run_together
@@ -63,7 +63,11 @@ def score_peaks(peaks: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add the `probability` of confirmation to peaks that carry their group's `n_replicates`."""
     if model is None:
         return assign(peaks, probability="0.5D")
-    return model.transform(peaks).select(*peaks.columns, vector_to_array("odds")[1].alias("probability"))
+    # A fresh model's own UDF drags along its session, which cannot be serialised once it has observed metrics.
+    features, _, regression = model.stages
+    terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, regression.coefficients.toArray()))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
+    return features.transform(peaks).select(*peaks.columns, probability.alias("probability"))
 
 
 def cross_predict(peaks: DataFrame) -> tuple[DataFrame, PipelineModel | None]:

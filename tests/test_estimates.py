@@ -6,6 +6,8 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from chromaloom import Settings
 from chromaloom.operators import differential, peak_sets, reproducibility
@@ -164,6 +166,17 @@ def test_held_out_reproducibility_is_calibrated_and_no_worse_than_the_score(spar
     assert 0 <= reproducibility.score_peaks(peak_sets.with_confirmation(new), model).first().probability <= 1
 
 
+def test_peaks_are_scored_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("id")).collect()
+    peaks = table(spark, "peak_calls", [peak("a", 0, 50 + i, score=i) for i in range(30)])
+    labelled = peaks.selectExpr("*", "2 AS n_replicates", "score > 20 OR score % 4 = 0 AS confirmed").coalesce(1)
+    model = reproducibility.fit_model(labelled)
+    scored = rows(reproducibility.score_peaks(labelled, model), "score", "probability")
+    model.save(f"{tmp_path}/model")
+    reloaded = PipelineModel.load(f"{tmp_path}/model").transform(labelled).orderBy("score").collect()
+    assert [probability for _, probability in scored] == pytest.approx([row.odds[1] for row in reloaded])
+
+
 def test_normal_tails_match_the_error_function(spark):
     scores = spark.range(-300, 300).selectExpr("id / 10D AS z")
     for z, p in scores.selectExpr("z", differential.two_sided_p_value("z")).collect():
