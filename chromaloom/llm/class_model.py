@@ -5,10 +5,14 @@
 Every word of the training texts is counted, and is emitted by its own count. For clustering, a
 frequent word is a *symbol* of its own. A word too rare to place by its neighbours, or never seen,
 shares a symbol with the words that end like it. Exchange clustering assigns the symbols to classes.
+
+There is no limit on the number of symbols. Tasks hold those of the commonest words, and a bigram
+with any other frequent word is completed by a join, in training and in scoring.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,26 +25,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chromaloom.llm.batches import Words, blocks, lists_of
-from chromaloom.llm.exchange import exchange_classes
-from chromaloom.llm.frames import look_up, store, sum_of_counts, texts_of
-from chromaloom.utils.sql import aggregate, assign
+from chromaloom.llm.exchange import Clustering, exchange_classes
+from chromaloom.llm.frames import join_side, look_up, store, sum_of_counts, texts_of
+from chromaloom.utils.sizing import local_frame
+from chromaloom.utils.sql import aggregate, assign, union
 
 # Ends every text and stands before its first word. No word is empty, so none can be taken for it.
 END = ""
 # Added to the count of every word, of one unknown word per class, and of every class bigram.
 SMOOTHING = 0.5
-# Tasks hold the counts of up to this many common words, of at most this size. The rest is joined.
+# Tasks hold the counts and classes of up to this many common words, of at most this size. The rest is joined.
 _CACHED_WORDS = 2**18
 _CACHED_WORD_BYTES = 64
 _ENDING_LENGTH = 3
+# The symbols or classes of a bigram. Where a word is given, a join may still replace that of its ending.
+_STEP = "first long, second long, first_word string, second_word string"
 
 
 @dataclass(frozen=True)
 class Symbols:
-    """The `words` that are symbols of their own, END first, followed by symbols for hashed endings."""
+    """The held `words` that are symbols of their own, END first, followed by symbols for hashed endings."""
 
     words: pa.Array
     n_endings: int
+    # No word of fewer bytes has a symbol that must be joined.
+    shortest_joined: float = math.inf
 
     def __len__(self) -> int:
         return len(self.words) + self.n_endings
@@ -52,10 +61,25 @@ class Symbols:
         own = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()
         return np.where(own < 0, shared, own)
 
+    def open_steps(self, tokens: Words, found: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+        """Where a bigram ends that may have a joined word, and those bigrams with the tokens' `values`.
+
+        `found` has the held symbol of each entry of the vocabulary.
+        """
+        long_enough = pc.binary_length(tokens.vocabulary).to_numpy() >= self.shortest_joined
+        unsure = ((found >= len(self.words)) & long_enough)[tokens.codes]
+        ends = np.flatnonzero(unsure | np.roll(unsure, 1))
+        words = [tokens.vocabulary.take(pa.array(tokens.codes[at], mask=~unsure[at])) for at in (ends - 1, ends)]
+        columns = [values[ends - 1], values[ends], *(spelled.cast(pa.string()) for spelled in words)]
+        return ends, pa.record_batch(columns, names=["first", "second", "first_word", "second_word"])
+
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. `word_counts` is a (word, n) work table, and `commonest` its bounded top."""
+    """A trained model. `word_counts` is a (word, n) work table, and `commonest` its bounded top.
+
+    `classes` belongs to the held `symbols`. `joined` has the `own` class of every other frequent `word`, if any.
+    """
 
     word_counts: DataFrame
     commonest: pa.Table
@@ -63,6 +87,7 @@ class ClassModel:
     classes: np.ndarray
     class_bigrams: np.ndarray
     words_per_class: np.ndarray
+    joined: DataFrame | None
 
     @property
     def n_tokens(self) -> int:
@@ -80,7 +105,6 @@ class ClassModel:
 def train_class_model(
     documents: DataFrame,
     n_classes: int = 48,
-    max_own_symbols: int = 4096,
     min_own_count: int = 20,
     n_endings: int = 1024,
     rounds: int = 8,
@@ -88,21 +112,30 @@ def train_class_model(
     """Count all words and bigrams of `documents`, and cluster them in `rounds` exchange rounds.
 
     Words end at ASCII white space and have A-Z lower-cased. Every row counts, repeated or not, and
-    a null text is an empty one. An empty table gives a model that knows no word.
+    a null text is an empty one. An empty table gives a model that knows no word. Every word that is
+    seen `min_own_count` times is placed by its own neighbours.
     """
     if n_classes < 2 or n_endings < 1:
         raise ValueError("the model needs two classes or more, and a symbol for endings")
     texts = texts_of(documents).select("text")
     word_counts = store(aggregate(texts.mapInArrow(_count_words, "word string, n long"), ["word"], n="sum(n)"))
-    commonest = _commonest(word_counts)
+    commonest, uncached = _split_vocabulary(word_counts)
     frequent = commonest.filter((pc.field("n") >= min_own_count) & (pc.field("word") != END))
-    symbols = Symbols(pa.array([END, *frequent["word"][:max_own_symbols].to_pylist()]), n_endings)
-
-    classes, class_bigrams = exchange_classes(_symbol_bigrams(texts, symbols), len(symbols), n_classes, rounds)
-    words_per_class = sum_of_counts(
-        word_counts, lambda batch: np.bincount(classes[symbols.of(batch["word"])], minlength=n_classes), n_classes
+    further = uncached.where((F.col("n") >= min_own_count) & (F.col("word") != END))
+    shortest = further.selectExpr("min(octet_length(word))").first()[0]
+    symbols = Symbols(pa.array([END, *frequent["word"].to_pylist()]), n_endings, shortest or math.inf)
+
+    steps, joined = _symbol_steps(texts, symbols), None
+    if shortest:
+        number = f"{len(symbols)} + monotonically_increasing_id()"
+        joined = store(assign(further, symbol=number, seed="xxhash64(word) >>> 1"))
+        steps = _complete(store(steps), joined, "symbol", "first, second, first_word, second_word")
+    bigrams = aggregate(steps, ["first", "second"], n="sum(n)")
+    found = exchange_classes(bigrams, len(symbols), n_classes, rounds, joined)
+    words_per_class = _words_per_class(word_counts, symbols, found)
+    return ClassModel(
+        word_counts, commonest, symbols, found.classes, found.class_bigrams, words_per_class, found.joined
     )
-    return ClassModel(word_counts, commonest, symbols, classes, class_bigrams, words_per_class)
 
 
 def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -126,6 +159,9 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
         n_known="n_known + coalesce(other_known, 0)",
         log_counts="log_counts + coalesce(other_gain, 0)",
     )
+    if model.joined is not None:
+        whole = whole.join(_score_open_steps(partial, model), "row", "left")
+        whole = assign(whole, log_steps="log_steps + coalesce(log_open_steps, 0)")
     unigram_total = model.n_tokens + SMOOTHING * (float(model.words_per_class.sum()) + 1)
     return whole.selectExpr(
         "doc_id",
@@ -137,17 +173,32 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _commonest(word_counts: DataFrame) -> pa.Table:
-    """The top of the vocabulary by falling count, as many whole bands of counts as fit the cache.
+def _split_vocabulary(word_counts: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """The top of the vocabulary by falling count, as many whole bands of counts as fit the cache, and the rest.
 
     A histogram finds the limit, because a sort with a limit would send each partition's top to one task.
     """
-    banded = assign(word_counts.where(f"octet_length(word) <= {_CACHED_WORD_BYTES}"), band="floor(8 * ln(n))")
+    band = "floor(8 * ln(n))"
+    banded = assign(word_counts.where(f"octet_length(word) <= {_CACHED_WORD_BYTES}"), band=band)
     bands = sorted(aggregate(banded, ["band"], n_words="count(*)").collect(), reverse=True)
     totals = accumulate(row.n_words for row in bands)
     too_low = next((row.band for row, total in zip(bands, totals) if total > _CACHED_WORDS), -1)
     top = banded.where(f"band > {too_low}").select("word", "n").toArrow()
-    return top.sort_by([("n", "descending"), ("word", "ascending")])
+    rest = word_counts.where(f"octet_length(word) > {_CACHED_WORD_BYTES} OR {band} <= {too_low}")
+    return top.sort_by([("n", "descending"), ("word", "ascending")]), rest
+
+
+def _words_per_class(word_counts: DataFrame, symbols: Symbols, found: Clustering) -> np.ndarray:
+    classes, n_classes = found.classes, len(found.class_bigrams)
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        own = batch["own"].fill_null(-1).to_numpy()
+        return np.bincount(np.where(own < 0, classes[symbols.of(batch["word"])], own), minlength=n_classes)
+
+    if found.joined is None:
+        return sum_of_counts(assign(word_counts, own="-1"), count, n_classes)
+    placed = join_side(found.joined.select("word", "own"), "octet_length(word)")
+    return sum_of_counts(word_counts.join(placed, "word", "left"), count, n_classes)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -166,24 +217,48 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed.rename_columns({"n_sum": "n"}).to_batches()
 
 
-def _symbol_bigrams(texts: DataFrame, symbols: Symbols) -> DataFrame:
-    def pairs(block: pa.RecordBatch) -> np.ndarray:
-        tokens = _tokens(block["text"])
-        sequence = symbols.of(tokens.vocabulary)[tokens.codes]
-        # A block ends with END, which the roll brings before its first word.
-        return np.roll(sequence, 1) * len(symbols) + sequence
+def _symbol_steps(texts: DataFrame, symbols: Symbols) -> DataFrame:
+    """All bigrams with partial counts `n`: as two held symbols, or with the words that are left to a join."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 16 * 2**20):
-            cells, n = np.unique(np.concatenate([pairs(block) for block in blocks([batch])]), return_counts=True)
-            first, second = np.divmod(cells, len(symbols))
-            yield pa.record_batch({"first": first.astype(np.int32), "second": second.astype(np.int32), "n": n})
-
-    return aggregate(texts.mapInArrow(count, "first int, second int, n long"), ["first", "second"], n="sum(n)")
+            pairs = []
+            for block in blocks([batch]):
+                tokens = _tokens(block["text"])
+                sequence = (found := symbols.of(tokens.vocabulary))[tokens.codes]
+                ends, steps = symbols.open_steps(tokens, found, sequence)
+                yield steps.append_column("n", pa.array(np.ones(len(ends), np.int64)))
+                # A block ends with END, which the roll brings before its first word.
+                pairs.append(np.delete(np.roll(sequence, 1) * len(symbols) + sequence, ends))
+            pairs = np.concatenate(pairs)
+            pairs, n = np.unique(pairs, return_counts=True)
+            no_words = pa.nulls(len(n), pa.string())
+            columns = [*np.divmod(pairs, len(symbols)), no_words, no_words, n]
+            yield from pa.table(columns, names=[*steps.schema.names, "n"]).to_batches(2**16)
+
+    return texts.mapInArrow(count, f"{_STEP}, n long")
+
+
+def _complete(steps: DataFrame, joined: DataFrame, value: str, spread: str) -> DataFrame:
+    """Give each side of the stored `steps` its word's `value` in `joined`, if the word is there."""
+    for side in ("first", "second"):
+        key = f"{side}_word"
+        table = joined.selectExpr(f"word AS {key}", "n AS weight", f"{value} AS found")
+        asked = look_up(steps.where(f"{key} IS NOT NULL"), table, key, "weight", spread, f"octet_length({key})")
+        answered = assign(asked, **{side: f"coalesce(found, {side})"}).drop("weight", "found")
+        steps = union(steps.where(f"{key} IS NULL"), answered)
+    return steps
+
+
+def _score_open_steps(partial: DataFrame, model: ClassModel) -> DataFrame:
+    steps = _complete(partial.selectExpr("row", "inline(open_steps)"), model.joined, "own", "row")
+    cells = [(*step, float(score)) for step, score in np.ndenumerate(model.step_scores)]
+    scores = local_frame(partial.sparkSession, cells, "first long, second long, score double")
+    return aggregate(steps.join(F.broadcast(scores), ["first", "second"]), ["row"], log_open_steps="sum(score)")
 
 
 def _score_cached(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """Score each text as if only the commonest words were known, and list its other words."""
+    """Score each text as if only the commonest words were known, and list its other words and open steps."""
     cached_words, cached_counts = model.commonest["word"].combine_chunks(), model.commonest["n"].to_numpy()
     symbols, classes, step_scores = model.symbols, model.classes, model.step_scores
 
@@ -191,7 +266,10 @@ def _score_cached(texts: DataFrame, model: ClassModel) -> DataFrame:
         for block in blocks(batches):
             tokens = _tokens(block["text"])
             counts = np.append(cached_counts, 0)[tokens.places_in(cached_words)]
-            sequence = classes[symbols.of(tokens.vocabulary)][tokens.codes]
+            sequence = classes[found := symbols.of(tokens.vocabulary)][tokens.codes]
+            ends, steps = symbols.open_steps(tokens, found, sequence)
+            log_steps = step_scores[np.roll(sequence, 1), sequence]
+            log_steps[ends] = 0
             known = (counts > 0)[tokens.codes]
             others, uses = np.unique(tokens.rows[~known] << 32 | tokens.codes[~known], return_counts=True)
             n_others = np.bincount(others >> 32, minlength=len(block))
@@ -200,14 +278,15 @@ def _score_cached(texts: DataFrame, model: ClassModel) -> DataFrame:
                 "n_tokens": tokens.lengths,
                 "n_known": tokens.sum_per_text(known).astype(np.int64),
                 "log_counts": tokens.sum_per_text(np.log10(counts + SMOOTHING)[tokens.codes]),
-                "log_steps": tokens.sum_per_text(step_scores[np.roll(sequence, 1), sequence]),
+                "log_steps": tokens.sum_per_text(log_steps),
                 "other_words": lists_of(tokens.vocabulary.take(others & (2**32 - 1)), n_others),
                 "other_uses": lists_of(uses, n_others),
+                "open_steps": lists_of(steps.to_struct_array(), np.bincount(tokens.rows[ends], minlength=len(block))),
             }
             yield pa.record_batch(columns)
 
     return texts.mapInArrow(
         score,
         "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double, "
-        "other_words array<string>, other_uses array<long>",
+        f"other_words array<string>, other_uses array<long>, open_steps array<struct<{_STEP}>>",
     )

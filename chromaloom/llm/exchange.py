@@ -3,44 +3,62 @@
 The goal is the likelihood of the class bigram model. In each round, tasks take a share of the
 symbols out of their classes and put each where the likelihood gains most. The class bigrams are
 then counted anew. The rounds read the symbols' bigram counts, never the corpus.
+
+Tasks hold the classes of the first symbols, whose number is bounded. The classes of all further
+symbols stay in a work table and are joined, so neither the driver nor a row grows with the vocabulary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chromaloom.llm.frames import store, sum_of_counts
-from chromaloom.utils.sql import aggregate
+from chromaloom.llm.batches import slices_by_weight
+from chromaloom.llm.frames import look_up, store, sum_of_counts
+from chromaloom.utils.sql import aggregate, assign
 
 # Symbols that move in the same round do not see each other's moves, so they take turns.
 _TURNS = 2
+_NEIGHBOURS_AT_ONCE = 2**18
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The `classes` of the held symbols, the `joined` symbols with their `own` class, and the class bigrams."""
+
+    classes: np.ndarray
+    joined: DataFrame | None
+    class_bigrams: np.ndarray
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_symbols: int, n_classes: int, rounds: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each symbol's class, and the counts of class bigrams, given (first, second, n) rows.
+    bigrams: DataFrame, n_held: int, n_classes: int, rounds: int, joined: DataFrame | None = None
+) -> Clustering:
+    """The best classes of any round, given (first, second, n) rows.
 
-    Symbols are numbered by falling frequency, and each must be first as often as second. Symbol 0,
-    the border between texts, keeps class 0 to itself. The best classes of any round are returned.
+    The `n_held` symbols are numbered by falling frequency. Symbol 0, the border between texts, keeps
+    class 0 to itself. `joined` lists any higher `symbol` with its count `n` and a `seed` that picks
+    its first class and its turn. Each symbol must be first as often as second.
     """
-    # One row per symbol, with at most two entries per other symbol: successors, then predecessors.
-    sides = f"stack(2, first, second, second, first + {n_symbols}) AS (symbol, neighbour)"
-    listed = aggregate(bigrams.selectExpr(sides, "n"), ["symbol"], seen="collect_list(struct(neighbour, n))")
-    contexts = store(listed.selectExpr("symbol", "seen.neighbour AS neighbours", "seen.n AS counts"))
-
-    classes = np.concatenate([[0], 1 + np.arange(n_symbols - 1) % (n_classes - 1)])
-    best = current = classes, _class_bigrams(contexts, classes, n_classes)
+    if joined is not None:
+        bigrams, joined = store(bigrams), assign(joined, own=f"int(1 + (seed div {_TURNS}) % {n_classes - 1})")
+    sides = bigrams.selectExpr("stack(2, first, second, 0, second, first, 1) AS (symbol, neighbour, side)", "n")
+    near = store(_held_neighbours(sides, n_held))
+
+    classes = np.concatenate([[0], 1 + np.arange(n_held - 1) % (n_classes - 1)])
+    contexts = _contexts(near, sides, joined, n_held, n_classes)
+    best = current = Clustering(classes, joined, _class_bigrams(contexts, classes, n_classes))
     for turn in range(rounds):
-        movers = contexts.where(f"symbol > 0 AND symbol % {_TURNS} = {turn % _TURNS}")
-        classes = _exchange(movers, *current)
-        if not np.array_equal(classes, current[0]):
-            current = classes, _class_bigrams(contexts, classes, n_classes)
-            best = max(best, current, key=lambda option: log_likelihood(option[1]))
+        movers = contexts.where(f"symbol > 0 AND seed % {_TURNS} = {turn % _TURNS}")
+        classes, joined = _exchange(movers, current)
+        if joined is not None or not np.array_equal(classes, current.classes):
+            contexts = _contexts(near, sides, joined, n_held, n_classes)
+            current = Clustering(classes, joined, _class_bigrams(contexts, classes, n_classes))
+            best = max(best, current, key=lambda option: log_likelihood(option.class_bigrams))
     return best
 
 
@@ -71,33 +89,81 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _held_neighbours(sides: DataFrame, n_held: int) -> DataFrame:
+    """Per symbol, how often it follows itself, and the `places` and `counts` of its other, held neighbours."""
+    listed = aggregate(
+        sides.where(f"neighbour < {n_held} OR neighbour = symbol").repartition("symbol"),
+        ["symbol"],
+        doubled="sum(if(neighbour = symbol AND side = 0, n, 0))",
+        seen=f"collect_list(struct(int(side * {n_held} + neighbour) AS place, n)) FILTER (WHERE neighbour != symbol)",
+    )
+    return listed.selectExpr("symbol", "doubled", "seen.place AS places", "seen.n AS counts")
+
+
+def _contexts(near: DataFrame, sides: DataFrame, joined: DataFrame | None, n_held: int, n_classes: int) -> DataFrame:
+    """Add each symbol's `seed`, its `own` class (-1 if held), and its joined neighbours summed by class."""
+    if joined is None:
+        return assign(near, seed="symbol", own="-1")
+    far = sides.where(f"neighbour >= {n_held} AND neighbour != symbol")
+    far = look_up(far, joined.selectExpr("symbol AS neighbour", "n AS weight", "own"), "neighbour", "weight", "symbol")
+    summed = aggregate(assign(far, place=f"{2 * n_held} + side * {n_classes} + own"), ["symbol", "place"], n="sum(n)")
+    listed = aggregate(summed, ["symbol"], seen="collect_list(struct(place, n))")
+    placed = joined.select("symbol", "seed", "own")
+    whole = near.join(listed, "symbol", "full").join(placed.hint("merge"), "symbol", "left")
+    return store(
+        whole.selectExpr(
+            "symbol",
+            "coalesce(doubled, 0) AS doubled",
+            "concat(coalesce(places, array()), coalesce(seen.place, array())) AS places",
+            "concat(coalesce(counts, array()), coalesce(seen.n, array())) AS counts",
+            "coalesce(seed, symbol) AS seed",
+            "coalesce(own, -1) AS own",
+        )
+    )
+
+
+def _by_class(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
+    """For a batch of contexts: the own classes, successors and predecessors by class, and the doublings."""
+    width = 2 * n_classes
+    # A place is a held successor, a held predecessor, or a class of joined successors or predecessors.
+    columns = np.concatenate([classes, classes + n_classes, np.arange(width)])
+    lengths = batch["places"].value_lengths().to_numpy()
+    totals = np.zeros((len(batch), width))
+    for rows in slices_by_weight(lengths, _NEIGHBOURS_AT_ONCE):
+        places, counts = (batch[name][rows].flatten().to_numpy() for name in ("places", "counts"))
+        cells = np.repeat(np.arange(0, totals[rows].size, width), lengths[rows]) + columns[places]
+        totals[rows] = np.bincount(cells, counts, totals[rows].size).reshape(-1, width)
+    own = batch["own"].to_numpy().astype(np.int64)
+    own[own < 0] = classes[batch["symbol"].to_numpy()[own < 0]]
+    return own, totals[:, :n_classes], totals[:, n_classes:], batch["doubled"].to_numpy()
+
+
 def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        first = np.repeat(batch["symbol"].to_numpy(), batch["neighbours"].value_lengths().to_numpy())
-        second, n = batch["neighbours"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()
-        forward = second < len(classes)
-        cells = classes[first[forward]] * n_classes + classes[second[forward]]
-        return np.bincount(cells, n[forward], n_classes**2)
+        own, after, _, doubled = _by_class(batch, classes, n_classes)
+        cells = np.diag(np.bincount(own, doubled, n_classes))
+        np.add.at(cells, own, after)
+        return cells.ravel()
 
     return sum_of_counts(contexts, count, n_classes**2).reshape(n_classes, n_classes)
 
 
-def _exchange(movers: DataFrame, classes: np.ndarray, class_bigrams: np.ndarray) -> np.ndarray:
-    """The classes after each of the `movers` has gone to its best one."""
-    n_symbols, n_classes = len(classes), len(class_bigrams)
-    sided = np.concatenate([classes, classes + n_classes])
-
-    def choose(symbol: int, neighbours: np.ndarray, counts: np.ndarray) -> int:
-        others = neighbours % n_symbols != symbol
-        after, before = np.bincount(sided[neighbours[others]], counts[others], 2 * n_classes).reshape(2, -1)
-        return best_class(class_bigrams, classes[symbol], after, before, counts[neighbours == symbol].sum())
+def _exchange(movers: DataFrame, current: Clustering) -> tuple[np.ndarray, DataFrame | None]:
+    """The held and the joined classes after each of the `movers` has gone to its best one."""
+    classes, joined, class_bigrams = current.classes, current.joined, current.class_bigrams
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            targets = map(choose, *(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+            contexts = zip(*_by_class(batch, classes, len(class_bigrams)))
+            targets = (best_class(class_bigrams, *context) for context in contexts)
             yield pa.record_batch({"symbol": batch["symbol"], "target": np.fromiter(targets, np.int32)})
 
-    moves = movers.mapInArrow(move, "symbol int, target int").toArrow()
+    moves = movers.mapInArrow(move, "symbol long, target int")
+    if joined is not None:
+        moves = store(moves)
+        updated = assign(joined.join(moves.hint("merge"), "symbol", "left"), own="coalesce(target, own)")
+        joined = store(updated.drop("target"))
+    held = moves.where(f"symbol < {len(classes)}").toArrow()
     moved = classes.copy()
-    moved[moves["symbol"].to_numpy()] = moves["target"].to_numpy()
-    return moved
+    moved[held["symbol"].to_numpy()] = held["target"].to_numpy()
+    return moved, joined

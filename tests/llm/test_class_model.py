@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chromaloom.llm import class_model
+from chromaloom.llm import class_model, frames
 from chromaloom.llm.class_model import END, score_texts, train_class_model
 from chromaloom.llm.exchange import best_class, log_likelihood
 from tests.llm.corpus import ODD_TEXTS, documents, with_repeats
@@ -61,11 +61,41 @@ def test_scores_equal_the_model_counted_by_hand_also_for_words_that_are_joined(s
     rng = random.Random(12)
     training = with_repeats([*ODD_TEXTS, *(sentences(rng, 5) for _ in range(20))])
     model = train_class_model(documents(spark, training), n_classes=5, rounds=2)
-    entries = with_repeats([*ODD_TEXTS, "never seen DET1 seen", sentences(rng, 9)])
+    assert_scored_as_by_hand(spark, model, training, [*ODD_TEXTS, "never seen DET1 seen", sentences(rng, 9)])
 
+
+def test_every_frequent_word_is_a_symbol_of_its_own(spark):
+    words = [f"w{number}" for number in range(6_000)]
+    model = train_class_model(documents(spark, [" ".join(words)] * 20), rounds=0)
+    assert len(set(model.symbols.of(pa.array(words)))) == len(words)
+
+
+@pytest.mark.parametrize("cached, limit", [(6, 0), (2**18, frames.MAX_BROADCAST_BYTES)])
+def test_frequent_words_that_tasks_do_not_hold_are_placed_by_their_neighbours(spark, monkeypatch, cached, limit):
+    monkeypatch.setattr(class_model, "_CACHED_WORDS", cached)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+    rng = random.Random(16)
+    # All words end alike, and some are too long to be held.
+    kinds = [[word + "x" * (3 + 12 * i) for i, word in enumerate(kind)] for kind in KINDS]
+    texts = [" ".join(rng.choice(kind) for kind in kinds * 20) for _ in range(40)]
+    texts.append(f"{kinds[0][7]} {kinds[0][7]} rare {'y' * 90}")
+    model = train_class_model(documents(spark, texts), n_classes=5, rounds=4)
+    found = [set(classes_of(model, kind).values()) for kind in kinds]
+    assert sum(map(len, found)) == len(set.union(*found))
+    assert_scored_as_by_hand(spark, model, list(enumerate(texts)), [None, f"unseen {kinds[1][7]}", *texts[-3:]])
+
+
+def classes_of(model, words):
+    joined = {} if model.joined is None else dict(rows(model.joined, "word", "own"))
+    held = model.classes[model.symbols.of(pa.array(words))].tolist()
+    return {word: joined.get(word, own) for word, own in zip(words, held)}
+
+
+def assert_scored_as_by_hand(spark, model, training, texts):
+    entries = with_repeats(texts)
     seen = [token for _, text in training for token in tokens(text)]
     words = sorted({*seen, *(token for _, text in entries for token in tokens(text))})
-    class_of = dict(zip(words, model.classes[model.symbols.of(pa.array(words))].tolist()))
+    class_of = classes_of(model, words)
     counts, steps = Counter(seen), Counter(pairwise(map(class_of.get, [END, *seen])))
     sizes, members = Counter(map(class_of.get, seen)), Counter(map(class_of.get, counts))
 
