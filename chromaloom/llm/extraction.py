@@ -19,13 +19,17 @@ from chromaloom.llm.batches import blocks
 from chromaloom.llm.frames import look_up, readable, store
 from chromaloom.llm.html_tokens import Node, parse
 from chromaloom.llm.main_text import SiteReader
-from chromaloom.llm.wrappers import from_json, generalise, to_json, trim
+from chromaloom.llm.wrappers import fold, from_json, to_json
+from chromaloom.utils.sizing import shuffle_partitions
+from chromaloom.utils.sql import assign
 
 _WRAPPERS = "host string, n_pages long, wrapper string"
 # A host's partial wrappers are folded in this many lanes before the lanes meet.
 _LANES = 64
 _FOLD_BYTES = 16 * 2**20
-_TRIM_EVERY = 16
+# A larger wrapper is not copied to each page, but to each piece of its host's pages.
+_INLINE_WRAPPER_BYTES = 2**16
+_MIN_PAGES_PER_PIECE = 64
 
 
 def host_of(url: str | Column) -> Column:
@@ -51,25 +55,35 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Character references are decoded and white space is collapsed. `wrappers` defaults to those of
     the pages themselves; a page whose host has none is its own wrapper. Pages without a URL form
     one site. Null or empty HTML, and a page without an article, give the empty text. Broken markup
-    is repaired and long pages are read whole. Repeated rows each get their text. Other columns are
-    ignored, and an empty table gives an empty result.
+    is repaired, and long pages and large wrappers are read whole. Repeated rows each get their text.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     stored = store(infer_wrappers(pages) if wrappers is None else wrappers)
     hosted = pages.select("page_id", "url", host_of("url").alias("host"), readable("html").alias("text"))
-    joined = look_up(hosted, stored, "host", "n_pages", "page_id", "octet_length(host) + octet_length(wrapper)")
-    return joined.drop("host", "n_pages").mapInArrow(_extract, hosted.drop("host").schema)
+    is_large = f"octet_length(wrapper) > {_INLINE_WRAPPER_BYTES}"
+    pieces = f"least(ceil(n_pages / {_MIN_PAGES_PER_PIECE}), {shuffle_partitions(pages.sparkSession)})"
+    inline = assign(stored, wrapper=f"if({is_large}, '', wrapper)", n_pieces=f"if({is_large}, {pieces}, NULL)")
+    joined = look_up(hosted, inline, "host", "n_pages", "page_id", "octet_length(host) + octet_length(wrapper)")
+    schema = hosted.drop("host").schema
+    texts = joined.where("n_pieces IS NULL").select(*schema.names, "wrapper").mapInArrow(_extract, schema)
+    large = stored.where(is_large)
+    if large.isEmpty():
+        return texts
+
+    piece = "pmod(xxhash64(page_id, url, text), n_pieces) AS piece"
+    dealt = joined.where("n_pieces IS NOT NULL").selectExpr(*hosted.columns, piece)
+    copies = large.selectExpr("host", "wrapper", "'' AS text", f"explode(sequence(0, {pieces} - 1)) AS piece")
+    mixed = dealt.unionByName(copies, allowMissingColumns=True).repartition("host", "piece")
+    ordered = mixed.sortWithinPartitions("host", "piece", F.isnull("wrapper"))
+    return texts.unionByName(ordered.mapInArrow(_extract_after_wrappers, schema))
 
 
 def _fold(samples: Iterable[tuple[str, Node]]) -> Iterator[pa.RecordBatch]:
     """One wrapper for each run of samples from the same host."""
 
     def row(host: str, nodes: Iterator[Node]) -> dict:
-        wrapper = next(nodes)
-        for number, node in enumerate(nodes, start=1):
-            generalise(wrapper, node)
-            if number % _TRIM_EVERY == 0:
-                trim(wrapper)
-        return {"host": host, "n_pages": wrapper.count, "wrapper": to_json(trim(wrapper))}
+        wrapper = fold(nodes)
+        return {"host": host, "n_pages": wrapper.count, "wrapper": to_json(wrapper)}
 
     rows = (row(host, map(itemgetter(1), own)) for host, own in groupby(samples, itemgetter(0)))
     return (pa.RecordBatch.from_pylist(list(some)) for some in batched(rows, 100))
@@ -94,3 +108,16 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pages = (parse(html.as_py()) for _, html in rows)
             texts.extend((reader or SiteReader(page)).main_text(page) for page in pages)
         yield block.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _extract_after_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row is either a wrapper, or a page that is read with the last wrapper before it."""
+    for block in blocks(batches, _FOLD_BYTES):
+        texts = []
+        for wrapper, html in zip(block["wrapper"], block["text"]):
+            if wrapper.is_valid:
+                reader = SiteReader(from_json(wrapper.as_py()))
+            else:
+                texts.append(reader.main_text(parse(html.as_py())))
+        pages = block.select(["page_id", "url"]).filter(block["wrapper"].is_null())
+        yield pages.append_column("text", pa.array(texts, pa.string()))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cache, partial
 
 from chromaloom.llm.html_tokens import HEADINGS, HEADLINE, TEXT, Node
-from chromaloom.llm.wrappers import match, walk
+from chromaloom.llm.wrappers import match, places_by_label, walk
 
 # Elements that are part of a text rather than a box around it.
 _PROSE = HEADINGS | {TEXT, "p", "ul", "ol", "dl", "blockquote", "pre", "figure"}
@@ -36,6 +37,7 @@ class SiteReader:
 
     def __init__(self, wrapper: Node) -> None:
         self._wrapper = wrapper
+        self._match = partial(match, places_of=cache(places_by_label))
         self._known: dict[Node, tuple[float, int]] = {}
         for node in reversed(list(walk(wrapper))):
             self._known[node] = self._measure(node)
@@ -48,7 +50,7 @@ class SiteReader:
         # Where most of an article's text is fixed, the pages are copies rather than a template.
         content, fixed = self._measure(described)
         drop_fixed = self._wrapper.count >= _MIN_PAGES_TO_DROP and fixed < content
-        parts = self._without_replies(list(zip(box.children, match(described, box))))
+        parts = self._without_replies(list(zip(box.children, self._match(described, box))))
         return " ".join(self._texts(box, parts, drop_fixed))
 
     def _is_fixed(self, slot: Node) -> bool:
@@ -76,7 +78,8 @@ class SiteReader:
         """The one child that holds the whole article, with its node in the wrapper, if there is one."""
         if box.tag == "article":
             return None
-        options = {child: node for child, node in zip(box.children, match(described, box)) if not child.furniture}
+        parts = zip(box.children, self._match(described, box))
+        options = {child: node for child, node in parts if not child.furniture}
         measures = {child: self._measure(node) for child, node in options.items()}
         varying = [child for child, (content, fixed) in measures.items() if fixed <= content]
         headed = [child for child in varying if HEADLINE in child.landmarks]
@@ -119,7 +122,7 @@ class SiteReader:
         for child, node in parts:
             if child.tag != TEXT:
                 if not child.furniture:
-                    yield from self._texts(child, zip(child.children, match(node, child)), drop_fixed)
+                    yield from self._texts(child, zip(child.children, self._match(node, child)), drop_fixed)
                 continue
             is_menu = element.tag not in _PROSE and node.link_chars > _MENU_LINK_SHARE * node.chars
             if not is_menu and not (drop_fixed and self._is_fixed(node)):

@@ -6,21 +6,24 @@ every mismatch makes the wrapper more general:
 - texts that differ become a slot;
 - tags that differ become a repeated group if the surplus repeats what stands before it,
 - and an optional part otherwise.
+
+No part is ever dropped, however rare it is and however large the wrapper grows.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import chain, islice
 
 from chromaloom.llm.html_tokens import ROOT, TEXT, Node
 
 # The longest run of sibling elements that is recognised as one repeated group.
 MAX_GROUP = 6
-# Beyond this size a wrapper forgets its rarest parts. A page that has them is then judged there on its own.
-MAX_NODES = 2_000
+# So many samples are folded one after the other.
+_RUN = 256
 
 _STORED = ("tag", "label", "furniture", "count", "chars", "link_chars", "digest", "optional")
 
@@ -52,15 +55,47 @@ def generalise(wrapper: Node, sample: Node) -> Node:
     return wrapper
 
 
-def match(wrapper: Node, element: Node) -> list[Node]:
-    """For each child of a page's element, the node of the wrapper that describes it, or else itself."""
-    known, children = wrapper.children, element.children
-    if _labels(known) == _labels(children):
-        return known
+def fold(samples: Iterable[Node]) -> Node:
+    """The wrapper of one or more samples.
+
+    Runs of samples are merged in pairs, so that a wrapper which grows with every page is not
+    aligned with every page.
+    """
+    samples = iter(samples)
+    merged: list[Node] = []
+    for number, first in enumerate(samples, start=1):
+        wrapper = reduce(generalise, islice(samples, _RUN - 1), first)
+        while len(merged) >= number.bit_count():
+            wrapper = generalise(merged.pop(), wrapper)
+        merged.append(wrapper)
+    return reduce(generalise, merged)
+
+
+def places_by_label(wrapper: Node) -> dict[str, list[int]]:
+    """Where the children of each label stand."""
+    places: dict[str, list[int]] = {}
+    for place, child in enumerate(wrapper.children):
+        places.setdefault(child.label, []).append(place)
+    return places
+
+
+def match(
+    wrapper: Node, element: Node, places_of: Callable[[Node], dict[str, list[int]]] = places_by_label
+) -> list[Node]:
+    """For each child of a page's element, the node of the wrapper that describes it, or else itself.
+
+    With a cached `places_of`, the parts that only other pages have cost no time.
+    """
+    children = element.children
+    if len(wrapper.children) == len(children) and _labels(wrapper.children) == _labels(children):
+        return wrapper.children
+    listed = places_of(wrapper)
+    places = sorted(chain.from_iterable(listed.get(label, ()) for label in set(_labels(children))))
+    known = [wrapper.children[place] for place in places]
     by_label = {node.label: node for node in known}
     found = [by_label.get(child.label, child) for child in children]
     columns, _ = _fold_squares(_labels(children), _mismatched(known, children))
-    for ours, theirs in _cross_search(_labels(known), [children[column[0]].label for column in columns]):
+    for ours, theirs in _cross_search(_labels(known), [children[column[0]].label for column in columns], places):
         if ours is not None and theirs is not None:
             for index in columns[theirs]:
                 found[index] = known[ours]
@@ -107,8 +142,14 @@ def _merge_squares(nodes: Sequence[Node], mismatched: set[str]) -> list[Node]:
     return [reduce(generalise, (nodes[index] for index in column)) for column in columns]
 
 
-def _cross_search(left: Sequence[str], right: Sequence[str]) -> Iterator[tuple[int | None, int | None]]:
-    """Pair equal labels in order. At a mismatch, the side that gets back in step sooner is skipped."""
+def _cross_search(
+    left: Sequence[str], right: Sequence[str], left_places: Sequence[int] = ()
+) -> Iterator[tuple[int | None, int | None]]:
+    """Pair equal labels in order. At a mismatch, the side that gets back in step sooner is skipped.
+
+    If `left` is a selection from a longer row, `left_places` says where its labels stand in that.
+    """
+    stands = left_places or range(len(left)), range(len(right))
     ahead: list[dict[str, deque[int]]] = [defaultdict(deque), defaultdict(deque)]
     for side, labels in zip(ahead, (left, right)):
         for index, label in enumerate(labels):
@@ -118,7 +159,7 @@ def _cross_search(left: Sequence[str], right: Sequence[str]) -> Iterator[tuple[i
         places = ahead[side][label]
         while places and places[0] < start:
             places.popleft()
-        return places[0] - start if places else float("inf")
+        return stands[side][places[0]] - stands[side][start] if places else float("inf")
 
     i = j = 0
     while i < len(left) or j < len(right):
@@ -141,15 +182,6 @@ def walk(node: Node) -> Iterator[Node]:
         pending.extend(node.children)
 
 
-def trim(wrapper: Node) -> Node:
-    """Drop the least frequent parts until no more than MAX_NODES are left."""
-    counts = sorted((node.count for node in walk(wrapper)), reverse=True)
-    if len(counts) > MAX_NODES:
-        for node in walk(wrapper):
-            node.children = [child for child in node.children if child.count > counts[MAX_NODES - 1]]
-    return wrapper
-
-
 def to_json(wrapper: Node) -> str:
     def plain(node: Node) -> list:
         return [list(map(plain, node.children)), sorted(node.repeats_from), *(getattr(node, key) for key in _STORED)]

@@ -19,7 +19,7 @@ SCHEMA = "page_id long, url string, html string"
 
 
 def wrapper_of(*pages):
-    return wrappers.from_json(wrappers.to_json(wrappers.trim(reduce(wrappers.generalise, map(parse, pages)))))
+    return wrappers.from_json(wrappers.to_json(reduce(wrappers.generalise, map(parse, pages))))
 
 
 def texts_of(*pages):
@@ -155,6 +155,29 @@ def test_each_host_s_pages_are_read_with_its_own_wrapper(spark, monkeypatch, lim
     assert rows(extract_main_text(pages)) == sorted((i, url, text) for i, url, _, text in entries)
 
 
+@pytest.mark.parametrize("limit", [frames.MAX_BROADCAST_BYTES, 0])
+def test_a_template_of_thousands_of_nodes_still_tells_the_article(spark, monkeypatch, limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+    rng = random.Random(13)
+    menus = {
+        "select.example": f"<select>{''.join(f'<option>town {i}' for i in range(1_500))}</select>",
+        "list.example": f"<ol>{''.join(f'<li><a href=/{i}>town {i}</a>' for i in range(1_500))}</ol>",
+        "plain.example": "",
+    }
+    site = [unmarked_page(rng) for _ in range(12)] * 6
+    entries = [(i, host, page + menu, text) for host, menu in menus.items() for i, (page, text) in enumerate(site)]
+    pages = with_clashes(local_frame(spark, [entry[:3] for entry in entries], SCHEMA).repartition(3))
+    assert rows(extract_main_text(pages)) == sorted((i, url, text) for i, url, _, text in entries)
+
+
+def test_a_wrapper_keeps_the_parts_that_only_one_page_has():
+    pages = [f"<h1>Shop</h1><part-{i}>text</part-{i}>" for i in range(1_500)]
+    wrapper = wrappers.fold(map(parse, pages))
+    nodes = set(wrappers.walk(wrapper))
+    assert wrapper.count == len(pages) and len(nodes) == 3 + 2 * len(pages)
+    assert all(nodes.issuperset(wrappers.match(wrapper, parse(page))) for page in pages[::50])
+
+
 def test_empty_tables_and_pages_of_unknown_hosts(spark):
     nothing = local_frame(spark, [], SCHEMA)
     assert rows(extract_main_text(nothing)) == []
