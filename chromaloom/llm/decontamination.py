@@ -3,7 +3,7 @@
 Both sides are reduced to templates and cut into windows, which are joined on their hash. Windows
 that agree on where the item lies in the document form an alignment. It counts only if its slots
 are filled consistently: one value of the item has become one value of the document, and distinct
-values have stayed distinct.
+values have stayed distinct. A window that is mostly slots is stretched until it has enough other words.
 
 A Bloom filter of the benchmark's windows is applied as the corpus is scanned, so only likely
 matches leave the scan. It can pass a window in vain but never loses one.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +52,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     `benchmark` has `item_id` and `text`; items of equal text are reported under their least id.
     """
     items = store(_item_windows(benchmark, rule))
-    windows = _document_windows(documents, items)
+    windows = _document_windows(documents, items, rule)
     matches = matching(windows, items, "template", "doc_id, position", "32 + 8 * size(item_slots)")
+    # Stretched windows may reach past the end of a partial copy, so an alignment is also judged without them.
+    readings = assign(matches, with_stretched="explode(if(stretched, array(true), array(false, true)))")
     alignments = aggregate(
-        assign(matches, shift="position - item_position"),
-        ["doc_id", "item", "item_id", "item_tokens", "shift"],
+        assign(readings, shift="position - item_position"),
+        ["doc_id", "item", "item_id", "item_tokens", "shift", "with_stretched"],
         covered="array_distinct(flatten(collect_set(sequence(item_position, item_position + width - 1))))",
         filled="array_distinct(flatten(collect_set(arrays_zip(item_slots, slots))))",
     )
@@ -114,6 +117,18 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The windows of each distinct item, read both with and without names."""
 
+    def described(
+        block: pa.RecordBatch, template: Template, starts: np.ndarray, hashes: np.ndarray, width: int, stretched: bool
+    ) -> pa.RecordBatch:
+        rows = template.tokens.rows[starts]
+        item = {name: block[name].take(rows) for name in ("item", "item_id")}
+        sizes = {
+            "item_tokens": template.tokens.lengths[rows],
+            "width": np.full(len(rows), width),
+            "stretched": np.full(len(rows), stretched),
+        }
+        return pa.record_batch(item | sizes | template.describe(starts, hashes, width, stretched))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             for template in (Template(block["text"]), Template(block["text"], names=False)):
@@ -122,22 +137,21 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
                 for width in np.unique(widths[widths > 0]).tolist():
                     starts, hashes = template.windows(width)
                     fits = widths[template.tokens.rows[starts]] == width
-                    rows = template.tokens.rows[starts[fits]]
-                    item = {name: block[name].take(rows) for name in ("item", "item_id")}
-                    sizes = {"item_tokens": lengths[rows], "width": widths[rows]}
-                    yield pa.record_batch(item | sizes | template.describe(starts[fits], hashes[fits], width))
+                    yield described(block, template, starts[fits], hashes[fits], width, stretched=False)
+                for windows in template.stretched_windows(rule.window):
+                    yield described(block, template, *windows, stretched=True)
 
     named = benchmark.select("item_id", readable("text").alias("text"))
     items = aggregate(named, ["text"], item_id="min(item_id)").withColumn("item", F.xxhash64("text"))
     schema = (
         f"item long, item_id {items.schema['item_id'].dataType.simpleString()}, item_tokens long, width long, "
-        "template long, position long, slots array<long>"
+        "stretched boolean, template long, position long, slots array<long>"
     )
     windows = items.mapInArrow(cut, schema).distinct()
     return windows.withColumnsRenamed({"position": "item_position", "slots": "item_slots"})
 
 
-def _document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
+def _document_windows(documents: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """The windows of all documents that the filter cannot rule out."""
     n_windows, widths = items.selectExpr("count(*)", "collect_set(width)").first()
     address_bits = int(np.clip(n_windows.bit_length(), *_FILTER_ADDRESS_BITS))
@@ -150,13 +164,14 @@ def _document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             template = Template(block["text"])
-            for width in widths:
-                starts, hashes = template.windows(width)
+            plain = ((*template.windows(width), width) for width in widths if width <= rule.window)
+            for starts, hashes, width in chain(plain, template.stretched_windows(rule.window, widths)):
                 for shift in _FILTER_SHIFTS:
                     marked = bloom[hashes >> (64 - address_bits)] >> (hashes >> shift & 63) & 1 == 1
                     starts, hashes = starts[marked], hashes[marked]
                 doc_ids = block["doc_id"].take(template.tokens.rows[starts])
-                yield pa.record_batch({"doc_id": doc_ids} | template.describe(starts, hashes, width))
+                described = template.describe(starts, hashes, width, stretched=width > rule.window)
+                yield pa.record_batch({"doc_id": doc_ids} | described)
 
     schema = "doc_id long, template long, position long, slots array<long>"
     return texts_of(documents).where("doc_id IS NOT NULL").mapInArrow(cut, schema)

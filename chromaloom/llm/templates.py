@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Container, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from chromaloom.llm.batches import Words, lists_of
+from chromaloom.llm.batches import Words, lists_of, offsets_of, ranges, runs
 
 # English numerals.
 NUMBER_WORDS = """
@@ -57,6 +59,7 @@ class Template:
         values = np.fromiter(map(xxh64_intdigest, as_bytes), np.uint64, len(as_bytes))
         self._values, self._is_slot = values[codes], (kinds > 0)[codes]
         self._canonical = np.where(kinds > 0, kinds, values)[codes]
+        self._slots_before = offsets_of(self._is_slot)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first token and the hash of every window of `width` tokens within one text.
@@ -65,23 +68,51 @@ class Template:
         It is hashed with its values instead, so it has no slots and matches only a copy.
         """
         starts = self.tokens.window_starts(width)
-        slots_before = np.concatenate([[0], np.cumsum(self._is_slot)])
-        vague = 2 * (slots_before[starts + width] - slots_before[starts]) > width
+        vague = self._is_vague(starts, width)
         hashes = _hash_windows(self._canonical, starts, width)
         hashes[vague] = _hash_windows(self._values, starts[vague], width)
         return starts, hashes
 
-    def describe(self, starts: np.ndarray, hashes: np.ndarray, width: int) -> dict[str, np.ndarray | pa.Array]:
+    def stretched_windows(
+        self, width: int, wanted: Container[int] | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Templates for the windows that are mostly placeholders: first tokens and hashes, by new width.
+
+        Each such window is stretched forwards, and also backwards, until it has as many literal
+        tokens as any other template of `width`, if its text has them. Only `wanted` widths are hashed.
+        """
+        starts = self.tokens.window_starts(width)
+        starts = starts[self._is_vague(starts, width)]
+        literals, needed = np.flatnonzero(~self._is_slot), width - width // 2
+        ahead = starts - self._slots_before[starts] + needed - 1
+        behind = starts + width - self._slots_before[starts + width] - needed
+        forwards, backwards = ahead < len(literals), behind >= 0
+        firsts = np.concatenate([starts[forwards], literals[behind[backwards]]])
+        lasts = np.concatenate([literals[ahead[forwards]], starts[backwards] + width - 1])
+        within = self.tokens.rows[firsts] == self.tokens.rows[lasts]
+        widths, firsts = np.divmod(np.unique(((lasts - firsts + 1) << 32 | firsts)[within]), 2**32)
+        for low, n in zip(*runs(widths)):
+            own, stretched = firsts[low : low + n], int(widths[low])
+            if wanted is None or stretched in wanted:
+                yield own, _hash_windows(self._canonical, own, stretched), stretched
+
+    def describe(
+        self, starts: np.ndarray, hashes: np.ndarray, width: int, stretched: bool = False
+    ) -> dict[str, np.ndarray | pa.Array]:
         """Columns for some of the windows: the hash, the place in the text and the slots' values."""
-        members = starts[:, None] + np.arange(width)
-        is_slot = self._is_slot[members]
-        is_slot[2 * is_slot.sum(axis=1) > width] = False
+        n_slots = self._slots_before[starts + width] - self._slots_before[starts]
+        if not stretched:
+            n_slots[self._is_vague(starts, width)] = 0
+        members = ranges(starts, np.where(n_slots > 0, width, 0))
         return {
             "template": hashes.view(np.int64),
             "position": starts - self.tokens.offsets[self.tokens.rows[starts]],
-            "slots": lists_of(self._values[members[is_slot]].view(np.int64), is_slot.sum(axis=1)),
+            "slots": lists_of(self._values[members[self._is_slot[members]]].view(np.int64), n_slots),
         }
 
+    def _is_vague(self, starts: np.ndarray, width: int) -> np.ndarray:
+        return 2 * (self._slots_before[starts + width] - self._slots_before[starts]) > width
+
 
 def _hash_windows(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     hashes = np.full(len(starts), width, np.uint64)

@@ -62,6 +62,25 @@ def test_copies_and_consistent_variants_are_flagged_and_nothing_else(spark, monk
     assert found[0][4] == 1 and found[6][4] == 13 / len(QUESTION.split())
 
 
+def test_questions_dense_in_slots_are_found_with_other_values(spark):
+    race = "{} runs {} in {}. {} runs {} in {}. Who is faster?"
+    total = "what is the sum of the numbers {}"
+    question = race.format("Tom", "5 km", "20 minutes", "Ann", "8 km", "30 minutes")
+    variant = race.format("Raj", "3 miles", "2 hours", "Mei", "9 miles", "4 hours")
+    cases = [
+        (question, (1, 17, False)),
+        (variant, (1, 17, True)),
+        (variant.replace("runs", "swims"), (None, 0, False)),
+        (race.format("Raj", "3 miles", "3 hours", "Raj", "3 kg", "3 days"), (None, 0, False)),
+        (total.format("11 12 13 14 15 16 17 18 19"), (2, 16, True)),
+    ]
+    rng = random.Random(5)
+    corpus = documents(spark, [f"{prose(rng, 30)} {passage} {prose(rng, 30)}" for passage, _ in cases])
+    flagged = flag_contaminated(corpus, benchmark(spark, [(1, question), (2, total.format("1 2 3 4 5 6 7 8 9"))]))
+    found = rows(flagged, "doc_id", "item_id", "matched_tokens", "reparameterised")
+    assert found == [(i, *verdict) for i, (_, verdict) in enumerate(cases)]
+
+
 def test_a_passage_does_not_run_from_one_document_into_the_next(spark):
     corpus = documents(spark, ["which river drains", "the northern marsh", QUESTION], partitions=1)
     kept = drop_contaminated(corpus, benchmark(spark))
