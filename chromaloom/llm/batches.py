@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -115,3 +115,35 @@ class Words:
         """The words at which `width` words of one text begin."""
         ends = self.rows[width - 1 :]
         return np.flatnonzero(self.rows[: len(ends)] == ends)
+
+
+def packed_rows(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """`values` cut into consecutive binary rows of the given lengths, which Spark moves without reading them."""
+    offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def unpacked_rows(rows: pa.Array, dtype: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and lengths that `packed_rows` was given."""
+    data, offsets = byte_view(rows)
+    return data.view(dtype), np.diff(offsets) // np.dtype(dtype).itemsize
+
+
+def equal_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each row that only its equals share, and the first row of each number."""
+    cells = np.ascontiguousarray(matrix)
+    rows = pa.Array.from_buffers(pa.binary(cells.shape[1] * cells.itemsize), len(cells), [None, pa.py_buffer(cells)])
+    numbers = rows.dictionary_encode().indices.to_numpy()
+    return numbers, runs(np.maximum.accumulate(numbers))[0]
+
+
+def places_of(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The index of each value in `known`, or -1 if it is not there."""
+    return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
+
+
+def pieces_by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For batches that are sorted by the integer column `key`, the rows of each key in turn, as they arrive."""
+    pieces = (batch.slice(*run) for batch in batches for run in zip(*runs(batch[key].to_numpy())))
+    return (own for _, own in groupby(pieces, lambda piece: piece[key][0].as_py()))

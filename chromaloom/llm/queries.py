@@ -12,7 +12,10 @@ from chromaloom.llm import (
     class_model,
     decontamination,
     extraction,
+    lexical_search,
     line_dedup,
+    passage_dedup,
+    prefix_trie,
     quality,
     sharding,
     simhash,
@@ -30,7 +33,7 @@ TOXICITY_HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `benchmark` and `pages`."""
+    """One of `documents`, `labels`, `benchmark`, `pages` and `conversations`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -126,3 +129,23 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def prefix_sharing_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every distinct prefix of the conversations: who shares it, what that saves, and a digest of who ends there."""
+    trie = prefix_trie.build_prefix_trie(turns, conv_ids)
+    return trie.nodes.join(prefix_trie.digest_ends(trie.ends).hint("shuffle_hash"), "node", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"),
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item under BM25."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat 20 earlier words, and a digest of those that are left."""
+    cleaned = passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"), single_spaces=True)
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")

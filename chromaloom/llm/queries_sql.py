@@ -67,3 +67,53 @@ SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
        sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, n
 """
+
+BENCHMARK_NEIGHBOURS = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM (SELECT DISTINCT item_id, text FROM benchmark)
+    UNION ALL
+    SELECT false, doc_id, text FROM documents
+), counts AS (
+    SELECT is_item, id, term, count(*) AS tf FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    ) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT id) AS n_documents, sum(tf) AS n_terms FROM counts WHERE NOT is_item
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+        floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+        75 + (25 * sum(tf) OVER (PARTITION BY id) * n_documents) // n_terms AS norm
+    FROM counts, corpus WHERE NOT is_item
+), scores AS (
+    SELECT id AS item_id, doc_id,
+        sum(item.tf * weight * ((1000000000 * p.tf) // (1000 * p.tf + 12 * norm)))::BIGINT AS score
+    FROM counts item JOIN postings p USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+REPEATED_PASSAGES = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
+    FROM placed
+), judged AS (
+    SELECT *, place + 20 <= n_words AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""

@@ -51,8 +51,13 @@ def assert_matches(result, tables, statement):
 
 @pytest.mark.parametrize(
     "job, statement",
-    [(queries.site_line_dedup, queries_sql.SITE_LINE_DEDUP), (queries.balanced_shards, queries_sql.SHARD_PLACES)],
-    ids=["lines", "shards"],
+    [
+        (queries.site_line_dedup, queries_sql.SITE_LINE_DEDUP),
+        (queries.balanced_shards, queries_sql.SHARD_PLACES),
+        (queries.benchmark_neighbours, queries_sql.BENCHMARK_NEIGHBOURS),
+        (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
+    ],
+    ids=["lines", "shards", "search", "passages"],
 )
 def test_job_matches_its_sql(spark, data_dir, tables, job, statement):
     assert_matches(job(spark, data_dir).toArrow(), tables, statement)
