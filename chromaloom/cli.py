@@ -1,10 +1,11 @@
-"""The command line: `python -m chromaloom {list,import,run,watch}`."""
+"""The command line: `python -m chromaloom {list,import,run,align,lookup,watch}`."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from chromaloom.plans import (
     experiment,
     fragments,
     genome,
+    lookup,
     mapping,
     peak_calling,
     peak_sets,
@@ -27,11 +29,14 @@ from chromaloom.plans import (
     tracks,
 )
 from chromaloom.plans.ingest import import_experiment
+from chromaloom.plans.lanes import align_lanes
 from chromaloom.plans.run import Run
 from chromaloom.plans.streams import STREAM_INPUTS, stream_job
 from chromaloom.session import get_session
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.layout import write_table
+from chromaloom.sources.metadata import read_regions
+from chromaloom.utils.sizing import local_frame
 from chromaloom.utils.workspace import scratch
 
 _MODULES = (
@@ -41,6 +46,7 @@ _MODULES = (
     genome,
     mapping,
     alignments,
+    lookup,
     fragments,
     coverage,
     calibration,
@@ -94,6 +100,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     if getattr(args, "dry_run", False) and "dry_run" not in inspect.signature(jobs()[args.job]).parameters:
         parser.error(f"{args.job} has no dry run")
+    if args.command == "lookup" and not (args.bam or args.data and args.out):
+        parser.error("lookup needs --bam, or --data and --out")
     args.action(get_session(args.master), args, settings)
 
 
@@ -103,6 +111,31 @@ def _import(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     print(f"wrote {', '.join(tables)} to {args.data}")
 
 
+def _align(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    with Run(spark, args.data, args.out, settings) as run:
+        for row in align_lanes(run, args.sheet).toLocalIterator():
+            print(row.path)
+
+
+def _look_up(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    with Run(spark, args.data, args.out, settings) as run:
+        source = lookup.BamLookup(spark, args.bam, settings.part_bytes) if args.bam else lookup.StoredLookup(run)
+        given = local_frame(spark, args.regions or [], "chrom string, start_pos bigint, end_pos bigint")
+        regions = read_regions(spark, args.bed) if args.bed else given
+        if args.records:
+            write_table(source.records(regions), args.records)
+        summary = source.summary(regions)
+        (write_table(summary, args.save) if args.save else summary).show(args.show, truncate=False)
+
+
+def _region(text: str) -> tuple[str, int, int]:
+    """A region as genome browsers write it, counted from 1 and with both ends included."""
+    if not (found := re.fullmatch(r"(.+):([1-9][\d,]*)-([1-9][\d,]*)", text)):
+        raise argparse.ArgumentTypeError(f"{text} is not like chr1:1001-2000")
+    first, last = (int(number.replace(",", "")) for number in found.groups()[1:])
+    return found[1], first - 1, last
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     run = Run(spark, args.data, args.out, settings)
     job = stream_job(run, args.stream, args.landing, args.files_per_batch)
@@ -126,14 +159,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    common = argparse.ArgumentParser(add_help=False)
+    basic = argparse.ArgumentParser(add_help=False)
+    basic.add_argument("--settings", help="TOML file of settings")
+    basic.add_argument("--master", help="Spark master; leave unset under spark-submit")
+    common = argparse.ArgumentParser(add_help=False, parents=[basic])
     common.add_argument("--data", required=True, help="folder of the experiment's Parquet tables")
-    common.add_argument("--settings", help="TOML file of settings")
-    common.add_argument("--master", help="Spark master; leave unset under spark-submit")
 
     importing = commands.add_parser("import", parents=[common], help="turn raw files into tables")
     importing.set_defaults(action=_import)
-    importing.add_argument("--sheet", required=True, help="the sample sheet, as TSV")
+    importing.add_argument("--sheet", help="the sample sheet, as TSV")
     importing.add_argument("--reads", action="store_true", help="load the FASTQ files in the sheet")
     for name, purpose in _INPUT_LISTS.items():
         importing.add_argument(f"--{name}", nargs="+", default=(), help=purpose)
@@ -148,6 +182,23 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--show", type=int, default=20, help="how many result rows to print")
     running.add_argument("--dry-run", action="store_true", help="only list the missing outputs")
 
+    aligning = commands.add_parser("align", parents=[common], help="turn FASTQ lanes into a BAM file per sample")
+    aligning.set_defaults(action=_align)
+    aligning.add_argument("--sheet", required=True, help="the sample sheet that names the FASTQ files")
+    aligning.add_argument("--out", required=True, help="folder for the BAM files")
+
+    looking = commands.add_parser("lookup", parents=[basic], help="fetch regions from stored alignments")
+    looking.set_defaults(action=_look_up)
+    asked = looking.add_mutually_exclusive_group(required=True)
+    asked.add_argument("--regions", nargs="+", type=_region, help="such as chr1:1001-2000")
+    asked.add_argument("--bed", help="BED file of regions")
+    looking.add_argument("--data", help="folder of the experiment's Parquet tables")
+    looking.add_argument("--out", help="results folder, whose sorted alignments are used or else written once")
+    looking.add_argument("--bam", nargs="+", help="look in these indexed files <sample>.bam instead")
+    looking.add_argument("--records", help="store the fetched records here, as Parquet")
+    looking.add_argument("--save", help="store the counts and depths here, as Parquet")
+    looking.add_argument("--show", type=int, default=20, help="how many result rows to print")
+
     watching = commands.add_parser("watch", parents=[common], help="process files as they arrive")
     watching.set_defaults(action=_watch)
     watching.add_argument("stream", choices=STREAM_INPUTS, help="the result to keep current")

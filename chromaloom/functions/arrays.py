@@ -1,8 +1,9 @@
-"""Views of Arrow string columns as NumPy arrays, for comparing many reads at once."""
+"""Arrow columns as NumPy arrays and back, for working on many reads at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,3 +39,23 @@ def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(values, kind="stable")
     distinct, firsts = np.unique(values[order], return_index=True)
     return zip(distinct.tolist(), np.split(order, firsts[1:]))
+
+
+def cut_bytes(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive stretches of `data` as a binary array, without a copy."""
+    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(data)])
+
+
+def joined_bytes(values: pa.Array) -> np.ndarray:
+    """The bytes of a string or binary array, end to end."""
+    _, offsets, data = (wide := values.cast(pa.large_binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+
+
+def stretches(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Each run of rows with equal `keys`, after the values of those."""
+    ends = sorted(set().union(*(pc.run_end_encode(batch[key]).run_ends.to_pylist() for key in keys)))
+    for begin, end in pairwise([0, *ends]):
+        yield tuple(batch[key][begin].as_py() for key in keys), batch[begin:end]

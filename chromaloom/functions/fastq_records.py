@@ -1,51 +1,116 @@
-"""Reading the two FASTQ files of a pair in step."""
+"""Reading FASTQ files from any line on, the two mates of a pair in step.
+
+Only the count of lines says where a record starts, since a line of qualities may begin with `@` too.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice, zip_longest
+import sys
+from collections.abc import Iterator, Mapping
+from itertools import takewhile, zip_longest
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chromaloom.functions.task_files import open_input
+from chromaloom.functions import bgzf
+from chromaloom.functions.arrays import cut_bytes
+from chromaloom.functions.task_files import faults_named, open_input, open_seekable
+
+# How a file is packed. A stream, such as ordinary gzip, can only be read from its start.
+PLAIN, BLOCK_GZIP, STREAM = "plain", "block_gzip", "stream"
+PAIR_FIELDS = "record_in_part bigint, qname string, seq1 string, qual1 string, seq2 string, qual2 string"
 
-PAIR_FIELDS = (
-    "sample_name string, unit_name string, part int, record_in_part bigint, qname string, "
-    "seq1 string, qual1 string, seq2 string, qual2 string"
-)
+# Where to start reading a file: its `path` and `packing`, the byte `at`, and the lines to `skip` from there.
+Entry = Mapping[str, Any]
 
 _RECORDS_PER_BATCH = 20_000
+_CHUNK_BYTES = 2**20
+
+
+def inspect(path: str) -> Iterator[tuple[int, str]]:
+    """The size of a file and its packing, which is told by its content."""
+    with open_seekable(path) as file:
+        is_plain = file.read_at(1, 0) in (b"@", b"")
+        yield file.size(), PLAIN if is_plain else BLOCK_GZIP if bgzf.is_complete(file) else STREAM
+
+
+def count_lines(path: str, packing: str, begin: int, end: int) -> Iterator[tuple[int | None, ...]]:
+    """The bytes at which reading enters and leaves a range, and the line ends between. None if it cannot."""
+    with open_seekable(path) as file:
+        if packing == PLAIN:
+            chunks = (file.read_at(min(_CHUNK_BYTES, end - at), at) for at in range(begin, end, _CHUNK_BYTES))
+            yield begin, end, sum(chunk.count(b"\n") for chunk in chunks)
+            return
+        entered = left = bgzf.find_block(file, begin)
+        n_lines = 0
+        try:
+            for block in takewhile(lambda block: block.begin < end, bgzf.blocks(file, entered)):
+                left, n_lines = block.end, n_lines + block.plain.count(b"\n")
+        except ValueError:
+            entered = left = n_lines = None
+        yield entered, left, n_lines
+
 
+def read_pairs(
+    one: Entry, two: Entry | None, first_record: int, n_records: int | None, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """`n_records` pairs, or all that are left, numbered from `first_record`. Without `two` they are single-end."""
+    entries = [entry for entry in (one, two) if entry is not None]
+    for mates in zip_longest(*(_records(entry, sys.maxsize if n_records is None else n_records) for entry in entries)):
+        if None in mates or len({len(qnames) for qnames, _, _ in mates}) > 1:
+            raise ValueError(f"unequal record counts in {' and '.join(entry['path'] for entry in entries)}")
+        size = len(mates[0][0])
+        second = mates[1][1:] if len(mates) > 1 else [pa.nulls(size, pa.string())] * 2
+        yield pa.record_batch([np.arange(first_record, first_record + size), *mates[0], *second], schema)
+        first_record += size
 
-def read_file_pairs(manifest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A `mapInArrow` function from rows that name `fq1` and `fq2` to the pairs in those files."""
-    names = [field.split()[0] for field in PAIR_FIELDS.split(", ")]
-    for entry in (row for batch in manifest for row in batch.to_pylist()):
-        paths = [path for path in (entry["fq1"], entry["fq2"]) if path is not None]
-        done = 0
-        for mates in zip_longest(*map(_records, paths)):
-            if None in mates or len({len(qnames) for qnames, _, _ in mates}) > 1:
-                raise ValueError(f"unequal record counts in {' and '.join(paths)}")
-            size = len(mates[0][0])
-            second = mates[1][1:] if len(mates) > 1 else [pa.nulls(size, pa.string())] * 2
-            keys = [pa.repeat(entry[name], size) for name in ("sample_name", "unit_name")]
-            place = [np.full(size, entry["part"], np.int32), np.arange(done, done + size)]
-            yield pa.record_batch([*keys, *place, *mates[0], *second], names=names)
-            done += size
-
-
-def _records(path: str) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
-    """Names, bases and qualities in batches. Only the line count says where a record starts."""
-    with open_input(path) as file:
-        while raw := list(islice(file, 4 * _RECORDS_PER_BATCH)):
+
+def _records(entry: Entry, n_records: int) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
+    """Names, bases and qualities in batches."""
+    with faults_named(entry["path"]):
+        source = _Lines(_chunks(entry))
+        for skipped in range(0, entry["skip"], 4 * _RECORDS_PER_BATCH):
+            source.take(min(entry["skip"] - skipped, 4 * _RECORDS_PER_BATCH))
+        while n_records and len(raw := source.take(4 * min(n_records, _RECORDS_PER_BATCH))):
             if len(raw) % 4:
-                raise ValueError(f"cut-off record at the end of {path}")
-            lines = pc.utf8_rtrim(pa.array(raw, pa.binary()).cast(pa.string()), "\r\n")
+                raise ValueError("cut-off record at the end")
+            lines = pc.utf8_rtrim(raw.cast(pa.string()), "\r\n")
             names, bases, plus, quals = (lines.take(np.arange(i, len(raw), 4)) for i in range(4))
             if not pc.all(pc.and_(pc.starts_with(names, "@"), pc.starts_with(plus, "+"))).as_py():
-                raise ValueError(f"malformed record in {path}")
+                raise ValueError("malformed record")
             if not pc.utf8_length(bases).equals(pc.utf8_length(quals)):
-                raise ValueError(f"cut-off record in {path}: bases and qualities differ in length")
+                raise ValueError("cut-off record: bases and qualities differ in length")
             yield pc.utf8_slice_codeunits(names, 1), bases, quals
+            n_records -= len(names)
+
+
+def _chunks(entry: Entry) -> Iterator[bytes]:
+    with (open_input if entry["packing"] == STREAM else open_seekable)(entry["path"]) as file:
+        if entry["packing"] == BLOCK_GZIP:
+            yield from (block.plain for block in bgzf.blocks(file, entry["at"]))
+            return
+        if entry["at"]:
+            file.seek(entry["at"])
+        yield from iter(lambda: file.read(_CHUNK_BYTES), b"")
+
+
+class _Lines:
+    """Chunks of text, handed out by the line."""
+
+    def __init__(self, chunks: Iterator[bytes]) -> None:
+        self._chunks, self._rest = chunks, b""
+
+    def take(self, n_lines: int) -> pa.Array:
+        """The next lines with their line ends; fewer only at the end, where the last may lack one."""
+        pieces, found = [self._rest], self._rest.count(b"\n")
+        while found < n_lines and (chunk := next(self._chunks, None)) is not None:
+            pieces.append(chunk)
+            found += chunk.count(b"\n")
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        ends = np.append(0, np.flatnonzero(data == ord("\n"))[:n_lines] + 1)
+        if found < n_lines and ends[-1] < len(data):
+            ends = np.append(ends, len(data))
+        self._rest = data[ends[-1] :].tobytes()
+        return cut_bytes(data, np.diff(ends))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import struct
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 _BUFFER_BYTES = 2**20
+_GZIP_MAGIC = b"\x1f\x8b"
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
@@ -25,9 +27,11 @@ def _resolve(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def open_input(path: str) -> io.BufferedReader:
-    """Read a file as a stream, decompressing it if its extension says so."""
+    """Read a file as a stream, decompressing it if it is gzip or if its extension says so."""
     system, location = _resolve(path)
-    return io.BufferedReader(system.open_input_stream(location), _BUFFER_BYTES)
+    with system.open_input_file(location) as file:
+        compression = "gzip" if file.read(2) == _GZIP_MAGIC else "detect"
+    return io.BufferedReader(system.open_input_stream(location, compression), _BUFFER_BYTES)
 
 
 def open_seekable(path: str) -> pa.NativeFile:
@@ -36,6 +40,15 @@ def open_seekable(path: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
+@contextmanager
+def faults_named(path: str) -> Iterator[None]:
+    """Say which file it was whose content could not be read."""
+    try:
+        yield
+    except (ValueError, LookupError, OSError, struct.error) as fault:
+        raise ValueError(f"cannot read {path}: {fault}") from fault
+
+
 @contextmanager
 def create_output(path: str) -> Iterator[pa.NativeFile]:
     """Write under a name of this attempt's own, so that a lost task leaves no partial file."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from chromaloom.functions import sam
 from chromaloom.operators.intervals import overlap_anti, overlap_semi
+from chromaloom.operators.regions import near_regions
 from chromaloom.schemas import SAMPLE
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.utils.sizing import broadcast_if_small, for_each, local_frame, pin, where_listed
@@ -40,8 +41,8 @@ def with_span(alignments: DataFrame) -> DataFrame:
 
 
 def filter_regions(alignments: DataFrame, keep: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
-    """Mapped records whose span touches a `keep` region and no `exclude` region."""
-    kept = overlap_semi(with_span(alignments), keep)
+    """Mapped records whose span touches a `keep` region and no `exclude` region. The scan skips what it can."""
+    kept = overlap_semi(with_span(near_regions(alignments, keep)), keep)
     return kept if exclude is None else overlap_anti(kept, exclude)
 
 

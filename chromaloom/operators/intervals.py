@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chromaloom.operators.crowded_tiles import find_crowded, sweep_join
 from chromaloom.schemas import INTERVAL
-from chromaloom.utils.sizing import broadcast_if_small, pin, spread
+from chromaloom.utils.sizing import broadcast_if_small, spread
 from chromaloom.utils.skew import SALT, lookup_sides
 from chromaloom.utils.sql import BEFORE, SO_FAR, aggregate, assign, over, union
 from chromaloom.utils.workspace import materialize
@@ -101,51 +102,34 @@ def overlap_join(
     A pair is kept only in the tile where its overlap begins. It thus appears once without a
     DISTINCT, and rows that really are repeated give repeated pairs. With `keep_unmatched`, a
     left row also appears with nulls for each of its tiles that has no pair, which suits callers
-    that aggregate per left row. Set `max_pairs_per_task` if both sides can pile up in one place.
+    that aggregate per left row.
+
+    Set `max_pairs_per_task` if both sides can pile up in one place. Crowded tiles are then swept
+    instead, and `keep_unmatched` gives a row of nulls for each of those, with or without a pair.
     """
     keys = [*by, "chrom", "tile"]
     left, right = with_tiles(left, tile), with_tiles(right, tile)
-    if max_pairs_per_task:
-        left, right = _split_crowded_tiles(left, right, keys, max_pairs_per_task)
-        keys = [*keys, "left_part", "right_part"]
     conditions = [
         *(f"{key} = other_{key}" for key in keys),
         f"{OVERLAP} >= {min_overlap}",
         f"greatest(start_pos, other_start) div {tile} = tile",
     ]
-    how = "left" if keep_unmatched else "inner"
-    pairs = left.join(_as_other(right, keys), F.expr(" AND ".join(conditions)), how)
-    return pairs.drop(*(f"other_{key}" for key in keys))
-
 
-def _split_crowded_tiles(
-    left: DataFrame, right: DataFrame, keys: list[str], max_pairs: int
-) -> tuple[DataFrame, DataFrame]:
-    """Deal both sides of a crowded tile into parts, and send each pair of parts to its own task.
+    def compared(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+        how = "left" if keep_unmatched else "inner"
+        pairs = ours.join(_as_other(theirs, keys), F.expr(" AND ".join(conditions)), how)
+        return pairs.select(*left.columns, *_as_other(right.drop(*keys), ()).columns)
 
-    Adaptive execution cannot see this kind of skew: the inputs are small, only the output is not.
-    """
-    sides = union(left.selectExpr(*keys, "1 AS is_left"), right.selectExpr(*keys, "0 AS is_left"))
-    counts = aggregate(sides, keys, n_left="sum(is_left)", n_right="sum(1 - is_left)")
-    crowded = assign(counts, tasks=f"ceil(double(n_left) * n_right / {max_pairs})").where("tasks > 1")
-    grid = pin(
-        crowded.selectExpr(
-            *keys,
-            "least(ceil(sqrt(tasks * n_left / n_right)), tasks) AS left_parts",
-            "ceil(tasks / left_parts) AS right_parts",
-        )
+    if not max_pairs_per_task or (crowded := find_crowded(left, right, keys, max_pairs_per_task)).isEmpty():
+        return compared(left, right)
+    calm, dense = (
+        [side.join(broadcast_if_small(crowded), keys, how).select(side.columns) for side in (left, right)]
+        for how in ("left_anti", "left_semi")
     )
-
-    def deal(df: DataFrame, own: str, other: str) -> DataFrame:
-        draw = f"hash({', '.join(df.columns)}, spark_partition_id())"
-        dealt = df.join(broadcast_if_small(grid), keys, "left").selectExpr(
-            *df.columns,
-            f"pmod({draw}, coalesce({own}_parts, 1)) AS {own}_part",
-            f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part",
-        )
-        return spread(dealt, *keys, "left_part", "right_part").hint("merge")
-
-    return deal(left, "left", "right"), deal(right, "right", "left")
+    pairs = compared(*calm)
+    swept = sweep_join(*dense, keys, tile, min_overlap, max_pairs_per_task)
+    pairs = pairs.union(swept.select("left.*", *(swept["right"][name] for name in right.drop(*keys).columns)))
+    return pairs.unionByName(dense[0], allowMissingColumns=True) if keep_unmatched else pairs
 
 
 def _as_other(df: DataFrame, keys: Sequence[str]) -> DataFrame:

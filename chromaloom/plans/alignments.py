@@ -30,10 +30,10 @@ def filter_alignments(
     """
     run = Run(spark, data_dir, out_dir, settings)
     store = OutputStore(spark, run.path("filtered_alignments"), SAMPLE)
-    samples = [tuple(row) for row in listed_rows(run.samples)]
+    samples = [tuple(row) for row in listed_rows(run.tiles.select(*SAMPLE).distinct())]
     store.publish(
         dict.fromkeys(samples, stamp_of(run.quality_rule, settings.filter_chroms)),
-        lambda folder: write_alignments(run.filtered, f"{folder}/{TABLE}", run.sizes),
+        lambda folder: write_alignments(run.filtered, f"{folder}/{TABLE}", run.sizes, tiles=run.kept_tiles),
     )
     return alignments.with_span(store.read(samples)).select(
         *SAMPLE, "qname", "flag", *INTERVAL, "mapq", "cigar", "tlen"
@@ -54,7 +54,7 @@ def sort_alignments(
 ) -> DataFrame:
     """Store all records per sample in coordinate order, and return each with its rank from 1."""
     run = Run(spark, data_dir, out_dir, settings)
-    stored = write_alignments(run.table("alignments"), run.path("sorted_alignments"), run.sizes)
+    stored = write_alignments(run.table("alignments"), run.path("sorted_alignments"), run.sizes, tiles=run.tiles)
     return with_stored_position(stored, SAMPLE, "place").selectExpr(
         *SAMPLE, "place + 1 AS sort_rank", "rname", "pos", "qname", "flag"
     )
@@ -80,7 +80,7 @@ def export_indexed_bam(
 ) -> DataFrame:
     """Write each sample's filtered records as one sorted, indexed BAM file, and list the files."""
     run = Run(spark, data_dir, out_dir, settings)
-    return write_bam(run.filtered, run.path("bam"), run.sizes)
+    return write_bam(run.filtered, run.path("bam"), run.sizes, tiles=run.kept_tiles)
 
 
 def export_merged_bam(
@@ -93,7 +93,8 @@ def export_merged_bam(
     with Run(spark, data_dir, out_dir, settings) as run:
         members, folder = pin(design.group_members(run.sheet)), run.path("merged_bam")
         groups = members.select(*GROUP).distinct()
-        listing = write_bam(alignments.pool(run.filtered, members), folder, run.sizes, GROUP, groups)
+        pooled, tiles = (alignments.pool(rows, members) for rows in (run.filtered, run.kept_tiles))
+        listing = write_bam(pooled, folder, run.sizes, GROUP, groups, tiles=tiles)
         written = read_bam(located(listing, folder, GROUP), with_content=False)
         everywhere = for_each(listing.select(*GROUP), run.sizes.select("chrom"))
         summary = everywhere.join(alignments.extents(written, GROUP), [*GROUP, "chrom"], "left")
@@ -105,8 +106,9 @@ def merge_replicates(
 ) -> DataFrame:
     """Store the filtered records of each group's members as one sorted set."""
     run = Run(spark, data_dir, out_dir, settings)
-    pooled = alignments.pool(run.filtered, design.group_members(run.sheet))
-    stored = write_alignments(pooled, run.path("merged_alignments"), run.sizes, GROUP)
+    members = pin(design.group_members(run.sheet))
+    pooled, tiles = (alignments.pool(rows, members) for rows in (run.filtered, run.kept_tiles))
+    stored = write_alignments(pooled, run.path("merged_alignments"), run.sizes, GROUP, tiles)
     return stored.select(*GROUP, *SAMPLE, "qname", "flag", "rname", "pos", "cigar", "tlen")
 
 

@@ -21,7 +21,7 @@ from chromaloom.schemas import GROUP, INTERVAL, SAMPLE, TRACK, TRACK_NO
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.tsv import write_tsv
 from chromaloom.utils.scans import number_keys
-from chromaloom.utils.sizing import broadcast_if_small, pin
+from chromaloom.utils.sizing import broadcast_if_small, is_in, listed_rows, pin
 from chromaloom.utils.sql import assign, union
 from chromaloom.utils.workspace import materialize, run_together
 
@@ -163,11 +163,11 @@ def _save_coverage(
 
 def _level_ratios(run: Run, level: str, job: str, key: str, control: str) -> DataFrame:
     condition = f"call_peaks AND level = '{level}'"
-    wanted, steps = run_together(
-        run.spark,
-        lambda: pin(design.with_ratio_controls(run.outputs).where(condition)),
-        lambda: materialize(coverage.coverage_steps(run.filtered, SAMPLE, run.sizes, run.settings.bin_size)),
+    wanted, records = run_together(
+        run.spark, lambda: pin(design.with_ratio_controls(run.outputs).where(condition)), lambda: run.filtered
     )
+    used = is_in("sample_name", (name for row in listed_rows(wanted) for name in (*row.members, *row.ratio_controls)))
+    steps = materialize(coverage.coverage_steps(records.where(used), SAMPLE, run.sizes, run.settings.bin_size))
     stored = save_ratios(run, steps, design.roles(wanted, "ratio_controls"), ["name"], run.path(job))
     named = stored.join(broadcast_if_small(wanted), "name")
     return named.selectExpr(f"name AS {key}", f"control_name AS {control}", *INTERVAL, "score")

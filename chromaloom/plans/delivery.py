@@ -7,7 +7,7 @@ differs are rebuilt together, in one plan per kind, and the others are left alon
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -19,14 +19,16 @@ from chromaloom.operators.coverage import coverage_steps
 from chromaloom.operators.depth import pooled_depth
 from chromaloom.operators.design import INDIVIDUAL, MERGED, OUTPUT
 from chromaloom.operators.enrichment import Enrichment
+from chromaloom.operators.sorted_coverage import sweep_coverage
 from chromaloom.plans.coverage import save_ratios
 from chromaloom.plans.peak_calling import enrichment
 from chromaloom.plans.run import Run
+from chromaloom.plans.samples import Samples
 from chromaloom.schemas import INTERVAL, SAMPLE, TRACK_NO
 from chromaloom.settings import COVERAGE_SETTINGS, PEAK_SETTINGS, RATIO_SETTINGS, Settings
-from chromaloom.sources.layout import write_empty_parts, write_table
-from chromaloom.sources.peak_files import write_called_peaks, write_peak_sets
-from chromaloom.sources.store import TABLE, Key, OutputStore, key_is_in, stamp_of
+from chromaloom.sources.layout import file_name, folder_name, write_empty_parts, write_table
+from chromaloom.sources.peak_files import PEAK_TYPES, write_called_peaks, write_peak_sets
+from chromaloom.sources.store import STATUS_FIELDS, TABLE, Key, OutputStore, key_is_in, provenance, stamp_of
 from chromaloom.utils.scans import number_keys
 from chromaloom.utils.sizing import broadcast_if_small, gather, is_in, listed_rows, local_frame
 from chromaloom.utils.sql import aggregate, assign, union
@@ -54,18 +56,22 @@ _SETTINGS = {
     "broad_peaks": PEAK_SETTINGS,
     "reproducible_peaks": ("min_overlap", "min_replicates"),
 }
+_OWN_FILES = (
+    f"'bigwig/' || {file_name(OUTPUT, '.bw')}",
+    *(f"'files/peak_type={peak_type}/name=' || {folder_name('name')}" for peak_type in PEAK_TYPES),
+)
 _CALLERS = {"narrow": peak_calling.peak_summits, "broad": peak_calling.broad_peaks}
 _PEAK_VALUES = ("summit_offset", "peak_name", "score", "signal_value", "p_score", "q_score")
 
 
 class Delivery:
-    """The `wanted` outputs of a run, given a stamp for the filtered records of each sample."""
+    """The `wanted` outputs of a run, given the stamps of its samples."""
 
-    def __init__(self, run: Run, wanted: DataFrame, sample_stamps: Mapping[str, str]) -> None:
-        self._run, self._schema, self._sample_stamps = run, wanted.schema, sample_stamps
+    def __init__(self, run: Run, wanted: DataFrame, samples: Samples) -> None:
+        self._run, self._schema, self._samples = run, wanted.schema, samples
         self._rows = {(row.kind, row.level, row.name): row for row in listed_rows(wanted)}
         self._settings = {output: run.settings.for_output(section) for output, (_, section) in _JOBS.items()}
-        self._stores = {kind: OutputStore(run.spark, run.path(kind), OUTPUT) for kind in _SETTINGS}
+        self._stores = {kind: OutputStore(run.spark, run.path(kind), OUTPUT, _OWN_FILES) for kind in _SETTINGS}
         self._stamps = {kind: {} for kind in _SETTINGS}
         for (kind, *key), row in self._rows.items():
             self._stamps[kind][tuple(key)] = self._stamp(row)
@@ -80,9 +86,17 @@ class Delivery:
         """The outputs that `build` would make."""
         return self._listed().where("rebuilt").select("job", "output_name")
 
-    def build(self, records: DataFrame) -> None:
+    def preview(self) -> DataFrame:
+        """Every wanted output with the reason why `build` would make it, or 'current'."""
+        rows = [
+            (_JOBS[kind, level][0], name, *self._stores[kind].status((level, name), self._stamps[kind][level, name]))
+            for kind, level, name in self._rows
+        ]
+        return local_frame(self._run.spark, rows, f"job string, output_name string, {STATUS_FIELDS}")
+
+    def build(self, records: DataFrame, in_stored_order: bool = False) -> None:
         """Make the missing outputs from the filtered records. Tracks and peaks run side by side."""
-        branches = partial(self._build_tracks, records), partial(self._build_peaks, records)
+        branches = partial(self._build_tracks, records, in_stored_order), partial(self._build_peaks, records)
         run_together(self._run.spark, *branches)
 
     def read(self, kind: str) -> DataFrame | None:
@@ -122,14 +136,19 @@ class Delivery:
         return counted.select("job", "output_name", "rebuilt", "n_rows")
 
     def _stamp(self, row: Row) -> str:
+        """Reproducible peaks draw on all that their pooled and replicate calls do."""
+        sources = [row]
         if row.kind == "reproducible_peaks":
             calls = [(MERGED, row.name), *((INDIVIDUAL, member) for member in row.members)]
-            found = (self._rows.get((f"{row.peak_type}_peaks", *key)) for key in calls)
-            inputs = [row.peak_type, *(call and self._stamp(call) for call in found)]
-        else:
-            sides = (row.members, row.controls)
-            inputs = [{name: self._sample_stamps.get(name) for name in side} for side in sides]
-        return stamp_of(inputs, self._settings[row.kind, row.level].values(*_SETTINGS[row.kind]))
+            sources += filter(None, (self._rows.get((f"{row.peak_type}_peaks", *key)) for key in calls))
+        settings = {own.kind: self._settings[own.kind, own.level].values(*_SETTINGS[own.kind]) for own in sources}
+        inputs = [
+            (name, f"{role} of {own.level} {own.name}", self._samples.stamps.get(name))
+            for own in sources
+            for role in ("members", "controls")
+            for name in own[role]
+        ]
+        return provenance([self._samples.method, settings], inputs)
 
     def _listed(self) -> DataFrame:
         rows = [
@@ -152,20 +171,27 @@ class Delivery:
             batches.setdefault(self._settings[row.kind, row.level], []).append(row)
         return ((self._run.with_settings(settings), rows) for settings, rows in batches.items())
 
-    def _build_tracks(self, records: DataFrame) -> None:
-        """All tracks of a bin size are pooled from one table of per-sample steps, which the genome bounds."""
+    def _build_tracks(self, records: DataFrame, in_stored_order: bool) -> None:
+        """All tracks of a bin size are pooled from one table of per-sample steps, which the genome bounds.
+
+        Sorted records give those steps, and the samples' own tracks, without being shuffled.
+        """
         by_bin_size: dict[int, list[Row]] = {}
         for run, rows in self._batches(*TRACK_KINDS):
             by_bin_size.setdefault(run.settings.bin_size, []).extend(rows)
-        steps = {
-            size: materialize(coverage_steps(_needed(records, rows), SAMPLE, self._run.sizes, size))
-            for size, rows in by_bin_size.items()
-        }
+        steps, sample_runs = {}, {}
+        for size, rows in by_bin_size.items():
+            if in_stored_order:
+                swept = sweep_coverage(_needed(records, rows), SAMPLE, self._run.sizes, size)
+                steps[size], sample_runs[size] = swept.steps(), swept.runs()
+            else:
+                steps[size] = materialize(coverage_steps(_needed(records, rows), SAMPLE, self._run.sizes, size))
 
         def publish(kind: str) -> None:
             for run, rows in self._batches(kind):
                 stamps: dict[Key, str] = {(row.level, row.name): self._stamp(row) for row in rows}
-                save = partial(_save_tracks, run, kind, steps[run.settings.bin_size], self._frame(rows))
+                size = run.settings.bin_size
+                save = partial(_save_tracks, run, kind, steps[size], sample_runs.get(size), self._frame(rows))
                 self._stores[kind].publish(stamps, save)
 
         run_together(self._run.spark, *(partial(publish, kind) for kind in TRACK_KINDS))
@@ -218,12 +244,18 @@ def _needed(records: DataFrame, outputs: Iterable[Row]) -> DataFrame:
     return records.where(is_in("sample_name", (name for row in outputs for name in (*row.members, *row.controls))))
 
 
-def _save_tracks(run: Run, kind: str, steps: DataFrame, outputs: DataFrame, folder: str) -> DataFrame:
+def _save_tracks(
+    run: Run, kind: str, steps: DataFrame, sample_runs: DataFrame | None, outputs: DataFrame, folder: str
+) -> DataFrame:
     """Store the coverage or ratio track of every output, as an empty file if it has no rows."""
     if kind == "ratio":
         stored = save_ratios(run, steps, design.roles(outputs, "controls"), OUTPUT, folder)
     else:
         members, names = number_keys(design.members(outputs), OUTPUT, *TRACK_NO)
-        stored = run.save_tracks(pooled_depth(pool(steps, members), TRACK_NO, run.sizes), folder, OUTPUT, names)
+        is_ready = "false" if sample_runs is None else f"level = '{INDIVIDUAL}'"
+        tracks = pooled_depth(pool(steps, members.where(f"NOT {is_ready}")), TRACK_NO, run.sizes)
+        if sample_runs is not None:
+            tracks = union(tracks, pool(sample_runs, members.where(is_ready)).select(tracks.columns))
+        stored = run.save_tracks(tracks, folder, OUTPUT, names)
     write_empty_parts(outputs.select(*OUTPUT), f"{folder}/{TABLE}", stored.schema)
     return stored

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom import schemas
 from chromaloom.operators import design
 from chromaloom.operators.tracks import require_valid_runs
+from chromaloom.plans.run import Run
 from chromaloom.schemas import INTERVAL, TRACK, UNIT
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources import metadata
-from chromaloom.sources.bam import read_bam
+from chromaloom.sources.bam import read_bam, read_bam_sizes
 from chromaloom.sources.bigwig import read_bigwig
 from chromaloom.sources.fasta import read_fasta
 from chromaloom.sources.fastq import read_fastq
@@ -28,7 +30,7 @@ from chromaloom.utils.workspace import materialize, scratch
 # How files are named. The first group is the sample or group, and the second tells the format.
 _PEAK_FILE = r"(?i)([^/]+?)(?:_peaks)?\.(narrow|broad)Peak(?:\.gz)?$"
 _TRACK_FILE = r"(?i)([^/]+)\.(?:(bw|bigWig)|(?:bedGraph|bdg|bg)(?:\.gz)?)$"
-_BAM_FILE = r"(?i)([^/]+)\.(bam)$"
+_BAM_FILE = r"(?i)(?:sample_name=([^/]*)/)?([^/]*)\.bam$"
 _SIZE_SUFFIX = "r'[_.](total|small|large)$'"
 
 # Line numbers must be unique over both genomes, so those of the spike-in start this high.
@@ -38,7 +40,7 @@ _SPIKEIN_LINES_FROM = 2**40
 def import_experiment(
     spark: SparkSession,
     data_dir: str,
-    sheet: str,
+    sheet: str | None = None,
     *,
     reads: bool = False,
     reference: str | None = None,
@@ -58,15 +60,21 @@ def import_experiment(
     """Write a table into `data_dir` for every kind of input given, and return the tables' names.
 
     With `reads`, the FASTQ files that the sheet names are loaded; those of archive accessions are
-    expected below `settings.archive_dir`. SAM lines that cannot be read go to `quarantine/`.
+    expected below `settings.archive_dir`. SAM lines that cannot be read go to `quarantine/`. BAM files
+    may be unsorted and without an index, and their headers give the `chrom_sizes` unless those are named.
     """
+    if sheet is None and (reads or peaks or tracks):
+        raise ValueError("reads, peaks and tracks can only be imported with their sample sheet")
     with scratch(spark):
-        tables = {"sample_sheet": metadata.read_sample_sheet(spark, sheet)}
+        tables = {"sample_sheet": metadata.read_sample_sheet(spark, sheet)} if sheet else {}
         if reads:
-            tables["read_pairs"] = _read_pairs(tables["sample_sheet"], settings.archive_dir)
+            tables["read_pairs"] = load_reads(tables["sample_sheet"], settings)
         if reference:
             tables["genome_lines"] = _genome_lines(spark, reference, spikein)
-        aligned = [_bam_records(spark, bam)] if bam else []
+        aligned = []
+        if bam:
+            files = bam_files(spark, bam)
+            aligned, tables["chrom_sizes"] = [read_bam(files, part_bytes=settings.part_bytes)], read_bam_sizes(files)
         if sam:
             records, unreadable = read_sam(spark, list(sam))
             unreadable.write.parquet(f"{data_dir}/quarantine/sam")
@@ -93,10 +101,30 @@ def import_experiment(
             tables["bed_regions"] = union(*regions)
 
         for name, table in tables.items():
-            table.select(_columns_of(name)).write.parquet(f"{data_dir}/{name}.parquet")
+            table.select(schemas.columns_of(name)).write.parquet(f"{data_dir}/{name}.parquet")
+        if aligned:
+            Run(spark, data_dir).store_tiles()
         return list(tables)
 
 
+def load_reads(sheet: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A `read_pairs` table from the FASTQ files that a sheet names."""
+    paths = {f"fq{mate}": f"max(if(mate = {mate}, file_path, NULL))" for mate in (1, 2)}
+    manifest = aggregate(design.read_files(sheet, settings.archive_dir), UNIT, part="0", **paths)
+    pairs = read_fastq(manifest, settings.part_bytes)
+    return assign(pairs, read_index="record_in_part", sequenced_at="timestamp(NULL)")
+
+
+def bam_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `sample_name` and full `path` of files `<sample>.bam` or `sample_name=<sample>/<anything>.bam`.
+
+    Escapes such as %2E, with which this package names its own files, are decoded. All else stays as it is.
+    """
+    matches = {qualified(spark, path): re.search(_BAM_FILE, path) for path in _formats(paths, _BAM_FILE)}
+    named = [(unquote(found[2] if found[1] is None else found[1]), path) for path, found in matches.items()]
+    return local_frame(spark, named, "sample_name string, path string")
+
+
 def load_peaks(spark: SparkSession, paths: str | Sequence[str], sheet: DataFrame) -> DataFrame:
     """A `peak_calls` table from an exported folder, or from files `<name>[_peaks].narrowPeak` or `.broadPeak`.
 
@@ -111,7 +139,7 @@ def load_peaks(spark: SparkSession, paths: str | Sequence[str], sheet: DataFrame
     members = sheet.select("sample_name").distinct().join(design.group_members(sheet), "sample_name", "left")
     named = assign(peaks, name=f"regexp_extract(file_name, {quoted(_PEAK_FILE)})")
     placed = named.join(broadcast_if_small(assign(members, name="sample_name")), "name", "left")
-    return assign(placed, sample_group="coalesce(sample_group, name)").select(_columns_of("peak_calls"))
+    return assign(placed, sample_group="coalesce(sample_group, name)").select(schemas.columns_of("peak_calls"))
 
 
 def load_tracks(spark: SparkSession, paths: str | Sequence[str], sheet: DataFrame) -> DataFrame:
@@ -139,10 +167,6 @@ def load_tracks(spark: SparkSession, paths: str | Sequence[str], sheet: DataFram
     return stored.drop("path")
 
 
-def _columns_of(table: str) -> list[str]:
-    return [field.split()[0] for field in schemas.TABLES[table].split(", ")]
-
-
 def _formats(paths: Sequence[str], pattern: str) -> dict[str, str]:
     """What the second group of `pattern` finds in each distinct path."""
     matches = {path: re.search(pattern, path) for path in paths}
@@ -155,21 +179,6 @@ def _files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return local_frame(spark, [(qualified(spark, path),) for path in paths], "path string")
 
 
-def _bam_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    files = _files(spark, list(_formats(paths, _BAM_FILE)))
-    return read_bam(assign(files, sample_name=f"regexp_extract(path, {quoted(_BAM_FILE)})"))
-
-
-def _read_pairs(sheet: DataFrame, archive_dir: str) -> DataFrame:
-    manifest = aggregate(
-        design.read_files(sheet, archive_dir),
-        UNIT,
-        part="0",
-        **{f"fq{mate}": f"max(if(mate = {mate}, file_path, NULL))" for mate in (1, 2)},
-    )
-    return assign(read_fastq(manifest), read_index="record_in_part", sequenced_at="timestamp(NULL)")
-
-
 def _genome_lines(spark: SparkSession, reference: str, spikein: str | None) -> DataFrame:
     lines = read_fasta(spark, reference, "reference")
     if spikein is None:

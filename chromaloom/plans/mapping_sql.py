@@ -78,3 +78,34 @@ FROM (SELECT * FROM trimmed ANTI JOIN pairings USING ({_PAIR})), (VALUES (1, 77)
 """
 
 ALIGN_READ_PAIRS = f"SELECT * EXCLUDE (cigar) FROM ({ALIGNED_RECORDS})"
+
+EXPLAIN_UNALIGNED_PAIRS = f"""
+WITH raw AS MATERIALIZED (
+    SELECT DISTINCT {_PAIR}, upper(seq1 || ' ' || coalesce(seq2, '')) AS bases FROM read_pairs
+),
+failed AS MATERIALIZED (
+    SELECT {_PAIR}, bases, CASE
+        WHEN (seq1 != '' AND seq2 != '' AND length(seq1) = length(qual1) AND length(seq2) = length(qual2)) IS NOT TRUE
+            THEN 'unusable_mate'
+        WHEN EXISTS (
+            SELECT 1 FROM barcode_panel
+            WHERE contains(bases, barcode_seq) OR contains(bases, reverse(translate(barcode_seq, 'ACGT', 'TGCA')))
+        ) THEN 'barcode'
+        ELSE ['unplaced', 'one_mate', 'discordant'][coalesce(n_placed, 0) + 1]
+    END AS cause
+    FROM raw JOIN (SELECT DISTINCT * FROM ({TRIM_ADAPTERS})) USING ({_PAIR})
+    SEMI JOIN (SELECT * FROM ({ALIGNED_RECORDS}) WHERE flag = 77) USING ({_PAIR})
+    LEFT JOIN (SELECT {_PAIR}, count(DISTINCT mate) AS n_placed FROM ({PLACE_READS}) GROUP BY ALL) USING ({_PAIR})
+),
+commonest AS (
+    SELECT sample_name, unit_name, cause, substr(bases, i, 20) AS top_word, count(DISTINCT read_index) AS n_holders
+    FROM (SELECT *, unnest(range(1, length(bases) + 1)) AS i FROM failed)
+    WHERE regexp_full_match(top_word, '[ACGT]{{20}}') GROUP BY 1, 2, 3, 4
+    QUALIFY row_number() OVER (PARTITION BY sample_name, unit_name, cause ORDER BY n_holders DESC, top_word) = 1
+)
+SELECT sample_name, unit_name, cause, n_pairs, 100 * n_pairs / n_all AS percent_of_unit, top_word,
+       coalesce(n_holders, 0) AS top_word_pairs
+FROM (SELECT sample_name, unit_name, cause, count(*) AS n_pairs FROM failed GROUP BY ALL)
+JOIN (SELECT sample_name, unit_name, count(*) AS n_all FROM raw GROUP BY ALL) USING (sample_name, unit_name)
+LEFT JOIN commonest USING (sample_name, unit_name, cause)
+"""

@@ -14,14 +14,18 @@ from chromaloom.operators import alignments, design, fragments
 from chromaloom.operators.tracks import runs_outside
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.bigwig import write_bigwig
-from chromaloom.sources.layout import write_table
-from chromaloom.sources.store import TABLE, OutputStore
+from chromaloom.sources.digests import list_files, listing_stamp
+from chromaloom.sources.ranges import count_tiles
+from chromaloom.sources.store import TABLE, OutputStore, keep_table
 from chromaloom.sources.tracks import write_bedgraph, write_tracks
 from chromaloom.sources.tsv import write_report
+from chromaloom.utils.files import list_names
 from chromaloom.utils.sizing import pin, where_listed
 from chromaloom.utils.sql import aggregate
 from chromaloom.utils.workspace import new_folder, scratch
 
+_TILE_COUNTS = "alignment_tiles"
+
 
 class Run:
     """One execution of a job over the tables `<data_dir>/<name>.parquet`.
@@ -40,6 +44,7 @@ class Run:
         **tables: DataFrame,
     ) -> None:
         self.spark, self.settings, self.tables = spark, settings, tables
+        self.keeps_outputs, self._replaced = out_dir is not None, set(tables)
         self.data_dir, self.out_dir = str(data_dir), str(out_dir or new_folder(spark, "results"))
         self._cleanup = ExitStack()
 
@@ -59,9 +64,16 @@ class Run:
     def table(self, name: str) -> DataFrame:
         if name not in self.tables:
             reader = self.spark.read.schema(schemas.TABLES[name])
-            self.tables[name] = reader.parquet(f"{self.data_dir}/{name}.parquet")
+            self.tables[name] = reader.parquet(f"{self.data_dir}/{name}.parquet").select(schemas.columns_of(name))
         return self.tables[name]
 
+    def has_table(self, name: str) -> bool:
+        return name in self.tables or f"{name}.parquet" in list_names(self.spark, self.data_dir)
+
+    def files(self, name: str) -> DataFrame | None:
+        """The files of an input table, or None if a DataFrame has replaced it."""
+        return None if name in self._replaced else list_files(self.spark, f"{self.data_dir}/{name}.parquet")
+
     def path(self, name: str) -> str:
         """Where the output called `name` goes."""
         return f"{self.out_dir}/{name}"
@@ -91,6 +103,25 @@ class Run:
             return self.sizes
         return pin(where_listed(self.sizes, "chrom", self.table("keep_chroms")))
 
+    @cached_property
+    def tiles(self) -> DataFrame:
+        """The alignments' counts per sample and tile: those that the import has stored, while they hold."""
+        stored = OutputStore(self.spark, f"{self.data_dir}/{_TILE_COUNTS}")
+        files = self.files("alignments") if stored.exists else None
+        if files is None or stored.stale({(): listing_stamp(files)}):
+            return count_tiles(self.table("alignments"), schemas.SAMPLE)
+        return pin(stored.read())
+
+    @property
+    def kept_tiles(self) -> DataFrame:
+        """The share of `tiles` that the filtered records lie in."""
+        return alignments.filter_chromosomes(self.tiles, self.kept) if self.settings.filter_chroms else self.tiles
+
+    def store_tiles(self) -> None:
+        """Keep `tiles` beside the alignments, so that every sort of them takes a single pass."""
+        stamp = listing_stamp(self.files("alignments"))
+        keep_table(self.spark, f"{self.data_dir}/{_TILE_COUNTS}", stamp, lambda _: self.tiles)
+
     @property
     def genome_size(self) -> int:
         return self.settings.genome_size or self.kept.coalesce(1).selectExpr("sum(chrom_size)").first()[0] or 1
@@ -145,14 +176,8 @@ class Run:
             write_report(findings, f"{folder}/reports/{name}", name.replace("_", " "))
 
     def keep(self, name: str, stamp: str, build: Callable[[str], DataFrame]) -> DataFrame:
-        """The stored table called `name`, which is built anew unless it was made from `stamp`.
-
-        `build` is given the table's new folder, in which it may write other files.
-        """
-        store = OutputStore(self.spark, self.path(name))
-        if stale := store.stale({(): stamp}):
-            store.publish(stale, lambda folder: write_table(build(folder), f"{folder}/{TABLE}"))
-        return store.read()
+        """The stored output called `name`, which is built anew unless it was made from `stamp`."""
+        return keep_table(self.spark, self.path(name), stamp, build)
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Write findings below `reports/`, with a warning in the log if there are any."""

@@ -60,3 +60,7 @@ MATES = ("seq1", "qual1", "seq2", "qual2")
 
 # Contigs of the spike-in genome carry this in their name.
 SPIKEIN_TAG = "spikeIn_"
+
+
+def columns_of(table: str) -> list[str]:
+    return [field.split()[0] for field in TABLES[table].split(", ")]

@@ -8,6 +8,7 @@ from dataclasses import dataclass, fields, replace
 from typing import Any
 
 _POSITIVE_INTEGERS = (
+    "part_bytes",
     "trim_min_overlap",
     "max_seed_copies",
     "max_fragment",
@@ -46,6 +47,10 @@ class Settings:
     merge_lanes: bool = True
     use_spikein_genome: bool = True
     archive_dir: str = "data/sra"
+    # Where the genome and its index are kept if experiments share them; by default with the outputs.
+    genome_dir: str | None = None
+    # How much of a FASTQ or BAM file one task reads at a time. No result depends on it.
+    part_bytes: int = 16 * 2**20
     trim_min_overlap: int = 20
     trim_max_mismatch: float = 0.1
 

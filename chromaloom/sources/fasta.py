@@ -1,11 +1,12 @@
-"""Genomes as FASTA text, plain or gzip."""
+"""Genomes and reads as FASTA text, plain or gzip."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chromaloom.schemas import SAMPLE
 from chromaloom.sources.layout import sort_for_writing, split_into_ranges, with_chrom_order
-from chromaloom.sources.text import read_lines, with_line_numbers
+from chromaloom.sources.text import read_lines, with_line_numbers, write_lines
 from chromaloom.utils.scans import running
 from chromaloom.utils.sql import assign, quoted, union
 
@@ -24,6 +25,14 @@ def write_fasta(chunks: DataFrame, sizes: DataFrame, path: str) -> None:
     in_order.selectExpr(f"if(chunk_start < 0, seq, {wrapped})").write.text(path, compression="gzip")
 
 
+def write_read_fasta(pairs: DataFrame, path: str) -> None:
+    """Write per sample both mates of every pair, one after the other and named `<qname>/1` and `<qname>/2`."""
+    name = r"'>' || substring_index(substring_index(qname, ' ', 1), '\t', 1)"
+    lines = f"posexplode(array({name} || '/1', seq1, {name} || '/2', seq2)) AS (line_no, text)"
+    order = ["unit_name", "read_index"]
+    write_lines(pairs.selectExpr(*SAMPLE, *order, lines), "text", path, "fasta", SAMPLE, [*order, "line_no"])
+
+
 def read_fasta(spark: SparkSession, path: str, genome: str = "reference") -> DataFrame:
     """Load one FASTA file, or its ordered parts, as rows of the `genome_lines` table.
 

@@ -1,39 +1,87 @@
-"""Read pairs as gzip FASTQ: per unit and mate, an ordered series of files."""
+"""Read pairs as FASTQ: per unit and mate, one file or an ordered series of files.
+
+Many tasks read one plain or block-gzip pair. A first pass counts the lines in byte ranges of both
+files. Their prefix sums tell where a record starts in every range, and where its mate stands in the
+other file, so the second pass reads both in step and no read is shuffled.
+"""
 
 from __future__ import annotations
 
+import gzip
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from chromaloom.functions.fastq_records import PAIR_FIELDS, read_file_pairs
+from chromaloom.functions import bgzf, fastq_records
+from chromaloom.functions.arrays import joined_bytes
+from chromaloom.functions.fastq_records import BLOCK_GZIP, PAIR_FIELDS, PLAIN, STREAM
+from chromaloom.functions.task_files import create_output
 from chromaloom.schemas import MATES, SAMPLE, UNIT
-from chromaloom.sources.layout import (
-    from_folder_names,
-    sort_for_writing,
-    split_into_ranges,
-    write_table,
+from chromaloom.sources.file_parts import (
+    PART_BYTES,
+    decode_parts,
+    examine,
+    join_segments,
+    located,
+    pack_segments,
+    with_byte_ranges,
 )
-from chromaloom.utils.files import qualified
+from chromaloom.sources.layout import file_name, from_folder_names, sort_for_writing, split_into_ranges, write_table
+from chromaloom.utils.files import qualified, require_unused
 from chromaloom.utils.scans import number_rows
 from chromaloom.utils.sizing import local_frame, pin
-from chromaloom.utils.sql import aggregate, assign, quoted
+from chromaloom.utils.sql import BEFORE, SO_FAR, aggregate, assign, over, quoted, union
 
 MANIFEST = "sample_name string, unit_name string, part int, fq1 string, fq2 string"
 
-_TASKS_PER_CORE = 2
+_PAIR_OF_FILES = (*UNIT, "part", "fq1", "fq2")
+_READING = ("one", "two", "first_record", "n_records")
+_ONE_ROW_PER_MATE = "stack(2, '1', seq1, qual1, '2', seq2, qual2) AS (mate, seq, qual)"
+_RECORD = r"concat_ws('\n', '@' || qname, seq, '+', qual)"
 
 
 def write_fastq(pairs: DataFrame, path: str) -> None:
     """Write each unit in `read_index` order. One task writes the same part of both mates."""
     order = [*UNIT, "read_index"]
     ranges = split_into_ranges(pairs.select(*order, "qname", *MATES), order)
-    mates = ranges.selectExpr("*", "stack(2, '1', seq1, qual1, '2', seq2, qual2) AS (mate, seq, qual)")
+    mates = ranges.selectExpr("*", _ONE_ROW_PER_MATE)
     by = [*UNIT, "mate"]
-    records = sort_for_writing(mates, by, ["read_index"]).selectExpr(
-        *by, r"concat_ws('\n', '@' || qname, seq, '+', qual) AS record"
-    )
+    records = sort_for_writing(mates, by, ["read_index"]).selectExpr(*by, f"{_RECORD} AS record")
     records.write.partitionBy(*by).text(path, compression="gzip")
 
 
+def write_fastq_files(pairs: DataFrame, folder: str, units: DataFrame, packing: str = BLOCK_GZIP) -> DataFrame:
+    """Write one file per mate of each unit in `read_index` order, and return their manifest.
+
+    All `units` get their files, even without a read. Any program that reads gzip also reads block gzip.
+    """
+    require_unused(pairs.sparkSession, folder := qualified(pairs.sparkSession, folder))
+    compress = {PLAIN: bytes, STREAM: gzip.compress, BLOCK_GZIP: lambda text: b"".join(bgzf.compress(text))}[packing]
+
+    def pack(records: pa.RecordBatch) -> dict:
+        return {"n_records": len(records), "data": compress(joined_bytes(records["record"]).tobytes())}
+
+    def write_file(name: str, segments: Iterator[dict]) -> int:
+        n_records = 0
+        with create_output(f"{folder}/{name}") as file:
+            for segment in segments:
+                file.write(segment["data"])
+                n_records += segment["n_records"]
+            file.write(compress(b""))
+        return n_records
+
+    order, by = [*UNIT, "read_index"], [*UNIT, "mate"]
+    mates = split_into_ranges(pairs.select(*order, "qname", *MATES), order).selectExpr("*", _ONE_ROW_PER_MATE)
+    records = mates.sortWithinPartitions(*by, "read_index").selectExpr(*by, rf"{_RECORD} || '\n' AS record")
+    segments = pack_segments(records, by, pack, "n_records long, data binary")
+    names = units.selectExpr(*UNIT, "explode(array('1', '2')) AS mate")
+    name = file_name(by, ".fastq" if packing == PLAIN else ".fastq.gz")
+    listing = join_segments(segments, names, by, name, write_file)
+    paths = {f"fq{mate}": f"max(if(mate = '{mate}', path, NULL))" for mate in (1, 2)}
+    return aggregate(located(listing, folder, by), UNIT, part="0", **paths)
+
+
 def list_fastq(spark: SparkSession, path: str) -> DataFrame:
     """The manifest of a folder made by `write_fastq`. A part without its partner fails the job."""
     file_status = "path string, modificationTime timestamp, length bigint, content binary"
@@ -50,12 +98,19 @@ def list_fastq(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_fastq(manifest: DataFrame) -> DataFrame:
+def read_fastq(manifest: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Load the file pairs of a manifest, pairing mates by position; a null `fq2` is single-end.
 
-    Gzip cannot be split, so the work is divided by file pair and nothing is shuffled. Files with
-    unequal record counts or a cut-off record fail the job.
+    Plain and block-gzip files are read in parts of about `part_bytes`, on which the rows do not depend.
+    Ordinary gzip cannot be entered midway, so such a pair takes one task. Files with unequal record
+    counts or a cut-off record fail the job by name.
     """
+    parts = fastq_parts(manifest, part_bytes)
+    return decode_parts(parts, fastq_records.read_pairs, _READING, PAIR_FIELDS, [*UNIT, "part"])
+
+
+def fastq_parts(manifest: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The parts in which `read_fastq` reads: where to enter files `one` and `two`, and which records to take."""
     spark = manifest.sparkSession
     root, here = (quoted(qualified(spark, folder).rstrip("/")) for folder in ("/", "."))
     paths = {
@@ -63,10 +118,46 @@ def read_fastq(manifest: DataFrame) -> DataFrame:
             ELSE {here} || '/' END || {path}"""
         for path in ("fq1", "fq2")
     }
-    entries = pin(assign(manifest, **paths))
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(min(entries.count(), _TASKS_PER_CORE * cores), 1)
-    return entries.repartition(tasks).mapInArrow(read_file_pairs, PAIR_FIELDS)
+    mates = assign(manifest, **paths).selectExpr(*_PAIR_OF_FILES, "stack(2, 1, fq1, 2, fq2) AS (mate, path)")
+    files = examine(mates.where("path IS NOT NULL"), fastq_records.inspect, ["path"], "n_bytes long, packing string")
+    of_pair = over(_PAIR_OF_FILES)
+    divisible = f"max(n_bytes) {of_pair} > {part_bytes} AND bool_and(packing != '{STREAM}') {of_pair}"
+    ranges = pin(with_byte_ranges(assign(files, divisible=divisible), part_bytes).where("divisible OR begin = 0"))
+    parts = _from_the_start(ranges.where("NOT divisible"))
+    if (divided := ranges.where("divisible")).isEmpty():
+        return parts
+
+    fields = "entered long, left long, n_lines long"
+    counted = examine(divided, fastq_records.count_lines, ["path", "packing", "begin", "end"], fields)
+    # Ordinary gzip between the blocks, or damage, breaks the chain. Reading from the start then tells which it is.
+    continues = f"entered <=> lag(`left`, 1, 0) {over([*_PAIR_OF_FILES, 'mate'], 'begin')} AND n_lines IS NOT NULL"
+    linked = assign(assign(counted, continues=continues), unbroken=f"bool_and(continues) {of_pair}")
+    return union(parts, _from_the_start(linked.where("NOT unbroken")), _in_step(linked.where("unbroken")))
+
+
+def _from_the_start(ranges: DataFrame) -> DataFrame:
+    entry = f"if(fq{{0}} IS NULL, NULL, named_struct('path', fq{{0}}, 'packing', '{STREAM}', 'at', 0L, 'skip', 0L))"
+    whole = {"one": entry.format(1), "two": entry.format(2), "first_record": "0L", "n_records": "bigint(NULL)"}
+    return assign(ranges.where("mate = 1 AND begin = 0"), **whole).select(*_PAIR_OF_FILES, *_READING)
+
+
+def _in_step(ranges: DataFrame) -> DataFrame:
+    """One part per range of the first file, with the range of the second in which the same record starts."""
+    before = f"coalesce(sum(n_lines) {over([*_PAIR_OF_FILES, 'mate'], 'begin', BEFORE)}, 0)"
+    # A range may begin in the middle of a line, so its first record is the first to start after a line end in it.
+    placed = assign(assign(ranges, before=before), first_record="if(begin = 0, 0, before div 4 + 1)")
+    entries = assign(placed, one="struct(path, packing, entered AS at, before)")
+    along = over(_PAIR_OF_FILES, "first_record, mate DESC, begin", SO_FAR)
+    paired = assign(entries, two=f"last(if(mate = 2, one, NULL), true) {along}").where("mate = 1")
+    entry = """if({0} IS NULL, NULL,
+        struct({0}.path, {0}.packing, {0}.at, 4 * first_record - {0}.before AS skip))"""
+    parts = assign(
+        paired,
+        one=entry.format("one"),
+        two=entry.format("two"),
+        n_records=f"lead(first_record) {over(_PAIR_OF_FILES, 'begin')} - first_record",
+    )
+    return parts.where("NOT n_records <=> 0").select(*_PAIR_OF_FILES, *_READING)
 
 
 def ingest_fastq(manifest: DataFrame, path: str) -> DataFrame:

@@ -1,22 +1,32 @@
-"""Reading indexed binary files in parallel: one step lists the parts of each file, the next decodes them."""
+"""Reading and writing single large files with many tasks.
+
+For reading, one step lists the parts of each file and the next decodes them. For writing, tasks
+compress segments where the rows lie, and a file's own task only copies those in order.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chromaloom.functions.arrays import stretches
+from chromaloom.settings import DEFAULTS
 from chromaloom.utils.files import qualified
-from chromaloom.utils.sizing import spread
+from chromaloom.utils.sizing import gather, pin, row_count, shuffle_partitions
 from chromaloom.utils.sql import assign, quoted
+from chromaloom.utils.workspace import materialize
 
-PART_BYTES = 16 * 2**20
+PART_BYTES = DEFAULTS.part_bytes
 
 Splitter = Callable[[str, int], Iterator[Sequence[int]]]
-Decoder = Callable[[str, Sequence[int], pa.Schema], Iterator[pa.RecordBatch]]
+# Takes the values of some columns and then the schema of its result.
+Decoder = Callable[..., Iterator[pa.RecordBatch]]
 
 
 def located(listing: DataFrame, folder: str, by: Sequence[str]) -> DataFrame:
@@ -25,24 +35,88 @@ def located(listing: DataFrame, folder: str, by: Sequence[str]) -> DataFrame:
     return assign(listing, path=f"{prefix} || '/' || file_name").select(*by, "path")
 
 
-def read_in_parts(files: DataFrame, split: Splitter, decode: Decoder, fields: str, part_bytes: int) -> DataFrame:
-    """The `fields` of all rows in the files, each beside the other columns of its file's `path`."""
-    carried = files.drop("path").schema
-    decoded = StructType.fromDDL(fields)
-    schema = to_arrow_schema(decoded)
+def with_byte_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
+    """Repeat each file of `n_bytes` for the ranges from `begin` to `end` that cover it."""
+    ranges = files.selectExpr("*", f"explode(sequence(0L, greatest(n_bytes - 1, 0), {part_bytes})) AS begin")
+    return assign(ranges, end=f"least(begin + {part_bytes}, n_bytes)")
 
-    def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, path in enumerate(batch["path"].to_pylist()):
-                if found := [list(part) for part in split(path, part_bytes)]:
-                    yield batch.take([row] * len(found)).append_column("part", pa.array(found))
+
+def examine(rows: DataFrame, look: Callable[..., Iterable[tuple]], arguments: Sequence[str], fields: str) -> DataFrame:
+    """Call `look` in tasks with each row's `arguments`, and extend the row by each tuple of `fields` that it yields."""
+    found = StructType.fromDDL(fields)
+    row_type = pa.struct(to_arrow_schema(found))
+
+    def as_batch(*values: object) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_struct_array(pa.array(look(*values[:-1]), row_type))
+
+    return pin(materialize(decode_parts(rows, as_batch, arguments, fields, rows.columns)))
+
+
+def decode_parts(
+    parts: DataFrame, decode: Decoder, arguments: Sequence[str], fields: str, carried: Sequence[str]
+) -> DataFrame:
+    """The `fields` that `decode` reads for each part, beside its `carried` columns. Parts are dealt out evenly."""
+    spark, parts, decoded = parts.sparkSession, pin(parts), StructType.fromDDL(fields)
+    schema = to_arrow_schema(decoded)
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (path, part) in enumerate(zip(batch["path"], batch["part"])):
-                for rows in decode(path.as_py(), part.as_py(), schema):
-                    keys = [pa.repeat(batch[name][row], len(rows)) for name in carried.names]
-                    yield pa.record_batch([*keys, *rows.columns], [*carried.names, *schema.names])
+            for row in range(len(batch)):
+                for rows in decode(*(batch[name][row].as_py() for name in arguments), schema):
+                    keys = [pa.repeat(batch[name][row], len(rows)) for name in carried]
+                    yield pa.record_batch([*keys, *rows.columns], [*carried, *schema.names])
+
+    tasks = min(max(row_count(parts), 1), max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    dealt = (parts.coalesce(1) if parts.isLocal() else parts).repartition(tasks)
+    return dealt.mapInArrow(read_parts, StructType([*(parts.schema[name] for name in carried), *decoded]))
+
+
+def read_in_parts(files: DataFrame, split: Splitter, decode: Decoder, fields: str, part_bytes: int) -> DataFrame:
+    """The `fields` of all rows in indexed files, each beside the other columns of its file's `path`."""
+
+    def list_parts(path: str) -> Iterator[tuple[list[int]]]:
+        return ((list(part),) for part in split(path, part_bytes))
+
+    parts = examine(files, list_parts, ["path"], "part array<long>")
+    return decode_parts(parts, decode, ["path", "part"], fields, files.drop("path").columns)
+
+
+def pack_segments(rows: DataFrame, by: Sequence[str], pack: Callable[[pa.RecordBatch], dict], fields: str) -> DataFrame:
+    """Turn each stretch of a batch that has equal `by` columns into one row of `fields`, among them its `data`.
+
+    The segments follow each other by `range_no` and `segment_no` as their rows do in the partitions.
+    """
+    keys = (*by, "range_no")
+    numbered = assign(rows, range_no="spark_partition_id()")
+    declared = StructType([*(numbered.schema[key] for key in keys), *StructType.fromDDL(f"segment_no long, {fields}")])
+    schema = to_arrow_schema(declared)
+
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count()
+        for key, own in (stretch for batch in batches for stretch in stretches(batch, keys)):
+            yield pa.RecordBatch.from_pylist([dict(zip(keys, key), segment_no=next(numbers)) | pack(own)], schema)
+
+    return numbered.mapInArrow(pack_all, declared)
+
+
+def join_segments(
+    segments: DataFrame, names: DataFrame | None, by: Sequence[str], file_name: str, write: Callable[..., int]
+) -> DataFrame:
+    """Have `write(file name, segments)` make one file per key and count its records. Returns a row per file.
+
+    `file_name` is SQL over the `by` columns. Every key in `names` gets a file, even without a segment.
+    """
+    if names is not None:
+        segments = segments.unionByName(names.select(*by), allowMissingColumns=True)
+    named = assign(segments, file_name=file_name)
+    declared = named.selectExpr(*by, "file_name", "0L AS n_records").schema
+    schema = to_arrow_schema(declared)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for key, own in groupby(rows, itemgetter(*by, "file_name")):
+            n_records = write(key[-1], filter(itemgetter("data"), own))
+            yield pa.record_batch([[value] for value in (*key, n_records)], schema)
 
-    parts = spread(files, "path").mapInArrow(list_parts, f"{files.schema.toDDL()}, part array<long>")
-    return spread(parts, "path", "part").mapInArrow(read_parts, StructType([*carried, *decoded]))
+    in_order = gather(named, "file_name").sortWithinPartitions("file_name", "range_no", "segment_no")
+    return materialize(in_order.mapInArrow(write_files, declared))

@@ -7,7 +7,7 @@ most of the data is written by most of the tasks. Writers never overwrite an exi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,17 +32,20 @@ def with_chrom_order(df: DataFrame, sizes: DataFrame, chrom: str = "chrom") -> D
     )
 
 
-def to_folder_names(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Spell key values so that they survive as folder names.
+def folder_name(key: str) -> str:
+    """SQL that spells a key's values so that they survive as folder names.
 
     Spark reads an empty partition value back as null, and a JVM in the C locale garbles
     non-ASCII paths. Such names are URL-encoded, with `~` in front and for `%`. All others stay.
     """
-    spelled = """if(
-        {0} = '' OR startswith({0}, '~') OR octet_length({0}) > length({0}),
-        '~' || replace(url_encode({0}), '%', '~'),
-        {0})"""
-    return assign(df, **{key: spelled.format(key) for key in by})
+    return f"""if(
+        {key} = '' OR startswith({key}, '~') OR octet_length({key}) > length({key}),
+        '~' || replace(url_encode({key}), '%', '~'),
+        {key})"""
+
+
+def to_folder_names(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    return assign(df, **{key: folder_name(key) for key in by})
 
 
 def from_folder_names(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -52,7 +55,7 @@ def from_folder_names(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def file_name(parts: Sequence[str], extension: str, subfolders: int = 0) -> str:
     """SQL for the name of a single file: the URL-encoded `parts` joined by dots, or first by slashes."""
-    encoded = [f"replace(url_encode({part}), '.', '%2E')" for part in parts]
+    encoded = [f"replace(replace(url_encode({part}), '.', '%2E'), '+', '%20')" for part in parts]
     name = f"concat_ws('.', {', '.join(encoded[subfolders:])}) || '{extension}'"
     return " || '/' || ".join([*encoded[:subfolders], name])
 
@@ -82,13 +85,15 @@ def write_sorted_table(df: DataFrame, path: str, by: Sequence[str], order: Seque
     return write_ranges(split_into_ranges(df, [*by, *order]), path, by, order)
 
 
-def write_ranges(ranges: DataFrame, path: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def write_ranges(
+    ranges: DataFrame, path: str, by: Sequence[str], order: Sequence[str], options: Mapping[str, int] | None = None
+) -> DataFrame:
     """The same for rows that are already split into ranges. `chrom_order` serves the sort only.
 
     Row-wise work between the two steps is evenly spread, and not repeated by the sampling pass.
     """
     rows = sort_for_writing(ranges, by, order).drop("chrom_order")
-    rows.write.partitionBy(*by).parquet(path)
+    rows.write.partitionBy(*by).options(**options or {}).parquet(path)
     return read_table(ranges.sparkSession, path, rows.schema, by)
 
 
@@ -96,11 +101,17 @@ def write_empty_parts(keys: DataFrame, path: str, schema: StructType) -> None:
     """Give each of the `keys` that a stored table lacks a folder of its own, with a file of no rows."""
     spark, by = keys.sparkSession, keys.columns
     no_rows = local_frame(spark, [], schema).drop(*by)
-    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    for key in listed_rows(to_folder_names(keys, by)):
-        folder = "/".join([path, *map(naming.getPartitionPathString, by, key)])
-        if not list_names(spark, folder):
-            no_rows.write.parquet(folder)
+    for folder in key_folders(keys).values():
+        if not list_names(spark, f"{path}/{folder}"):
+            no_rows.write.parquet(f"{path}/{folder}")
+
+
+def key_folders(keys: DataFrame) -> dict[tuple, str]:
+    """For each row of `keys`, the folder of a table that has its rows."""
+    by = keys.columns
+    spell = keys.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    spelled = listed_rows(to_folder_names(keys.selectExpr("*", "struct(*) AS as_given"), by))
+    return {tuple(row.as_given): "/".join(map(spell, by, row)) for row in spelled}
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, by: Sequence[str] = ()) -> DataFrame:

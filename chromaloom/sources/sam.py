@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom.functions import sam
 from chromaloom.schemas import SAMPLE
-from chromaloom.sources.layout import with_chrom_order, write_sorted_table
+from chromaloom.sources.layout import with_chrom_order, write_ranges
+from chromaloom.sources.ranges import count_tiles, split_at_tiles
 from chromaloom.sources.text import FILE_NAME, read_lines, tab_separated, write_lines
 from chromaloom.utils.sizing import for_each, local_frame
 from chromaloom.utils.sql import assign, union
@@ -16,6 +17,12 @@ from chromaloom.utils.sql import assign, union
 COORDINATE_ORDER = ("chrom_order", "rname", "pos", f"flag & {sam.REVERSE}", "qname", "flag")
 SORTED_HEADER = "@HD\tVN:1.6\tSO:coordinate"
 
+# A lookup reads whole pages, and the dictionaries of their row groups, so both are kept small.
+_FINE_GRAINED = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.row.count.limit": 4_096,
+    "parquet.dictionary.page.size": 64 * 2**10,
+}
 # The mandatory fields of a SAM line, in order.
 _FIELDS = {
     "qname": "string",
@@ -33,14 +40,18 @@ _FIELDS = {
 
 
 def write_alignments(
-    records: DataFrame, path: str, sizes: DataFrame, by: Sequence[str] = SAMPLE
+    records: DataFrame, path: str, sizes: DataFrame, by: Sequence[str] = SAMPLE, tiles: DataFrame | None = None
 ) -> DataFrame:
     """Store records per key in coordinate order, unplaced ones last, and return the table.
 
-    Parquet's row-group statistics then serve as the index: a filter on `rname` and `pos` skips
-    everything outside the region.
+    Mapped records get their `span_end`. The statistics of Parquet's row groups and pages then serve
+    as an index: a filter on `rname`, `pos` and `span_end` skips everything outside a region. `tiles`
+    are the records' counts from `count_tiles`, if those are at hand.
     """
-    return write_sorted_table(with_chrom_order(records, sizes, "rname"), path, by, COORDINATE_ORDER)
+    marks = with_chrom_order(tiles or count_tiles(records, by), sizes, "rname")
+    ranges = split_at_tiles(with_chrom_order(records, sizes, "rname"), [*by, *COORDINATE_ORDER], marks)
+    spanned = assign(ranges, span_end=f"if({sam.MAPPED}, {sam.SPAN_END}, NULL)")
+    return write_ranges(spanned, path, by, COORDINATE_ORDER, _FINE_GRAINED)
 
 
 def write_sam(records: DataFrame, path: str, sizes: DataFrame) -> None:

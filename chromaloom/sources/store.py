@@ -2,7 +2,8 @@
 
 Each write goes to a new version folder and counts only once a small JSON manifest names it. A
 run that dies half-way therefore leaves nothing visible, a reader never meets a half-replaced
-output, and no run has to delete what another one wrote.
+output, and no run has to delete what another one wrote. The manifest also has the size of each
+output's files, so that one which has been lost counts as missing.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chromaloom.sources.layout import read_table
+from chromaloom.sources.layout import key_folders, read_table, write_table
 from chromaloom.utils import files
-from chromaloom.utils.sizing import local_frame
+from chromaloom.utils.sizing import listed_rows, local_frame
 from chromaloom.utils.sql import quoted, union
 
 log = logging.getLogger(__name__)
@@ -28,11 +29,14 @@ Key = tuple[str, ...]
 
 # The subfolder of a version that holds its Parquet table; exports in other formats lie beside it.
 TABLE = "table"
+STATUS_FIELDS = "status string, n_changed_samples bigint"
 
 
 class _Entry(NamedTuple):
     version: str
     stamp: str
+    # The bytes in each of the output's files or folders, by their paths within the version.
+    sizes: Mapping[str, int] = {}
 
 
 def stamp_of(*ingredients: Any) -> str:
@@ -41,6 +45,11 @@ def stamp_of(*ingredients: Any) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
+def provenance(settings: Any, inputs: Iterable[tuple[str, str, str | None]]) -> str:
+    """A stamp that can tell what has changed: a digest of the settings, and each (sample, role, stamp) used."""
+    return json.dumps([stamp_of(settings), sorted({*inputs}, key=str)])
+
+
 def key_is_in(by: Sequence[str], keys: Iterable[Key]) -> str:
     """SQL that is true for the listed values of the `by` columns."""
     listed = f"from_json({quoted(json.dumps(list(keys)))}, 'array<array<string>>')"
@@ -48,10 +57,14 @@ def key_is_in(by: Sequence[str], keys: Iterable[Key]) -> str:
 
 
 class OutputStore:
-    """One kind of output, such as coverage tracks, with one entry per value of the `by` columns."""
+    """One kind of output, such as coverage tracks, with one entry per value of the `by` columns.
+
+    An output owns its key's folder in every table and export of a version. `own_files` are SQL
+    expressions over the key for any further paths within a version that may belong to it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = ()) -> None:
-        self.spark, self.path, self.by = spark, path, tuple(by)
+    def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = (), own_files: Sequence[str] = ()) -> None:
+        self.spark, self.path, self.by, self._own_files = spark, path, tuple(by), own_files
         self._entries: dict[Key, _Entry] = {}
         self._schema: StructType | None = None
         self._own_versions: set[str] = set()
@@ -71,10 +84,37 @@ class OutputStore:
         """The finished outputs and what each was made from."""
         return {key: entry.stamp for key, entry in self._entries.items()}
 
+    @property
+    def keys_with_files(self) -> list[Key]:
+        """The finished outputs for which anything had to be written."""
+        return [key for key, entry in self._entries.items() if entry.sizes]
+
     def stale(self, wanted: Mapping[Key, str]) -> dict[Key, str]:
         """Those of the wanted outputs that are missing or were made from something else."""
         stamps = self.stamps
-        return {key: stamp for key, stamp in wanted.items() if stamps.get(key) != stamp}
+        return {key: stamp for key, stamp in wanted.items() if stamps.get(key) != stamp or not self.is_intact(key)}
+
+    def is_intact(self, key: Key) -> bool:
+        """Whether an output was finished and its files are all still there."""
+        if (entry := self._entries.get(key)) is None:
+            return False
+        return files.sizes_of(self.spark, self.folder_of(key), entry.sizes) == entry.sizes
+
+    def status(self, key: Key, wanted: str) -> tuple[str, int]:
+        """Why an output with the `provenance` `wanted` is due, if it is, and how many of its samples have changed."""
+        if not self.is_intact(key):
+            return "missing", 0
+        stored = self._entries[key].stamp
+        old_settings, old_inputs = json.loads(stored) if stored.startswith("[") else (stored, [])
+        settings, inputs = json.loads(wanted)
+        changed = {sample for sample, *_ in {*map(tuple, old_inputs)} ^ {*map(tuple, inputs)}}
+        if settings != old_settings:
+            return "settings_changed", len(changed)
+        return "input_changed" if changed else "current", len(changed)
+
+    def folder_of(self, key: Key) -> str:
+        """The version folder that has an output."""
+        return f"{self.path}/{self._entries[key].version}"
 
     def publish(
         self, stamps: Mapping[Key, str], write: Callable[[str], DataFrame], retired: Collection[Key] = ()
@@ -89,7 +129,8 @@ class OutputStore:
         log.info("building %d output(s) in %s/%s", len(stamps), self.path, version)
         schema = write(f"{self.path}/{version}").schema
         entries = {key: entry for key, entry in self._entries.items() if key not in retired}
-        entries |= {key: _Entry(version, stamp) for key, stamp in stamps.items()}
+        sizes = self._sizes(f"{self.path}/{version}", list(stamps))
+        entries |= {key: _Entry(version, stamp, sizes[key]) for key, stamp in stamps.items()}
         manifest = {"schema": schema.jsonValue(), "outputs": sorted(entries.items())}
         files.create_text(self.spark, self._manifest_path(generation), json.dumps(manifest))
         self._generation, self._schema, self._entries = generation, schema, entries
@@ -120,9 +161,30 @@ class OutputStore:
             fs.delete(location, True)
         self._own_versions -= replaced
 
+    def _sizes(self, folder: str, keys: list[Key]) -> dict[Key, dict[str, int]]:
+        tables = files.list_names(self.spark, folder)
+        if not self.by:
+            return {(): files.sizes_of(self.spark, folder, tables)}
+        listed = local_frame(self.spark, keys, ", ".join(f"{name} string" for name in self.by))
+        paths = {key: [f"{table}/{own}" for table in tables] for key, own in key_folders(listed).items()}
+        for row in listed_rows(listed.selectExpr(*self.by, *self._own_files)) if self._own_files else ():
+            paths[row[: len(self.by)]] += row[len(self.by) :]
+        return {key: files.sizes_of(self.spark, folder, own) for key, own in paths.items()}
+
     def _read_version(self, version: str, keys: list[Key]) -> DataFrame:
         table = read_table(self.spark, f"{self.path}/{version}/{TABLE}", self._schema, self.by)
         return table.where(key_is_in(self.by, sorted(keys)))
 
     def _manifest_path(self, generation: int) -> str:
         return f"{self.path}/manifests/{generation:010d}.json"
+
+
+def keep_table(spark: SparkSession, path: str, stamp: str, build: Callable[[str], DataFrame]) -> DataFrame:
+    """The single table that is stored at `path`, built anew unless it was made from `stamp`.
+
+    `build` is given the table's new folder, in which it may write other files.
+    """
+    store = OutputStore(spark, path)
+    if stale := store.stale({(): stamp}):
+        store.publish(stale, lambda folder: write_table(build(folder), f"{folder}/{TABLE}"))
+    return store.read()

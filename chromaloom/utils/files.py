@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(location))
 
 
+def sizes_of(spark: SparkSession, folder: str, paths: Iterable[str]) -> dict[str, int]:
+    """The bytes in each of those files or folders below `folder` that exist."""
+    fs, parent = hadoop_path(spark, folder)
+    locations = {path: parent.suffix(f"/{path}") for path in paths}
+    return {path: fs.getContentSummary(at).getLength() for path, at in locations.items() if fs.exists(at)}
+
+
 def require_unused(spark: SparkSession, folder: str) -> None:
     """Refuse to write among existing files, as Spark's own writers do."""
     if list_names(spark, folder):

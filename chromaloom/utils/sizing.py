@@ -50,6 +50,12 @@ def rows_if_few(df: DataFrame, bound: int) -> list[Row] | None:
     return rows if rows is not None and len(rows) <= bound else None
 
 
+def row_count(df: DataFrame) -> int:
+    """The number of rows, without a job if they are in memory."""
+    rows = _pinned.get(df)
+    return df.count() if rows is None else len(rows)
+
+
 def listed_rows(df: DataFrame) -> list[Row]:
     """The rows of a table that has one per output folder, header line or result column.
 
@@ -67,7 +73,7 @@ def pin(df: DataFrame) -> DataFrame:
     """
     if df in _pinned:
         return df
-    stored = materialize(df) if _input_bytes(df) > _MAX_REREAD_BYTES else None
+    stored = materialize(df) if input_bytes(df) > _MAX_REREAD_BYTES else None
     rows = rows_if_few(stored or df, MAX_LOCAL_ROWS)
     if rows is not None:
         return local_frame(df.sparkSession, rows, df.schema)
@@ -76,7 +82,8 @@ def pin(df: DataFrame) -> DataFrame:
     return stored
 
 
-def _input_bytes(df: DataFrame) -> int:
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of the tables that `df` reads."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
 
@@ -103,7 +110,7 @@ def fits_broadcast(stored: DataFrame) -> bool:
 
 
 def where_listed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Rows whose `column` is among the strings of the one-column table `names`.
+    """Rows whose `column` is among the strings or whole numbers of the one-column table `names`.
 
     A short list becomes an IN filter, which reaches the Parquet scan; a long one a semi join.
     """
@@ -113,9 +120,9 @@ def where_listed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return df.where(is_in(column, [row[0] for row in rows]))
 
 
-def is_in(column: str, names: Iterable[str | None]) -> str:
-    """SQL that tests `column` against a possibly empty list of strings."""
-    literals = sorted({quoted(name) for name in names if name is not None})
+def is_in(column: str, names: Iterable[str | int | None]) -> str:
+    """SQL that tests `column` against a possibly empty list of strings or whole numbers."""
+    literals = sorted({quoted(name) if isinstance(name, str) else str(name) for name in names if name is not None})
     return f"{column} IN ({', '.join(literals)})" if literals else "false"
 
 

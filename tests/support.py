@@ -27,6 +27,7 @@ def start_session(shared_folder: Path) -> SparkSession:
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(shared_folder),
+        "spark.sql.warehouse.dir": f"{shared_folder}-warehouse",
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny plans once each, which the optimising compiler never pays off on.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
