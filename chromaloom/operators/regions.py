@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from chromaloom.functions import sam
 from chromaloom.functions.bam_reading import Windows
 from chromaloom.operators.depth import depth_levels, depth_steps
-from chromaloom.operators.intervals import OVERLAP, overlap_join
+from chromaloom.operators.intervals import OVERLAP, overlap_join, overlap_semi
 from chromaloom.schemas import INTERVAL, SAMPLE
 from chromaloom.utils.sizing import MAX_LOCAL_ROWS, broadcast_if_small, for_each, pin, rows_if_few
 from chromaloom.utils.sql import aggregate, assign, over, quoted, union
@@ -56,6 +56,12 @@ def near_regions(records: DataFrame, regions: DataFrame) -> DataFrame:
     return records.where(_any_of(conditions))
 
 
+def fetch_regions(records: DataFrame, regions: DataFrame) -> DataFrame:
+    """Those of some nearby mapped records that touch any region, once each and with all their fields."""
+    nearby = materialize(assign(records, chrom="rname", start_pos=sam.SPAN_START, end_pos=sam.SPAN_END))
+    return overlap_semi(nearby, _within_reach(regions.select(*INTERVAL), nearby)).select(records.columns)
+
+
 def summarise_regions(records: DataFrame, regions: DataFrame, samples: DataFrame) -> DataFrame:
     """For each region and sample, the mapped records that touch it and their depth in it. Zeros are listed.
 
@@ -63,11 +69,8 @@ def summarise_regions(records: DataFrame, regions: DataFrame, samples: DataFrame
     locus nor nested regions multiply them.
     """
     nearby = materialize(records.selectExpr(*SAMPLE, "rname AS chrom", "pos", "cigar", f"{sam.SPAN_END} AS end_pos"))
-    # A region may end anywhere, even far beyond its chromosome, but counts only as far as records reach.
-    reach = broadcast_if_small(aggregate(nearby, ["chrom"], reach="max(end_pos)"))
     asked = pin(regions.distinct().selectExpr("struct(*) AS region"))
-    places = asked.select("region", *(f"region.{name}" for name in INTERVAL)).join(reach, "chrom")
-    places = broadcast_if_small(assign(places, end_pos="least(end_pos, reach)").drop("reach"))
+    places = broadcast_if_small(_within_reach(asked.select("region", *(f"region.{n}" for n in INTERVAL)), nearby))
 
     spans = aggregate(assign(nearby, start_pos=sam.SPAN_START), [*SAMPLE, *INTERVAL], n="count(*)", depth="0L")
     blocks = nearby.selectExpr(*SAMPLE, "chrom", f"inline({sam.ALIGNED_BLOCKS})")
@@ -85,6 +88,12 @@ def summarise_regions(records: DataFrame, regions: DataFrame, samples: DataFrame
     return listed.select("region.*", *SAMPLE, *_FIGURES)
 
 
+def _within_reach(regions: DataFrame, spans: DataFrame) -> DataFrame:
+    """A region may end anywhere, even far beyond its chromosome, but matters only as far as records reach."""
+    reach = broadcast_if_small(aggregate(spans, ["chrom"], reach="max(end_pos)"))
+    return assign(regions.join(reach, "chrom"), end_pos="least(end_pos, reach)").drop("reach")
+
+
 def _fused(in_order: Sequence[tuple[str, int, int]], max_gap: int) -> Windows:
     windows: dict[str, list[tuple[int, int]]] = {}
     for chrom, start, end in in_order:

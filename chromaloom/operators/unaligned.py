@@ -45,6 +45,6 @@ def summarise_causes(failed: DataFrame, all_pairs: DataFrame) -> DataFrame:
         *keys,
         "n_pairs",
         "100D * n_pairs / n_all AS percent_of_unit",
-        f"{dna.unpacked('top.word')} AS top_word",
+        f"if(top IS NULL, NULL, {dna.unpacked('coalesce(top.word, 0)')}) AS top_word",
         "coalesce(-top.less, 0) AS top_word_pairs",
     )

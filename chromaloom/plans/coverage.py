@@ -145,7 +145,7 @@ def save_ratios(
     report = factors.drop(*TRACK_NO).selectExpr("*", "treatment_factor IS NULL AS skipped")
     stored, _ = run_together(
         run.spark,
-        partial(run.save_tracks, ratios, folder, by, names),
+        partial(run.save_tracks, ratios, folder, by, names, pool(sample_steps, roles)),
         partial(write_tsv, report, f"{folder}/depth_factors"),
     )
     return stored

@@ -256,6 +256,6 @@ def _save_tracks(
         tracks = pooled_depth(pool(steps, members.where(f"NOT {is_ready}")), TRACK_NO, run.sizes)
         if sample_runs is not None:
             tracks = union(tracks, pool(sample_runs, members.where(is_ready)).select(tracks.columns))
-        stored = run.save_tracks(tracks, folder, OUTPUT, names)
+        stored = run.save_tracks(tracks, folder, OUTPUT, names, pool(steps, members))
     write_empty_parts(outputs.select(*OUTPUT), f"{folder}/{TABLE}", stored.schema)
     return stored

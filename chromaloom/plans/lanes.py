@@ -11,6 +11,7 @@ from chromaloom.plans.run import Run
 from chromaloom.schemas import SAMPLE
 from chromaloom.sources.bam import write_bam
 from chromaloom.sources.file_parts import located
+from chromaloom.sources.layout import write_table
 from chromaloom.sources.metadata import read_sample_sheet
 from chromaloom.utils.sizing import pin
 from chromaloom.utils.sql import assign
@@ -31,4 +32,4 @@ def align_lanes(run: Run, sheet_file: str) -> DataFrame:
     run.tables["chrom_sizes"] = genome.sizes
     records = assign(run.apply_filters(align(run, genome, pairs)), seq="upper(seq)")
     listing = write_bam(records, run.path("bam"), genome.sizes, names=sheet.select(*SAMPLE).distinct())
-    return pin(located(listing, run.path("bam"), SAMPLE))
+    return write_table(located(listing, run.path("bam"), SAMPLE), run.path("bam/listing"))

@@ -2,38 +2,38 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom.functions import sam
-from chromaloom.operators.alignments import filter_regions
-from chromaloom.operators.regions import covering_windows, near_regions, summarise_regions
+from chromaloom.operators.regions import covering_windows, fetch_regions, near_regions, summarise_regions
 from chromaloom.plans.ingest import bam_files
 from chromaloom.plans.run import Run
 from chromaloom.plans.samples import AlignedSamples
-from chromaloom.schemas import INTERVAL, SAMPLE
+from chromaloom.schemas import SAMPLE
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.bam import read_bam, with_records
 from chromaloom.sources.file_parts import PART_BYTES
 
 
-class RegionLookup:
+class RegionLookup(ABC):
     """Sorted alignments of some `samples`, from which regions can be fetched."""
 
     samples: DataFrame
 
-    def near(self, regions: DataFrame) -> DataFrame:
+    @abstractmethod
+    def near(self, regions: DataFrame, with_content: bool = True) -> DataFrame:
         """The mapped records that touch the regions, and as few others as the storage allows."""
-        raise NotImplementedError
 
     def records(self, regions: DataFrame) -> DataFrame:
         """The records that touch any of the regions, once each and with all their fields."""
-        return filter_regions(self.near(regions), regions).drop(*INTERVAL, "span_end")
+        return fetch_regions(self.near(regions).drop("span_end"), regions)
 
     def summary(self, regions: DataFrame) -> DataFrame:
         """Each sample's records and depth in each distinct row of `regions`."""
-        return summarise_regions(self.near(regions), regions, self.samples)
+        return summarise_regions(self.near(regions, with_content=False), regions, self.samples)
 
 
 class StoredLookup(RegionLookup):
@@ -43,7 +43,7 @@ class StoredLookup(RegionLookup):
         aligned = AlignedSamples(run, whole_records=True).remember()
         self._stored, self.samples = aligned.stored_records(), aligned.stored_samples()
 
-    def near(self, regions: DataFrame) -> DataFrame:
+    def near(self, regions: DataFrame, with_content: bool = True) -> DataFrame:
         return near_regions(self._stored, regions)
 
 
@@ -55,10 +55,8 @@ class BamLookup(RegionLookup):
         self.samples = self._files.select(*SAMPLE).distinct()
 
     def near(self, regions: DataFrame, with_content: bool = True) -> DataFrame:
-        return read_bam(self._files, with_content, self._part_bytes, covering_windows(regions)).where(sam.MAPPED)
-
-    def summary(self, regions: DataFrame) -> DataFrame:
-        return summarise_regions(near_regions(self.near(regions, with_content=False), regions), regions, self.samples)
+        records = read_bam(self._files, with_content, self._part_bytes, covering_windows(regions))
+        return near_regions(records.where(sam.MAPPED).selectExpr("*", f"{sam.SPAN_END} AS span_end"), regions)
 
 
 def look_up_regions(

@@ -155,10 +155,15 @@ class Run:
         return found.drop("qname") if self.settings.keep_duplicates else found.drop("qname").distinct()
 
     def save_tracks(
-        self, tracks: DataFrame, folder: str, by: Sequence[str], names: DataFrame | None = None
+        self,
+        tracks: DataFrame,
+        folder: str,
+        by: Sequence[str],
+        names: DataFrame | None = None,
+        source: DataFrame | None = None,
     ) -> DataFrame:
         """Store tracks whose last column is the score, export them as set, and return the table."""
-        stored = write_tracks(tracks, f"{folder}/{TABLE}", by, self.sizes, names)
+        stored = write_tracks(tracks, f"{folder}/{TABLE}", by, self.sizes, names, source)
         if self.settings.track_exports:
             self._export_tracks(stored, folder, by, names or stored.select(*by).distinct())
         return stored

@@ -42,7 +42,7 @@ def scale_tracks_by_spikein(
         )
         scaled, _ = run_together(
             spark,
-            partial(run.save_tracks, tracks.scale(stored, factors, SAMPLE), folder, TRACK),
+            partial(run.save_tracks, tracks.scale(stored, factors, SAMPLE), folder, TRACK, source=stored),
             partial(run.report, "tracks_without_factor", tracks.unscaled(stored, factors, SAMPLE, TRACK)),
         )
         return scaled
@@ -86,7 +86,7 @@ def filter_track_chromosomes(
     """Store every track without its spike-in contigs and unlisted chromosomes, scores unchanged."""
     run = Run(spark, data_dir, out_dir, settings)
     kept = tracks.filter_track_chroms(run.table("signal_tracks"), run.kept)
-    return run.save_tracks(kept, run.path("kept_chromosome_tracks"), TRACK)
+    return run.save_tracks(kept, run.path("kept_chromosome_tracks"), TRACK, source=kept)
 
 
 def rebin_tracks(
@@ -126,4 +126,4 @@ def save_zscores(run: Run) -> DataFrame:
     """Store the run's `signal_tracks`, standardised over the kept reference chromosomes."""
     kept = tracks.filter_track_chroms(run.table("signal_tracks"), run.kept)
     standardized = tracks.zscore(kept, TRACK, run.sizes, run.settings.zscore_width)
-    return run.save_tracks(standardized, run.path("zscore_tracks"), TRACK)
+    return run.save_tracks(standardized, run.path("zscore_tracks"), TRACK, source=kept)

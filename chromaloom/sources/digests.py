@@ -9,12 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from chromaloom.functions.file_samples import sample_ranges
-from chromaloom.sources.file_parts import examine
+from chromaloom.sources.file_parts import with_findings
 from chromaloom.sources.store import OutputStore, keep_table, stamp_of
-from chromaloom.utils.sizing import listed_rows, pin, row_count, where_listed
+from chromaloom.utils.sizing import MAX_LOCAL_ROWS, listed_rows, local_frame, pin, row_count, rows_if_few, where_listed
 from chromaloom.utils.sql import aggregate, assign
 
 _FILE = (
@@ -26,7 +25,9 @@ _FILE = (
 def list_files(spark: SparkSession, table_path: str) -> DataFrame:
     """The `file_id`, `path`, `address` and time `changed` of a table's files. None of them is opened."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path)
-    return pin(found.selectExpr(*_FILE, "path", "modificationTime AS changed"))
+    listing = found.selectExpr(*_FILE, "path", "unix_millis(modificationTime) AS changed")
+    rows = rows_if_few(listing, MAX_LOCAL_ROWS)
+    return pin(listing) if rows is None else local_frame(spark, rows, listing.schema)
 
 
 def listing_stamp(files: DataFrame) -> str:
@@ -59,8 +60,9 @@ class TableDigests:
         elif n_unknown := row_count(self._unknown):
             rows = self._table.selectExpr("*", *_FILE)
             if n_unknown < row_count(self._files):
-                recent = F.col("_metadata.file_modification_time") >= self._unknown.agg(F.min("changed")).first()[0]
-                rows = where_listed(rows.where(recent), "address", self._unknown.select("address"))
+                (since,) = self._unknown.selectExpr("min(changed)").first()
+                recent = rows.where(f"_metadata.file_modification_time >= timestamp_millis({since})")
+                rows = where_listed(recent, "address", self._unknown.select("address"))
             # A file without rows is entered too, so that it counts as known.
             found = self._unknown.select("file_id").join(self._summed(rows), "file_id", "left")
             self._known = pin(self._known.select(found.columns).unionByName(found))
@@ -81,8 +83,8 @@ class TableDigests:
         """Ranges (least, greatest) that hold the sample names of the files not read yet. Nulls leave them open."""
         if self._unknown is None or self._unknown.isEmpty():
             return []
-        ranges = examine(self._unknown.select("path"), sample_ranges, ["path"], "least string, greatest string")
-        return listed_rows(ranges.drop("path").distinct())
+        ranges = with_findings(self._unknown, sample_ranges, ["path"], "least string, greatest string")
+        return listed_rows(ranges.select("least", "greatest").distinct())
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         digests = {

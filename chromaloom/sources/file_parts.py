@@ -12,6 +12,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,6 +43,13 @@ def with_byte_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def examine(rows: DataFrame, look: Callable[..., Iterable[tuple]], arguments: Sequence[str], fields: str) -> DataFrame:
+    """The result of `with_findings`, computed now."""
+    return pin(materialize(with_findings(rows, look, arguments, fields)))
+
+
+def with_findings(
+    rows: DataFrame, look: Callable[..., Iterable[tuple]], arguments: Sequence[str], fields: str
+) -> DataFrame:
     """Call `look` in tasks with each row's `arguments`, and extend the row by each tuple of `fields` that it yields."""
     found = StructType.fromDDL(fields)
     row_type = pa.struct(to_arrow_schema(found))
@@ -49,7 +57,7 @@ def examine(rows: DataFrame, look: Callable[..., Iterable[tuple]], arguments: Se
     def as_batch(*values: object) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_struct_array(pa.array(look(*values[:-1]), row_type))
 
-    return pin(materialize(decode_parts(rows, as_batch, arguments, fields, rows.columns)))
+    return decode_parts(rows, as_batch, arguments, fields, rows.columns)
 
 
 def decode_parts(
@@ -67,7 +75,8 @@ def decode_parts(
                     yield pa.record_batch([*keys, *rows.columns], [*carried, *schema.names])
 
     tasks = min(max(row_count(parts), 1), max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-    dealt = (parts.coalesce(1) if parts.isLocal() else parts).repartition(tasks)
+    numbered = assign(parts.coalesce(1) if parts.isLocal() else parts, part_no="monotonically_increasing_id()")
+    dealt = numbered.repartitionById(tasks, F.expr(f"int(part_no % {tasks})"))
     return dealt.mapInArrow(read_parts, StructType([*(parts.schema[name] for name in carried), *decoded]))
 
 

@@ -1,4 +1,4 @@
-"""Splitting alignments into sorted ranges of equal size from their counts per tile of the genome.
+"""Splitting alignments and tracks into sorted ranges of equal size from their counts per tile of the genome.
 
 Spark's own range partitioning computes its whole input twice, once to sample it. Counts come from
 three narrow columns instead, and serve every later sort of the same records or of any share of them.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from chromaloom.utils.sizing import broadcast_if_small, pin, shuffle_partitions
+from chromaloom.utils.sizing import broadcast_if_small, pin, rows_if_few, shuffle_partitions
 from chromaloom.utils.sql import aggregate, assign, union
 
 COUNT_TILE = 2**16
@@ -25,6 +25,7 @@ _MARKS_PER_PART = 200
 # A tile is marked more finely than by its start if it has over one in this many of a part's rows.
 _TILES_PER_PART = 4
 _ROWS_PER_PART = 500_000
+_FEW_MARKS = 20_000
 # Rows that are equal in all sort keys are told apart by the partition that they come from.
 _TIE = "pmod(xxhash64(spark_partition_id()), 65536)"
 
@@ -37,7 +38,7 @@ def count_tiles(records: DataFrame, by: Sequence[str]) -> DataFrame:
     keys = [*by, "rname", "tile"]
     tiled = assign(records, tile=f"pos div {COUNT_TILE}")
     counts = pin(aggregate(tiled, keys, n="count(*)"))
-    per_part = max((counts.selectExpr("sum(n)").first()[0] or 0) / shuffle_partitions(records.sparkSession), 1)
+    per_part = max(_total(counts) / shuffle_partitions(records.sparkSession), 1)
     is_crowded = f"n > {max(per_part / _TILES_PER_PART, _MARKS_PER_PART)}"
     marks = counts.where(f"NOT {is_crowded}").selectExpr(
         *by, "rname", f"tile * {COUNT_TILE} AS pos", "0 AS flag", "'' AS qname", "0L AS tie", "n"
@@ -51,8 +52,14 @@ def count_tiles(records: DataFrame, by: Sequence[str]) -> DataFrame:
     return pin(union(marks, drawn.join(broadcast_if_small(crowded), keys, "left_semi").drop("tile")))
 
 
+def count_run_tiles(runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Marks for stored runs or steps. A track has at most one per base, so no tile is crowded."""
+    tiled = assign(runs, start_pos=f"start_pos div {COUNT_TILE} * {COUNT_TILE}")
+    return aggregate(tiled, [*by, "chrom", "start_pos"], tie="0L", n="count(*)")
+
+
 def split_at_tiles(records: DataFrame, order: Sequence[str], marks: DataFrame) -> DataFrame:
-    """Range-partition by the expressions `order` in one pass, with cuts that `marks` from `count_tiles` give."""
+    """Range-partition by the expressions `order` in one pass, with the cuts that the `marks` give."""
     key = F.expr(f"struct({', '.join(f'{term} AS key_{n}' for n, term in enumerate([*order, 'tie']))})")
     keyed = marks.select(key.alias("key"), "n")
     cuts, key_type = _cuts(keyed), keyed.schema["key"].dataType
@@ -66,14 +73,21 @@ def split_at_tiles(records: DataFrame, order: Sequence[str], marks: DataFrame) -
     return placed.drop("sort_key", "tie").repartitionById(len(cuts) + 1, "part").drop("part")
 
 
+def _total(marks: DataFrame) -> int:
+    rows = rows_if_few(marks, _FEW_MARKS)
+    return marks.selectExpr("coalesce(sum(n), 0)").first()[0] if rows is None else sum(row.n for row in rows)
+
+
 def _cuts(marks: DataFrame) -> list[dict]:
     """The first key of every part but the first."""
-    spark = marks.sparkSession
-    total = marks.selectExpr("sum(n)").first()[0] or 0
+    spark, total = marks.sparkSession, _total(marks := pin(marks))
     n_parts = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, total // _ROWS_PER_PART))
-    least = total // (n_parts * _MARKS_PER_PART) + 1
-    thinned = marks.where(f"pmod(xxhash64(key, monotonically_increasing_id()), {least}) < n")
-    in_order = thinned.repartition(1).sortWithinPartitions("key").collect()
+    rows, least = rows_if_few(marks, _FEW_MARKS), 1
+    if rows is None:
+        # Light marks are kept with a chance in proportion to their weight, and then weigh the `least`.
+        least = total // (n_parts * _MARKS_PER_PART) + 1
+        rows = marks.where(f"pmod(xxhash64(key, monotonically_increasing_id()), {least}) < n").collect()
+    in_order = sorted(rows, key=lambda row: [(value is not None, value) for value in row.key])
     reached = np.cumsum([0, *(max(row.n, least) for row in in_order)])
     firsts = np.unique(np.searchsorted(reached, reached[-1] * np.arange(1, n_parts) / n_parts))
     return [in_order[first].key.asDict() for first in firsts if 0 < first < len(in_order)]

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom.schemas import INTERVAL, TRACK_NO
-from chromaloom.sources.layout import split_into_ranges, with_chrom_order, write_ranges, write_sorted_table
+from chromaloom.sources.layout import split_into_ranges, with_chrom_order, write_ranges
+from chromaloom.sources.ranges import count_run_tiles, split_at_tiles
 from chromaloom.sources.text import (
     FILE_PATH,
     parse_fields,
@@ -25,18 +26,26 @@ _BEDGRAPH_FIELDS = "chrom string, start_pos bigint, end_pos bigint, score double
 
 
 def write_tracks(
-    tracks: DataFrame, path: str, by: Sequence[str], sizes: DataFrame, names: DataFrame | None = None
+    tracks: DataFrame,
+    path: str,
+    by: Sequence[str],
+    sizes: DataFrame,
+    names: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Store one track per key in genome order, and return the stored table.
 
-    Tracks may carry just a `track_no`, if `names` gives the `by` columns for each number.
+    Tracks may carry just a `track_no`, if `names` gives the `by` columns for each number. Given the
+    stored runs or steps that are their `source`, ranges are cut by its counts and they are computed once.
     """
-    ordered = with_chrom_order(tracks, sizes)
-    if names is None:
-        return write_sorted_table(ordered, path, by, GENOME_ORDER)
-    ranges = split_into_ranges(ordered, [*TRACK_NO, *GENOME_ORDER])
-    named = broadcast_if_small(names).join(ranges, list(TRACK_NO)).drop(*TRACK_NO)
-    return write_ranges(named, path, by, GENOME_ORDER)
+    ordered, keys = with_chrom_order(tracks, sizes), by if names is None else TRACK_NO
+    if source is None:
+        ranges = split_into_ranges(ordered, [*keys, *GENOME_ORDER])
+    else:
+        ranges = split_at_tiles(ordered, [*keys, *GENOME_ORDER], with_chrom_order(count_run_tiles(source, keys), sizes))
+    if names is not None:
+        ranges = broadcast_if_small(names).join(ranges, list(TRACK_NO)).drop(*TRACK_NO)
+    return write_ranges(ranges, path, by, GENOME_ORDER)
 
 
 def write_bedgraph(

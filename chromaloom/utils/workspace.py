@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ from chromaloom.utils.files import hadoop_path
 _ROW_GROUP_BYTES = 16 * 2**20
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+_work_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +57,16 @@ def materialize(df: DataFrame) -> DataFrame:
     if not scope:
         fs, location = hadoop_path(spark, path)
         fs.deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _work_tables[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that `materialize` has returned, once nothing will read it again. Any other is left alone."""
+    if path := _work_tables.pop(table, None):
+        fs, location = hadoop_path(table.sparkSession, path)
+        fs.delete(location, True)
 
 
 @contextmanager

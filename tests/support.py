@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import importlib
+import json
 import random
+from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import numpy as np
@@ -38,10 +41,36 @@ def start_session(shared_folder: Path) -> SparkSession:
     return session
 
 
-@contextmanager
-def session_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
+def session_settings(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
     """Shuffle into exactly this many partitions, however small they are."""
     wanted = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    return with_settings(spark, wanted)
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Fills a counter with the rows and bytes that the block's tasks have read and shuffled, from an event log."""
+    jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, options)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield totals
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_text().splitlines()):
+            for kind in ("Input Metrics", "Shuffle Write Metrics"):
+                totals.update(event.get("Task Metrics", {}).get(kind, {}))
+
+
+@contextmanager
+def with_settings(spark: SparkSession, wanted: dict) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in wanted}
     try:
         for key, value in wanted.items():

@@ -11,6 +11,7 @@ import pytest
 from chromaloom import Settings, cli
 from chromaloom.operators.design import OUTPUT
 from chromaloom.plans import delivery
+from chromaloom.plans.coverage import control_depth_factors
 from chromaloom.plans.experiment import (
     alignments_to_count_matrix,
     deliver_results_folder,
@@ -20,13 +21,15 @@ from chromaloom.plans.experiment import (
     run_experiment_from_reads,
 )
 from chromaloom.plans.peak_sets import filter_peaks_by_replicates
-from chromaloom.plans.peak_signal import reproducible_peak_signal
+from chromaloom.plans.peak_signal import peak_signal_from_files, reproducible_peak_signal
+from chromaloom.plans.run import Run
 from chromaloom.plans.tracks import zscore_tracks
 from chromaloom.sources.store import OutputStore
 from chromaloom.utils.files import list_names
 from chromaloom.utils.sql import assign
 from chromaloom.utils.workspace import shared_folder
 from tests.support import (
+    pair,
     random_bases,
     record,
     reverse_complement,
@@ -133,6 +136,42 @@ def test_from_raw_files_to_reproducible_peaks(spark, tmp_path, capsys, monkeypat
     assert outdated == [("rep2",)] * 3 + [("tf",)] * 4
 
 
+def test_every_figure_of_the_summary_by_hand(spark, tmp_path):
+    rng = random.Random(31)
+    main, foreign, repeat, adapter = (random_bases(rng, size) for size in (30_000, 300, 150, 20))
+    contigs = [("reference", "c", main + repeat * 2), ("spikein", "c", foreign), ("reference", "other", foreign[::-1])]
+    kinds = [(main[9_000:9_150], 30), (main[100:250], 1), (repeat, 3), (foreign[:150], 4), (foreign[:149:-1], 5)]
+    mates = [(piece[:50], reverse_complement(piece)[:50]) for piece, count in kinds for _ in range(count)]
+    mates += [(main[9_050:9_080] + adapter, reverse_complement(main[9_050:9_080]) + adapter)] * 2
+    mates += [("A" * 50, None)] * 5
+    sequenced = {"sample_name": "s", "unit_name": "u", "call_peaks": True, "peak_type": "narrow"}
+    data = write_tables(
+        tmp_path,
+        genome_lines=[dict(line_no=n, genome=a, defline=b, bases=c) for n, (a, b, c) in enumerate(contigs)],
+        read_pairs=[pair(*own, read_index=n) for n, own in enumerate(mates)],
+        sample_sheet=sheet(sequenced, {"sample_name": "t"}),
+        keep_chroms=[{"chrom": "c"}],
+    )
+    assert rows(experiment_summary(spark, data)) == [
+        ("s", 50, 2, 5, 42, 3, 4, 33, 90, 1, 32),
+        ("t", 0, 0, 0, 0, 0, 0, 0, None, None, None),
+    ]
+
+
+def test_depth_factors_by_hand(spark, tmp_path):
+    treated = {"call_peaks": True, "input_sample": "igg", "sample_group": "g"}
+    controls = ({"sample_name": name, "sample_group": "blank"} for name in ("igg", "igg2"))
+    units = sheet(*({"sample_name": name, **treated} for name in ("a", "b", "lost")), *controls)
+    records = [record(sample_name=name) for name, n in {"a": 8, "b": 1, "igg": 2, "igg2": 1}.items() for _ in range(n)]
+    data = write_tables(tmp_path, alignments=records, chrom_sizes=sizes(c=99), sample_sheet=units)
+    assert rows(control_depth_factors(spark, data)) == [
+        ("individual", "a", 8, 2, 0.25, 1),
+        ("individual", "b", 1, 2, 1, 0.5),
+        ("individual", "lost", 0, 2, None, None),
+        ("merged", "g", 9, 3, pytest.approx(1 / 3), 1),
+    ]
+
+
 def test_several_lanes_need_lane_merging(spark, tmp_path):
     units = sheet({"sample_name": "s", "unit_name": "a"}, {"sample_name": "s", "unit_name": "b"})
     with pytest.raises(ValueError, match="merge_lanes is off"):
@@ -260,10 +299,13 @@ def test_a_user_s_peak_and_track_files_feed_the_jobs(spark, tmp_path):
     data = import_results(tmp_path)
     assert rows(filter_peaks_by_replicates(spark, data), "sample_group", "end_pos", "p_score") == [("tf", 30, None)]
     assert rows(zscore_tracks(spark, data), "score") == [(None,), (-1,), (0,), (1,)]
-    assert rows(reproducible_peak_signal(spark, data)) == [
+    signal = [
         ("r_small", "total", "tf", "narrow", "c", 0, 30, 30, pytest.approx(2 / 3), 1),
         ("tf", "large", "tf", "narrow", "c", 0, 30, 0, None, None),
     ]
+    assert rows(reproducible_peak_signal(spark, data)) == signal
+    files = ([str(path) for path in tmp_path.glob(pattern)] for pattern in ("*.narrowPeak", "*.b*"))
+    assert rows(peak_signal_from_files(Run(spark, data), *files)) == signal
 
 
 # These files are deliberately damaged for the test.

@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from chromaloom.operators import intervals
+from chromaloom.operators import crowded_tiles, intervals
 from chromaloom.operators.depth import running_depth
 from chromaloom.utils.sizing import local_frame
-from tests.support import SPANS, rows, runs_of, sizes, table
+from tests.support import SPANS, measured, rows, runs_of, sizes, table
 
 BY = ["trial"]
 COLUMNS = ("trial", "chrom", "start_pos", "end_pos")
@@ -37,13 +37,33 @@ def sides(spark):
     return [local_frame(spark, side, f"trial int, {SPANS}") for side in (LEFT, RIGHT)]
 
 
-@pytest.mark.parametrize("tile, min_overlap, max_pairs", [(7, 1, None), (1000, 5, None), (30, 2, 2)])
+@pytest.mark.parametrize("tile, min_overlap, max_pairs", [(7, 1, None), (1000, 5, None), (30, 2, 2), (1000, 1, 9)])
 def test_join_equals_a_nested_loop(sides, tile, min_overlap, max_pairs):
     pairs = intervals.overlap_join(*sides, BY, min_overlap, tile, max_pairs_per_task=max_pairs)
     expected = [(*a, *b[2:]) for a in LEFT for b in RIGHT if shared(a, b) >= min_overlap]
     assert rows(pairs, *COLUMNS, "other_start", "other_end") == sorted(expected)
 
 
+def test_the_work_in_a_dense_tile_is_its_rows_plus_its_pairs(spark):
+    # Comparing every two of these rows would take ten billion steps.
+    left, right = (
+        spark.range(100_000).selectExpr("'c' AS chrom", f"10 * id + {shift} AS start_pos", "start_pos + 8 AS end_pos")
+        for shift in (0, 5)
+    )
+    with measured(spark) as work:
+        assert intervals.overlap_join(left, right, tile=10**7, max_pairs_per_task=50_000).count() == 199_999
+    assert work["Shuffle Records Written"] < 6 * 200_000
+
+
+def test_a_pile_at_one_position_is_dealt_into_parts_and_unmatched_rows_stay(spark):
+    left, right = (local_frame(spark, [("c", 5, 9)] * n + [("c", n, n + 1)], SPANS) for n in (400, 100))
+    tiled = (intervals.with_tiles(side, 1_000) for side in (left, right))
+    (strip,) = crowded_tiles.plan_strips(*tiled, ["chrom", "tile"], 1_000, 1_250).collect()
+    assert (strip.n_pairs, strip.left_parts, strip.right_parts) == (40_000, 8, 2)
+    pairs = intervals.overlap_join(left, right, keep_unmatched=True, max_pairs_per_task=1_250)
+    assert rows(pairs.groupBy("start_pos").agg({"other_start": "count"})) == [(5, 40_000), (400, 0)]
+
+
 @pytest.mark.parametrize("tile, min_overlap", [(7, 1), (7, 6), (1000, 3)])
 def test_semi_and_anti_join_partition_the_left_side(sides, tile, min_overlap):
     hit = [a for a in LEFT if any(shared(a, b) >= min_overlap for b in RIGHT)]

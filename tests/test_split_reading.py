@@ -26,8 +26,8 @@ from tests.support import pair, random_bases, record, reverse_complement, rows,
 RNG = random.Random(30)
 # Qualities that look like name lines and separators, and mates of different lengths, so that the files drift apart.
 READS = [
-    (f"r{n} é", *(text for size in (RNG.randrange(40), n % 7) for text in (random_bases(RNG, size), "@+"[n % 2] * size)))
-    for n in range(400)
+    (f"r{n} é", random_bases(RNG, size), "@+"[n % 2] * size, random_bases(RNG, n % 7), "@" * (n % 7))
+    for n, size in enumerate(RNG.choices(range(40), k=400))
 ]
 HEADER = sizes(z=3_000_000, a=50_000)
 
@@ -70,7 +70,8 @@ def test_every_packing_gives_the_same_pairs_at_every_part_size(spark, tmp_path,
         "members": (gzip.compress(one[:777]) + gzip.compress(one[777:]), gzip.compress(two)),
         "gzip_between_blocks": (one, in_blocks(two[:500], 99) + gzip.compress(two[500:900]) + in_blocks(two[900:], 99)),
     }
-    manifest = manifest_of(spark, tmp_path, divisible | streams | {"single": (in_blocks(one, 500),), "none": (b"", b"")})
+    others = {"single": (in_blocks(one, 500),), "none": (b"", b"")}
+    manifest = manifest_of(spark, tmp_path, divisible | streams | others)
 
     loaded = rows(fastq.read_fastq(manifest, part_bytes), "unit_name", "record_in_part", "qname", *MATES)
     expected = [(unit, n, *read) for unit in divisible | streams for n, read in enumerate(READS)]
@@ -118,7 +119,8 @@ def test_lanes_are_aligned_with_a_stored_genome_whose_fasta_is_gone(spark, tmp_p
     genome = random_bases(RNG, 5_000)
     fragments = [genome[start : start + 150] for start in range(0, 3_000, 10)]
     names = ["", "n" * 255, *(f"q{n}\tnote" for n in range(2, len(fragments)))]
-    reads = [(q, f[:50].lower(), "I" * 50, reverse_complement(f)[:50], "5" + "I" * 49) for q, f in zip(names, fragments)]
+    mates = ((f[:50].lower(), "I" * 50, reverse_complement(f)[:50], "5" + "I" * 49) for f in fragments)
+    reads = [(name, *own) for name, own in zip(names, mates)]
     lanes = {"a": [in_blocks(fastq_text(reads[:200], m), 900) for m in (1, 2)], "none": (b"", b"")}
     files = rows(manifest_of(spark, tmp_path, lanes | {"b": [fastq_text(reads[200:], m) for m in (1, 2)]}))
     lines = ["sample_name unit_name fq1 fq2 sra read_format call_peaks input peak_type sample_group".split()]
@@ -127,7 +129,8 @@ def test_lanes_are_aligned_with_a_stored_genome_whose_fasta_is_gone(spark, tmp_p
     (tmp_path / "settings.toml").write_text(f'genome_dir = "{tmp_path}/genome"\npart_bytes = 2000')
     shared = [f"--settings={tmp_path}/settings.toml", f"--out={tmp_path}/out"]
 
-    fasta = write_tables(tmp_path / "fasta", genome_lines=[dict(line_no=0, genome="reference", defline="c", bases=genome)])
+    contig = {"line_no": 0, "genome": "reference", "defline": "c", "bases": genome}
+    fasta = write_tables(tmp_path / "fasta", genome_lines=[contig])
     cli.main(["run", "build_seed_index", f"--data={fasta}", *shared])
     stored = snapshot(tmp_path / "genome")
     data = write_tables(tmp_path / "data", keep_chroms=[{"chrom": "c"}])
@@ -148,8 +151,8 @@ def aligner_output(spark, tmp_path_factory):
     """Records of all kinds, and the plain bytes of an unsorted BAM file of them."""
     unmapped = {"flag": 77, "rname": "*", "pos": 0, "mapq": 0, "cigar": "*", "rnext": "*", "pnext": 0, "tlen": 0}
     records = [
-        record(qname=f"q{n // 3}", rname=RNG.choice("za"), pos=RNG.randrange(1, 40_000), seq=random_bases(RNG, n % 50 + 1))
-        for n in range(900)
+        record(qname=f"q{n // 3}", rname=RNG.choice("za"), pos=pos, seq=random_bases(RNG, n % 50 + 1))
+        for n, pos in enumerate(RNG.choices(range(1, 40_000), k=900))
     ]
     records += [
         record(qname="lost", seq="ACGTN", qual="!5I~@", **unmapped),
@@ -199,8 +202,9 @@ def test_records_and_blocks_inside_a_tag_are_not_taken_for_borders(spark, tmp_pa
     # Look-alikes made up for the test: an array tag that holds sound records, then sound blocks of records.
     decoys = encoded(b"decoy") * 300 + in_blocks(encoded(b"decoy") * 300, 420, level=0)
     carrier = encoded(b"carrier", b"XBBC" + struct.pack("<i", len(decoys)) + decoys)
-    files = files_of(spark, tmp_path, s=in_blocks(plain, 65_280) + in_blocks(carrier + encoded(b"last"), 3_000, level=0))
-    assert rows(read_bam(files, part_bytes=5_000), "qname") == sorted([*rows(records, "qname"), ("carrier",), ("last",)])
+    stored_as_it_is = in_blocks(carrier + encoded(b"last"), 3_000, level=0)
+    loaded = read_bam(files_of(spark, tmp_path, s=in_blocks(plain, 65_280) + stored_as_it_is), part_bytes=5_000)
+    assert rows(loaded, "qname") == sorted([*rows(records, "qname"), ("carrier",), ("last",)])
 
 
 # These files are deliberately damaged for the test.
