@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chromaloom.utils.sizing import shuffle_partitions
@@ -18,6 +21,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 # What a row of a few numbers takes in a hash table.
 _ROW_BYTES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_cleanup_users: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def readable(column: str) -> Column:
@@ -32,13 +37,22 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 def store(df: DataFrame) -> DataFrame:
     """Write a work table to the shared folder, and have Spark release the shuffles that led to it."""
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(df.sparkSession):
         return materialize(df)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """The setting holds for the whole session, so only the last thread that needs it puts it back."""
+    with _cleanup_lock:
+        before = _cleanup_users.setdefault(spark, [])
+        before.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, before.pop())
 
 
 def join_side(stored: DataFrame, payload_bytes: str = "0") -> DataFrame:
