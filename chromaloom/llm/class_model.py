@@ -7,16 +7,17 @@ frequent word is a *symbol* of its own. A word too rare to place by its neighbou
 shares a symbol with the words that end like it. Exchange clustering assigns the symbols to classes.
 
 There is no limit on the number of symbols. Tasks hold those of the commonest words, and a bigram
-with any other frequent word is completed by a join, in training and in scoring.
+with any other frequent word is completed by a join, in training and in scoring. Symbols are numbered
+before that choice is made, so it changes no class and no score.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chromaloom.llm.batches import Words, blocks, lists_of
-from chromaloom.llm.exchange import Clustering, exchange_classes
+from chromaloom.llm.bigram_tiles import TILE_FIELDS, Tiling, merge_tiles
+from chromaloom.llm.exchange import MAX_CLASSES, exchange_classes
 from chromaloom.llm.frames import join_side, look_up, store, sum_of_counts, texts_of
+from chromaloom.utils.scans import number_keys
 from chromaloom.utils.sizing import local_frame
 from chromaloom.utils.sql import aggregate, assign, union
+from chromaloom.utils.workspace import discard
 
 # Ends every text and stands before its first word. No word is empty, so none can be taken for it.
 END = ""
@@ -38,6 +42,9 @@ SMOOTHING = 0.5
 _CACHED_WORDS = 2**18
 _CACHED_WORD_BYTES = 64
 _ENDING_LENGTH = 3
+_BATCHES_PER_TILING = 64
+# Tasks know of the joined words only a bit each, in a map of at most this many bytes.
+_MAX_MAP_BYTES = 2**24
 # The symbols or classes of a bigram. Where a word is given, a join may still replace that of its ending.
 _STEP = "first long, second long, first_word string, second_word string"
 
@@ -48,8 +55,8 @@ class Symbols:
 
     words: pa.Array
     n_endings: int
-    # No word of fewer bytes has a symbol that must be joined.
-    shortest_joined: float = math.inf
+    # A bit, at its CRC-32, for each word whose symbol must be joined.
+    joined_bits: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.words) + self.n_endings
@@ -66,8 +73,13 @@ class Symbols:
 
         `found` has the held symbol of each entry of the vocabulary.
         """
-        long_enough = pc.binary_length(tokens.vocabulary).to_numpy() >= self.shortest_joined
-        unsure = ((found >= len(self.words)) & long_enough)[tokens.codes]
+        may_be_joined = np.zeros(len(found), bool)
+        if self.joined_bits is not None:
+            others = np.flatnonzero(found >= len(self.words))
+            spelled = tokens.vocabulary.take(others).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+            bits = np.fromiter(map(zlib.crc32, spelled), np.int64, len(others)) % (64 * len(self.joined_bits))
+            may_be_joined[others] = self.joined_bits[bits >> 6] >> (bits & 63) & 1
+        unsure = may_be_joined[tokens.codes]
         ends = np.flatnonzero(unsure | np.roll(unsure, 1))
         words = [tokens.vocabulary.take(pa.array(tokens.codes[at], mask=~unsure[at])) for at in (ends - 1, ends)]
         columns = [values[ends - 1], values[ends], *(spelled.cast(pa.string()) for spelled in words)]
@@ -79,6 +91,7 @@ class ClassModel:
     """A trained model. `word_counts` is a (word, n) work table, and `commonest` its bounded top.
 
     `classes` belongs to the held `symbols`. `joined` has the `own` class of every other frequent `word`, if any.
+    `likelihoods` traces the clustering.
     """
 
     word_counts: DataFrame
@@ -88,6 +101,7 @@ class ClassModel:
     class_bigrams: np.ndarray
     words_per_class: np.ndarray
     joined: DataFrame | None
+    likelihoods: list[float]
 
     @property
     def n_tokens(self) -> int:
@@ -107,34 +121,46 @@ def train_class_model(
     n_classes: int = 48,
     min_own_count: int = 20,
     n_endings: int = 1024,
-    rounds: int = 8,
+    rounds: int = 12,
 ) -> ClassModel:
-    """Count all words and bigrams of `documents`, and cluster them in `rounds` exchange rounds.
+    """Count all words and bigrams of `documents`, and cluster them until that converges or `rounds` are over.
 
     Words end at ASCII white space and have A-Z lower-cased. Every row counts, repeated or not, and
-    a null text is an empty one. An empty table gives a model that knows no word. Every word that is
-    seen `min_own_count` times is placed by its own neighbours.
+    to the end of its text, however long. A null text is an empty one. An empty table gives a model that
+    knows no word. Every word that is seen `min_own_count` times is placed by its own neighbours.
     """
-    if n_classes < 2 or n_endings < 1:
-        raise ValueError("the model needs two classes or more, and a symbol for endings")
+    if not 2 <= n_classes <= MAX_CLASSES or n_endings < 1:
+        raise ValueError(f"the model needs from 2 to {MAX_CLASSES} classes, and a symbol for endings")
     texts = texts_of(documents).select("text")
     word_counts = store(aggregate(texts.mapInArrow(_count_words, "word string, n long"), ["word"], n="sum(n)"))
-    commonest, uncached = _split_vocabulary(word_counts)
-    frequent = commonest.filter((pc.field("n") >= min_own_count) & (pc.field("word") != END))
-    further = uncached.where((F.col("n") >= min_own_count) & (F.col("word") != END))
-    shortest = further.selectExpr("min(octet_length(word))").first()[0]
-    symbols = Symbols(pa.array([END, *frequent["word"].to_pylist()]), n_endings, shortest or math.inf)
-
-    steps, joined = _symbol_steps(texts, symbols), None
-    if shortest:
-        number = f"{len(symbols)} + monotonically_increasing_id()"
-        joined = store(assign(further, symbol=number, seed="xxhash64(word) >>> 1"))
-        steps = _complete(store(steps), joined, "symbol", "first, second, first_word, second_word")
-    bigrams = aggregate(steps, ["first", "second"], n="sum(n)")
-    found = exchange_classes(bigrams, len(symbols), n_classes, rounds, joined)
-    words_per_class = _words_per_class(word_counts, symbols, found)
+    commonest, is_cached = _split_vocabulary(word_counts)
+
+    # END is symbol 0. The endings follow, and then the frequent words by falling count.
+    frequent = assign(word_counts.where((F.col("n") >= min_own_count) & (F.col("word") != END)), fewer="-n")
+    ranked = assign(number_keys(frequent, ["fewer", "word"], "rank")[0], symbol=f"{1 + n_endings}L + rank")
+    held, further = ranked.where(is_cached).select("word", "symbol").toArrow(), ranked.where(f"NOT ({is_cached})")
+    n_further = further.count()
+    words = pa.array([END, *held["word"].to_pylist()])
+    symbols = Symbols(words, n_endings, _bit_map(further, n_further) if n_further else None)
+    numbers = np.concatenate([[0], held["symbol"].to_numpy(), 1 + np.arange(n_endings)])
+
+    tiling = Tiling.of(len(symbols) + n_further, word_counts.selectExpr("sum(n)").first()[0] or 0)
+    counted = texts.mapInArrow(partial(_count_held_steps, symbols=symbols, numbers=numbers, tiling=tiling), TILE_FIELDS)
+    if n_further:
+        counted = union(counted, _count_open_steps(texts, symbols, numbers, further, tiling))
+    tiles = merge_tiles(counted)
+    found = exchange_classes(tiles, tiling, n_classes, rounds)
+    discard(tiles)
+
+    joined, others = None, found.classes
+    if n_further:
+        joined = store(further.join(found.classes.hint("merge"), "symbol").select("word", "n", "own"))
+        others = found.classes.join(further.hint("merge"), "symbol", "left_anti")
+    placed = others.toArrow().sort_by("symbol")
+    classes = placed["own"].to_numpy().astype(np.int64)[np.searchsorted(placed["symbol"], numbers)]
+    words_per_class = _words_per_class(word_counts, symbols, classes, joined, n_classes)
     return ClassModel(
-        word_counts, commonest, symbols, found.classes, found.class_bigrams, words_per_class, found.joined
+        word_counts, commonest, symbols, classes, found.class_bigrams, words_per_class, joined, found.likelihoods
     )
 
 
@@ -143,8 +169,8 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
 
     `score` is the log10 probability of the words and the END that follows them, and `unigram_score`
     the same without classes or context. `n_known` counts the tokens seen in training. A null or
-    empty text is just its END. Repeated rows are each scored. Other columns are ignored, and an
-    empty table gives an empty result.
+    empty text is just its END, and a long one is scored whole. Repeated rows are each scored. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     partial = store(_score_cached(texts_of(documents), model).withColumn("row", F.monotonically_increasing_id()))
     uses = partial.selectExpr("row", "inline(arrays_zip(other_words, other_uses)) AS (word, uses)")
@@ -173,8 +199,8 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _split_vocabulary(word_counts: DataFrame) -> tuple[pa.Table, DataFrame]:
-    """The top of the vocabulary by falling count, as many whole bands of counts as fit the cache, and the rest.
+def _split_vocabulary(word_counts: DataFrame) -> tuple[pa.Table, str]:
+    """The top of the vocabulary by falling count, as many whole bands of counts as fit the cache, and SQL for it.
 
     A histogram finds the limit, because a sort with a limit would send each partition's top to one task.
     """
@@ -184,20 +210,28 @@ def _split_vocabulary(word_counts: DataFrame) -> tuple[pa.Table, DataFrame]:
     totals = accumulate(row.n_words for row in bands)
     too_low = next((row.band for row, total in zip(bands, totals) if total > _CACHED_WORDS), -1)
     top = banded.where(f"band > {too_low}").select("word", "n").toArrow()
-    rest = word_counts.where(f"octet_length(word) > {_CACHED_WORD_BYTES} OR {band} <= {too_low}")
-    return top.sort_by([("n", "descending"), ("word", "ascending")]), rest
+    is_cached = f"octet_length(word) <= {_CACHED_WORD_BYTES} AND {band} > {too_low}"
+    return top.sort_by([("n", "descending"), ("word", "ascending")]), is_cached
 
 
-def _words_per_class(word_counts: DataFrame, symbols: Symbols, found: Clustering) -> np.ndarray:
-    classes, n_classes = found.classes, len(found.class_bigrams)
+def _bit_map(words: DataFrame, n_words: int) -> np.ndarray:
+    bits = np.zeros(min(4 * n_words, _MAX_MAP_BYTES // 8), np.int64)
+    placed = assign(assign(words, bit=f"crc32(binary(word)) % {64 * len(bits)}"), address="bit >> 6")
+    filled = aggregate(placed, ["address"], bits="bit_or(shiftleft(1L, int(bit & 63)))").toArrow()
+    bits[filled["address"].to_numpy()] = filled["bits"].to_numpy()
+    return bits
 
+
+def _words_per_class(
+    word_counts: DataFrame, symbols: Symbols, classes: np.ndarray, joined: DataFrame | None, n_classes: int
+) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> np.ndarray:
         own = batch["own"].fill_null(-1).to_numpy()
         return np.bincount(np.where(own < 0, classes[symbols.of(batch["word"])], own), minlength=n_classes)
 
-    if found.joined is None:
+    if joined is None:
         return sum_of_counts(assign(word_counts, own="-1"), count, n_classes)
-    placed = join_side(found.joined.select("word", "own"), "octet_length(word)")
+    placed = join_side(joined.select("word", "own"), "octet_length(word)")
     return sum_of_counts(word_counts.join(placed, "word", "left"), count, n_classes)
 
 
@@ -217,26 +251,34 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed.rename_columns({"n_sum": "n"}).to_batches()
 
 
-def _symbol_steps(texts: DataFrame, symbols: Symbols) -> DataFrame:
-    """All bigrams with partial counts `n`: as two held symbols, or with the words that are left to a join."""
+def _count_held_steps(
+    batches: Iterator[pa.RecordBatch], symbols: Symbols, numbers: np.ndarray, tiling: Tiling
+) -> Iterator[pa.RecordBatch]:
+    """Partial tiles of the bigrams whose symbols are both certain. `numbers` has those of the held symbols."""
+    for block in blocks(batches):
+        tokens = _tokens(block["text"])
+        sequence = numbers[found := symbols.of(tokens.vocabulary)][tokens.codes]
+        ends, _ = symbols.open_steps(tokens, found, sequence)
+        # A block ends with END, which the roll brings before its first word.
+        yield tiling.tiles(np.delete(np.roll(sequence, 1), ends), np.delete(sequence, ends))
+
+
+def _count_open_steps(
+    texts: DataFrame, symbols: Symbols, numbers: np.ndarray, further: DataFrame, tiling: Tiling
+) -> DataFrame:
+    """Partial tiles of the other bigrams, once a join has given them the symbols of the `further` words."""
+
+    def list_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            found = symbols.of((tokens := _tokens(block["text"])).vocabulary)
+            yield symbols.open_steps(tokens, found, numbers[found][tokens.codes])[1]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, 16 * 2**20):
-            pairs = []
-            for block in blocks([batch]):
-                tokens = _tokens(block["text"])
-                sequence = (found := symbols.of(tokens.vocabulary))[tokens.codes]
-                ends, steps = symbols.open_steps(tokens, found, sequence)
-                yield steps.append_column("n", pa.array(np.ones(len(ends), np.int64)))
-                # A block ends with END, which the roll brings before its first word.
-                pairs.append(np.delete(np.roll(sequence, 1) * len(symbols) + sequence, ends))
-            pairs = np.concatenate(pairs)
-            pairs, n = np.unique(pairs, return_counts=True)
-            no_words = pa.nulls(len(n), pa.string())
-            columns = [*np.divmod(pairs, len(symbols)), no_words, no_words, n]
-            yield from pa.table(columns, names=[*steps.schema.names, "n"]).to_batches(2**16)
-
-    return texts.mapInArrow(count, f"{_STEP}, n long")
+        for steps in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_TILING)):
+            yield tiling.tiles(steps["first"].to_numpy(), steps["second"].to_numpy())
+
+    steps = store(texts.mapInArrow(list_steps, _STEP).withColumn("step_no", F.monotonically_increasing_id()))
+    return _complete(steps, further, "symbol", "step_no").select("first", "second").mapInArrow(count, TILE_FIELDS)
 
 
 def _complete(steps: DataFrame, joined: DataFrame, value: str, spread: str) -> DataFrame:

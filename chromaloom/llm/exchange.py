@@ -1,65 +1,80 @@
 """Word classes by exchange clustering (Kneser and Ney 1993), distributed as in Uszkoreit and Brants 2008.
 
-The goal is the likelihood of the class bigram model. In each round, tasks take a share of the
-symbols out of their classes and put each where the likelihood gains most. The class bigrams are
-then counted anew. The rounds read the symbols' bigram counts, never the corpus.
+The goal is the likelihood of the class bigram model. A task takes the symbols of a block out of their
+classes in turn, puts each where the likelihood gains most, and keeps its own counts exact. Blocks do
+not see each other's moves within a round, so a round that lowers the likelihood is undone, and fewer
+blocks move at once from then on.
 
-Tasks hold the classes of the first symbols, whose number is bounded. The classes of all further
-symbols stay in a work table and are joined, so neither the driver nor a row grows with the vocabulary.
+A round reads the stored bigram tiles, shuffles each symbol's neighbours summed by class, and writes
+only the new classes. Those are broadcast one shard at a time, so nothing grows with the vocabulary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chromaloom.llm.batches import slices_by_weight
-from chromaloom.llm.frames import look_up, store, sum_of_counts
-from chromaloom.utils.sql import aggregate, assign
+from chromaloom.llm.batches import pieces_by_key, runs, slices_by_weight
+from chromaloom.llm.bigram_tiles import Tiling, pack, unpack
+from chromaloom.llm.frames import store
+from chromaloom.utils.sql import aggregate, union
+from chromaloom.utils.workspace import discard
 
-# Symbols that move in the same round do not see each other's moves, so they take turns.
-_TURNS = 2
-_NEIGHBOURS_AT_ONCE = 2**18
+MAX_CLASSES = 127
+
+# The exchange has converged once moving every block gains less than this many nats per token.
+_MIN_GAIN = 0.003
+# Symbols that together have at most this share of the tokens hardly affect each other, and are tried at once.
+_SHARE_AT_ONCE = 0.001
+_SYMBOLS_AT_ONCE = 64
+# Rows about a block have one of these: its neighbours by class, its inner bigrams, or its classes.
+_CONTEXTS, _INNER, _CLASSES = "contexts binary", "inner binary", "classes array<tinyint>"
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """The `classes` of the held symbols, the `joined` symbols with their `own` class, and the class bigrams."""
+    """The `own` class of each `symbol`, the class bigrams, and the likelihood after each round that was kept."""
 
-    classes: np.ndarray
-    joined: DataFrame | None
+    classes: DataFrame
     class_bigrams: np.ndarray
-
-
-def exchange_classes(
-    bigrams: DataFrame, n_held: int, n_classes: int, rounds: int, joined: DataFrame | None = None
-) -> Clustering:
-    """The best classes of any round, given (first, second, n) rows.
-
-    The `n_held` symbols are numbered by falling frequency. Symbol 0, the border between texts, keeps
-    class 0 to itself. `joined` lists any higher `symbol` with its count `n` and a `seed` that picks
-    its first class and its turn. Each symbol must be first as often as second.
-    """
-    if joined is not None:
-        bigrams, joined = store(bigrams), assign(joined, own=f"int(1 + (seed div {_TURNS}) % {n_classes - 1})")
-    sides = bigrams.selectExpr("stack(2, first, second, 0, second, first, 1) AS (symbol, neighbour, side)", "n")
-    near = store(_held_neighbours(sides, n_held))
-
-    classes = np.concatenate([[0], 1 + np.arange(n_held - 1) % (n_classes - 1)])
-    contexts = _contexts(near, sides, joined, n_held, n_classes)
-    best = current = Clustering(classes, joined, _class_bigrams(contexts, classes, n_classes))
-    for turn in range(rounds):
-        movers = contexts.where(f"symbol > 0 AND seed % {_TURNS} = {turn % _TURNS}")
-        classes, joined = _exchange(movers, current)
-        if joined is not None or not np.array_equal(classes, current.classes):
-            contexts = _contexts(near, sides, joined, n_held, n_classes)
-            current = Clustering(classes, joined, _class_bigrams(contexts, classes, n_classes))
-            best = max(best, current, key=lambda option: log_likelihood(option.class_bigrams))
-    return best
+    likelihoods: list[float]
+
+
+def exchange_classes(tiles: DataFrame, tiling: Tiling, n_classes: int, max_rounds: int) -> Clustering:
+    """Cluster the symbols of the stored `tiles`. Symbol 0, the border between texts, keeps class 0 to itself."""
+    size = tiling.block_symbols
+    symbols = f"sequence(id * {size}, (id + 1) * {size} - 1)"
+    dealt = f"transform({symbols}, symbol -> tinyint(if(symbol = 0, 0, 1 + symbol % {n_classes - 1})))"
+    classes = store(tiles.sparkSession.range(tiling.n_blocks).selectExpr("id AS block", f"{dealt} AS classes"))
+    inner = store(tiles.mapInArrow(partial(_inner_bigrams, tiling=tiling), f"block long, {_INNER}"))
+    blocks = _with_contexts(classes, tiles, tiling, n_classes)
+    class_bigrams = _class_bigrams(blocks, tiling, n_classes)
+    likelihoods, n_turns = [log_likelihood(class_bigrams)], 1
+
+    for turn in range(max_rounds):
+        moving = f"block % {n_turns} = {turn % n_turns}"
+        movers = _by_block(blocks.unionByName(inner, allowMissingColumns=True).where(moving), tiling)
+        moved = movers.mapInArrow(partial(_move, size=size, class_bigrams=class_bigrams), f"block long, {_CLASSES}")
+        tried = store(union(moved, classes.where(f"NOT {moving}")))
+        tried_blocks = _with_contexts(tried, tiles, tiling, n_classes)
+        tried_bigrams = _class_bigrams(tried_blocks, tiling, n_classes)
+        if log_likelihood(tried_bigrams) < likelihoods[-1]:
+            discard(tried)
+            n_turns = min(2 * n_turns, tiling.n_blocks)
+            continue
+        discard(classes)
+        classes, blocks, class_bigrams = tried, tried_blocks, tried_bigrams
+        likelihoods.append(log_likelihood(class_bigrams))
+        if len(likelihoods) > n_turns and likelihoods[-1] - likelihoods[-1 - n_turns] <= _MIN_GAIN * tiling.n_tokens:
+            break
+    listed = classes.selectExpr("block", "posexplode(classes) AS (place, own)")
+    by_symbol = listed.selectExpr(f"block * {size} + place AS symbol", "int(own) AS own")
+    return Clustering(by_symbol, class_bigrams, likelihoods)
 
 
 def log_likelihood(class_bigrams: np.ndarray) -> float:
@@ -67,103 +82,125 @@ def log_likelihood(class_bigrams: np.ndarray) -> float:
     return float(_x_log_x(class_bigrams).sum() - 2 * _x_log_x(class_bigrams.sum(axis=1)).sum())
 
 
-def best_class(class_bigrams: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, doubled: int) -> int:
-    """Where a symbol of class `own` raises the likelihood most. It stays on a tie.
+def best_classes(
+    class_bigrams: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """Where each symbol, if it alone left its `own` class, would raise the likelihood most. It stays on a tie.
 
     `after` and `before` count its other neighbours by class, and `doubled` how often it follows itself.
     """
-    rest = class_bigrams.copy()
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= doubled
-    terms, diagonal, totals = _x_log_x(rest), rest.diagonal(), rest.sum(axis=1) + before
-    in_rows, in_columns = _x_log_x(rest + after) - terms, _x_log_x(rest + before[:, None]) - terms
-    gains = in_rows.sum(axis=1) - in_rows.diagonal() + in_columns.sum(axis=0) - in_columns.diagonal()
-    gains += _x_log_x(diagonal + after + before + doubled) - terms.diagonal()
-    gains -= 2 * (_x_log_x(totals + after.sum() + doubled) - _x_log_x(totals))
-    best = 1 + int(gains[1:].argmax())
-    return best if gains[best] > gains[own] else own
+    at_home = np.eye(len(class_bigrams))[own]
+    inside, uses = after + before + doubled[:, None], (after.sum(axis=1) + doubled)[:, None]
+    diagonal, totals = class_bigrams.diagonal() - at_home * inside, class_bigrams.sum(axis=1) - at_home * uses
+    gains = _x_log_x(diagonal + inside) - _x_log_x(diagonal) - 2 * (_x_log_x(totals + uses) - _x_log_x(totals))
+    for matrix, near, opposite in ((class_bigrams.T, after, before), (class_bigrams, before, after)):
+        # For each class that a symbol has as a neighbour: its bigrams with all classes, without the symbol's.
+        symbols, classes = np.nonzero(near)
+        pairs, counts, rest = np.arange(len(symbols)), near[symbols, classes], matrix[classes]
+        rest[pairs, own[symbols]] -= counts
+        home = symbols[classes == own[symbols]]
+        rest[classes == own[symbols]] -= opposite[home] + at_home[home] * doubled[home, None]
+        changes = _x_log_x(rest + counts[:, None]) - _x_log_x(rest)
+        changes[pairs, classes] = 0
+        firsts, _ = runs(symbols)
+        gains[symbols[firsts]] += np.add.reduceat(changes, firsts)
+    best, each = 1 + gains[:, 1:].argmax(axis=1), np.arange(len(own))
+    return np.where((gains[each, best] > gains[each, own] + 1e-6) & (own > 0), best, own)
+
+
+def exchange_block(
+    class_bigrams: np.ndarray, classes: np.ndarray, contexts: np.ndarray, inner: np.ndarray
+) -> np.ndarray:
+    """The classes of a block after each of its symbols has had its turn. No move lowers the likelihood.
+
+    `contexts` has each symbol's successors and predecessors by class, and `inner` the bigrams within the block.
+    """
+    classes, one_hot = classes.copy(), np.eye(len(class_bigrams))
+    moves = np.zeros((len(classes), len(class_bigrams)))
+    budget = int(_SHARE_AT_ONCE * class_bigrams.sum()) + 1
+    used = np.flatnonzero(uses := contexts[:, 0].sum(axis=1))
+    turns = [used[some] for some in slices_by_weight(uses[used] + budget // _SYMBOLS_AT_ONCE, budget)][::-1]
+    while turns:
+        some = turns.pop()
+        own, doubled, earlier = classes[some], inner[some, some], slice(some[0])
+        after = contexts[some, 0] + inner[some, earlier] @ moves[earlier]
+        before = contexts[some, 1] + inner[earlier, some].T @ moves[earlier]
+        itself = one_hot[own] * doubled[:, None]
+        best = best_classes(class_bigrams, own, after - itself, before - itself, doubled)
+        if (best == own).all():
+            continue
+        change = one_hot[best] - one_hot[own]
+        recounted = class_bigrams + change.T @ after + before.T @ change + change.T @ inner[np.ix_(some, some)] @ change
+        if log_likelihood(recounted) > log_likelihood(class_bigrams):
+            class_bigrams, classes[some], moves[some] = recounted, best, change
+        elif len(some) > 1:
+            turns += np.array_split(some, 2)[::-1]
+    return classes
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _held_neighbours(sides: DataFrame, n_held: int) -> DataFrame:
-    """Per symbol, how often it follows itself, and the `places` and `counts` of its other, held neighbours."""
-    listed = aggregate(
-        sides.where(f"neighbour < {n_held} OR neighbour = symbol").repartition("symbol"),
-        ["symbol"],
-        doubled="sum(if(neighbour = symbol AND side = 0, n, 0))",
-        seen=f"collect_list(struct(int(side * {n_held} + neighbour) AS place, n)) FILTER (WHERE neighbour != symbol)",
-    )
-    return listed.selectExpr("symbol", "doubled", "seen.place AS places", "seen.n AS counts")
-
-
-def _contexts(near: DataFrame, sides: DataFrame, joined: DataFrame | None, n_held: int, n_classes: int) -> DataFrame:
-    """Add each symbol's `seed`, its `own` class (-1 if held), and its joined neighbours summed by class."""
-    if joined is None:
-        return assign(near, seed="symbol", own="-1")
-    far = sides.where(f"neighbour >= {n_held} AND neighbour != symbol")
-    far = look_up(far, joined.selectExpr("symbol AS neighbour", "n AS weight", "own"), "neighbour", "weight", "symbol")
-    summed = aggregate(assign(far, place=f"{2 * n_held} + side * {n_classes} + own"), ["symbol", "place"], n="sum(n)")
-    listed = aggregate(summed, ["symbol"], seen="collect_list(struct(place, n))")
-    placed = joined.select("symbol", "seed", "own")
-    whole = near.join(listed, "symbol", "full").join(placed.hint("merge"), "symbol", "left")
-    return store(
-        whole.selectExpr(
-            "symbol",
-            "coalesce(doubled, 0) AS doubled",
-            "concat(coalesce(places, array()), coalesce(seen.place, array())) AS places",
-            "concat(coalesce(counts, array()), coalesce(seen.n, array())) AS counts",
-            "coalesce(seed, symbol) AS seed",
-            "coalesce(own, -1) AS own",
-        )
-    )
-
-
-def _by_class(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
-    """For a batch of contexts: the own classes, successors and predecessors by class, and the doublings."""
-    width = 2 * n_classes
-    # A place is a held successor, a held predecessor, or a class of joined successors or predecessors.
-    columns = np.concatenate([classes, classes + n_classes, np.arange(width)])
-    lengths = batch["places"].value_lengths().to_numpy()
-    totals = np.zeros((len(batch), width))
-    for rows in slices_by_weight(lengths, _NEIGHBOURS_AT_ONCE):
-        places, counts = (batch[name][rows].flatten().to_numpy() for name in ("places", "counts"))
-        cells = np.repeat(np.arange(0, totals[rows].size, width), lengths[rows]) + columns[places]
-        totals[rows] = np.bincount(cells, counts, totals[rows].size).reshape(-1, width)
-    own = batch["own"].to_numpy().astype(np.int64)
-    own[own < 0] = classes[batch["symbol"].to_numpy()[own < 0]]
-    return own, totals[:, :n_classes], totals[:, n_classes:], batch["doubled"].to_numpy()
-
-
-def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        own, after, _, doubled = _by_class(batch, classes, n_classes)
-        cells = np.diag(np.bincount(own, doubled, n_classes))
-        np.add.at(cells, own, after)
-        return cells.ravel()
-
-    return sum_of_counts(contexts, count, n_classes**2).reshape(n_classes, n_classes)
-
-
-def _exchange(movers: DataFrame, current: Clustering) -> tuple[np.ndarray, DataFrame | None]:
-    """The held and the joined classes after each of the `movers` has gone to its best one."""
-    classes, joined, class_bigrams = current.classes, current.joined, current.class_bigrams
-
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contexts = zip(*_by_class(batch, classes, len(class_bigrams)))
-            targets = (best_class(class_bigrams, *context) for context in contexts)
-            yield pa.record_batch({"symbol": batch["symbol"], "target": np.fromiter(targets, np.int32)})
-
-    moves = movers.mapInArrow(move, "symbol long, target int")
-    if joined is not None:
-        moves = store(moves)
-        updated = assign(joined.join(moves.hint("merge"), "symbol", "left"), own="coalesce(target, own)")
-        joined = store(updated.drop("target"))
-    held = moves.where(f"symbol < {len(classes)}").toArrow()
-    moved = classes.copy()
-    moved[held["symbol"].to_numpy()] = held["target"].to_numpy()
-    return moved, joined
+def _with_contexts(classes: DataFrame, tiles: DataFrame, tiling: Tiling, n_classes: int) -> DataFrame:
+    """The rows of `classes`, and one row per tile with its symbols' neighbours summed by those classes."""
+
+    def contexts(batches: Iterator[pa.RecordBatch], of_shard: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for block, packed in (tile for batch in batches for tile in zip(batch["block"].to_pylist(), batch["cells"])):
+            cells, counts = unpack(packed)
+            rows, neighbours = np.divmod(cells, tiling.shard_symbols)
+            totals = np.bincount(rows * n_classes + of_shard[neighbours], counts).astype(np.int64)
+            yield pa.record_batch({"block": [block], "contexts": [pack(np.flatnonzero(totals), totals[totals > 0])]})
+
+    rows = classes
+    for shard in range(tiling.n_shards):
+        held = classes.where(f"block div {tiling.shard_symbols // tiling.block_symbols} = {shard}").toArrow()
+        summing = partial(contexts, of_shard=held.sort_by("block")["classes"].combine_chunks().flatten().to_numpy())
+        summed = tiles.where(f"shard = {shard}").mapInArrow(summing, f"block long, {_CONTEXTS}")
+        rows = rows.unionByName(summed, allowMissingColumns=True)
+    return rows
+
+
+def _inner_bigrams(batches: Iterator[pa.RecordBatch], tiling: Tiling) -> Iterator[pa.RecordBatch]:
+    size = tiling.block_symbols
+    for batch in batches:
+        for block, shard, packed in zip(batch["block"].to_pylist(), batch["shard"].to_pylist(), batch["cells"]):
+            cells, counts = unpack(packed)
+            rows, neighbours = np.divmod(cells, tiling.shard_symbols)
+            neighbours += shard * tiling.shard_symbols - block * size
+            own = (rows % 2 == 0) & (neighbours >= 0) & (neighbours < size)
+            inner = pack(rows[own] // 2 * size + neighbours[own], counts[own])
+            yield pa.record_batch({"block": [block], "inner": [inner]})
+
+
+def _by_block(rows: DataFrame, tiling: Tiling) -> DataFrame:
+    n_tasks = min(tiling.n_blocks, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionById(n_tasks, rows["block"].cast("int")).sortWithinPartitions("block")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], **shapes: tuple[int, ...]) -> Iterator[tuple]:
+    """For each block: its number, its classes, and the sums of its packed columns as arrays of the given shapes."""
+    for pieces in pieces_by_key(batches, "block"):
+        sums, classes = {name: np.zeros(shape) for name, shape in shapes.items()}, []
+        for piece in pieces:
+            classes += piece["classes"].flatten().to_pylist()
+            for name, total in sums.items():
+                for cells, counts in map(unpack, piece[name].drop_null()):
+                    total.ravel()[cells] += counts
+        yield piece["block"][0].as_py(), np.array(classes), *sums.values()
+
+
+def _class_bigrams(blocks: DataFrame, tiling: Tiling, n_classes: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((n_classes, n_classes))
+        for _, classes, contexts in _gathered(batches, contexts=(tiling.block_symbols, 2, n_classes)):
+            total += np.eye(n_classes)[classes].T @ contexts[:, 0]
+        yield pa.record_batch({"cell": np.arange(total.size), "n": total.ravel().astype(np.int64)})
+
+    cells = aggregate(_by_block(blocks, tiling).mapInArrow(count, "cell long, n long"), ["cell"], n="sum(n)")
+    return cells.toArrow().sort_by("cell")["n"].to_numpy().reshape(n_classes, n_classes).astype(float)
+
+
+def _move(batches: Iterator[pa.RecordBatch], size: int, class_bigrams: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for block, *counted in _gathered(batches, contexts=(size, 2, len(class_bigrams)), inner=(size, size)):
+        yield pa.record_batch({"block": [block], "classes": [exchange_block(class_bigrams, *counted).astype(np.int8)]})

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chromaloom.llm import class_model, frames
+from chromaloom.llm import bigram_tiles, class_model, frames
 from chromaloom.llm.class_model import END, score_texts, train_class_model
-from chromaloom.llm.exchange import best_class, log_likelihood
+from chromaloom.llm.exchange import best_classes, exchange_block, log_likelihood
 from tests.llm.corpus import ODD_TEXTS, documents, with_repeats
 from tests.support import rows
 
@@ -41,8 +41,47 @@ def test_a_move_is_the_best_that_recounting_finds():
         after = np.bincount(classes[second[leads & ~follows]], minlength=4)
         before = np.bincount(classes[first[follows & ~leads]], minlength=4)
         tried = [log_likelihood(counted(np.where(np.arange(12) == symbol, k, classes))) for k in (1, 2, 3)]
-        chosen = best_class(counted(classes), classes[symbol], after, before, (leads & follows).sum())
-        assert chosen == 1 + np.argmax(tried)
+        doubled = np.array([(leads & follows).sum()])
+        chosen = best_classes(counted(classes), classes[[symbol]], after[None], before[None], doubled)
+        assert chosen == [1 + np.argmax(tried)]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_pass_over_a_block_equals_moving_one_word_at_a_time_and_recounting(seed):
+    rng = np.random.default_rng(seed)
+    sequence = rng.integers(30, size=900)
+    bigrams = np.bincount(np.roll(sequence, 1) * 30 + sequence, minlength=900).reshape(30, 30).astype(float)
+    start = np.array([0, *rng.integers(1, 5, size=29)])
+
+    def counted(classes):
+        return np.eye(5)[classes].T @ bigrams @ np.eye(5)[classes]
+
+    expected = start.copy()
+    for symbol in range(1, 20):
+        tried = [log_likelihood(counted(np.where(np.arange(30) == symbol, k, expected))) for k in range(1, 5)]
+        expected[symbol] = 1 + np.argmax(tried)
+    contexts = np.stack([bigrams @ np.eye(5)[start], bigrams.T @ np.eye(5)[start]], axis=1)
+    moved = exchange_block(counted(start), start[:20], contexts[:20], bigrams[:20, :20])
+    assert moved.tolist() == expected[:20].tolist()
+
+
+def test_the_likelihood_never_falls_and_no_score_depends_on_what_tasks_hold(spark, monkeypatch):
+    # Blocks this small move against each other, so some rounds have to be undone.
+    monkeypatch.setattr(bigram_tiles, "BLOCK_SYMBOLS", 2)
+    rng = random.Random(21)
+    corpus = documents(spark, [f"{sentences(rng, rng.randrange(30))} rare{n} {'long' * 20}" for n in range(40)])
+
+    def trained():
+        model = train_class_model(corpus, n_classes=4, n_endings=4, rounds=4)
+        return model.likelihoods, rows(score_texts(corpus, model))
+
+    likelihoods, scores = trained()
+    assert likelihoods == sorted(likelihoods) and likelihoods[0] < likelihoods[-1]
+    monkeypatch.setattr(class_model, "_CACHED_WORDS", 9)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    for name, value in {"_SHARD_BLOCKS": 8, "_TOKENS_PER_TILE": 99, "_CELLS_AT_ONCE": 5}.items():
+        monkeypatch.setattr(bigram_tiles, name, value)
+    assert trained() == (likelihoods, list(map(pytest.approx, scores)))
 
 
 def test_exchange_finds_the_planted_classes_and_word_order_matters(spark):
