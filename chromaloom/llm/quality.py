@@ -66,8 +66,8 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule], base_rule: str =
     `rejected_by` is the first learned rule that fires on a text that passes the base rule. Words
     end at ASCII white space. A line is counted if it has a word, and is a duplicate if it equals an
     earlier one. A word is a repeat if it lies in three words that the text has twice or more. A null
-    text has no words, so all its figures are 0. Repeated rows are each judged. Other columns are
-    ignored, and an empty table gives an empty result.
+    text has no words, so all its figures are 0, and a long one is counted whole. Repeated rows are
+    each judged. Other columns are ignored, and an empty table gives an empty result.
     """
     return _with_verdict(_measure(texts_of(documents)), rules, base_rule)
 

@@ -1,6 +1,7 @@
 """Text statistics by hand, and decision lists against planted rules."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -28,6 +29,27 @@ def test_statistics_of_hand_counted_texts(spark):
     assert [row[1:] for row in found] == list(cases.values())
 
 
+def test_counts_and_verdicts_of_random_texts_equal_plain_python(spark):
+    rng = random.Random(29)
+    pieces = ["ab ", "c\n", "É# ", "<d>\t", "\n", " ", *(f"w{n} " for n in range(3))]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(140))) for _ in range(300)]
+    rule = Rule((Condition("symbol_share", True, 0.2), Condition("n_words", False, 80.0)), 1, 0)
+
+    def by_hand(text):
+        words, lines = text.split(), [line for line in text.split("\n") if line.strip()]
+        triples = list(zip(words, words[1:], words[2:]))
+        uses = Counter(triples)
+        repeats = {at + step for at, triple in enumerate(triples) if uses[triple] > 1 for step in range(3)}
+        chars, symbols = sum(map(len, words)), sum(map(text.count, "#<>"))
+        failed = len(words) < 50 or 2 * len(repeats) > len(words)
+        kept = not (failed or symbols / chars > 0.2 and len(words) <= 80)
+        return len(words), chars, symbols, len(lines) - len(set(lines)), len(repeats), failed, kept
+
+    columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    found = rows(quality.judge_quality(documents(spark, texts), [rule]), *columns)
+    assert found == [(n, *by_hand(text)) for n, text in enumerate(texts)] and len({row[-2:] for row in found}) == 3
+
+
 def test_the_base_rule_comes_first_and_then_the_learned_rules_in_order(spark):
     distinct = [f"w{i}" for i in range(60)]
     texts = {
