@@ -3,7 +3,10 @@
 Both sides are reduced to templates and cut into windows, which are joined on their hash. Windows
 that agree on where the item lies in the document form an alignment. It counts only if its slots
 are filled consistently: one value of the item has become one value of the document, and distinct
-values have stayed distinct. A window that is mostly slots is stretched until it has enough other words.
+values have stayed distinct. Where an item is mostly slots, its windows are stretched over enough other words.
+
+What many items share, such as an instruction, tells of none of them and is not searched. An item
+that has nothing else is searched as a whole. So no window of a document meets more than a few items.
 
 A Bloom filter of the benchmark's windows is applied as the corpus is scanned, so only likely
 matches leave the scan. It can pass a window in vain but never loses one.
@@ -13,90 +16,101 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chromaloom.llm.batches import blocks
+from chromaloom.llm.batches import blocks, lists_of, offsets_of, ranges
 from chromaloom.llm.frames import matching, readable, store, texts_of, without
-from chromaloom.llm.templates import Template
-from chromaloom.utils.sql import aggregate, assign, over
+from chromaloom.llm.templates import WORD_BITS, Template, Tokens
+from chromaloom.utils.sql import aggregate, assign, over, union
 
 # The filter has a 64-bit word per window, within these powers of two: from 512 KiB to 64 MiB.
 _FILTER_ADDRESS_BITS = (16, 23)
 _FILTER_SHIFTS = (0, 6, 12, 18)
+_ITEM = ["item", "item_id", "reading"]
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a document is taken to contain an item."""
 
+    # Half of a window's pieces must be literal. An item with fewer literal tokens is found only as a copy.
     window: int = 8
-    # Shorter items are too generic to look for. Up to `window` tokens, an item is its own window.
-    min_item_tokens: int = 5
     # Matched windows must cover this many tokens of the item, or else this share of it.
     min_tokens: int = 13
     min_share: float = 0.8
+    # An item of fewer tokens is a common phrase, so it is found only in a document that has nothing else.
+    min_quoted_tokens: int = 3
+    # A window that more items have is an instruction or the like.
+    max_items_per_window: int = 10
     # Distinct values on either side, per distinct substitution. It is 1 for a one-to-one renaming.
     min_consistency: float = 0.8
-    # Alignments up to this many inserted or deleted tokens apart belong to one passage.
+    # Alignments up to this many inserted or deleted pieces apart belong to one passage.
     max_drift: int = 16
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """(doc_id, item_id, matched_tokens, coverage, reparameterised) for each item found in a document.
 
-    `benchmark` has `item_id` and `text`; items of equal text are reported under their least id.
+    `benchmark` has `item_id` and `text`. Items of equal text are reported under their least id, and so
+    is a variant of items that differ only in their values. `coverage` is of the item's searched tokens.
     """
-    items = store(_item_windows(benchmark, rule))
-    windows = _document_windows(documents, items, rule)
-    matches = matching(windows, items, "template", "doc_id, position", "32 + 8 * size(item_slots)")
-    # Stretched windows may reach past the end of a partial copy, so an alignment is also judged without them.
-    readings = assign(matches, with_stretched="explode(if(stretched, array(true), array(false, true)))")
+    texts = aggregate(benchmark.select("item_id", readable("text").alias("text")), ["text"], item_id="min(item_id)")
+    plain_bits = _plain_word_bits(texts)
+    items = store(_searched_windows(store(_item_windows(texts, plain_bits, rule)), rule))
+    windows = _document_windows(documents, items, plain_bits, rule)
+    matches = matching(windows, items, "template", "doc_id, position", "64 + 8 * (size(item_slots) + size(tokens))")
+    telling = matches.where(f"fills_text OR n_searched >= {rule.min_quoted_tokens}")
     alignments = aggregate(
-        assign(readings, shift="position - item_position"),
-        ["doc_id", "item", "item_id", "item_tokens", "shift", "with_stretched"],
-        covered="array_distinct(flatten(collect_set(sequence(item_position, item_position + width - 1))))",
-        filled="array_distinct(flatten(collect_set(arrays_zip(item_slots, slots))))",
+        assign(telling, shift="position - item_position"),
+        ["doc_id", *_ITEM, "n_searched", "n_own", "shift"],
+        covered="array_distinct(flatten(collect_set(tokens)))",
+        filled="filter(array_distinct(flatten(collect_set(arrays_zip(item_slots, slots)))), s -> s.item_slots != 0)",
     )
     values = "least(size(array_distinct(filled.item_slots)), size(array_distinct(filled.slots)))"
     consistent = alignments.where(f"{values} >= {rule.min_consistency} * size(filled)")
 
-    nearby = over(["doc_id", "item"], "shift", f"RANGE BETWEEN CURRENT ROW AND {rule.max_drift} FOLLOWING")
-    passages = assign(
-        consistent,
-        matched_tokens=f"size(array_distinct(flatten(collect_list(covered) {nearby})))",
-        changed=f"bool_or(filled.item_slots != filled.slots) {nearby}",
-    )
+    nearby = over(["doc_id", "item", "reading"], "shift", f"RANGE BETWEEN CURRENT ROW AND {rule.max_drift} FOLLOWING")
+    passages = assign(consistent, covered=f"array_distinct(flatten(collect_list(covered) {nearby}))")
+    enough = f"{{}} >= least({rule.min_tokens}, {rule.min_share} * {{}})"
+    found = passages.where(enough.format("size(covered)", "n_searched"))
     best = aggregate(
-        passages,
-        ["doc_id", "item", "item_id", "item_tokens"],
-        matched_tokens="max(matched_tokens)",
-        reparameterised="max_by(changed, struct(matched_tokens, NOT changed))",
+        found.where(enough.format("size(filter(covered, token -> token >= 0))", "n_own")),
+        ["doc_id", "item", "item_id"],
+        best="max(struct(size(covered) AS size, reading = 0 AS literal, size(covered) / n_searched AS coverage))",
     )
-    found = best.where(f"matched_tokens >= least({rule.min_tokens}, {rule.min_share} * item_tokens)")
-    return found.selectExpr(
-        "doc_id", "item_id", "matched_tokens", "matched_tokens / item_tokens AS coverage", "reparameterised"
+    return best.selectExpr(
+        "doc_id", "item_id", "best.size AS matched_tokens", "best.coverage", "NOT best.literal AS reparameterised"
     )
 
 
+def unsearchable_items(benchmark: DataFrame) -> DataFrame:
+    """The `item_id` of each item that no document can be found to contain, since it has no token."""
+
+    def without_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (block.filter(Tokens(block["text"]).words.lengths == 0) for block in blocks(batches))
+
+    items = benchmark.select("item_id", readable("text").alias("text"))
+    return items.mapInArrow(without_tokens, items.schema).select("item_id")
+
+
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """For every row: `doc_id`, `contaminated`, `n_items`, and what `find_leaks` says of its best item.
 
-    The best item has the most matched tokens, and then the least id. Case, punctuation and white
-    space do not hide a copy. Null and empty texts, on either side, match nothing, and neither does
-    a row without an id. Repeated rows each get the same answer. Other columns are ignored. With an
-    empty benchmark all documents are clean, and an empty corpus gives an empty result.
+    The best item is the most fully covered, then a copy, then the longest, then the one of least id.
+    Case, punctuation and white space do not hide a copy. Null and empty texts, on either side, match
+    nothing, and neither does a row without an id. Long texts are searched to their ends. Repeated rows
+    each get the same answer. Other columns are ignored. With an empty benchmark all documents are
+    clean, and an empty corpus gives an empty result.
     """
     details = "struct(item_id, matched_tokens, coverage, reparameterised)"
     per_document = aggregate(
         find_leaks(documents, benchmark, rule),
         ["doc_id"],
         n_items="count(*)",
-        best=f"min_by({details}, struct(-matched_tokens, {details}))",
+        best=f"min_by({details}, struct(-coverage, reparameterised, -matched_tokens, {details}))",
     )
     return documents.select("doc_id").join(per_document, "doc_id", "left").selectExpr(
         "doc_id",
@@ -114,64 +128,139 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
     return without(documents, find_leaks(documents, benchmark, rule))
 
 
-def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The windows of each distinct item, read both with and without names."""
+def _bit_map(rows: DataFrame, address: str, bits: str, n_words: int) -> np.ndarray:
+    filled = aggregate(assign(rows, address=address), ["address"], bits=f"bit_or({bits})").toArrow()
+    words = np.zeros(n_words, np.int64)
+    words[filled["address"].to_numpy()] = filled["bits"].to_numpy()
+    return words
+
 
-    def described(
-        block: pa.RecordBatch, template: Template, starts: np.ndarray, hashes: np.ndarray, width: int, stretched: bool
-    ) -> pa.RecordBatch:
-        rows = template.tokens.rows[starts]
-        item = {name: block[name].take(rows) for name in ("item", "item_id")}
-        sizes = {
-            "item_tokens": template.tokens.lengths[rows],
-            "width": np.full(len(rows), width),
-            "stretched": np.full(len(rows), stretched),
-        }
-        return pa.record_batch(item | sizes | template.describe(starts, hashes, width, stretched))
+def _plain_word_bits(items: DataFrame) -> np.ndarray:
+    def plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"bit": Tokens(block["text"]).plain_words()}) for block in blocks(batches))
+
+    return _bit_map(items.mapInArrow(plain, "bit long"), "bit >> 6", "shiftleft(1L, int(bit & 63))", 2**WORD_BITS // 64)
+
+
+def _item_windows(texts: DataFrame, plain_bits: np.ndarray, rule: LeakRule) -> DataFrame:
+    """The windows of each item in each reading, with the `tokens` that they cover. One of them `is_whole`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            for template in (Template(block["text"]), Template(block["text"], names=False)):
-                lengths = template.tokens.lengths
-                widths = np.where(lengths < rule.min_item_tokens, 0, np.minimum(lengths, rule.window))
-                for width in np.unique(widths[widths > 0]).tolist():
-                    starts, hashes = template.windows(width)
-                    fits = widths[template.tokens.rows[starts]] == width
-                    yield described(block, template, starts[fits], hashes[fits], width, stretched=False)
-                for windows in template.stretched_windows(rule.window):
-                    yield described(block, template, *windows, stretched=True)
-
-    named = benchmark.select("item_id", readable("text").alias("text"))
-    items = aggregate(named, ["text"], item_id="min(item_id)").withColumn("item", F.xxhash64("text"))
+            for template in Tokens(block["text"]).readings(plain_bits):
+                starts, stops, is_whole = _windows_to_search(template, rule.window)
+                rows = template.rows_of(starts)
+                origins, firsts, ends = template.first_tokens[[template.offsets[rows], starts, stops]]
+                columns = {name: block[name].take(rows) for name in ("item", "item_id")} | {
+                    "reading": np.full(len(rows), template.reading),
+                    "is_whole": is_whole,
+                    "width": stops - starts,
+                    "head": template.hashes(starts, np.minimum(stops, starts + rule.window)).view(np.int64),
+                    "tokens": lists_of(ranges(firsts - origins, ends - firsts), ends - firsts),
+                    "opens_with_slot": template.is_slot[starts] & (starts == template.offsets[rows]),
+                    "ends_with_slot": template.is_slot[stops - 1] & (stops == template.offsets[rows + 1]),
+                }
+                yield pa.record_batch(columns | template.describe(starts, stops))
+
     schema = (
-        f"item long, item_id {items.schema['item_id'].dataType.simpleString()}, item_tokens long, width long, "
-        "stretched boolean, template long, position long, slots array<long>"
+        f"item long, item_id {texts.schema['item_id'].dataType.simpleString()}, reading long, is_whole boolean, "
+        "width long, head long, tokens array<long>, opens_with_slot boolean, ends_with_slot boolean, "
+        "template long, position long, slots array<long>"
+    )
+    # A slot at an item's edge may run on into the document's own words, so its value, as 0, is not compared.
+    at_edge = "i = 0 AND opens_with_slot OR i = size(slots) - 1 AND ends_with_slot"
+    return assign(texts, item="xxhash64(text)").mapInArrow(cut, schema).selectExpr(
+        *_ITEM,
+        *("is_whole", "width", "head", "tokens", "template"),
+        "position AS item_position",
+        f"transform(slots, (value, i) -> if({at_edge}, 0L, value)) AS item_slots",
+    )
+
+
+def _windows_to_search(template: Template, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and stops of the windows that have enough literal pieces, and which of them stand for a whole text."""
+    needed, literals = width - width // 2, np.flatnonzero(~template.is_slot)
+    literals_before = offsets_of(~template.is_slot)
+    begins, ends = template.offsets[:-1], template.offsets[1:]
+    plain = ranges(begins, np.maximum(ends - begins - width + 1, 0))
+    plain = plain[literals_before[plain + width] - literals_before[plain] >= needed]
+
+    # Each few literals that lie too far apart for that are one window. A text's first and last reach its edges.
+    firsts = ranges(literals_before[begins], np.maximum(np.diff(literals_before[template.offsets]) - needed + 1, 0))
+    rows = template.rows_of(literals[firsts])
+    starts = np.where(firsts == literals_before[begins[rows]], begins[rows], literals[firsts])
+    stops = np.where(firsts + needed == literals_before[ends[rows]], ends[rows], literals[firsts + needed - 1] + 1)
+    stretched = stops - starts > width
+
+    whole = np.diff(literals_before[template.offsets]) >= (needed if template.reading else 1)
+    starts = np.concatenate([begins[whole], plain, starts[stretched]])
+    return starts, np.concatenate([ends[whole], plain + width, stops[stretched]]), np.arange(len(starts)) < whole.sum()
+
+
+def _searched_windows(windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """The windows that few items have, and the whole of those items that have no such window.
+
+    A token that a common window covers too is not the item's own, and is listed as its complement.
+    """
+    parts, of_item = windows.where("NOT is_whole"), ["item", "reading"]
+    holders = aggregate(parts, ["template"], is_common=f"count(DISTINCT item) > {rule.max_items_per_window}")
+    judged = parts.join(holders, "template")
+    covered = "array_distinct(flatten(collect_list(tokens) FILTER (WHERE {})))"
+    shares = aggregate(judged, of_item, common=covered.format("is_common"), searched=covered.format("NOT is_common"))
+    shares = shares.selectExpr(
+        *of_item,
+        "array_intersect(searched, common) AS shared",
+        "size(searched) AS n_searched",
+        "size(searched) - size(shared) AS n_own",
     )
-    windows = items.mapInArrow(cut, schema).distinct()
-    return windows.withColumnsRenamed({"position": "item_position", "slots": "item_slots"})
+    marked = "transform(tokens, token -> if(array_contains(shared, token), ~token, token))"
+    specific = assign(judged.where("NOT is_common").join(shares, of_item), tokens=marked).drop("is_common", "shared")
+
+    # Of the items that have one template, and repeat their values in the same places, the first stands for all.
+    wholes = windows.where("is_whole").join(shares.where("n_searched > 0"), of_item, "left_anti")
+    shaped = assign(wholes, shape="transform(item_slots, value -> array_position(item_slots, value))")
+    ranked = assign(shaped, nth=f"row_number() {over(['template', 'shape'], 'item_id NULLS LAST, item')}")
+    firsts = assign(ranked.where("nth = 1"), n_searched="size(tokens)", n_own="size(tokens)")
+    return union(specific, firsts.drop("shape", "nth"))
 
 
-def _document_windows(documents: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """The windows of all documents that the filter cannot rule out."""
-    n_windows, widths = items.selectExpr("count(*)", "collect_set(width)").first()
+def _document_windows(documents: DataFrame, items: DataFrame, plain_bits: np.ndarray, rule: LeakRule) -> DataFrame:
+    """The windows of all documents that the filter cannot rule out. Long ones are tried where their head passes."""
+    n_windows, listed = items.selectExpr("count(*)", "collect_set(struct(reading, width))").first()
+    widths = [tuple(row) for row in listed]
     address_bits = int(np.clip(n_windows.bit_length(), *_FILTER_ADDRESS_BITS))
-    marks = " | ".join(f"shiftleft(1L, int(shiftright(template, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    addressed = assign(items, address=f"shiftrightunsigned(template, {64 - address_bits})")
-    filled = aggregate(addressed, ["address"], bits=f"bit_or({marks})").toArrow()
-    bloom = np.zeros(2**address_bits, np.uint64)
-    bloom[filled["address"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    keys = items.selectExpr(f"explode(if(width > {rule.window}, array(template, ~head), array(template))) AS key")
+    marks = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
+    bloom = _bit_map(keys, f"shiftrightunsigned(key, {64 - address_bits})", marks, 2**address_bits).view(np.uint64)
+
+    def passing(hashes: np.ndarray) -> np.ndarray:
+        words = bloom[(hashes >> (64 - address_bits)).view(np.int64)]
+        likely = np.flatnonzero(words >> (hashes & 63) & 1)
+        for shift in _FILTER_SHIFTS[1:]:
+            likely = likely[words[likely] >> (hashes[likely] >> shift & 63) & 1 == 1]
+        return likely
+
+    def likely_windows(template: Template) -> Iterator[tuple[np.ndarray, int]]:
+        def all_hashes(width: int) -> np.ndarray:
+            return template.hashes(slice(max(len(template.is_slot) - width + 1, 0)), slice(width, None))
+
+        own = [width for reading, width in widths if reading == template.reading]
+        yield from ((passing(all_hashes(width)), width) for width in own if width <= rule.window)
+        if long := [width for width in own if width > rule.window]:
+            heads = passing(~all_hashes(rule.window))
+            for width in long:
+                starts = heads[heads + width <= len(template.is_slot)]
+                yield starts[passing(template.hashes(starts, starts + width))], width
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            template = Template(block["text"])
-            plain = ((*template.windows(width), width) for width in widths if width <= rule.window)
-            for starts, hashes, width in chain(plain, template.stretched_windows(rule.window, widths)):
-                for shift in _FILTER_SHIFTS:
-                    marked = bloom[hashes >> (64 - address_bits)] >> (hashes >> shift & 63) & 1 == 1
-                    starts, hashes = starts[marked], hashes[marked]
-                doc_ids = block["doc_id"].take(template.tokens.rows[starts])
-                described = template.describe(starts, hashes, width, stretched=width > rule.window)
-                yield pa.record_batch({"doc_id": doc_ids} | described)
-
-    schema = "doc_id long, template long, position long, slots array<long>"
+            for template in Tokens(block["text"]).readings(plain_bits):
+                for starts, width in likely_windows(template):
+                    starts = starts[template.rows_of(starts) == template.rows_of(starts + width - 1)]
+                    if len(rows := template.rows_of(starts)):
+                        fills_text = np.diff(template.offsets)[rows] == width
+                        place = {"doc_id": block["doc_id"].take(rows), "fills_text": fills_text}
+                        yield pa.record_batch(place | template.describe(starts, starts + width))
+
+    schema = "doc_id long, fills_text boolean, template long, position long, slots array<long>"
     return texts_of(documents).where("doc_id IS NOT NULL").mapInArrow(cut, schema)

@@ -1,15 +1,21 @@
-"""Texts as templates: numbers, names and units become typed placeholders that keep their values aside."""
+"""Texts as templates: numbers, names and units become typed placeholders that keep their values aside.
+
+A text has three readings. The *literal* one has no placeholder, and finds copies in any case. In the
+*cased* one, capitalised words are names, also at the start of a sentence, so that a passage is read
+alike wherever it stands. In the *caseless* one, a name is any word that the benchmark never writes in
+lower case, so that other names are also recognised in a text that has lost its capitals.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from chromaloom.llm.batches import Words, lists_of, offsets_of, ranges, runs
+from chromaloom.llm.batches import Words, lists_of, offsets_of, ranges
 
 # English numerals.
 NUMBER_WORDS = """
@@ -29,95 +35,98 @@ UNIT_WORDS = """
 """.split()
 
 NUMBER, UNIT, NAME = 1, 2, 3
+# The benchmark's lower-case words are told from all others by this many bits of their hashes.
+WORD_BITS = 26
 # Numbers, unit signs and the characters of scripts without blanks are tokens of their own.
 # Anything else that is not a letter only separates tokens.
 _TOKEN_BREAK = r"(\pN+(?:[.,:/]\pN+)*|[\p{Sc}%\p{Han}\p{Hiragana}\p{Katakana}]|°[CF]?)|[^\pL\pM]"
+_BASE = 0x9E3779B97F4A7C15
 
 
-class Template:
-    """The tokens of a block of texts, each with a hash of its lower-cased value and its placeholder.
-
-    Any capitalised word counts as a name, also at the start of a sentence, so that a passage is
-    read alike wherever it stands. With `names=False` none does, as in a copy that lost its case.
-    """
+class Tokens:
+    """The tokens of a block of texts, and for each distinct one a hash of its lower-cased value and its kind."""
 
-    def __init__(self, texts: pa.Array, names: bool = True) -> None:
+    def __init__(self, texts: pa.Array) -> None:
         chunks = Words.of(texts)
-        self.tokens = chunks.rewritten(pc.replace_substring_regex(chunks.vocabulary, _TOKEN_BREAK, r" \1 "))
-        spelled, codes = self.tokens.vocabulary, self.tokens.codes
+        self.words = chunks.rewritten(pc.replace_substring_regex(chunks.vocabulary, _TOKEN_BREAK, r" \1 "))
+        spelled = self.words.vocabulary
         lowered = pc.utf8_lower(spelled)
 
         def among(pattern: str, words: list[str]) -> np.ndarray:
             listed = pc.is_in(lowered, pa.array(words, lowered.type))
             return pc.or_(pc.match_substring_regex(spelled, pattern), listed).to_numpy(zero_copy_only=False)
 
-        is_number = among(r"^\pN", NUMBER_WORDS)
         is_unit = among(r"^[\p{Sc}%°]", [*UNIT_WORDS, *(f"{word}s" for word in UNIT_WORDS)])
-        is_name = among(r"^\p{Lu}.*\p{Ll}", []) & names
-        kinds = np.select([is_number, is_unit, is_name], [NUMBER, UNIT, NAME]).astype(np.uint64)
+        tests = [among(r"^\pN", NUMBER_WORDS), is_unit, among(r"^\p{Lu}.*\p{Ll}", [])]
+        self._kinds = np.select(tests, [NUMBER, UNIT, NAME]).astype(np.uint8)
         as_bytes = lowered.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        values = np.fromiter(map(xxh64_intdigest, as_bytes), np.uint64, len(as_bytes))
-        self._values, self._is_slot = values[codes], (kinds > 0)[codes]
-        self._canonical = np.where(kinds > 0, kinds, values)[codes]
-        self._slots_before = offsets_of(self._is_slot)
-
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first token and the hash of every window of `width` tokens within one text.
-
-        A window that is mostly placeholders would match any table of figures or list of names.
-        It is hashed with its values instead, so it has no slots and matches only a copy.
-        """
-        starts = self.tokens.window_starts(width)
-        vague = self._is_vague(starts, width)
-        hashes = _hash_windows(self._canonical, starts, width)
-        hashes[vague] = _hash_windows(self._values, starts[vague], width)
-        return starts, hashes
-
-    def stretched_windows(
-        self, width: int, wanted: Container[int] | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Templates for the windows that are mostly placeholders: first tokens and hashes, by new width.
-
-        Each such window is stretched forwards, and also backwards, until it has as many literal
-        tokens as any other template of `width`, if its text has them. Only `wanted` widths are hashed.
-        """
-        starts = self.tokens.window_starts(width)
-        starts = starts[self._is_vague(starts, width)]
-        literals, needed = np.flatnonzero(~self._is_slot), width - width // 2
-        ahead = starts - self._slots_before[starts] + needed - 1
-        behind = starts + width - self._slots_before[starts + width] - needed
-        forwards, backwards = ahead < len(literals), behind >= 0
-        firsts = np.concatenate([starts[forwards], literals[behind[backwards]]])
-        lasts = np.concatenate([literals[ahead[forwards]], starts[backwards] + width - 1])
-        within = self.tokens.rows[firsts] == self.tokens.rows[lasts]
-        widths, firsts = np.divmod(np.unique(((lasts - firsts + 1) << 32 | firsts)[within]), 2**32)
-        for low, n in zip(*runs(widths)):
-            own, stretched = firsts[low : low + n], int(widths[low])
-            if wanted is None or stretched in wanted:
-                yield own, _hash_windows(self._canonical, own, stretched), stretched
-
-    def describe(
-        self, starts: np.ndarray, hashes: np.ndarray, width: int, stretched: bool = False
-    ) -> dict[str, np.ndarray | pa.Array]:
-        """Columns for some of the windows: the hash, the place in the text and the slots' values."""
-        n_slots = self._slots_before[starts + width] - self._slots_before[starts]
-        if not stretched:
-            n_slots[self._is_vague(starts, width)] = 0
-        members = ranges(starts, np.where(n_slots > 0, width, 0))
-        return {
-            "template": hashes.view(np.int64),
-            "position": starts - self.tokens.offsets[self.tokens.rows[starts]],
-            "slots": lists_of(self._values[members[self._is_slot[members]]].view(np.int64), n_slots),
-        }
+        self._values = np.fromiter(map(xxh64_intdigest, as_bytes), np.uint64, len(as_bytes))
+        self._addresses = (self._values >> (64 - WORD_BITS)).astype(np.int64)
+
+    def plain_words(self) -> np.ndarray:
+        """The addresses of the words that are neither capitalised nor numbers or units."""
+        return self._addresses[self._kinds == 0]
+
+    def readings(self, plain_bits: np.ndarray) -> Iterator[Template]:
+        """The literal, cased and caseless readings, given a bit for each of the benchmark's `plain_words`."""
+        is_plain = plain_bits[self._addresses >> 6] >> (self._addresses & 63) & 1
+        caseless = np.where(np.isin(self._kinds, (NUMBER, UNIT)), self._kinds, NAME * (1 - is_plain)).astype(np.uint8)
+        values, hasher = self._values[self.words.codes], _Hasher(len(self.words.codes))
+        for number, kinds in enumerate((0 * self._kinds, self._kinds, caseless)):
+            yield Template(number, self.words, values, kinds[self.words.codes], hasher)
+
+
+class _Hasher:
+    """Polynomial hashes of any stretches of a sequence, from its prefix sums."""
 
-    def _is_vague(self, starts: np.ndarray, width: int) -> np.ndarray:
-        return 2 * (self._slots_before[starts + width] - self._slots_before[starts]) > width
+    def __init__(self, length: int) -> None:
+        self._rising, self._falling = (np.full(length, b, np.uint64).cumprod() for b in (_BASE, pow(_BASE, -1, 2**64)))
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(1, np.uint64), (values * self._rising[: len(values)]).cumsum()])
 
-def _hash_windows(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    hashes = np.full(len(starts), width, np.uint64)
-    for shift in range(width):
-        hashes ^= tokens[shift:][starts]
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
+    def between(self, sums: np.ndarray, starts: np.ndarray | slice, stops: np.ndarray | slice) -> np.ndarray:
+        return (sums[stops] - sums[starts]) * self._falling[starts]
+
+
+class Template:
+    """One reading of a block of texts. A *piece* is a literal token, or a slot: a run of tokens of one kind."""
+
+    def __init__(self, reading: int, words: Words, values: np.ndarray, kinds: np.ndarray, hasher: _Hasher) -> None:
+        opens = np.ones(len(kinds) + 1, bool)
+        opens[1:-1] = (kinds[1:] == 0) | (kinds[1:] != kinds[:-1])
+        opens[words.offsets] = True
+        self.reading, self._values, self._hasher = reading, values, hasher
+        # The token at which each piece starts, and the piece at which each text does; both end with the total.
+        self.first_tokens = np.flatnonzero(opens)
+        self.offsets = np.searchsorted(self.first_tokens, words.offsets)
+        kinds = kinds[opens[:-1]]
+        self.is_slot = kinds > 0
+        self._sums = hasher.sums(np.where(self.is_slot, kinds, values[opens[:-1]]))
+
+    def hashes(self, starts: np.ndarray | slice, stops: np.ndarray | slice) -> np.ndarray:
+        """The hashes of some windows of pieces, with placeholders for their slots."""
+        hashes = self._hasher.between(self._sums, starts, stops) + np.uint64(self.reading)
         hashes ^= hashes >> np.uint64(32)
-    return hashes
+        hashes *= np.uint64(_BASE)
+        return hashes
+
+    def rows_of(self, pieces: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, pieces, "right") - 1
+
+    def describe(self, starts: np.ndarray, stops: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """Columns for some windows: the hash, the place in the text and the values of the slots."""
+        pieces = ranges(starts, stops - starts)
+        n_slots = np.diff(offsets_of(self.is_slot[pieces])[offsets_of(stops - starts)])
+        return {
+            "template": self.hashes(starts, stops).view(np.int64),
+            "position": starts - self.offsets[self.rows_of(starts)],
+            "slots": lists_of(self.slot_values(pieces[self.is_slot[pieces]]), n_slots),
+        }
+
+    def slot_values(self, slots: np.ndarray) -> np.ndarray:
+        """A hash of the tokens in each of some slots."""
+        sizes = self.first_tokens[slots + 1] - self.first_tokens[slots]
+        places = ranges(0 * sizes, sizes).astype(np.uint64)
+        weighted = self._values[ranges(self.first_tokens[slots], sizes)] * (2 * places + 1)
+        return np.add.reduceat(weighted, offsets_of(sizes)[:-1]).view(np.int64)

@@ -1,11 +1,13 @@
 """Planted benchmark items, as they are and disguised. The questions are made up for the test."""
 
 import random
+import re
 
 import pytest
 
-from chromaloom.llm import frames
-from chromaloom.llm.decontamination import drop_contaminated, flag_contaminated
+from chromaloom.llm import decontamination, frames
+from chromaloom.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated, unsearchable_items
+from chromaloom.llm.templates import NUMBER_WORDS
 from chromaloom.utils.sizing import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, with_repeats
 from tests.support import rows
@@ -23,6 +25,7 @@ ITEMS = [
     (9, FIGURES),
     (10, "two words"),
     (11, None),
+    (12, "Who wrote Middlemarch?"),
     (None, ""),
 ]
 # A passage, and the item that it should be flagged for with whether it is re-parameterised.
@@ -40,6 +43,9 @@ CASES = [
     ("which river drains the southern marsh", None),
     (FIGURES, (9, False)),
     ("Add 1 2 3 4 5 6 7 8 9 10 11 12 13 14", None),
+    ("who WROTE Middlemarch", (12, False)),
+    ("Who wrote Persuasion?", None),
+    ("two words", None),
 ]
 
 
@@ -53,7 +59,8 @@ def test_copies_and_consistent_variants_are_flagged_and_nothing_else(spark, monk
     rng = random.Random(4)
     planted = [f"{prose(rng, 30)} {passage} {prose(rng, 30)}" for passage, _ in CASES]
     entries = with_repeats([*planted, *ODD_TEXTS, f"{ODD_TEXTS[-1]} {QUESTION}"])
-    verdicts = [*(verdict for _, verdict in CASES), *[None] * len(ODD_TEXTS), (3, False)]
+    odd_ones = [(10, False) if text == "Two WORDS" else None for text in ODD_TEXTS]
+    verdicts = [*(verdict for _, verdict in CASES), *odd_ones, (3, False)]
 
     flagged = flag_contaminated(documents(spark, entries), benchmark(spark))
     found = rows(flagged, "doc_id", "contaminated", "item_id", "reparameterised", "coverage")
@@ -81,6 +88,64 @@ def test_questions_dense_in_slots_are_found_with_other_values(spark):
     assert found == [(i, *verdict) for i, (_, verdict) in enumerate(cases)]
 
 
+def test_variants_with_values_of_several_words_are_found_as_by_a_regular_expression(spark):
+    rng = random.Random(6)
+    names, tens = "Tom Ann Lee Smith Olga Raj Mei Ibrahim Pavel Okafor".split(), ["twenty", "forty", "ninety"]
+    frames_of_items = [
+        " ".join(f"{{{slot}}} {prose(rng, rng.randrange(2, 5))}" for slot in (0, 2, 1, 3, 0)) + "?" for _ in range(25)
+    ]
+
+    def variant(frame):
+        people = [" ".join(rng.sample(half, rng.randrange(1, 4))) for half in (names[:5], names[5:])]
+        numbers = [rng.choice([f"{ten}-five", f"three hundred {ten}", f"{len(ten)},250"]) for ten in tens[:2]]
+        return rng.choice([str, str, str.lower, str.upper])(frame.format(*people, *numbers))
+
+    def spoiled(frame):
+        return re.sub(r"(?<=\} )\w+", "other", frame)
+
+    passages = [variant(rng.choice([str, spoiled])(rng.choice(frames_of_items))) for _ in range(300)]
+    texts = [f"{prose(rng, 20)}. {passage} {prose(rng, 20)}" for passage in passages]
+    name, number = (rf"(?:\b(?:{'|'.join(words)})\b[- ]?)+" for words in (names, [*NUMBER_WORDS, "[0-9,]+"]))
+    patterns = [re.compile(frame[:-1].format(name, name, number, number), re.IGNORECASE) for frame in frames_of_items]
+    expected = [(n, item) for n, text in enumerate(texts) for item, own in enumerate(patterns) if own.search(text)]
+
+    items = [(n, frame.format("Tom", "Ann", 5, 2)) for n, frame in enumerate(frames_of_items)]
+    found = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert rows(found, "doc_id", "item_id") == expected and 100 < len(expected) < 200
+
+
+def test_a_shared_instruction_flags_nothing_and_meets_no_item(spark, monkeypatch):
+    rng, met = random.Random(7), []
+    instruction = "read the following question with care and then give only the letter of the best answer"
+    questions = [prose(rng, 15) for _ in range(150)] + [f"what is {n} times {n + 1}" for n in range(150)]
+    items = list(enumerate(f"{instruction}: {question}" for question in questions))
+    texts = [f"{prose(rng, 9)} {instruction} {prose(rng, 1)} and so on" for _ in range(200)]
+    texts += [questions[3], items[160][1], f"{instruction} what is 777 times twelve"]
+
+    def counting(*sides):
+        met.append((matches := frames.matching(*sides)).count())
+        return matches
+
+    monkeypatch.setattr(decontamination, "matching", counting)
+    flagged = flag_contaminated(documents(spark, texts), benchmark(spark, items)).where("contaminated")
+    expected = [(200, 3, False), (201, 160, False), (202, 150, True)]
+    assert rows(flagged, "doc_id", "item_id", "reparameterised") == expected
+    assert met[0] < 2 * len(texts)
+
+
+def test_a_long_run_of_slots_is_stored_a_few_times_only(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "store", lambda df: stored.append(frames.store(df)) or stored[-1])
+    item = "add up all of these lengths " + " ".join(f"{{{n}}} km" for n in range(2_000)) + " and round the sum"
+    corpus = documents(spark, [item.format(*range(5, 2_005))])
+    assert rows(find_leaks(corpus, benchmark(spark, [(1, item.format(*range(2_000)))]))) == [(0, 1, 4_010, 1, True)]
+    assert stored[-1].selectExpr("sum(size(item_slots))").first()[0] < 10 * 4_000
+
+
+def test_items_without_a_token_are_reported(spark):
+    assert rows(unsearchable_items(benchmark(spark, [*ITEMS, (13, "?!")]))) == [(None,), (11,), (13,)]
+
+
 def test_a_passage_does_not_run_from_one_document_into_the_next(spark):
     corpus = documents(spark, ["which river drains", "the northern marsh", QUESTION], partitions=1)
     kept = drop_contaminated(corpus, benchmark(spark))
