@@ -1,7 +1,8 @@
 """Exact maximum-inner-product search in a ball tree over sparse integer vectors (after Ram and Gray 2012).
 
 No point of a ball scores more than `query . centre + |query| * radius`. Terms that none of its
-points has cannot add to a score, so the query's length is taken without them.
+points has cannot add to a score, so the query's length is taken without them. Sparse points fill
+little of their ball, so its radius along each single axis is kept too, and the lesser bound holds.
 """
 
 from __future__ import annotations
@@ -50,12 +51,14 @@ class Leaders:
 class Ball:
     """Points within `radius` of an integer `centre`, which has one coordinate for each of the sorted `terms`.
 
-    A ball has either two `children`, or the `ids` of its points and their coordinates by term.
+    No point exceeds the centre by more than its `axis_radii`. A ball has either two `children`, or the
+    `ids` of its points and their coordinates by term.
     """
 
     terms: np.ndarray
     centre: np.ndarray
     radius: float
+    axis_radii: np.ndarray
     least_id: int
     children: tuple[Ball, ...] = ()
     ids: np.ndarray | None = None
@@ -67,9 +70,9 @@ class Ball:
         return places, weights * (self.terms[places] == terms)
 
     def bound(self, places: np.ndarray, weights: np.ndarray) -> int:
-        """A whole number that no score of a projected query exceeds in this ball."""
+        """A whole number that no score of a projected query exceeds in this ball. No weight may be negative."""
         slack = math.sqrt(weights.dot(weights)) * self.radius * (1 + _ROUNDING)
-        return int(weights.dot(self.centre[places])) + math.ceil(slack)
+        return int(weights.dot(self.centre[places])) + min(math.ceil(slack), int(weights.dot(self.axis_radii[places])))
 
 
 def build_tree(ids: np.ndarray, rows: np.ndarray, terms: np.ndarray, values: np.ndarray) -> Ball:
@@ -109,8 +112,9 @@ def _ball(ids: np.ndarray, rows: np.ndarray, axes: np.ndarray, values: np.ndarra
     on_own_axes = np.bincount(rows, np.square(values - centre[axes], dtype=float), len(ids))
     distances = on_own_axes + squares.sum() - np.bincount(rows, squares[axes], len(ids))
     error = (len(terms) + 4) * _ROUNDING * (on_own_axes.max() + squares.sum())
-    all_at_centre = not on_own_axes.any() and len(values) == len(ids) * (len(terms) - 1)
-    shape = terms, centre, 0.0 if all_at_centre else math.sqrt(distances.max() + error), int(ids.min())
+    greatest = np.zeros(len(terms), np.int64)
+    np.maximum.at(greatest, axes, values)
+    shape = terms, centre, math.sqrt(distances.max() + error), greatest - centre, int(ids.min())
 
     if len(ids) <= LEAF_SIZE:
         points = np.zeros((len(terms), len(ids)), np.int64)

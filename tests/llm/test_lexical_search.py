@@ -85,7 +85,8 @@ def test_ranking_equals_brute_force_with_ties_and_odd_rows(spark):
     copied = prose(rng, 30)
     texts = [*(prose(rng, rng.randrange(1, 120)) for _ in range(500)), *[copied] * 250, "Don't_SPLIT é-É 42"]
     entries = [*with_repeats([*texts, *ODD_TEXTS]), (None, copied), (None, "orphan")]
-    asked = [*(prose(rng, 12) for _ in range(15)), copied, "ha ha one TWO", "split É é 42", "orphan", "absent", "", None]
+    asked = [copied, "ha ha one TWO", "split É é 42", "orphan", "absent", "", None]
+    asked += [prose(rng, 12) for _ in range(15)]
     items = [*with_repeats(asked), (None, "漢字かな ÄÖ")]
     assert ranking(spark, entries, items, 7) == brute_force(entries, items, 7)
 
