@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -23,6 +24,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt "
     "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
+_INLINE_WITHOUT_CONTENT = frozenset(["img", "source", "wbr"])
 _WITHOUT_CONTENT = frozenset("area base body br col embed head hr html input link meta param track".split())
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer header menu nav object select svg video".split())
 # The open elements that a start tag ends. Any block ends a paragraph.
@@ -42,6 +44,13 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
+# Words that may stand beside those and say only where the box is or what it is made of.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container content inner item left links list main media page post "
+    "posts reader right section site slot top user wrap wrapper".split()
+)
+# Words that mark an advert even on an inline element.
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement promo sponsor sponsored".split())
 
 # Whatever is left open runs to the end of the page, as in a browser. That also keeps the scan linear.
 _MARKUP = re.compile(
@@ -54,12 +63,11 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
+_MAY_BE_MARKED = re.compile("class|hidden|style", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # No character has a number this long, and Python refuses to convert the longest.
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Tags nested deeper than this only separate blocks. Their text is kept.
-_MAX_DEPTH = 100
 
 
 @dataclass(eq=False)
@@ -72,6 +80,8 @@ class Node:
     children: list[Node] = field(default_factory=list)
     # The markup names it as a menu, advert, comment or the like.
     furniture: bool = False
+    # The label that it takes if its class name turns out to vary from page to page.
+    wildcard: str = ""
 
     # What a wrapper learns. `digest` is None once two texts differed, which makes the node a slot.
     count: int = 1
@@ -85,6 +95,8 @@ class Node:
     # What only a page has: its text, and whether an element holds the HEADLINE, <article> or <main>.
     text: str = ""
     landmarks: frozenset[str] = frozenset()
+    # Its name may mean furniture or, like `related-work`, a section's subject. The wrapper has to decide.
+    doubtful: bool = False
 
 
 def parse(html: str) -> Node:
@@ -112,8 +124,13 @@ class _TreeBuilder:
         # How many elements were open when the current link began, or 0 outside of one.
         self._link_depth = 0
         self._suspects: set[Node] = set()
+        self._n_open: Counter[str] = Counter()
+        # Within an inline advert: its tag, how many elements were open before it, and how many of its tag are.
+        self._muted_tag, self._muted_depth, self._muted_nesting = "", 0, 0
 
     def add_text(self, raw: str) -> None:
+        if self._muted_nesting:
+            return
         self._pieces.append(text := unescape(_OVERLONG_NUMBER.sub("\ufffd", raw)))
         if self._link_depth:
             self._link_chars += len(text.strip())
@@ -122,19 +139,18 @@ class _TreeBuilder:
         if tag == "a":
             self._link_depth = len(self._open) if not closing and "href" in attributes.lower() else 0
         if tag in _INLINE:
-            return
-        if tag in _WITHOUT_CONTENT:
+            self._add_inline(tag, closing, attributes)
+        elif tag in _WITHOUT_CONTENT:
             self._pieces.append(" ")
         elif closing:
             self._end_text()
-            depth = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i].tag == tag), None)
-            while depth and len(self._open) > depth:
-                self._close()
+            while self._n_open[tag] and self._close().tag != tag:
+                pass
         else:
             self._end_text()
             while self._open[-1].tag in _ENDED_BY.get(tag, ("p",)):
                 self._close()
-            if len(self._open) < _MAX_DEPTH and not attributes.endswith("/"):
+            if not attributes.endswith("/"):
                 self._start(tag, attributes)
 
     def finish(self) -> Node:
@@ -142,9 +158,20 @@ class _TreeBuilder:
         while len(self._open) > 1:
             self._close()
         root = self._open[0]
-        self._settle(root, in_article=False)
+        self._settle(root)
         return root
 
+    def _add_inline(self, tag: str, closing: bool, attributes: str) -> None:
+        """An inline element dissolves into its block, unless it is an advert or hidden."""
+        if tag in _INLINE_WITHOUT_CONTENT or attributes.endswith("/"):
+            return
+        if self._muted_nesting:
+            self._muted_nesting += (tag == self._muted_tag) * (-1 if closing else 1)
+        elif not closing and _MAY_BE_MARKED.search(attributes):
+            values = _values(attributes)
+            if _is_hidden(values) or not _ADVERT_WORDS.isdisjoint(_words(values.get("class", ""))):
+                self._muted_tag, self._muted_depth, self._muted_nesting = tag, len(self._open), 1
+
     def _start(self, tag: str, attributes: str) -> None:
         node = Node(tag, tag)
         if tag in (HEADLINE, "article", "main"):
@@ -152,16 +179,18 @@ class _TreeBuilder:
         if tag == "form":
             self._suspects.add(node)
         if attributes:
-            values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+            values = _values(attributes)
             # The id of a heading tends to repeat its words.
             naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
             names = " ".join(values.get(name, "") for name in naming).split()
             # Digits are left out of the label, since they tend to number the page or the post.
             if names and (words := _WORD.findall(names[0])):
                 node.label = f"{tag}.{'-'.join(words)}"
-            if not _FURNITURE_WORDS.isdisjoint(word.lower() for name in names for word in _WORD.findall(name)):
+            if marks := [words for words in map(_words, names) if words & _FURNITURE_WORDS]:
                 self._suspects.add(node)
-            node.furniture = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+                node.doubtful = tag != "form" and all(words - _FURNITURE_WORDS - _LAYOUT_WORDS for words in marks)
+            node.furniture = _is_hidden(values)
+        self._n_open[tag] += 1
         self._open[-1].children.append(node)
         self._open.append(node)
 
@@ -175,31 +204,45 @@ class _TreeBuilder:
                 self._open[-1].landmarks |= {HEADLINE}
         self._pieces, self._link_chars = [], 0
 
-    def _close(self) -> None:
+    def _close(self) -> Node:
         node = self._open.pop()
+        self._n_open[node.tag] -= 1
         self._open[-1].chars += node.chars
         self._open[-1].landmarks |= node.landmarks
         if self._link_depth > len(self._open):
             self._link_depth = 0
-        # Unnamed boxes are told apart by what they begin with.
-        if node.label in ("div", "td") and node.children:
-            node.label += f">{node.children[0].tag}"
+        if self._muted_depth > len(self._open):
+            self._muted_nesting = 0
+        # Unnamed boxes, and those whose names vary, are told apart by what they begin with.
+        beginning = f">{node.children[0].tag}" if node.children else ""
+        if node.label != node.tag:
+            node.wildcard = f"{node.tag}.*{beginning}"
+        elif node.tag in ("div", "td"):
+            node.label += beginning
+        node.doubtful &= beginning[1:] in HEADINGS | {"header"}
+        return node
 
-    def _settle(self, node: Node, in_article: bool) -> None:
+    def _settle(self, root: Node) -> None:
         """Decide what is furniture, and forget the landmarks within it."""
-        inherited = [mark for child in node.children for mark in child.landmarks]
-        for child in node.children:
-            if child.tag in _FURNITURE_TAGS:
-                child.furniture |= not (child.tag == "header" and in_article and HEADLINE in child.landmarks)
-            elif child in self._suspects:
-                child.furniture |= not self._wraps_the_content(child, in_article)
-            if child.furniture:
-                child.label, child.landmarks = f"{child.label}!", frozenset()
-            else:
-                self._settle(child, in_article or child.tag == "article")
-        if inherited:
-            node.landmarks = node.landmarks.difference(inherited).union(*(child.landmarks for child in node.children))
-            node.landmarks |= {node.tag} & {"article", "main"}
+        pending, visited = [(root, False)], []
+        while pending:
+            node, in_article = pending.pop()
+            visited.append((node, [mark for child in node.children for mark in child.landmarks]))
+            for child in node.children:
+                if child.tag in _FURNITURE_TAGS:
+                    child.furniture |= not (child.tag == "header" and _heads_a_text(child, node, in_article))
+                elif child in self._suspects and not child.doubtful:
+                    child.furniture |= not self._wraps_the_content(child, in_article)
+                if child.furniture:
+                    child.label, child.landmarks = f"{child.label}!", frozenset()
+                    child.wildcard = child.wildcard and f"{child.wildcard}!"
+                elif child.children:
+                    pending.append((child, in_article or child.tag == "article"))
+        for node, inherited in reversed(visited):
+            if inherited:
+                remaining = (child.landmarks for child in node.children)
+                node.landmarks = node.landmarks.difference(inherited).union(*remaining)
+                node.landmarks |= {node.tag} & {"article", "main"}
 
     def _wraps_the_content(self, box: Node, in_article: bool) -> bool:
         """Whether a box is what it is named after, or only has one, as in `with-sidebar`."""
@@ -209,3 +252,21 @@ class _TreeBuilder:
         if HEADLINE in box.landmarks or box.tag == "article" and HEADLINE not in page.landmarks:
             return "main" in box.landmarks or box.chars > 0.5 * page.chars
         return "main" in box.landmarks or not page.landmarks and box.chars > 0.9 * page.chars
+
+
+def _heads_a_text(header: Node, parent: Node, in_article: bool) -> bool:
+    """Whether a <header> holds the heading of an article or a section, rather than that of the site."""
+    has_heading = HEADLINE in header.landmarks or any(child.tag in HEADINGS for child in header.children)
+    return has_heading and (in_article or parent.tag == "section")
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _WORD.findall(name)}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
 
@@ -19,8 +19,8 @@ _HEADLINE_WEIGHT = 3
 _MENU_LINK_SHARE = 0.8
 # Fixed text keeps a little weight, so that a site whose pages are all copies still has an article.
 _FIXED_TEXT_WEIGHT = 0.1
-# On fewer pages, a text may be the same by chance.
-_MIN_PAGES_TO_DROP = 3
+# An article may well word these alike on every page, as with the heading "Ingredients" or a table's labels.
+_WORDING = HEADINGS | {"p", "li", "dt", "dd", "th", "td", "caption", "figcaption", "blockquote", "pre"}
 # A reply is signed with a name or date of at most this many characters on average.
 _MAX_BYLINE_CHARS = 40
 # A repeated record with one of these is a section, table or listing of the article rather than a reply.
@@ -31,27 +31,43 @@ class SiteReader:
     """Extracts the main text of pages with what a wrapper knows about all pages of their site.
 
     The article is the innermost box that, over the whole site, holds most of the text that varies
-    and is not links. Within it, furniture, menus, the template's fixed texts and the readers'
+    and is not links. Within it, furniture, menus, the template's fixed notices and the readers'
     replies after the last paragraph are left out.
     """
 
     def __init__(self, wrapper: Node) -> None:
         self._wrapper = wrapper
         self._match = partial(match, places_of=cache(places_by_label))
-        self._known: dict[Node, tuple[float, int]] = {}
-        for node in reversed(list(walk(wrapper))):
-            self._known[node] = self._measure(node)
-        self._threads = set(_threads(wrapper)) if wrapper.count >= _MIN_PAGES_TO_DROP else set()
+        # The measures of the wrapper's nodes stay. Those of a page's own nodes go with the page.
+        self._known: ChainMap[Node, tuple[float, int]] = ChainMap()
+        self._measure(wrapper)
+        self._known = self._known.new_child()
+        self._threads = set(self._find_threads())
+        self._are_copies = not any(node.optional or node.tag == TEXT and node.digest is None for node in walk(wrapper))
 
     def main_text(self, page: Node) -> str:
+        self._known.maps[0].clear()
         box, described = page, self._wrapper
         while inner := self._step_inside(box, described):
             box, described = inner
         # Where most of an article's text is fixed, the pages are copies rather than a template.
         content, fixed = self._measure(described)
-        drop_fixed = self._wrapper.count >= _MIN_PAGES_TO_DROP and fixed < content
-        parts = self._without_replies(list(zip(box.children, self._match(described, box))))
-        return " ".join(self._texts(box, parts, drop_fixed))
+        blocks = list(self._blocks(box, self._without_replies(self._parts(box, described))))
+        if fixed < content:
+            blocks = self._without_notices(blocks)
+        elif not (self._are_copies or box.landmarks) and all(self._is_fixed(slot) for _, slot, _ in blocks):
+            return ""
+        return " ".join(text for _, _, text in blocks)
+
+    def _parts(self, box: Node, described: Node) -> list[tuple[Node, Node]]:
+        """The children of a box with their nodes in the wrapper. Doubtful ones are furniture unless they hold prose."""
+        parts = list(zip(box.children, self._match(described, box)))
+        for child, node in parts:
+            if child.doubtful:
+                prose = [self._measure(own) for own in node.children if own.tag in _PROSE - HEADINGS]
+                child.furniture |= sum(content - fixed for content, fixed in prose) <= 0 and not self._are_copies
+                child.furniture |= not any(content for content, _ in prose)
+        return parts
 
     def _is_fixed(self, slot: Node) -> bool:
         """Whether the same text stands here on most pages."""
@@ -62,8 +78,12 @@ class SiteReader:
 
         A list of records, such as comments or teasers, weighs only as much as one of them.
         """
-        if node in self._known:
-            return self._known[node]
+        if node not in self._known:
+            for inner in reversed(list(walk(node))):
+                self._known[inner] = self._add_up(inner)
+        return self._known[node]
+
+    def _add_up(self, node: Node) -> tuple[float, int]:
         if node.tag == TEXT:
             plain = node.chars - node.link_chars
             return (plain * _FIXED_TEXT_WEIGHT, plain) if self._is_fixed(node) else (plain, 0)
@@ -78,8 +98,7 @@ class SiteReader:
         """The one child that holds the whole article, with its node in the wrapper, if there is one."""
         if box.tag == "article":
             return None
-        parts = zip(box.children, self._match(described, box))
-        options = {child: node for child, node in parts if not child.furniture}
+        options = {child: node for child, node in self._parts(box, described) if not child.furniture}
         measures = {child: self._measure(node) for child, node in options.items()}
         varying = [child for child, (content, fixed) in measures.items() if fixed <= content]
         headed = [child for child in varying if HEADLINE in child.landmarks]
@@ -118,32 +137,45 @@ class SiteReader:
             return parts
         return parts[: first - 1 if parts[first - 1][0].tag in HEADINGS else first]
 
-    def _texts(self, element: Node, parts: Iterable[tuple[Node, Node]], drop_fixed: bool) -> Iterator[str]:
-        for child, node in parts:
+    def _blocks(self, box: Node, parts: Iterable[tuple[Node, Node]]) -> Iterator[tuple[Node, Node, str]]:
+        """The element, slot and text of everything in a box that is neither furniture nor a menu, in page order."""
+        pending = [(box, *part) for part in parts][::-1]
+        while pending:
+            element, child, node = pending.pop()
             if child.tag != TEXT:
-                if not child.furniture:
-                    yield from self._texts(child, zip(child.children, self._match(node, child)), drop_fixed)
-                continue
-            is_menu = element.tag not in _PROSE and node.link_chars > _MENU_LINK_SHARE * node.chars
-            if not is_menu and not (drop_fixed and self._is_fixed(node)):
-                yield child.text
-
-
-def _threads(wrapper: Node) -> Iterator[Node]:
-    """The signed records that repeat on some pages and are missing from others, and the boxes of only those."""
-    for box in walk(wrapper):
-        repeated = (child for child in box.children if child.repeats_from and (child.optional or box.optional))
-        replies = list(filter(_is_signed, repeated))
-        yield from replies
-        if replies and all(child in replies or child.furniture or child.tag in HEADINGS for child in box.children):
-            yield box
-
-
-def _is_signed(record: Node) -> bool:
-    """Whether every occurrence of a record has a short varying slot beside a much longer one."""
-    nodes = list(walk(record))
-    if record.tag in _PROSE or not _EDITORIAL.isdisjoint(node.tag for node in nodes):
-        return False
-    lengths = {node: node.chars / node.count for node in nodes if node.tag == TEXT and node.digest is None}
-    limit = min(_MAX_BYLINE_CHARS, max(lengths.values(), default=0) / 3)
-    return any(slot.count >= record.count and length <= limit for slot, length in lengths.items())
+                pending += [] if child.furniture else [(child, *part) for part in reversed(self._parts(child, node))]
+            elif element.tag in _PROSE or node.link_chars <= _MENU_LINK_SHARE * node.chars:
+                yield element, node, child.text
+
+    def _without_notices(self, blocks: list[tuple[Node, Node, str]]) -> list[tuple[Node, Node, str]]:
+        """Fixed wording belongs to the article if it leads to varying text, or if its like varies elsewhere."""
+        varying = [place for place, (_, slot, _) in enumerate(blocks) if not self._is_fixed(slot)]
+        last, labels = max(varying, default=0), {blocks[place][0].label for place in varying}
+        return [
+            (element, slot, text)
+            for place, (element, slot, text) in enumerate(blocks)
+            if not self._is_fixed(slot) or element.tag in _WORDING and (place < last or element.label in labels)
+        ]
+
+    def _find_threads(self) -> Iterator[Node]:
+        """The signed records that repeat, and the boxes of only those."""
+        for box in walk(self._wrapper):
+            alike = Counter(child.label for child in box.children)
+            repeated = (child for child in box.children if child.repeats_from or alike[child.label] > 1)
+            replies = set(filter(self._is_signed, repeated))
+            yield from replies
+            if replies and all(child in replies or child.furniture or child.tag in HEADINGS for child in box.children):
+                yield box
+
+    def _is_signed(self, record: Node) -> bool:
+        """Whether every occurrence of a record has a short varying slot beside a much longer one.
+
+        A mere short paragraph counts only in records that some pages lack.
+        """
+        if record.tag in _PROSE or not _EDITORIAL.isdisjoint(node.tag for node in walk(record)):
+            return False
+        texts = [(box, node) for box in walk(record) for node in box.children if node.tag == TEXT]
+        lengths = {(box, slot): slot.chars / slot.count for box, slot in texts if not self._is_fixed(slot)}
+        limit = min(_MAX_BYLINE_CHARS, max(lengths.values(), default=0) / 3)
+        short = (place for place, length in lengths.items() if length <= limit)
+        return any(slot.count >= record.count and (record.optional or box.tag != "p") for box, slot in short)

@@ -3,7 +3,7 @@
 The first page is the first wrapper. Each further page, or another wrapper, is aligned with it, and
 every mismatch makes the wrapper more general:
 
-- texts that differ become a slot;
+- texts that differ become a slot, and class names that differ in the same place a wildcard;
 - tags that differ become a repeated group if the surplus repeats what stands before it,
 - and an optional part otherwise.
 
@@ -14,22 +14,32 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict, deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain, islice
+from operator import attrgetter
 
 from chromaloom.llm.html_tokens import ROOT, TEXT, Node
 
-# The longest run of sibling elements that is recognised as one repeated group.
-MAX_GROUP = 6
 # So many samples are folded one after the other.
 _RUN = 256
 
-_STORED = ("tag", "label", "furniture", "count", "chars", "link_chars", "digest", "optional")
+_STORED = ("tag", "label", "furniture", "wildcard", "count", "chars", "link_chars", "digest", "optional")
 
 
 def generalise(wrapper: Node, sample: Node) -> Node:
-    """Change `wrapper` so that it also describes `sample`, whose nodes it takes over."""
+    """Change `wrapper` so that it also describes `sample`, whose nodes it takes over. Any depth will do."""
+    unfinished = [_align(wrapper, sample)]
+    while unfinished:
+        if (pair := next(unfinished[-1], None)) is None:
+            unfinished.pop()
+        else:
+            unfinished.append(_align(*pair))
+    return wrapper
+
+
+def _align(wrapper: Node, sample: Node) -> Iterator[tuple[Node, Node]]:
+    """Generalise one level. Each pair that this yields has to be generalised before it goes on."""
     wrapper.count += sample.count
     wrapper.chars += sample.chars
     wrapper.link_chars += sample.link_chars
@@ -40,19 +50,39 @@ def generalise(wrapper: Node, sample: Node) -> Node:
 
     known, new = wrapper.children, sample.children
     if _labels(known) == _labels(new):
-        wrapper.children = list(map(generalise, known, new))
-        return wrapper
+        yield from zip(known, new)
+        return
+    _use_wildcards(known, new)
     mismatched = _mismatched(known, new)
-    known, new = _merge_squares(known, mismatched), _merge_squares(new, mismatched)
+    known, new = (yield from _merge_squares(known, mismatched)), (yield from _merge_squares(new, mismatched))
     wrapper.children = []
     for ours, theirs in _cross_search(_labels(known), _labels(new)):
+        node = new[theirs] if ours is None else known[ours]
         if ours is None or theirs is None:
-            node = new[theirs] if ours is None else known[ours]
             node.optional = True
         else:
-            node = generalise(known[ours], new[theirs])
+            yield node, new[theirs]
         wrapper.children.append(node)
-    return wrapper
+
+
+def _use_wildcards(known: Sequence[Node], new: Sequence[Node]) -> None:
+    """Give one label to boxes that stand after the same part on both sides and differ only in their class names."""
+    shared = set(_labels(known)) & set(_labels(new))
+
+    def strays(nodes: Sequence[Node]) -> dict[tuple, dict[str, list[Node]]]:
+        found, after = {}, None
+        for node in nodes:
+            if node.label in shared:
+                after = node.label
+            elif node.wildcard:
+                found.setdefault((after, node.wildcard), {}).setdefault(node.label, []).append(node)
+        return found
+
+    ours = strays(known)
+    for place, theirs in strays(new).items():
+        for one, other in zip(ours.get(place, {}).values(), theirs.values()):
+            for node in (*one, *other):
+                node.label = node.wildcard
 
 
 def fold(samples: Iterable[Node]) -> Node:
@@ -84,12 +114,16 @@ def match(
 ) -> list[Node]:
     """For each child of a page's element, the node of the wrapper that describes it, or else itself.
 
-    With a cached `places_of`, the parts that only other pages have cost no time.
+    A child takes the wildcard for its label if that is how the wrapper knows it. With a cached
+    `places_of`, the parts that only other pages have cost no time.
     """
     children = element.children
     if len(wrapper.children) == len(children) and _labels(wrapper.children) == _labels(children):
         return wrapper.children
     listed = places_of(wrapper)
+    for child in children:
+        if child.label not in listed and child.wildcard in listed:
+            child.label = child.wildcard
     places = sorted(chain.from_iterable(listed.get(label, ()) for label in set(_labels(children))))
     known = [wrapper.children[place] for place in places]
     by_label = {node.label: node for node in known}
@@ -121,25 +155,38 @@ def _fold_squares(labels: Sequence[str], mismatched: set[str]) -> tuple[list[lis
     folded: list[str] = []
     columns: list[list[int]] = []
     groups = []
+    # Where the mismatched labels stand in `folded`, all together and by label.
+    marks: list[int] = []
+    places: dict[str, list[int]] = defaultdict(list)
     for index, label in enumerate(labels):
+        if label in mismatched:
+            marks.append(len(folded))
+            places[label].append(len(folded))
         folded.append(label)
         columns.append([index])
-        for size in range(1, min(MAX_GROUP, len(folded) // 2) + 1):
-            square = folded[-size:]
-            if square == folded[-2 * size : -size] and not mismatched.isdisjoint(square):
-                for earlier, later in zip(columns[-2 * size : -size], columns[-size:]):
-                    earlier.extend(later)
+        # A square's second half has the last mismatched label, and its first half an earlier one of the same.
+        for earlier in reversed(places[folded[marks[-1]]]) if marks else ():
+            size = marks[-1] - earlier
+            if 2 * size > len(folded):
+                break
+            is_candidate = size >= len(folded) - marks[-1] and label == folded[-1 - size]
+            if is_candidate and folded[-size:] == folded[-2 * size : -size]:
+                for first, second in zip(columns[-2 * size : -size], columns[-size:]):
+                    first.extend(second)
+                groups.append((index, folded[-size]))
+                while marks[-1] >= len(folded) - size:
+                    places[folded[marks.pop()]].pop()
                 del folded[-size:], columns[-size:]
-                groups.append((index, square[0]))
                 break
     return columns, groups
 
 
-def _merge_squares(nodes: Sequence[Node], mismatched: set[str]) -> list[Node]:
+def _merge_squares(nodes: Sequence[Node], mismatched: set[str]) -> Generator[tuple[Node, Node], None, list[Node]]:
     columns, groups = _fold_squares(_labels(nodes), mismatched)
     for last, first_label in groups:
         nodes[last].repeats_from |= {first_label}
-    return [reduce(generalise, (nodes[index] for index in column)) for column in columns]
+    yield from ((nodes[first], nodes[index]) for first, *others in columns for index in others)
+    return [nodes[column[0]] for column in columns]
 
 
 def _cross_search(
@@ -183,29 +230,30 @@ def walk(node: Node) -> Iterator[Node]:
 
 
 def to_json(wrapper: Node) -> str:
-    def plain(node: Node) -> list:
-        return [list(map(plain, node.children)), sorted(node.repeats_from), *(getattr(node, key) for key in _STORED)]
-
-    return json.dumps(plain(wrapper), separators=(",", ":"))
+    """A flat list of the nodes, each after its children, so that no depth is too great."""
+    nodes = reversed(list(walk(wrapper)))
+    plain = [[len(node.children), sorted(node.repeats_from), *attrgetter(*_STORED)(node)] for node in nodes]
+    return json.dumps(plain, separators=(",", ":"))
 
 
 def from_json(text: str) -> Node:
-    def node(plain: list) -> Node:
-        children, repeats_from, *values = plain
-        fields = dict(zip(_STORED, values))
-        return Node(children=list(map(node, children)), repeats_from=frozenset(repeats_from), **fields)
-
-    return node(json.loads(text))
+    finished: list[Node] = []
+    for n_children, repeats_from, *values in json.loads(text):
+        children = [finished.pop() for _ in range(n_children)][::-1]
+        finished.append(Node(children=children, repeats_from=frozenset(repeats_from), **dict(zip(_STORED, values))))
+    return finished[0]
 
 
-def expression(node: Node) -> str:
+def expression(wrapper: Node) -> str:
     """A wrapper written out for people, such as `<h1>#slot</h1>(<p>#slot</p>)+(<aside>#fixed</aside>)?`."""
-    if node.tag == TEXT:
-        return "#slot" if node.digest is None else "#fixed"
-    parts = [f"({expression(child)})?" if child.optional else expression(child) for child in node.children]
-    for last, child in enumerate(node.children):
-        for label in child.repeats_from:
-            first = next((i for i in range(last, -1, -1) if node.children[i].label == label), last)
-            parts[first] = f"({parts[first]}"
-            parts[last] += ")+"
-    return "".join(parts) if node.tag == ROOT else f"<{node.tag}>{''.join(parts)}</{node.tag}>"
+    written: dict[Node, str] = {}
+    for node in reversed(list(walk(wrapper))):
+        parts = [f"({written.pop(child)})?" if child.optional else written.pop(child) for child in node.children]
+        for last, child in enumerate(node.children):
+            for label in child.repeats_from:
+                first = next((i for i in range(last, -1, -1) if node.children[i].label == label), last)
+                parts[first] = f"({parts[first]}"
+                parts[last] += ")+"
+        bare = {TEXT: "#slot" if node.digest is None else "#fixed", ROOT: "".join(parts)}
+        written[node] = bare.get(node.tag, f"<{node.tag}>{''.join(parts)}</{node.tag}>")
+    return written[wrapper]

@@ -1,6 +1,7 @@
 """Wrapper inference and main-text extraction on made-up sites."""
 
 import random
+import re
 from functools import reduce
 
 import pytest
@@ -79,8 +80,9 @@ def site_with_records(record, around, fewest=0):
         ("<div><div>{}</div>{}</div>", "<div class=v><h3>{1} voices</h3>{0}<form>Write</form></div>"),
     ],
 )
-def test_unmarked_replies_at_the_end_of_the_article_s_own_box_are_left_out(record, around):
-    pages, articles, _ = zip(*site_with_records(record, around))
+@pytest.mark.parametrize("fewest", [0, 1, 8])
+def test_unmarked_replies_at_the_end_of_the_article_s_own_box_are_left_out(record, around, fewest):
+    pages, articles, _ = zip(*site_with_records(record, around, fewest))
     assert texts_of(*pages) == list(articles) and texts_of(*pages[::-1]) == list(articles[::-1])
 
 
@@ -91,10 +93,10 @@ def test_unmarked_replies_at_the_end_of_the_article_s_own_box_are_left_out(recor
         ("<tr><th>{}<td>{}", "<table>{}</table>", 0),
         ("<li><b>{}</b> {}", "<ul>{}</ul>", 0),
         ("<blockquote><div>{}</div>{}</blockquote>", "{}", 0),
-        ("<div><div>{}</div>{}</div>", "{}", 1),
+        ("<div><p>{}</p><p>{}</p></div>", "{}", 1),
     ],
 )
-def test_sections_tables_lists_quotations_and_records_of_every_page_stay(record, around, fewest):
+def test_sections_tables_lists_quotations_and_boxes_of_paragraphs_stay(record, around, fewest):
     pages, _, whole = zip(*site_with_records(record, around, fewest))
     assert texts_of(*pages) == list(whole)
 
@@ -126,13 +128,73 @@ def test_signed_records_that_the_article_goes_on_after_stay():
         (f"<ul><li><a href=x>left open</ul><div>text &#{'9' * 5_000};</div>", "text \ufffd"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<p>word</p><h2>x</h2>" * 5_000, " ".join(["word x"] * 5_000)),
+        ("<p>an <ins class=ad>offer <ins>now</ins> only</ins><ins>edited</ins> <i hidden>x</i>line", "an edited line"),
+        ("<p>unclosed <span class=advert>offer<p><span class=comment># code</span>", "unclosed # code"),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_single_pages_and_sites_of_their_copies(page, text):
     assert texts_of(page) == [text] and texts_of(*[page] * 3) == [text] * 3
 
 
+def recipes(n_pages, before=""):
+    """Pages whose articles share their headings and labels, and those articles."""
+    rng = random.Random(25)
+    page = """<nav>Home</nav><article><h1>{}</h1><h2>Ingredients</h2><p>{}</p>
+        <section><header><h2>Method</h2></header><p>{}</p></section><table><tr><th>Energy<td>{}</table>
+        <section id=related-work><h2>Related work</h2><p>{}</p></section>
+        <section id=social-impact><h2>Effects</h2><p>{}</p></section>
+        <div id=related-reading><h2>See also</h2><ul><li><a href=x>{}</a></ul></div><div>Tell a friend</div>
+        <div class=user-comments><h2>Comments</h2><p>{}</p></div></article>"""
+    text = "{} Ingredients {} Method {} Energy {} Related work {} Effects {}"
+    fields = [[prose(rng, 30) for _ in range(8)] for _ in range(n_pages)]
+    return [before + page.format(*own) for own in fields], [text.format(*own) for own in fields]
+
+
+@pytest.mark.parametrize("n_pages, depth", [(2, 0), (3, 0), (10, 0), (3, 2_000)])
+def test_shared_headings_and_labels_stay_on_a_site_of_any_size_and_depth(n_pages, depth):
+    pages, articles = recipes(n_pages, "<div>" * depth)
+    assert texts_of(*pages) == articles
+
+
+def test_a_page_of_only_links_has_no_text():
+    rng = random.Random(26)
+    menus = ("".join(f"<li><a href=x>{prose(rng, 3)}</a>" for _ in range(n)) for n in (5, 6, 7))
+    assert texts_of(*(f"<div><ul>{menu}</ul></div><div>All rights reserved.</div>" for menu in menus)) == [""] * 3
+
+
+def test_records_of_any_length_are_folded():
+    fields = "".join(f"<f{n}>{{0}}</f{n}>" for n in range(12))
+    wrapper = wrapper_of(*("".join(map(fields.format, range(n))) for n in (3, 40)))
+    assert wrappers.expression(wrapper) == f"({fields.format('#slot')})+"
+
+
+def test_generated_class_names_do_not_grow_the_wrapper():
+    rng = random.Random(27)
+    site = [unmarked_page(rng) for _ in range(300)]
+    pages = [re.sub(r"class=(w|x\d+)", lambda _: f"class={prose(rng, 3).replace(' ', '')}", page) for page, _ in site]
+    assert len(list(wrappers.walk(wrappers.fold(map(parse, pages))))) < 40
+    assert texts_of(*pages) == [article for _, article in site]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abc", max_size=12), min_size=2, max_size=2))
+def test_a_wrapper_is_what_folding_squares_and_lining_up_by_hand_gives(pages):
+    def folded(page):
+        done = ""
+        for tag in page:
+            done += tag
+            squares = (n for n in range(1, len(done) // 2 + 1) if done[-n:] == done[-2 * n : -n])
+            done = done[: next((-n for n in squares if mismatched & set(done[-n:])), None)]
+        return done
+
+    mismatched = {tag for tag in "abc" if pages[0].count(tag) != pages[1].count(tag)}
+    parts = wrapper_of(*("".join(f"<x-{tag}></x-{tag}>" for tag in page) for page in pages)).children
+    pattern = "".join(part.tag[-1] + "?" * part.optional for part in parts)
+    assert all(re.fullmatch(pattern, folded(page)) for page in pages)
+    assert sum(2 - part.optional for part in parts) == sum(len(folded(page)) for page in pages)
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> <td> </td> <b> x".split())), min_size=1))
 def test_no_word_of_an_article_is_lost_however_pages_differ(soups):
