@@ -47,9 +47,9 @@ class ExtremeValueLaw:
         """From all segments of ordinary text, plus one of score 1: true log-odds have a decay of 1."""
         return cls((n_segments + 1) / (n_tokens + 1), (n_segments + 1) / (total_score + 1))
 
-    def surprise(self, scores: np.ndarray, n_tokens: int) -> np.ndarray:
+    def surprise(self, scores: np.ndarray, n_tokens: np.ndarray | int) -> np.ndarray:
         """Minus the log of the chance that an ordinary text of this length has such a segment."""
-        log_expected = np.log(self.rate * max(n_tokens, 1)) - self.decay * scores
+        log_expected = np.log(self.rate * np.maximum(n_tokens, 1)) - self.decay * scores
         # Far in the tail the chance equals the expected number, which would underflow.
         chance = -np.expm1(-np.exp(np.maximum(log_expected, -30)))
         return np.maximum(-log_expected, -np.log(chance))

@@ -6,12 +6,15 @@ finds all its maximal scoring segments. An extreme-value law, fitted to the segm
 documents, says which of them are significant in a text of that length, so a long text gains nothing
 from its stray hits and a short passage is not drowned in it. The evidence of the significant
 passages is summed and mapped to a probability.
+
+How much a stem must show to count is chosen by leave-one-out validation on the labelled documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from chromaloom.llm.batches import Words, blocks
+from chromaloom.llm.batches import Words, blocks, lists_of
 from chromaloom.llm.frames import labelled_texts, store, texts_of
 from chromaloom.llm.segments import ExtremeValueLaw, fit_sigmoid, maximal_segments
 from chromaloom.utils.sql import aggregate
@@ -33,15 +36,8 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "stop": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64(), "words": pa.string()}
 )
-_SCANNED = pa.schema(
-    {
-        "n_tokens": pa.int64(),
-        "n_segments": pa.int64(),
-        "total_log_odds": pa.float64(),
-        "evidence": pa.float64(),
-        "passages": pa.list_(_PASSAGE),
-    }
-)
+_VALIDATED = "choice long, toxic boolean, n_tokens long"
+_SCANNED = pa.schema({"evidence": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
 
 @dataclass(frozen=True)
@@ -52,39 +48,50 @@ class ToxicitySettings:
     max_training_rows: int = 40_000
     # The prior adds this many uses to each stem, shared between the labels as all uses are.
     prior_weight: float = 1.0
+    # The choices that validation has for each field of `Weighing`. The first ones win ties.
+    min_log_odds: tuple[float, ...] = (3.5, 2.5, 1.5)
+    min_support: tuple[float, ...] = (8.0, 4.0)
+    halving_support: tuple[float, ...] = (8.0, 32.0)
+    max_p_value: float = 0.05
+
+
+@dataclass(frozen=True)
+class Weighing:
+    """How the uses of a stem become its score."""
+
     # A stem counts from these log-odds, and this support: its log-likelihood ratio against even odds.
-    min_log_odds: float = 2.5
-    min_support: float = 4.0
+    min_log_odds: float
+    min_support: float
     # The best of very many stems look better than they are. At this support, log-odds are halved.
-    halving_support: float = 20.0
-    max_stems: int = 200_000
-    # The log-odds of all other tokens: about this share of a toxic passage is taken to be offensive words.
-    neutral_log_odds: float = -0.015
-    max_p_value: float = 0.05
+    halving_support: float
+    prior_weight: float
+    toxic_share: float
+    # The log-odds of the tokens without such a stem, taken together. They are estimated last.
+    harmless_log_odds: float = 0.0
+
+    def log_odds(self, n_toxic: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
+        total = np.maximum(n_toxic + n_clean, 1)
+        toxic, clean = n_toxic / self.toxic_share, n_clean / (1 - self.toxic_share)
+        support = n_toxic * np.log(np.maximum(toxic, 1) / total) + n_clean * np.log(np.maximum(clean, 1) / total)
+        log_odds = np.log((toxic + self.prior_weight) / (clean + self.prior_weight))
+        telling = (support >= self.min_support) & (log_odds >= self.min_log_odds)
+        return np.where(telling, log_odds * support / (support + self.halving_support), self.harmless_log_odds)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The `stem`, `n_toxic` and `n_clean` of the stems that may mark toxic text, and how to weigh them.
+    """The `stem`, `n_toxic` and `n_clean` of all stems that may mark toxic text. The training sample bounds them.
 
     A stem is used once for each distinct word of a document that has it, so varied forms add up and
     mere repetition does not. A stem that is a whole word ends in a blank.
     """
 
     uses: pa.Table
-    toxic_share: float
-    settings: ToxicitySettings
-
-    def log_odds(self, n_toxic: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
-        settings, total = self.settings, np.maximum(n_toxic + n_clean, 1)
-        toxic, clean = n_toxic / self.toxic_share, n_clean / (1 - self.toxic_share)
-        support = n_toxic * np.log(np.maximum(toxic, 1) / total) + n_clean * np.log(np.maximum(clean, 1) / total)
-        log_odds = np.log((toxic + settings.prior_weight) / (clean + settings.prior_weight))
-        telling = (support >= settings.min_support) & (log_odds >= settings.min_log_odds)
-        return np.where(telling, log_odds * support / (support + settings.halving_support), settings.neutral_log_odds)
 
-    def score(self, tokens: Words, counted_as_toxic: np.ndarray | None = None) -> np.ndarray:
-        """The log-odds of each token's best stem. Texts that were counted are scored without their own uses."""
+    def scores(
+        self, tokens: Words, weighings: Sequence[Weighing], counted_as_toxic: np.ndarray | None = None
+    ) -> Iterator[np.ndarray]:
+        """Per weighing, the log-odds of each token's best stem. Counted texts are scored without their own uses."""
         found = pc.index_in(_stems(tokens.vocabulary), self.uses["stem"].combine_chunks())
         places = _by_word(found)
         listed = np.flatnonzero((places >= 0).any(axis=1)[tokens.codes])
@@ -95,10 +102,11 @@ class Lexicon:
             use_of, _ = pd.factorize(rows << 32 | stems)
             own = np.bincount(use_of)[use_of]
             n_toxic, n_clean = n_toxic - own * counted_as_toxic[rows], n_clean - own * ~counted_as_toxic[rows]
-        best, scores = (np.full(size, self.settings.neutral_log_odds) for size in (len(distinct), len(tokens.codes)))
-        np.maximum.at(best, owners, self.log_odds(n_toxic, n_clean))
-        scores[listed] = best[word_of]
-        return scores
+        for weighing in weighings:
+            best, scores = (np.full(size, weighing.harmless_log_odds) for size in (len(distinct), len(tokens.codes)))
+            np.maximum.at(best, owners, weighing.log_odds(n_toxic, n_clean))
+            scores[listed] = best[word_of]
+            yield scores
 
 
 @dataclass(frozen=True)
@@ -106,6 +114,8 @@ class ToxicityModel:
     """Token scores, the law of their segments in clean text, and the curve from evidence to probability."""
 
     lexicon: Lexicon
+    weighing: Weighing
+    max_p_value: float
     law: ExtremeValueLaw
     intercept: float
     slope: float
@@ -116,19 +126,20 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit the model to `labels.toxic`. Null labels are skipped, and equal texts count once.
 
-    The law and the probabilities are fitted on leave-one-out scores: each labelled text is scanned
-    with a lexicon from which its own counts are taken out. Without both kinds of label, every text
+    All else is fitted on leave-one-out scores: each labelled text is scanned with a lexicon from which
+    its own counts are taken out. The weighing under which the labels are then likeliest is kept.
+    Without both kinds of label, every text
     gets the smoothed share of toxic labels, which is one half if there are no labels at all.
     """
     labelled = labelled_texts(documents, labels, "toxic", settings.max_training_rows)
     sample = store(aggregate(labelled, ["text"], doc_id="min(doc_id)", toxic="max(label) > 0"))
-    lexicon = _fit_lexicon(sample, settings)
-    background = _scan(sample.where("NOT toxic"), lexicon, ExtremeValueLaw(1.0, 1.0))
-    totals = background.selectExpr("sum(n_tokens)", "sum(n_segments)", "sum(total_log_odds)").first()
-    law = ExtremeValueLaw.fit(*(total or 0 for total in totals))
-    scanned = _scan(sample, lexicon, law).select("evidence", "toxic").toArrow()
-    curve = fit_sigmoid(np.log1p(scanned["evidence"].to_numpy()), scanned["toxic"].to_numpy())
-    return ToxicityModel(lexicon, law, *curve)
+    lexicon, weighings = _fit_lexicon(sample, settings)
+    weighings = _with_harmless_log_odds(sample, lexicon, weighings)
+    segments = _left_out_segments(sample, lexicon, weighings)
+    fits = [_calibrate(segments.filter(pc.field("choice") == n), settings.max_p_value) for n in range(len(weighings))]
+    weighing, (_, law, *curve) = min(zip(weighings, fits), key=lambda tried: round(tried[1][0], 6))
+    telling = weighing.log_odds(*(lexicon.uses[name].to_numpy() for name in ("n_toxic", "n_clean"))) > 0
+    return ToxicityModel(Lexicon(lexicon.uses.filter(telling)), weighing, settings.max_p_value, law, *curve)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,10 +148,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     `passages` lists all significant ones in order, each with its half-open range of tokens and its
     words. Tokens are the lower-cased runs of letters and digits. `evidence` sums minus the log of
     their p-values, or is that of the best segment if none is significant. Only the text is looked
-    at, so equal texts tie. A null or empty text has no evidence and the lowest score. Repeated rows
-    are each scored. Other columns are ignored, and an empty table gives an empty result.
+    at, so equal texts tie. A null or empty text has no evidence and the lowest score, and a long one
+    is scanned whole. Repeated rows are each scored. Other columns are ignored, and an empty table gives
+    an empty result.
     """
-    scanned = _scan(texts_of(documents), model.lexicon, model.law)
+    scanned = _scan(texts_of(documents), model)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * F.log1p("evidence")))
     return scanned.select("doc_id", score.alias("score"), "evidence", "passages")
 
@@ -185,50 +197,99 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"stem": known.dictionary, "n_toxic": n_toxic, "n_clean": n_clean, "most_clean": most})
 
 
-def _fit_lexicon(sample: DataFrame, settings: ToxicitySettings) -> Lexicon:
-    """The stems that count, or would count if any one clean text were left out."""
+def _fit_lexicon(sample: DataFrame, settings: ToxicitySettings) -> tuple[Lexicon, list[Weighing]]:
+    """The weighings to try, and the stems that count under any, or would if any one clean text were left out."""
     counted = sample.mapInArrow(_count_stems, "stem string, n_toxic long, n_clean long, most_clean long")
     sums = {"n_toxic": "sum(n_toxic)", "n_clean": "sum(n_clean)", "least_clean": "sum(n_clean) - max(most_clean)"}
     counts = store(aggregate(counted, ["stem"], **sums))
     share = counts.selectExpr("(sum(n_toxic) + 1) / (sum(n_toxic + n_clean) + 2)").first()[0] or 0.5
-    weights = Lexicon(pa.table({}), share, settings)
+    choices = settings.min_log_odds, settings.min_support, settings.halving_support
+    most_lenient = Weighing(*map(min, choices), settings.prior_weight, share)
 
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at_best = weights.log_odds(batch["n_toxic"].to_numpy(), batch["least_clean"].to_numpy())
-            yield batch.append_column("at_best", pa.array(at_best)).filter(at_best > 0)
+            yield batch.filter(most_lenient.log_odds(batch["n_toxic"].to_numpy(), batch["least_clean"].to_numpy()) > 0)
+
+    uses = counts.where("n_toxic > 0").mapInArrow(promising, counts.schema).drop("least_clean").toArrow()
+    return Lexicon(uses.combine_chunks()), [Weighing(*own, settings.prior_weight, share) for own in product(*choices)]
+
+
+def _left_out_scores(
+    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, weighings: Sequence[Weighing]
+) -> Iterator[tuple[dict, Words, np.ndarray]]:
+    """For each block of labelled texts and `choice` of weighing: columns about the texts, and the tokens' scores."""
+    for block in blocks(batches):
+        tokens, toxic = _tokens(block["text"]), block["toxic"].to_numpy(zero_copy_only=False)
+        for choice, scores in enumerate(lexicon.scores(tokens, weighings, toxic)):
+            yield {"choice": np.full(len(block), choice), "toxic": toxic, "n_tokens": tokens.lengths}, tokens, scores
+
+
+def _with_harmless_log_odds(sample: DataFrame, lexicon: Lexicon, weighings: Sequence[Weighing]) -> list[Weighing]:
+    """Estimate how much rarer harmless tokens are in toxic texts. They always count a little against a passage."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, tokens, scores in _left_out_scores(batches, lexicon, weighings):
+            yield pa.record_batch(columns | {"n_harmless": tokens.sum_per_text(scores <= 0)})
+
+    counted = sample.mapInArrow(count, f"{_VALIDATED}, n_harmless double")
+    means = aggregate(counted, ["choice", "toxic"], share="avg((n_harmless + 1) / (n_tokens + 1))")
+    shares = {(choice, toxic): share for choice, toxic, share in means.collect()}
+    estimates = (np.log(shares.get((n, True), 1) / shares.get((n, False), 1)) for n in range(len(weighings)))
+    return [replace(own, harmless_log_odds=min(round(odds, 9), -1e-4)) for own, odds in zip(weighings, estimates)]
+
+
+def _left_out_segments(sample: DataFrame, lexicon: Lexicon, weighings: Sequence[Weighing]) -> pa.Table:
+    """The `totals` of the segments of each labelled text under each weighing."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, tokens, scores in _left_out_scores(batches, lexicon, weighings):
+            n_segments, totals = np.zeros(len(tokens.lengths), np.int64), []
+            for row in np.unique(tokens.rows[scores > 0]):
+                found = maximal_segments(scores[tokens.offsets[row] : tokens.offsets[row + 1]])
+                n_segments[row] = len(found)
+                totals += (total for _, _, total in found)
+            yield pa.record_batch(columns | {"totals": lists_of(np.array(totals, float), n_segments)})
+
+    return sample.mapInArrow(scan, f"{_VALIDATED}, totals array<double>").toArrow()
+
+
+def _calibrate(texts: pa.Table, max_p_value: float) -> tuple[float, ExtremeValueLaw, float, float]:
+    """The log loss on the labelled texts, with the law and the curve that reach it."""
+    toxic, n_tokens, listed = texts["toxic"].to_numpy(), texts["n_tokens"].to_numpy(), texts["totals"].combine_chunks()
+    rows, totals = pc.list_parent_indices(listed).to_numpy(), listed.flatten().to_numpy()
+    law = ExtremeValueLaw.fit(n_tokens[~toxic].sum(), (~toxic[rows]).sum(), totals[~toxic[rows]].sum())
+    evidence = np.log1p(_evidence(law.surprise(totals, n_tokens[rows]), rows, len(texts), max_p_value))
+    intercept, slope = fit_sigmoid(evidence, toxic)
+    loss = np.logaddexp(0, np.where(toxic, -1, 1) * (intercept + slope * evidence)).sum()
+    return float(loss), law, intercept, slope
+
 
-    rated = counts.where("n_toxic > 0").mapInArrow(promising, f"{counts.schema.toDDL()}, at_best double")
-    best = rated.orderBy(F.desc("at_best"), "stem").limit(settings.max_stems)
-    return Lexicon(best.select("stem", "n_toxic", "n_clean").toArrow().combine_chunks(), share, settings)
+def _evidence(surprises: np.ndarray, rows: np.ndarray, n_texts: int, max_p_value: float) -> np.ndarray:
+    """Per text, the summed surprise of its significant segments, or else that of its best."""
+    evidence = np.bincount(rows, surprises * (surprises >= -np.log(max_p_value)), n_texts).astype(float)
+    np.maximum.at(evidence, rows, surprises)
+    return evidence
 
 
-def _scan(texts: DataFrame, lexicon: Lexicon, law: ExtremeValueLaw) -> DataFrame:
-    """Replace `text` by what the scan finds. A column `toxic` marks the texts as those of the training."""
+def _scan(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Replace `text` by what the scan finds."""
 
     def describe(vocabulary: pa.Array, codes: np.ndarray, scores: np.ndarray) -> dict:
-        segments = maximal_segments(scores)
-        totals = np.array([total for _, _, total in segments])
-        surprises = law.surprise(totals, len(codes))
-        significant = np.flatnonzero(surprises >= -np.log(lexicon.settings.max_p_value))
+        if not (segments := maximal_segments(scores)):
+            return {"evidence": 0.0, "passages": []}
+        surprises = model.law.surprise(np.array([total for _, _, total in segments]), len(codes))
         passages = []
-        for number in significant:
+        for number in np.flatnonzero(surprises >= -np.log(model.max_p_value)):
             start, stop, total = segments[number]
             words = " ".join(vocabulary.take(codes[start:stop]).to_numpy(zero_copy_only=False))
             passages.append((start, stop, total, np.exp(-surprises[number]), words))
-        return {
-            "n_tokens": len(codes),
-            "n_segments": len(segments),
-            "total_log_odds": totals.sum(),
-            "evidence": max(surprises[significant].sum(), surprises.max(initial=0)),
-            "passages": passages,
-        }
+        (evidence,) = _evidence(surprises, np.zeros(len(segments), np.int64), 1, model.max_p_value)
+        return {"evidence": evidence, "passages": passages}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             tokens = _tokens(block["text"])
-            labels = block["toxic"].to_numpy(zero_copy_only=False) if "toxic" in block.schema.names else None
-            scores = lexicon.score(tokens, labels)
+            (scores,) = model.lexicon.scores(tokens, [model.weighing])
             per_text = (np.split(values, tokens.offsets[1:-1]) for values in (tokens.codes, scores))
             found = pa.RecordBatch.from_pylist([describe(tokens.vocabulary, *own) for own in zip(*per_text)], _SCANNED)
             carried = block.drop_columns("text")

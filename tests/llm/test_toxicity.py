@@ -1,12 +1,17 @@
 """Segments against their definition, and the model against planted passages of made-up insults."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chromaloom.llm import toxicity
 from chromaloom.llm.segments import ExtremeValueLaw, fit_sigmoid, maximal_segments
 from chromaloom.llm.toxicity import score_toxicity, train_toxicity_model
 from chromaloom.utils.sizing import local_frame
@@ -68,6 +73,41 @@ def test_every_passage_is_found_in_a_long_text_and_unseen_forms_count(spark, mod
     assert found.score > 0.8
 
 
+def test_log_odds_left_out_scores_and_probabilities_equal_plain_python(spark):
+    rng = random.Random(28)
+    labelled = [(f"{prose(rng, 30)} {' '.join(rng.sample(INSULTS, 2)) * (n % 4 == 0)}", n % 4 == 0) for n in range(120)]
+    labels = local_frame(spark, [(n, int(toxic)) for n, (_, toxic) in enumerate(labelled)], LABELS)
+    fitted = train_toxicity_model(documents(spark, [text for text, _ in labelled]), labels)
+    weighing = fitted.weighing
+
+    def stems(word):
+        return [f"{word} ", *(word[:n] for n in range(3, 9) if n <= len(word))]
+
+    def scores(text, training):
+        uses = Counter((stem, toxic) for own, toxic in training for word in set(own.split()) for stem in stems(word))
+
+        def log_odds(stem):
+            toxic, clean = uses[stem, True] / weighing.toxic_share, uses[stem, False] / (1 - weighing.toxic_share)
+            shares = ((uses[stem, True], toxic), (uses[stem, False], clean))
+            support = sum(n * math.log(scaled / (uses[stem, True] + uses[stem, False])) for n, scaled in shares if n)
+            odds = math.log((toxic + 1) / (clean + 1))
+            counts = support >= weighing.min_support and odds >= weighing.min_log_odds
+            return odds * support / (support + weighing.halving_support) if counts else weighing.harmless_log_odds
+
+        return [max(map(log_odds, stems(word))) for word in re.findall(r"\w+", text)]
+
+    (left_out,) = fitted.lexicon.scores(toxicity._tokens(pa.array([labelled[0][0]])), [weighing], np.array([True]))
+    assert left_out.tolist() == pytest.approx(scores(labelled[0][0], labelled[1:]))
+    assert weighing.harmless_log_odds == pytest.approx(math.log(31 / 33), rel=0.2)
+
+    text = f"snarf {prose(rng, 3)} blorg {prose(rng, 150)} grunkled"
+    totals = [total for _, _, total in best_first(scores(text, labelled), 0, 156)]
+    chances = [-math.expm1(-fitted.law.rate * 156 * math.exp(-fitted.law.decay * total)) for total in totals]
+    evidence = max(-math.log(min(chances)), sum(-math.log(chance) for chance in chances if chance <= 0.05))
+    probability = 1 / (1 + math.exp(-fitted.intercept - fitted.slope * math.log1p(evidence)))
+    assert rows(score_toxicity(documents(spark, [text]), fitted), "score") == [(pytest.approx(probability),)]
+
+
 def test_clean_and_odd_texts_get_the_lowest_score(spark, model):
     entries = with_repeats([*ODD_TEXTS, prose(random.Random(19), 300)])
     found = rows(score_toxicity(documents(spark, entries), model))
