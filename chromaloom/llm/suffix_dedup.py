@@ -4,7 +4,8 @@ A suffix whose longest previous factor reaches `min_bytes` starts a later copy.
 begin alike can give each other such a factor, so the corpus's suffix array is built in buckets:
 
 1. Every suffix gets the minimizer of its first `min_bytes` as its *anchor*. Neighbouring suffixes
-   mostly share it and travel together as a run. An anchor that occurs once has no repeat.
+   mostly share it and travel together as a run. An anchor that occurs once has no repeat. Periodic
+   text, whose runs are as short as its period, is compared with itself and settled where it lies.
 2. The bytes of the other runs meet by anchor. A task sorts their suffixes and reads the factors
    off the previous and next smaller positions.
 3. An anchor too frequent for one task is salted. The suffixes that come first in their own piece
@@ -22,13 +23,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chromaloom.llm.batches import blocks, byte_view, ranges, runs, whole_groups
+from chromaloom.llm.batches import blocks, byte_view, offsets_of, ranges, runs, whole_groups
 from chromaloom.llm.frames import join_side, look_up, store
 from chromaloom.llm.suffixes import longest_previous_factors, minimizer_runs, window_hashes
 from chromaloom.utils.sizing import shuffle_partitions
 from chromaloom.utils.sql import BEFORE, aggregate, assign, over, union
 
-_RUNS = "anchor long, lane int, copies int, doc_id long, start int, n_suffixes int"
+_RUNS = "anchor long, lane int, copies int, doc_id long, start int, n_suffixes int, settled boolean"
 _FINDINGS = "doc_id long, start long, stop long, excerpt binary"
 _SCAN_BYTES = 16 * 2**20
 _SORT_BYTES = 16 * 2**20
@@ -42,9 +43,10 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, bucket_runs: int
     A byte is removed if it lies in a string of `min_bytes` that also starts earlier, in a document
     with a smaller id or in the same one. Overlapping occurrences count, and no match crosses the
     end of a document. `spans` are maximal, half-open and in order. `kept` is binary, since a cut
-    may fall inside a character. A null text is empty. Repeated rows are one document and each get
-    its result; a row without an id is left whole. Other columns are ignored, and an empty table
-    gives an empty result. `bucket_runs` bounds what a task sorts together and changes no result.
+    may fall inside a character. A null text is empty, and a long one is searched to its end.
+    Repeated rows are one document and each get its result; a row without an id is left whole. Other
+    columns are ignored, and an empty table gives an empty result.
+    `bucket_runs` bounds what a task sorts together and changes no result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -52,12 +54,14 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, bucket_runs: int
     shared = store(_runs_with_shared_anchor(texts.where("doc_id IS NOT NULL"), min_bytes))
     fair_share = max(shared.count() // shuffle_partitions(texts.sparkSession), _MIN_FAIR_SHARE)
     # In text order, overlapping excerpts compress well. Storing them frees the shuffle of the texts.
-    excerpts = store(_excerpts(texts, shared, min_bytes, min(bucket_runs, fair_share)))
+    excerpts = store(_excerpts(texts, shared.where("NOT settled"), min_bytes, min(bucket_runs, fair_share)))
     findings = store(_find_copies(excerpts, min_bytes))
     undecided = findings.where("excerpt IS NOT NULL").selectExpr(
         "xxhash64(excerpt) AS bucket", "false AS partial", "doc_id", "start", "excerpt"
     )
-    copies = union(findings.where("excerpt IS NULL"), _find_copies(undecided, min_bytes))
+    compared = union(findings.where("excerpt IS NULL"), _find_copies(undecided, min_bytes)).drop("excerpt")
+    periodic = shared.where("settled").selectExpr("doc_id", "start", f"start + n_suffixes + {min_bytes - 1} AS stop")
+    copies = union(compared, periodic)
     return _cut(texts, store(_maximal_spans(copies)))
 
 
@@ -73,6 +77,10 @@ def _runs_with_shared_anchor(texts: DataFrame, min_bytes: int) -> DataFrame:
             data, offsets = byte_view(block["text"])
             anchors, starts, sizes = minimizer_runs(data, offsets, min_bytes, min(32, -(-min_bytes // 3)))
             rows = np.searchsorted(offsets, starts, side="right") - 1
+            settled = _repeat_their_period(data, anchors, starts, starts + sizes + min_bytes - 1, rows)
+            kept = np.flatnonzero(~(settled & np.roll(settled, 1)))
+            anchors, starts, rows, settled = (values[kept] for values in (anchors, starts, rows, settled))
+            sizes = np.add.reduceat(sizes, kept)
             codes, _ = pd.factorize(anchors)
             columns = {
                 "anchor": anchors,
@@ -81,6 +89,7 @@ def _runs_with_shared_anchor(texts: DataFrame, min_bytes: int) -> DataFrame:
                 "doc_id": block["doc_id"].take(rows),
                 "start": (starts - offsets[rows]).astype(np.int32),
                 "n_suffixes": sizes.astype(np.int32),
+                "settled": settled,
             }
             yield pa.record_batch(columns)
 
@@ -88,6 +97,22 @@ def _runs_with_shared_anchor(texts: DataFrame, min_bytes: int) -> DataFrame:
     return counted.where("copies > 1").drop("lane")
 
 
+def _repeat_their_period(
+    data: np.ndarray, anchors: np.ndarray, starts: np.ndarray, stops: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """Which runs follow one of the same anchor and equal the bytes from that one's start, and so are later copies."""
+    periods = np.zeros(len(starts), np.int64)
+    periods[1:] = np.diff(starts) * ((anchors[1:] == anchors[:-1]) & (rows[1:] == rows[:-1]))
+    repeats = np.zeros(len(starts), bool)
+    firsts, counts = runs(periods)
+    for first, count in zip(firsts[periods[firsts] > 0], counts[periods[firsts] > 0]):
+        own, period = slice(first, first + count), periods[first]
+        low, high = starts[first], stops[first + count - 1]
+        differences = offsets_of(data[low:high] != data[low - period : high - period])
+        repeats[own] = differences[starts[own] - low] == differences[stops[own] - low]
+    return repeats
+
+
 def _excerpts(texts: DataFrame, shared: DataFrame, min_bytes: int, bucket_runs: int) -> DataFrame:
     """The bytes under each run, with its bucket. A `partial` bucket is one piece of a salted anchor."""
     hot = store(aggregate(shared.where(f"copies > {bucket_runs}"), ["anchor"], load="max(copies)"))

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chromaloom.llm import frames
+from chromaloom.llm import frames, suffix_dedup
 from chromaloom.llm.suffix_dedup import remove_repeats
 from chromaloom.llm.suffixes import longest_previous_factors
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_repeats
@@ -63,6 +63,16 @@ def test_the_length_limit_is_exact_and_no_match_crosses_documents(spark):
     assert found == [(None, b"bcde"), (-9, b"z"), (1, b"abc"), (2, b"def"), (3, b"bcde"), (4, b"xbcdx"), (5, b"x")]
 
 
+def test_periodic_text_is_settled_without_an_excerpt_per_period(spark, monkeypatch):
+    stored, rng = [], random.Random(23)
+    monkeypatch.setattr(suffix_dedup, "store", lambda df: stored.append(frames.store(df)) or stored[-1])
+    periods = ["ab", "é-", "0123456789", prose(rng, 11)]
+    entries = list(enumerate(["=" * 10**6, *(f"{p * 9_000}!{p * 70}" for p in periods), "x" + "=" * 100, "ba" * 50]))
+    assert rows(remove_repeats(documents(spark, entries))) == brute_force(entries, 100)
+    excerpts = next(table for table in stored if "bucket" in table.columns)
+    assert excerpts.selectExpr("sum(length(excerpt))").first()[0] < 50_000
+
+
 def test_tables_without_text(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
     assert rows(remove_repeats(documents(spark, [None]))) == [(0, 0, [], b"")]
