@@ -7,40 +7,62 @@ executor never costs more than its own tasks of the current stage.
 
 from __future__ import annotations
 
+from contextvars import copy_context
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chromaloom.llm import bpe, decontamination, line_dedup, quality, simhash
 from chromaloom.llm.frames import store
 from chromaloom.llm.queries import multilingual_ranks, read_table
+from chromaloom.utils.workspace import discard, scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a fixed or a learned quality rule rejects, null and empty texts among them."""
+    """Drop the documents that a fixed or a learned quality rule rejects, null and empty texts among them.
+
+    Only the text is judged, and a long one whole, so equal texts and repeated rows share their fate.
+    Other columns, null or extra, pass through. An empty table stays empty.
+    """
     return quality.drop_low_quality(docs, quality.learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that are boilerplate within their source, and recount `n_chars`. Every row stays.
 
-    Copies of a text count once, so that the next stage still finds one of them to keep.
+    Copies, near copies and repeated rows do not make their own lines boilerplate, so the next stage
+    still finds one of them to keep. A line exactly at the ratio stays. A null text stays null, a long
+    one is cut like any other, and the rows without a source form one site. Extra columns pass
+    through, and an empty table stays empty.
     """
     cleaned = line_dedup.drop_boilerplate_lines(docs, copies_count_once=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates, and one of any repeated rows.
+
+    Null and wordless texts form one group, long texts are fingerprinted whole, and rows without an id
+    stay. Other columns, null or extra, pass through. An empty table stays empty.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item anywhere in their text, however long it is.
+
+    Null and empty texts and rows without an id stay, and repeated rows share their fate. Other
+    columns, null or extra, pass through. An empty table stays empty.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text, with a digest of what its ids decode to. A null text has no ids."""
+    """Encode every text, with a digest of what its ids decode to.
+
+    A null or empty text has no ids, and a long one is encoded whole. Every row gives one, repeated or
+    without an id. Other columns are left out, and an empty table stays empty.
+    """
     encoded = bpe.encode(docs, multilingual_ranks(), with_decoded=True)
     return encoded.selectExpr("doc_id", "n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256")
 
@@ -55,8 +77,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The token ids of the documents that pass all stages. An empty corpus gives an empty result."""
-    docs = read_table(spark, sf_dir, "documents")
+    """The token ids of the documents that pass all stages. An empty corpus gives an empty result.
+
+    Once a stage's result is stored, its work tables and the result before it are removed.
+    """
+    docs, outside_the_stages = read_table(spark, sf_dir, "documents"), copy_context()
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with scratch(spark):
+            result = outside_the_stages.run(store, stage(spark, docs, sf_dir))
+        discard(docs)
+        docs = result
     return docs
