@@ -15,6 +15,7 @@ from chromaloom.utils.sql import aggregate
 _WHITE_SPACE = " \t\v\f\r"
 # Spark searches maps and arrays linearly, so a site's lines are filed on two levels.
 _DRAWERS = 256
+_NEAR_COPY_SHARE = 0.8
 
 
 def drop_boilerplate_lines(
@@ -32,22 +33,31 @@ def drop_boilerplate_lines(
     space around them, by a 64-bit hash. Blank lines stay. Every row is a page, repeated rows and
     null texts included, and the rows without a host form one site. A null text stays null, and a
     page of nothing but boilerplate becomes empty. Other columns pass through, except that one
-    named like `count_as` is replaced. An empty table gives an empty result.
+    named like `count_as` is replaced. A long text is judged line by line like any other. An empty
+    table gives an empty result.
 
-    With `copies_count_once`, the equal texts of a site are one page in both counts. An article that
-    a site serves many times then loses only its boilerplate, and is left to document dedup.
+    With `copies_count_once`, the equal texts of a site are one page in both counts. A page of which
+    frequent lines make up four fifths is a near copy, and does not count for its lines at all. An article
+    that a site serves many times then loses only its boilerplate, and is left to document dedup.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
     pages = documents.select(F.struct("*").alias("page"), F.xxhash64(host).alias("site"))
     outlines = _outlines(pages.select("site", "page.text"), copies_count_once)
-    boilerplate = _boilerplate_by_site(outlines, max_ratio, min_pages)
-    matched = look_up(pages, store(boilerplate), "site", "n_pages", "page.doc_id", "40 * n_lines")
+    totals = store(aggregate(outlines, ["site"], n_pages="count(*)"))
+
+    def with_boilerplate(rows: DataFrame, counted: DataFrame, spread: str) -> DataFrame:
+        boilerplate = store(_boilerplate_by_site(counted, totals, max_ratio, min_pages))
+        return look_up(rows, boilerplate, "site", "n_pages", spread, "40 * n_lines")
+
+    if copies_count_once:
+        own_chars = F.zip_with("keys", "sizes", lambda key, size: F.when(_is_boilerplate(key), 0).otherwise(size))
+        is_original = _total(own_chars) > (1 - _NEAR_COPY_SHARE) * _total(F.col("sizes"))
+        outlines = with_boilerplate(outlines, outlines, "keys").where(is_original).select("site", "keys")
+    matched = with_boilerplate(pages, outlines, "page.doc_id")
 
     def stays(line: Column) -> Column:
-        key = _line_key(line)
-        drawer = F.try_element_at("drawers", F.pmod(key, F.lit(_DRAWERS)))
-        return ~F.coalesce(F.array_contains(drawer, key), F.lit(False))
+        return ~_is_boilerplate(_line_key(line))
 
     split = matched.select("page", "drawers", F.split("page.text", "\n").alias("lines"))
     judged = split.select("page", F.array_size("lines").alias("n_lines"), F.filter("lines", stays).alias("kept"))
@@ -61,22 +71,32 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_WHITE_SPACE)))
 
 
+def _is_boilerplate(key: Column) -> Column:
+    drawer = F.try_element_at("drawers", F.pmod(key, F.lit(_DRAWERS)))
+    return F.coalesce(F.array_contains(drawer, key), F.lit(False))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+
+
 def _outlines(pages: DataFrame, copies_count_once: bool) -> DataFrame:
-    """(site, keys): the hashes of the distinct lines of each page that counts."""
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key)).alias("keys")
+    """(site, keys): the hashes of the lines of each page that counts, and to tell near copies their `sizes`."""
+    lines = F.split("text", "\n")
+    keys, sizes = F.transform(lines, _line_key).alias("keys"), F.transform(lines, F.octet_length).alias("sizes")
     if not copies_count_once:
         return pages.select("site", keys)
-    return store(pages.select("site", F.xxhash64("text").alias("digest"), keys).distinct().drop("digest"))
+    return store(pages.select("site", F.xxhash64("text").alias("digest"), keys, sizes).distinct().drop("digest"))
 
 
-def _boilerplate_by_site(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_by_site(outlines: DataFrame, totals: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """One row per site with boilerplate, holding the hashes of those lines.
 
     However large the site, that row has fewer than `1 / max_ratio` times the lines of its
     average page.
     """
-    totals = store(aggregate(outlines, ["site"], n_pages="count(*)"))
-    lines = outlines.select("site", F.explode("keys").alias("line")).where(F.col("line") != _line_key(F.lit("")))
+    listed = outlines.select("site", F.explode(F.array_distinct("keys")).alias("line"))
+    lines = listed.where(F.col("line") != _line_key(F.lit("")))
     repeated = aggregate(lines, ["site", "line"], n_holders="count(*)").where(F.col("n_holders") >= min_pages)
     related = look_up(repeated, totals, "site", "n_pages", "line")
     frequent = related.where(F.col("n_holders") / F.col("n_pages") > max_ratio)

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from chromaloom.llm.batches import blocks, ranges, runs, slices_by_weight, whole_groups
 from chromaloom.llm.components import connected_components, unite
-from chromaloom.llm.frames import look_up, store, texts_of, with_group_min, without
+from chromaloom.llm.frames import join_side, look_up, store, texts_of, with_group_min, without
 from chromaloom.utils.sizing import spread
 from chromaloom.utils.sql import aggregate, assign
 
@@ -43,7 +43,8 @@ def near_duplicate_groups(
     Fingerprints that differ in at most `max_distance` bits are linked, and `component_id` is the
     least id that links lead to. Null and wordless texts have fingerprint 0 and link like any
     other. Repeated rows each get the same answer; a row without an id joins the documents of its
-    own fingerprint. Other columns are ignored, and an empty table gives an empty result.
+    own fingerprint. All shingles of a long text vote. Other columns are ignored, and an empty table
+    gives an empty result.
     `slice_rows` only decides when the comparisons at one anchor are shared among tasks. It should
     exceed an anchor's usual load, which is one row for every four million documents.
     """
@@ -58,9 +59,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The document with the least id of each group, with all its columns."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    return without(documents, groups.where("doc_id != component_id"))
+    """The document with the least id of each group, with all its columns.
+
+    Of repeated rows one stays. Rows without an id cannot be told apart by it, and all stay.
+    """
+    groups = near_duplicate_groups(documents, shingle_words, max_distance).where("doc_id IS NOT NULL")
+    counted = aggregate(groups, ["doc_id"], leads="min(component_id) = doc_id", n_rows="count(*)")
+    affected = store(counted.where("NOT leads OR n_rows > 1"))
+    kept, repeated = without(documents, affected), affected.where("leads").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    repeats = documents.join(join_side(repeated), documents["doc_id"] == repeated["doc_id"], "left_semi")
+    return kept.union(repeats.dropDuplicates(["doc_id"]))
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -1,6 +1,8 @@
 """Site-relative line frequency on hand-made sites."""
 
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -53,6 +55,22 @@ def test_copies_that_count_once_lose_only_what_other_pages_share(spark):
     assert rows(cleaned, "doc_id", "text") == list(enumerate([*["article"] * 200, "second", "third", "", None, None]))
 
 
+def test_random_sites_equal_counting_in_plain_python(spark):
+    rng = random.Random(22)
+    lines = [f"{indent}line {number}" for number in range(60) for indent in ("", " ")] + [""]
+    weights = [1 / (1 + place) for place in range(len(lines))]
+    pages = [(n, rng.choice("aaabbc"), rng.choices(lines, weights, k=rng.randrange(1, 9))) for n in range(300)]
+    totals = Counter(site for _, site, _ in pages)
+    holders = Counter((site, line) for _, site, own in pages for line in {line.strip() for line in own} if line)
+
+    def stays(site, line):
+        return holders[site, line.strip()] < 3 or holders[site, line.strip()] / totals[site] <= 0.06
+
+    corpus = local_frame(spark, [(n, site, "\n".join(own)) for n, site, own in pages], SCHEMA)
+    expected = [(n, site, "\n".join(line for line in own if stays(site, line))) for n, site, own in pages]
+    assert rows(drop_boilerplate_lines(corpus, max_ratio=0.06)) == expected
+
+
 @pytest.mark.parametrize("once", [False, True])
 def test_an_empty_table(spark, once):
     assert rows(drop_boilerplate_lines(local_frame(spark, [], SCHEMA), copies_count_once=once)) == []

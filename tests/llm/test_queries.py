@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline on the shared tables."""
 
 import html
+import random
 import re
 import zlib
 from hashlib import sha256
@@ -14,8 +15,10 @@ import pytest
 import corpus_pipeline
 from chromaloom.llm import queries, queries_sql
 from chromaloom.llm.frames import store
+from chromaloom.utils.files import list_names
 from chromaloom.utils.sizing import local_frame
-from tests.llm.corpus import ODD_TEXTS, with_clashes, with_repeats
+from chromaloom.utils.workspace import shared_folder
+from tests.llm.corpus import ODD_TEXTS, prose, with_clashes, with_repeats
 from tests.llm.test_bpe import library_for
 from tests.llm.test_simhash import components, fingerprint
 from tests.llm.test_suffix_dedup import brute_force
@@ -142,7 +145,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir, tables):
     )
 
 
-@pytest.mark.parametrize("stage, n_rows", [*zip(dict(corpus_pipeline.STAGES).values(), (2, 12, 10, 12, 12))])
+@pytest.mark.parametrize("stage, n_rows", [*zip(dict(corpus_pipeline.STAGES).values(), (2, 12, 8, 12, 12))])
 def test_stages_take_odd_rows_and_keep_extra_columns(spark, data_dir, stage, n_rows):
     docs = with_clashes(local_frame(spark, [(*row, None, None, None) for row in with_repeats(ODD_TEXTS)], DOCUMENTS))
     result = stage(spark, docs, data_dir)
@@ -156,8 +159,20 @@ def test_one_copy_of_a_text_that_floods_its_source_survives_both_dedup_stages(sp
     assert rows(corpus_pipeline.drop_near_duplicates(spark, cleaned, data_dir), "doc_id", "text") == [(0, article)]
 
 
-def test_the_pipeline_of_an_empty_corpus_is_empty(spark, tmp_path):
+def test_one_whole_copy_of_three_near_copies_survives_both_dedup_stages(spark, data_dir):
+    rng = random.Random(24)
+    article = "\n".join(prose(rng, 300) for _ in range(4))
+    bodies = [*(f"{article}\nvisit number {n}" for n in range(3)), *(prose(rng, 80) for _ in range(60))]
+    docs = local_frame(spark, [(n, f"menu\n{body}", "en", "site", 0) for n, body in enumerate(bodies)], DOCUMENTS)
+    cleaned = store(corpus_pipeline.strip_boilerplate(spark, docs, data_dir))
+    kept = rows(corpus_pipeline.drop_near_duplicates(spark, cleaned, data_dir), "doc_id", "text")
+    assert kept == [(n, body) for n, body in enumerate(bodies) if n not in (1, 2)]
+
+
+def test_the_pipeline_of_an_empty_corpus_is_empty_and_leaves_only_its_result(spark, tmp_path):
     schemas = {"documents": DOCUMENTS, "labels": "doc_id long, quality int", "benchmark": "item_id long, text string"}
     for name, schema in schemas.items():
         local_frame(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = list_names(spark, shared_folder(spark))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+    assert len(list_names(spark, shared_folder(spark))) == len(before) + 1 and (tmp_path / "documents.parquet").exists()
