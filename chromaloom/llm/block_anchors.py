@@ -25,7 +25,7 @@ from chromaloom.llm.batches import (
 
 _PLACE = "struct<document: long, start: int>"
 PROBE_FIELDS = "bucket long, keys binary, documents binary, counts binary"
-HIT_FIELDS = "document long, key int"
+ANSWER_FIELDS = "document long, keys binary"
 SITE_FIELDS = (
     f"anchor long, crowded boolean, excerpt string, first_block {_PLACE}, last {_PLACE}, "
     "documents array<long>, starts array<int>"
@@ -73,35 +73,46 @@ class Anchoring:
             keys = _keys(hashes) | ((starts - words.offsets[rows]) % self.block == 0)
             documents = texts["document"].to_numpy()[rows]
 
-            # One copy of a crowded window tells its bucket. The others need no answer, and pass through any bucket.
+            # A crowded window counts as a hit. One copy tells its bucket, and the others pass through any.
             ordered = np.sort(hashes)
             frequent = ordered[_COPIES_IN_BATCH:][ordered[_COPIES_IN_BATCH:] == ordered[:-_COPIES_IN_BATCH]]
             crowded = np.flatnonzero(places_of(hashes, np.unique(frequent)) >= 0)
-            keys[crowded] |= _IS_CROWDED
+            keys[crowded] |= _IS_BLOCK | _IS_CROWDED
             passing = np.delete(crowded, equal_rows(hashes[crowded, None])[1])
             buckets[passing] += documents[passing] % n_buckets
             yield _by_bucket(buckets % n_buckets, keys, documents)
 
     def sites(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct excerpts around the hits that each text's `keys` name, with the places where they stand."""
+        """The distinct excerpts around the hits among each text's `answers`, with the places where they stand.
+
+        No extension can cross a window that the corpus has only once, so excerpts end there. Those of a
+        passage are thus the same wherever it is quoted, and a line too short for a repeat has none.
+        """
         for texts in blocks(batches):
-            words = Words.of(texts["text"])
+            words, ids = Words.of(texts["text"]), texts["document"].to_numpy()
             starts, hashes = _rolling_hashes(words, self.block)
+            keys, n_keys = unpacked_rows(texts["answers"].flatten(), np.int32)
+            answers = (np.repeat(pc.list_parent_indices(texts["answers"]), n_keys) << 32) + keys
             asked = (words.rows[starts] << 32) + _keys(hashes)
-            answers = (pc.list_parent_indices(texts["keys"]).to_numpy() << 32) + texts["keys"].flatten().to_numpy()
+            repeated = places_of(asked, answers & _HASH_BITS) >= 0
+            starts, hashes, asked = starts[repeated], hashes[repeated], asked[repeated]
+
+            firsts, lengths = runs(starts + words.rows[starts] - np.arange(len(starts)))
+            room = np.repeat(np.column_stack([starts[firsts], starts[firsts] + lengths + self.lead]), lengths, axis=0)
+            roomy = room[:, 1] - room[:, 0] >= self.window
             for flag in (0, _IS_CROWDED):
-                hits = np.flatnonzero(places_of(asked | flag, answers) >= 0)
+                hits = np.flatnonzero(roomy & (places_of(asked | _IS_BLOCK | flag, answers) >= 0))
                 for low in range(0, len(hits), _HITS_AT_ONCE):
                     some = hits[low : low + _HITS_AT_ONCE]
-                    yield self._excerpts(words, texts["document"].to_numpy(), starts[some], hashes[some], bool(flag))
+                    yield self._excerpts(words, ids, starts[some], room[some], hashes[some], bool(flag))
 
     def _excerpts(
-        self, words: Words, ids: np.ndarray, hits: np.ndarray, hashes: np.ndarray, crowded: bool
+        self, words: Words, ids: np.ndarray, hits: np.ndarray, room: np.ndarray, hashes: np.ndarray, crowded: bool
     ) -> pa.RecordBatch:
-        """Words beyond the ends of the text are empty, so all excerpts have the same number of blanks."""
+        """Words outside a hit's `room` are empty, so all excerpts have the same number of blanks."""
         rows = words.rows[hits]
         at = hits[:, None] + np.arange(-self.lead, self.window)
-        inside = (at >= words.offsets[rows, None]) & (at < words.offsets[rows + 1, None])
+        inside = (at >= room[:, :1]) & (at < room[:, 1:])
         codes = np.where(inside, words.codes.take(at, mode="clip"), -1)
         site_of, examples = equal_rows(codes)
         spelled = words.vocabulary.take(pa.array(codes[examples].ravel(), mask=~inside[examples].ravel()))
@@ -157,7 +168,7 @@ class Anchoring:
 
 
 def answer_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look each bucket's windows up among its blocks, and tell the documents on both sides of every hit."""
+    """Tell each document the keys of its windows that occur again, flagged if they are a block anywhere."""
     for pieces in pieces_by_key(batches, "bucket"):
         keys, documents, limit = [], [], _HELD_PROBES
         for piece in pieces:
@@ -165,34 +176,34 @@ def answer_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ids, counts = unpacked_rows(piece["documents"], np.int64)[0], unpacked_rows(piece["counts"], np.int32)[0]
             documents.append(np.repeat(ids, counts))
             if sum(map(len, keys)) > limit:
-                # Crowded windows are answered at once. One copy of each stays, to mark those still to come.
+                # Crowded windows are answered at once, as hits. One copy of each stays, to mark those still to come.
                 held, owners = np.concatenate(keys), np.concatenate(documents)
-                crowded = np.flatnonzero(_answers(held)[1])
-                yield _hits(owners[crowded], held[crowded], True)
-                held[crowded] |= _IS_CROWDED
+                repeated, answers = _answers(held)
+                crowded = repeated[answers & _IS_CROWDED > 0]
+                held[crowded] |= _IS_BLOCK | _IS_CROWDED
+                yield _by_document(owners[crowded], held[crowded])
                 answered = np.delete(crowded, equal_rows(held[crowded, None])[1])
                 keys, documents = [np.delete(held, answered)], [np.delete(owners, answered)]
                 limit = max(limit, 2 * len(keys[0]))
-        held, owners = np.concatenate(keys), np.concatenate(documents)
-        hit, crowded = _answers(held)
-        yield _hits(owners[hit], held[hit], crowded[hit])
+        repeated, answers = _answers(np.concatenate(keys))
+        yield _by_document(np.concatenate(documents)[repeated], answers)
 
 
 def _answers(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows equal a block elsewhere or are such a block, and which are crowded. Crowded ones count as hits."""
+    """The windows that have a copy or are crowded, and their keys with the flags of all their copies."""
     ordered = np.sort(keys)
     firsts, copies = runs(ordered & _HASH_BITS)
-    flags = np.bitwise_or.reduceat(ordered, firsts)
-    crowded = (flags & _IS_CROWDED > 0) | (copies > _COPIES_IN_CORPUS)
-    shared = crowded | (flags & _IS_BLOCK > 0) & (copies > 1)
-    found = places_of(keys & _HASH_BITS, flags[shared] & _HASH_BITS)
-    return found >= 0, np.append(crowded[shared], False)[found]
+    flagged = np.bitwise_or.reduceat(ordered, firsts)
+    flagged[copies > _COPIES_IN_CORPUS] |= _IS_CROWDED
+    shared = flagged[(copies > 1) | (flagged & _IS_CROWDED > 0)]
+    found = places_of(keys & _HASH_BITS, shared & _HASH_BITS)
+    return np.flatnonzero(found >= 0), shared[found[found >= 0]]
 
 
-def _hits(documents: np.ndarray, keys: np.ndarray, crowded: np.ndarray | bool) -> pa.RecordBatch:
-    answers = (keys & _HASH_BITS | np.multiply(crowded, _IS_CROWDED)).astype(np.int32)
+def _by_document(documents: np.ndarray, answers: np.ndarray) -> pa.RecordBatch:
     _, distinct = equal_rows(np.column_stack([documents, answers]))
-    return pa.record_batch({"document": documents[distinct], "key": answers[distinct]})
+    firsts, counts = runs(documents[distinct])
+    return pa.record_batch({"document": documents[distinct[firsts]], "keys": packed_rows(answers[distinct], counts)})
 
 
 def _rolling_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -53,8 +53,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, single_spac
         raise ValueError("a window needs at least one word")
     anchoring = Anchoring(window)
     texts = assign(texts_of(documents), document=f"coalesce(doc_id, {_AFTER_ALL_IDS})")
-    hits = join_side(store(_probe(texts, anchoring)), "4 * size(keys)")
-    around_hits = texts.join(hits, "document").mapInArrow(anchoring.sites, block_anchors.SITE_FIELDS)
+    answers = join_side(store(_probe(texts, anchoring)), "aggregate(answers, 0L, (n, keys) -> n + 16 + length(keys))")
+    around_hits = texts.join(answers, "document").mapInArrow(anchoring.sites, block_anchors.SITE_FIELDS)
     sites = store(assign(around_hits, site="unhex(left(sha2(excerpt, 256), 32))"))
     extended = join_side(store(_extend(sites, anchoring)), "56 * size(extended)")
     return texts.join(extended, "document", "left").mapInArrow(
@@ -65,13 +65,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, single_spac
 
 
 def _probe(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Per document, the `keys` of its windows that hit a block and of its blocks that are hit."""
+    """Per document, the buckets' `answers`: which of its windows occur again, and which of those hit a block."""
     n_bytes = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
     n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, 2 * shuffle_partitions(texts.sparkSession))
     probes = texts.mapInArrow(partial(anchoring.probes, n_buckets=n_buckets), block_anchors.PROBE_FIELDS)
     in_buckets = spread(probes, "bucket").sortWithinPartitions("bucket")
-    hits = in_buckets.mapInArrow(block_anchors.answer_probes, block_anchors.HIT_FIELDS)
-    return aggregate(hits, ["document"], keys="collect_set(key)")
+    answers = in_buckets.mapInArrow(block_anchors.answer_probes, block_anchors.ANSWER_FIELDS)
+    return aggregate(answers, ["document"], answers="collect_list(keys)")
 
 
 def _extend(sites: DataFrame, anchoring: Anchoring) -> DataFrame:
