@@ -92,22 +92,19 @@ class Anchoring:
             words, ids = Words.of(texts["text"]), texts["document"].to_numpy()
             starts, hashes = _rolling_hashes(words, self.block)
             keys, n_keys = unpacked_rows(texts["answers"].flatten(), np.int32)
-            answers = (np.repeat(pc.list_parent_indices(texts["answers"]), n_keys) << 32) + keys
-            asked = (words.rows[starts] << 32) + _keys(hashes)
-            repeated = places_of(asked, answers & _HASH_BITS) >= 0
-            starts, hashes, asked = starts[repeated], hashes[repeated], asked[repeated]
+            answers, _ = _with_joint_flags((np.repeat(pc.list_parent_indices(texts["answers"]), n_keys) << 32) + keys)
+            found = places_of((words.rows[starts] << 32) + _keys(hashes), answers & _HASH_BITS)
+            starts, hashes, flags = starts[found >= 0], hashes[found >= 0], answers[found[found >= 0]]
 
             firsts, lengths = runs(starts + words.rows[starts] - np.arange(len(starts)))
             room = np.repeat(np.column_stack([starts[firsts], starts[firsts] + lengths + self.lead]), lengths, axis=0)
             roomy = room[:, 1] - room[:, 0] >= self.window
-            for flag in (0, _IS_CROWDED):
-                hits = np.flatnonzero(roomy & (places_of(asked | _IS_BLOCK | flag, answers) >= 0))
-                for low in range(0, len(hits), _HITS_AT_ONCE):
-                    some = hits[low : low + _HITS_AT_ONCE]
-                    yield self._excerpts(words, ids, starts[some], room[some], hashes[some], bool(flag))
+            hits = np.flatnonzero(roomy & (flags & _IS_BLOCK > 0))
+            for some in (hits[low : low + _HITS_AT_ONCE] for low in range(0, len(hits), _HITS_AT_ONCE)):
+                yield self._excerpts(words, ids, starts[some], room[some], hashes[some], flags[some])
 
     def _excerpts(
-        self, words: Words, ids: np.ndarray, hits: np.ndarray, room: np.ndarray, hashes: np.ndarray, crowded: bool
+        self, words: Words, ids: np.ndarray, hits: np.ndarray, room: np.ndarray, hashes: np.ndarray, flags: np.ndarray
     ) -> pa.RecordBatch:
         """Words outside a hit's `room` are empty, so all excerpts have the same number of blanks."""
         rows = words.rows[hits]
@@ -125,7 +122,7 @@ class Anchoring:
         earliest = np.minimum.reduceat(np.where(starts % self.block == 0, np.arange(len(hits)), len(hits)), firsts)
         columns = {
             "anchor": hashes[examples].view(np.int64),
-            "crowded": np.full(len(examples), crowded),
+            "crowded": flags[examples] & _IS_CROWDED > 0,
             "excerpt": pc.binary_join(excerpts, " "),
             "first_block": places.take(pa.array(earliest, mask=earliest == len(hits))),
             "last": places.take(firsts + counts - 1),
@@ -191,15 +188,20 @@ def answer_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _answers(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The windows that have a copy or are crowded, and their keys with the flags of all their copies."""
-    ordered = np.sort(keys)
-    firsts, copies = runs(ordered & _HASH_BITS)
-    flagged = np.bitwise_or.reduceat(ordered, firsts)
+    flagged, copies = _with_joint_flags(keys)
     flagged[copies > _COPIES_IN_CORPUS] |= _IS_CROWDED
     shared = flagged[(copies > 1) | (flagged & _IS_CROWDED > 0)]
     found = places_of(keys & _HASH_BITS, shared & _HASH_BITS)
     return np.flatnonzero(found >= 0), shared[found[found >= 0]]
 
 
+def _with_joint_flags(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, each with the flags of all its copies, and the numbers of those."""
+    ordered = np.sort(keys)
+    firsts, copies = runs(ordered & _HASH_BITS)
+    return np.bitwise_or.reduceat(ordered, firsts), copies
+
+
 def _by_document(documents: np.ndarray, answers: np.ndarray) -> pa.RecordBatch:
     _, distinct = equal_rows(np.column_stack([documents, answers]))
     firsts, counts = runs(documents[distinct])

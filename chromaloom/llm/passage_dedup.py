@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame
 from chromaloom.llm import block_anchors
 from chromaloom.llm.batches import blocks, byte_view, lists_of, offsets_of, packed_rows
 from chromaloom.llm.block_anchors import Anchoring
-from chromaloom.llm.frames import join_side, matching, store, texts_of
+from chromaloom.llm.frames import join_side, look_up, matching, store, texts_of
 from chromaloom.utils.sizing import shuffle_partitions, spread
 from chromaloom.utils.sql import aggregate, assign, union
 
 _TEXT_BYTES_PER_BUCKET = 16 * 2**20
+# An anchor with more distinct excerpts is dealt out by their flanks. That changes only the plan.
+_EXCERPTS_PER_ANCHOR = 1_000
 _AFTER_ALL_IDS = 2**63 - 1
 _REPEAT = ("start", "stop", "source_id", "source_start")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -76,14 +78,16 @@ def _probe(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
 
 def _extend(sites: DataFrame, anchoring: Anchoring) -> DataFrame:
     """Per document, its hits that could be `extended` to a window or more of an earlier source."""
-    compared = ("site", "excerpt", "first_block", "last")
-    crowded = aggregate(sites.where("crowded"), ["site", "excerpt"], first_block="min(first_block)", last="max(last)")
+    copied = ["site", "anchor", "excerpt"]
+    merged = store(aggregate(sites.where("crowded"), copied, first_block="min(first_block)", last="max(last)"))
+    excerpts = union(merged, sites.where("NOT crowded").select(merged.columns))
+    hot = store(aggregate(merged, ["anchor"], load="count(*)").where(f"load > {_EXCERPTS_PER_ANCHOR}"))
+    leads = f"explode(if(load IS NULL, array(-1), sequence(0, {anchoring.lead}))) AS only_lead"
     flanked = f"slice(split(excerpt, ' '), {anchoring.block} - only_lead, {anchoring.window})"
-    by_flanks = crowded.selectExpr(*compared, f"explode(sequence(0, {anchoring.lead})) AS only_lead")
-    routed = union(
-        sites.where("NOT crowded").selectExpr(*compared, "-1 AS only_lead", "anchor AS route"),
-        assign(by_flanks, route=f"xxhash64(only_lead, {flanked})"),
-    )
+    routed = assign(
+        look_up(excerpts, hot, "anchor", "load", "site").selectExpr("*", leads),
+        route=f"if(load IS NULL, anchor, xxhash64(only_lead, {flanked}))",
+    ).drop("anchor", "load")
     together = spread(routed, "route").sortWithinPartitions("route")
     extensions = store(together.mapInArrow(anchoring.extensions, block_anchors.EXTENSION_FIELDS).distinct())
 

@@ -4,7 +4,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from chromaloom.llm import block_anchors, frames
+from chromaloom.llm import block_anchors, frames, passage_dedup
 from chromaloom.llm.block_anchors import Anchoring
 from chromaloom.llm.passage_dedup import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_repeats
@@ -62,6 +62,7 @@ def test_crowded_anchors_lose_nothing_on_the_shuffled_path(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(block_anchors, "_HELD_PROBES", 50)
     monkeypatch.setattr(block_anchors, "_COPIES_IN_CORPUS", 20)
+    monkeypatch.setattr(passage_dedup, "_EXCERPTS_PER_ANCHOR", 3)
     rng = random.Random(2)
     short_line, rare_line, copied = prose(rng, 17), prose(rng, 18), prose(rng, 70)
     around = [" ".join(rng.choices("xyz", k=rng.randrange(12))) for _ in range(300)]
