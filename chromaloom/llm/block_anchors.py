@@ -24,8 +24,8 @@ from chromaloom.llm.batches import (
 )
 
 _PLACE = "struct<document: long, start: int>"
-PROBE_FIELDS = "bucket long, keys binary, documents binary, counts binary"
-ANSWER_FIELDS = "document long, keys binary"
+PACKED_KEYS = "bucket long, keys binary, documents binary, counts binary"
+ANSWER_FIELDS = "document long, answers binary"
 SITE_FIELDS = (
     f"anchor long, crowded boolean, excerpt string, first_block {_PLACE}, last {_PLACE}, "
     "documents array<long>, starts array<int>"
@@ -91,8 +91,8 @@ class Anchoring:
         for texts in blocks(batches):
             words, ids = Words.of(texts["text"]), texts["document"].to_numpy()
             starts, hashes = _rolling_hashes(words, self.block)
-            keys, n_keys = unpacked_rows(texts["answers"].flatten(), np.int32)
-            answers, _ = _with_joint_flags((np.repeat(pc.list_parent_indices(texts["answers"]), n_keys) << 32) + keys)
+            keys, n_keys = unpacked_rows(texts["answers"], np.int32)
+            answers, _ = _with_joint_flags((np.repeat(np.arange(len(texts)), n_keys) << 32) + keys)
             found = places_of((words.rows[starts] << 32) + _keys(hashes), answers & _HASH_BITS)
             starts, hashes, flags = starts[found >= 0], hashes[found >= 0], answers[found[found >= 0]]
 
@@ -164,26 +164,40 @@ class Anchoring:
         return np.divmod(np.unique(np.concatenate(pairs)), 2**32)
 
 
-def answer_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell each document the keys of its windows that occur again, flagged if they are a block anywhere."""
+def answer_probes(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """The keys of the windows that occur again, flagged if they are a block anywhere, packed by their documents."""
+
+    def reply(answers: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
+        _, distinct = equal_rows(np.column_stack([documents, answers]))
+        homes = (documents[distinct].view(np.uint64) * np.uint64(_BASE) >> 32).view(np.int64)
+        return _by_bucket(homes % n_buckets, answers[distinct], documents[distinct])
+
     for pieces in pieces_by_key(batches, "bucket"):
-        keys, documents, limit = [], [], _HELD_PROBES
+        held, limit = [], _HELD_PROBES
         for piece in pieces:
-            keys.append(unpacked_rows(piece["keys"], np.int32)[0])
-            ids, counts = unpacked_rows(piece["documents"], np.int64)[0], unpacked_rows(piece["counts"], np.int32)[0]
-            documents.append(np.repeat(ids, counts))
-            if sum(map(len, keys)) > limit:
+            held.append(_unpacked(piece))
+            if sum(len(keys) for keys, _ in held) > limit:
                 # Crowded windows are answered at once, as hits. One copy of each stays, to mark those still to come.
-                held, owners = np.concatenate(keys), np.concatenate(documents)
-                repeated, answers = _answers(held)
+                keys, documents = map(np.concatenate, zip(*held))
+                repeated, answers = _answers(keys)
                 crowded = repeated[answers & _IS_CROWDED > 0]
-                held[crowded] |= _IS_BLOCK | _IS_CROWDED
-                yield _by_document(owners[crowded], held[crowded])
-                answered = np.delete(crowded, equal_rows(held[crowded, None])[1])
-                keys, documents = [np.delete(held, answered)], [np.delete(owners, answered)]
-                limit = max(limit, 2 * len(keys[0]))
-        repeated, answers = _answers(np.concatenate(keys))
-        yield _by_document(np.concatenate(documents)[repeated], answers)
+                keys[crowded] |= _IS_BLOCK | _IS_CROWDED
+                yield reply(keys[crowded], documents[crowded])
+                answered = np.delete(crowded, equal_rows(keys[crowded, None])[1])
+                held = [(np.delete(keys, answered), np.delete(documents, answered))]
+                limit = max(limit, 2 * (len(keys) - len(answered)))
+        keys, documents = map(np.concatenate, zip(*held))
+        repeated, answers = _answers(keys)
+        yield reply(answers, documents[repeated])
+
+
+def gather_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document, from the replies of all buckets."""
+    for pieces in pieces_by_key(batches, "bucket"):
+        answers, documents = map(np.concatenate, zip(*map(_unpacked, pieces)))
+        order = np.argsort(documents, kind="stable")
+        firsts, counts = runs(documents[order])
+        yield pa.record_batch({"document": documents[order[firsts]], "answers": packed_rows(answers[order], counts)})
 
 
 def _answers(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,12 +216,6 @@ def _with_joint_flags(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.bitwise_or.reduceat(ordered, firsts), copies
 
 
-def _by_document(documents: np.ndarray, answers: np.ndarray) -> pa.RecordBatch:
-    _, distinct = equal_rows(np.column_stack([documents, answers]))
-    firsts, counts = runs(documents[distinct])
-    return pa.record_batch({"document": documents[distinct[firsts]], "keys": packed_rows(answers[distinct], counts)})
-
-
 def _rolling_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each window of `width` words starts, and its polynomial hash, from one prefix sum."""
     spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(False)
@@ -239,6 +247,12 @@ def _by_bucket(buckets: np.ndarray, keys: np.ndarray, documents: np.ndarray) ->
     return pa.record_batch(columns)
 
 
+def _unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and documents that `_by_bucket` was given."""
+    keys, counts = (unpacked_rows(rows[name], np.int32)[0] for name in ("keys", "counts"))
+    return keys, np.repeat(unpacked_rows(rows["documents"], np.int64)[0], counts)
+
+
 def _is_earlier(one: pa.StructArray, other: pa.StructArray) -> np.ndarray:
     own_id, own_start, other_id, other_start = (part.to_numpy() for part in (*one.flatten(), *other.flatten()))
     return (own_id < other_id) | (own_id == other_id) & (own_start < other_start)

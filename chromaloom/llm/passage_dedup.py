@@ -14,7 +14,7 @@ crowded anchor are dealt out by their flanks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,6 +28,7 @@ from chromaloom.llm.block_anchors import Anchoring
 from chromaloom.llm.frames import join_side, look_up, matching, store, texts_of
 from chromaloom.utils.sizing import shuffle_partitions, spread
 from chromaloom.utils.sql import aggregate, assign, union
+from chromaloom.utils.workspace import discard
 
 _TEXT_BYTES_PER_BUCKET = 16 * 2**20
 # An anchor with more distinct excerpts is dealt out by their flanks. That changes only the plan.
@@ -55,10 +56,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, single_spac
         raise ValueError("a window needs at least one word")
     anchoring = Anchoring(window)
     texts = assign(texts_of(documents), document=f"coalesce(doc_id, {_AFTER_ALL_IDS})")
-    answers = join_side(store(_probe(texts, anchoring)), "aggregate(answers, 0L, (n, keys) -> n + 16 + length(keys))")
-    around_hits = texts.join(answers, "document").mapInArrow(anchoring.sites, block_anchors.SITE_FIELDS)
+    answers = store(_probe(texts, anchoring))
+    answered = texts.join(join_side(answers, "length(answers)"), "document")
+    around_hits = answered.mapInArrow(anchoring.sites, block_anchors.SITE_FIELDS)
     sites = store(assign(around_hits, site="unhex(left(sha2(excerpt, 256), 32))"))
+    discard(answers)
     extended = join_side(store(_extend(sites, anchoring)), "56 * size(extended)")
+    discard(sites)
     return texts.join(extended, "document", "left").mapInArrow(
         partial(_cut_out, single_spaces=single_spaces),
         "doc_id long, n_words long, n_removed long, "
@@ -70,10 +74,13 @@ def _probe(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     """Per document, the buckets' `answers`: which of its windows occur again, and which of those hit a block."""
     n_bytes = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
     n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, 2 * shuffle_partitions(texts.sparkSession))
-    probes = texts.mapInArrow(partial(anchoring.probes, n_buckets=n_buckets), block_anchors.PROBE_FIELDS)
-    in_buckets = spread(probes, "bucket").sortWithinPartitions("bucket")
-    answers = in_buckets.mapInArrow(block_anchors.answer_probes, block_anchors.ANSWER_FIELDS)
-    return aggregate(answers, ["document"], answers="collect_list(keys)")
+
+    def in_buckets(rows: DataFrame, step: Callable) -> DataFrame:
+        packed = rows.mapInArrow(partial(step, n_buckets=n_buckets), block_anchors.PACKED_KEYS)
+        return spread(packed, "bucket").sortWithinPartitions("bucket")
+
+    replies = in_buckets(in_buckets(texts, anchoring.probes), block_anchors.answer_probes)
+    return replies.mapInArrow(block_anchors.gather_answers, block_anchors.ANSWER_FIELDS)
 
 
 def _extend(sites: DataFrame, anchoring: Anchoring) -> DataFrame:

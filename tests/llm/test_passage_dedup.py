@@ -87,9 +87,8 @@ def test_a_hit_is_extended_to_the_whole_repeat_and_white_space_stays(spark):
 def test_a_long_run_of_one_word_gives_few_excerpts():
     anchoring = Anchoring(20)
     text = pa.record_batch({"document": [7], "text": ["ha " * 100_000]})
-    answered = pa.concat_batches(block_anchors.answer_probes(anchoring.probes([text], 4)))
-    answers = pa.array([answered["keys"].to_pylist()])
-    assert 0 < sum(map(len, anchoring.sites([text.append_column("answers", answers)]))) < 30
+    (answered,) = block_anchors.gather_answers(block_anchors.answer_probes(anchoring.probes([text], 4), 4))
+    assert 0 < sum(map(len, anchoring.sites([text.append_column("answers", answered["answers"])]))) < 30
 
 
 def test_empty_table_and_bad_window(spark):
