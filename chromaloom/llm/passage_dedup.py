@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from chromaloom.llm import block_anchors
 from chromaloom.llm.batches import blocks, byte_view, lists_of, offsets_of, packed_rows
 from chromaloom.llm.block_anchors import Anchoring
-from chromaloom.llm.frames import join_side, look_up, matching, store, texts_of
+from chromaloom.llm.frames import look_up, matching, store, texts_of
 from chromaloom.utils.sizing import shuffle_partitions, spread
 from chromaloom.utils.sql import aggregate, assign, union
 from chromaloom.utils.workspace import discard
@@ -57,11 +57,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, single_spac
     anchoring = Anchoring(window)
     texts = assign(texts_of(documents), document=f"coalesce(doc_id, {_AFTER_ALL_IDS})")
     answers = store(_probe(texts, anchoring))
-    answered = texts.join(join_side(answers, "length(answers)"), "document")
-    around_hits = answered.mapInArrow(anchoring.sites, block_anchors.SITE_FIELDS)
+    # What is joined to the texts grows with them, so it is never broadcast.
+    around_hits = texts.join(answers.hint("merge"), "document").mapInArrow(anchoring.sites, block_anchors.SITE_FIELDS)
     sites = store(assign(around_hits, site="unhex(left(sha2(excerpt, 256), 32))"))
     discard(answers)
-    extended = join_side(store(_extend(sites, anchoring)), "56 * size(extended)")
+    extended = store(_extend(sites, anchoring)).hint("merge")
     discard(sites)
     return texts.join(extended, "document", "left").mapInArrow(
         partial(_cut_out, single_spaces=single_spaces),
