@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom.functions import sam
 from chromaloom.schemas import SAMPLE
-from chromaloom.sources.layout import with_chrom_order, write_ranges
+from chromaloom.sources.layout import split_into_ranges, with_chrom_order, write_ranges
 from chromaloom.sources.ranges import count_tiles, split_at_tiles
 from chromaloom.sources.text import FILE_NAME, read_lines, tab_separated, write_lines
-from chromaloom.utils.sizing import for_each, local_frame
+from chromaloom.utils.sizing import for_each, is_cheap_to_reread, local_frame
 from chromaloom.utils.sql import assign, union
 
 COORDINATE_ORDER = ("chrom_order", "rname", "pos", f"flag & {sam.REVERSE}", "qname", "flag")
@@ -48,8 +48,11 @@ def write_alignments(
     as an index: a filter on `rname`, `pos` and `span_end` skips everything outside a region. `tiles`
     are the records' counts from `count_tiles`, if those are at hand.
     """
-    marks = with_chrom_order(tiles or count_tiles(records, by), sizes, "rname")
-    ranges = split_at_tiles(with_chrom_order(records, sizes, "rname"), [*by, *COORDINATE_ORDER], marks)
+    ordered, order = with_chrom_order(records, sizes, "rname"), [*by, *COORDINATE_ORDER]
+    if tiles is None and is_cheap_to_reread(records):
+        ranges = split_into_ranges(ordered, order)
+    else:
+        ranges = split_at_tiles(ordered, order, with_chrom_order(tiles or count_tiles(records, by), sizes, "rname"))
     spanned = assign(ranges, span_end=f"if({sam.MAPPED}, {sam.SPAN_END}, NULL)")
     return write_ranges(spanned, path, by, COORDINATE_ORDER, _FINE_GRAINED)
 

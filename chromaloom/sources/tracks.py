@@ -17,7 +17,7 @@ from chromaloom.sources.text import (
     with_line_numbers,
     write_lines,
 )
-from chromaloom.utils.sizing import broadcast_if_small
+from chromaloom.utils.sizing import broadcast_if_small, is_cheap_to_reread
 from chromaloom.utils.sql import assign
 
 GENOME_ORDER = ("chrom_order", "chrom", "start_pos")
@@ -36,10 +36,10 @@ def write_tracks(
     """Store one track per key in genome order, and return the stored table.
 
     Tracks may carry just a `track_no`, if `names` gives the `by` columns for each number. Given the
-    stored runs or steps that are their `source`, ranges are cut by its counts and they are computed once.
+    stored runs or steps that are their `source`, large ones are cut by its counts and computed once.
     """
     ordered, keys = with_chrom_order(tracks, sizes), by if names is None else TRACK_NO
-    if source is None:
+    if source is None or is_cheap_to_reread(tracks):
         ranges = split_into_ranges(ordered, [*keys, *GENOME_ORDER])
     else:
         ranges = split_at_tiles(ordered, [*keys, *GENOME_ORDER], with_chrom_order(count_run_tiles(source, keys), sizes))

@@ -73,7 +73,7 @@ def pin(df: DataFrame) -> DataFrame:
     """
     if df in _pinned:
         return df
-    stored = materialize(df) if input_bytes(df) > _MAX_REREAD_BYTES else None
+    stored = None if is_cheap_to_reread(df) else materialize(df)
     rows = rows_if_few(stored or df, MAX_LOCAL_ROWS)
     if rows is not None:
         return local_frame(df.sparkSession, rows, df.schema)
@@ -82,6 +82,11 @@ def pin(df: DataFrame) -> DataFrame:
     return stored
 
 
+def is_cheap_to_reread(df: DataFrame) -> bool:
+    """Whether computing `df` twice takes less time than the jobs that would avoid it."""
+    return input_bytes(df) <= _MAX_REREAD_BYTES
+
+
 def input_bytes(df: DataFrame) -> int:
     """The stored size of the tables that `df` reads."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()

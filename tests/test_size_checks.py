@@ -6,6 +6,7 @@ import pytest
 
 from chromaloom.cli import jobs
 from chromaloom.operators import enrichment, peak_signal, placement
+from chromaloom.sources import sam, tracks
 from chromaloom.sources.tsv import read_tsv, write_tsv
 from chromaloom.utils import scans, sizing
 from chromaloom.utils.scans import running
@@ -55,6 +56,15 @@ def test_jobs_give_the_same_rows_when_nothing_counts_as_small(spark, data_dir, d
     assert_same_rows(jobs()[name](spark, data_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize("name", ["zscore_tracks", "sample_log2_ratio", "split_fragment_sizes"])
+def test_sorted_outputs_of_large_inputs_are_cut_by_counts(spark, data_dir, duck, monkeypatch, name):
+    monkeypatch.setattr(sizing, "_MAX_REREAD_BYTES", 0)
+    for module in (sam, tracks):
+        monkeypatch.delattr(module, "split_into_ranges")
+    job = jobs()[name]
+    assert_same_rows(job(spark, data_dir).toArrow(), duck.sql(statement_of(job)).to_arrow_table())
+
+
 def test_tracks_are_numbered_in_spark_when_no_table_fits_in_memory(spark, data_dir, duck, monkeypatch):
     for module, limit in ((sizing, "MAX_LOCAL_ROWS"), (scans, "MAX_LOCAL_ROWS"), (sizing, "_MAX_REREAD_BYTES")):
         monkeypatch.setattr(module, limit, 0)
