@@ -14,15 +14,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chromaloom.functions import bgzf
+from chromaloom.functions import bgzf, gzip_ranges
 from chromaloom.functions.arrays import cut_bytes
 from chromaloom.functions.task_files import faults_named, open_input, open_seekable
 
-# How a file is packed. A stream, such as ordinary gzip, can only be read from its start.
-PLAIN, BLOCK_GZIP, STREAM = "plain", "block_gzip", "stream"
+# How a file is packed. Any file can be read as a stream, from its start, and bzip2 for one only so.
+PLAIN, BLOCK_GZIP, GZIP, STREAM = "plain", "block_gzip", "gzip", "stream"
 PAIR_FIELDS = "record_in_part bigint, qname string, seq1 string, qual1 string, seq2 string, qual2 string"
 
 # Where to start reading a file: its `path` and `packing`, the byte `at`, and the lines to `skip` from there.
+# In ordinary gzip `at` is a bit, and `window` the text before it.
 Entry = Mapping[str, Any]
 
 _RECORDS_PER_BATCH = 20_000
@@ -32,8 +33,11 @@ _CHUNK_BYTES = 2**20
 def inspect(path: str) -> Iterator[tuple[int, str]]:
     """The size of a file and its packing, which is told by its content."""
     with open_seekable(path) as file:
-        is_plain = file.read_at(1, 0) in (b"@", b"")
-        yield file.size(), PLAIN if is_plain else BLOCK_GZIP if bgzf.is_complete(file) else STREAM
+        head = file.read_at(len(gzip_ranges.MAGIC), 0)
+        if head == gzip_ranges.MAGIC:
+            yield file.size(), BLOCK_GZIP if bgzf.is_complete(file) else GZIP
+        else:
+            yield file.size(), PLAIN if head[:1] in (b"@", b"") else STREAM
 
 
 def count_lines(path: str, packing: str, begin: int, end: int) -> Iterator[tuple[int | None, ...]]:
@@ -90,10 +94,12 @@ def _chunks(entry: Entry) -> Iterator[bytes]:
     with (open_input if entry["packing"] == STREAM else open_seekable)(entry["path"]) as file:
         if entry["packing"] == BLOCK_GZIP:
             yield from (block.plain for block in bgzf.blocks(file, entry["at"]))
-            return
-        if entry["at"]:
-            file.seek(entry["at"])
-        yield from iter(lambda: file.read(_CHUNK_BYTES), b"")
+        elif entry["packing"] == GZIP:
+            yield from (piece.plain for piece in gzip_ranges.inflate(file, entry["at"], None, entry["window"]))
+        else:
+            if entry["at"]:
+                file.seek(entry["at"])
+            yield from iter(lambda: file.read(_CHUNK_BYTES), b"")
 
 
 class _Lines:

@@ -1,8 +1,8 @@
 """Read pairs as FASTQ: per unit and mate, one file or an ordered series of files.
 
-Many tasks read one plain or block-gzip pair. A first pass counts the lines in byte ranges of both
-files. Their prefix sums tell where a record starts in every range, and where its mate stands in the
-other file, so the second pass reads both in step and no read is shuffled.
+Many tasks read one pair, be it plain, block gzip or ordinary gzip. A first pass counts the lines in
+byte ranges of both files. Their prefix sums tell where a record starts in every range, and where its
+mate stands in the other file, so the second pass reads both in step and no read is shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chromaloom.functions import bgzf, fastq_records
 from chromaloom.functions.arrays import joined_bytes
-from chromaloom.functions.fastq_records import BLOCK_GZIP, PAIR_FIELDS, PLAIN, STREAM
+from chromaloom.functions.fastq_records import BLOCK_GZIP, GZIP, PAIR_FIELDS, PLAIN, STREAM
 from chromaloom.functions.task_files import create_output
 from chromaloom.schemas import MATES, SAMPLE, UNIT
 from chromaloom.sources.file_parts import (
@@ -27,10 +27,11 @@ from chromaloom.sources.file_parts import (
     pack_segments,
     with_byte_ranges,
 )
+from chromaloom.sources.gzip_entries import ENTRY_COST, counted_entries
 from chromaloom.sources.layout import file_name, from_folder_names, sort_for_writing, split_into_ranges, write_table
 from chromaloom.utils.files import qualified, require_unused
 from chromaloom.utils.scans import number_rows
-from chromaloom.utils.sizing import local_frame, pin
+from chromaloom.utils.sizing import keep_stored, local_frame, pin, task_slots
 from chromaloom.utils.sql import BEFORE, SO_FAR, aggregate, assign, over, quoted, union
 
 MANIFEST = "sample_name string, unit_name string, part int, fq1 string, fq2 string"
@@ -57,7 +58,7 @@ def write_fastq_files(pairs: DataFrame, folder: str, units: DataFrame, packing:
     All `units` get their files, even without a read. Any program that reads gzip also reads block gzip.
     """
     require_unused(pairs.sparkSession, folder := qualified(pairs.sparkSession, folder))
-    compress = {PLAIN: bytes, STREAM: gzip.compress, BLOCK_GZIP: lambda text: b"".join(bgzf.compress(text))}[packing]
+    compress = {PLAIN: bytes, GZIP: gzip.compress, BLOCK_GZIP: lambda text: b"".join(bgzf.compress(text))}[packing]
 
     def pack(records: pa.RecordBatch) -> dict:
         return {"n_records": len(records), "data": compress(joined_bytes(records["record"]).tobytes())}
@@ -101,9 +102,9 @@ def list_fastq(spark: SparkSession, path: str) -> DataFrame:
 def read_fastq(manifest: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Load the file pairs of a manifest, pairing mates by position; a null `fq2` is single-end.
 
-    Plain and block-gzip files are read in parts of about `part_bytes`, on which the rows do not depend.
-    Ordinary gzip cannot be entered midway, so such a pair takes one task. Files with unequal record
-    counts or a cut-off record fail the job by name.
+    Files are read in parts of about `part_bytes`, on which the rows do not depend. Dividing ordinary gzip
+    takes further passes, so it is done only for a pair that would keep the other tasks waiting. Files
+    with unequal record counts, a cut-off record or a wrong checksum fail the job by name.
     """
     parts = fastq_parts(manifest, part_bytes)
     return decode_parts(parts, fastq_records.read_pairs, _READING, PAIR_FIELDS, [*UNIT, "part"])
@@ -121,22 +122,38 @@ def fastq_parts(manifest: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     mates = assign(manifest, **paths).selectExpr(*_PAIR_OF_FILES, "stack(2, 1, fq1, 2, fq2) AS (mate, path)")
     files = examine(mates.where("path IS NOT NULL"), fastq_records.inspect, ["path"], "n_bytes long, packing string")
     of_pair = over(_PAIR_OF_FILES)
+    fair_share = (files.coalesce(1).selectExpr("sum(n_bytes)").first()[0] or 0) // task_slots(spark)
+    straggles = f"sum(n_bytes) {of_pair} > {ENTRY_COST * fair_share}"
+    files = assign(files, packing=f"if(packing = '{GZIP}' AND NOT {straggles}, '{STREAM}', packing)")
     divisible = f"max(n_bytes) {of_pair} > {part_bytes} AND bool_and(packing != '{STREAM}') {of_pair}"
     ranges = pin(with_byte_ranges(assign(files, divisible=divisible), part_bytes).where("divisible OR begin = 0"))
     parts = _from_the_start(ranges.where("NOT divisible"))
     if (divided := ranges.where("divisible")).isEmpty():
         return parts
 
+    is_gzip = divided["packing"] == GZIP
+    kinds = {_counted_blocks: divided.where(~is_gzip), _counted_gzip: divided.where(is_gzip)}
+    counted = union(*(count(own) for count, own in kinds.items() if not own.isEmpty()))
+    # A wrong guess of a block's start, or damage, breaks the chain. Reading from the start then tells which it is.
+    linked = assign(counted, unbroken=f"bool_and(n_lines IS NOT NULL) {of_pair}")
+    return keep_stored(union(parts, _from_the_start(linked.where("NOT unbroken")), _in_step(linked.where("unbroken"))))
+
+
+def _counted_blocks(ranges: DataFrame) -> DataFrame:
+    """Ranges of plain and block-gzip files. `n_lines` is null in one that does not start where the last has ended."""
     fields = "entered long, left long, n_lines long"
-    counted = examine(divided, fastq_records.count_lines, ["path", "packing", "begin", "end"], fields)
-    # Ordinary gzip between the blocks, or damage, breaks the chain. Reading from the start then tells which it is.
-    continues = f"entered <=> lag(`left`, 1, 0) {over([*_PAIR_OF_FILES, 'mate'], 'begin')} AND n_lines IS NOT NULL"
-    linked = assign(assign(counted, continues=continues), unbroken=f"bool_and(continues) {of_pair}")
-    return union(parts, _from_the_start(linked.where("NOT unbroken")), _in_step(linked.where("unbroken")))
+    counted = examine(ranges, fastq_records.count_lines, ["path", "packing", "begin", "end"], fields)
+    continues = f"entered <=> lag(`left`, 1, 0) {over([*_PAIR_OF_FILES, 'mate'], 'begin')}"
+    return assign(counted, n_lines=f"if({continues}, n_lines, NULL)", window="binary(NULL)").drop("left")
+
+
+def _counted_gzip(ranges: DataFrame) -> DataFrame:
+    return keep_stored(ranges.join(counted_entries(ranges).hint("merge"), ["path", "begin"]))
 
 
 def _from_the_start(ranges: DataFrame) -> DataFrame:
-    entry = f"if(fq{{0}} IS NULL, NULL, named_struct('path', fq{{0}}, 'packing', '{STREAM}', 'at', 0L, 'skip', 0L))"
+    entry = f"""if(fq{{0}} IS NULL, NULL,
+        named_struct('path', fq{{0}}, 'packing', '{STREAM}', 'at', 0L, 'window', binary(NULL), 'skip', 0L))"""
     whole = {"one": entry.format(1), "two": entry.format(2), "first_record": "0L", "n_records": "bigint(NULL)"}
     return assign(ranges.where("mate = 1 AND begin = 0"), **whole).select(*_PAIR_OF_FILES, *_READING)
 
@@ -146,11 +163,11 @@ def _in_step(ranges: DataFrame) -> DataFrame:
     before = f"coalesce(sum(n_lines) {over([*_PAIR_OF_FILES, 'mate'], 'begin', BEFORE)}, 0)"
     # A range may begin in the middle of a line, so its first record is the first to start after a line end in it.
     placed = assign(assign(ranges, before=before), first_record="if(begin = 0, 0, before div 4 + 1)")
-    entries = assign(placed, one="struct(path, packing, entered AS at, before)")
+    entries = assign(placed, one="struct(path, packing, entered AS at, window, before)")
     along = over(_PAIR_OF_FILES, "first_record, mate DESC, begin", SO_FAR)
     paired = assign(entries, two=f"last(if(mate = 2, one, NULL), true) {along}").where("mate = 1")
     entry = """if({0} IS NULL, NULL,
-        struct({0}.path, {0}.packing, {0}.at, 4 * first_record - {0}.before AS skip))"""
+        struct({0}.path, {0}.packing, {0}.at, {0}.window, 4 * first_record - {0}.before AS skip))"""
     parts = assign(
         paired,
         one=entry.format("one"),

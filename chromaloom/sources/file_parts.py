@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from chromaloom.functions.arrays import stretches
 from chromaloom.settings import DEFAULTS
 from chromaloom.utils.files import qualified
-from chromaloom.utils.sizing import gather, pin, row_count, shuffle_partitions
+from chromaloom.utils.sizing import gather, pin, row_count, task_slots
 from chromaloom.utils.sql import assign, quoted
 from chromaloom.utils.workspace import materialize
 
@@ -74,7 +74,7 @@ def decode_parts(
                     keys = [pa.repeat(batch[name][row], len(rows)) for name in carried]
                     yield pa.record_batch([*keys, *rows.columns], [*carried, *schema.names])
 
-    tasks = min(max(row_count(parts), 1), max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    tasks = min(max(row_count(parts), 1), task_slots(spark))
     numbered = assign(parts.coalesce(1) if parts.isLocal() else parts, part_no="monotonically_increasing_id()")
     dealt = numbered.repartitionById(tasks, F.expr(f"int(part_no % {tasks})"))
     return dealt.mapInArrow(read_parts, StructType([*(parts.schema[name] for name in carried), *decoded]))

@@ -82,6 +82,13 @@ def pin(df: DataFrame) -> DataFrame:
     return stored
 
 
+def keep_stored(df: DataFrame) -> DataFrame:
+    """Like `pin`, for rows that are too wide to hold in memory however few they are."""
+    stored = materialize(df)
+    _pinned[stored] = None
+    return stored
+
+
 def is_cheap_to_reread(df: DataFrame) -> bool:
     """Whether computing `df` twice takes less time than the jobs that would avoid it."""
     return input_bytes(df) <= _MAX_REREAD_BYTES
@@ -152,6 +159,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Among how many tasks work should be divided."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def at_least_one_wave(spark: SparkSession) -> list[int]:
     """The partition count for an exchange before costly work, as optional leading arguments.
 

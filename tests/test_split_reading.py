@@ -12,7 +12,7 @@ import pytest
 
 from chromaloom import Settings, cli
 from chromaloom.functions import bam_reading, bgzf
-from chromaloom.functions.fastq_records import BLOCK_GZIP, PLAIN, STREAM
+from chromaloom.functions.fastq_records import BLOCK_GZIP, GZIP, PLAIN
 from chromaloom.plans.coverage import sample_coverage
 from chromaloom.plans.ingest import bam_files, import_experiment
 from chromaloom.schemas import MATES, SAMPLE
@@ -105,7 +105,7 @@ def test_a_damaged_pair_is_rejected_when_it_is_read_in_parts(spark, tmp_path, se
         fastq.read_fastq(manifest, part_bytes=3_000).collect()
 
 
-@pytest.mark.parametrize("packing", [PLAIN, BLOCK_GZIP, STREAM])
+@pytest.mark.parametrize("packing", [PLAIN, BLOCK_GZIP, GZIP])
 def test_a_unit_is_written_as_one_file_per_mate(spark, tmp_path, packing):
     pairs = [pair(read[1], read[3], read_index=n, qname=read[0], qual2=read[4]) for n, read in enumerate(READS)]
     units = local_frame(spark, [("s", "u"), ("2 °C", "idle")], "sample_name string, unit_name string")
