@@ -26,11 +26,9 @@ from chromaloom.llm.batches import (
 _PLACE = "struct<document: long, start: int>"
 PACKED_KEYS = "bucket long, keys binary, documents binary, counts binary"
 ANSWER_FIELDS = "document long, answers binary"
-SITE_FIELDS = (
-    f"anchor long, crowded boolean, excerpt string, first_block {_PLACE}, last {_PLACE}, "
-    "documents array<long>, starts array<int>"
-)
-EXTENSION_FIELDS = f"site binary, before int, after int, source {_PLACE}"
+_PLACES = "documents array<long>, starts array<int>"
+SITE_FIELDS = f"anchor long, crowded boolean, excerpt string, first_block {_PLACE}, last {_PLACE}, {_PLACES}"
+EXTENSION_FIELDS = f"site binary, {_PLACES}, before int, after int, source {_PLACE}"
 
 # A key is 30 bits of a window's hash and these two flags. Its bucket stands for further bits.
 _IS_BLOCK, _IS_CROWDED = 1, 2
@@ -145,7 +143,8 @@ class Anchoring:
             flanks = same[:, : self.lead][:, ::-1], same[:, self.lead + self.block :]
             before, after = (np.logical_and.accumulate(flank, axis=1).sum(axis=1, dtype=np.int32) for flank in flanks)
             source = sites["first_block"].take(partner)
-            found = {"site": sites["site"].take(own), "before": before, "after": after, "source": source}
+            found = {name: sites[name].take(own) for name in ("site", "documents", "starts")}
+            found |= {"before": before, "after": after, "source": source}
             yield pa.record_batch(found).filter(_is_earlier(source, sites["last"].take(own)))
 
     def _partners(self, sites: pa.RecordBatch, codes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +164,7 @@ class Anchoring:
 
 
 def answer_probes(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """The keys of the windows that occur again, flagged if they are a block anywhere, packed by their documents."""
+    """The keys of the windows that occur again, flagged if they hit a block, packed by their documents."""
 
     def reply(answers: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
         _, distinct = equal_rows(np.column_stack([documents, answers]))
@@ -179,7 +178,7 @@ def answer_probes(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator
             if sum(len(keys) for keys, _ in held) > limit:
                 # Crowded windows are answered at once, as hits. One copy of each stays, to mark those still to come.
                 keys, documents = map(np.concatenate, zip(*held))
-                repeated, answers = _answers(keys)
+                repeated, answers = _answers(keys, documents)
                 crowded = repeated[answers & _IS_CROWDED > 0]
                 keys[crowded] |= _IS_BLOCK | _IS_CROWDED
                 yield reply(keys[crowded], documents[crowded])
@@ -187,26 +186,38 @@ def answer_probes(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator
                 held = [(np.delete(keys, answered), np.delete(documents, answered))]
                 limit = max(limit, 2 * (len(keys) - len(answered)))
         keys, documents = map(np.concatenate, zip(*held))
-        repeated, answers = _answers(keys)
+        repeated, answers = _answers(keys, documents)
         yield reply(answers, documents[repeated])
 
 
 def gather_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document, from the replies of all buckets."""
+    """One row per document that has a hit, from the replies of all buckets."""
     for pieces in pieces_by_key(batches, "bucket"):
         answers, documents = map(np.concatenate, zip(*map(_unpacked, pieces)))
         order = np.argsort(documents, kind="stable")
         firsts, counts = runs(documents[order])
-        yield pa.record_batch({"document": documents[order[firsts]], "answers": packed_rows(answers[order], counts)})
+        rows = pa.record_batch({"document": documents[order[firsts]], "answers": packed_rows(answers[order], counts)})
+        yield rows.filter(np.bitwise_or.reduceat(answers[order], firsts) & _IS_BLOCK > 0)
+
 
+def _answers(keys: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that have a copy or are crowded, and their keys with the flags of all their copies.
 
-def _answers(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that have a copy or are crowded, and their keys with the flags of all their copies."""
+    Sources come first. So unless it is crowded, a window is no hit before the first document that has it
+    as a block, and neither is that block if no copy follows it.
+    """
     flagged, copies = _with_joint_flags(keys)
     flagged[copies > _COPIES_IN_CORPUS] |= _IS_CROWDED
     shared = flagged[(copies > 1) | (flagged & _IS_CROWDED > 0)]
     found = places_of(keys & _HASH_BITS, shared & _HASH_BITS)
-    return np.flatnonzero(found >= 0), shared[found[found >= 0]]
+    repeated = np.flatnonzero(found >= 0)
+    window, documents, is_block = found[repeated], documents[repeated], keys[repeated] & _IS_BLOCK > 0
+
+    first_block = np.full(len(shared), np.iinfo(np.int64).max)
+    np.minimum.at(first_block, window[is_block], documents[is_block])
+    follows, answers = documents >= first_block[window], shared[window]
+    is_hit = follows & (np.bincount(window, follows)[window] > 1) | (answers & _IS_CROWDED > 0)
+    return repeated, np.where(is_hit, answers, answers & ~_IS_BLOCK)
 
 
 def _with_joint_flags(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

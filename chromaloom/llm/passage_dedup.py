@@ -8,8 +8,8 @@ Every text is cut into blocks of half a window, so each earlier copy of a window
    earliest blocks of the same anchor, so a false hit costs time but changes nothing.
 3. Extensions from neighbouring blocks of one source overlap, and are chained into a maximal repeat.
 
-No anchor is expanded into pairs. Copies of an excerpt are compared once, and the excerpts of a
-crowded anchor are dealt out by their flanks.
+No anchor is expanded into pairs. A rare excerpt takes its few places along. Those of a crowded anchor
+are compared once for all their copies, and are dealt out by their flanks if there are still many.
 """
 
 from __future__ import annotations
@@ -34,7 +34,10 @@ _TEXT_BYTES_PER_BUCKET = 16 * 2**20
 # An anchor with more distinct excerpts is dealt out by their flanks. That changes only the plan.
 _EXCERPTS_PER_ANCHOR = 1_000
 _AFTER_ALL_IDS = 2**63 - 1
+# The name under which the copies of a crowded excerpt get their extensions back.
+_SITE = "unhex(left(sha2(excerpt, 256), 32))"
 _REPEAT = ("start", "stop", "source_id", "source_start")
+_REPEATS = "repeats array<struct<start: int, stop: int, source_id: long, source_start: int>>"
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
@@ -58,15 +61,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, single_spac
     texts = assign(texts_of(documents), document=f"coalesce(doc_id, {_AFTER_ALL_IDS})")
     answers = store(_probe(texts, anchoring))
     # What is joined to the texts grows with them, so it is never broadcast.
-    around_hits = texts.join(answers.hint("merge"), "document").mapInArrow(anchoring.sites, block_anchors.SITE_FIELDS)
-    sites = store(assign(around_hits, site="unhex(left(sha2(excerpt, 256), 32))"))
+    sites = store(texts.join(answers.hint("merge"), "document").mapInArrow(anchoring.sites, block_anchors.SITE_FIELDS))
     discard(answers)
-    extended = store(_extend(sites, anchoring)).hint("merge")
+    extensions = _extend(sites, anchoring)
+    repeats = store(_per_document(sites, extensions, anchoring).mapInArrow(_chain, f"document long, {_REPEATS}"))
     discard(sites)
-    return texts.join(extended, "document", "left").mapInArrow(
+    discard(extensions)
+    return texts.join(repeats.hint("merge"), "document", "left").mapInArrow(
         partial(_cut_out, single_spaces=single_spaces),
-        "doc_id long, n_words long, n_removed long, "
-        "repeats array<struct<start: int, stop: int, source_id: long, source_start: int>>, text string",
+        f"doc_id long, n_words long, n_removed long, {_REPEATS}, text string",
     )
 
 
@@ -84,27 +87,43 @@ def _probe(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
 
 
 def _extend(sites: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Per document, its hits that could be `extended` to a window or more of an earlier source."""
-    copied = ["site", "anchor", "excerpt"]
+    """A work table of the hits that reach a window or more of an earlier source, by `site` or with their places."""
+    copied = ["anchor", "excerpt"]
     merged = store(aggregate(sites.where("crowded"), copied, first_block="min(first_block)", last="max(last)"))
-    excerpts = union(merged, sites.where("NOT crowded").select(merged.columns))
+    excerpts = merged.unionByName(sites.where("NOT crowded").drop("crowded"), allowMissingColumns=True)
     hot = store(aggregate(merged, ["anchor"], load="count(*)").where(f"load > {_EXCERPTS_PER_ANCHOR}"))
     leads = f"explode(if(load IS NULL, array(-1), sequence(0, {anchoring.lead}))) AS only_lead"
     flanked = f"slice(split(excerpt, ' '), {anchoring.block} - only_lead, {anchoring.window})"
     routed = assign(
-        look_up(excerpts, hot, "anchor", "load", "site").selectExpr("*", leads),
+        look_up(excerpts, hot, "anchor", "load", "excerpt").selectExpr("*", leads),
         route=f"if(load IS NULL, anchor, xxhash64(only_lead, {flanked}))",
     ).drop("anchor", "load")
     together = spread(routed, "route").sortWithinPartitions("route")
-    extensions = store(together.mapInArrow(anchoring.extensions, block_anchors.EXTENSION_FIELDS).distinct())
+    named = assign(together, site=f"if(documents IS NULL, {_SITE}, NULL)")
+    extensions = store(named.mapInArrow(anchoring.extensions, block_anchors.EXTENSION_FIELDS))
+    discard(merged)
+    return extensions
 
-    found = matching(sites.select("site", "documents", "starts"), extensions, "site", "documents[0]", "32")
+
+def _per_document(sites: DataFrame, extensions: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """The stretches to which the hits of each document were `extended`."""
+    shared = store(extensions.where("site IS NOT NULL").drop("documents", "starts").distinct())
+    copies = sites.where("crowded").selectExpr(f"{_SITE} AS site", "documents", "starts")
+    found = union(extensions.where("site IS NULL"), matching(copies, shared, "site", "documents[0]", "32"))
     hits = found.selectExpr("before", "after", "source", "inline(arrays_zip(documents, starts)) AS (document, start)")
     stretch = f"""named_struct('start', start - before, 'stop', start + {anchoring.block} + after,
         'source_id', source.document, 'source_start', source.start - before)"""
     return aggregate(hits.where("source < struct(document, start)"), ["document"], extended=f"collect_list({stretch})")
 
 
+def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, repeats = _maximal_repeats(batch["extended"])
+        repeats["source_id"] = pa.array(repeats["source_id"], mask=repeats["source_id"] == _AFTER_ALL_IDS)
+        listed = lists_of(pa.record_batch(repeats).to_struct_array(), np.bincount(rows, None, len(batch)))
+        yield pa.record_batch({"document": batch["document"], "repeats": listed})
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch], single_spaces: bool) -> Iterator[pa.RecordBatch]:
     for texts in blocks(batches):
         data, bounds = byte_view(texts["text"])
@@ -114,7 +133,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch], single_spaces: bool) -> Iterator
         word_starts = np.flatnonzero(in_word & ~follows_word[:-1])
         first_words = np.searchsorted(word_starts, bounds)
 
-        rows, repeats = _maximal_repeats(texts["extended"])
+        rows, listed = pc.list_parent_indices(texts["repeats"]).to_numpy(), texts["repeats"].flatten()
+        repeats = {end: listed.field(end).to_numpy() for end in ("start", "stop")}
         opened, closed = (
             np.bincount(np.minimum(first_words[rows] + repeats[end], first_words[rows + 1]), None, len(word_starts) + 1)
             for end in ("start", "stop")
@@ -127,12 +147,11 @@ def _cut_out(batches: Iterator[pa.RecordBatch], single_spaces: bool) -> Iterator
         stays[np.searchsorted(borders, word_starts[removed], "right") - 1] = False
         lengths = np.diff(offsets_of(sizes * stays)[np.searchsorted(borders, bounds)])
         text = packed_rows(data[np.repeat(stays, sizes)], lengths).view(pa.string())
-        repeats["source_id"] = pa.array(repeats["source_id"], mask=repeats["source_id"] == _AFTER_ALL_IDS)
         columns = {
             "doc_id": texts["doc_id"],
             "n_words": np.diff(first_words),
             "n_removed": np.diff(offsets_of(removed)[first_words]),
-            "repeats": lists_of(pa.record_batch(repeats).to_struct_array(), np.bincount(rows, None, len(texts))),
+            "repeats": lists_of(listed, np.bincount(rows, None, len(texts))),
             "text": _with_single_spaces(text) if single_spaces else text,
         }
         yield pa.record_batch(columns)

@@ -91,6 +91,15 @@ def test_a_long_run_of_one_word_gives_few_excerpts():
     assert 0 < sum(map(len, anchoring.sites([text.append_column("answers", answered["answers"])]))) < 30
 
 
+def test_only_the_blocks_of_the_earlier_copy_are_hit():
+    anchoring, passage = Anchoring(20), " ".join(f"w{n}" for n in range(50))
+    texts = pa.record_batch({"document": [1, 2, 3], "text": [passage, f"a b c {passage}", "d " + passage[3:34]]})
+    (answered,) = block_anchors.gather_answers(block_anchors.answer_probes(anchoring.probes([texts], 1), 1))
+    assert answered["document"].to_pylist() == [1, 2]
+    (sites,) = anchoring.sites([texts[:2].append_column("answers", answered["answers"])])
+    assert sites["starts"].to_pylist() == [[start, start + 3] for start in range(0, 50, 10)]
+
+
 def test_empty_table_and_bad_window(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
     assert rows(remove_repeated_passages(documents(spark, [None, ""]))) == [(0, 0, 0, [], ""), (1, 0, 0, [], "")]
