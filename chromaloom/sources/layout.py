@@ -71,7 +71,9 @@ def split_into_ranges(df: DataFrame, order: Sequence[str], split_ties: bool = Tr
 
 def sort_for_writing(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Sort partitions the way the partitioned writer needs, so that it keeps `order`."""
-    return to_folder_names(df, by).sortWithinPartitions(*map(F.expr, (*by, *order)))
+    # A constant key would be optimised out of this sort. The writer would then replace it by one of its own.
+    opaque = {key: f"if(spark_partition_id() < 0, NULL, {folder_name(key)})" for key in by}
+    return assign(df, **opaque).sortWithinPartitions(*map(F.expr, (*by, *order)))
 
 
 def write_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
