@@ -65,7 +65,7 @@ def sam_export_ingest(
 ) -> DataFrame:
     """Write SAM per sample, then load it into a typed table with 0-based coordinates."""
     run = Run(spark, data_dir, out_dir, settings)
-    write_sam(run.table("alignments"), run.path("sam"), run.sizes)
+    write_sam(run.table("alignments"), run.path("sam"), run.sizes, run.tiles)
     records, unreadable = read_sam(spark, run.path("sam"))
     stored, _ = run_together(
         spark,

@@ -11,13 +11,8 @@ from chromaloom.plans.run import Run
 from chromaloom.schemas import MATES, SAMPLE, UNIT
 from chromaloom.settings import DEFAULTS, Settings
 from chromaloom.sources.fastq import ingest_fastq, list_fastq, write_fastq
-from chromaloom.sources.layout import (
-    split_into_ranges,
-    with_stored_position,
-    write_ranges,
-    write_sorted_table,
-    write_table,
-)
+from chromaloom.sources.layout import with_stored_position, write_ranges, write_sorted_table, write_table
+from chromaloom.sources.ranges import split_at_keys
 from chromaloom.utils.sql import assign
 from chromaloom.utils.workspace import run_together
 
@@ -51,7 +46,7 @@ def trim_adapters(
 ) -> DataFrame:
     """Cut adapter from pairs whose mates read through a short insert, and store all by sample."""
     run = Run(spark, data_dir, out_dir, settings)
-    ranges = split_into_ranges(run.table("read_pairs").select(*_PAIR), [*SAMPLE, *_READ_ORDER])
+    ranges = split_at_keys(run.table("read_pairs").select(*_PAIR), [*SAMPLE, *_READ_ORDER])
     trimmed = reads.trim_adapters(ranges, settings.trim_min_overlap, settings.trim_max_mismatch)
     return write_ranges(trimmed, run.path("trimmed_reads"), SAMPLE, _READ_ORDER)
 

@@ -28,7 +28,8 @@ from chromaloom.sources.file_parts import (
     with_byte_ranges,
 )
 from chromaloom.sources.gzip_entries import ENTRY_COST, counted_entries
-from chromaloom.sources.layout import file_name, from_folder_names, sort_for_writing, split_into_ranges, write_table
+from chromaloom.sources.layout import file_name, from_folder_names, sort_for_writing, write_table
+from chromaloom.sources.ranges import split_at_keys
 from chromaloom.utils.files import qualified, require_unused
 from chromaloom.utils.scans import number_rows
 from chromaloom.utils.sizing import keep_stored, local_frame, pin, task_slots
@@ -45,7 +46,7 @@ _RECORD = r"concat_ws('\n', '@' || qname, seq, '+', qual)"
 def write_fastq(pairs: DataFrame, path: str) -> None:
     """Write each unit in `read_index` order. One task writes the same part of both mates."""
     order = [*UNIT, "read_index"]
-    ranges = split_into_ranges(pairs.select(*order, "qname", *MATES), order)
+    ranges = split_at_keys(pairs.select(*order, "qname", *MATES), order)
     mates = ranges.selectExpr("*", _ONE_ROW_PER_MATE)
     by = [*UNIT, "mate"]
     records = sort_for_writing(mates, by, ["read_index"]).selectExpr(*by, f"{_RECORD} AS record")
@@ -73,7 +74,7 @@ def write_fastq_files(pairs: DataFrame, folder: str, units: DataFrame, packing:
         return n_records
 
     order, by = [*UNIT, "read_index"], [*UNIT, "mate"]
-    mates = split_into_ranges(pairs.select(*order, "qname", *MATES), order).selectExpr("*", _ONE_ROW_PER_MATE)
+    mates = split_at_keys(pairs.select(*order, "qname", *MATES), order).selectExpr("*", _ONE_ROW_PER_MATE)
     records = mates.sortWithinPartitions(*by, "read_index").selectExpr(*by, rf"{_RECORD} || '\n' AS record")
     segments = pack_segments(records, by, pack, "n_records long, data binary")
     names = units.selectExpr(*UNIT, "explode(array('1', '2')) AS mate")

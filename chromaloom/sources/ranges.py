@@ -3,6 +3,7 @@
 Spark's own range partitioning computes its whole input twice, once to sample it. Counts come from
 three narrow columns instead, and serve every later sort of the same records or of any share of them.
 They only place the cuts: counts that are out of date make parts uneven, but never change the order.
+Raw reads have no place in the genome yet, so their cuts come from a draw of just their sort keys.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from chromaloom.utils.sizing import broadcast_if_small, pin, rows_if_few, shuffle_partitions
+from chromaloom.sources.layout import split_into_ranges
+from chromaloom.utils.sizing import broadcast_if_small, is_cheap_to_reread, pin, rows_if_few, shuffle_partitions
 from chromaloom.utils.sql import aggregate, assign, union
 
 COUNT_TILE = 2**16
@@ -45,10 +47,7 @@ def count_tiles(records: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     if (crowded := counts.where(is_crowded)).isEmpty():
         return marks
-    stride = int(per_part // _MARKS_PER_PART) + 1
-    drawn = tiled.where(f"pmod(xxhash64(monotonically_increasing_id()), {stride}) = 0").selectExpr(
-        *keys, "pos", "flag", "qname", f"{_TIE} AS tie", f"{stride}L AS n"
-    )
+    drawn = _draw(tiled.select(*keys, "pos", "flag", "qname"), per_part)
     return pin(union(marks, drawn.join(broadcast_if_small(crowded), keys, "left_semi").drop("tile")))
 
 
@@ -73,6 +72,20 @@ def split_at_tiles(records: DataFrame, order: Sequence[str], marks: DataFrame) -
     return placed.drop("sort_key", "tie").repartitionById(len(cuts) + 1, "part").drop("part")
 
 
+def split_at_keys(stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Range-partition a table by the columns `order`. If it is large, its other columns are read only once."""
+    if is_cheap_to_reread(stored):
+        return split_into_ranges(stored, order)
+    per_part = stored.count() / shuffle_partitions(stored.sparkSession)
+    return split_at_tiles(stored, order, _draw(stored.select(*order), per_part))
+
+
+def _draw(keys: DataFrame, per_part: float) -> DataFrame:
+    stride = int(per_part // _MARKS_PER_PART) + 1
+    drawn = keys.where(f"pmod(xxhash64(monotonically_increasing_id()), {stride}) = 0")
+    return assign(drawn, tie=_TIE, n=f"{stride}L")
+
+
 def _total(marks: DataFrame) -> int:
     rows = rows_if_few(marks, _FEW_MARKS)
     return marks.selectExpr("coalesce(sum(n), 0)").first()[0] if rows is None else sum(row.n for row in rows)

@@ -49,16 +49,24 @@ def write_alignments(
     are the records' counts from `count_tiles`, if those are at hand.
     """
     ordered, order = with_chrom_order(records, sizes, "rname"), [*by, *COORDINATE_ORDER]
-    if tiles is None and is_cheap_to_reread(records):
-        ranges = split_into_ranges(ordered, order)
-    else:
-        ranges = split_at_tiles(ordered, order, with_chrom_order(tiles or count_tiles(records, by), sizes, "rname"))
+    marks = _marks(records, by, sizes, tiles)
+    ranges = split_into_ranges(ordered, order) if marks is None else split_at_tiles(ordered, order, marks)
     spanned = assign(ranges, span_end=f"if({sam.MAPPED}, {sam.SPAN_END}, NULL)")
     return write_ranges(spanned, path, by, COORDINATE_ORDER, _FINE_GRAINED)
 
 
-def write_sam(records: DataFrame, path: str, sizes: DataFrame) -> None:
-    """Write per sample the parts of one sorted SAM file, the header leading the first."""
+def _marks(records: DataFrame, by: Sequence[str], sizes: DataFrame, tiles: DataFrame | None) -> DataFrame | None:
+    """What places the cuts of a coordinate sort. None for so few records that sampling them is faster."""
+    if tiles is None and is_cheap_to_reread(records):
+        return None
+    return with_chrom_order(tiles or count_tiles(records, by), sizes, "rname")
+
+
+def write_sam(records: DataFrame, path: str, sizes: DataFrame, tiles: DataFrame | None = None) -> None:
+    """Write per sample the parts of one sorted SAM file, the header leading the first.
+
+    `tiles` are the records' counts from `count_tiles`, if those are at hand.
+    """
     header = union(
         local_frame(sizes.sparkSession, [(None, SORTED_HEADER)], "chrom_order bigint, head string"),
         sizes.selectExpr("chrom_order", r"concat('@SQ\tSN:', chrom, '\tLN:', chrom_size) AS head"),
@@ -66,7 +74,7 @@ def write_sam(records: DataFrame, path: str, sizes: DataFrame) -> None:
     line = rf"concat_ws('\t', {tab_separated(*_FIELDS)}, tags)"
     heads = for_each(records.select(*SAMPLE).distinct(), header)
     ordered = with_chrom_order(records, sizes, "rname")
-    write_lines(ordered, line, path, "sam", SAMPLE, COORDINATE_ORDER, heads)
+    write_lines(ordered, line, path, "sam", SAMPLE, COORDINATE_ORDER, heads, marks=_marks(records, SAMPLE, sizes, tiles))
 
 
 def read_sam(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:

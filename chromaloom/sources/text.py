@@ -16,6 +16,7 @@ from chromaloom.sources.layout import (
     sort_for_writing,
     split_into_ranges,
 )
+from chromaloom.sources.ranges import split_at_tiles
 from chromaloom.utils.scans import number_rows
 from chromaloom.utils.sizing import gather, local_frame
 from chromaloom.utils.sql import assign
@@ -53,19 +54,26 @@ def write_lines(
     order: Sequence[str],
     heads: DataFrame | None = None,
     one_file: bool = False,
+    marks: DataFrame | None = None,
 ) -> None:
     """Write the expression `line` for every row, one folder per key and in `order`.
 
     `heads` has the key columns and `head`, a line to put before the key's rows. Several heads
     of a key are ordered by whichever `order` columns they have. A null head adds no line but
     makes sure that the key gets a file, however empty. `one_file` keeps each key in one part,
-    and is only for outputs whose size does not grow with the sequencing depth.
+    and is only for outputs whose size does not grow with the sequencing depth. With the rows'
+    `marks` for `split_at_tiles`, they are computed only once.
     """
     rows = assign(df, is_body="true", head="string(NULL)")
     if heads is not None:
         rows = rows.unionByName(assign(heads, is_body="false"), allowMissingColumns=True)
         order = ["is_body", *order]
-    parts = gather(rows, *by) if one_file else split_into_ranges(rows, [*by, *order])
+    if one_file:
+        parts = gather(rows, *by)
+    elif marks is None:
+        parts = split_into_ranges(rows, [*by, *order])
+    else:
+        parts = split_at_tiles(rows, [*by, *order], assign(marks, is_body="true"))
     lines = sort_for_writing(parts, by, order).selectExpr(*by, f"if(is_body, {line}, head) AS line")
     lines.write.partitionBy(*by).options(extension=extension, **_VERBATIM).csv(path)
 

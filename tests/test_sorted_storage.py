@@ -1,11 +1,14 @@
 """Sorted alignments: writing them in one pass, sweeping them in stored order, and fetching regions from them."""
 
+import gzip
 import random
 from collections import Counter
 from itertools import batched
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chromaloom import cli
 from chromaloom.functions import bam_reading
@@ -15,10 +18,12 @@ from chromaloom.operators.depth import pooled_depth
 from chromaloom.plans.alignments import export_indexed_bam
 from chromaloom.plans.lookup import BamLookup, StoredLookup
 from chromaloom.plans.run import Run
-from chromaloom.schemas import SAMPLE
+from chromaloom.schemas import MATES, SAMPLE
 from chromaloom.sources.bam import write_bam
+from chromaloom.sources.fastq import write_fastq
 from chromaloom.sources.ranges import count_tiles
-from chromaloom.sources.sam import write_alignments
+from chromaloom.sources.sam import write_alignments, write_sam
+from chromaloom.utils import sizing
 from chromaloom.utils.sizing import local_frame
 from chromaloom.utils.workspace import materialize
 from tests.support import (
@@ -73,6 +78,48 @@ def test_a_sort_reads_its_records_once_and_cuts_a_hot_locus_into_even_parts(spar
     assert keys == sorted(keys) and len(keys) == 300_000
 
 
+def test_records_stay_sorted_if_their_sample_is_a_constant(spark, tmp_path, header):
+    records = materialize(table(spark, "alignments", RECORDS[:2_000])).withColumn("sample_name", F.lit("only"))
+    write_alignments(records, f"{tmp_path}/sorted", header)
+    parts = (pq.read_table(path, columns=["pos"]) for path in sorted(tmp_path.glob("sorted/*/part-*")))
+    assert [pos for part in parts for pos in part["pos"].to_pylist()] == [pos for (pos,) in rows(records, "pos")]
+
+
+def test_sam_text_is_sorted_in_one_pass_behind_its_header(spark, tmp_path, header, many):
+    tiles = count_tiles(many, SAMPLE)
+    with measured(spark) as one_pass:
+        write_sam(many, f"{tmp_path}/counted", header, tiles)
+    with measured(spark) as two_passes:
+        write_sam(many, f"{tmp_path}/sampled", header)
+    assert two_passes["Records Read"] - one_pass["Records Read"] == 300_000
+
+    counted, sampled = (sorted(tmp_path.glob(f"{name}/*/part-*")) for name in ("counted", "sampled"))
+    parts = [path.read_bytes() for path in counted]
+    assert parts[0].startswith(b"@HD") and b"".join(parts) == b"".join(path.read_bytes() for path in sampled)
+    assert len(parts) == 8 and max(part.count(b"\n") for part in parts) < 1.25 * 300_000 / 8
+
+
+@pytest.mark.parametrize("n_pairs", [0, 60_000])
+def test_a_large_lane_is_sorted_without_computing_its_bases_twice(spark, tmp_path, monkeypatch, many, n_pairs):
+    monkeypatch.setattr(sizing, "_MAX_REREAD_BYTES", -1)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("string")
+    def counted(values: pd.Series) -> pd.Series:
+        computed.add(len(values))
+        return values
+
+    lane = many.where(f"int(qname) < {n_pairs}").selectExpr(
+        "sample_name", "'u' AS unit_name", "7L * int(qname) AS read_index", "qname", *(f"'A' AS {m}" for m in MATES)
+    )
+    write_fastq(lane.withColumn("seq1", counted("seq1")), f"{tmp_path}/lane")
+    assert computed.value == n_pairs
+
+    parts = [gzip.decompress(path.read_bytes()).split()[::4] for path in sorted(tmp_path.glob("**/mate=1/part-*"))]
+    assert [int(name[1:]) for part in parts for name in part] == list(range(n_pairs))
+    assert all(len(part) < 1.25 * n_pairs / 8 for part in parts)
+
+
 def test_stored_counts_are_used_until_the_files_change_and_wrong_ones_keep_the_order(spark, tmp_path, header):
     data = write_tables(tmp_path / "data", alignments=RECORDS[:50], chrom_sizes=HEADER)
     Run(spark, data).store_tiles()
