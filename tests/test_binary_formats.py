@@ -6,10 +6,11 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chromaloom import Settings
-from chromaloom.functions import bam_reading, bigwig_bytes
+from chromaloom.functions import bam_reading, bigwig_bytes, bigwig_reading
 from chromaloom.functions.task_files import create_output
 from chromaloom.plans.alignments import export_indexed_bam
 from chromaloom.plans.tracks import export_browser_tracks, zscore_tracks
@@ -19,7 +20,7 @@ from chromaloom.sources.bam import write_bam
 from chromaloom.sources.file_parts import located
 from chromaloom.sources.tracks import read_bedgraph
 from chromaloom.utils.sizing import local_frame
-from tests.support import random_bases, record, rows, session_settings, sizes, table, text_of, write_tables
+from tests.support import measured, random_bases, record, rows, session_settings, sizes, table, text_of, write_tables
 
 END_OF_FILE = bytes.fromhex("1f8b08040000000000ff0600424302001b0003000000000000000000")
 HEADER = sizes(z=3_000_000, bare=10, a=50_000)
@@ -165,6 +166,37 @@ def test_bam_is_read_back_in_parts_and_what_it_cannot_hold_is_quarantined(spark,
     assert rows(loaded) == rows(fit, *loaded.columns)
 
 
+def test_records_that_go_into_several_files_are_shuffled_once(spark, tmp_path, records):
+    header, by = table(spark, "chrom_sizes", HEADER), ["name"]
+    entries = [entry | {"sample_name": "stuvw"[i % 5]} for i, entry in enumerate(records[-2_500:])]
+    unfit = [record(sample_name=name, rname="a", qname="") for name in "sw"]
+    given = table(spark, "alignments", entries + unfit)
+    pairs = [(sample, name) for name in ("s", "t", "u", "v", "st", "tu", "stu", "x") for sample in name]
+    feeds = local_frame(spark, pairs, "sample_name string, name string")
+    names, once, repeated = feeds.select(*by).distinct(), tmp_path / "once", tmp_path / "repeated"
+
+    expected = write_bam(given.join(feeds, "sample_name"), str(repeated), header, by, names)
+    with measured(spark) as work:
+        listing = write_bam(given, str(once), header, by, names, feeds=feeds)
+    assert rows(listing) == rows(expected) and work["Shuffle Records Written"] < 1.5 * len(entries)
+    for (name,) in rows(listing, "file_name"):
+        assert gzip.decompress((once / name).read_bytes()) == gzip.decompress((repeated / name).read_bytes())
+    loaded = bam.read_bam(located(listing, str(once), by), part_bytes=2_000)
+    assert rows(loaded) == rows(table(spark, "alignments", entries).join(feeds, "sample_name"), *loaded.columns)
+    set_aside = [rows(spark.read.parquet(f"{folder}/quarantine")) for folder in (once, repeated)]
+    assert set_aside[0] == set_aside[1] and len(set_aside[0]) == 3
+
+
+def test_tags_that_only_look_plain_are_still_checked(spark, tmp_path):
+    # The unfit tags are made up for the test.
+    fit = ["AS:i:-999999999", "AS:i:4294967295", "CO:Z:", "CO:Z:a b"]
+    unfit = ["AS:i:4294967296", "AS:i:-2147483649", "AS:i:", "AS:i:1x", "AS:i:1\tNM:i:2", "CO:Z:a\0", "A:i:1"]
+    given = table(spark, "alignments", [record(rname="a", tags=["NM:i:0", tag]) for tag in fit + unfit])
+    listing = write_bam(given, str(tmp_path), table(spark, "chrom_sizes", HEADER))
+    assert rows(listing, "n_records") == [(len(fit),)]
+    assert [tags[1] for (tags,) in rows(spark.read.parquet(f"{tmp_path}/quarantine"), "tags")] == sorted(unfit)
+
+
 def test_tasks_refuse_a_path_without_a_file_system(tmp_path):
     with pytest.raises(ValueError, match="file system"), create_output(f"{tmp_path}/file"):
         pass
@@ -250,6 +282,43 @@ def test_bigwig_holds_the_runs_and_true_summaries(spark, tmp_path):
     assert "unknown\t1" in text_of(tmp_path / "reports/runs_outside_the_genome")
 
 
+def test_bigwig_runs_are_shuffled_and_read_back_in_bulk(spark, tmp_path):
+    n_runs, header = 100_000, table(spark, "chrom_sizes", sizes(c=3_000_000))
+    columns = "'s' AS sample_name", "'c' AS chrom", "id * 30 AS start_pos", "id * 30 + 30 AS end_pos", "id % 7 AS score"
+    with measured(spark) as work:
+        listing = bigwig.write_bigwig(spark.range(n_runs).selectExpr(*columns), str(tmp_path), SAMPLE, header)
+    assert rows(listing) == [("s", "s.bw", n_runs, 3_000_000)] and work["Shuffle Records Written"] < n_runs / 100
+
+    _, _, runs, zooms = read_bigwig(tmp_path / "s.bw")
+    assert runs == [("c", 30 * i, 30 * i + 30, i % 7) for i in range(n_runs)]
+    for zoom, items in zooms.items():
+        bases = np.repeat(np.arange(n_runs) % 7, 30).reshape(-1, zoom)
+        summaries = [(zoom, own.min(), own.max(), own.sum(), (own**2).sum()) for own in bases]
+        assert items == [("c", zoom * i, zoom * (i + 1), *summary) for i, summary in enumerate(summaries)]
+
+    path = f"file:{tmp_path}/s.bw"
+    schema = pa.schema({"chrom": pa.string(), "start_pos": pa.int64(), "end_pos": pa.int64(), "score": pa.float64()})
+    (part,) = bigwig_reading.parts(path, 2**30)
+    batches = list(map(len, bigwig_reading.runs(path, part, schema)))
+    assert sum(batches) == n_runs and len(batches) <= 2
+
+
+def test_bigwig_summarises_long_and_overlapping_runs_wherever_they_reach(spark, tmp_path):
+    given = [("c", 500, 2_000, 1.0), ("c", 500, 2_500_000, 2.0), ("c", 700, 800, 4.0)]
+    fields = "sample_name string, chrom string, start_pos long, end_pos long, score double"
+    track = local_frame(spark, [("s", *run) for run in reversed(given)], fields)
+    bigwig.write_bigwig(track, str(tmp_path), SAMPLE, table(spark, "chrom_sizes", sizes(c=3_000_000)))
+    data = (tmp_path / "s.bw").read_bytes()
+    assert rows(bigwig.read_bigwig(local_frame(spark, [(f"file:{tmp_path}/s.bw",)], "path string"))) == given
+    zoom, _, _, index_at = Cursor(data, 64 + 3 * 24).take("2I2Q")
+    blocks = indexed_blocks(data, index_at + 48, ((0, 500), (0, 2_500_000)))
+    assert [item[1:7] for _, block in blocks for item in struct.iter_unpack("<4I4f", block)] == [
+        (500, zoom, 1_001_100, 1, 4, 2_000_900),
+        (zoom, 2 * zoom, 1_000_000, 2, 2, 2_000_000),
+        (2 * zoom, 2_500_000, 500_000, 2, 2, 1_000_000),
+    ]
+
+
 def test_the_step_formats_of_other_writers_are_read(spark, tmp_path):
     variable = struct.pack("<5I2BHIfIf", 0, 10, 45, 0, 5, 2, 0, 2, 10, 1.5, 40, 2.5)
     fixed = struct.pack("<5I2BH2f", 0, 100, 130, 20, 10, 3, 0, 2, 3.5, 4.5)
