@@ -13,7 +13,6 @@ from chromaloom.sources.layout import read_table, to_folder_names
 from chromaloom.sources.store import TABLE
 from chromaloom.streaming.job import StreamJob, keep_snapshot, keep_sums
 from chromaloom.utils.sizing import pin
-from chromaloom.utils.sql import aggregate
 
 
 def append_filtered(
@@ -44,7 +43,8 @@ def upsert_coverage(
 
     def count(batch: DataFrame) -> DataFrame:
         bins = cut_at_tiles(touched_bins(batch, SAMPLE, kept, settings.bin_size), settings.bin_size)
-        return aggregate(bins, [*SAMPLE, *INTERVAL], score="count(*)")
+        # The table sums these itself, in as many tasks as they need.
+        return bins.selectExpr(*SAMPLE, *INTERVAL, "1L AS score")
 
     records = _filtered(arriving, kept, settings).select(*SAMPLE, "rname", "pos", "cigar")
     return keep_sums(records, out_dir, count, ["score"])

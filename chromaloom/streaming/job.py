@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chromaloom import schemas
-from chromaloom.sources.layout import split_into_ranges, write_ranges, write_table
+from chromaloom.sources.layout import write_ranges, write_table
 from chromaloom.sources.store import TABLE, Key, OutputStore
-from chromaloom.utils.sizing import local_frame
+from chromaloom.utils.sizing import local_frame, partitions_for
 from chromaloom.utils.sql import aggregate, assign, quoted, union
 from chromaloom.utils.workspace import materialize, scratch
 
@@ -64,7 +64,8 @@ def keep_snapshot(totals: DataFrame, out_dir: str, finish: Transform = lambda df
 def keep_sums(rows: DataFrame, out_dir: str, count: Transform, sums: Sequence[str]) -> StreamJob:
     """Keep a stored table of the `sums` that `count` makes of each batch.
 
-    The table is the only state, so it may be far larger than a state store should hold.
+    A key may come any number of times, since the table adds its rows up. The table is the only state,
+    so it may be far larger than a state store should hold.
     """
     spark = rows.sparkSession
     table = SumTable(spark, out_dir, sums)
@@ -81,6 +82,8 @@ class SumTable:
     Reads land all over the genome, so nearly any batch touches every region of the table. It is
     therefore merged only with the parts that are not much larger than itself, and a row is
     rewritten a logarithmic number of times, not once per batch.
+
+    Rows are counted before they are summed, and a larger table gets more tasks instead of larger ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, sums: Sequence[str]) -> None:
@@ -90,7 +93,10 @@ class SumTable:
     def read(self) -> DataFrame:
         """One row per key, with the sums of all parts."""
         parts = self.store.read().drop("tier")
-        return aggregate(parts, self._keys(parts), **self._totals)
+        if len(self.store.stamps) == 1:
+            return parts
+        keys, n_tasks = self._keys(parts), partitions_for(self.store.spark, parts.count())
+        return aggregate(parts.repartition(n_tasks, *keys), keys, **self._totals)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Upsert: add to the sums of known keys and insert the others. A replayed batch changes nothing."""
@@ -108,9 +114,9 @@ class SumTable:
                     sizes.append(parts[-1].count())
                     retired.append(key)
             keys, tier = self._keys(increments), _tier(max(sizes))
-            # All parts are sums already, so one range exchange serves the merge and the file layout.
-            merged = aggregate(split_into_ranges(union(*parts), keys, split_ties=False), keys, **self._totals)
-            labelled = assign(merged, tier=quoted(*tier))
+            # One range exchange serves the batch's own sums, the merge and the file layout.
+            ranges = union(*parts).repartitionByRange(partitions_for(store.spark, sum(sizes)), *keys)
+            labelled = assign(aggregate(ranges, keys, **self._totals), tier=quoted(*tier))
 
             def write(folder: str) -> DataFrame:
                 return write_ranges(labelled, f"{folder}/{TABLE}", store.by, keys)

@@ -8,6 +8,7 @@ import pytest
 from chromaloom.sources.store import OutputStore
 from chromaloom.streaming import alignments, reads
 from chromaloom.streaming.job import SumTable, watch
+from chromaloom.utils import sizing
 from chromaloom.utils.sizing import local_frame
 from tests.support import arrow_table, pair, record, rows, sizes, snapshot, table
 
@@ -91,6 +92,17 @@ def test_a_replayed_batch_changes_nothing_and_old_versions_do_not_pile_up(spark,
     assert rows(sums.read()) == [("a", 1, 4)] and len(sums.store.unused_versions()) == 1
 
 
+def test_a_growing_table_is_summed_by_more_tasks_and_not_by_larger_ones(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200, raising=False)
+    kept, starts = table(spark, "chrom_sizes", sizes(c=40_000)), range(0, 40_000, 10)
+    for some in (starts[::2], starts, starts[:3]):
+        result = deliver("alignments", [record(pos=at + 1) for at in some] * 2, alignments.upsert_coverage, kept)
+    written = [pq.read_metadata(path).num_rows for path in (tmp_path / "out").rglob("*.parquet")]
+    read = rows(result.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert max(written) <= 300 and max(read) <= (300,)
+    assert rows(result, "start_pos", "score") == [(at, 2 * (1 + (at % 20 == 0) + (at < 30))) for at in starts]
+
+
 def test_a_small_batch_leaves_the_files_of_a_large_table_alone(spark, deliver, tmp_path):
     kept = table(spark, "chrom_sizes", sizes(c=10_000))
     deliver("alignments", [record(pos=pos) for pos in range(1, 10_000, 10)], alignments.upsert_coverage, kept)
